@@ -1,0 +1,213 @@
+"""Predicting whether a backup will go wrong and how long it will run.
+
+Both models learn from the jobs started before a cutoff, are stored, and then score the later jobs as
+read back from storage. Their quality on those jobs goes to a table ``NAME_quality``.
+"""
+
+import logging
+import math
+import uuid
+from datetime import datetime
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rackledger.defaults import TRAINING_CUTOFF
+from rackledger.functions.dates import SECONDS_PER_HOUR, local_time, seconds_between
+from rackledger.operators.columns import union_by_name
+from rackledger.operators.joins import attach
+from rackledger.scratch import materialize
+from rackledger.sinks.warehouse import Table, Warehouse
+from rackledger.sources.backup_log import HAS_ENDED, SUCCEEDED, WENT_WRONG, latest_jobs
+from rackledger.sources.landing import Landing
+
+log = logging.getLogger(__name__)
+
+# A failure rate starts out as if this many jobs had gone wrong at the overall rate.
+PRIOR_JOBS = 10
+
+# The effects that add up to the logarithm of a duration, from the broadest to the narrowest.
+DURATION_TERMS = {
+    "policy": ("policy_name", "backup_level"),
+    "client": ("client_name",),
+    "client_level": ("client_name", "backup_level"),
+}
+
+# An effect on duration is shrunk as if this many more jobs had shown none.
+_SHRINKAGE_JOBS = 0.25
+_HASHED_FEATURES = 2**12
+_RISK_STEPS = 10_000
+
+
+def backup_failure_model(
+    spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Give each job started since ``cutoff`` its chance of failing or being missed.
+
+    A logistic regression weighs its policy, level and start against how its client and server have fared
+    up to the day before.
+    """
+    warehouse = Warehouse(spark, target)
+    columns = ("server_name", "client_name", "policy_name", "backup_level", "started_at", "finished_at")
+    jobs = materialize(
+        latest_jobs(Landing(spark, source).table("backup_log"), *columns, "job_status")
+        .where(f"{HAS_ENDED} AND started_at IS NOT NULL")
+        .withColumns({"went_wrong": F.expr(WENT_WRONG), "is_training": _is_training(cutoff)})
+    )
+    features = materialize(failure_features(jobs))
+    folder = (warehouse.root / "models" / "backup_failure" / uuid.uuid4().hex).path
+    fit_failure_model(features.where("is_training")).save(folder)
+    scored = score_failures(LogisticRegressionModel.load(folder), features.where("NOT is_training"))
+    _report_quality(warehouse.table("backup_failure_model_quality"), failure_quality(scored), folder)
+    return scored
+
+
+def failure_features(jobs: DataFrame) -> DataFrame:
+    """What is known about each job when it starts, beside ``job_id``, ``went_wrong`` and ``is_training``."""
+    overall = jobs.where("is_training").selectExpr("(count_if(went_wrong) + 1) / (count(*) + 2)").first()[0]
+    dated = jobs.withColumn("day", F.unix_date(F.to_date("started_at")))
+    for owner in ("client_name", "server_name"):
+        dated = attach(dated, _track_record(jobs, owner, overall), [owner, "day"])
+    return dated.fillna(0.0).selectExpr(
+        "job_id",
+        "went_wrong",
+        "is_training",
+        "policy_name",
+        "backup_level",
+        "string(hour(started_at)) AS start_hour",
+        "string(weekday(started_at)) AS start_weekday",
+        *(f"{owner}_{span}" for owner in ("client_name", "server_name") for span in ("ever", "lately")),
+    )
+
+
+def fit_failure_model(features: DataFrame) -> LogisticRegressionModel:
+    # One featureless job of each outcome keeps the fit defined when the jobs show only one, or there are none.
+    both_outcomes = features.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS went_wrong")
+    examples = _hashed(union_by_name([features, both_outcomes])).selectExpr(
+        "features", "double(went_wrong) AS label"
+    )
+    return LogisticRegression(regParam=0.002, maxIter=25, tol=1e-4).fit(examples)
+
+
+def score_failures(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
+    risk = vector_to_array(F.col("probability"))[1]
+    return model.transform(_hashed(features)).select("job_id", "went_wrong", risk.alias("risk"))
+
+
+def failure_quality(scored: DataFrame) -> DataFrame:
+    """One row with the area under the ROC curve and the mean squared error of the risks."""
+    steps = scored.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
+        F.expr("double(count_if(went_wrong)) AS bad"),
+        F.expr("double(count_if(NOT went_wrong)) AS good"),
+        F.expr("sum(pow(risk - double(went_wrong), 2)) AS squared_error"),
+    )
+    return steps.withColumn("good_up_to", F.sum("good").over(Window.orderBy("step"))).selectExpr(
+        "bigint(zeroifnull(sum(bad + good))) AS jobs",
+        "try_divide(sum(bad * (good_up_to - good / 2)), sum(bad) * sum(good)) AS area_under_roc",
+        "sum(squared_error) / sum(bad + good) AS mean_squared_error",
+    )
+
+
+def backup_duration_model(
+    spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Predict the run time of each successful job started since ``cutoff`` from its client, policy and level.
+
+    The model multiplies a typical duration by a factor for each of :data:`DURATION_TERMS`. What it has
+    never seen has the factor 1, so a new client gets the usual time of its policy.
+    """
+    warehouse = Warehouse(spark, target)
+    columns = ("client_name", "policy_name", "backup_level", "job_status", "started_at", "finished_at")
+    seconds = seconds_between(F.col("started_at"), F.col("finished_at")).cast("double")
+    jobs = materialize(
+        latest_jobs(Landing(spark, source).table("backup_log"), *columns)
+        .where(f"{SUCCEEDED} AND finished_at > started_at")
+        .withColumns({"actual_seconds": seconds, "is_training": _is_training(cutoff)})
+    )
+    model = warehouse.table("backup_duration_model")
+    fit_duration_model(jobs.where("is_training"), model)
+    scored = score_durations(model, jobs.where("NOT is_training"))
+    quality = scored.selectExpr(
+        "count(*) AS jobs", "avg(abs(ln(predicted_seconds / actual_seconds))) AS mean_log_error"
+    )
+    _report_quality(warehouse.table("backup_duration_model_quality"), quality, model.location.path)
+    return scored
+
+
+def fit_duration_model(jobs: DataFrame, model: Table) -> None:
+    """Store one ``effect`` per term and value, each fitted to what the broader terms leave unexplained."""
+    cells = materialize(
+        jobs.groupBy("client_name", "policy_name", "backup_level").agg(
+            F.count("*").alias("jobs"), F.expr("percentile_approx(ln(actual_seconds), 0.5, 500) AS residual")
+        )
+    )
+    typical = cells.selectExpr("sum(residual * jobs) / sum(jobs)").first()[0]
+    typical = math.log(SECONDS_PER_HOUR) if typical is None else typical
+    cells, terms = cells.withColumn("residual", F.col("residual") - typical), []
+    for term in DURATION_TERMS:
+        keyed = cells.withColumn("value", _term_value(term))
+        shrunk_mean = F.expr(f"sum(residual * jobs) / (sum(jobs) + {_SHRINKAGE_JOBS}D)")
+        effects = materialize(keyed.groupBy("value").agg(shrunk_mean.alias("effect")))
+        remainder = F.expr("residual - zeroifnull(effect)")
+        cells = attach(keyed, effects, "value").withColumn("residual", remainder).drop("effect")
+        terms.append(effects.withColumn("term", F.lit(term)))
+    model.replace(union_by_name(terms), {"typical_log_seconds": typical})
+
+
+def score_durations(model: Table, jobs: DataFrame) -> DataFrame:
+    scored = jobs.withColumn("log_seconds", F.lit(model.notes()["typical_log_seconds"]))
+    for term in DURATION_TERMS:
+        effects = model.read().where(F.col("term") == term).drop("term")
+        scored = attach(scored.withColumn("value", _term_value(term)), effects, "value")
+        scored = scored.withColumn("log_seconds", F.expr("log_seconds + zeroifnull(effect)")).drop("effect")
+    return scored.select("job_id", "actual_seconds", F.exp("log_seconds").alias("predicted_seconds"))
+
+
+def _is_training(cutoff: datetime) -> Column:
+    return F.col("started_at") < local_time(cutoff)
+
+
+def _track_record(jobs: DataFrame, owner: str, overall: float) -> DataFrame:
+    """Per owner and day with jobs: how far its log odds of failure on earlier days exceed the overall ones."""
+    # The outcome of a scored job counts from the day on which it finished, and never if it didn't.
+    known_at = "CASE WHEN is_training THEN started_at WHEN finished_at >= started_at THEN finished_at END"
+    events = jobs.selectExpr(
+        owner, f"stack(2, started_at, 0, 0, {known_at}, 1, int(went_wrong)) AS (moment, jobs, bad)"
+    )
+    days = (
+        events.where("moment IS NOT NULL")
+        .groupBy(owner, F.unix_date(F.to_date("moment")).alias("day"))
+        .agg(F.sum("jobs").alias("jobs"), F.sum("bad").alias("bad"))
+    )
+
+    def excess_log_odds(first_day: int) -> Column:
+        earlier = Window.partitionBy(owner).orderBy("day").rangeBetween(first_day, -1)
+        bad, good = (F.zeroifnull(F.sum(F.expr(count)).over(earlier)) for count in ("bad", "jobs - bad"))
+        return F.log1p(bad / (PRIOR_JOBS * overall)) - F.log1p(good / (PRIOR_JOBS * (1 - overall)))
+
+    return days.select(
+        owner,
+        "day",
+        excess_log_odds(Window.unboundedPreceding).alias(f"{owner}_ever"),
+        excess_log_odds(-1).alias(f"{owner}_lately"),
+    )
+
+
+def _hashed(features: DataFrame) -> DataFrame:
+    inputs = [name for name in features.columns if name not in ("job_id", "went_wrong", "is_training")]
+    return FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES).transform(features)
+
+
+def _term_value(term: str) -> Column:
+    """The values of a term's columns as one text. Jobs without a client have nothing in common."""
+    columns = DURATION_TERMS[term]
+    value = F.to_json(F.array(*columns))
+    return F.when(F.col("client_name").isNotNull(), value) if "client_name" in columns else value
+
+
+def _report_quality(table: Table, quality: DataFrame, model_path: str) -> None:
+    stored = table.replace(quality.withColumn("model_path", F.lit(model_path)))
+    log.info("model quality: %s", stored.first().asDict())
