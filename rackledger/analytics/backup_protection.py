@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackledger.defaults import BACKUP_CUTOFF
-from rackledger.functions.dates import SECONDS_PER_HOUR, local_time, seconds_between, start_of_hour
+from rackledger.functions.dates import (
+    SECONDS_PER_HOUR,
+    local_time,
+    parse_time,
+    seconds_between,
+    start_of_hour,
+)
 from rackledger.functions.text import machine_key
 from rackledger.loaders.backups import client_rows
 from rackledger.loaders.inventory import every_run, latest_run
@@ -50,6 +56,19 @@ def vm_backup_coverage(
     )
 
 
+def stale_backup_clients(
+    spark: SparkSession, source: str, as_of: datetime = BACKUP_CUTOFF, max_age_hours: int = 72
+) -> DataFrame:
+    """List the machines that backup appliances still keep as clients but that none has seen lately."""
+    clients = client_rows(Landing(spark, source).payloads("export_files"))
+    machines = clients.groupBy(machine_key("client").alias("machine_key")).agg(
+        F.count_distinct("appliance").alias("appliances"),
+        F.max(parse_time(F.col("last_seen"))).alias("last_seen_at"),
+    )
+    is_recent = F.col("last_seen_at") >= local_time(as_of - timedelta(hours=max_age_hours))
+    return machines.where(F.isnotnull("machine_key") & ~is_recent.eqNullSafe(True))
+
+
 def backup_failure_streaks(spark: SparkSession, source: str, min_jobs: int = 3) -> DataFrame:
     """Find runs of at least ``min_jobs`` failed or missed backups of a client, and when each ended."""
     log = Landing(spark, source).table("backup_log")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rackledger.defaults import REPORT_DATE
 from rackledger.functions.dates import parse_utc_time
 from rackledger.functions.numbers import total
-from rackledger.functions.text import app_key, folded, machine_key
-from rackledger.loaders.assets import APPLICATIONS, DATABASES, HARDWARE, asset_rows
+from rackledger.functions.text import app_key, folded, machine_key, short_version
+from rackledger.loaders.assets import APPLICATIONS, DATABASES, HARDWARE, MIDDLEWARE, asset_rows
 from rackledger.loaders.books import catalog_rows
 from rackledger.loaders.inventory import latest_run, latest_run_date, some_runs
 from rackledger.loaders.inventory_columns import HOSTS, VMS
@@ -23,13 +23,23 @@ from rackledger.sources.landing import Landing
 # Support that ends within this many days counts as ending.
 NOTICE_DAYS = 365
 
-_RELEASE = ["product_key", "db_version_short"]
+_RELEASE = ["product_key", "short_version"]
+_SUPPORT = ["end_of_support", "days_left", "support_state"]
 
 
 def database_end_of_support(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Tell for each database whether support for its release has ended, is ending, lasts or is unknown."""
     landing = Landing(spark, source)
-    return database_support(asset_rows(landing, DATABASES), catalog_rows(landing), as_of).drop("product_key")
+    databases = _database_support(landing, catalog_rows(landing), as_of)
+    return databases.select("asset_id", "db_name", "app_id", "db_product", "db_version_short", *_SUPPORT)
+
+
+def middleware_end_of_support(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Tell for each piece of middleware whether support for its release has ended, as for databases."""
+    landing = Landing(spark, source)
+    installed = asset_rows(landing, MIDDLEWARE).withColumn("ss_version_short", short_version("ss_version"))
+    middleware = software_support(installed, catalog_rows(landing), "ss_product", "ss_version_short", as_of)
+    return middleware.select("asset_id", "ss_name", "app_id", "ss_product", "ss_version_short", *_SUPPORT)
 
 
 def database_upgrade_paths(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -39,8 +49,8 @@ def database_upgrade_paths(spark: SparkSession, source: str, as_of: date = REPOR
     is_supported = F.coalesce(F.col("end_of_support") >= as_of, F.lit(False))
     steps = _releases(catalog).select(
         F.struct(*_RELEASE).alias("node"),
-        F.when(~is_supported, F.expr("struct(product_key, next_version AS db_version_short)")).alias("parent"),
-        F.when(is_supported, F.struct("db_version_short", "end_of_support")).alias("label"),
+        F.when(~is_supported, F.expr("struct(product_key, next_version AS short_version)")).alias("parent"),
+        F.when(is_supported, F.struct("short_version", "end_of_support")).alias("label"),
         F.lit(0).alias("weight"),
     )
     targets = (
@@ -48,14 +58,15 @@ def database_upgrade_paths(spark: SparkSession, source: str, as_of: date = REPOR
         .where("last_label IS NOT NULL")
         .selectExpr(
             "node.*",
-            "last_label.db_version_short AS target_version",
+            "last_label.short_version AS target_version",
             "last_label.end_of_support AS target_end_of_support",
             "int(length - 1) AS upgrades",
         )
     )
-    databases = database_support(asset_rows(landing, DATABASES), catalog, as_of)
-    ended = databases.where("support_state = 'ended'").select("asset_id", "db_product", *_RELEASE)
-    return attach(ended, targets, _RELEASE).drop("product_key")
+    databases = _database_support(landing, catalog, as_of)
+    ended = databases.where("support_state = 'ended'")
+    named = ended.select("asset_id", "db_product", "db_version_short", *_RELEASE)
+    return attach(named, targets, _RELEASE).drop(*_RELEASE)
 
 
 def vm_os_end_of_support(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -72,7 +83,7 @@ def app_lifecycle_exposure(spark: SparkSession, source: str, as_of: date = REPOR
     key = app_key("app_id").alias("app_key")
     registered = asset_rows(landing, APPLICATIONS).select(key, F.lit("register").alias("kind"))
     databases = (
-        database_support(asset_rows(landing, DATABASES), catalog, as_of)
+        _database_support(landing, catalog, as_of)
         .groupBy(key, "asset_id")
         .agg(F.expr("any(support_state = 'ended') AS ended"))
         .selectExpr("app_key", "if(asset_id IS NULL, NULL, 'database') AS kind", "ended")
@@ -114,40 +125,57 @@ def hardware_expiry_plan(spark: SparkSession, source: str) -> DataFrame:
 
 def host_certificate_expiry(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Show how soon each current host's certificate ends and how many virtual machines it carries."""
+    cert_end_date = F.to_date(parse_utc_time(F.col("cert_end")))
+    return _hosts_with_guests(Landing(spark, source), "cert_end").select(
+        "resource_id",
+        "name",
+        "cluster",
+        cert_end_date.alias("cert_end_date"),
+        F.date_diff(cert_end_date, F.lit(as_of)).alias("days_left"),
+        "vms",
+    )
+
+
+def host_hardware_expiry(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Show when each current host's hardware is assumed to expire and how many virtual machines must move.
+
+    A host is found in the hardware register by name. Of several records, the earliest expiry holds.
+    """
     landing = Landing(spark, source)
-    latest = [latest_run_date(landing, HOSTS)]
-    hosts = some_runs(landing, HOSTS.only("name", "cluster", "cert_end"), latest).withColumns(
-        {"machine": machine_key("name"), "cert_end_date": F.to_date(parse_utc_time(F.col("cert_end")))}
+    registered = (
+        asset_rows(landing, HARDWARE)
+        .where("cs_type = 'server'")
+        .groupBy(machine_key("cs_name").alias("machine"))
+        .agg(F.lit(True).alias("registered"), F.to_date(F.min("assumed_hw_expiration_date")).alias("expiry"))
     )
-    guests = some_runs(landing, VMS.only("current_host"), latest)
-    loads = guests.groupBy(machine_key("current_host").alias("machine")).count()
-    return attach(hosts, loads, "machine").select(
+    return attach(_hosts_with_guests(landing), registered, "machine").select(
         "resource_id",
         "name",
         "cluster",
-        "cert_end_date",
-        F.date_diff("cert_end_date", F.lit(as_of)).alias("days_left"),
-        F.zeroifnull("count").alias("vms"),
+        F.isnotnull("registered").alias("registered"),
+        F.col("expiry").alias("expiry_date"),
+        F.date_diff("expiry", F.lit(as_of)).alias("days_left"),
+        "vms",
     )
 
 
-def database_support(databases: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
-    """One row per database, with the end of support of its product and short version."""
-    keyed = databases.withColumn("product_key", folded("db_product"))
-    dated = attach(keyed, _releases(catalog), _RELEASE)
-    return dated.withColumn("days_left", F.date_diff("end_of_support", F.lit(as_of))).selectExpr(
-        "asset_id",
-        "db_name",
-        "app_id",
-        "db_product",
-        *_RELEASE,
-        "end_of_support",
-        "days_left",
-        f"""CASE WHEN days_left IS NULL THEN 'unknown'
-                 WHEN days_left < 0 THEN 'ended'
-                 WHEN days_left <= {NOTICE_DAYS} THEN 'ending'
-                 ELSE 'supported' END AS support_state""",
+def software_support(
+    installed: DataFrame, catalog: DataFrame, product: str, version: str, as_of: date
+) -> DataFrame:
+    """Add ``end_of_support``, ``days_left`` and ``support_state`` by a product and a short version.
+
+    Products match ignoring case and outer spaces. Several catalog rows for a release never multiply rows.
+    """
+    keyed = installed.withColumns({"product_key": folded(product), "short_version": F.col(version)})
+    days_left = F.date_diff("end_of_support", F.lit(as_of))
+    state = (
+        F.when(days_left < 0, "ended")
+        .when(days_left <= NOTICE_DAYS, "ending")
+        .when(days_left > NOTICE_DAYS, "supported")
+        .otherwise("unknown")
     )
+    dated = attach(keyed, _releases(catalog).drop("next_version"), _RELEASE)
+    return dated.withColumns({"days_left": days_left, "support_state": state})
 
 
 def os_support(machines: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
@@ -175,12 +203,25 @@ def os_support(machines: DataFrame, catalog: DataFrame, as_of: date) -> DataFram
     return matched.withColumn("support_ended", F.col("end_of_support") < as_of)
 
 
+def _database_support(landing: Landing, catalog: DataFrame, as_of: date) -> DataFrame:
+    return software_support(asset_rows(landing, DATABASES), catalog, "db_product", "db_version_short", as_of)
+
+
+def _hosts_with_guests(landing: Landing, *columns: str) -> DataFrame:
+    """The current hosts with their ``machine`` key and the number of ``vms`` on them in the same run."""
+    latest = [latest_run_date(landing, HOSTS)]
+    hosts = some_runs(landing, HOSTS.only("name", "cluster", *columns), latest)
+    guests = some_runs(landing, VMS.only("current_host"), latest)
+    loads = guests.groupBy(machine_key("current_host").alias("machine")).agg(F.count("*").alias("vms"))
+    return attach(hosts.withColumn("machine", machine_key("name")), loads, "machine").fillna({"vms": 0})
+
+
 def _releases(catalog: DataFrame) -> DataFrame:
     """One row per product and short version: its latest ``end_of_support`` and its ``next_version``."""
     latest_first = "struct(end_of_support IS NULL, -unix_date(end_of_support), successor)"
     return (
         catalog.where("product IS NOT NULL AND short_version IS NOT NULL")
-        .groupBy(folded("product").alias("product_key"), F.col("short_version").alias("db_version_short"))
+        .groupBy(folded("product").alias("product_key"), "short_version")
         .agg(
             F.max("end_of_support").alias("end_of_support"),
             F.expr(f"min_by(successor, {latest_first}) FILTER (WHERE successor IS NOT NULL) AS next_version"),

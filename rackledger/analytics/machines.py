@@ -8,7 +8,7 @@ from rackledger.functions.payloads import NO_TAGS
 from rackledger.functions.text import folded, machine_key
 from rackledger.loaders.assets import DATABASES, HARDWARE, MIDDLEWARE, asset_rows
 from rackledger.loaders.backups import client_rows
-from rackledger.loaders.inventory import every_run, latest_run
+from rackledger.loaders.inventory import every_run, latest_run, latest_run_date, some_runs
 from rackledger.loaders.inventory_columns import HOSTS, VMS
 from rackledger.loaders.san import BY_SERVER, landed_records
 from rackledger.operators.columns import union_by_name
@@ -43,6 +43,30 @@ def cluster_capacity(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def cluster_failover_headroom(spark: SparkSession, source: str) -> DataFrame:
+    """Tell whether each cluster's running machines would still fit in memory if its largest host failed.
+
+    It looks at the latest run of the hosts, and at the memory that machines use rather than were given.
+    """
+    landing = Landing(spark, source)
+    latest = [latest_run_date(landing, HOSTS)]
+    hosts = some_runs(landing, HOSTS.only("vcenter", "cluster", "host_memory_gb"), latest)
+    machines = some_runs(landing, VMS.only("vcenter", "cluster", "power_state", "memory_utilization"), latest)
+    clusters = (
+        union_by_name([hosts, machines.where(POWERED_ON)])
+        .where("cluster IS NOT NULL")
+        .groupBy("vcenter", "cluster")
+        .agg(
+            F.count_if(F.isnull("power_state")).alias("hosts"),
+            F.expr("zeroifnull(sum(host_memory_gb) - max(host_memory_gb)) AS surviving_memory_gb"),
+            total("memory_utilization").alias("used_memory_gb"),
+        )
+    )
+    return clusters.selectExpr(
+        "*", "round(surviving_memory_gb - used_memory_gb, 2) AS headroom_gb", "headroom_gb >= 0 AS survives"
+    )
+
+
 def vm_rightsizing(spark: SparkSession, source: str, idle_cpu: float = 5.0, min_runs: int = 3) -> DataFrame:
     """Find running machines whose CPU use stayed below ``idle_cpu`` percent, and their unused memory."""
     usage = ["cpu_usage", "memory", "memory_utilization"]

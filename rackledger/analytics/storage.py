@@ -1,10 +1,11 @@
-"""Where storage goes: by application, host, cluster and folder."""
+"""Where storage goes: by application, host, array model, cluster and folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.functions.numbers import BYTES_PER_TB, total
+from rackledger.functions.numbers import BYTES_PER_TB, to_double, total
 from rackledger.functions.text import app_key, non_empty, tokens
+from rackledger.loaders.books import array_rows
 from rackledger.loaders.inventory import latest_run
 from rackledger.loaders.inventory_columns import HOSTS, VMS
 from rackledger.loaders.nas import share_records
@@ -66,6 +67,26 @@ def host_san_storage(spark: SparkSession, source: str) -> DataFrame:
     return matched.drop("run_date", "system").fillna(0, ["san_rows", "storage_groups", "applications"])
 
 
+def storage_array_density(spark: SparkSession, source: str, full_share: float = 0.85) -> DataFrame:
+    """Compare the array models in service by how full they are and how much they hold per rack unit.
+
+    A row that is repeated within its workbook counts once. Density is taken over the arrays that state
+    both their capacity and their height.
+    """
+    arrays = array_rows(Landing(spark, source)).where("in_service").distinct()
+    measured = arrays.withColumn("height", to_double(F.col("rack_units")))
+    is_measured = "height > 0 AND usable_tb IS NOT NULL"
+    return measured.groupBy("model").agg(
+        F.count("*").alias("arrays"),
+        F.count_if(F.col("used_tb") >= F.col("usable_tb") * full_share).alias("nearly_full_arrays"),
+        total("usable_tb").alias("usable_tb"),
+        total("used_tb").alias("used_tb"),
+        F.expr(f"sum(if({is_measured}, usable_tb, NULL)) / sum(if({is_measured}, height, NULL))").alias(
+            "tb_per_rack_unit"
+        ),
+    )
+
+
 def nas_capacity_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Total the file storage per cluster and frame, per cluster and overall, counting each share once."""
     landing = Landing(spark, source)

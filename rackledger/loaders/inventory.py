@@ -9,7 +9,7 @@ from rackledger.functions.numbers import is_number, to_double
 from rackledger.loaders.inventory_columns import HOSTS, VMS, Inventory, Metric, Number, Text
 from rackledger.loaders.scan_check import checked_scans
 from rackledger.operators.columns import column
-from rackledger.operators.joins import attach
+from rackledger.operators.joins import attach, prefilter
 from rackledger.operators.rows import with_decoded
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.writers import rejects, too_long, write_declared
@@ -52,7 +52,7 @@ def load_inventory(
 
 def inventory_rows(listed: DataFrame, replies: DataFrame, inventory: Inventory) -> DataFrame:
     """One row per listed record, repeats included, with the array ``rejects`` of values that don't fit."""
-    attributes = attach(listed, _attributes(replies, inventory), RESOURCE_RUN)
+    attributes = attach(listed, _attributes(listed, replies, inventory), RESOURCE_RUN)
     bad_numbers = {
         declared.name: _unless_number(column(declared.attribute))
         for declared in inventory.columns
@@ -124,11 +124,13 @@ def _listed_in(landing: Landing, inventory: Inventory, dates: list[date | None])
 
 def _resource_rows(listed: DataFrame, replies: DataFrame, inventory: Inventory) -> DataFrame:
     # Both sides are aggregated by the join key, so the join has no hot key and needs no shuffle of its own.
-    attributes = listed.distinct().join(_attributes(replies, inventory), list(RESOURCE_RUN), "left")
+    attributes = listed.distinct().join(_attributes(listed, replies, inventory), list(RESOURCE_RUN), "left")
     return attributes.select(*_columns(inventory))
 
 
-def _attributes(replies: DataFrame, inventory: Inventory) -> DataFrame:
+def _attributes(listed: DataFrame, replies: DataFrame, inventory: Inventory) -> DataFrame:
+    if inventory.is_rare:
+        replies = prefilter(replies, listed, "resource_id")
     properties, metrics = set(), set()
     for declared in inventory.columns:
         if isinstance(declared, Metric):

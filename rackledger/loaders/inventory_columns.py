@@ -63,12 +63,16 @@ class Metric:
 
 @dataclass(frozen=True)
 class Inventory:
-    """A table with a row per listed resource of one kind."""
+    """A table with a row per listed resource of one kind.
+
+    For a kind that ``is_rare`` among the resources, it pays to skip the others' replies before decoding.
+    """
 
     table: str
     resource_kind: str
     columns: tuple[Text | Number | Metric, ...]
     lookup_key: str | None = None
+    is_rare: bool = False
 
     def only(self, *names: str) -> Inventory:
         """The same inventory with just these columns, so that no other attribute is carried along."""
@@ -115,6 +119,7 @@ HOSTS = Inventory(
     table="host_inventory",
     resource_kind="HostSystem",
     lookup_key="sd_name",
+    is_rare=True,
     columns=(
         Text("name", "config|name"),
         Text("cert_end", "Certificate Summary|ESXi Host Certificate|End Date"),

@@ -10,8 +10,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +25,9 @@ from rackledger.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
+# Whose failures so far tell about a job's risk. A slot is a backup level at an hour of the day.
+RISK_OWNERS = ("client_name", "server_name", "slot")
+
 # A failure rate starts out as if this many jobs had gone wrong at the overall rate.
 PRIOR_JOBS = 10
 
@@ -38,7 +40,8 @@ DURATION_TERMS = {
 
 # An effect on duration is shrunk as if this many more jobs had shown none.
 _SHRINKAGE_JOBS = 0.25
-_HASHED_FEATURES = 2**12
+_FEATURES = 2 * len(RISK_OWNERS)
+_GRID = 0.25
 _RISK_STEPS = 10_000
 
 
@@ -47,11 +50,11 @@ def backup_failure_model(
 ) -> DataFrame:
     """Give each job started since ``cutoff`` its chance of failing or being missed.
 
-    A logistic regression weighs its policy, level and start against how its client and server have fared
-    up to the day before.
+    A logistic regression weighs how its client, its server and backups of its level at its hour have
+    fared up to the day before.
     """
     warehouse = Warehouse(spark, target)
-    columns = ("server_name", "client_name", "policy_name", "backup_level", "started_at", "finished_at")
+    columns = ("server_name", "client_name", "backup_level", "started_at", "finished_at")
     jobs = materialize(
         latest_jobs(Landing(spark, source).table("backup_log"), *columns, "job_status")
         .where(f"{HAS_ENDED} AND started_at IS NOT NULL")
@@ -66,35 +69,34 @@ def backup_failure_model(
 
 
 def failure_features(jobs: DataFrame) -> DataFrame:
-    """What is known about each job when it starts, beside ``job_id``, ``went_wrong`` and ``is_training``."""
+    """Each job's ``track_records``, as known when it starts, beside ``went_wrong`` and ``is_training``."""
     overall = jobs.where("is_training").selectExpr("(count_if(went_wrong) + 1) / (count(*) + 2)").first()[0]
-    dated = jobs.withColumn("day", F.unix_date(F.to_date("started_at")))
-    for owner in ("client_name", "server_name"):
-        dated = attach(dated, _track_record(jobs, owner, overall), [owner, "day"])
-    return dated.fillna(0.0).selectExpr(
-        "job_id",
-        "went_wrong",
-        "is_training",
-        "policy_name",
-        "backup_level",
-        "string(hour(started_at)) AS start_hour",
-        "string(weekday(started_at)) AS start_weekday",
-        *(f"{owner}_{span}" for owner in ("client_name", "server_name") for span in ("ever", "lately")),
-    )
+    slot = F.concat_ws(" at ", "backup_level", F.hour("started_at"))
+    jobs = described = jobs.withColumns({"day": F.unix_date(F.to_date("started_at")), "slot": slot})
+    for owner in RISK_OWNERS:
+        described = attach(described, _track_record(jobs, owner, overall), [owner, "day"])
+    records = F.concat(*(F.expr(f"coalesce({owner}_record, array(0D, 0D))") for owner in RISK_OWNERS))
+    return described.select("job_id", "went_wrong", "is_training", records.alias("track_records"))
 
 
 def fit_failure_model(features: DataFrame) -> LogisticRegressionModel:
-    # One featureless job of each outcome keeps the fit defined when the jobs show only one, or there are none.
-    both_outcomes = features.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS went_wrong")
-    examples = _hashed(union_by_name([features, both_outcomes])).selectExpr(
-        "features", "double(went_wrong) AS label"
+    """Fit on one weighted row per outcome and cell of a grid, so that the iterations don't read every job."""
+    cells = features.groupBy(
+        F.array(*(F.rint(F.col("track_records")[place] / _GRID) * _GRID for place in range(_FEATURES))),
+        F.col("went_wrong").cast("double"),
+    ).count()
+    # One plain job of each outcome keeps the fit defined when the jobs show only one, or there are none.
+    plain_jobs = features.sparkSession.range(2, numPartitions=1).selectExpr(
+        f"array_repeat(0D, {_FEATURES})", "double(id)", "1L"
     )
-    return LogisticRegression(regParam=0.002, maxIter=25, tol=1e-4).fit(examples)
+    examples = materialize(cells.union(plain_jobs).toDF("features", "label", "jobs"))
+    regression = LogisticRegression(weightCol="jobs", regParam=0.002, maxIter=25, tol=1e-4)
+    return regression.fit(examples.withColumn("features", array_to_vector("features")))
 
 
 def score_failures(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(_hashed(features)).select("job_id", "went_wrong", risk.alias("risk"))
+    scored = model.transform(features.withColumn("features", array_to_vector("track_records")))
+    return scored.select("job_id", "went_wrong", vector_to_array("probability")[1].alias("risk"))
 
 
 def failure_quality(scored: DataFrame) -> DataFrame:
@@ -171,7 +173,7 @@ def _is_training(cutoff: datetime) -> Column:
 
 
 def _track_record(jobs: DataFrame, owner: str, overall: float) -> DataFrame:
-    """Per owner and day with jobs: how far its log odds of failure on earlier days exceed the overall ones."""
+    """Per owner and day: its log odds of failure above the overall ones, so far and on the day before."""
     # The outcome of a scored job counts from the day on which it finished, and never if it didn't.
     known_at = "CASE WHEN is_training THEN started_at WHEN finished_at >= started_at THEN finished_at END"
     events = jobs.selectExpr(
@@ -188,17 +190,8 @@ def _track_record(jobs: DataFrame, owner: str, overall: float) -> DataFrame:
         bad, good = (F.zeroifnull(F.sum(F.expr(count)).over(earlier)) for count in ("bad", "jobs - bad"))
         return F.log1p(bad / (PRIOR_JOBS * overall)) - F.log1p(good / (PRIOR_JOBS * (1 - overall)))
 
-    return days.select(
-        owner,
-        "day",
-        excess_log_odds(Window.unboundedPreceding).alias(f"{owner}_ever"),
-        excess_log_odds(-1).alias(f"{owner}_lately"),
-    )
-
-
-def _hashed(features: DataFrame) -> DataFrame:
-    inputs = [name for name in features.columns if name not in ("job_id", "went_wrong", "is_training")]
-    return FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES).transform(features)
+    record = F.array(excess_log_odds(Window.unboundedPreceding), excess_log_odds(-1))
+    return days.select(owner, "day", record.alias(f"{owner}_record"))
 
 
 def _term_value(term: str) -> Column:

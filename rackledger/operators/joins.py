@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from rackledger.operators.columns import column, project_columns, rename_columns
 from rackledger.operators.rows import repeat_rows
 
+PREFILTER_SLOTS = 2**21
+
 
 def attach(
     rows: DataFrame,
@@ -46,6 +48,17 @@ def matching_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     return attach(rows, project_columns(wanted, keys).distinct(), keys, "left_semi", match_nulls=True)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose key is not in ``wanted``, and none whose key is, without shuffling ``rows``.
+
+    What is broadcast is the set of occupied hash slots, which :data:`PREFILTER_SLOTS` bounds however many
+    keys there are. The more keys, the fewer rows are dropped, so an exact join must follow.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(PREFILTER_SLOTS))
+    occupied = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(occupied), slot == F.col("_slot"), "left_semi")
+
+
 def lookup_join(records: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """Pair each record with every master row of its key; a record without one stays once, with nulls.
 

@@ -68,7 +68,7 @@ def fetch_backup_reports(service: Service, servers: DataFrame) -> DataFrame:
     links = ask("link", node_ids(nodes).select("node_id"))
     first_pass = union_by_name([nodes, links, ask("report", report_links(links).select("report_link"))])
     retry_links = BackupPasses(servers, first_pass).retry_links()
-    return first_pass.unionByName(ask("report", retry_links.select("report_link"), pass_no=2))
+    return first_pass.unionByName(ask("report", retry_links, pass_no=2))
 
 
 def land_files(landing: Landing, kind: str, path: str) -> None:

@@ -14,12 +14,17 @@ from rackledger.sources.landing import Landing
 
 
 class _Stop(BaseException):
-    """Ends the refresh at once, as a kill would. It is no ``Exception``, so no error handling runs."""
+    """Ends a load as a kill would. It is no ``Exception``, so no error handling runs."""
+
+
+def _stop(*arguments) -> None:
+    raise _Stop
 
 
 class _TableThatStops(Table):
-    def _commit(self, *arguments) -> None:
-        raise _Stop
+    """Stops when the data files are written, just before they would be committed."""
+
+    _commit = _stop
 
 
 def refresh_restart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -28,11 +33,14 @@ def refresh_restart(spark: SparkSession, source: str, target: str | None = None)
     The second attempt shares nothing with the first but the files in ``target``.
     """
     landing, warehouse = Landing(spark, source), Warehouse(spark, target)
-    doomed = [
-        replace(loader, run=_stop_in_san_report) if loader.name == "san_report" else loader for loader in LOADERS
+    cut_off = [loader.name for loader in LOADERS].index("san_report")
+    first_attempt = [
+        *LOADERS[:cut_off],
+        replace(LOADERS[cut_off], run=_stop_in_san_report),
+        *(replace(loader, run=_stop) for loader in LOADERS[cut_off + 1 :]),
     ]
     with suppress(_Stop):
-        run_loaders(landing, warehouse, doomed, at_once=1)
+        run_loaders(landing, warehouse, first_attempt)
     after_stop = {name: warehouse.table(name).row_count() for loader in LOADERS for name in loader.tables}
     rows = [
         (name, entry["attempt"], after_stop[name], warehouse.table(name).row_count())

@@ -41,8 +41,6 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once
 
     The actions inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    if at_once == 1:
-        return [action() for action in actions]
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

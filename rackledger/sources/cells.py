@@ -1,7 +1,7 @@
 """Records that carry their own header, as read from delimited text or from a sheet.
 
-Such a record has the arrays ``header`` and ``cells``. Cells are found by exact header name, so files
-whose columns differ in order or number can be stacked as they are.
+Such a record has the arrays ``header`` and ``cells``, with null for a missing cell. Cells are found by
+exact header name, so files whose columns differ in order or number can be stacked as they are.
 """
 
 from collections.abc import Callable, Mapping
@@ -37,6 +37,12 @@ MISSING_MARKERS = (
 )
 
 
+def blank_missing(cells: Column) -> Column:
+    """The cells with null in place of empty text and of the :data:`MISSING_MARKERS`."""
+    missing_texts = F.lit(["", *MISSING_MARKERS])
+    return F.transform(cells, lambda text: F.when(~F.array_contains(missing_texts, text), text))
+
+
 def cell_position(name: str) -> Column:
     """Where the first column of this name stands in the record's header, from 0; -1 if it is absent."""
     return F.array_position("header", name).cast("int") - 1
@@ -44,9 +50,7 @@ def cell_position(name: str) -> Column:
 
 def cell(name: str) -> Column:
     """The text of the record's cell under this header name, or null if it is absent or missing."""
-    text = F.get("cells", cell_position(name))
-    missing_texts = F.split(F.lit(",".join(["", *MISSING_MARKERS])), ",")
-    return F.when(~F.array_contains(missing_texts, text), text)
+    return F.get("cells", cell_position(name))
 
 
 def number_cell(name: str) -> Column:
@@ -73,11 +77,6 @@ def read_cells(layout: Mapping[str, Cell], *names: str) -> list[Column]:
     return [layout[name].read(layout[name].header_name).alias(name) for name in names or layout]
 
 
-def drop_header_rows(records: DataFrame) -> DataFrame:
-    """Drop the records that repeat their header in every cell, as concatenated exports do."""
-    return records.where("slice(cells, 1, size(header)) != header")
-
-
 def header_names(records: DataFrame) -> list[str]:
     """All header names of these records, ordered by their earliest place in a header."""
     places = records.select("header").distinct().select(F.posexplode("header").alias("place", "name"))

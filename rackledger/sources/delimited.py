@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.operators.rows import with_decoded
+from rackledger.sources.cells import blank_missing
 
 LINES_PER_BLOCK = 1000
 
@@ -30,10 +31,13 @@ def split_documents(documents: DataFrame, text: str, separator: str) -> DataFram
     )
 
 
-def delimited_records(documents: DataFrame, text: str, separator: str = ",") -> DataFrame:
+def delimited_records(
+    documents: DataFrame, text: str, separator: str = ",", drop_header_rows: bool = False
+) -> DataFrame:
     """One row per record, with the document's other columns, its ``header`` and the record's ``cells``.
 
     Documents differ widely in length, so they are dealt out in blocks of lines before cells are read.
+    ``drop_header_rows`` drops the records that repeat their header in every cell, as joined exports do.
     """
     others = [name for name in documents.columns if name != text]
     blocks = split_documents(documents, text, separator).selectExpr(
@@ -44,13 +48,16 @@ def delimited_records(documents: DataFrame, text: str, separator: str = ",") ->
             AS (block_no, lines)""",
     )
     lines = blocks.repartition(*others, "block_no").selectExpr(*others, "header", "explode(lines) AS line")
-    return with_decoded(lines, "cells", split_cells(F.col("line"), separator)).drop("line")
+    cells = split_cells(F.col("line"), separator)
+    if drop_header_rows:
+        lines = lines.where(F.slice(cells, 1, F.size("header")) != F.col("header"))
+    return with_decoded(lines, "cells", blank_missing(cells)).drop("line")
 
 
-def export_records(files: DataFrame, kind: str) -> DataFrame:
-    """The records of the dropped exports of one kind, with their ``file_id``."""
+def export_records(files: DataFrame, kind: str, drop_header_rows: bool = False) -> DataFrame:
+    """The :func:`delimited_records` of the dropped exports of one kind, with their ``file_id``."""
     documents = files.where(F.col("export_kind") == kind).select("file_id", "file_text")
-    return delimited_records(documents, "file_text", EXPORT_SEPARATORS[kind])
+    return delimited_records(documents, "file_text", EXPORT_SEPARATORS[kind], drop_header_rows)
 
 
 def export_summaries(files: DataFrame, kind: str) -> DataFrame:

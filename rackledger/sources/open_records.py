@@ -26,8 +26,7 @@ def record_cells(record: Column | str) -> Column:
     """
 
     def list_cells(records: pa.Array) -> pa.Array:
-        values = (json.loads(text or "null") for text in records.to_pylist())
-        return pa.array([list(_cells(value)) if isinstance(value, dict) else [] for value in values], _CELLS)
+        return pa.array([list(_cells(_fields(text))) for text in records.to_pylist()], _CELLS)
 
     return F.arrow_udf(list_cells, from_arrow_type(_CELLS))(record)
 
@@ -75,6 +74,14 @@ def cell_text(column_name: str) -> Column:
     return F.get("cells.text", F.array_position("cells.column_name", column_name).cast("int") - 1)
 
 
+def _fields(record: str | None) -> dict:
+    """The fields of a record. A list element that is no object has none."""
+    try:
+        return json.loads(record) if record and record.startswith("{") else {}
+    except json.JSONDecodeError:
+        return {}
+
+
 def _cells(fields: dict, prefix: str = "") -> Iterator[tuple[bytes, str, bytes | None]]:
     for name, value in fields.items():
         if isinstance(value, dict):

@@ -81,14 +81,11 @@ SAN_PAGING = Paging(
 
 @dataclass(frozen=True)
 class Scans:
-    """The scans of one service.
-
-    ``pages`` has a row per scan and page number with any reply: its ``failed_replies``, and ``page``,
-    the ``records`` and ``is_last`` of the counting reply or null.
-    """
+    """The scans of one service: their :func:`counting_pages` and their :func:`scan_extents`."""
 
     paging: Paging
     pages: DataFrame
+    extents: DataFrame
 
     @classmethod
     def read(cls, landing: Landing, paging: Paging, *listings: str) -> Scans:
@@ -99,58 +96,22 @@ class Scans:
     @classmethod
     def of(cls, replies: DataFrame, paging: Paging) -> Scans:
         """The scans in these replies."""
-        body, listing = F.col("body"), F.col(paging.listing)
-        is_last = listing.isin(*paging.unpaged) | paging.is_last(body)
-        page = F.struct(paging.records(body, listing).alias("records"), is_last.alias("is_last"))
-        pages = (
-            with_decoded(replies, "body", paging.good_body())
-            .groupBy(*paging.keys, "page_no")
-            .agg(
-                F.max_by(page, F.when(body.isNotNull(), F.col("reply_id"))).alias("page"),
-                F.count_if(body.isNull()).alias("failed_replies"),
-            )
-        )
-        return cls(paging, pages)
+        pages = counting_pages(replies, paging)
+        return cls(paging, pages, scan_extents(pages, paging))
 
     def materialized(self) -> Scans:
-        """The same scans with their replies parsed once and for all, for use in several actions."""
-        return Scans(self.paging, materialize(self.pages))
-
-    def extents(self) -> DataFrame:
-        """Per scan: ``pages_read``, counted from page 0, and whether the scan is ``complete``."""
-        keys = self.paging.keys
-        # Every scan expects page 0 and every good page expects the next. The least expected page that
-        # is not there is the first gap, found without putting a scan's pages in order.
-        expected = self.pages.selectExpr(
-            *keys,
-            """stack(3,
-                     0L, false, false,
-                     bigint(page_no), page IS NOT NULL, page.is_last,
-                     page_no + 1L, false, false) AS (number, is_good, is_last)""",
-        )
-        numbers = (
-            expected.where("number >= 0")
-            .groupBy(*keys, "number")
-            .agg(F.expr("any(is_good) AS is_good"), F.expr("any(is_last) AS is_last"))
-        )
-        ends = numbers.groupBy(*keys).agg(
-            F.expr("min(number) FILTER (WHERE NOT is_good) AS first_gap"),
-            F.expr("min(number) FILTER (WHERE is_last) AS last_page"),
-        )
-        return ends.selectExpr(
-            *keys,
-            "least(first_gap, last_page + 1) AS pages_read",
-            "coalesce(last_page < first_gap, false) AS complete",
-        )
+        """The same scans, parsed and followed once and for all, for use in several actions."""
+        pages = materialize(self.pages)
+        return Scans(self.paging, pages, materialize(scan_extents(pages, self.paging)))
 
     def broken(self) -> DataFrame:
         """The scans that broke off, with the ``missing_page`` at which they did."""
-        broken = self.extents().where("NOT complete")
+        broken = self.extents.where("NOT complete")
         return broken.selectExpr(*self.paging.keys, "pages_read AS missing_page")
 
     def records(self) -> DataFrame:
         """Per record: its scan's keys, ``page_no``, ``record_no`` from 0, and ``record`` as JSON text."""
-        pages = attach(self.pages, self.extents(), self.paging.keys, match_nulls=True)
+        pages = attach(self.pages, self.extents, self.paging.keys, match_nulls=True)
         # Not a filter, which would be pushed into only one of the two readers of the parsed pages and so
         # keep them from sharing a shuffle.
         return pages.selectExpr(
@@ -163,7 +124,7 @@ class Scans:
         """Per scan: its extent and its numbers of ``records``, ``ignored_pages`` and ``failed_replies``."""
         is_read = F.expr("page_no BETWEEN 0 AND pages_read - 1")
         return (
-            attach(self.pages, self.extents(), self.paging.keys, match_nulls=True)
+            attach(self.pages, self.extents, self.paging.keys, match_nulls=True)
             .groupBy(*self.paging.keys, "pages_read", "complete")
             .agg(
                 F.zeroifnull(F.sum(F.when(is_read, F.array_size("page.records")))).alias("records"),
@@ -173,7 +134,53 @@ class Scans:
         )
 
 
+def counting_pages(replies: DataFrame, paging: Paging) -> DataFrame:
+    """One row per scan and ``page_no`` with any reply, with its number of ``failed_replies``.
+
+    ``page`` holds the ``records`` and ``is_last`` of the counting reply, and is null without a good one.
+    """
+    body, listing = F.col("body"), F.col(paging.listing)
+    is_last = listing.isin(*paging.unpaged) | paging.is_last(body)
+    page = F.struct(paging.records(body, listing).alias("records"), is_last.alias("is_last"))
+    return (
+        with_decoded(replies, "body", paging.good_body())
+        .groupBy(*paging.keys, "page_no")
+        .agg(
+            F.max_by(page, F.when(body.isNotNull(), F.col("reply_id"))).alias("page"),
+            F.count_if(body.isNull()).alias("failed_replies"),
+        )
+    )
+
+
+def scan_extents(pages: DataFrame, paging: Paging) -> DataFrame:
+    """Per scan: ``pages_read``, counted from page 0, and whether the scan is ``complete``."""
+    # Every scan expects page 0 and every page expects the next. The least expected page without a good
+    # reply is the first gap, found without putting a scan's pages in order.
+    expected = pages.selectExpr(
+        *paging.keys,
+        """stack(3,
+                 0L, false, false,
+                 bigint(page_no), page IS NOT NULL, page.is_last,
+                 page_no + 1L, false, false) AS (number, is_good, is_last)""",
+    )
+    ends = (
+        expected.where("number >= 0")
+        .groupBy(*paging.keys, "number")
+        .agg(F.expr("any(is_good) AS is_good"), F.expr("any(is_last) AS is_last"))
+        .groupBy(*paging.keys)
+        .agg(
+            F.expr("min(number) FILTER (WHERE NOT is_good) AS first_gap"),
+            F.expr("min(number) FILTER (WHERE is_last) AS last_page"),
+        )
+    )
+    return ends.selectExpr(
+        *paging.keys,
+        "least(first_gap, last_page + 1) AS pages_read",
+        "coalesce(last_page < first_gap, false) AS complete",
+    )
+
+
 def first_page_records(replies: DataFrame, paging: Paging) -> DataFrame:
     """The ``record`` texts of each scan's page 0, which belong to it however the scan goes on."""
-    pages = Scans.of(replies.where("page_no = 0"), paging).pages
+    pages = counting_pages(replies.where("page_no = 0"), paging)
     return pages.selectExpr(*paging.keys, "explode(page.records) AS record")

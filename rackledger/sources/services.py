@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from rackledger.operators.columns import union_by_name
 from rackledger.scratch import materialize
-from rackledger.sources.scans import Paging, Scans
+from rackledger.sources.scans import Paging, counting_pages
 
 FIRST_WAVE_PAGES = 4
 
@@ -74,7 +74,7 @@ def scan_pages(service: Service, paging: Paging, listings: DataFrame) -> DataFra
         pages = listings.selectExpr(*paging.keys, f"explode(sequence({first}, {end - 1})) AS page_no")
         wanted = pages.where((F.col("page_no") == 0) | ~F.col(paging.listing).isin(*paging.unpaged))
         waves.append(fetch_by_key(service, paging.table, wanted))
-        going_on = Scans.of(waves[-1], paging).pages.where("NOT page.is_last").groupBy(*paging.keys).count()
+        going_on = counting_pages(waves[-1], paging).where("NOT page.is_last").groupBy(*paging.keys).count()
         listings = materialize(going_on.where(F.col("count") == end - first))
         first, end = end, 2 * end
     return union_by_name(waves)

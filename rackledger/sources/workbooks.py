@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rackledger.functions.dates import parse_date, spreadsheet_date
 from rackledger.functions.numbers import to_double
-from rackledger.sources.cells import cell, cell_position
+from rackledger.sources.cells import blank_missing, cell, cell_position
 
 TEXT, NUMBER, BOOLEAN = "t", "n", "b"
 
@@ -68,7 +68,8 @@ def unpack_workbooks(books: DataFrame, all_sheets: bool) -> DataFrame:
 
 def workbook_records(unpacked: DataFrame) -> DataFrame:
     """The records of unpacked workbooks: ``file_id``, ``header``, ``cells`` and ``kinds``."""
-    return unpacked.where("cells IS NOT NULL").select("file_id", "header", "cells", "kinds")
+    records = unpacked.where("cells IS NOT NULL")
+    return records.select("file_id", "header", blank_missing(F.col("cells")).alias("cells"), "kinds")
 
 
 def unreadable_workbooks(unpacked: DataFrame) -> DataFrame:

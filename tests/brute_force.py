@@ -199,6 +199,12 @@ class Expected:
             for record in (by_header(header, row) for row in rows if row[: len(header)] != header):
                 yield file["file_id"], *map(record.get, names), record["Client"] and record["Client"].split(".")[0]
 
+    def stale_backup_clients(self):
+        for key, rows in grouped(self.backup_clients(), lambda row: machine(row[1])).items():
+            seen = max(filter(None, (moment(row[5], "%Y-%m-%d %H:%M:%S") for row in rows)), default=None)
+            if key and (not seen or seen < datetime(2025, 3, 7, 6)):
+                yield key, len({row[2] for row in rows} - {None}), seen
+
     def nas_capacity_rollup(self):
         groups = defaultdict(list, {("total", None, None): []})
         for share, entries in self.share_pairs():
@@ -334,6 +340,15 @@ class Expected:
             in_service = record["In Service"] if isinstance(record["In Service"], bool) else None
             yield file_id, *texts, *sizes, in_service, cell_text(record["Remark"])
 
+    def storage_array_density(self):
+        in_service = (row for row in set(self.storage_analysis()) if row[7])
+        for model, rows in grouped(in_service, lambda row: row[3]).items():
+            sizes = [(number(row[4]) or 0, row[5], row[6]) for row in rows]
+            full = sum(used >= usable * 0.85 for _, usable, used in sizes if None not in (usable, used))
+            measured = [(usable, height) for height, usable, _ in sizes if height > 0 and usable is not None]
+            density = float(np.divide(*np.sum(measured, axis=0))) if measured else None
+            yield model, len(rows), full, *(sum(size[side] or 0.0 for size in sizes) for side in (1, 2)), density
+
     def lifecycle_catalog(self):
         for _, record in self.book_records("lifecycle_books"):
             end, version = record["End of Support"], cell_text(record["Version"])
@@ -376,13 +391,21 @@ class Expected:
             releases[key] = end, min(steps)[1] if steps else None
         return releases
 
+    def support(self, product, version):
+        end, _ = self.releases().get((product and product.strip(" ").lower(), version), (None, None))
+        left = end and (end - TODAY).days
+        state = "unknown" if not end else "ended" if left < 0 else "ending" if left <= 365 else "supported"
+        return product, version, end, left, state
+
     def database_end_of_support(self):
         for row in self.rows("database_assets"):
-            product = row["db_product"] and row["db_product"].strip(" ").lower()
-            end, _ = self.releases().get((product, row["db_version_short"]), (None, None))
-            left = end and (end - TODAY).days
-            state = "unknown" if not end else "ended" if left < 0 else "ending" if left <= 365 else "supported"
-            yield *map(row.get, ("asset_id", "db_name", "app_id", "db_product", "db_version_short")), end, left, state
+            support = self.support(row["db_product"], row["db_version_short"])
+            yield row["asset_id"], row["db_name"], row["app_id"], *support
+
+    def middleware_end_of_support(self):
+        for row in self.rows("middleware_assets"):
+            version = row["ss_version"] and ".".join(row["ss_version"].split(".")[:2])
+            yield row["asset_id"], row["ss_name"], row["app_id"], *self.support(row["ss_product"], version)
 
     def database_upgrade_paths(self):
         successors = {key: (key[0], successor) for key, (_, successor) in self.releases().items()}
