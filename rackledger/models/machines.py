@@ -20,7 +20,7 @@ SHARES = {
     "disk_share": ("disk_utilization_tb", "total_disk_space"),
 }
 
-_CLUSTERING_ATTEMPTS = 20
+_CLUSTERING_ATTEMPTS = 10
 
 
 def vm_usage_clusters(
@@ -49,7 +49,9 @@ def assign_profiles(machines: DataFrame, profiles: int, seed: int) -> DataFrame:
     if possible < 2:
         return machines.withColumn("profile", F.lit(0))
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=possible, seed=seed + attempt, maxIter=300, tol=1e-5, predictionCol="profile").fit(points)
+        # Few steps of seeding can overlook points that lie very close to others.
+        k_means = KMeans(k=possible, seed=seed + attempt, initSteps=2 + profiles * attempt, maxIter=300, tol=1e-5)
+        model = k_means.setPredictionCol("profile").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
             return model.transform(points).drop("features")
     raise LoadError(f"the machines don't fall into {possible} profiles")

@@ -31,7 +31,8 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     """Rename all columns at once, by exact name. Names that the table lacks are ignored."""
-    return rows.toDF(*(new_names.get(name, name) for name in rows.columns))
+    names = [new_names.get(name, name) for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def project_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

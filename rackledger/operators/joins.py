@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.operators.columns import column, project_columns, rename_columns
-from rackledger.operators.rows import repeat_rows
+from rackledger.operators.rows import fenced, repeat_rows
 
 PREFILTER_SLOTS = 2**21
 
@@ -43,11 +43,6 @@ def missing_keys(expected: DataFrame, found: DataFrame, keys: Sequence[str]) ->
     return attach(expected, project_columns(found, keys).distinct(), keys, "left_anti", match_nulls=True)
 
 
-def matching_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is in ``wanted``. Null is a key like any other."""
-    return attach(rows, project_columns(wanted, keys).distinct(), keys, "left_semi", match_nulls=True)
-
-
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop most rows whose key is not in ``wanted``, and none whose key is, without shuffling ``rows``.
 
@@ -67,6 +62,7 @@ def lookup_join(records: DataFrame, master: DataFrame, key: str) -> DataFrame:
     reuse the same shuffle.
     """
     records, master = _tell_apart(records, master, [key])
+    records = fenced(records)
     matched = attach(records, master, key, "inner", match_nulls=True)
     return matched.unionByName(missing_keys(records, master, [key]), allowMissingColumns=True)
 
@@ -79,7 +75,7 @@ def outer_reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     """
     if set(left.columns) == set(right.columns) == set(keys):
         return repeat_rows(reconciled_counts(project_columns(left, keys), right, "_copies"), "_copies")
-    left, right = _tell_apart(left, right, keys)
+    left, right = map(fenced, _tell_apart(left, right, keys))
     return (
         attach(left, right, keys, "inner", match_nulls=True)
         .unionByName(missing_keys(left, right, keys), allowMissingColumns=True)

@@ -21,6 +21,15 @@ def with_decoded(rows: DataFrame, name: str, decoded: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(decoded)))
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, for a plan that reads them more than once and should compute them only once.
+
+    Spark reuses a shuffle only between identical plans. The optimizer would push each reader's own
+    filters and column choice down and so make them differ, but it can't push them through a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """One row per key: the one with the greatest ``order``.
 

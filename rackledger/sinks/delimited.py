@@ -13,6 +13,7 @@ from rackledger.operators.columns import stringify_nested
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -33,6 +34,8 @@ class DelimitedCopy:
     def replace(self, rows: DataFrame) -> str:
         """Write a new copy in place of the current one, which stays if this fails. Returns its folder."""
         rows = stringify_nested(rows)
+        if len(rows.columns) == 1 and not rows.toDF("value").where("value IS NULL").isEmpty():
+            raise LoadError("a null in the only column would be an empty line, which readers skip")
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv((self.location / folder).path)
         commit = self.location / f"commits/{len(self._commits()) + 1:010d}.json"

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from rackledger.functions.payloads import parse_json_object
 from rackledger.functions.text import non_empty
 from rackledger.operators.joins import attach
-from rackledger.operators.rows import with_decoded
+from rackledger.operators.rows import fenced, with_decoded
 from rackledger.scratch import materialize
 from rackledger.sources.landing import Landing
 
+_IS_READ = "page_no >= 0 AND page_no < pages_read"
+
 
 @dataclass(frozen=True)
 class Paging:
@@ -96,7 +98,7 @@ class Scans:
     @classmethod
     def of(cls, replies: DataFrame, paging: Paging) -> Scans:
         """The scans in these replies."""
-        pages = counting_pages(replies, paging)
+        pages = fenced(counting_pages(replies, paging))
         return cls(paging, pages, scan_extents(pages, paging))
 
     def materialized(self) -> Scans:
@@ -112,17 +114,12 @@ class Scans:
     def records(self) -> DataFrame:
         """Per record: its scan's keys, ``page_no``, ``record_no`` from 0, and ``record`` as JSON text."""
         pages = attach(self.pages, self.extents, self.paging.keys, match_nulls=True)
-        # Not a filter, which would be pushed into only one of the two readers of the parsed pages and so
-        # keep them from sharing a shuffle.
-        return pages.selectExpr(
-            *self.paging.keys,
-            "page_no",
-            "posexplode(if(page_no BETWEEN 0 AND pages_read - 1, page.records, NULL)) AS (record_no, record)",
-        )
+        read = pages.where(_IS_READ)
+        return read.selectExpr(*self.paging.keys, "page_no", "posexplode(page.records) AS (record_no, record)")
 
     def audit(self) -> DataFrame:
         """Per scan: its extent and its numbers of ``records``, ``ignored_pages`` and ``failed_replies``."""
-        is_read = F.expr("page_no BETWEEN 0 AND pages_read - 1")
+        is_read = F.expr(_IS_READ)
         return (
             attach(self.pages, self.extents, self.paging.keys, match_nulls=True)
             .groupBy(*self.paging.keys, "pages_read", "complete")

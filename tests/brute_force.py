@@ -142,6 +142,8 @@ class Expected:
     """The expected results on one landing folder."""
 
     def __init__(self, source: str):
+        self.arrow, self.rows = cache(self.arrow), cache(self.rows)
+        self.releases, self.backup_answers = cache(self.releases), cache(self.backup_answers)
         self.database = duckdb.connect()
         for name in SCHEMAS:
             path = Path(source) / f"{name}.parquet"
@@ -154,11 +156,9 @@ class Expected:
     def of(self, job: str) -> list:
         return self.rows(job) if has_spec(job) else list(getattr(self, job)())
 
-    @cache
     def arrow(self, name: str):
         return self.database.sql(spec_sql(name) if has_spec(name) else f"FROM {name}").to_arrow_table()
 
-    @cache
     def rows(self, name: str) -> list[dict]:
         return self.arrow(name).to_pylist()
 
@@ -380,7 +380,6 @@ class Expected:
             tables = sheets(file["file_bytes"])
             yield audit("storage", file, tables and tables[:1], set())
 
-    @cache
     def releases(self):
         """The end of support and the next version, by product and short version."""
         usable = [row for row in self.lifecycle_catalog() if row["product"] and row["short"]]
@@ -440,7 +439,6 @@ class Expected:
 
     # The backup reporting service
 
-    @cache
     def backup_answers(self):
         answers = {}
         for reply in sorted(self.rows("backup_replies"), key=lambda reply: reply["reply_id"]):

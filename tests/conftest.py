@@ -5,6 +5,7 @@ import pytest
 
 from rackledger.session import build_session
 from tests.landing_builder import LandingBuilder
+from tests.odd_estate import build_odd_estate
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Its clocks jump on a day of the sample data, which shows any result that depends on the zone.
@@ -29,11 +31,21 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(samples) -> str:
+    return str(samples / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def small_sample(samples) -> str:
     return str(samples / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_estate(tmp_path_factory) -> str:
+    return build_odd_estate(LandingBuilder(tmp_path_factory.mktemp("odd")))
+
+
 @pytest.fixture
 def landing(tmp_path) -> LandingBuilder:
     return LandingBuilder(tmp_path / "landing")
