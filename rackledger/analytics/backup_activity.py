@@ -47,7 +47,7 @@ def backup_daily_summary(spark: SparkSession, source: str) -> DataFrame:
 def backup_peak_concurrency(spark: SparkSession, source: str) -> DataFrame:
     """Find the most jobs that each server ran at once on each day, when, and how long it was busy.
 
-    Jobs are cut at every full hour, so each hour of each server can be swept on its own.
+    Jobs are cut at every full hour, so the distinct instants of each server's hour can be swept on their own.
     """
     jobs = latest_jobs(Landing(spark, source).table("backup_log"), "server_name", "started_at", "finished_at")
     hours = F.sequence(
@@ -66,9 +66,10 @@ def backup_peak_concurrency(spark: SparkSession, source: str) -> DataFrame:
                      least(finished_at, hour_start + INTERVAL 1 HOUR), -1) AS (moment, change)""",
         )
     )
-    # Ends come before starts, so that a job never overlaps one that begins as it finishes.
-    sweep = Window.partitionBy("server_name", "hour_start").orderBy("moment", "change")
-    levels = events.withColumns(
+    # Netting each instant also keeps a job from overlapping one that begins as it finishes.
+    instants = events.groupBy("server_name", "hour_start", "moment").agg(F.sum("change").alias("change"))
+    sweep = Window.partitionBy("server_name", "hour_start").orderBy("moment")
+    levels = instants.withColumns(
         {
             "active": F.sum("change").over(sweep.rowsBetween(Window.unboundedPreceding, 0)),
             "lasts_until": F.lead("moment").over(sweep),

@@ -1,7 +1,7 @@
 """How well machines are protected: coverage, failure streaks, gaps between restore points, restorability.
 
 A single client may have a large share of all jobs. Wherever its jobs must be put in order, that happens
-within each clock hour first, and only what touches the ends of an hour is then ordered per client.
+within each minute first, and only what touches the ends of a minute is then ordered per client.
 """
 
 from datetime import datetime, timedelta
@@ -10,13 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackledger.defaults import BACKUP_CUTOFF
-from rackledger.functions.dates import (
-    SECONDS_PER_HOUR,
-    local_time,
-    parse_time,
-    seconds_between,
-    start_of_hour,
-)
+from rackledger.functions.dates import SECONDS_PER_HOUR, local_time, minute_number, parse_time, seconds_between
 from rackledger.functions.text import machine_key
 from rackledger.loaders.backups import client_rows
 from rackledger.loaders.inventory import every_run, latest_run
@@ -81,10 +75,10 @@ def backup_failure_streaks(spark: SparkSession, source: str, min_jobs: int = 3)
         f"if({WENT_WRONG}, started_at, NULL) AS last_started_at",
         f"if({SUCCEEDED}, started_at, NULL) AS recovered_at",
     )
-    hourly = _join_stretches(stretches, start_of_hour(F.col("first_job.started_at")))
-    # A stretch between two successes of the same hour is final, and gets a block to itself.
+    by_minute = _join_stretches(stretches, minute_number(F.col("first_job.started_at")))
+    # A stretch between two successes of the same minute is final, and gets a block to itself.
     is_final = F.expr("successes_before > 0 AND recovered_at IS NOT NULL")
-    needed = hourly.where(~is_final | (F.col("jobs") >= min_jobs))
+    needed = by_minute.where(~is_final | (F.col("jobs") >= min_jobs))
     streaks = _join_stretches(needed, F.when(is_final, F.col("first_job.job_id")))
     return streaks.where(F.col("jobs") >= min_jobs).selectExpr(
         "first_job.job_id AS first_job_id",
@@ -117,9 +111,9 @@ def backup_recovery_gaps(
         )
     )
     objective = objective_hours * SECONDS_PER_HOUR
-    in_hours = spans.withColumn("hour_start", start_of_hour(F.col("first_point")))
-    hourly = _join_spans(in_hours, ["client_name", "hour_start"], objective, until=F.lit(None))
-    return _join_spans(hourly, ["client_name"], objective, until=cutoff).selectExpr(
+    in_minutes = spans.withColumn("minute", minute_number(F.col("first_point")))
+    by_minute = _join_spans(in_minutes, ["client_name", "minute"], objective, until=F.lit(None))
+    return _join_spans(by_minute, ["client_name"], objective, until=cutoff).selectExpr(
         "client_name",
         "restore_points",
         "bigint(-longest.negated_seconds) AS longest_gap_seconds",

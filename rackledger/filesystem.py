@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from functools import cached_property
 from typing import Any
 
@@ -62,3 +63,33 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(f"{self.path} was created by another writer")
+
+
+class CommitLog:
+    """A folder of JSON entries numbered 1, 2, 3, ... Of two writers of the same number, one fails."""
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+
+    def last_number(self) -> int:
+        """The number of the last entry, 0 if there is none. It is searched for, as listings grow long."""
+        absent = 1
+        while self._entry(absent).exists():
+            absent *= 2
+        numbers = range(absent)
+        return bisect_left(numbers, True, lo=absent // 2 + 1, key=lambda at: not self._entry(at).exists()) - 1
+
+    def last(self) -> Any | None:
+        number = self.last_number()
+        return self._entry(number).read_json() if number else None
+
+    def write(self, number: int, value: Any) -> None:
+        self._entry(number).create_json(value)
+
+    def append(self, value: Any) -> int:
+        number = self.last_number() + 1
+        self.write(number, value)
+        return number
+
+    def _entry(self, number: int) -> Location:
+        return self.folder / f"{number:010d}.json"

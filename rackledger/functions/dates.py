@@ -79,6 +79,11 @@ def start_of_hour(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
+def minute_number(moment: Column) -> Column:
+    """The whole minutes from the start of the year 1 to a time."""
+    return (moment - local_time(datetime.min)).cast("interval minute").cast("bigint")
+
+
 def _cast_if(text: Column, pattern: str, data_type: str) -> Column:
     # Spark's cast accepts partial dates, trailing text and the year 0, so the pattern goes first.
     return F.when(text.rlike(rf"\A(?!0000){pattern}\z"), text.try_cast(data_type))

@@ -73,7 +73,8 @@ def page_rank(
 
 def _add_terms(sums: DataFrame, matrix: DataFrame) -> DataFrame:
     senders = sums.where("newest > 0").selectExpr("node AS src", "newest")
-    received = matrix.join(senders, "src").selectExpr("dst AS node", "0D AS mass", "newest * share AS newest")
+    sent = attach(matrix, senders, "src", "inner")
+    received = sent.selectExpr("dst AS node", "0D AS mass", "newest * share AS newest")
     return (
         sums.withColumn("newest", F.lit(0.0))
         .unionByName(received)

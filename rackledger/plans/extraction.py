@@ -74,16 +74,25 @@ def fetch_backup_reports(service: Service, servers: DataFrame) -> DataFrame:
 def land_files(landing: Landing, kind: str, path: str) -> None:
     """Add the files under ``path`` to the landing table for their ``kind``, one of :data:`FILE_KINDS`.
 
-    The lists of backup servers are comma-separated, with the header ``server_name,server_list``.
+    Exports and workbooks that have landed before are skipped. A master sheet lands only once, as a second
+    copy would double every lookup. Server lists are comma-separated, with the header ``server_name,server_list``.
     """
     spark = landing.spark
-    if kind in EXPORT_SEPARATORS:
-        landing.append("export_files", export_files(spark, path, kind))
-    elif kind in MASTER_CELLS:
+    if kind not in FILE_KINDS:
+        raise LoadError(f"unknown kind of file {kind}; choose from {', '.join(FILE_KINDS)}")
+    if kind in MASTER_CELLS:
+        if landing.location(kind).exists():
+            raise LoadError(f"{landing.folder.path} already has a {kind}")
         landing.append(kind, master_sheet(spark, path, kind))
     elif kind == "backup_servers":
         landing.append(kind, spark.read.csv(path, header=True, enforceSchema=False).dropna())
-    elif kind in FILE_KINDS:
-        landing.append(kind, workbook_files(spark, path))
+    elif kind in EXPORT_SEPARATORS:
+        _land_new_files(landing, "export_files", export_files(spark, path, kind))
     else:
-        raise LoadError(f"unknown kind of file {kind}; choose from {', '.join(FILE_KINDS)}")
+        _land_new_files(landing, kind, workbook_files(spark, path))
+
+
+def _land_new_files(landing: Landing, table: str, files: DataFrame) -> None:
+    if landing.location(table).exists():
+        files = files.join(landing.table(table), "file_id", "left_anti")
+    landing.append(table, files)

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.errors import LoadError
+from rackledger.filesystem import CommitLog
 from rackledger.loaders.assets import database_assets
 from rackledger.loaders.backups import backup_clients, backup_jobs
 from rackledger.loaders.books import lifecycle_catalog, storage_analysis
@@ -58,17 +59,15 @@ class Journal:
         refreshes = warehouse.root / "journal"
         last = max(map(int, refreshes.names()), default=0)
         self.folder = refreshes / f"{last if resume and last else last + 1:06d}"
-        self.attempt = len((self.folder / "attempts").names()) + 1
-        (self.folder / f"attempts/{self.attempt:06d}.json").create_json({"started_at": time.time()})
+        self.attempt = CommitLog(self.folder / "attempts").append({"started_at": time.time()})
 
     def finished(self, loader: Loader) -> dict[str, Any] | None:
         """The latest entry for this loader, if it ever finished."""
-        entries = [name for name in (self.folder / loader.name).names() if name.endswith(".json")]
-        return (self.folder / loader.name / entries[-1]).read_json() if entries else None
+        return CommitLog(self.folder / loader.name).last()
 
     def record(self, loader: Loader, **facts: Any) -> dict[str, Any]:
         entry = {"attempt": self.attempt, **facts}
-        (self.folder / loader.name / f"{self.attempt:06d}.json").create_json(entry)
+        CommitLog(self.folder / loader.name).append(entry)
         return entry
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rackledger.errors import LoadError
-from rackledger.filesystem import Location
+from rackledger.filesystem import CommitLog, Location
 from rackledger.operators.columns import stringify_nested
 
 # Quotes are doubled as in RFC 4180, spaces are kept, and times keep their microseconds.
@@ -30,6 +30,7 @@ class DelimitedCopy:
 
     def __init__(self, location: Location):
         self.location = location
+        self._commits = CommitLog(location / "commits")
 
     def replace(self, rows: DataFrame) -> str:
         """Write a new copy in place of the current one, which stays if this fails. Returns its folder."""
@@ -38,21 +39,16 @@ class DelimitedCopy:
             raise LoadError("a null in the only column would be an empty line, which readers skip")
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv((self.location / folder).path)
-        commit = self.location / f"commits/{len(self._commits()) + 1:010d}.json"
-        commit.create_json({"folder": folder, "schema": rows.schema.jsonValue()})
+        self._commits.append({"folder": folder, "schema": rows.schema.jsonValue()})
         return (self.location / folder).path
 
     def read(self) -> DataFrame:
         """The current copy, read by the schema it was written with."""
-        commits = self._commits()
-        if not commits:
+        commit = self._commits.last()
+        if commit is None:
             raise LoadError(f"no copy is stored at {self.location.path}")
-        commit = (self.location / "commits" / commits[-1]).read_json()
         # An empty cell is null whatever the marker is. One that no text equals keeps "" from becoming null.
         reader = self.location.spark.read.options(
             **_DIALECT, multiLine="true", mode="FAILFAST", nullValue=uuid.uuid4().hex
         )
         return reader.schema(StructType.fromJson(commit["schema"])).csv((self.location / commit["folder"]).path)
-
-    def _commits(self) -> list[str]:
-        return [name for name in (self.location / "commits").names() if name.endswith(".json")]

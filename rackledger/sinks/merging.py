@@ -6,20 +6,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.operators.joins import missing_keys
 from rackledger.scratch import materialize
 from rackledger.sinks.warehouse import Table
 
-KEY_BUCKETS = 16
-
 _LINE = ["job_id", "reported_at"]
 
 
-def key_bucket(key: str) -> Column:
-    """A partition for tables that have no time to be partitioned by."""
-    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
-
-
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     """The sorted names of the partitions in which these rows belong."""
     return sorted(rows.agg(F.collect_set(partition.cast("string"))).first()[0])
@@ -41,15 +33,6 @@ def upsert(
     table.update(combine(changes), partition, touched, notes)
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, partition: Column) -> None:
-    """Put ``rows`` in place of all stored rows with one of these ``keys``, which must decide the partition."""
-    touched = []
-    if table.exists():
-        touched = partitions_of(keys, partition)
-        rows = missing_keys(table.read(touched), keys, keys.columns).unionByName(rows)
-    table.update(rows, partition, touched)
-
-
 def unapplied_lines(
     ledger: Table, table: Table, lines: DataFrame, columns: Sequence[str]
 ) -> tuple[DataFrame, dict[str, int]]:

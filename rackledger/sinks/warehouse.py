@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rackledger.errors import LoadError
-from rackledger.filesystem import Location
+from rackledger.filesystem import CommitLog, Location
 from rackledger.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -36,10 +36,11 @@ class Table:
     def __init__(self, location: Location):
         self.location = location
         self.spark = location.spark
+        self._commits = CommitLog(location / "commits")
 
     def version(self) -> int:
         """The number of commits so far."""
-        return self._head()["version"]
+        return self._commits.last_number()
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -110,9 +111,7 @@ class Table:
         return [(data / name).path for name in data.names() if name not in in_use]
 
     def _head(self) -> dict[str, Any]:
-        commits = self.location / "commits"
-        names = [name for name in commits.names() if name.endswith(".json")]
-        return (commits / names[-1]).read_json() if names else {"version": 0, "folders": [], "notes": {}}
+        return self._commits.last() or {"version": 0, "folders": [], "notes": {}}
 
     def _commit(
         self,
@@ -128,7 +127,7 @@ class Table:
             "folders": head["folders"] + [(partition, folder, version) for partition, folder in added],
             "notes": {**head["notes"], **(notes or {})},
         }
-        (self.location / f"commits/{version:010d}.json").create_json(commit)
+        self._commits.write(version, commit)
 
 
 class Warehouse:

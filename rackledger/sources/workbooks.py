@@ -24,6 +24,7 @@ from rackledger.sources.cells import blank_missing, cell, cell_position
 
 TEXT, NUMBER, BOOLEAN = "t", "n", "b"
 
+_SHEET_COLUMNS = 16_384
 _ROWS_PER_BATCH = 10_000
 _ROW_SCHEMA = pa.schema(
     {
@@ -144,19 +145,19 @@ def _elements(archive: zipfile.ZipFile, part: str | zipfile.ZipInfo, tag: str) -
 
 
 def _read_row(row: Element, shared: list[str]) -> _Row | None:
-    cells, kinds = [], ""
-    for element in row.iterfind("{*}c"):
+    namespace, cells, kinds = row.tag.removesuffix("row"), [], ""
+    for element in row.findall(namespace + "c"):
         skipped = _column_number(element.get("r", "")) - 1 - len(cells)
-        text, kind = _read_cell(element, shared)
+        text, kind = _read_cell(element, namespace, shared)
         cells += [None] * skipped + [text]
         kinds += TEXT * skipped + kind
     return (cells, kinds) if any(text is not None for text in cells) else None
 
 
-def _read_cell(element: Element, shared: list[str]) -> tuple[str | None, str]:
-    stored_as, value = element.get("t", "n"), element.findtext("{*}v")
+def _read_cell(element: Element, namespace: str, shared: list[str]) -> tuple[str | None, str]:
+    stored_as, value = element.get("t", "n"), element.findtext(namespace + "v")
     if stored_as == "inlineStr":
-        return "".join(map(_rich_text, element.iterfind("{*}is"))), TEXT
+        return "".join(map(_rich_text, element.findall(namespace + "is"))), TEXT
     if not value:
         return None, TEXT
     if stored_as == "n":
@@ -168,12 +169,16 @@ def _read_cell(element: Element, shared: list[str]) -> tuple[str | None, str]:
 
 def _rich_text(item: Element) -> str:
     """The plain text or the formatted runs of a string, without its phonetic hints."""
-    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
+    if item.tag.endswith("}t"):
+        return item.text or ""
+    return "".join(_rich_text(child) for child in item if child.tag.endswith(("}t", "}r")))
 
 
 def _column_number(address: str) -> int:
     """1 for A7, 28 for AB7, and 0 without an address."""
-    letters = address.rstrip("0123456789")
-    if len(letters) > 3:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = 26 * number + ord(letter) - ord("A") + 1
+    if number > _SHEET_COLUMNS:
         raise ValueError(f"{address} is no cell address")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+    return number

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.loaders.nas import share_records, share_report
+from rackledger.operators.joins import attach, missing_keys
 from rackledger.operators.rows import latest_by
-from rackledger.sinks.merging import key_bucket, replace_keys, upsert
+from rackledger.scratch import materialize
+from rackledger.sinks.merging import partitions_of, upsert
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.backup_service import JOB_CELLS, is_good_report
 from rackledger.sources.cells import read_cells
@@ -28,9 +30,11 @@ def stream_backup_reports(
     """
     warehouse = Warehouse(spark, target)
     replies = Landing(spark, source).stream("backup_replies", pace.files_per_batch)
-    reports = replies.where("request_kind = 'report'").withColumnRenamed("request_key", "report_link")
+    reports = replies.where("request_kind = 'report'").selectExpr(
+        "request_key AS report_link", "* EXCEPT (request_kind, request_key)", "date(fetched_at) AS fetched_date"
+    )
     run_stream(for_each_batch(reports, partial(_store_reports, warehouse)), warehouse, "backup_reports", pace)
-    return warehouse.table("backup_reports").read()
+    return warehouse.table("backup_reports").read().drop("fetched_date")
 
 
 def stream_nas_report(
@@ -49,15 +53,19 @@ def stream_nas_report(
 
 
 def _store_reports(warehouse: Warehouse, replies: DataFrame) -> None:
-    failed = replies.where(~is_good_report())
-    upsert(warehouse.quarantine("backup_reports"), failed, F.to_date("fetched_at"), lambda rows: rows.distinct())
-
-    good, bucket = replies.where(is_good_report()), key_bucket("report_link")
-    standing = warehouse.state("standing_reports")
-    newest = partial(latest_by, keys=["report_link"], order=F.struct("pass_no", "reply_id"))
-    upsert(standing, good.select("report_link", "pass_no", "reply_id"), bucket, newest)
-
-    winners = good.join(standing.read(added_after=standing.version() - 1), "reply_id", "left_semi")
-    records = delimited_records(winners.select("report_link", "pass_no", "body"), "body")
-    rows = records.select("report_link", "pass_no", *read_cells(JOB_CELLS, *_REPORTED))
-    replace_keys(warehouse.table("backup_reports"), winners.select("report_link"), rows, bucket)
+    table, ledger, day = warehouse.table("backup_reports"), warehouse.state("good_reports"), F.col("fetched_date")
+    upsert(warehouse.quarantine("backup_reports"), replies.where(~is_good_report()), day, lambda rows: rows.distinct())
+
+    # The ledger knows every good reply so far, without its text. A batch that comes twice changes no answer of it.
+    good = replies.where(is_good_report())
+    ledger.update(good.select("report_link", "pass_no", "reply_id", "fetched_date"), day)
+    rivals = materialize(attach(ledger.read(), good.select("report_link").distinct(), "report_link", "left_semi"))
+    standing = latest_by(rivals, ["report_link"], F.struct("pass_no", "reply_id"))
+    winners = good.join(standing, "reply_id", "left_semi")
+
+    records = delimited_records(winners.select("fetched_date", "report_link", "pass_no", "body"), "body")
+    rows = records.select("fetched_date", "report_link", "pass_no", *read_cells(JOB_CELLS, *_REPORTED))
+    days = partitions_of(rivals, day)
+    if table.exists():
+        rows = missing_keys(table.read(days), winners, ["report_link"]).unionByName(rows)
+    table.update(rows, day, replacing=days)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.dates import seconds_between
-from rackledger.scratch import materialize
-from rackledger.sinks.merging import key_bucket, partitions_of, replace_keys, upsert
+from rackledger.sinks.merging import partitions_of, upsert
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.sources.resources import RESOURCE_RUN, decode_replies, merge_attributes
@@ -44,12 +43,8 @@ def stream_resource_state(
         "stats.run_date AS stats_run",
         "stats.cpu_usage",
     )
-
-    def store(changed: DataFrame) -> None:
-        changed = materialize(changed)
-        replace_keys(table, changed.select("resource_id"), changed, key_bucket("resource_id"))
-
-    run_stream(for_each_batch(states, store).outputMode("update"), warehouse, "resource_state", pace)
+    # Every run reports on the whole fleet, so storing only the changed rows would save nothing.
+    run_stream(for_each_batch(states, table.replace).outputMode("complete"), warehouse, "resource_state", pace)
     return table.read()
 
 

@@ -33,6 +33,6 @@ def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace:
         query.stop()
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     """A writer that hands each batch to ``apply``, which must bear getting one again after a stop."""
     return stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch))

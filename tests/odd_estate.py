@@ -243,7 +243,7 @@ def _backup_service(landing: LandingBuilder, chance: random.Random) -> None:
     ]
     for node, pass_no, text in chance.sample(reports, len(reports)):
         landing.backup_reply("report", f"{node}?a&b", header + "0,replaced\n", pass_no=pass_no)
-        landing.backup_reply("report", f"{node}?a&b", text, pass_no=pass_no)
+        landing.backup_reply("report", f"{node}?a&b", text, pass_no=pass_no, fetched_at=datetime(2025, 3, pass_no))
         landing.backup_reply("report", f"{node}?a&b", "busy", pass_no=pass_no, http_status=chance.choice([503, None]))
 
 

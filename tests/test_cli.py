@@ -13,10 +13,12 @@ def test_dropped_files_become_a_table_that_can_be_queried(spark, tmp_path, targe
     assert main(["land", source, "nas", str(tmp_path / "*.csv")]) == 0
     assert main(["full_refresh", source, "--target", target, "--loaders", "nas_report"]) == 1
     assert main(["land", source, "nas_master", str(tmp_path / "master.xlsx")]) == 0
+    assert main(["land", source, "nas_master", str(tmp_path / "master.xlsx")]) == 1
+    assert main(["land", source, "nas", str(tmp_path / "*.csv")]) == 0
     assert main(["full_refresh", source, "--target", target, "--loaders", "nas_report"]) == 0
     statement = "SELECT concat_ws(' ', *) FROM nas_report WHERE client = :client"
     assert main(["sql", target, statement, "--parameters", '{"client": "h2"}']) == 0
-    assert "/größe 0.5 0.12 h2 c1 f1 APP-7" in capsys.readouterr().out
+    assert capsys.readouterr().out.count("/größe 0.5 0.12 h2 c1 f1 APP-7") == 1
 
 
 def test_a_jobs_parameters_are_its_options(spark, landing, tmp_path):

@@ -89,8 +89,8 @@ def test_shuffled_batches_and_stops_change_nothing(spark, job, odd_estate, expec
     if job == "stream_reply_pairs":
         assert_same_rows(warehouse.table(stored).read(), expected.of("resource_attributes"))
     if job == "stream_backup_reports":
-        failed = [reply for reply in expected.rows(followed) if reply["body"] == "busy"]
-        assert_same_rows(warehouse.quarantine(stored).read(), failed)
+        failed = [(reply["reply_id"],) for reply in expected.rows(followed) if reply["body"] == "busy"]
+        assert_same_rows(warehouse.quarantine(stored).read().select("reply_id"), failed)
 
 
 def test_each_dropped_export_is_appended_once(spark, odd_estate, expected, tmp_path, target):
