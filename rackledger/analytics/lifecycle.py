@@ -17,12 +17,13 @@ from rackledger.operators.chains import follow_chains
 from rackledger.operators.columns import union_by_name
 from rackledger.operators.joins import attach
 from rackledger.operators.ordered import rank_by_count
-from rackledger.scratch import materialize
+from rackledger.scratch import materialize, materialize_all
 from rackledger.sources.landing import Landing
 
 # Support that ends within this many days counts as ending.
 NOTICE_DAYS = 365
 
+_BEFORE_SPACE_OR_DOT = "(?=[ .])"
 _RELEASE = ["product_key", "short_version"]
 _SUPPORT = ["end_of_support", "days_left", "support_state"]
 
@@ -184,13 +185,16 @@ def os_support(machines: DataFrame, catalog: DataFrame, as_of: date) -> DataFram
     A release must be followed by a space, a dot or nothing. Each distinct system is cut at those places
     and looked up by equality, so no system is compared with the whole catalog.
     """
-    machines = materialize(machines)
     name = F.lower(F.concat(F.trim("product"), F.lit(" "), "short_version"))
     releases = catalog.groupBy(name.alias("release")).agg(F.max("end_of_support").alias("end_of_support"))
-    pieces = F.split(F.lower("operating_system"), "(?=[ .])")
-    systems = machines.select("operating_system").distinct().withColumn("pieces", pieces)
-    beginnings = systems.selectExpr("*", "explode(sequence(1, array_size(pieces))) AS taken").selectExpr(
-        "operating_system", "array_join(slice(pieces, 1, taken), '') AS release"
+    machines, releases = materialize_all(machines, releases)
+    # A beginning with more pieces than any release has can't be one.
+    most_pieces = releases.agg(F.max(F.array_size(F.split("release", _BEFORE_SPACE_OR_DOT)))).first()[0] or 1
+    systems = machines.select("operating_system").distinct()
+    beginnings = (
+        systems.withColumn("pieces", F.split(F.lower("operating_system"), _BEFORE_SPACE_OR_DOT))
+        .selectExpr("*", f"explode(sequence(1, least(array_size(pieces), {most_pieces}))) AS taken")
+        .selectExpr("operating_system", "array_join(slice(pieces, 1, taken), '') AS release")
     )
     # Of two beginnings of one text, the longer sorts last.
     longest = (

@@ -17,10 +17,6 @@ JOB_VALUES = (
     "size_bytes",
 )
 
-# Ids grow with time, so a load touches few ranges of them. Ranges take turns in a fixed set of partitions.
-_IDS_PER_RANGE = 2**24
-_PARTITIONS = 1024
-
 
 def backup_history_merge(
     spark: SparkSession, source: str, target: str | None = None, days_per_load: int = 14
@@ -44,8 +40,8 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame) -> None:
         "reported_at AS last_reported_at",
         "1L AS reports",
     )
-    id_range = F.expr(f"pmod(job_id DIV {_IDS_PER_RANGE}, {_PARTITIONS})")
-    upsert(table, changes, id_range, _one_row_per_job, notes)
+    # A job is only reported again for a few days, so older days of the table are rarely rewritten.
+    upsert(table, changes, F.to_date("first_reported_at"), _one_row_per_job, notes, key="job_id")
 
 
 def _one_row_per_job(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from rackledger.sources.backup_service import node_ids, report_links
 from rackledger.sources.delimited import EXPORT_SEPARATORS
 from rackledger.sources.folders import MASTER_CELLS, export_files, master_sheet, workbook_files
 from rackledger.sources.landing import Landing
-from rackledger.sources.resources import ENDPOINTS, listed_resources
+from rackledger.sources.resources import ENDPOINTS, RESOURCE_RUN, listed_resources
 from rackledger.sources.scans import RESOURCE_PAGING, SAN_PAGING, VIEW_PAGING, Scans
 from rackledger.sources.services import Service, fetch_by_key, scan_pages
 
@@ -56,6 +56,12 @@ def fetch_resources(service: Service, listed: DataFrame) -> DataFrame:
     return fetch_by_key(service, "resource_replies", requests)
 
 
+def refetch_resources(service: Service, landing: Landing, retry_list: DataFrame) -> None:
+    """Make the requests of the table ``resource_retry_list`` again. Their good replies count from then on."""
+    requests = retry_list.select(*RESOURCE_RUN, "endpoint")
+    landing.append("resource_replies", fetch_by_key(service, "resource_replies", requests))
+
+
 def fetch_backup_reports(service: Service, servers: DataFrame) -> DataFrame:
     """Ask for each server's nodes, each node's link and each link's report; once more for missing servers."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.errors import LoadError
 from rackledger.filesystem import CommitLog
-from rackledger.loaders.assets import database_assets
+from rackledger.loaders.assets import application_assets, database_assets, hardware_assets, middleware_assets
 from rackledger.loaders.backups import backup_clients, backup_jobs
 from rackledger.loaders.books import lifecycle_catalog, storage_analysis
 from rackledger.loaders.inventory import host_inventory, vm_inventory
@@ -51,6 +51,9 @@ LOADERS = (
     _loader(storage_analysis, "storage_books"),
 )
 
+# These run only when they are asked for by name.
+OPTIONAL_LOADERS = tuple(_loader(job, "view_pages") for job in (application_assets, hardware_assets, middleware_assets))
+
 
 class Journal:
     """The stored record of one refresh: its attempts, and the loads that each of them finished."""
@@ -79,15 +82,15 @@ def full_refresh(
     resume: bool = False,
     jdbc_url: str | None = None,
 ) -> DataFrame:
-    """Run the named loaders, or all, and return the stored and the quarantined rows of each table.
+    """Replace the ten inventory tables, or those of the named loaders, and count stored and quarantined rows.
 
     ``resume`` goes on with the last refresh of this target and skips the loads that it finished, unless
     their inputs have changed since. With ``jdbc_url``, each table is replaced in that database as well.
     """
-    by_name = {loader.name: loader for loader in LOADERS}
+    by_name = {loader.name: loader for loader in LOADERS + OPTIONAL_LOADERS}
     if unknown := sorted(set(loaders) - set(by_name)):
         raise LoadError(f"unknown loaders {', '.join(unknown)}; choose from {', '.join(by_name)}")
-    chosen = [loader for loader in LOADERS if not loaders or loader.name in loaders]
+    chosen = [loader for name, loader in by_name.items() if name in loaders] or LOADERS
     database = Database(spark, jdbc_url) if jdbc_url else None
     entries = run_loaders(Landing(spark, source), Warehouse(spark, target), chosen, resume, database)
     counts = [(name, *rows) for entry in entries for name, rows in entry["rows"].items()]

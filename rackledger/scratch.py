@@ -13,28 +13,23 @@ from rackledger.session import in_parallel
 _CHOOSING_FOLDER = threading.Lock()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
-            if not is_local(spark):
+            if not context.master.startswith("local"):
                 raise LoadError("set spark.checkpoint.dir to a folder that all executors can reach")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="rackledger-"))
         return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/rackledger/{label}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/rackledger-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

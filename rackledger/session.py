@@ -16,6 +16,8 @@ SETTINGS = {
     # Joins leave broadcasting and the splitting of hot keys to adaptive execution, which sees real sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A cell may hold a whole file, and the reader keeps a batch of rows in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A refresh generates several hundred classes, and loops generate the same ones in every pass.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time it takes to build a plan.

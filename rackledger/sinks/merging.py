@@ -23,12 +23,17 @@ def upsert(
     partition: Column,
     combine: Callable[[DataFrame], DataFrame],
     notes: Mapping[str, Any] | None = None,
+    key: str | None = None,
 ) -> None:
-    """Stack ``changes`` on the stored rows of their partitions, and store what ``combine`` makes of both."""
+    """Stack ``changes`` on the stored rows of their partitions, and store what ``combine`` makes of both.
+
+    If a change alone doesn't tell where its stored row lies, name the ``key`` by which to look for it.
+    """
     touched = []
     if table.exists():
         changes = materialize(changes)
-        touched = partitions_of(changes, partition)
+        affected = changes.unionByName(_stored_rows(table, changes, key)) if key else changes
+        touched = partitions_of(affected, partition)
         changes = table.read(touched).unionByName(changes)
     table.update(combine(changes), partition, touched, notes)
 
@@ -49,3 +54,7 @@ def unapplied_lines(
     ledger.update(fresh, report_day)
     applied = table.notes().get("ledger_version", 0)
     return ledger.read(added_after=applied), {"ledger_version": ledger.version()}
+
+
+def _stored_rows(table: Table, changes: DataFrame, key: str) -> DataFrame:
+    return table.read().join(changes.select(key).distinct(), key, "left_semi")

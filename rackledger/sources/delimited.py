@@ -22,12 +22,12 @@ def split_documents(documents: DataFrame, text: str, separator: str) -> DataFram
     """Replace the column ``text`` with the document's ``header`` cells and its other non-empty ``lines``."""
     one_cell = _cell_pattern(separator)
     one_line = rf"(?!\A\uFEFF|\r?\n|\z){one_cell}(?:{re.escape(separator)}{one_cell})*+"
-    lines = F.coalesce(F.regexp_extract_all(text, F.lit(one_line), 0), F.array())
-    header = F.coalesce(split_cells(F.get("lines", 0), separator), F.array())
+    header = split_cells(F.regexp_substr(text, F.lit(one_line)), separator)
+    lines = F.regexp_extract_all(text, F.lit(one_line), 0)
     return (
-        documents.withColumn("lines", lines)
+        documents.withColumns({"header": F.coalesce(header, F.array()), "lines": F.coalesce(lines, F.array())})
+        .withColumn("lines", F.expr("slice(lines, 2, size(lines))"))
         .drop(text)
-        .withColumns({"header": header, "lines": F.expr("slice(lines, 2, size(lines))")})
     )
 
 

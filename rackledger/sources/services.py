@@ -43,7 +43,8 @@ class Service:
     """``request(table, key)`` returns the status and body of one reply, or raises.
 
     ``table`` is the landing table that the reply is for, and ``key`` holds the columns that identify the
-    request there. At most ``max_in_flight`` calls run at once in the whole cluster.
+    request there. At most ``max_in_flight`` calls run at once in the whole cluster, as long as
+    ``spark.speculation`` is off.
     """
 
     request: Callable[[str, Mapping[str, Any]], tuple[int | None, str | None]]

@@ -9,8 +9,9 @@ import pytest
 
 from rackledger.audits.fetches import paged_scan_audit, resource_fetch_outcomes
 from rackledger.loaders.backups import backup_missing_servers
-from rackledger.plans.extraction import extract_services
+from rackledger.plans.extraction import extract_services, refetch_resources
 from rackledger.session import small_table
+from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.sources.scans import VIEW_PAGING, Scans
 from rackledger.sources.services import Service, fetch_by_key, scan_pages
@@ -91,3 +92,15 @@ def test_an_extraction_lands_what_the_loaders_need(spark, landing):
     assert paged_scan_audit(spark, source, strict=True).count() == 3
     assert tuples(resource_fetch_outcomes(spark, source).select("attempts", "outcome")) == [(1, "ok")] * 2
     assert tuples(backup_missing_servers(spark, source)) == [("agent", "slow", 1, 1, 1, False)]
+
+
+def test_only_the_requests_on_the_retry_list_are_made_again(spark, landing, target):
+    landing.listing("VirtualMachine", ["vm1"])
+    landing.properties("vm1", {})
+    landing.stats("vm1", {}, http_status=503)
+    source = landing.write()
+    resource_fetch_outcomes(spark, source, target)
+    retry_list = Warehouse(spark, target).table("resource_retry_list").read()
+    refetch_resources(Service(lambda table, key: (200, "{}")), Landing(spark, source), retry_list)
+    outcomes = resource_fetch_outcomes(spark, source, target).select("endpoint", "attempts", "outcome")
+    assert tuples(outcomes) == [("properties", 1, "ok"), ("stats", 2, "ok")]
