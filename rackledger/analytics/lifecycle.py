@@ -160,9 +160,7 @@ def host_hardware_expiry(spark: SparkSession, source: str, as_of: date = REPORT_
     )
 
 
-def software_support(
-    installed: DataFrame, catalog: DataFrame, product: str, version: str, as_of: date
-) -> DataFrame:
+def software_support(installed: DataFrame, catalog: DataFrame, product: str, version: str, as_of: date) -> DataFrame:
     """Add ``end_of_support``, ``days_left`` and ``support_state`` by a product and a short version.
 
     Products match ignoring case and outer spaces. Several catalog rows for a release never multiply rows.

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.loaders.backups import CLIENT_CELLS
+from rackledger.loaders.backups import REQUIRED_CLIENT_HEADERS
 from rackledger.loaders.books import RELEASE_CELLS
-from rackledger.loaders.nas import SHARE_CELLS
+from rackledger.loaders.nas import REQUIRED_SHARE_HEADERS
 from rackledger.operators.columns import union_by_name
+from rackledger.sources.cells import absent_names
 from rackledger.sources.delimited import export_summaries
 from rackledger.sources.landing import Landing
 from rackledger.sources.workbooks import unpack_workbooks, workbook_summaries
 
 # The header names without which a file of each kind is of no use to its loader.
 REQUIRED_HEADERS = {
-    "nas": [source.header_name for source in SHARE_CELLS.values()],
-    "clients": [CLIENT_CELLS["client"].header_name],
+    "nas": REQUIRED_SHARE_HEADERS,
+    "clients": REQUIRED_CLIENT_HEADERS,
     "lifecycle": [RELEASE_CELLS["version"].header_name],
     "storage": [],
 }
@@ -34,12 +35,11 @@ def input_file_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _with_absent_columns(files: DataFrame, kind: str) -> DataFrame:
-    absent = F.array_except(F.lit(sorted(REQUIRED_HEADERS[kind])).cast("array<string>"), "header")
     return files.select(
         F.lit(kind).alias("file_kind"),
         "file_id",
         "file_name",
         "readable",
         "records",
-        F.when(F.col("readable"), F.array_join(absent, ",")).alias("absent_columns"),
+        F.when(F.col("readable"), absent_names(REQUIRED_HEADERS[kind])).alias("absent_columns"),
     )

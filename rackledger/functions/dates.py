@@ -59,9 +59,7 @@ def parse_day_first(text: Column, layouts: Sequence[str] = DAY_FIRST_LAYOUTS) ->
 
 def spreadsheet_date(days: Column) -> Column:
     """The date that a numeric spreadsheet cell stands for."""
-    return F.when(
-        days.between(*_SPREADSHEET_DAYS), F.date_add(F.expr("DATE '1899-12-30'"), F.floor(days).cast("int"))
-    )
+    return F.when(days.between(*_SPREADSHEET_DAYS), F.date_add(F.expr("DATE '1899-12-30'"), F.floor(days).cast("int")))
 
 
 def add_years(moment: Column, years: int) -> Column:

@@ -1,5 +1,7 @@
 """One lasting row per backup job, merged from the overlapping daily reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ def backup_history_merge(
 ) -> DataFrame:
     """Merge the landed log into the table ``backup_history``, some report days at a time, and return it."""
     log, warehouse = Landing(spark, source).table("backup_log"), Warehouse(spark, target)
-    days = partitions_of(log, F.to_date("reported_at"))
-    for start in range(0, max(len(days), 1), days_per_load):
-        merge_lines(warehouse, log.where(F.to_date("reported_at").isin(days[start : start + days_per_load])))
+    report_day = F.to_date("reported_at")
+    days = list(map(date.fromisoformat, partitions_of(log, report_day)))
+    loads = (days[start : start + days_per_load] for start in range(0, len(days), days_per_load))
+    for lines in [log.where(report_day.between(load[0], load[-1])) for load in loads] or [log]:
+        merge_lines(warehouse, lines)
     return warehouse.table("backup_history").read()
 
 

@@ -126,9 +126,7 @@ def merge_history(table: Table, machines: DataFrame, run_date: date | None) -> N
     table.update(numbered, partition, [_OPEN_VERSIONS], {"runs": runs})
 
 
-def _unmerged_runs(
-    landing: Landing, table: Table, columns: tuple[str, ...]
-) -> Iterator[tuple[date | None, DataFrame]]:
+def _unmerged_runs(landing: Landing, table: Table, columns: tuple[str, ...]) -> Iterator[tuple[date | None, DataFrame]]:
     """The landed runs that list machines and that the table lacks, in order. All are decoded in one pass."""
     merged = table.notes().get("runs", [])
     pending = [day for day in run_dates(landing.table("resource_pages")) if day.isoformat() not in merged]

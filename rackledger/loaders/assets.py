@@ -97,23 +97,17 @@ HARDWARE = AssetView(
 VIEWS = {view.name: view for view in (APPLICATIONS, DATABASES, MIDDLEWARE, HARDWARE)}
 
 
-def database_assets(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
-) -> DataFrame:
+def database_assets(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the databases, each with the major and minor part of its version."""
     return load_view(Landing(spark, source), Warehouse(spark, target), DATABASES, strict)
 
 
-def middleware_assets(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
-) -> DataFrame:
+def middleware_assets(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the middleware, with the short name of its host in place of the description that mentions it."""
     return load_view(Landing(spark, source), Warehouse(spark, target), MIDDLEWARE, strict)
 
 
-def hardware_assets(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
-) -> DataFrame:
+def hardware_assets(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the hardware, with installation dates read day first and an assumed expiry five years on."""
     return load_view(Landing(spark, source), Warehouse(spark, target), HARDWARE, strict)
 

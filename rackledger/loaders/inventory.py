@@ -18,29 +18,24 @@ from rackledger.sources.resources import RESOURCE_RUN, listed_resources, pivot_a
 from rackledger.sources.scans import RESOURCE_PAGING, Scans, first_page_records
 
 
-def vm_inventory(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
-) -> DataFrame:
+def vm_inventory(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the virtual machines: one wide row per listed machine and run, in the reports' units."""
     return load_inventory(Landing(spark, source), Warehouse(spark, target), VMS, strict)
 
 
-def host_inventory(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
-) -> DataFrame:
+def host_inventory(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the hypervisor hosts: one wide row per listed host and run, stored for lookups by short name."""
     return load_inventory(Landing(spark, source), Warehouse(spark, target), HOSTS, strict)
 
 
-def load_inventory(
-    landing: Landing, warehouse: Warehouse, inventory: Inventory, strict: bool = False
-) -> DataFrame:
+def load_inventory(landing: Landing, warehouse: Warehouse, inventory: Inventory, strict: bool = False) -> DataFrame:
     """Snapshot and return the rows of all runs, and replace the declared table with the latest run.
 
     Rows with a value that doesn't fit its column are quarantined. ``strict`` fails on a broken scan.
     """
-    scans = checked_scans(_scans(landing, inventory), warehouse, inventory.table, strict)
-    rows = inventory_rows(listed_resources(scans.records()), landing.payloads("resource_replies"), inventory)
+    scans = Scans.read(landing, RESOURCE_PAGING, inventory.resource_kind)
+    listed = listed_resources(checked_scans(scans, warehouse, inventory.table, strict).records())
+    rows = inventory_rows(listed, landing.payloads("resource_replies"), inventory)
     snapshot = warehouse.snapshot(inventory.table).replace(rows)
     types = {"run_date": "date", "resource_id": "string"} | {
         declared.name: "string" if isinstance(declared, Text) else "double" for declared in inventory.columns
@@ -67,26 +62,24 @@ def inventory_rows(listed: DataFrame, replies: DataFrame, inventory: Inventory)
 
 def listed_rows(landing: Landing, inventory: Inventory) -> DataFrame:
     """:func:`inventory_rows` for all landed runs, without storing anything."""
-    listed = listed_resources(_scans(landing, inventory).records())
-    return inventory_rows(listed, landing.payloads("resource_replies"), inventory)
+    return inventory_rows(_listed(landing, inventory), landing.payloads("resource_replies"), inventory)
 
 
 def rejected_rows(landing: Landing, inventory: Inventory) -> DataFrame:
     """The distinct :func:`inventory_rows` of all landed runs that have any ``rejects``."""
-    listed = listed_resources(_scans(landing, inventory).records()).distinct()
+    listed = _listed(landing, inventory).distinct()
     return inventory_rows(listed, landing.payloads("resource_replies"), inventory).where("size(rejects) > 0")
 
 
 def every_run(landing: Landing, inventory: Inventory) -> DataFrame:
     """One row per run and listed resource."""
-    listed = listed_resources(_scans(landing, inventory).records())
-    return _resource_rows(listed, landing.payloads("resource_replies"), inventory)
+    return _resource_rows(_listed(landing, inventory), landing.payloads("resource_replies"), inventory)
 
 
 def some_runs(landing: Landing, inventory: Inventory, dates: list[date | None]) -> DataFrame:
     """One row per run and listed resource, for the runs of these days. No other run is decoded."""
     replies = landing.payloads("resource_replies").where(F.col("run_date").isin(dates))
-    return _resource_rows(_listed_in(landing, inventory, dates), replies, inventory)
+    return _resource_rows(_listed(landing, inventory, dates), replies, inventory)
 
 
 def latest_run(landing: Landing, inventory: Inventory) -> DataFrame:
@@ -102,7 +95,7 @@ def latest_run_date(landing: Landing, inventory: Inventory) -> date | None:
         # Nearly always a first page settles it, and those can be read without following their scans.
         if not listed_resources(first_pages).isEmpty():
             return run_date
-        if not _listed_in(landing, inventory, [run_date]).isEmpty():
+        if not _listed(landing, inventory, [run_date]).isEmpty():
             return run_date
     return None
 
@@ -112,14 +105,11 @@ def run_dates(rows: DataFrame) -> list[date]:
     return sorted(rows.agg(F.collect_set("run_date")).first()[0])
 
 
-def _scans(landing: Landing, inventory: Inventory) -> Scans:
-    return Scans.read(landing, RESOURCE_PAGING, inventory.resource_kind)
-
-
-def _listed_in(landing: Landing, inventory: Inventory, dates: list[date | None]) -> DataFrame:
-    wanted = (F.col("resource_kind") == inventory.resource_kind) & F.col("run_date").isin(dates)
-    scans = Scans.of(landing.payloads("resource_pages").where(wanted), RESOURCE_PAGING)
-    return listed_resources(scans.records())
+def _listed(landing: Landing, inventory: Inventory, dates: list[date | None] | None = None) -> DataFrame:
+    pages = landing.payloads("resource_pages").where(F.col("resource_kind") == inventory.resource_kind)
+    if dates is not None:
+        pages = pages.where(F.col("run_date").isin(dates))
+    return listed_resources(Scans.of(pages, RESOURCE_PAGING).records())
 
 
 def _resource_rows(listed: DataFrame, replies: DataFrame, inventory: Inventory) -> DataFrame:

@@ -11,10 +11,10 @@ from rackledger.scratch import materialize
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.writers import rejects, write_inferred
 from rackledger.sources.cells import Cell, read_cells
-from rackledger.sources.delimited import export_records
+from rackledger.sources.delimited import export_records, exports_lacking
 from rackledger.sources.landing import Landing
 
-# The columns of a share, under their header names in the exports. All of them are required.
+# The columns of a share, under their header names in the exports.
 SHARE_CELLS = {
     "share_path": Cell("Path"),
     "allocated_size": Cell("Allocated Size"),
@@ -25,18 +25,19 @@ SHARE_CELLS = {
     "clients": Cell("Clients"),
     "cluster": Cell("Cluster"),
 }
+REQUIRED_SHARE_HEADERS = tuple(source.header_name for source in SHARE_CELLS.values())
 
 
-def nas_report(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
-) -> DataFrame:
+def nas_report(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the file shares: one row per share, application and client, with sizes in TB.
 
     Sizes repeat on each row of a share, so they must not be summed. An unreadable size is reported and
     stored as null; in ``strict`` mode an unknown unit stops the load.
     """
     landing, warehouse = Landing(spark, source), Warehouse(spark, target)
-    shares = materialize(share_records(landing.payloads("export_files")))
+    files = landing.payloads("export_files")
+    warehouse.report("nas_report_incomplete_files", exports_lacking(files, "nas", REQUIRED_SHARE_HEADERS))
+    shares = materialize(share_records(files))
     problems = unreadable_sizes(shares)
     warehouse.report("nas_report_unreadable_sizes", problems)
     if strict and (problem := problems.where("reason = 'unknown_unit'").first()):

@@ -42,9 +42,7 @@ BY_GROUP = Side("groups", "storage_group_name", "total_size", "allocated_size")
 BY_SERVER = Side("hosts", "server_name", "san_capacity_bytes", "used_san_capacity_bytes")
 
 
-def san_groups(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
-) -> DataFrame:
+def san_groups(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Report the storage groups in TB, with their servers and applications from the master sheet."""
     return _snapshot_side(Landing(spark, source), Warehouse(spark, target), BY_GROUP, strict)
 
@@ -54,9 +52,7 @@ def san_hosts(spark: SparkSession, source: str, target: str | None = None, stric
     return _snapshot_side(Landing(spark, source), Warehouse(spark, target), BY_SERVER, strict)
 
 
-def san_report(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
-) -> DataFrame:
+def san_report(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the block storage report: both views reconciled, stored for lookups by display name."""
     warehouse = Warehouse(spark, target)
     rows = snapshot_report(Landing(spark, source), warehouse, strict)

@@ -17,9 +17,14 @@ MAX_COLUMNS = 4096
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 
+def quoted(name: str) -> str:
+    """A name as a Spark SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column of this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -70,9 +75,7 @@ def flatten_records(rows: DataFrame, separator: str = ".") -> DataFrame:
             yield value.alias(name)
 
     fields = sorted(rows.schema, key=lambda field: isinstance(field.dataType, T.StructType))
-    return rows.select(
-        *(leaf for field in fields for leaf in leaves(field.name, column(field.name), field.dataType))
-    )
+    return rows.select(*(leaf for field in fields for leaf in leaves(field.name, column(field.name), field.dataType)))
 
 
 def stringify_nested(rows: DataFrame) -> DataFrame:

@@ -42,9 +42,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return links.selectExpr("node", "lower AS group_id")
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of each distinct ``node``, within a relative ``tolerance`` of its exact PageRank.
 
     A node without edges passes its score to all nodes. That only scales the solution, so the scores are

@@ -19,11 +19,15 @@ from rackledger.loaders.nas import nas_report
 from rackledger.loaders.san import san_report
 from rackledger.session import in_parallel, small_table
 from rackledger.sinks.database import Database
-from rackledger.sinks.warehouse import Warehouse
+from rackledger.sinks.views import publish_view
+from rackledger.sinks.warehouse import Table, Warehouse
 from rackledger.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
+# Hands a table on under its name, once it has been replaced.
+Publisher = Callable[[str, Table], object]
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -81,18 +85,24 @@ def full_refresh(
     loaders: Sequence[str] = (),
     resume: bool = False,
     jdbc_url: str | None = None,
+    catalog_database: str | None = None,
 ) -> DataFrame:
     """Replace the ten inventory tables, or those of the named loaders, and count stored and quarantined rows.
 
     ``resume`` goes on with the last refresh of this target and skips the loads that it finished, unless
     their inputs have changed since. With ``jdbc_url``, each table is replaced in that database as well.
+    With ``catalog_database``, it gets a view there in Spark's catalog.
     """
     by_name = {loader.name: loader for loader in LOADERS + OPTIONAL_LOADERS}
     if unknown := sorted(set(loaders) - set(by_name)):
         raise LoadError(f"unknown loaders {', '.join(unknown)}; choose from {', '.join(by_name)}")
     chosen = [loader for name, loader in by_name.items() if name in loaders] or LOADERS
-    database = Database(spark, jdbc_url) if jdbc_url else None
-    entries = run_loaders(Landing(spark, source), Warehouse(spark, target), chosen, resume, database)
+    publishers = []
+    if jdbc_url:
+        publishers.append(lambda name, table: Database(spark, jdbc_url).replace_table(name, table.read()))
+    if catalog_database:
+        publishers.append(partial(publish_view, catalog_database))
+    entries = run_loaders(Landing(spark, source), Warehouse(spark, target), chosen, resume, publishers)
     counts = [(name, *rows) for entry in entries for name, rows in entry["rows"].items()]
     return small_table(spark, counts, "table_name string, row_count bigint, quarantined_rows bigint")
 
@@ -102,7 +112,7 @@ def run_loaders(
     warehouse: Warehouse,
     loaders: Sequence[Loader],
     resume: bool = False,
-    database: Database | None = None,
+    publishers: Sequence[Publisher] = (),
     at_once: int = 5,
 ) -> list[dict[str, Any]]:
     """Run loaders, ``at_once`` side by side as none reads another's output; return their journal entries.
@@ -114,7 +124,7 @@ def run_loaders(
 
     def attempt(loader: Loader) -> dict[str, Any] | None:
         try:
-            return _load(loader, landing, warehouse, journal, database)
+            return _load(loader, landing, warehouse, journal, publishers)
         except Exception as error:
             log.exception("%s failed", loader.name)
             failures[loader.name] = error
@@ -128,7 +138,7 @@ def run_loaders(
 
 
 def _load(
-    loader: Loader, landing: Landing, warehouse: Warehouse, journal: Journal, database: Database | None
+    loader: Loader, landing: Landing, warehouse: Warehouse, journal: Journal, publishers: Sequence[Publisher]
 ) -> dict[str, Any]:
     for name in loader.inputs:
         landing.check(name)
@@ -143,8 +153,9 @@ def _load(
     rows = {}
     for name in loader.tables:
         table = warehouse.table(name)
-        if database and table.exists():
-            database.replace_table(name, table.read())
+        if table.exists():
+            for publish in publishers:
+                publish(name, table)
         rows[name] = [table.row_count(), warehouse.quarantine(name).row_count()]
         log.info("%s: %d rows, %d quarantined, %.1f s", name, *rows[name], time.monotonic() - started)
     return journal.record(loader, inputs=inputs, rows=rows)

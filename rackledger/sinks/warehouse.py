@@ -48,6 +48,10 @@ class Table:
     def partitions(self) -> set[str]:
         return {partition for partition, _, _ in self._head()["folders"]}
 
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the table now."""
+        return [(self.location / folder).path for _, folder, _ in self._head()["folders"]]
+
     def notes(self) -> dict[str, Any]:
         return self._head()["notes"]
 

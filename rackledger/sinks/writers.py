@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rackledger.operators.columns import column, project_columns, storable
+from rackledger.operators.columns import column, project_columns, quoted, storable
 from rackledger.operators.rows import cluster_by
 from rackledger.sinks.warehouse import Table, Warehouse
 
@@ -45,7 +45,7 @@ def write_declared(
     """
     warehouse.quarantine(name).replace(rows.where("size(rejects) > 0"))
     accepted = project_columns(rows.where("size(rejects) = 0"), list(types))
-    typed = accepted.selectExpr(*(f"CAST(`{field}` AS {data_type})" for field, data_type in types.items()))
+    typed = accepted.selectExpr(*(f"CAST({quoted(field)} AS {data_type})" for field, data_type in types.items()))
     table = warehouse.table(name)
     return write_keyed(table, typed, key) if key else write_inferred(table, typed)
 
@@ -65,7 +65,7 @@ def rejects(values: Mapping[str, Column], reason: str) -> Column:
 def too_long(widths: Mapping[str, int]) -> Column:
     """:func:`rejects` for the text columns that have more code points than their declared width."""
     overlong = {
-        name: F.expr(f"if(length(`{name}`) > {width}, `{name}`, NULL)") for name, width in widths.items()
+        name: F.expr(f"if(length({quoted(name)}) > {width}, {quoted(name)}, NULL)") for name, width in widths.items()
     }
     return rejects(overlong, "too_long")
 

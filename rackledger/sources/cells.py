@@ -4,7 +4,7 @@ Such a record has the arrays ``header`` and ``cells``, with null for a missing c
 exact header name, so files whose columns differ in order or number can be stacked as they are.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -77,6 +77,11 @@ def read_cells(layout: Mapping[str, Cell], *names: str) -> list[Column]:
     return [layout[name].read(layout[name].header_name).alias(name) for name in names or layout]
 
 
+def absent_names(required: Iterable[str]) -> Column:
+    """The required names that ``header`` lacks, sorted and joined with commas."""
+    return F.array_join(F.array_except(F.lit(sorted(required)).cast("array<string>"), "header"), ",")
+
+
 def header_names(records: DataFrame) -> list[str]:
     """All header names of these records, ordered by their earliest place in a header."""
     places = records.select("header").distinct().select(F.posexplode("header").alias("place", "name"))

@@ -11,9 +11,7 @@ _REPLY = "fetched_at timestamp_ntz, http_status int, body string"
 _WORKBOOK = "file_id bigint, file_name string, modified_at timestamp_ntz, file_bytes binary"
 
 SCHEMAS = {
-    "resource_pages": (
-        f"reply_id bigint, site_id bigint, run_date date, resource_kind string, page_no int, {_REPLY}"
-    ),
+    "resource_pages": (f"reply_id bigint, site_id bigint, run_date date, resource_kind string, page_no int, {_REPLY}"),
     "resource_replies": (
         f"reply_id bigint, run_date date, resource_id string, endpoint string, {_REPLY}, error_text string"
     ),

@@ -37,9 +37,7 @@ def stream_backup_reports(
     return warehouse.table("backup_reports").read().drop("fetched_date")
 
 
-def stream_nas_report(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
+def stream_nas_report(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Append the share report's rows for each dropped export to the folder ``nas_report_stream``; return it.
 
     Rows are only ever added, so Spark's own file sink takes care that each file's rows appear once.

@@ -48,9 +48,7 @@ def stream_resource_state(
     return table.read()
 
 
-def stream_reply_pairs(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
+def stream_reply_pairs(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Pair each resource's two replies of a run, however far apart they land, and show the half fetched.
 
     The merged attributes are kept in the table ``resource_attributes``.

@@ -122,8 +122,10 @@ def test_client_exports_without_clients_are_reported(spark, landing, target, war
 
 
 def test_unreadable_share_sizes_are_reported_and_a_unit_stops_a_strict_load(spark, landing, target, warehouse):
-    landing.export("nas", NAS_HEADER + "/a,lots,T,,")
+    landing.export("nas", NAS_HEADER.replace("Clients,Cluster", "Hosts") + "/a,lots,T,,")
     nas_report(spark, landing.write(), target, strict=True)
+    incomplete = warehouse.finding("nas_report_incomplete_files").read()
+    assert tuples(incomplete.select("absent_columns")) == [("Clients,Cluster",)]
     landing.export("nas", NAS_HEADER + "/b,1,T,2,GB")
     with pytest.raises(UnknownUnitError, match="GB"):
         nas_report(spark, landing.write(), target, strict=True)

@@ -75,10 +75,13 @@ def test_a_failed_loader_keeps_its_table_and_holds_up_no_other(spark, landing, t
     assert (redone["attempt"], warehouse.table("backup_clients").row_count()) == (3, 2)
 
 
-def test_chosen_loaders_also_fill_a_database(spark, landing, target):
+def test_chosen_loaders_also_fill_a_database_and_the_catalog(spark, landing, target):
     landing.export("clients", "Client\nh1\nh2")
     database = Database.in_process(spark)
-    counts = full_refresh(spark, landing.write(), target, loaders=["backup_clients"], jdbc_url=database.url)
+    counts = full_refresh(
+        spark, landing.write(), target, loaders=["backup_clients"], jdbc_url=database.url, catalog_database="default"
+    )
+    assert spark.newSession().table("default.backup_clients").count() == 2
     assert tuples(counts) == [("backup_clients", 2, 0)] and database.row_count("backup_clients") == 2
     with pytest.raises(LoadError, match="unknown loaders nas"):
         full_refresh(spark, landing.write(), target, loaders=["nas"])
