@@ -42,9 +42,14 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def modified_at(self) -> int:
-        """The time of the last change, in milliseconds since the epoch."""
-        return self._system.getFileStatus(self._handle).getModificationTime()
+    def fingerprint(self) -> list[int]:
+        """A value that changes as files are added or replaced. Object stores keep no times of folders."""
+        summary, status = self._system.getContentSummary(self._handle), self._system.getFileStatus(self._handle)
+        return [summary.getLength(), summary.getFileCount(), status.getModificationTime() if status.isFile() else 0]
+
+    def absolute(self) -> str:
+        """The path with its file system, so that it means the same in any session."""
+        return self._system.makeQualified(self._handle).toString()
 
     def read_json(self) -> Any:
         stream = self._system.open(self._handle)

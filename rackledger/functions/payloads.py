@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 # What the tag column holds for a machine whose tags are absent or unreadable.
 NO_TAGS = "none"
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mismatch",
+}
 
 
 def parse_json_object(text: Column, schema: str) -> Column:
@@ -18,10 +22,10 @@ def parse_json_object(text: Column, schema: str) -> Column:
 
     Names match in exact case. A field that is absent or of another type is null.
     """
-    parsed = _parse_enveloped(text, f"value struct<{schema}>")
-    # A mismatch may be one of types or of syntax. A parse that asks for no field tells them apart.
-    is_object = text.rlike(r"\A\s*\{") & _let(_parse_enveloped(text), _is_flawless)
-    return _let(parsed, lambda found: F.when(_is_flawless(found) | is_object, found["value"]))
+    parsed = _parse_enveloped(text, f"struct<{schema}>")
+    # A mismatch may be one of types or of syntax. Any field fits a string, so this parse tells them apart.
+    is_well_formed = _let(_parse_enveloped(text, "struct<anything string>"), _is_flawless)
+    return _let(parsed, lambda found: F.when(_is_flawless(found) | is_well_formed, _content(found)))
 
 
 def parse_xml_document(text: Column, root: str, schema: str) -> Column:
@@ -62,22 +66,26 @@ def format_tags(text: Column) -> Column:
         return F.concat(F.lit("<"), tag["category"], F.lit("-"), tag["name"], F.lit(">"))
 
     def labels_as_json(found: Column) -> Column:
-        labels = F.transform(found["value"], label)
+        labels = F.transform(_content(found), label)
         return F.when(_is_flawless(found) & F.forall(labels, F.isnotnull), F.to_json(labels))
 
-    parsed = _parse_enveloped(text, "value array<struct<category string, name string>>")
+    parsed = _parse_enveloped(text, "array<struct<category string, name string>>")
     return F.coalesce(_let(parsed, labels_as_json), F.lit(NO_TAGS))
 
 
-def _parse_enveloped(text: Column, *fields: str) -> Column:
-    # The parser only reaches "closed" if the text before it is exactly one JSON value.
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    schema = ", ".join([*fields, "closed boolean", "mismatch string"])
-    return F.from_json(envelope, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "mismatch"})
+def _parse_enveloped(text: Column, data_type: str) -> Column:
+    # The parser only reaches "closed" if everything before it is well-formed.
+    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    schema = f"items array<{data_type}>, closed boolean, mismatch string"
+    return F.from_json(envelope, schema, _STRICT_JSON)
 
 
 def _is_flawless(envelope: Column) -> Column:
-    return envelope["closed"] & envelope["mismatch"].isNull()
+    return envelope["closed"] & envelope["mismatch"].isNull() & (F.size(envelope["items"]) == 1)
+
+
+def _content(envelope: Column) -> Column:
+    return F.get(envelope["items"], 0)
 
 
 def _let(value: Column, use) -> Column:

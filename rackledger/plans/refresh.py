@@ -142,7 +142,7 @@ def _load(
 ) -> dict[str, Any]:
     for name in loader.inputs:
         landing.check(name)
-    inputs = {name: landing.fingerprint(name) for name in loader.inputs}
+    inputs = {name: landing.location(name).fingerprint() for name in loader.inputs}
     entry = journal.finished(loader)
     if entry and entry["inputs"] == inputs:
         log.info("%s was finished by attempt %d", loader.name, entry["attempt"])

@@ -7,10 +7,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.loaders.san import san_report
+from rackledger.operators.columns import quoted
 from rackledger.scratch import scratch_folder
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.writers import write_inferred
 
+# The folders of the target that a statement can read, and what is added to the names in each.
+VIEW_ENDINGS = {"findings": "", "snapshots": "_snapshot", "quarantine": "_quarantine", "tables": ""}
+
 LARGE_STORAGE_BY_APPLICATION = """
     CREATE TABLE large_storage_by_application USING parquet AS
     SELECT app_id,
@@ -37,7 +41,7 @@ def custom_sql_statement(
 
 
 def run_statement(warehouse: Warehouse, statement: str, parameters: Mapping[str, Any]) -> DataFrame:
-    """Run one statement with named ``parameters``, in which every stored table goes by its name.
+    """Run one statement with named ``parameters``, in which every stored table and finding goes by its name.
 
     A table that it creates is stored beside the others and returned. Otherwise its own result is
     returned. Errors are raised. It runs in a session and a namespace of its own, so the caller's views
@@ -47,9 +51,9 @@ def run_statement(warehouse: Warehouse, statement: str, parameters: Mapping[str,
     for setting, value in warehouse.spark.conf.getAll.items():
         if session.conf.isModifiable(setting):
             session.conf.set(setting, value)
-    tables = Warehouse(session, warehouse.root.path)
-    for name in filter(str.isidentifier, tables.table_names()):
-        tables.table(name).read().createTempView(name)
+    for area, ending in VIEW_ENDINGS.items():
+        for name, table in Warehouse(session, warehouse.root.path).contents(area).items():
+            table.read().createOrReplaceTempView(quoted(name + ending))
 
     namespace = f"statement_{uuid.uuid4().hex}"
     session.sql(f"CREATE DATABASE {namespace} LOCATION :folder", {"folder": scratch_folder(session, "statement")})

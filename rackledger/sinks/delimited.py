@@ -1,5 +1,6 @@
 """Comma-separated copies of a table that read back unchanged."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from rackledger.errors import LoadError
 from rackledger.filesystem import CommitLog, Location
 from rackledger.operators.columns import stringify_nested
 
+log = logging.getLogger(__name__)
+
 # Quotes are doubled as in RFC 4180, spaces are kept, and times keep their microseconds.
 _DIALECT = {
     "header": "true",
@@ -32,15 +35,15 @@ class DelimitedCopy:
         self.location = location
         self._commits = CommitLog(location / "commits")
 
-    def replace(self, rows: DataFrame) -> str:
-        """Write a new copy in place of the current one, which stays if this fails. Returns its folder."""
+    def replace(self, rows: DataFrame) -> None:
+        """Write a new copy in place of the current one, which stays if this fails."""
         rows = stringify_nested(rows)
         if len(rows.columns) == 1 and not rows.toDF("value").where("value IS NULL").isEmpty():
             raise LoadError("a null in the only column would be an empty line, which readers skip")
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv((self.location / folder).path)
         self._commits.append({"folder": folder, "schema": rows.schema.jsonValue()})
-        return (self.location / folder).path
+        log.info("exported to %s", (self.location / folder).path)
 
     def read(self) -> DataFrame:
         """The current copy, read by the schema it was written with."""

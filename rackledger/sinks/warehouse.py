@@ -50,7 +50,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now."""
-        return [(self.location / folder).path for _, folder, _ in self._head()["folders"]]
+        return [(self.location / folder).absolute() for _, folder, _ in self._head()["folders"]]
 
     def notes(self) -> dict[str, Any]:
         return self._head()["notes"]
@@ -161,16 +161,17 @@ class Warehouse:
         """What an incremental job remembers between runs."""
         return self._open("state", name)
 
-    def table_names(self) -> list[str]:
-        names = map(unquote, (self.root / "tables").names())
-        return [name for name in names if self.table(name).exists()]
+    def contents(self, area: str = "tables") -> dict[str, Table]:
+        """What is stored in one of the target's folders, by name."""
+        found = {name: self._open(area, name) for name in map(unquote, (self.root / area).names())}
+        return {name: table for name, table in found.items() if table.exists()}
 
     def report(self, name: str, findings: DataFrame) -> int:
         """Store findings in place of the earlier ones, warn if there are any, and return their number."""
         table = self.finding(name)
         count = table.replace(findings).count()
         if count:
-            log.warning("%s: %d found, see %s", name, count, table.location.path)
+            log.warning("%s: %d found, see %s", name, count, *table.folders())
         return count
 
     def _open(self, area: str, name: str) -> Table:

@@ -95,11 +95,6 @@ class Landing:
         if absent:
             raise SchemaError(f"the table {name} lacks {', '.join(absent)}")
 
-    def fingerprint(self, name: str) -> list[int]:
-        """A value that changes when files of the table are added or replaced."""
-        location = self.location(name)
-        return [location.size(), location.modified_at()]
-
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         stored_bytes = self.location(name).size()
         cores = self.spark.sparkContext.defaultParallelism

@@ -2,11 +2,17 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as hypothesis_settings
 
 from rackledger.session import build_session
 from tests.landing_builder import LandingBuilder
 from tests.odd_estate import build_odd_estate
 
+# Each example is a Spark job, so there are few examples with many values each.
+hypothesis_settings.register_profile("spark", deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+hypothesis_settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

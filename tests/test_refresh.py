@@ -93,6 +93,8 @@ def test_statements_see_the_tables_and_store_what_they_create(spark, target):
     for least in (1, 3):
         run_statement(warehouse, "CREATE TABLE large AS SELECT id FROM numbers WHERE id >= :least", {"least": least})
     assert tuples(run_statement(warehouse, "SELECT sum(id) FROM large", {})) == [(7,)]
+    warehouse.quarantine("odd name").replace(spark.range(1))
+    assert tuples(run_statement(warehouse, "TABLE `odd name_quarantine`", {})) == [(0,)]
     with pytest.raises(AnalysisException):
         run_statement(warehouse, "SELECT absent FROM numbers", {})
     assert not spark.catalog.tableExists("numbers") and len(spark.catalog.listDatabases()) == 1

@@ -26,7 +26,7 @@ def read_documents(spark, texts, separator=","):
     return delimited_records(small_table(spark, enumerate(texts), "id int, text string"), "text", separator)
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6)
 @given(
     texts=st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=60, max_size=100),
     separator=st.sampled_from(",;"),
