@@ -56,7 +56,7 @@ def share_records(files: DataFrame) -> DataFrame:
 
 
 def share_report(shares: DataFrame, master: DataFrame) -> DataFrame:
-    """Look shares up in the master sheet and expand their lists. ``shares`` may be a stream.
+    """Look shares up in the master sheet and expand their lists.
 
     A share's own application ids win over the master's, even if they are only spaces.
     """

@@ -2,8 +2,8 @@
 
 Adaptive execution broadcasts a side that turns out small and splits oversized partitions otherwise, but
 it splits only where both sides come straight from a shuffle, and never the right side of a left join.
-The joins here are shaped to meet these conditions. They compare keys null-safely, which gives even a
-side that was just aggregated by the same key a shuffle of its own.
+So the joins here compare keys null-safely, which gives even a side that was just aggregated by the same
+key a shuffle of its own, and they salt a right side that has many rows for a key.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.operators.columns import column, project_columns, rename_columns
-from rackledger.operators.rows import fenced, repeat_rows
+from rackledger.operators.rows import counted, in_batches, repeat_rows, unbatched
+from rackledger.scratch import materialize, materialize_all
 
+ROWS_PER_SALT = 1000
+TASKS_PER_CORE = 4
 PREFILTER_SLOTS = 2**21
 
 
@@ -54,17 +57,48 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(occupied), slot == F.col("_slot"), "left_semi")
 
 
-def lookup_join(records: DataFrame, master: DataFrame, key: str) -> DataFrame:
+def lookup_join(records: DataFrame, master: DataFrame, *keys: str) -> DataFrame:
     """Pair each record with every master row of its key; a record without one stays once, with nulls.
 
-    Null matches null. Other columns that both sides have get the endings ``_x`` and ``_y``. The matches
-    come from an inner join, so a key can be split that is hot in the master too. The unmatched records
-    reuse the same shuffle.
+    Null matches null. Other columns that both sides have get the endings ``_x`` and ``_y``.
+    A key that is crowded in the master multiplies rows, which adaptive execution can't foresee from the size
+    of the input. Such keys are joined apart, by :func:`salted_pairs`.
     """
-    records, master = _tell_apart(records, master, [key])
-    records = fenced(records)
-    matched = attach(records, master, key, "inner", match_nulls=True)
-    return matched.unionByName(missing_keys(records, master, [key]), allowMissingColumns=True)
+    records, master = _tell_apart(records, master, keys)
+    crowded = counted(project_columns(master, keys), "_rows").where(F.col("_rows") > ROWS_PER_SALT).drop("_rows")
+    if crowded.isEmpty():
+        return attach(records, master, keys, match_nulls=True)
+
+    records, crowded = materialize_all(records, crowded)
+    ordinary_sides = [attach(side, crowded, keys, "left_anti", match_nulls=True) for side in (records, master)]
+    crowded_sides = [attach(side, crowded, keys, "left_semi", match_nulls=True) for side in (records, master)]
+    return attach(*ordinary_sides, keys, match_nulls=True).unionByName(salted_pairs(*crowded_sides, keys))
+
+
+def salted_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, with null matching null, for keys that may have very many rows on both sides.
+
+    Each side's rows of a key are salted into groups of about :data:`ROWS_PER_SALT`, and every group meets
+    every group of the other side in a cell of its own. Copies of one row are salted batch by batch.
+    """
+    batch_size = max(ROWS_PER_SALT // 10, 1)
+    left, right = materialize_all(*(in_batches(counted(side, "_n"), "_n", batch_size) for side in (left, right)))
+    salts = F.ceil(F.sum("_n") / ROWS_PER_SALT)
+    left_salts = left.groupBy(*map(column, keys)).agg(salts.alias("_left_salts"))
+    right_salts = right.groupBy(*map(column, keys)).agg(salts.alias("_right_salts"))
+    grid = materialize(attach(left_salts, right_salts, keys, "inner", match_nulls=True))
+    tasks = TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism
+    cell = F.struct(*map(column, keys), F.expr("_left_salt * _right_salts + _right_salt AS _number")).alias("_cell")
+
+    def in_cells(batches: DataFrame, own: str, other: str) -> DataFrame:
+        salted = (
+            attach(batches, grid, keys, "inner", match_nulls=True)
+            .withColumn(f"_{own}_salt", F.pmod(F.xxhash64(*map(column, batches.columns)), f"_{own}_salts"))
+            .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0, _{other}_salts - 1))"))
+        )
+        return unbatched(salted.select(*map(column, batches.columns), cell).repartition(tasks, "_cell"), "_n")
+
+    return in_cells(left, "left", "right").join(in_cells(right, "right", "left").drop(*keys), "_cell").drop("_cell")
 
 
 def outer_reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,12 +109,8 @@ def outer_reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     """
     if set(left.columns) == set(right.columns) == set(keys):
         return repeat_rows(reconciled_counts(project_columns(left, keys), right, "_copies"), "_copies")
-    left, right = map(fenced, _tell_apart(left, right, keys))
-    return (
-        attach(left, right, keys, "inner", match_nulls=True)
-        .unionByName(missing_keys(left, right, keys), allowMissingColumns=True)
-        .unionByName(missing_keys(right, left, keys), allowMissingColumns=True)
-    )
+    left, right = _tell_apart(left, right, keys)
+    return lookup_join(left, right, *keys).unionByName(missing_keys(right, left, keys), allowMissingColumns=True)
 
 
 def reconciled_counts(left: DataFrame, right: DataFrame, copies: str) -> DataFrame:

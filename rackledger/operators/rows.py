@@ -45,16 +45,31 @@ def explode_tokens(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(tokens(column(name))))
 
 
+def counted(rows: DataFrame, copies: str) -> DataFrame:
+    """The distinct rows, with the number of each in the column ``copies``."""
+    return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias(copies))
+
+
+def in_batches(rows: DataFrame, copies: str, size: int = COPIES_PER_BATCH) -> DataFrame:
+    """Cut each counted row into rows of at most ``size`` copies, which differ by their column ``_batch``."""
+    started = rows.withColumn("_batch", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(size))))
+    return started.withColumn(copies, F.least(F.lit(size), F.col(copies) - F.col("_batch")))
+
+
+def unbatched(batches: DataFrame, copies: str) -> DataFrame:
+    """The copies that the rows of :func:`in_batches` stand for."""
+    return batches.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies, "_batch")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Output each row as often as its column ``copies`` says, which must be at least 1.
 
     Rows with very many copies are cut into batches that all executors share. The others don't move.
     """
     is_many = F.col(copies) > COPIES_PER_BATCH
-    batches = _batches(rows.where(is_many), copies)
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    shared = batches.repartition(tasks, *map(column, batches.columns)).drop("_batch")
-    return _copies(rows.where(~is_many).unionByName(shared), copies)
+    batches = in_batches(rows.where(is_many), copies)
+    shared = batches.repartition(rows.sparkSession.sparkContext.defaultParallelism, *map(column, batches.columns))
+    return unbatched(rows.where(~is_many).unionByName(shared, allowMissingColumns=True), copies)
 
 
 def cluster_by(rows: DataFrame, key: str) -> DataFrame:
@@ -62,17 +77,6 @@ def cluster_by(rows: DataFrame, key: str) -> DataFrame:
 
     A hot key spans several partitions, even if all its rows are copies of each other.
     """
-    counted = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    batches = _batches(counted, "_copies")
+    batches = in_batches(counted(rows, "_copies"), "_copies")
     ranged = batches.repartitionByRange(column(key), F.xxhash64(*map(column, batches.columns)))
-    return _copies(ranged.drop("_batch"), "_copies").sortWithinPartitions(column(key))
-
-
-def _batches(rows: DataFrame, copies: str) -> DataFrame:
-    size = F.lit(COPIES_PER_BATCH)
-    started = rows.withColumn("_batch", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, size)))
-    return started.withColumn(copies, F.least(size, F.col(copies) - F.col("_batch")))
-
-
-def _copies(batches: DataFrame, copies: str) -> DataFrame:
-    return batches.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+    return unbatched(ranged, "_copies").sortWithinPartitions(column(key))

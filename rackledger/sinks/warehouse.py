@@ -89,22 +89,21 @@ class Table:
     def update(
         self,
         rows: DataFrame,
-        partition: Column,
+        partition: Column | str,
         replacing: Collection[str] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Add ``rows``, each to its ``partition``, and retire the old rows of the partitions ``replacing``.
 
-        ``partition`` must be a non-null date, integer or plain word with a modest number of values.
+        ``partition`` is the name of one for all rows, or a column of non-null dates, integers or plain
+        words with a modest number of values.
         """
         head, folder = self._head(), _new_folder()
-        labelled = rows.withColumn(_PARTITION, partition.cast("string")).hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet((self.location / folder).path)
-        written = [
-            (name.removeprefix(f"{_PARTITION}="), f"{folder}/{name}")
-            for name in (self.location / folder).names()
-            if name.startswith(f"{_PARTITION}=")
-        ]
+        if isinstance(partition, str):
+            rows.write.parquet((self.location / folder).path)
+            written = [(partition, folder)]
+        else:
+            written = self._write_partitions(rows, partition, folder)
         kept = [entry for entry in head["folders"] if entry[0] not in replacing]
         self._commit({**head, "folders": kept}, rows.schema, written, notes)
 
@@ -114,6 +113,13 @@ class Table:
         data = self.location / "data"
         return [(data / name).path for name in data.names() if name not in in_use]
 
+    def _write_partitions(self, rows: DataFrame, partition: Column, folder: str) -> list[tuple[str, str]]:
+        # Rebalancing gives each partition few files, yet splits a large one among many tasks.
+        labelled = rows.withColumn(_PARTITION, partition.cast("string")).hint("rebalance", _PARTITION)
+        labelled.write.partitionBy(_PARTITION).parquet((self.location / folder).path)
+        names = (name for name in (self.location / folder).names() if name.startswith(f"{_PARTITION}="))
+        return [(name.partition("=")[2], f"{folder}/{name}") for name in names]
+
     def _head(self) -> dict[str, Any]:
         return self._commits.last() or {"version": 0, "folders": [], "notes": {}}
 

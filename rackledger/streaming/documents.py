@@ -38,16 +38,19 @@ def stream_backup_reports(
 
 
 def stream_nas_report(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Append the share report's rows for each dropped export to the folder ``nas_report_stream``; return it.
+    """Append the share report's rows for each dropped export to the table ``nas_report_by_file``; return it.
 
-    Rows are only ever added, so Spark's own file sink takes care that each file's rows appear once.
+    Each batch is a partition of its own, so a batch that comes again after a stop replaces itself.
     """
     landing, warehouse = Landing(spark, source), Warehouse(spark, target)
+    table = warehouse.table("nas_report_by_file")
+
+    def append(shares: DataFrame, batch_id: int) -> None:
+        table.update(share_report(shares, landing.table("nas_master")), str(batch_id), replacing=[str(batch_id)])
+
     shares = share_records(landing.payload_stream("export_files", pace.files_per_batch))
-    rows = share_report(shares, landing.table("nas_master"))
-    folder = (warehouse.root / "nas_report_stream").path
-    run_stream(rows.writeStream.format("parquet").option("path", folder), warehouse, "nas_report", pace)
-    return spark.read.schema(rows.schema).parquet(folder)
+    run_stream(shares.writeStream.foreachBatch(append), warehouse, "nas_report", pace)
+    return table.read()
 
 
 def _store_reports(warehouse: Warehouse, replies: DataFrame) -> None:

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rackledger.catalog import jobs
 from rackledger.errors import LoadError
@@ -13,7 +14,7 @@ from rackledger.loaders.inventory_columns import VMS
 from rackledger.operators.joins import attach, lookup_join
 from rackledger.scratch import materialize, shared_folder
 from rackledger.sources.landing import Landing
-from tests.comparing import settings
+from tests.comparing import settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -38,12 +39,21 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark):
         assert "skew=true" in executed_plan(attach(rows, rows.groupBy("key").count(), "key"))
 
 
-@pytest.mark.parametrize("hot_side", ["records", "master"])
-def test_a_lookup_splits_a_hot_key_on_either_side_and_shuffles_records_once(spark, hot_side):
-    sides = [with_hot_key(spark, "hot"), spark.range(90_000).selectExpr("nullif(id, 0) AS key", "id")]
+def test_a_lookup_splits_a_key_that_is_hot_among_the_records(spark):
+    master = spark.range(90_000).selectExpr("nullif(id, 0) AS key", "id")
     with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS):
-        plan = executed_plan(lookup_join(*(sides if hot_side == "records" else reversed(sides)), "key"))
-    assert re.search(r"skew=true.*Inner", plan) and "ReusedExchange" in plan
+        assert "skew=true" in executed_plan(lookup_join(with_hot_key(spark, "payload"), master, "key"))
+
+
+@pytest.mark.parametrize("entry", ["entry", "if(key IS NULL, 'copy', entry)"])
+def test_a_lookup_spreads_the_pairs_of_a_key_that_crowds_the_master(spark, entry):
+    records = spark.range(1000).selectExpr("if(id < 20, NULL, id) AS key", "id")
+    master = with_hot_key(spark, "entry").selectExpr("key", f"{entry} AS entry")
+    with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS):
+        pairs = lookup_join(records, master, "key")
+        per_task = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 20 * 30_000 + 980
+    assert max(per_task) <= sum(per_task) * max(1 / 3, 2 / spark.sparkContext.defaultParallelism)
 
 
 @pytest.mark.parametrize(

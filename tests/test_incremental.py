@@ -93,13 +93,20 @@ def test_shuffled_batches_and_stops_change_nothing(spark, job, odd_estate, expec
         assert_same_rows(warehouse.quarantine(stored).read().select("reply_id"), failed)
 
 
-def test_each_dropped_export_is_appended_once(spark, odd_estate, expected, tmp_path, target):
+@pytest.mark.parametrize("rows_per_salt", [1000, 2])
+def test_each_export_is_appended_once(spark, rows_per_salt, odd_estate, expected, tmp_path, target, monkeypatch):
+    monkeypatch.setattr("rackledger.operators.joins.ROWS_PER_SALT", rows_per_salt)
     arrivals = Arrivals(odd_estate, "export_files", tmp_path / "landing")
     first, *others = arrivals.shuffled_parts(3)
-    for parts in ([first], others, []):
-        arrivals.land(*parts)
-        rows = jobs()["stream_nas_report"](spark, arrivals.source, target, Pace(files_per_batch=1))
-    assert_same_rows(rows.drop("file_id"), expected.of("nas_report"))
+
+    def run():
+        return jobs()["stream_nas_report"](spark, arrivals.source, target, Pace(files_per_batch=1))
+
+    arrivals.land(first)
+    run_until_stopped(monkeypatch, run, "nas_report_by_file", after_commit=True)
+    arrivals.land(*others)
+    run()
+    assert_same_rows(run().drop("file_id"), expected.of("nas_report"))
 
 
 @pytest.mark.parametrize(("job", "order"), [("vm_history", (0, 1, 2, 3)), ("vm_current_upsert", (3, 1, 0, 2))])
