@@ -1,7 +1,8 @@
 """The current state and the configuration history of virtual machines, merged run by run.
 
 The runs that a table contains are committed with its rows. So a run is never merged twice, and a job
-that was stopped goes on with the next run.
+that was stopped goes on with the next run. Merge a run once its retries have landed, since replies that
+come later no longer reach these tables.
 """
 
 from collections.abc import Iterator
@@ -127,7 +128,10 @@ def merge_history(table: Table, machines: DataFrame, run_date: date | None) -> N
 
 
 def _unmerged_runs(landing: Landing, table: Table, columns: tuple[str, ...]) -> Iterator[tuple[date | None, DataFrame]]:
-    """The landed runs that list machines and that the table lacks, in order. All are decoded in one pass."""
+    """The landed runs that list machines and that the table lacks, in order. All are decoded in one pass.
+
+    If there has never been such a run, one without a date or machines makes the table exist, empty.
+    """
     merged = table.notes().get("runs", [])
     pending = [day for day in run_dates(landing.table("resource_pages")) if day.isoformat() not in merged]
     machines = materialize(some_runs(landing, VMS.only(*columns), pending).sortWithinPartitions("run_date"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Collection, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,23 @@ _PARTITION = "partition_name"
 _UNPARTITIONED = ""
 
 
+class _Folder(NamedTuple):
+    """A folder of a table's rows, by its path below the table, and the version that added it."""
+
+    partition: str
+    path: str
+    version: int
+
+
+class _Commit(NamedTuple):
+    """One version of a table. Version 0 stands for a table that was never stored."""
+
+    version: int
+    schema: dict[str, Any]
+    folders: list[_Folder]
+    notes: dict[str, Any]
+
+
 class Table:
     """One stored table. It may have any number of readers, but one writer at a time.
 
@@ -45,15 +62,21 @@ class Table:
     def exists(self) -> bool:
         return self.version() > 0
 
+    def notes(self) -> dict[str, Any]:
+        return self._head().notes
+
     def partitions(self) -> set[str]:
-        return {partition for partition, _, _ in self._head()["folders"]}
+        return {folder.partition for folder in self._head().folders}
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now."""
-        return [(self.location / folder).absolute() for _, folder, _ in self._head()["folders"]]
+        return [(self.location / folder.path).absolute() for folder in self._head().folders]
 
-    def notes(self) -> dict[str, Any]:
-        return self._head()["notes"]
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier, failed and still running writes, for the operator's retention policy."""
+        in_use = {folder.path.split("/")[1] for folder in self._head().folders}
+        data = self.location / "data"
+        return [(data / name).path for name in data.names() if name not in in_use]
 
     def row_count(self) -> int:
         """The rows that a reader sees now, 0 if nothing was ever stored."""
@@ -65,25 +88,22 @@ class Table:
         Later writes don't change the result.
         """
         head = self._head()
-        if not head["version"]:
+        if not head.version:
             raise LoadError(f"no table is stored at {self.location.path}")
-        folders = [
-            (self.location / folder).path
-            for partition, folder, version in head["folders"]
-            if version > added_after and (partitions is None or partition in partitions)
+        paths = [
+            (self.location / folder.path).path
+            for folder in head.folders
+            if folder.version > added_after and (partitions is None or folder.partition in partitions)
         ]
-        return self.spark.read.schema(StructType.fromJson(head["schema"])).parquet(*folders)
+        return self.spark.read.schema(StructType.fromJson(head.schema)).parquet(*paths)
 
     def replace(
-        self,
-        rows: DataFrame,
-        notes: Mapping[str, Any] | None = None,
-        options: Mapping[str, str] | None = None,
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, options: Mapping[str, str] | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored. ``options`` go to the Parquet writer."""
-        head, folder = self._head(), _new_folder()
-        rows.write.options(**(options or {})).parquet((self.location / folder).path)
-        self._commit({**head, "folders": []}, rows.schema, [(_UNPARTITIONED, folder)], notes)
+        head = self._head()
+        written = self._write(rows, _UNPARTITIONED, head.version + 1, options or {})
+        self._commit(head, rows.schema, written, notes or {})
         return self.read()
 
     def update(
@@ -98,46 +118,34 @@ class Table:
         ``partition`` is the name of one for all rows, or a column of non-null dates, integers or plain
         words with a modest number of values.
         """
-        head, folder = self._head(), _new_folder()
+        head = self._head()
+        kept = [folder for folder in head.folders if folder.partition not in replacing]
+        written = self._write(rows, partition, head.version + 1, {})
+        self._commit(head, rows.schema, kept + written, notes or {})
+
+    def _write(
+        self, rows: DataFrame, partition: Column | str, version: int, options: Mapping[str, str]
+    ) -> list[_Folder]:
+        path = f"data/{uuid.uuid4().hex}"
+        folder = self.location / path
         if isinstance(partition, str):
-            rows.write.parquet((self.location / folder).path)
-            written = [(partition, folder)]
-        else:
-            written = self._write_partitions(rows, partition, folder)
-        kept = [entry for entry in head["folders"] if entry[0] not in replacing]
-        self._commit({**head, "folders": kept}, rows.schema, written, notes)
-
-    def unused_folders(self) -> list[str]:
-        """The data folders of earlier or unfinished writes, for the operator's retention policy."""
-        in_use = {folder.split("/")[1] for _, folder, _ in self._head()["folders"]}
-        data = self.location / "data"
-        return [(data / name).path for name in data.names() if name not in in_use]
-
-    def _write_partitions(self, rows: DataFrame, partition: Column, folder: str) -> list[tuple[str, str]]:
+            rows.write.options(**options).parquet(folder.path)
+            return [_Folder(partition, path, version)]
         # Rebalancing gives each partition few files, yet splits a large one among many tasks.
         labelled = rows.withColumn(_PARTITION, partition.cast("string")).hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet((self.location / folder).path)
-        names = (name for name in (self.location / folder).names() if name.startswith(f"{_PARTITION}="))
-        return [(name.partition("=")[2], f"{folder}/{name}") for name in names]
+        labelled.write.options(**options).partitionBy(_PARTITION).parquet(folder.path)
+        names = (name for name in folder.names() if name.startswith(f"{_PARTITION}="))
+        return [_Folder(name.partition("=")[2], f"{path}/{name}", version) for name in names]
 
-    def _head(self) -> dict[str, Any]:
-        return self._commits.last() or {"version": 0, "folders": [], "notes": {}}
+    def _head(self) -> _Commit:
+        stored = self._commits.last()
+        if stored is None:
+            return _Commit(0, {}, [], {})
+        return _Commit(**stored)._replace(folders=[_Folder(*folder) for folder in stored["folders"]])
 
-    def _commit(
-        self,
-        head: dict[str, Any],
-        schema: StructType,
-        added: list[tuple[str, str]],
-        notes: Mapping[str, Any] | None,
-    ) -> None:
-        version = head["version"] + 1
-        commit = {
-            "version": version,
-            "schema": schema.jsonValue(),
-            "folders": head["folders"] + [(partition, folder, version) for partition, folder in added],
-            "notes": {**head["notes"], **(notes or {})},
-        }
-        self._commits.write(version, commit)
+    def _commit(self, head: _Commit, schema: StructType, folders: list[_Folder], notes: Mapping[str, Any]) -> None:
+        commit = _Commit(head.version + 1, schema.jsonValue(), folders, {**head.notes, **notes})
+        self._commits.write(commit.version, commit._asdict())
 
 
 class Warehouse:
@@ -183,7 +191,3 @@ class Warehouse:
     def _open(self, area: str, name: str) -> Table:
         # Some names come from the data, and must not lead out of the area.
         return Table(self.root / area / quote(name, safe="").replace(".", "%2E"))
-
-
-def _new_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"
