@@ -7,8 +7,7 @@ from rackledger.functions.dates import seconds_between, start_of_hour
 from rackledger.functions.numbers import total
 from rackledger.functions.text import machine_key, non_empty
 from rackledger.operators.columns import union_by_name
-from rackledger.operators.joins import attach
-from rackledger.operators.ordered import exact_medians
+from rackledger.operators.ordered import with_group_median
 from rackledger.scratch import materialize
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.backup_log import SUCCEEDED, WENT_WRONG, latest_jobs
@@ -144,9 +143,9 @@ def backup_size_anomalies(spark: SparkSession, source: str, factor: int = 5, min
     peers = ["server_name", "client_name", "policy_name", "backup_level"]
     jobs = latest_jobs(Landing(spark, source).table("backup_log"), *peers, "job_status", "size_bytes")
     sized = materialize(jobs.where(f"{SUCCEEDED} AND client_name IS NOT NULL AND size_bytes > 0"))
-    usual = exact_medians(sized, peers, "size_bytes", min_peers)
     return (
-        attach(sized, usual, peers, "inner", match_nulls=True)
+        with_group_median(sized, peers, "size_bytes")
+        .where(F.col("row_count") >= min_peers)
         .where(f"size_bytes > {factor} * median OR {factor} * double(size_bytes) < median")
         .selectExpr(
             "job_id",

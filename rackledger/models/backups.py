@@ -18,7 +18,7 @@ from rackledger.defaults import TRAINING_CUTOFF
 from rackledger.functions.dates import SECONDS_PER_HOUR, local_time, seconds_between
 from rackledger.operators.columns import union_by_name
 from rackledger.operators.joins import attach
-from rackledger.scratch import materialize
+from rackledger.scratch import materialize, materialize_all
 from rackledger.sinks.warehouse import Table, Warehouse
 from rackledger.sources.backup_log import HAS_ENDED, SUCCEEDED, WENT_WRONG, latest_jobs
 from rackledger.sources.landing import Landing
@@ -73,8 +73,10 @@ def failure_features(jobs: DataFrame) -> DataFrame:
     overall = jobs.where("is_training").selectExpr("(count_if(went_wrong) + 1) / (count(*) + 2)").first()[0]
     slot = F.concat_ws(" at ", "backup_level", F.hour("started_at"))
     jobs = described = jobs.withColumns({"day": F.unix_date(F.to_date("started_at")), "slot": slot})
-    for owner in RISK_OWNERS:
-        described = attach(described, _track_record(jobs, owner, overall), [owner, "day"])
+    # Stored, the small ones among the track records are known to be small before any job is shuffled.
+    track_records = materialize_all(*(_track_record(jobs, owner, overall) for owner in RISK_OWNERS))
+    for owner, track_record in zip(RISK_OWNERS, track_records):
+        described = attach(described, track_record, [owner, "day"])
     records = F.concat(*(F.expr(f"coalesce({owner}_record, array(0D, 0D))") for owner in RISK_OWNERS))
     return described.select("job_id", "went_wrong", "is_training", records.alias("track_records"))
 

@@ -10,34 +10,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackledger.operators.joins import attach
+from rackledger.scratch import materialize
 
 _SKETCH_ACCURACY = 10_000
 _SAMPLE_BUCKET_BITS = 16
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, min_rows: int = 1) -> DataFrame:
-    """Per group of at least ``min_rows`` non-null values: its ``row_count`` and its exact ``median``.
+def with_group_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the ``row_count`` and the exact ``median`` of each row's group. ``value`` must not be null.
 
-    Spark's ``median`` holds all of a group's distinct values in one task. Here a quantile sketch brackets
-    the middle by more than its error, and only the distinct values within the bracket are ordered.
-    Null keys form groups of their own. ``rows`` are read twice.
+    Spark's ``median`` holds a group's values in one task, so it only gets the groups that are counted and
+    found small. Null keys form groups of their own. ``rows`` are read several times.
     """
-    margin = 4 / _SKETCH_ACCURACY
-    values = rows.select(*keys, F.col(value).alias("_value")).where("_value IS NOT NULL")
-    groups = values.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY).alias("_bracket"),
-    )
-    # In a small group the margin is less than a row, so all its values are kept.
-    clamped = f"if(row_count > {_SKETCH_ACCURACY}, greatest(_bracket[0], least(_value, _bracket[1])), _value)"
-    counts = (
-        attach(values, groups.where(F.col("row_count") >= min_rows), keys, "inner", match_nulls=True)
-        .groupBy(*keys, "row_count", F.expr(f"{clamped} AS _value"))
-        .count()
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    large = materialize(sizes.where(F.col("row_count") > _SKETCH_ACCURACY))
+    group = Window.partitionBy(*keys)
+    in_small_groups = attach(rows, large, keys, "left_anti", match_nulls=True).withColumns(
+        {"row_count": F.count("*").over(group), "median": F.median(value).over(group)}
     )
-    ranked = counts.withColumn("_up_to", F.sum("count").over(Window.partitionBy(*keys).orderBy("_value")))
-    middle = ranked.where("2 * _up_to >= row_count AND 2 * (_up_to - count) <= row_count")
-    return middle.groupBy(*keys, "row_count").agg(F.avg("_value").alias("median"))
+    if large.isEmpty():
+        return in_small_groups
+    in_large_groups = attach(rows, large, keys, "inner", match_nulls=True)
+    medians = materialize(_bracketed_medians(in_large_groups, keys, value))
+    return in_small_groups.unionByName(attach(in_large_groups, medians, keys, match_nulls=True))
 
 
 def stratified_sample(rows: DataFrame, stratum: str, row_id: str, one_in: int, seed: int) -> DataFrame:
@@ -74,3 +69,15 @@ def rank_by_count(rows: DataFrame, count: str, rank: str) -> DataFrame:
     ties = rows.groupBy(count).agg(F.count("*").alias("_ties"))
     ahead = F.sum("_ties").over(Window.orderBy(F.desc(count))) - F.col("_ties")
     return attach(rows, ties.select(count, (ahead + 1).alias(rank)), count)
+
+
+def _bracketed_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """A quantile sketch brackets each group's middle by more than its error, and only what is within is ordered."""
+    margin = 4 / _SKETCH_ACCURACY
+    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
+    brackets = materialize(rows.groupBy(*keys).agg(bracket[0].alias("_low"), bracket[1].alias("_high")))
+    clamped = F.greatest("_low", F.least(value, "_high")).alias("_value")
+    counts = attach(rows, brackets, keys, match_nulls=True).groupBy(*keys, "row_count", clamped).count()
+    ranked = counts.withColumn("_up_to", F.sum("count").over(Window.partitionBy(*keys).orderBy("_value")))
+    middle = ranked.where("2 * _up_to >= row_count AND 2 * (_up_to - count) <= row_count")
+    return middle.groupBy(*keys).agg(F.avg("_value").alias("median"))
