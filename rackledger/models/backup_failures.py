@@ -1,11 +1,5 @@
-"""Predicting whether a backup will go wrong and how long it will run.
+"""Predicting whether a backup will go wrong."""
 
-Both models learn from the jobs started before a cutoff, are stored, and then score the later jobs as
-read back from storage. Their quality on those jobs goes to a table ``NAME_quality``.
-"""
-
-import logging
-import math
 import uuid
 from datetime import datetime
 
@@ -15,31 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackledger.defaults import TRAINING_CUTOFF
-from rackledger.functions.dates import SECONDS_PER_HOUR, local_time, seconds_between
-from rackledger.operators.columns import union_by_name
+from rackledger.models.holdout import is_training, report_quality
 from rackledger.operators.joins import attach
 from rackledger.scratch import materialize, materialize_all
-from rackledger.sinks.warehouse import Table, Warehouse
-from rackledger.sources.backup_log import HAS_ENDED, SUCCEEDED, WENT_WRONG, latest_jobs
+from rackledger.sinks.warehouse import Warehouse
+from rackledger.sources.backup_log import HAS_ENDED, WENT_WRONG, latest_jobs
 from rackledger.sources.landing import Landing
 
-log = logging.getLogger(__name__)
-
 # Whose failures so far tell about a job's risk. A slot is a backup level at an hour of the day.
 RISK_OWNERS = ("client_name", "server_name", "slot")
 
 # A failure rate starts out as if this many jobs had gone wrong at the overall rate.
 PRIOR_JOBS = 10
 
-# The effects that add up to the logarithm of a duration, from the broadest to the narrowest.
-DURATION_TERMS = {
-    "policy": ("policy_name", "backup_level"),
-    "client": ("client_name",),
-    "client_level": ("client_name", "backup_level"),
-}
-
-# An effect on duration is shrunk as if this many more jobs had shown none.
-_SHRINKAGE_JOBS = 0.25
 _FEATURES = 2 * len(RISK_OWNERS)
 _GRID = 0.25
 _RISK_STEPS = 10_000
@@ -51,20 +33,21 @@ def backup_failure_model(
     """Give each job started since ``cutoff`` its chance of failing or being missed.
 
     A logistic regression weighs how its client, its server and backups of its level at its hour have
-    fared up to the day before.
+    fared up to the day before. It learns from the earlier jobs and is stored. The table
+    ``backup_failure_model_quality`` says where, and how well it did.
     """
     warehouse = Warehouse(spark, target)
     columns = ("server_name", "client_name", "backup_level", "started_at", "finished_at")
     jobs = materialize(
         latest_jobs(Landing(spark, source).table("backup_log"), *columns, "job_status")
         .where(f"{HAS_ENDED} AND started_at IS NOT NULL")
-        .withColumns({"went_wrong": F.expr(WENT_WRONG), "is_training": _is_training(cutoff)})
+        .withColumns({"went_wrong": F.expr(WENT_WRONG), "is_training": is_training(cutoff)})
     )
     features = materialize(failure_features(jobs))
     folder = (warehouse.root / "models" / "backup_failure" / uuid.uuid4().hex).path
     fit_failure_model(features.where("is_training")).save(folder)
     scored = score_failures(LogisticRegressionModel.load(folder), features.where("NOT is_training"))
-    _report_quality(warehouse.table("backup_failure_model_quality"), failure_quality(scored), folder)
+    report_quality(warehouse.table("backup_failure_model_quality"), failure_quality(scored), folder)
     return scored
 
 
@@ -115,65 +98,6 @@ def failure_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def backup_duration_model(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = TRAINING_CUTOFF
-) -> DataFrame:
-    """Predict the run time of each successful job started since ``cutoff`` from its client, policy and level.
-
-    The model multiplies a typical duration by a factor for each of :data:`DURATION_TERMS`. What it has
-    never seen has the factor 1, so a new client gets the usual time of its policy.
-    """
-    warehouse = Warehouse(spark, target)
-    columns = ("client_name", "policy_name", "backup_level", "job_status", "started_at", "finished_at")
-    seconds = seconds_between(F.col("started_at"), F.col("finished_at")).cast("double")
-    jobs = materialize(
-        latest_jobs(Landing(spark, source).table("backup_log"), *columns)
-        .where(f"{SUCCEEDED} AND finished_at > started_at")
-        .withColumns({"actual_seconds": seconds, "is_training": _is_training(cutoff)})
-    )
-    model = warehouse.table("backup_duration_model")
-    fit_duration_model(jobs.where("is_training"), model)
-    scored = score_durations(model, jobs.where("NOT is_training"))
-    quality = scored.selectExpr(
-        "count(*) AS jobs", "avg(abs(ln(predicted_seconds / actual_seconds))) AS mean_log_error"
-    )
-    _report_quality(warehouse.table("backup_duration_model_quality"), quality, model.location.path)
-    return scored
-
-
-def fit_duration_model(jobs: DataFrame, model: Table) -> None:
-    """Store one ``effect`` per term and value, each fitted to what the broader terms leave unexplained."""
-    cells = materialize(
-        jobs.groupBy("client_name", "policy_name", "backup_level").agg(
-            F.count("*").alias("jobs"), F.expr("percentile_approx(ln(actual_seconds), 0.5, 500) AS residual")
-        )
-    )
-    typical = cells.selectExpr("sum(residual * jobs) / sum(jobs)").first()[0]
-    typical = math.log(SECONDS_PER_HOUR) if typical is None else typical
-    cells, terms = cells.withColumn("residual", F.col("residual") - typical), []
-    for term in DURATION_TERMS:
-        keyed = cells.withColumn("value", _term_value(term))
-        shrunk_mean = F.expr(f"sum(residual * jobs) / (sum(jobs) + {_SHRINKAGE_JOBS}D)")
-        effects = materialize(keyed.groupBy("value").agg(shrunk_mean.alias("effect")))
-        remainder = F.expr("residual - zeroifnull(effect)")
-        cells = attach(keyed, effects, "value").withColumn("residual", remainder).drop("effect")
-        terms.append(effects.withColumn("term", F.lit(term)))
-    model.replace(union_by_name(terms), {"typical_log_seconds": typical})
-
-
-def score_durations(model: Table, jobs: DataFrame) -> DataFrame:
-    scored = jobs.withColumn("log_seconds", F.lit(model.notes()["typical_log_seconds"]))
-    for term in DURATION_TERMS:
-        effects = model.read().where(F.col("term") == term).drop("term")
-        scored = attach(scored.withColumn("value", _term_value(term)), effects, "value")
-        scored = scored.withColumn("log_seconds", F.expr("log_seconds + zeroifnull(effect)")).drop("effect")
-    return scored.select("job_id", "actual_seconds", F.exp("log_seconds").alias("predicted_seconds"))
-
-
-def _is_training(cutoff: datetime) -> Column:
-    return F.col("started_at") < local_time(cutoff)
-
-
 def _track_record(jobs: DataFrame, owner: str, overall: float) -> DataFrame:
     """Per owner and day: its log odds of failure above the overall ones, so far and on the day before."""
     # The outcome of a scored job counts from the day on which it finished, and never if it didn't.
@@ -194,15 +118,3 @@ def _track_record(jobs: DataFrame, owner: str, overall: float) -> DataFrame:
 
     record = F.array(excess_log_odds(Window.unboundedPreceding), excess_log_odds(-1))
     return days.select(owner, "day", record.alias(f"{owner}_record"))
-
-
-def _term_value(term: str) -> Column:
-    """The values of a term's columns as one text. Jobs without a client have nothing in common."""
-    columns = DURATION_TERMS[term]
-    value = F.to_json(F.array(*columns))
-    return F.when(F.col("client_name").isNotNull(), value) if "client_name" in columns else value
-
-
-def _report_quality(table: Table, quality: DataFrame, model_path: str) -> None:
-    stored = table.replace(quality.withColumn("model_path", F.lit(model_path)))
-    log.info("model quality: %s", stored.first().asDict())

@@ -36,6 +36,9 @@ SCHEMAS = {
     ),
 }
 
+# Stored types that the Parquet reader also turns into another declared one.
+_READABLE_AS = {"int": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
+
 # Payloads compress so well that this many stored bytes are enough decoding for a task of its own.
 _PAYLOAD_BYTES_PER_TASK = 256 * 1024
 
@@ -60,7 +63,7 @@ class Landing:
         """A table of replies or files that is about to be decoded.
 
         Spark sizes scan tasks by stored bytes, which leaves most cores idle on a modest table of
-        payloads. Such a table is spread by its id first. A large one is decoded where it is read.
+        payloads. Such a table is dealt out evenly first. A large one is decoded where it is read.
         """
         return self._spread(self.table(name), name)
 
@@ -89,7 +92,9 @@ class Landing:
         location = self.location(name)
         if not location.exists():
             raise SchemaError(f"the table {name} is absent from {self.folder.path}")
-        stored = {field.simpleString() for field in self.spark.read.parquet(location.path).schema}
+        found = self.spark.read.parquet(location.path).dtypes
+        stored = {f"{field}:{data_type}" for field, data_type in found}
+        stored |= {f"{field}:{_READABLE_AS.get(data_type)}" for field, data_type in found}
         declared = [field.simpleString() for field in StructType.fromDDL(SCHEMAS[name])]
         absent = [field for field in declared if field not in stored]
         if absent:
@@ -101,4 +106,4 @@ class Landing:
         tasks = min(cores, stored_bytes // _PAYLOAD_BYTES_PER_TASK)
         if tasks < 2 or stored_bytes > cores * _SCAN_BYTES_PER_CORE:
             return rows
-        return rows.repartition(tasks, rows.columns[0])
+        return rows.repartition(tasks)

@@ -58,7 +58,7 @@ def fetch_by_key(service: Service, table: str, keys: DataFrame) -> DataFrame:
     """
     tasks = min(service.max_in_flight, keys.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
     fetch = partial(_fetch_partition, partial(service.request, table), service.max_in_flight // tasks)
-    requests = keys.repartition(tasks, *keys.columns).distinct().sortWithinPartitions(*keys.columns)
+    requests = keys.distinct().repartition(tasks, *keys.columns).sortWithinPartitions(*keys.columns)
     schema = StructType(keys.schema.fields + from_arrow_schema(_REPLY_SCHEMA, prefer_timestamp_ntz=True).fields)
     return materialize(requests.mapInArrow(fetch, schema))
 

@@ -11,7 +11,8 @@ from rackledger.analytics.attributes import approx_attribute_profile
 from rackledger.analytics.backup_activity import approx_backup_durations, approx_protected_clients
 from rackledger.analytics.backup_protection import restore_test_sample
 from rackledger.defaults import TRAINING_CUTOFF
-from rackledger.models.backups import backup_duration_model, backup_failure_model
+from rackledger.models.backup_durations import backup_duration_model
+from rackledger.models.backup_failures import backup_failure_model
 from rackledger.models.machines import SHARES, assign_profiles, vm_usage_clusters
 from rackledger.models.ownership import vm_app_suggestions
 from rackledger.session import small_table
