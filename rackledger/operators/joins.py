@@ -49,12 +49,17 @@ def missing_keys(expected: DataFrame, found: DataFrame, keys: Sequence[str]) ->
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop most rows whose key is not in ``wanted``, and none whose key is, without shuffling ``rows``.
 
-    What is broadcast is the set of occupied hash slots, which :data:`PREFILTER_SLOTS` bounds however many
-    keys there are. The more keys, the fewer rows are dropped, so an exact join must follow.
+    What is broadcast is a Bloom filter that sets three bits of one long per key. It has at most
+    :data:`PREFILTER_SLOTS` longs however many keys there are, and lets about 1% of the other rows through at ten
+    million keys and half of them at seventy million. So an exact join must follow.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(PREFILTER_SLOTS))
-    occupied = wanted.select(slot.alias("_slot")).distinct()
-    return rows.join(F.broadcast(occupied), slot == F.col("_slot"), "left_semi")
+    hashed = F.xxhash64(key)
+    slot = F.pmod(hashed, F.lit(PREFILTER_SLOTS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    filled = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(filled), [slot == F.col("_slot"), bits.bitwiseAND(F.col("_bits")) == bits], "left_semi")
 
 
 def lookup_join(records: DataFrame, master: DataFrame, *keys: str) -> DataFrame:
