@@ -9,6 +9,10 @@ _STORED_BYTES_PER_TASK = 256 * 1024
 _SMALL_FILE_BYTES = 64 * 1024 * 1024
 
 
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    return (Location(spark, source) / f"{name}.parquet").exists()
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The Parquet file or folder ``NAME.parquet`` of the folder ``source``.
 

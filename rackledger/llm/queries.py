@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.llm.corpus import read_table
+from rackledger.llm.corpus import has_table, read_table
+from rackledger.llm.decontamination import find_leaks
+from rackledger.llm.forest import Forest
+from rackledger.llm.mixing import Recipe, plan_mix
 from rackledger.llm.quality import judge_quality, learn_quality_rules
+from rackledger.llm.secret_scans import learn_secret_filter, scan_secrets
 from rackledger.llm.simhash import near_duplicate_groups
+from rackledger.llm.starter_findings import starter_findings
 from rackledger.llm.token_counts import Vocabulary, count_tokens
 
+TRAINING_MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_repeats=2)
+
 
 def token_counts(
     spark: SparkSession, source: str, tokenizer: str = "byte_bpe_50k.json", context_tokens: int = 1024
@@ -28,3 +35,25 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Give each document its SimHash fingerprint, in hexadecimal, and the least id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, source, "documents"), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Plan a mix of 150% of all words, with sources weighted 5, 2, 1 in turn and no word taken more than twice."""
+    return plan_mix(read_table(spark, source, "documents"), TRAINING_MIX).drop("text_hash")
+
+
+def secret_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Find the credentials in each document and redact them."""
+    return scan_secrets(read_table(spark, source, "documents"), secret_filter(spark, source))
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for each document which items of the table ``benchmark`` it contains, and where."""
+    return find_leaks(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+
+
+def secret_filter(spark: SparkSession, folder: str) -> Forest:
+    """The forest for a corpus folder: fitted on its table ``reviewed_findings``, or else on the starter findings."""
+    if has_table(spark, folder, "reviewed_findings"):
+        return learn_secret_filter(read_table(spark, folder, "reviewed_findings"))
+    return learn_secret_filter(starter_findings(spark))
