@@ -1,11 +1,14 @@
 """Each operator applied to its table of a corpus folder, with the parameters that production runs use."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.llm.corpus import has_table, read_table
 from rackledger.llm.decontamination import find_leaks
 from rackledger.llm.forest import Forest
+from rackledger.llm.html_extraction import extract_main_text
+from rackledger.llm.language_id import identify_languages, learn_languages
+from rackledger.llm.lm_scoring import learn_word_model, score_documents
 from rackledger.llm.mixing import Recipe, plan_mix
 from rackledger.llm.quality import judge_quality, learn_quality_rules
 from rackledger.llm.secret_scans import learn_secret_filter, scan_secrets
@@ -16,6 +19,11 @@ from rackledger.llm.token_counts import Vocabulary, count_tokens
 TRAINING_MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Extract the article from each of the raw web ``pages``."""
+    return extract_main_text(read_table(spark, source, "pages"))
+
+
 def token_counts(
     spark: SparkSession, source: str, tokenizer: str = "byte_bpe_50k.json", context_tokens: int = 1024
 ) -> DataFrame:
@@ -25,6 +33,20 @@ def token_counts(
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_shortcut")
 
 
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Predict each document's language. A third of them is held out of training, to measure the accuracy on."""
+    docs, held_out = read_table(spark, source, "documents"), _in_fold(1, of=3)
+    predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """Score each document by a language model of the corpus. A seventh of them is held out of training."""
+    docs, held_out = read_table(spark, source, "documents"), _in_fold(2, of=7)
+    scored = score_documents(docs, learn_word_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Measure each document and keep or reject it by rules that are learned from the table ``labels``."""
     docs = read_table(spark, source, "documents")
@@ -57,3 +79,8 @@ def secret_filter(spark: SparkSession, folder: str) -> Forest:
     if has_table(spark, folder, "reviewed_findings"):
         return learn_secret_filter(read_table(spark, folder, "reviewed_findings"))
     return learn_secret_filter(starter_findings(spark))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is in one of so many folds, by a checksum of its id. Without an id it is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
