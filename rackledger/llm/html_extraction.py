@@ -2,18 +2,20 @@
 
 Pages with neighbouring URLs tend to share a template. So the text lines of both are aligned by a longest common
 subsequence, and the lines that they share are deleted. Differencing alone makes two kinds of mistakes, which the markup
-corrects: it leaves adverts and comments that change from page to page, and it would delete an article that has a copy.
+corrects: it leaves adverts and comments that change from page to page, and it would delete what two articles share.
 
-URLs are sorted by range, so a large host spans many tasks. A page's partner sends it only hashes of its lines.
+Pages of a host that have the same content count as one, so a page is never compared with its exact copy. URLs are
+sorted by range, so a large host spans many tasks. A page's partner sends it only hashes of its lines.
 """
 
 import json
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from rackledger.llm.alignment import aligned_places
@@ -23,7 +25,7 @@ from rackledger.operators.joins import attach
 from rackledger.operators.rows import fenced
 from rackledger.scratch import materialize
 
-# A partner that has this share of a page's prose is a copy of it.
+# A partner that has this share of a page's prose is a near copy of it.
 COPY_SHARE = 2 / 3
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?([^/?#]*)([^#]*)"
@@ -39,16 +41,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Every row gives one row, also if repeated or without an id. A null or empty ``html`` gives an empty text. A page
     whose URL is null or names no host, or that is alone on its host, has no partner and only its markup decides.
     """
-    located = pages.select("page_id", "url", or_empty("html").alias("html"), _address().alias("address"))
-    outlines = located.select(F.col("address").alias("partner"), _outline("html").alias("outline"))
-    outlines = outlines.groupBy("partner").agg(F.max("outline").alias("outline"))
-    pairs = nearest_urls(located.select("address")).join(outlines, "partner")
-    partners = pairs.select("address", F.col("partner.page_id").alias("partner_id"), "outline")
-
-    packed = fenced(located.select("url", "address", _packed_lines("html").alias("lines")))
-    extracted = attach(packed, partners, "address").withColumn("main", _main_text("lines", "outline"))
-    return extracted.selectExpr(
-        "address.page_id",
+    host, path = (F.regexp_extract(or_empty("url"), _URL, part) for part in (1, 2))
+    located = pages.select("page_id", "url", "html", F.lower(host).alias("host"), path.alias("path"))
+    outlined = located.withColumn("page", _read(or_empty("html"), outline, pa.list_(pa.int64())))
+    first = F.expr("min(struct(struct(host, path, page_id, page.content) AS address, page.lines AS outline)) AS first")
+    originals = materialize(outlined.groupBy("host", "page.content").agg(first).select("first.*"))
+    pairs = nearest_urls(originals).join(originals.withColumnRenamed("address", "partner"), "partner")
+    partners = pairs.selectExpr("address.host", "address.content", "partner.page_id AS partner_id", "outline")
+
+    packed = located.withColumn("page", _read(or_empty("html"), _packed, pa.binary()))
+    paired = attach(fenced(packed.select("page_id", "url", "host", "page.*")), partners, ["host", "content"])
+    return paired.withColumn("main", _main_text("lines", "outline")).selectExpr(
+        "page_id",
         "url",
         "main.text",
         "bigint(length(main.text)) AS n_chars",
@@ -59,12 +63,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def nearest_urls(addresses: DataFrame) -> DataFrame:
-    """Each distinct ``address`` (host, path, page_id) with its ``partner``, if its host has another.
+    """Each of the distinct values of ``address``, a struct that starts with host and path, with its ``partner``.
 
-    That is whichever of its two neighbours in sorted order shares the longer beginning of the path, the earlier one in
-    a tie. No page of the host shares a longer one. A neighbour with the very same path is the second choice.
+    That is whichever of its two sorted neighbours on its host shares the longer beginning of the path, the earlier one
+    in a tie. No page of the host shares a longer one. A neighbour with the very same path is the second choice.
     """
-    hosted = addresses.where("address.host != ''").distinct().select("address.host", "address")
+    hosted = addresses.where("address.host != ''").select("address.host", "address")
     ranged = materialize(hosted.repartitionByRange("address").withColumn("range", F.spark_partition_id()))
     across, within = Window.partitionBy("host").orderBy("range"), Window.partitionBy("host", "range").orderBy("address")
     ends = ranged.groupBy("host", "range").agg(F.min("address").alias("first"), F.max("address").alias("last"))
@@ -97,12 +101,7 @@ def main_lines(lines: Sequence[Line], partner_outline: Sequence[int]) -> tuple[l
 
 def outline(lines: Sequence[Line]) -> list[int]:
     """A hash of each line, within the range of a long."""
-    return [xxh3_64_intdigest(line.text) >> 1 for line in lines]
-
-
-def _address() -> Column:
-    host, path = (F.regexp_extract(or_empty("url"), _URL, part) for part in (1, 2))
-    return F.struct(F.lower(host).alias("host"), path.alias("path"), "page_id")
+    return [_hash(line.text) for line in lines]
 
 
 def _closeness(neighbour: str) -> Column:
@@ -111,23 +110,28 @@ def _closeness(neighbour: str) -> Column:
     return F.coalesce(first_difference, F.lit(-1))
 
 
-def _outline(html: str) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def outlines(pages: pa.Array) -> pa.Array:
-        return pa.array([outline(text_lines(page.as_py())) for page in pages], pa.list_(pa.int64()))
+def _read(html: Column, keep: Callable[[list[Line]], object], kept_type: pa.DataType) -> Column:
+    """A hash of the page's ``content``, and what ``keep`` makes of its ``lines``."""
+    fields = pa.struct([("content", pa.int64()), ("lines", kept_type)])
+
+    def read(page: str) -> tuple[int, object]:
+        lines = text_lines(page)
+        return _hash("\n".join(line.text for line in lines if not line.in_chrome)), keep(lines)
+
+    @F.arrow_udf(from_arrow_type(fields))
+    def read_pages(pages: pa.Array) -> pa.Array:
+        return pa.array([read(page.as_py()) for page in pages], fields)
 
-    return outlines(html)
+    return read_pages(html)
 
 
-def _packed_lines(html: str) -> Column:
-    """The lines are the bulk of the shuffle, and entropy coding halves what Spark's own codec leaves of them."""
+def _hash(text: str) -> int:
+    return xxh3_64_intdigest(text) >> 1
 
-    @F.arrow_udf("binary")
-    def packed_lines(pages: pa.Array) -> pa.Array:
-        texts = (json.dumps(text_lines(page.as_py()), ensure_ascii=False) for page in pages)
-        return pa.array([zlib.compress(text.encode(), 1) for text in texts], pa.binary())
 
-    return packed_lines(html)
+def _packed(lines: list[Line]) -> bytes:
+    """The lines are the bulk of the shuffle, and Spark's own codec has no entropy coding."""
+    return zlib.compress(json.dumps(lines, ensure_ascii=False).encode(), 1)
 
 
 def _main_text(lines: str, partner_outline: str) -> Column:
