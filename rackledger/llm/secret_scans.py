@@ -105,8 +105,12 @@ def _scanned(rows: DataFrame, forest: Forest, min_score: float) -> DataFrame:
     values, gaps, scores = F.col("values"), F.col("gaps"), F.col("scores")
     rows = with_decoded(rows, "values", F.regexp_extract_all(or_empty("text"), F.lit(_CANDIDATE), 0))
     rows = with_decoded(rows, "gaps", F.when(F.size(values) > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text")))
-    features = F.transform(values, lambda value, at: _features(value, gaps[at], gaps[at + 1], F.col("path")))
-    rows = rows.withColumn("features", features)
+
+    def features(value: Column, at: Column) -> Column:
+        # The name that a secret is assigned to may be long enough to be a candidate itself.
+        return _features(value, F.concat_ws("", F.get(values, at - 1), gaps[at]), gaps[at + 1], F.col("path"))
+
+    rows = rows.withColumn("features", F.transform(values, features))
     rows = with_decoded(rows, "scores", F.expr(f"transform(features, candidate -> {forest.sql('candidate')})"))
 
     def finding(end: Column, at: Column) -> Column:
