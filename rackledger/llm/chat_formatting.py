@@ -109,7 +109,7 @@ def parse_turns(formatted: Column, template: Template = Template()) -> Column:
         return F.coalesce(*known, read(template.other))
 
     pieces = F.array_remove(F.split(formatted, f"(?={_any_of(template.openers)})"), "")
-    return F.transform(pieces, parse)
+    return F.transform(pieces, parse).cast("array<struct<role string, text string>>")
 
 
 def masked_texts(formatted: Column, loss_spans: Column, template: Template = Template()) -> Column:
