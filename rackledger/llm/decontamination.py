@@ -211,7 +211,9 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
 
     difference = F.expr("fingerprint ^ wanted")
     near_blocks = (F.when(F.bit_count(difference.bitwiseAND(mask)) <= flips, mask) for mask in map(as_long, masks))
-    found = probes.join(index, ["size", "block", "bits"]).where(F.col("block") == F.coalesce(*near_blocks))
+    # The planner doesn't see that the index has hundreds of rows per item, and might broadcast it.
+    found = probes.join(index.hint("merge"), ["size", "block", "bits"])
+    found = found.where(F.col("block") == F.coalesce(*near_blocks))
     close = found.withColumn("distance", F.bit_count(difference)).where(F.col("distance") <= radius)
     return close.select("document", "first_word", "window", "item", "distance")
 

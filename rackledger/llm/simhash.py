@@ -72,7 +72,8 @@ def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """Every pair ``src`` < ``dst`` of the distinct values of ``fingerprint`` within ``max_distance`` bits, once."""
     ring = _Ring(max_distance)
     keyed = prints.select("fingerprint", F.posexplode(ring.keys(F.col("fingerprint"))).alias("opening", "bits"))
-    sides = [keyed.withColumnRenamed("fingerprint", side) for side in ("src", "dst")]
+    # The planner doesn't see that the keys multiply the rows, and might broadcast them.
+    sides = [keyed.withColumnRenamed("fingerprint", side).hint("merge") for side in ("src", "dst")]
     difference = F.col("src").bitwiseXOR(F.col("dst"))
     is_candidate = (F.col("src") < F.col("dst")) & (ring.first_viable_opening(difference) == F.col("opening"))
     is_close = F.bit_count(difference) <= max_distance

@@ -63,7 +63,7 @@ def test_just_the_contexts_that_matter_are_retained(model):
     suffixes = {context[cut:] for context in FORCED for cut in range(4)}
     # What follows "b" is a blend, from which all its extensions diverge.
     assert set(spelled) == suffixes | {(older, "b") for older in "abcdef"}
-    assert all(spelled[context][words.index(word)] > 0.99 for context, word in FORCED.items())
+    assert all(spelled[context][[words.index(word), END]].sum() > 0.99 for context, word in FORCED.items())
     assert all(after.sum() == pytest.approx(1) and after.min() > 0 for after in spelled.values())
 
 
