@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from bisect import bisect_left
 from functools import cached_property
@@ -66,12 +67,28 @@ class Location:
             stream.write(bytearray(json.dumps(value).encode()))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._handle, self._handle):
+        try:
+            self._adopt(draft)
+        finally:
+            draft.delete()
+
+    def delete(self) -> None:
+        """Remove this file or folder, which the caller must have made itself."""
+        self._system.delete(self._handle, True)
+
+    def _adopt(self, draft: Location) -> None:
+        # A local rename would overwrite a rival's file, which a hard link refuses to do. So does a rename in HDFS.
+        if self._system.getUri().getScheme() == "file":
+            os.link(*(self._system.makeQualified(file._handle).toUri().getPath() for file in (draft, self)))
+        elif self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(f"{self.path} was created by another writer")
 
 
 class CommitLog:
-    """A folder of JSON entries numbered 1, 2, 3, ... Of two writers of the same number, one fails."""
+    """A folder of JSON entries numbered 1, 2, 3, ...
+
+    Of two writers of the same number one fails, except on an object store whose rename overwrites.
+    """
 
     def __init__(self, folder: Location):
         self.folder = folder
@@ -86,7 +103,10 @@ class CommitLog:
 
     def last(self) -> Any | None:
         number = self.last_number()
-        return self._entry(number).read_json() if number else None
+        return self.read(number) if number else None
+
+    def read(self, number: int) -> Any:
+        return self._entry(number).read_json()
 
     def write(self, number: int, value: Any) -> None:
         self._entry(number).create_json(value)

@@ -1,16 +1,26 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor.
+
+Only folders that :func:`materialize` made in this very run are ever deleted.
+"""
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rackledger.errors import LoadError
+from rackledger.filesystem import Location
 from rackledger.session import in_parallel
 
 _CHOOSING_FOLDER = threading.Lock()
+_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,9 +51,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[stored] = Location(spark, folder)
+    _SCOPE.get([]).append(stored)
+    return stored
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """:func:`materialize` several independent tables side by side."""
     return in_parallel(tables[0].sparkSession, [partial(materialize, table) for table in tables])
+
+
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The materialized rows followed by the value of each aggregate over them, at no further job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(f"_{at}") for at, value in enumerate(aggregates))))
+    return stored, *observation.get.values()
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of results of :func:`materialize` that nothing will read again. Other tables are ignored."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.delete()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """:func:`release` all that is materialized within the block when it ends."""
+    made = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        release(*made)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -43,8 +44,8 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
-    The actions inherit the caller's job group, so cancelling the caller cancels them too.
+    The actions inherit the caller's scratch scope and job group, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

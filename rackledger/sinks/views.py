@@ -5,9 +5,9 @@ from rackledger.sinks.warehouse import Table
 
 
 def publish_view(database: str, name: str, table: Table) -> None:
-    """Point the view ``database.name`` at the current folder of a table that is replaced as a whole.
+    """Point the view ``database.name`` at the current folders of a table that isn't partitioned.
 
     No rows are copied, and the view changes in one step.
     """
-    (folder,) = table.folders()
-    table.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS TABLE parquet.{quoted(folder)}")
+    folders = " UNION ALL ".join(f"TABLE parquet.{quoted(folder)}" for folder in table.folders())
+    table.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {folders}")

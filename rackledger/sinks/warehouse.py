@@ -14,6 +14,7 @@ from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rackledger.errors import LoadError
@@ -27,15 +28,16 @@ _UNPARTITIONED = ""
 
 
 class _Folder(NamedTuple):
-    """A folder of a table's rows, by its path below the table, and the version that added it."""
+    """A folder of a table's rows, by its path below the table, the version that added it, and its rows' extent."""
 
     partition: str
     path: str
     version: int
+    extent: list[int] | None = None
 
 
 class _Commit(NamedTuple):
-    """One version of a table. Version 0 stands for a table that was never stored."""
+    """One version of a table. It has no schema if the table was dropped or, as version 0, never stored."""
 
     version: int
     schema: dict[str, Any]
@@ -60,7 +62,11 @@ class Table:
         return self._commits.last_number()
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return bool(self._head().schema)
+
+    def is_incremental(self) -> bool:
+        """Whether a job keeps the table in partitions or records its progress with it."""
+        return bool(self.notes() or self.partitions() - {_UNPARTITIONED})
 
     def notes(self) -> dict[str, Any]:
         return self._head().notes
@@ -68,6 +74,11 @@ class Table:
     def partitions(self) -> set[str]:
         return {folder.partition for folder in self._head().folders}
 
+    def partitions_meeting(self, low: int | None, high: int | None) -> set[str]:
+        """The partitions whose extent may overlap the range from ``low`` to ``high``. A range of nulls is empty."""
+        folders = self._head().folders if low is not None else []
+        return {name for name, _, _, extent in folders if not extent or extent[0] <= high and low <= extent[1]}
+
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now."""
         return [(self.location / folder.path).absolute() for folder in self._head().folders]
@@ -88,7 +99,7 @@ class Table:
         Later writes don't change the result.
         """
         head = self._head()
-        if not head.version:
+        if not head.schema:
             raise LoadError(f"no table is stored at {self.location.path}")
         paths = [
             (self.location / folder.path).path
@@ -106,21 +117,37 @@ class Table:
         self._commit(head, rows.schema, written, notes or {})
         return self.read()
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows with the same columns to a table that isn't partitioned."""
+        self.update(rows, _UNPARTITIONED)
+
+    def restore(self, version: int) -> None:
+        """Commit the rows and notes of an earlier version again. Version 0 drops the table. No rows are copied."""
+        earlier = self._at(version)
+        if not all((self.location / folder.path).exists() for folder in earlier.folders):
+            raise LoadError(f"version {version} of {self.location.path} is needed, but its files were removed")
+        restored = earlier._replace(version=self.version() + 1)
+        self._commits.write(restored.version, restored._asdict())
+
     def update(
         self,
         rows: DataFrame,
         partition: Column | str,
         replacing: Collection[str] = (),
         notes: Mapping[str, Any] | None = None,
+        extent: tuple[Column, Column] | None = None,
     ) -> None:
         """Add ``rows``, each to its ``partition``, and retire the old rows of the partitions ``replacing``.
 
         ``partition`` is the name of one for all rows, or a column of non-null dates, integers or plain
-        words with a modest number of values.
+        words with a modest number of values. ``extent`` gives each row's range as two integers, for
+        :meth:`partitions_meeting`.
         """
         head = self._head()
         kept = [folder for folder in head.folders if folder.partition not in replacing]
         written = self._write(rows, partition, head.version + 1, {})
+        if extent and written:
+            written = self._with_extents(written, rows.schema, partition, extent)
         self._commit(head, rows.schema, kept + written, notes or {})
 
     def _write(
@@ -137,10 +164,21 @@ class Table:
         names = (name for name in folder.names() if name.startswith(f"{_PARTITION}="))
         return [_Folder(name.partition("=")[2], f"{path}/{name}", version) for name in names]
 
+    def _with_extents(
+        self, folders: list[_Folder], schema: StructType, partition: Column | str, extent: tuple[Column, Column]
+    ) -> list[_Folder]:
+        rows = self.spark.read.schema(schema).parquet(*((self.location / folder.path).path for folder in folders))
+        extents = rows.groupBy(F.lit(partition).cast("string")).agg(F.array(F.min(extent[0]), F.max(extent[1])))
+        known = {name: ends for name, ends in extents.collect() if None not in ends}
+        return [folder._replace(extent=known.get(folder.partition)) for folder in folders]
+
     def _head(self) -> _Commit:
-        stored = self._commits.last()
-        if stored is None:
+        return self._at(self.version())
+
+    def _at(self, version: int) -> _Commit:
+        if version == 0:
             return _Commit(0, {}, [], {})
+        stored = self._commits.read(version)
         return _Commit(**stored)._replace(folders=[_Folder(*folder) for folder in stored["folders"]])
 
     def _commit(self, head: _Commit, schema: StructType, folders: list[_Folder], notes: Mapping[str, Any]) -> None:
