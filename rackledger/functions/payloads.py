@@ -4,12 +4,19 @@ Spark's parsers are forgiving: they return what they understood of a cut-off doc
 follows a complete one. A reply like that must count as failed, so these functions give null for it.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rackledger.functions.arrays import let
+
 # What the tag column holds for a machine whose tags are absent or unreadable.
 NO_TAGS = "none"
 
+# A field name that no text can guess, so that none can pose as the end of its envelope.
+_SEAL = f"seal_{uuid.uuid4().hex[:12]}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,10 +29,10 @@ def parse_json_object(text: Column, schema: str) -> Column:
 
     Names match in exact case. A field that is absent or of another type is null.
     """
-    parsed = _parse_enveloped(text, f"struct<{schema}>")
+    parsed = _parse_enveloped(text, schema)
     # A mismatch may be one of types or of syntax. Any field fits a string, so this parse tells them apart.
-    is_well_formed = _let(_parse_enveloped(text, "struct<anything string>"), _is_flawless)
-    return _let(parsed, lambda found: F.when(_is_flawless(found) | is_well_formed, _content(found)))
+    is_well_formed = let(_parse_enveloped(text, "anything string"), _is_flawless)
+    return let(parsed, lambda found: F.when(_is_flawless(found) | is_well_formed, _content(found).dropFields(_SEAL)))
 
 
 def parse_xml_document(text: Column, root: str, schema: str) -> Column:
@@ -41,7 +48,7 @@ def parse_xml_document(text: Column, root: str, schema: str) -> Column:
     )
     return F.when(
         document.rlike(r"(?s)\A\uFEFF?\s*<.*>\s*\z"),
-        _let(parsed, lambda found: F.when(found["mismatch"].isNull(), found)),
+        let(parsed, lambda found: F.when(found["mismatch"].isNull(), found)),
     )
 
 
@@ -67,27 +74,27 @@ def format_tags(text: Column) -> Column:
 
     def labels_as_json(found: Column) -> Column:
         labels = F.transform(_content(found), label)
-        return F.when(_is_flawless(found) & F.forall(labels, F.isnotnull), F.to_json(labels))
-
-    parsed = _parse_enveloped(text, "array<struct<category string, name string>>")
-    return F.coalesce(_let(parsed, labels_as_json), F.lit(NO_TAGS))
+        return F.when(_is_flawless(found, in_array=True) & F.forall(labels, F.isnotnull), F.to_json(labels))
 
+    parsed = _parse_enveloped(text, "category string, name string", in_array=True)
+    return F.coalesce(let(parsed, labels_as_json), F.lit(NO_TAGS))
 
-def _parse_enveloped(text: Column, data_type: str) -> Column:
-    # The parser only reaches "closed" if everything before it is well-formed.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    schema = f"items array<{data_type}>, closed boolean, mismatch string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
 
+def _parse_enveloped(text: Column, fields: str, in_array: bool = False) -> Column:
+    """Parse an object with these fields, or an array of them, as the first of two items. The second is the seal.
 
-def _is_flawless(envelope: Column) -> Column:
-    return envelope["closed"] & envelope["mismatch"].isNull() & (F.size(envelope["items"]) == 1)
+    The parser finds the seal there only if the text is exactly one well-formed value.
+    """
+    item, seal = f"struct<{fields}, {_SEAL} boolean>", f'{{"{_SEAL}":true}}'
+    item, seal = (f"array<{item}>", f"[{seal}]") if in_array else (item, seal)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    return F.from_json(envelope, f"{_SEAL} array<{item}>, mismatch string", _STRICT_JSON)
 
 
-def _content(envelope: Column) -> Column:
-    return F.get(envelope["items"], 0)
+def _is_flawless(envelope: Column, in_array: bool = False) -> Column:
+    seal = F.get(envelope[_SEAL], 1)[_SEAL]
+    return (F.get(seal, 0) if in_array else seal) & envelope["mismatch"].isNull()
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _content(envelope: Column) -> Column:
+    return F.get(envelope[_SEAL], 0)

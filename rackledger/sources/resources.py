@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.functions.arrays import last_by_name
 from rackledger.functions.numbers import to_double
 from rackledger.functions.payloads import parse_json_object
 from rackledger.operators.rows import with_decoded
@@ -15,7 +16,7 @@ ENDPOINTS = ("properties", "stats")
 _BODY_SCHEMA = """
     property array<struct<name string, value string>>,
     `values` array<struct<`stat-list` struct<
-        stat array<struct<statKey struct<key string>, data array<double>>>>>>
+        stat array<struct<statKey struct<key string>, data array<string>>>>>>
 """
 
 
@@ -44,7 +45,9 @@ def decode_replies(replies: DataFrame) -> DataFrame:
                         stat -> struct(stat.statKey.key AS name, get(stat.data, 0) AS value)),
               NULL) AS metrics""",
     )
-    return entries.withColumns({name: _last_wins(F.col(name)) for name in ("properties", "metrics")})
+    properties, samples = (F.map_from_entries(last_by_name(F.col(name))) for name in ("properties", "metrics"))
+    metrics = F.transform_values(samples, lambda name, sample: to_double(sample))
+    return entries.withColumns({"properties": properties, "metrics": metrics})
 
 
 def counting_reply(value: Column | str, endpoint: str) -> Column:
@@ -103,14 +106,3 @@ def pivot_attributes(replies: DataFrame, properties: Sequence[str], metrics: Seq
         for position, name in enumerate(metrics, start=len(properties))
     ]
     return resources.select(*RESOURCE_RUN, *values).toDF(*RESOURCE_RUN, *properties, *metrics)
-
-
-def _last_wins(entries: Column) -> Column:
-    names = entries["name"]
-    count = F.array_size(names)
-    # A null is appended so that a null name counts as a repeat.
-    all_distinct = F.array_size(F.array_distinct(F.concat(names, F.expr("array(NULL)")))) > count
-    last_entries = F.filter(
-        entries, lambda entry, position: F.array_position(F.reverse(names), entry["name"]) == count - position
-    )
-    return F.map_from_entries(F.when(all_distinct, entries).otherwise(last_entries))

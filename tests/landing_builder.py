@@ -5,7 +5,7 @@ import itertools
 import json
 import zipfile
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -108,6 +108,8 @@ def workbook(*sheets: list[list], shared_strings: bool = False) -> bytes:
     def cell(address: str, value) -> str:
         if isinstance(value, bool):
             return f'<c r="{address}" t="b"><v>{int(value)}</v></c>'
+        if isinstance(value, datetime):
+            return f'<c r="{address}" s="1"><v>{(value - datetime(1899, 12, 30)) / timedelta(days=1)}</v></c>'
         if not isinstance(value, str):
             return "" if value is None else f'<c r="{address}"><v>{value!r}</v></c>'
         runs = "".join(f"<r><t>{escape(piece)}</t></r>" for piece in (value[:1], value[1:]))
@@ -122,6 +124,10 @@ def workbook(*sheets: list[list], shared_strings: bool = False) -> bytes:
 
     parts, tabs = {}, ""
     targets = f'<Relationship Id="strings" Type="{links}/sharedStrings" Target="sharedStrings.xml"/>'
+    targets += f'<Relationship Id="styles" Type="{links}/styles" Target="styles.xml"/>'
+    formats = '<numFmt numFmtId="164" formatCode="[Red]0.0"/><numFmt numFmtId="165" formatCode="yyyy-mm-dd hh:mm"/>'
+    styles = '<xf numFmtId="164"/><xf numFmtId="165"/>'
+    parts["xl/styles.xml"] = f"<styleSheet {main}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
     for tab, rows in enumerate(sheets):
         part = f"xl/worksheets/sheet{len(sheets) - tab}.xml"
         data = "".join(itertools.starmap(row, enumerate(rows, 1)))

@@ -55,10 +55,17 @@ def test_a_scan_ends_at_its_first_empty_page_or_gap(spark, landing):
     assert tuples(scans.extents) == [(1, "v", 2, True), (2, "v", 1, False)]
 
 
+def test_no_body_can_pose_as_a_well_formed_last_page(spark, landing):
+    # These bodies are damaged on purpose, for the test.
+    for site_id, rest in enumerate(['],"x":[1', '],"closed":true}', "]}", ",{}", ',{}],"x":[1', ","]):
+        landing.add("view_pages", site_id=site_id, view_name="v", body='{"data":[]}' + rest)
+    assert Scans.read(Landing(spark, landing.write()), VIEW_PAGING).broken().count() == 6
+
+
 def test_the_last_entry_wins_and_a_metric_hides_a_property(spark, landing):
     for resource_id in ("sampled", "unsampled", "unmeasured"):
         landing.properties(resource_id, [("name", "first"), ("name", "last"), ("cpu.use", "1")])
-    landing.stats("sampled", [("cpu.use", [2.0]), ("cpu.use", [7.5, 9.0])])
+    landing.stats("sampled", [("cpu.use", [2.0]), ("cpu.use", [7.5, "x"])])
     landing.stats("unsampled", {"cpu.use": []})
     replies = Landing(spark, landing.write()).table("resource_replies")
     wide = pivot_attributes(replies, ["name", "absent"], ["cpu.use"]).drop("run_date")
