@@ -6,7 +6,7 @@ class LoadError(Exception):
 
 
 class SchemaError(LoadError):
-    """An input lacks a required column, has it with another type, or has too many columns."""
+    """An input lacks a required column, or has it with another type."""
 
 
 class BrokenScanError(LoadError):

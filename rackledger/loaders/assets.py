@@ -15,11 +15,12 @@ from rackledger.functions.payloads import compact_json
 from rackledger.functions.text import host_from_text, short_version
 from rackledger.loaders.scan_check import checked_scans
 from rackledger.operators.columns import column, flatten_records
-from rackledger.scratch import materialize
+from rackledger.scratch import materialize_with
+from rackledger.session import small_table
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.writers import write_inferred
 from rackledger.sources.landing import Landing
-from rackledger.sources.open_records import cell_text, record_cells, stored_columns
+from rackledger.sources.open_records import OPEN_COLUMNS, OpenSchema, record_cells
 from rackledger.sources.scans import VIEW_PAGING, Scans
 
 HARDWARE_LIFE_YEARS = 5
@@ -97,19 +98,25 @@ HARDWARE = AssetView(
 VIEWS = {view.name: view for view in (APPLICATIONS, DATABASES, MIDDLEWARE, HARDWARE)}
 
 
-def database_assets(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def database_assets(
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, open_columns: int = OPEN_COLUMNS
+) -> DataFrame:
     """Load the databases, each with the major and minor part of its version."""
-    return load_view(Landing(spark, source), Warehouse(spark, target), DATABASES, strict)
+    return load_view(Landing(spark, source), Warehouse(spark, target), DATABASES, strict, open_columns)
 
 
-def middleware_assets(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def middleware_assets(
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, open_columns: int = OPEN_COLUMNS
+) -> DataFrame:
     """Load the middleware, with the short name of its host in place of the description that mentions it."""
-    return load_view(Landing(spark, source), Warehouse(spark, target), MIDDLEWARE, strict)
+    return load_view(Landing(spark, source), Warehouse(spark, target), MIDDLEWARE, strict, open_columns)
 
 
-def hardware_assets(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def hardware_assets(
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, open_columns: int = OPEN_COLUMNS
+) -> DataFrame:
     """Load the hardware, with installation dates read day first and an assumed expiry five years on."""
-    return load_view(Landing(spark, source), Warehouse(spark, target), HARDWARE, strict)
+    return load_view(Landing(spark, source), Warehouse(spark, target), HARDWARE, strict, open_columns)
 
 
 def application_assets(
@@ -118,22 +125,35 @@ def application_assets(
     target: str | None = None,
     strict: bool = False,
     view_name: str = APPLICATIONS.name,
+    open_columns: int = OPEN_COLUMNS,
 ) -> DataFrame:
     """Load the applications, or any other view by its name."""
-    view = VIEWS.get(view_name, AssetView(view_name, table=view_name))
-    return load_view(Landing(spark, source), Warehouse(spark, target), view, strict)
+    return load_view(Landing(spark, source), Warehouse(spark, target), view_named(view_name), strict, open_columns)
+
 
+def view_named(name: str) -> AssetView:
+    """The known view of this name, or else one that is stored under that name."""
+    return VIEWS.get(name, AssetView(name, table=name))
 
-def load_view(landing: Landing, warehouse: Warehouse, view: AssetView, strict: bool = False) -> DataFrame:
+
+def load_view(
+    landing: Landing, warehouse: Warehouse, view: AssetView, strict: bool = False, open_columns: int = OPEN_COLUMNS
+) -> DataFrame:
     """Replace a view's table with all fields of its records, unless there are no records.
 
-    Returns the known fields, or the stored rows for a view of which none are known.
+    The ``open_columns`` most filled fields get columns, and ``other_fields`` holds the rest. Returns the known fields,
+    or the stored rows for a view of which none are known.
     """
     scans = checked_scans(Scans.read(landing, VIEW_PAGING, view.name), warehouse, view.table, strict)
-    records = materialize(scans.records().withColumn("cells", record_cells("record")))
-    values = stored_columns(records, RECORD_ORDER) | _derived(view, cell_text)
-    rows = records.select(*(value.alias(name) for name, value in values.items()), "site_id")
-    if not records.isEmpty():
+    records, count = materialize_with(scans.records().withColumn("cells", record_cells("record")), F.count("*"))
+    schema = OpenSchema.of(records, RECORD_ORDER, open_columns)
+    finding = f"{view.table}_integers_stored_as_text"
+    if schema.overflowing() or warehouse.finding(finding).exists():
+        warehouse.report(finding, small_table(landing.spark, zip(schema.overflowing()), "column_name string"))
+    derived = _derived(view, _cell_text)
+    rows = records.select("cells", *(value.alias(name) for name, value in derived.items()), "site_id")
+    rows = schema.spread(rows, replaced=derived)
+    if count:
         rows = write_inferred(warehouse.table(view.table), rows)
     return known_fields(records, view) if view.known_fields else rows
 
@@ -154,3 +174,7 @@ def asset_rows(landing: Landing, view: AssetView) -> DataFrame:
 
 def _derived(view: AssetView, text_of: Callable[[str], Column]) -> dict[str, Column]:
     return {derived.name: derived.compute(text_of(derived.field)) for derived in view.derived}
+
+
+def _cell_text(column_name: str) -> Column:
+    return F.get("cells.text", F.array_position("cells.column_name", column_name).cast("int") - 1)

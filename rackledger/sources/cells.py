@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.dates import parse_time
 from rackledger.functions.numbers import to_double, to_integer
-from rackledger.operators.columns import collect_schema, dedupe_columns
+from rackledger.sources.open_records import OPEN_COLUMNS, OpenSchema
+
+# The columns in which a record holds its row as it was read. Only workbooks have the last.
+RAW_COLUMNS = ("header", "cells", "kinds")
+
+_WHOLE = r"\A-?(?:0|[1-9][0-9]*+)"
 
 # The texts that stand for a missing cell in exports and workbooks, besides the empty one.
 MISSING_MARKERS = (
@@ -82,16 +87,41 @@ def absent_names(required: Iterable[str]) -> Column:
     return F.array_join(F.array_except(F.lit(sorted(required)).cast("array<string>"), "header"), ",")
 
 
-def header_names(records: DataFrame) -> list[str]:
-    """All header names of these records, ordered by their earliest place in a header."""
-    places = records.select("header").distinct().select(F.posexplode("header").alias("place", "name"))
-    names = places.where("name != ''").groupBy("name").agg(F.min("place").alias("place"))
-    return [row.name for row in sorted(collect_schema(names), key=lambda row: (row.place, row.name))]
-
-
-def with_other_cells(records: DataFrame, layout: Mapping[str, Cell]) -> DataFrame:
-    """Replace ``header`` and ``cells`` with a text column for every header name that ``layout`` lacks."""
-    known = {source.header_name for source in layout.values()}
-    others = [cell(name).alias(name) for name in header_names(records) if name not in known]
-    kept = [name for name in records.columns if name not in ("header", "cells")]
-    return dedupe_columns(records.select(*kept, *others))
+def with_other_cells(
+    records: DataFrame,
+    layout: Mapping[str, Cell],
+    describe: Callable[[Column, Column], tuple[Column, Column]],
+    required: Iterable[str] = (),
+    open_columns: int = OPEN_COLUMNS,
+) -> DataFrame:
+    """Replace ``header`` and ``cells`` with the open schema of the cells that ``layout`` doesn't read.
+
+    ``describe`` gives the kind and the text to store for a cell's text and place. The header of a file that lacks one
+    of the ``required`` names is likely to be a record. Its cells are kept, but it adds no columns.
+    """
+    known = ["", *(source.header_name for source in layout.values())]
+
+    def named(name: Column, place: Column) -> Column:
+        text = F.get("cells", place)
+        kind, stored = describe(text, place)
+        fields = {"column_name": name, "kind": F.when(text.isNull(), "null").otherwise(kind), "text": stored}
+        return F.when(~name.isin(known), F.struct(*(value.alias(field) for field, value in fields.items())))
+
+    kept = [name for name in records.columns if name not in RAW_COLUMNS]
+    others = records.select(*kept, "header", F.array_compact(F.transform("header", named)).alias("cells"))
+    return OpenSchema.of(others.where(absent_names(required) == ""), width=open_columns).spread(others.drop("header"))
+
+
+def as_text(text: Column, place: Column) -> tuple[Column, Column]:
+    """Describe every cell as text."""
+    return F.lit("text"), text
+
+
+def by_spelling(text: Column, place: Column) -> tuple[Column, Column]:
+    """Describe a cell by what it looks like. A number with a leading zero is a code, and stays text."""
+    kind = (
+        F.when(text.rlike(rf"{_WHOLE}\z"), "integer")
+        .when(text.rlike(rf"{_WHOLE}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{{1,2}})?\z"), "decimal")
+        .when(text.rlike(r"(?i)\A(?:true|false)\z"), "boolean")
+    )
+    return kind.otherwise("text"), text

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rackledger.errors import SchemaError
 from rackledger.scratch import materialize
-from rackledger.sources.cells import Cell, header_names, number_cell, read_cells
+from rackledger.sources.cells import Cell, number_cell, read_cells
 from rackledger.sources.workbooks import unpack_workbooks, unreadable_workbooks, workbook_records
 
 # The columns of the two master tables, under their header names in the hand-kept sheets.
@@ -57,6 +57,7 @@ def master_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
     if damaged := unreadable_workbooks(books).first():
         raise SchemaError(f"{damaged.file_name} is no workbook: {damaged.problem}")
     required = {source.header_name for source in MASTER_CELLS[name].values()}
-    if absent := sorted(required - set(header_names(books))):
+    found = books.select(F.explode("header").alias("name")).where(F.col("name").isin(required))
+    if absent := sorted(required.difference(found.agg(F.collect_set("name")).first()[0])):
         raise SchemaError(f"the sheet for {name} lacks {', '.join(absent)}")
     return workbook_records(books).select(*read_cells(MASTER_CELLS[name]))

@@ -1,34 +1,46 @@
-"""JSON records whose schema isn't known beforehand.
+"""Records whose schema isn't known beforehand, as arrays of cells: a ``column_name``, a ``kind`` and a ``text`` each.
 
-Spark's own inference sorts fields by name and fails on names that differ only by case, and no built-in
-function descends to an unknown depth. So a small Arrow function lists each record's cells, and Spark
-derives the schema from them.
+Spark's own inference sorts fields by name and fails on names that differ only by case, so the schema is derived
+from the cells. However many names there are, no cell is lost and a bounded number of names is collected.
 """
 
-import json
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from itertools import chain, count
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StringType, StructField, StructType
 
-from rackledger.operators.columns import collect_schema
+from rackledger.functions.arrays import last_by_name, let
+from rackledger.functions.payloads import compact_json
+from rackledger.operators.columns import quoted
+from rackledger.operators.rows import with_decoded
 
-_CELLS = pa.list_(pa.struct({"column_name": pa.string(), "kind": pa.string(), "text": pa.string()}))
-_KINDS = {str: "text", int: "integer", float: "decimal", bool: "boolean", list: "array", type(None): "null"}
+# How many names of an open schema get a column of their own, and the column that keeps the cells of all others.
+OPEN_COLUMNS = 1000
+OTHER_FIELDS = "other_fields"
+
+_STRING_REST = r'((?:[^"\\]++|\\.)*+")'
 
 
 def record_cells(record: Column | str) -> Column:
     """Every field of a JSON object that is no object itself, at any depth and in the order of the text.
 
-    A cell has a dotted ``column_name``, a ``kind`` and its value as ``text``. Arrays stay whole.
+    Names are dotted and arrays stay whole. Anything but a well-formed object has no cells.
     """
+    # Parsed as text, "1" and 1 look alike. So every string first gets a quote that survives the parser.
+    marked = F.regexp_replace(record, f'"{_STRING_REST}', r'"\\"$1')
 
-    def list_cells(records: pa.Array) -> pa.Array:
-        return pa.array([list(_cells(_fields(text))) for text in records.to_pylist()], _CELLS)
+    def descend(state: Column, _: Column) -> Column:
+        opened = F.transform(state["fields"], lambda field: F.coalesce(_children(field), F.array(field)))
+        return F.when(state["is_flat"], state).otherwise(_with_flatness(F.flatten(opened)))
 
-    return F.arrow_udf(list_cells, from_arrow_type(_CELLS))(record)
+    # No field lies deeper than the text has braces. A step after the last object costs nothing.
+    steps = F.regexp_extract_all(record, F.lit(r"\{"), 0)
+    flat = F.aggregate(steps, _with_flatness(_fields(marked, F.lit(""))), descend)["fields"]
+    return F.transform(F.coalesce(flat, F.array()), _cell)
 
 
 def infer_columns(records: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,50 +64,97 @@ def infer_columns(records: DataFrame, groups: Sequence[str], order: Sequence[str
         CASE WHEN kinds = array('integer') THEN 'bigint'
              WHEN array_remove(kinds, 'integer') = array('decimal') THEN 'double'
              WHEN kinds = array('boolean') THEN 'boolean'
+             WHEN kinds = array('time') THEN 'timestamp_ntz'
              ELSE 'string' END"""
-    twins = Window.partitionBy(*groups, F.lower("column_name")).orderBy("first_met")
+    twins = Window.partitionBy(*groups, F.lower("column_name")).orderBy("first_met", "column_name")
     decided = {"stored_type": F.expr(stored_type), "kept": F.row_number().over(twins) == 1}
     return columns.withColumns(decided).drop("kinds")
 
 
-def stored_columns(records: DataFrame, order: Sequence[str]) -> dict[str, Column]:
-    """The typed value of every kept column of these records: top-level ones first, as they were met."""
-    columns = collect_schema(infer_columns(records, [], order).where("kept"))
-    columns.sort(key=lambda found: ("." in found.column_name, found.first_met))
-    values = {}
-    for found in columns:
-        stored_type = "string" if found.overflows and found.stored_type == "bigint" else found.stored_type
-        values[found.column_name] = cell_text(found.column_name).cast(stored_type)
-    return values
+@dataclass(frozen=True)
+class OpenSchema:
+    """The rows of :func:`infer_columns` that get a column of their own: top-level ones first, as they were met."""
+
+    columns: list[Row]
+
+    @classmethod
+    def of(cls, records: DataFrame, order: Sequence[str] = (), width: int = OPEN_COLUMNS) -> "OpenSchema":
+        """The ``width`` most filled columns among all ``cells``."""
+        kept = infer_columns(records, [], order).where("kept AND column_name != ''")
+        fullest = kept.orderBy(F.desc("filled_values"), "first_met", "column_name").limit(width).collect()
+        return cls(sorted(fullest, key=lambda found: ("." in found.column_name, found.first_met, found.column_name)))
+
+    def overflowing(self) -> list[str]:
+        """The columns of integers that are stored as text, because one of them needs more than 64 bits."""
+        return [found.column_name for found in self.columns if found.overflows and found.stored_type == "bigint"]
+
+    def spread(self, records: DataFrame, replaced: Collection[str] = ()) -> DataFrame:
+        """Turn the column ``cells`` into the typed columns, and a map :data:`OTHER_FIELDS` of any further cells.
+
+        The table's other columns stay. Those named in ``replaced`` take the place of the field of exactly their name.
+        Any other field whose name is taken gets a number after it.
+        """
+        names, overflowing = [found.column_name for found in self.columns], set(self.overflowing())
+        taken = {name.lower() for name in (*records.columns, OTHER_FIELDS) if name != "cells"}
+        in_use = taken | {name.lower() for name in names}
 
+        def typed(found: Row) -> str:
+            name = found.column_name
+            if name in replaced:
+                return quoted(name)
+            numbered = (f"{name}_{number}" for number in count(2))
+            alias = next(free for free in numbered if free.lower() not in in_use) if name.lower() in taken else name
+            stored_type = "string" if name in overflowing else found.stored_type
+            return f"CAST(cells.own.{quoted(name)} AS {stored_type}) AS {quoted(alias)}"
 
-def cell_text(column_name: str) -> Column:
-    """The text of one of the record's ``cells``, by exact name."""
-    return F.get("cells.text", F.array_position("cells.column_name", column_name).cast("int") - 1)
+        def split(texts: Column) -> Column:
+            # One pass of the parser finds all columns, where a lookup per column would search the cells each time.
+            fields = StructType([StructField(name, StringType()) for name in names or [""]])
+            own = F.from_json(F.to_json(texts), fields, {"columnNameOfCorruptRecord": uuid.uuid4().hex})
+            other = F.map_filter(texts, lambda name, text: text.isNotNull() & ~name.isin(names))
+            return F.struct(own.alias("own"), other.alias("other"))
 
+        entries = F.col("cells").cast("array<struct<name string, kind string, text string>>")
+        texts = let(last_by_name(entries), lambda cells: F.map_from_arrays(cells["name"], cells["text"]))
+        opened = [*map(typed, self.columns), f"if(size(cells.other) > 0, cells.other, NULL) AS {OTHER_FIELDS}"]
+        staying = [name for name in records.columns if name not in replaced or name not in names]
+        selected = chain.from_iterable(opened if name == "cells" else [quoted(name)] for name in staying)
+        return with_decoded(records, "cells", let(texts, split)).selectExpr(*selected)
 
-def _fields(record: str | None) -> dict:
-    """The fields of a record. A list element that is no object has none."""
-    try:
-        return json.loads(record) if record and record.startswith("{") else {}
-    except json.JSONDecodeError:
-        return {}
 
+def _fields(marked_object: Column, prefix: Column) -> Column:
+    def named(entry: Column) -> Column:
+        return F.struct(F.concat(prefix, _unmarked(entry["key"])).alias("name"), entry["value"].alias("value"))
 
-def _cells(fields: dict, prefix: str = "") -> Iterator[tuple[bytes, str, bytes | None]]:
-    for name, value in fields.items():
-        if isinstance(value, dict):
-            yield from _cells(value, f"{prefix}{name}.")
-        else:
-            yield _utf8(prefix + name), _KINDS[type(value)], None if value is None else _utf8(_text(value))
+    return last_by_name(F.transform(F.map_entries(F.from_json(marked_object, "map<string, string>")), named))
 
 
-def _text(value: str | float | list) -> str:
-    if isinstance(value, list):
-        return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-    return value if isinstance(value, str) else repr(value).lower()
+def _children(field: Column) -> Column:
+    return F.when(field["value"].startswith("{"), _fields(field["value"], F.concat(field["name"], F.lit("."))))
+
+
+def _with_flatness(fields: Column) -> Column:
+    def state(found: Column) -> Column:
+        has_object = F.exists(found["value"], lambda value: value.startswith("{")).eqNullSafe(True)
+        return F.struct(found.alias("fields"), (~has_object).alias("is_flat"))
+
+    return let(fields, state)
+
+
+def _cell(field: Column) -> Column:
+    value = field["value"]
+    kind = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith('"'), "text")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike("[.eE]"), "decimal")
+        .otherwise("integer")
+    )
+    array = let(F.regexp_replace(value, rf'"\\"{_STRING_REST}', '"$1'), compact_json)
+    text = F.when(value.startswith('"'), _unmarked(value)).when(value.startswith("["), array).otherwise(value)
+    return F.struct(field["name"].alias("column_name"), kind.alias("kind"), text.alias("text"))
 
 
-def _utf8(text: str) -> bytes:
-    # JSON can escape half of a surrogate pair, which UTF-8 can't hold.
-    return text.encode(errors="replace")
+def _unmarked(string: Column) -> Column:
+    return F.substr(string, F.lit(2))

@@ -6,6 +6,7 @@ types and missing values are then handled by the same column expressions as for
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -18,11 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rackledger.functions.dates import parse_date, spreadsheet_date
+from rackledger.functions.dates import SECONDS_PER_DAY, parse_date, spreadsheet_date
 from rackledger.functions.numbers import to_double
 from rackledger.sources.cells import blank_missing, cell, cell_position
 
-TEXT, NUMBER, BOOLEAN = "t", "n", "b"
+# The kinds of cells. A time is a number of days that is formatted as a date or time.
+TEXT, NUMBER, TIME, BOOLEAN = "t", "n", "d", "b"
+
+# The ids of the built-in formats that show a date, and the parts of a format's code that are no placeholders.
+_DATE_FORMATS = ("14", "15", "16", "17", "22")
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 
 _SHEET_COLUMNS = 16_384
 _ROWS_PER_BATCH = 10_000
@@ -95,11 +101,25 @@ def boolean_cell(name: str) -> Column:
 def date_cell(name: str) -> Column:
     """The date in a numeric cell or in text of the form 2025-03-10, otherwise null."""
     text = cell(name)
-    return F.when(_has_kind(name, NUMBER), spreadsheet_date(to_double(text))).otherwise(parse_date(text))
+    return F.when(_has_kind(name, NUMBER, TIME), spreadsheet_date(to_double(text))).otherwise(parse_date(text))
+
+
+def by_cell_type(text: Column, place: Column) -> tuple[Column, Column]:
+    """The kind and text with which an open schema stores the record's cell at ``place``. Times are whole seconds."""
+    letter, days = F.substr("kinds", place + 1, F.lit(1)), text.try_cast("double")
+    since_midnight = F.make_dt_interval(secs=F.round((days - F.floor(days)) * SECONDS_PER_DAY))
+    moment = F.when(letter == TIME, spreadsheet_date(days).cast("timestamp_ntz") + since_midnight).cast("string")
+    kind = (
+        F.when(letter == TEXT, "text")
+        .when(letter == BOOLEAN, "boolean")
+        .when(moment.isNotNull(), "time")
+        .when(text.contains("."), "decimal")
+    )
+    return kind.otherwise("integer"), F.coalesce(moment, text)
 
 
-def _has_kind(name: str, kind: str) -> Column:
-    return F.get(F.split("kinds", ""), cell_position(name)) == kind
+def _has_kind(name: str, *kinds: str) -> Column:
+    return F.get(F.split("kinds", ""), cell_position(name)).isin(*kinds)
 
 
 def _book_rows(book: dict, all_sheets: bool) -> Iterator[dict]:
@@ -118,12 +138,14 @@ def _book_rows(book: dict, all_sheets: bool) -> Iterator[dict]:
 
 def _read_sheets(content: bytes, all_sheets: bool) -> list[list[_Row]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        parts, shared = {}, []
+        parts, shared, dated = {}, [], set()
         for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
             part = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
             parts[link.attrib["Id"]] = part
             if link.attrib["Type"].endswith("/sharedStrings"):
                 shared = [_rich_text(item) for item in _elements(archive, part, "si")]
+            elif link.attrib["Type"].endswith("/styles") and part in archive.namelist():
+                dated = _date_styles(archive, part)
         tabs = [
             archive.getinfo(parts[link_id])
             for tab in _elements(archive, "xl/workbook.xml", "sheet")
@@ -131,11 +153,20 @@ def _read_sheets(content: bytes, all_sheets: bool) -> list[list[_Row]]:
             if attribute.endswith("}id")
         ]
         return [
-            [row for element in _elements(archive, tab, "row") if (row := _read_row(element, shared))]
+            [row for element in _elements(archive, tab, "row") if (row := _read_row(element, shared, dated))]
             for tab in (tabs if all_sheets else tabs[:1])
         ]
 
 
+def _date_styles(archive: zipfile.ZipFile, part: str) -> set[str]:
+    """The numbers of the cell styles that show a date."""
+    codes = {form.get("numFmtId"): form.get("formatCode", "") for form in _elements(archive, part, "numFmt")}
+    custom = (number for number, code in codes.items() if re.search("[dDyY]", _FORMAT_LITERALS.sub("", code)))
+    formats = {*_DATE_FORMATS, *custom}
+    styles = [style.get("numFmtId") for listed in _elements(archive, part, "cellXfs") for style in listed]
+    return {str(number) for number, style in enumerate(styles) if style in formats}
+
+
 def _elements(archive: zipfile.ZipFile, part: str | zipfile.ZipInfo, tag: str) -> Iterator[Element]:
     with archive.open(part) as stream:
         for _, element in iterparse(stream):
@@ -144,13 +175,13 @@ def _elements(archive: zipfile.ZipFile, part: str | zipfile.ZipInfo, tag: str) -
                 element.clear()
 
 
-def _read_row(row: Element, shared: list[str]) -> _Row | None:
+def _read_row(row: Element, shared: list[str], dated: set[str]) -> _Row | None:
     namespace, cells, kinds = row.tag.removesuffix("row"), [], ""
     for element in row.findall(namespace + "c"):
         skipped = _column_number(element.get("r", "")) - 1 - len(cells)
         text, kind = _read_cell(element, namespace, shared)
         cells += [None] * skipped + [text]
-        kinds += TEXT * skipped + kind
+        kinds += TEXT * skipped + (TIME if kind == NUMBER and element.get("s") in dated else kind)
     return (cells, kinds) if any(text is not None for text in cells) else None
 
 

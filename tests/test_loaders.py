@@ -1,13 +1,15 @@
 """What the loaders store and report, beyond the rows that they return."""
 
+import json
 from datetime import date, datetime
 
 import pytest
 
 from rackledger.audits.declared import declared_load_rejects
 from rackledger.audits.fetches import paged_scan_audit, resource_fetch_outcomes
+from rackledger.audits.views import view_cells
 from rackledger.errors import BrokenScanError, UnknownUnitError
-from rackledger.loaders.assets import application_assets, hardware_assets
+from rackledger.loaders.assets import application_assets, database_assets, hardware_assets
 from rackledger.loaders.backups import backup_clients, backup_jobs
 from rackledger.loaders.books import storage_analysis
 from rackledger.loaders.inventory import latest_run_date, vm_inventory
@@ -83,13 +85,37 @@ def test_a_view_is_stored_with_every_field_typed(spark, landing, target, warehou
         ("On", "boolean"),
         ("Count", "bigint"),
         ("Owner.Team", "string"),
+        ("other_fields", "string"),
         ("Assumed HW Expiration Date", "timestamp_ntz"),
         ("site_id", "bigint"),
     ]
     assert tuples(stored)[2:] == [
-        (None, 2.5, str(2**70), None, '[1,"é"]', True, 2**40, None, None, 1),
-        ("a", 1.0, "1", datetime(2020, 2, 29), None, None, None, "ops", datetime(2025, 2, 28), 1),
+        (None, 2.5, str(2**70), None, '[1,"é"]', True, 2**40, None, '{"NAME":"twin"}', None, 1),
+        ("a", 1.0, "1", datetime(2020, 2, 29), None, None, None, "ops", None, datetime(2025, 2, 28), 1),
     ]
+    assert tuples(warehouse.finding("hardware_assets_integers_stored_as_text").read()) == [("Serial",)]
+
+
+def test_a_view_with_endless_field_names_loses_no_cell(spark, landing, target, warehouse):
+    assets = [{"Asset_ID": number, "Site_ID": "own", "Labels": {f"key{number}": number}} for number in range(4200)]
+    landing.view("view_database_assets", assets)
+    assert database_assets(spark, landing.write(), target, open_columns=50).count() == len(assets)
+    stored = records(warehouse.table("database_assets").read())
+    assert len(stored) == len(assets)
+    for row in stored:
+        number, others = row.pop("Asset_ID"), json.loads(row.pop("other_fields") or "{}")
+        cells = {name: str(value) for name, value in row.items() if value is not None} | others
+        assert cells == {"site_id": "1", "Site_ID_2": "own", f"Labels.key{number}": str(number)}
+
+
+def test_records_are_flattened_to_any_depth(spark, landing):
+    record = {"text": '{"a": "1"}', "number": "1", "list": ['"', {"b": "\\"}], "empty": {}}
+    for _ in range(200):
+        record = {"in": record}
+    landing.view("view_deep", [record])
+    cells = view_cells(spark, landing.write()).select("column_name", "value_kind", "value_text")
+    expected = [("list", "array", r'["\"",{"b":"\\"}]'), ("number", "text", "1"), ("text", "text", '{"a": "1"}')]
+    assert tuples(cells) == [("in." * 200 + name, *rest) for name, *rest in expected]
 
 
 def test_any_view_loads_by_name_and_an_empty_one_keeps_its_table(spark, landing, target, warehouse):
@@ -97,7 +123,8 @@ def test_any_view_loads_by_name_and_an_empty_one_keeps_its_table(spark, landing,
     loaded = application_assets(spark, landing.write(), target, view_name="view_licences")
     landing.view("view_licences", [])
     assert application_assets(spark, landing.write(), target, view_name="view_licences").isEmpty()
-    assert records(warehouse.table("view_licences").read()) == records(loaded) == [{"Seats": 5, "site_id": 1}]
+    stored = records(warehouse.table("view_licences").read())
+    assert stored == records(loaded) == [{"Seats": 5, "other_fields": None, "site_id": 1}]
 
 
 def test_backup_jobs_are_stored_per_list_that_has_a_report(spark, odd_estate, target, warehouse):
@@ -106,21 +133,41 @@ def test_backup_jobs_are_stored_per_list_that_has_a_report(spark, odd_estate, ta
     for name in ("agent", "image"):
         stored = warehouse.table(f"backup_jobs_{name}").read()
         assert tuples(stored.select(jobs.columns)) == tuples(jobs.where(jobs.server_list == name)) != []
-    assert tuples(warehouse.table("backup_jobs_agent").read().select("Files")) == [(None,), ("7",), ("7",)]
+    assert tuples(warehouse.table("backup_jobs_agent").read().select("Files")) == [(None,), (7,), (7,)]
     assert warehouse.table("backup_jobs_other/list").row_count() == 3
     missing = warehouse.finding("backup_jobs_missing_servers").read().where("server_list = 'agent'")
     assert tuples(missing.select("server_name")) == [("BK3",), ("bk4",), ("bk5",)]
 
 
 def test_client_exports_without_clients_are_reported(spark, landing, target, warehouse):
-    landing.export("clients", "Client;Zone\nh1.corp.example;dmz\nClient;Zone")
+    landing.export("clients", "Client;Zone;Client_Name\nh1.corp.example;dmz;own\nClient;Zone;Client_Name")
     landing.export("clients", "Host\nh2", file_name="renamed.csv")
     backup_clients(spark, landing.write(), target)
-    stored = warehouse.table("backup_clients").read().select("client_name", "Zone", "Host")
-    assert tuples(stored) == [(None, None, "h2"), ("h1", "dmz", None)]
+    stored = warehouse.table("backup_clients").read().select("client_name", "Zone", "Client_Name_2", "other_fields")
+    assert tuples(stored) == [(None, None, None, '{"Host":"h2"}'), ("h1", "dmz", "own", None)]
     assert tuples(warehouse.finding("backup_clients_unusable_files").read().select("file_name")) == [("renamed.csv",)]
 
 
+def test_any_number_of_exports_without_a_header_line_adds_no_column(spark, landing, target, warehouse):
+    landing.export("clients", "Client\nh1")
+    for number in range(1400):
+        landing.export("clients", f"a{number};b{number};c{number}\nx;y;z")
+    returned = backup_clients(spark, landing.write(), target)
+    stored = warehouse.table("backup_clients").read()
+    assert stored.columns == [*returned.columns, "other_fields"] and returned.count() == 1401
+    assert sum(len(json.loads(row["other_fields"] or "{}")) for row in records(stored)) == 3 * 1400
+    assert warehouse.finding("backup_clients_unusable_files").row_count() == 1400
+
+
+def test_further_workbook_columns_keep_their_types(spark, landing, target, warehouse):
+    values = {"Disks": 12, "Load": 0.5, "Leased": True, "Bought": datetime(2025, 3, 9, 2, 30), "Code": "007"}
+    landing.add("storage_books", file_bytes=workbook([list(values), list(values.values())]))
+    storage_analysis(spark, landing.write(), target)
+    stored = warehouse.table("storage_analysis").read().select(*values)
+    assert [data_type for _, data_type in stored.dtypes] == ["bigint", "double", "boolean", "timestamp_ntz", "string"]
+    assert records(stored) == [values]
+
+
 def test_unreadable_share_sizes_are_reported_and_a_unit_stops_a_strict_load(spark, landing, target, warehouse):
     landing.export("nas", NAS_HEADER.replace("Clients,Cluster", "Hosts") + "/a,lots,T,,")
     nas_report(spark, landing.write(), target, strict=True)
