@@ -1,14 +1,14 @@
 """Following parent links of any length, in a table with one row per ``node``.
 
 Every pass lets a node skip to where its current target has got to, so a chain of n links takes about
-log2(n) passes, and no pass has more rows than there are nodes.
+log2(n) passes, and a pass writes only the walks that were still under way.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.operators.joins import attach
-from rackledger.scratch import materialize
+from rackledger.scratch import materialize, materialize_with, release
 
 
 def follow_chains(nodes: DataFrame, measure_loops: bool = False) -> DataFrame:
@@ -38,32 +38,34 @@ def count_descendants(forest: DataFrame) -> DataFrame:
     while not (senders := counts.where("ancestor IS NOT NULL")).isEmpty():
         received = senders.groupBy(F.col("ancestor").alias("node")).agg(F.sum("below").alias("received"))
         ancestors = senders.selectExpr("node AS ancestor", "ancestor AS further")
-        counts = materialize(
-            attach(counts.join(received, "node", "left"), ancestors, "ancestor").selectExpr(
-                "node", "further AS ancestor", "below + zeroifnull(received) AS below"
-            )
+        doubled = attach(counts.join(received, "node", "left"), ancestors, "ancestor").selectExpr(
+            "node", "further AS ancestor", "below + zeroifnull(received) AS below"
         )
+        outdated, counts = counts, materialize(doubled)
+        release(outdated)
     return counts.selectExpr("node", "below - 1 AS descendants")
 
 
 def _skip_to_ends(nodes: DataFrame) -> DataFrame:
     """Each node's walk, whose ``next`` node is null unless the walk never ends."""
     walks = nodes.selectExpr("node", "label AS last_label", "parent AS next", "1L AS length", "weight")
-    under_way, before = walks.where("next IS NOT NULL").count(), None
+    ended, moving = walks.where("next IS NULL"), walks.where("next IS NOT NULL")
+    under_way, before = moving.count(), None
     # While any chain with an end is under way, each pass finishes the shortest of them.
     while under_way and under_way != before:
-        ahead = walks.select(F.col("node").alias("next"), F.struct(*walks.columns).alias("ahead"))
+        ahead = ended.unionByName(moving).select(F.col("node").alias("next"), F.struct(*walks.columns).alias("ahead"))
         # A walk that circles doubles its weight in every pass. That figure is never used and may overflow.
-        advanced = attach(walks.where("next IS NOT NULL"), ahead, "next").selectExpr(
+        advanced = attach(moving, ahead, "next").selectExpr(
             "node",
             "if(ahead IS NULL, last_label, ahead.last_label) AS last_label",
             "ahead.next",
             "length + zeroifnull(ahead.length) AS length",
             "if(ahead IS NULL, weight, try_add(weight, ahead.weight)) AS weight",
         )
-        walks = materialize(walks.where("next IS NULL").unionByName(advanced))
-        under_way, before = walks.where("next IS NOT NULL").count(), under_way
-    return walks
+        before = under_way
+        advanced, under_way = materialize_with(advanced, F.count("next"))
+        ended, moving = ended.unionByName(advanced.where("next IS NULL")), advanced.where("next IS NOT NULL")
+    return ended.unionByName(moving)
 
 
 def _measure_loops(looping: DataFrame) -> DataFrame:

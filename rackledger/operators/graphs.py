@@ -1,31 +1,39 @@
 """Reachability, connected groups and PageRank over a table of distinct edges ``(src, dst)``.
 
-Each is a loop of joins and aggregates that runs until the answer is final. Every pass is written to the
-shared scratch folder, so plans stay short and a lost executor costs one pass at most.
+Each is a loop of joins and aggregates that runs until the answer is final. Its progress is written to the shared
+scratch folder, so plans stay short and a lost executor costs a few passes at most. Outdated passes are released.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.operators.joins import attach
-from rackledger.scratch import materialize, materialize_all
+from rackledger.operators.joins import ROWS_PER_SALT, attach, multiplying_join
+from rackledger.scratch import materialize, materialize_all, materialize_with, release
 
-# PageRank squares its transition matrix only while that multiplies no more pairs than this per edge.
-SQUARING_PAIRS_PER_EDGE = 16
+# A pass takes more than one hop at once only while that multiplies no more pairs than this per edge or known path.
+PAIRS_PER_ROW = 16
+PASSES_PER_CHECKPOINT = 6
+
+_EDGES_PER_PARTITION = 1_000_000
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """One row per ``src`` and other node ``dst`` that it reaches, with the fewest ``hops`` between them.
 
-    A pass extends the paths of the greatest known length by all known paths, which doubles that length
-    (Ioannidis, "On the computation of the transitive closure of relational operators", 1986).
+    A pass extends the paths of the greatest known length, and writes only the pairs that are new. Extending them by
+    all known paths doubles that length (Ioannidis, "On the computation of the transitive closure of relational
+    operators", 1986), but is cubic work in a dense group. There a pass uses only shorter ones, down to single edges.
     """
-    paths, longest = materialize(edges.where("src != dst").selectExpr("src", "dst", "1 AS hops")), 1
-    while not (frontier := paths.where(F.col("hops") == longest)).isEmpty():
-        onward = paths.selectExpr("src AS via", "dst", f"hops + {longest} AS hops")
-        longer = frontier.selectExpr("src", "dst AS via").join(onward, "via").drop("via").where("src != dst")
-        paths = materialize(paths.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops")))
-        longest *= 2
+    paths, known = materialize_with(edges.where("src != dst").selectExpr("src", "dst", "1 AS hops"), F.count("*"))
+    newest, longest, reached = paths, 1, 1
+    while longest == reached:
+        frontier = newest.where(F.col("hops") == longest).selectExpr("src", "dst AS via")
+        stride = _affordable_stride(frontier, paths, longest, PAIRS_PER_ROW * known)
+        onward = paths.where(F.col("hops") <= stride).selectExpr("src AS via", "dst", f"hops + {longest} AS hops")
+        longer = multiplying_join(frontier, onward, ["via"]).where("src != dst")
+        fresh = longer.groupBy("src", "dst").agg(F.min("hops").alias("hops")).join(paths, ["src", "dst"], "left_anti")
+        newest, added, reached = materialize_with(fresh, F.count("*"), F.max("hops"))
+        paths, known, longest = paths.unionByName(newest), known + added, longest + stride
     return paths
 
 
@@ -38,7 +46,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     downward = edges.where("src != dst").selectExpr("greatest(src, dst) AS node", "least(src, dst) AS lower")
     links = materialize(downward.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        outdated, links = links, materialize(_small_star(_large_star(links)))
+        release(outdated)
     return links.selectExpr("node", "lower AS group_id")
 
 
@@ -48,25 +57,75 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     A node without edges passes its score to all nodes. That only scales the solution, so the scores are
     the normalised series 1 + M1 + MM1 + ..., where M is the damped transition matrix. A pass adds as many
     terms as the matrix in use spans. Squaring the matrix doubles that span, and is done for as long as it
-    stays sparse, which saves most of the hundred or so passes of a plain power iteration.
+    stays sparse, which saves most of the hundred or so passes of a plain power iteration. After that the matrix is
+    partitioned once and cached, and only the scores move.
     """
     shares = edges.groupBy("src").agg((F.lit(damping) / F.count("*")).alias("share"))
-    matrix = materialize(attach(edges, shares, "src"))
-    budget = SQUARING_PAIRS_PER_EDGE * matrix.count()
-    sums = nodes.selectExpr("node", "1D AS mass", "1D AS newest")
-    squaring = True
-    while True:
-        squaring = squaring and _pairs_to_square(matrix) <= budget
-        if squaring:
-            sums, matrix = materialize_all(_add_terms(sums, matrix), _squared(matrix))
-        else:
-            sums = materialize(_add_terms(sums, matrix))
-        # If no entry of a term exceeds the tolerance, no node's later terms exceed that share of its sum.
-        largest_gain, whole = sums.agg(F.max("newest"), F.sum("mass")).first()
-        if not largest_gain or largest_gain <= tolerance:
-            return sums.select("node", (F.col("mass") / whole).alias("score"))
-        if squaring:
-            sums = sums.withColumn("newest", F.col("mass"))
+    matrix, entries = materialize_with(attach(edges, shares, "src"), F.count("*"))
+    sums, largest_gain, whole = nodes.selectExpr("node", "1D AS mass"), 1, None
+    # If no entry of a term exceeds the tolerance, no node's later terms exceed that share of its sum.
+    while largest_gain > tolerance and _pairs_to_square(matrix) <= PAIRS_PER_ROW * entries:
+        outdated = sums, matrix
+        sums, matrix = materialize_all(_add_terms(sums.withColumn("newest", F.col("mass")), matrix), _squared(matrix))
+        largest_gain, whole = sums.agg(F.zeroifnull(F.max("newest")), F.sum("mass")).first()
+        release(*outdated)
+    if largest_gain > tolerance:
+        sums, whole = _iterate(sums.withColumn("newest", F.col("mass")), matrix, tolerance)
+    release(matrix)
+    return sums.select("node", (F.col("mass") / whole).alias("score"))
+
+
+def _affordable_stride(frontier: DataFrame, paths: DataFrame, longest: int, budget: int) -> int:
+    """The greatest length of paths, a power of two or ``longest``, that extend the frontier within the budget."""
+    if longest == 1:
+        return 1
+    leaving = paths.groupBy(F.col("src").alias("via"), F.expr("length(bin(hops - 1)) * int(hops > 1) AS power")).count()
+    arriving = frontier.groupBy("via").agg(F.count("*").cast("double").alias("arriving"))
+    by_power = leaving.join(arriving, "via").groupBy("power").agg(F.expr("sum(count * arriving)"))
+    stride = 1
+    for power, pairs in sorted(by_power.collect()):
+        budget -= pairs
+        if budget >= 0:
+            stride = min(2**power, longest)
+    return stride
+
+
+def _iterate(sums: DataFrame, matrix: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """Add terms with one matrix until they vanish. A hub's edges are cut into salted lists, which spread over tasks."""
+    salts = matrix.groupBy(F.col("src").alias("node")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    salted = attach(matrix.withColumnRenamed("src", "node"), salts, "node")
+    lists = (
+        salted.withColumn("salt", F.pmod(F.xxhash64("dst"), "salts"))
+        .repartition(matrix.count() // _EDGES_PER_PARTITION + 1, "node", "salt")
+        .groupBy("node", "salt")
+        .agg(F.collect_list(F.struct("dst", "share")).alias("targets"))
+        .persist()
+    )
+    sums, largest_gain = sums.join(salts, "node", "left").fillna({"salts": 1}), 1
+    try:
+        lists.count()
+        while largest_gain > tolerance:
+            outdated = sums
+            for _ in range(PASSES_PER_CHECKPOINT):
+                sums = _send_along(sums, lists)
+            sums, largest_gain, whole = materialize_with(sums, F.max("newest"), F.sum("mass"))
+            release(outdated)
+    finally:
+        lists.unpersist()
+    return sums, whole
+
+
+def _send_along(sums: DataFrame, lists: DataFrame) -> DataFrame:
+    """:func:`_add_terms` in a form that reads ``sums`` once, so that a chain of passes is a plan of linear size."""
+    senders = sums.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).join(lists, ["node", "salt"], "left")
+    messages = senders.selectExpr(
+        """inline(array_append(
+               transform(coalesce(targets, array()),
+                         edge -> struct(edge.dst AS node, 0L AS salts, 0D AS mass, newest * edge.share AS newest)),
+               struct(node, salts, if(salt = 0, mass, 0) AS mass, 0D AS newest)))"""
+    )
+    totals = ["max(salts) AS salts", "sum(mass + newest) AS mass", "sum(newest) AS newest"]
+    return messages.groupBy("node").agg(*map(F.expr, totals))
 
 
 def _add_terms(sums: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -83,7 +142,7 @@ def _add_terms(sums: DataFrame, matrix: DataFrame) -> DataFrame:
 
 def _squared(matrix: DataFrame) -> DataFrame:
     first = matrix.selectExpr("src", "dst AS via", "share AS first_share")
-    paths = first.join(matrix.withColumnRenamed("src", "via"), "via")
+    paths = multiplying_join(first, matrix.withColumnRenamed("src", "via"), ["via"])
     return paths.groupBy("src", "dst").agg(F.expr("sum(first_share * share) AS share"))
 
 

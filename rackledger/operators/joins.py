@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from rackledger.operators.columns import column, project_columns, rename_columns
 from rackledger.operators.rows import counted, in_batches, repeat_rows, unbatched
-from rackledger.scratch import materialize, materialize_all
+from rackledger.scratch import materialize, materialize_all, materialize_with
 
+HARMLESS_FANOUT = 16
 ROWS_PER_SALT = 1000
 TASKS_PER_CORE = 4
 PREFILTER_SLOTS = 2**21
@@ -59,25 +60,39 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
     filled = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(filled), [slot == F.col("_slot"), bits.bitwiseAND(F.col("_bits")) == bits], "left_semi")
+    may_be_wanted = [slot == F.col("_slot"), bits.bitwiseAND(F.col("_bits")) == bits]
+    return rows.join(F.broadcast(filled), may_be_wanted, "left_semi")
 
 
 def lookup_join(records: DataFrame, master: DataFrame, *keys: str) -> DataFrame:
     """Pair each record with every master row of its key; a record without one stays once, with nulls.
 
     Null matches null. Other columns that both sides have get the endings ``_x`` and ``_y``.
-    A key that is crowded in the master multiplies rows, which adaptive execution can't foresee from the size
-    of the input. Such keys are joined apart, by :func:`salted_pairs`.
     """
-    records, master = _tell_apart(records, master, keys)
-    crowded = counted(project_columns(master, keys), "_rows").where(F.col("_rows") > ROWS_PER_SALT).drop("_rows")
-    if crowded.isEmpty():
-        return attach(records, master, keys, match_nulls=True)
-
-    records, crowded = materialize_all(records, crowded)
-    ordinary_sides = [attach(side, crowded, keys, "left_anti", match_nulls=True) for side in (records, master)]
-    crowded_sides = [attach(side, crowded, keys, "left_semi", match_nulls=True) for side in (records, master)]
-    return attach(*ordinary_sides, keys, match_nulls=True).unionByName(salted_pairs(*crowded_sides, keys))
+    return multiplying_join(*_tell_apart(records, master, keys), keys, "left")
+
+
+def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join, with null matching null, in which a key may have many rows on both sides.
+
+    Adaptive execution sizes tasks by their input, and can't foresee that a key multiplies rows. So both sides are
+    counted for the keys that ``right`` repeats more than :data:`HARMLESS_FANOUT` times. Those with many pairs are
+    joined apart, by :func:`salted_pairs`. ``right`` is read several times.
+    """
+    repeated = counted(project_columns(right, keys), "_right").where(F.col("_right") > HARMLESS_FANOUT)
+    if repeated.isEmpty():
+        return attach(left, right, keys, how, match_nulls=True)
+
+    left = materialize(left)
+    sizes = attach(counted(project_columns(left, keys), "_left"), repeated, keys, "inner", match_nulls=True)
+    is_crowded = f"_right > {ROWS_PER_SALT} OR double(_left) * _right > {ROWS_PER_SALT**2 // 10}"
+    crowded, count = materialize_with(project_columns(sizes.where(is_crowded), keys), F.count("*"))
+    if not count:
+        return attach(left, right, keys, how, match_nulls=True)
+
+    ordinary_sides = [attach(side, crowded, keys, "left_anti", match_nulls=True) for side in (left, right)]
+    crowded_sides = [attach(side, crowded, keys, "left_semi", match_nulls=True) for side in (left, right)]
+    return attach(*ordinary_sides, keys, how, match_nulls=True).unionByName(salted_pairs(*crowded_sides, keys))
 
 
 def salted_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
