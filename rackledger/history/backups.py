@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackledger.scratch import scratch_scope
 from rackledger.sinks.merging import partitions_of, unapplied_lines, upsert
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
@@ -33,6 +34,7 @@ def backup_history_merge(
     return warehouse.table("backup_history").read()
 
 
+@scratch_scope()
 def merge_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Insert new jobs and update known ones. Lines may come in any order and any number of times."""
     table = warehouse.table("backup_history")
@@ -44,7 +46,7 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame) -> None:
         "reported_at AS last_reported_at",
         "1L AS reports",
     )
-    # A job is only reported again for a few days, so older days of the table are rarely rewritten.
+    # Ids rise with time and a job is only reported again for a few days, so older days are rarely even read.
     upsert(table, changes, F.to_date("first_reported_at"), _one_row_per_job, notes, key="job_id")
 
 

@@ -1,12 +1,14 @@
 """The current state and the configuration history of virtual machines, merged run by run.
 
-The runs that a table contains are committed with its rows. So a run is never merged twice, and a job
-that was stopped goes on with the next run. Merge a run once its retries have landed, since replies that
-come later no longer reach these tables.
+The runs that a table contains are committed with its rows, each with a fingerprint of its input. So a run is never
+merged twice, and a job that was stopped goes on with the next run. If retries or further sites land for a run that is
+merged already, the table goes back to its version from before that run, and the runs from there on are merged again.
+Keep a run's inputs and the table's earlier files for as long as that may happen.
 """
 
 from collections.abc import Iterator
 from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from rackledger.errors import LoadError
 from rackledger.loaders.inventory import every_run, run_dates, some_runs
 from rackledger.loaders.inventory_columns import VMS
-from rackledger.scratch import materialize
+from rackledger.operators.columns import union_by_name
+from rackledger.scratch import materialize, release
 from rackledger.sinks.warehouse import Table, Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.sources.resources import RESOURCE_RUN
@@ -25,22 +28,30 @@ VERSIONED_VALUES = ("power_state", "app_id", "current_host", "virtual_cpu", "mem
 _OPEN_VERSIONS = "open"
 
 
+class _Run(NamedTuple):
+    """A run that a table contains."""
+
+    day: str
+    fingerprint: Any
+    version_before: int
+
+
 def vm_current_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep one row per virtual machine ever listed in the table ``vm_current``, and return it.
 
     Each value is the latest that is known, so a failed fetch loses nothing. Vanished machines stay, inactive.
     """
     table = Warehouse(spark, target).table("vm_current")
-    for run_date, machines in _unmerged_runs(Landing(spark, source), table, CURRENT_VALUES):
-        merge_current(table, machines, run_date)
+    for runs, machines in _unmerged_runs(Landing(spark, source), table, CURRENT_VALUES, in_order=False):
+        _merge_current(table, machines, runs)
     return table.read().drop(*(f"{name}_run" for name in CURRENT_VALUES))
 
 
 def vm_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each virtual machine's configurations as dated versions in the table ``vm_history``; return it."""
     table = Warehouse(spark, target).table("vm_history")
-    for run_date, machines in _unmerged_runs(Landing(spark, source), table, ("vm_name", *VERSIONED_VALUES)):
-        merge_history(table, machines, run_date)
+    for runs, machines in _unmerged_runs(Landing(spark, source), table, ("vm_name", *VERSIONED_VALUES), in_order=True):
+        _merge_history(table, machines, runs)
     return table.read()
 
 
@@ -63,11 +74,8 @@ def vm_run_changes(spark: SparkSession, source: str) -> DataFrame:
     return changes.where(F.col("change").isNotNull() & F.col("run_date").isin(dates[1:]))
 
 
-def merge_current(table: Table, machines: DataFrame, run_date: date | None) -> None:
-    """Insert and update the distinct machines of one run. Runs may come in any order."""
-    runs = _with_run(table, run_date)
-    if runs is None:
-        return
+def _merge_current(table: Table, machines: DataFrame, runs: list[_Run]) -> None:
+    """Insert and update the distinct machines of the last of ``runs``. Runs may come in any order."""
     rows = machines.selectExpr(
         "resource_id",
         "run_date AS first_seen",
@@ -82,23 +90,18 @@ def merge_current(table: Table, machines: DataFrame, run_date: date | None) -> N
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
         F.expr("sum(runs_seen) AS runs_seen"),
-        (F.max("last_seen") == F.lit(max(runs, default=None)).cast("date")).alias("active"),
+        (F.max("last_seen") == F.lit(max((run.day for run in runs), default=None)).cast("date")).alias("active"),
         *(F.expr(f"max_by({name}, {name}_run) AS {name}") for name in CURRENT_VALUES),
         *(F.expr(f"max({name}_run) AS {name}_run") for name in CURRENT_VALUES),
     )
     table.replace(merged, {"runs": runs})
 
 
-def merge_history(table: Table, machines: DataFrame, run_date: date | None) -> None:
-    """Extend, close and add versions for the distinct machines of one run. Closed versions are not read.
+def _merge_history(table: Table, machines: DataFrame, runs: list[_Run]) -> None:
+    """Extend, close and add versions for the distinct machines of the last of ``runs``. Closed versions are not read.
 
     A machine without a name is one whose fetch failed, and changes nothing. Runs must come in order.
     """
-    runs = _with_run(table, run_date)
-    if runs is None:
-        return
-    if run_date and run_date.isoformat() < runs[-1]:
-        raise LoadError(f"the run of {run_date} arrived after that of {runs[-1]}; rebuild in a new target")
     rows = machines.where("vm_name IS NOT NULL").selectExpr(
         "resource_id", "int(NULL) AS version_no", "run_date AS valid_from", "1L AS runs_seen", *VERSIONED_VALUES
     )
@@ -127,23 +130,43 @@ def merge_history(table: Table, machines: DataFrame, run_date: date | None) -> N
     table.update(numbered, partition, [_OPEN_VERSIONS], {"runs": runs})
 
 
-def _unmerged_runs(landing: Landing, table: Table, columns: tuple[str, ...]) -> Iterator[tuple[date | None, DataFrame]]:
-    """The landed runs that list machines and that the table lacks, in order. All are decoded in one pass.
+def _unmerged_runs(
+    landing: Landing, table: Table, columns: tuple[str, ...], in_order: bool
+) -> Iterator[tuple[list[_Run], DataFrame]]:
+    """For each landed run that the table lacks, in order: the runs to commit with it, and its machines.
 
-    If there has never been such a run, one without a date or machines makes the table exist, empty.
+    All are decoded in one pass. If no run has ever listed a machine, an empty one makes the table exist.
     """
-    merged = table.notes().get("runs", [])
-    pending = [day for day in run_dates(landing.table("resource_pages")) if day.isoformat() not in merged]
-    machines = materialize(some_runs(landing, VMS.only(*columns), pending).sortWithinPartitions("run_date"))
+    landed = _fingerprints(landing)
+    runs = _rewind(table, landed, in_order)
+    pending = sorted(landed.keys() - {run.day for run in runs})
+    decoded = some_runs(landing, VMS.only(*columns), list(map(date.fromisoformat, pending)))
+    machines = materialize(decoded.sortWithinPartitions("run_date"))
     for run_date in run_dates(machines):
-        yield run_date, machines.where(F.col("run_date") == run_date)
+        runs = [*runs, _Run(run_date.isoformat(), landed[run_date.isoformat()], table.version())]
+        yield runs, machines.where(F.col("run_date") == run_date)
     if not table.exists():
-        yield None, machines
-
-
-def _with_run(table: Table, run_date: date | None) -> list[str] | None:
-    """The table's sorted runs with this one added, or None if it already has it."""
-    runs = table.notes().get("runs", [])
-    if run_date is None:
-        return runs
-    return None if run_date.isoformat() in runs else sorted([*runs, run_date.isoformat()])
+        yield runs, machines
+    release(machines)
+
+
+def _fingerprints(landing: Landing) -> dict[str, Any]:
+    """For each run that lists machines, a value that changes with every page or reply that lands for it."""
+    pages = landing.table("resource_pages").where(F.col("resource_kind") == VMS.resource_kind)
+    replies = union_by_name([pages.withColumn("is_page", F.lit(True)), landing.table("resource_replies")])
+    checksum = F.expr("array(count(*), sum(bigint(hash(reply_id, is_page))))")
+    runs = replies.groupBy("run_date").agg(checksum, F.count("is_page").alias("pages")).where("pages > 0")
+    return {day.isoformat(): fingerprint for day, fingerprint, _ in runs.dropna().collect()}
+
+
+def _rewind(table: Table, landed: dict[str, Any], in_order: bool) -> list[_Run]:
+    """Undo the merges from the first that is out of date or, if order matters, too early. Return the others."""
+    runs = [_Run(*run) for run in table.notes().get("runs", [])]
+    first_new = min(landed.keys() - {run.day for run in runs}, default=None)
+    for place, run in enumerate(runs):
+        if landed.get(run.day, run.fingerprint) != run.fingerprint or in_order and first_new and first_new < run.day:
+            if gone := [later.day for later in runs[place:] if later.day not in landed]:
+                raise LoadError(f"late input needs the run of {gone[0]} merged again, but that is no longer landed")
+            table.restore(run.version_before)
+            return runs[:place]
+    return runs

@@ -6,9 +6,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.scratch import materialize
+from rackledger.scratch import materialize, materialize_with
 from rackledger.sinks.warehouse import Table
 
+# Enough hash buckets for a few million resources or reports. A batch rewrites each bucket that it touches.
+BUCKETS = 16
+
 _LINE = ["job_id", "reported_at"]
 
 
@@ -17,6 +20,12 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     return sorted(rows.agg(F.collect_set(partition.cast("string"))).first()[0])
 
 
+def bucketing(table: Table, key: str, buckets: int) -> tuple[Column, dict[str, int]]:
+    """The hash bucket of ``key``, and the notes that make the table keep its first number of ``buckets`` for good."""
+    notes = {"buckets": table.notes().get("buckets", buckets)}
+    return F.pmod(F.xxhash64(key), F.lit(notes["buckets"])), notes
+
+
 def upsert(
     table: Table,
     changes: DataFrame,
@@ -24,10 +33,11 @@ def upsert(
     combine: Callable[[DataFrame], DataFrame],
     notes: Mapping[str, Any] | None = None,
     key: str | None = None,
-) -> None:
-    """Stack ``changes`` on the stored rows of their partitions, and store what ``combine`` makes of both.
+) -> DataFrame:
+    """Stack ``changes`` on the stored rows of their partitions, and store and return what ``combine`` makes of both.
 
-    If a change alone doesn't tell where its stored row lies, name the ``key`` by which to look for it.
+    If a change alone doesn't tell where its stored row lies, name the integer ``key`` by which to look for it. Only
+    partitions whose range of keys overlaps that of the changes are searched.
     """
     touched = []
     if table.exists():
@@ -35,7 +45,8 @@ def upsert(
         affected = changes.unionByName(_stored_rows(table, changes, key)) if key else changes
         touched = partitions_of(affected, partition)
         changes = table.read(touched).unionByName(changes)
-    table.update(combine(changes), partition, touched, notes)
+    table.update(combine(changes), partition, touched, notes, extent=(F.col(key), F.col(key)) if key else None)
+    return table.read(added_after=table.version() - 1)
 
 
 def unapplied_lines(
@@ -50,11 +61,13 @@ def unapplied_lines(
     report_day = F.to_date("reported_at")
     fresh = lines.select(*_LINE, *columns).distinct()
     if ledger.exists():
-        fresh = fresh.join(ledger.read(partitions_of(lines, report_day)), _LINE, "left_anti")
+        fresh, days = materialize_with(fresh, F.collect_set(report_day.cast("string")))
+        fresh = fresh.join(ledger.read(days), _LINE, "left_anti")
     ledger.update(fresh, report_day)
     applied = table.notes().get("ledger_version", 0)
     return ledger.read(added_after=applied), {"ledger_version": ledger.version()}
 
 
 def _stored_rows(table: Table, changes: DataFrame, key: str) -> DataFrame:
-    return table.read().join(changes.select(key).distinct(), key, "left_semi")
+    partitions = table.partitions_meeting(*changes.agg(F.min(key), F.max(key)).first())
+    return table.read(partitions).join(changes.select(key).distinct(), key, "left_semi")

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rackledger.functions.dates import start_of_hour
+from rackledger.functions.dates import minute_number, start_of_hour
+from rackledger.scratch import materialize_with
 from rackledger.sinks.merging import unapplied_lines, upsert
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.backup_log import HAS_ENDED, SUCCEEDED, WENT_WRONG
@@ -113,13 +114,21 @@ def _store_sessions(warehouse: Warehouse, lines: DataFrame) -> None:
         F.count("*").alias("attempts"),
         F.expr(f"count_if({WENT_WRONG}) AS bad_attempts"),
     )
-    pieces, reopened = pieces.drop("hour_start"), []
-    if table.exists():
-        reach = F.to_date(F.min("started_at") - timedelta(minutes=SESSION_GAP_MINUTES))
-        earliest_day = new_lines.agg(reach).first()[0] or date.max
-        reopened = [day for day in table.partitions() if day >= earliest_day.isoformat()]
-        pieces = table.read(reopened).drop("succeeded").unionByName(pieces)
-    table.update(_join_sessions(pieces), F.to_date("last_started_at"), reopened, notes)
+    pieces, day = pieces.drop("hour_start"), F.to_date("last_started_at")
+    first, last = (minute_number(F.col(name)) for name in ("first_started_at", "last_started_at"))
+    reach = (first - SESSION_GAP_MINUTES, last + SESSION_GAP_MINUTES)
+    if not table.exists():
+        table.update(_join_sessions(pieces), day, notes=notes, extent=reach)
+        return
+
+    # Only sessions within reach of a new piece of their client are reopened, and only their days are rewritten.
+    pieces, *span = materialize_with(pieces, F.min(first), F.max(last))
+    new = pieces.select(F.col("client_name").alias("client"), first.alias("first"), last.alias("last"))
+    is_near = [F.expr("client_name = client"), reach[0] <= F.col("last"), F.col("first") <= reach[1]]
+    reopened = table.read(table.partitions_meeting(*span)).join(new, is_near, "left_semi")
+    reopened, days = materialize_with(reopened.drop("succeeded"), F.collect_set(day.cast("string")))
+    untouched = table.read(days).join(reopened, ["client_name", "first_started_at"], "left_anti")
+    table.update(untouched.unionByName(_join_sessions(reopened.unionByName(pieces))), day, days, notes, reach)
 
 
 def _join_sessions(pieces: DataFrame) -> DataFrame:

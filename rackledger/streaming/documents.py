@@ -6,35 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.loaders.nas import share_records, share_report
-from rackledger.operators.joins import attach, missing_keys
+from rackledger.operators.joins import missing_keys
 from rackledger.operators.rows import latest_by
 from rackledger.scratch import materialize
-from rackledger.sinks.merging import partitions_of, upsert
+from rackledger.sinks.merging import BUCKETS, bucketing, partitions_of, upsert
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.backup_service import JOB_CELLS, is_good_report
 from rackledger.sources.cells import read_cells
 from rackledger.sources.delimited import delimited_records
 from rackledger.sources.landing import Landing
-from rackledger.streaming.running import CATCH_UP, Pace, for_each_batch, run_stream
+from rackledger.streaming.running import CATCH_UP, Pace, for_each_batch, for_each_numbered_batch, run_stream
 
 _REPORTED = ("server_name", "client_name", "job_id", "job_status", "size_bytes")
 
 
 def stream_backup_reports(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep the records of each link's newest report in the table ``backup_reports``, and return it.
 
     A report that is fetched again replaces its earlier rows, even if it has none. Failed replies go to
-    the table's quarantine.
+    the table's quarantine. A batch rewrites only those of the table's ``buckets`` that hold one of its links.
     """
     warehouse = Warehouse(spark, target)
     replies = Landing(spark, source).stream("backup_replies", pace.files_per_batch)
     reports = replies.where("request_kind = 'report'").selectExpr(
         "request_key AS report_link", "* EXCEPT (request_kind, request_key)", "date(fetched_at) AS fetched_date"
     )
-    run_stream(for_each_batch(reports, partial(_store_reports, warehouse)), warehouse, "backup_reports", pace)
-    return warehouse.table("backup_reports").read().drop("fetched_date")
+    run_stream(for_each_batch(reports, partial(_store_reports, warehouse, buckets)), warehouse, "backup_reports", pace)
+    return warehouse.table("backup_reports").read()
 
 
 def stream_nas_report(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -49,24 +49,25 @@ def stream_nas_report(spark: SparkSession, source: str, target: str | None = Non
         table.update(share_report(shares, landing.table("nas_master")), str(batch_id), replacing=[str(batch_id)])
 
     shares = share_records(landing.payload_stream("export_files", pace.files_per_batch))
-    run_stream(shares.writeStream.foreachBatch(append), warehouse, "nas_report", pace)
+    run_stream(for_each_numbered_batch(shares, append), warehouse, "nas_report", pace)
     return table.read()
 
 
-def _store_reports(warehouse: Warehouse, replies: DataFrame) -> None:
-    table, ledger, day = warehouse.table("backup_reports"), warehouse.state("good_reports"), F.col("fetched_date")
-    upsert(warehouse.quarantine("backup_reports"), replies.where(~is_good_report()), day, lambda rows: rows.distinct())
+def _store_reports(warehouse: Warehouse, buckets: int, batch: DataFrame) -> None:
+    table, standing = warehouse.table("backup_reports"), warehouse.state("standing_reports")
+    replies = materialize(batch)
+    failed, good = replies.where(~is_good_report()), replies.where(is_good_report())
+    upsert(warehouse.quarantine("backup_reports"), failed, F.col("fetched_date"), lambda rows: rows.distinct())
 
-    # The ledger knows every good reply so far, without its text. A batch that comes twice changes no answer of it.
-    good = replies.where(is_good_report())
-    ledger.update(good.select("report_link", "pass_no", "reply_id", "fetched_date"), day)
-    rivals = materialize(attach(ledger.read(), good.select("report_link").distinct(), "report_link", "left_semi"))
-    standing = latest_by(rivals, ["report_link"], F.struct("pass_no", "reply_id"))
-    winners = good.join(standing, "reply_id", "left_semi")
+    # Only the standing reply of each link is remembered. A batch that comes twice has the same winners both times.
+    bucket, notes = bucketing(standing, "report_link", buckets)
+    newest = partial(latest_by, keys=["report_link"], order=F.struct("pass_no", "reply_id"))
+    rewritten = upsert(standing, good.select("report_link", "pass_no", "reply_id"), bucket, newest, notes)
+    winners = good.join(rewritten, "reply_id", "left_semi")
 
-    records = delimited_records(winners.select("fetched_date", "report_link", "pass_no", "body"), "body")
-    rows = records.select("fetched_date", "report_link", "pass_no", *read_cells(JOB_CELLS, *_REPORTED))
-    days = partitions_of(rivals, day)
+    records = delimited_records(winners.select("report_link", "pass_no", "body"), "body")
+    rows, touched = records.select("report_link", "pass_no", *read_cells(JOB_CELLS, *_REPORTED)), []
     if table.exists():
-        rows = missing_keys(table.read(days), winners, ["report_link"]).unionByName(rows)
-    table.update(rows, day, replacing=days)
+        touched = partitions_of(winners, bucket)
+        rows = missing_keys(table.read(touched), winners, ["report_link"]).unionByName(rows)
+    table.update(rows, bucket, replacing=touched)

@@ -2,56 +2,56 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.dates import seconds_between
-from rackledger.sinks.merging import partitions_of, upsert
+from rackledger.sinks.merging import BUCKETS, bucketing, partitions_of, upsert
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.sources.resources import RESOURCE_RUN, decode_replies, merge_attributes
 from rackledger.streaming.running import CATCH_UP, Pace, for_each_batch, run_stream
 
+# The columns of a resource's state that each endpoint supplies.
+_STATE_VALUES = {"properties": ("name", "power_state", "current_host"), "stats": ("cpu_usage",)}
+
 
 def stream_resource_state(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep each resource's name, placement and CPU use current in the table ``resource_state``; return it.
 
-    A late retry for an earlier run never replaces a later run's values. The state has one row per resource.
+    A late retry for an earlier run never replaces a later run's values. A batch rewrites only those of the table's
+    ``buckets`` that hold one of its resources.
     """
     warehouse = Warehouse(spark, target)
     table = warehouse.table("resource_state")
+    bucket, notes = bucketing(table, "resource_id", buckets)
     replies = decode_replies(Landing(spark, source).payload_stream("resource_replies", pace.files_per_batch))
-    newest = replies.groupBy("resource_id").agg(
-        F.expr("""
-            max(struct(run_date, reply_id,
-                       properties['config|name'] AS name,
-                       properties['summary|runtime|powerState'] AS power_state,
-                       properties['summary|parentHost'] AS current_host))
-            FILTER (WHERE endpoint = 'properties') AS properties"""),
-        F.expr("""
-            max(struct(run_date, reply_id, metrics['cpu|usage_average'] AS cpu_usage))
-            FILTER (WHERE endpoint = 'stats') AS stats"""),
-    )
-    states = newest.selectExpr(
+    states = replies.selectExpr(
         "resource_id",
-        "properties.run_date AS properties_run",
-        "properties.name",
-        "properties.power_state",
-        "properties.current_host",
-        "stats.run_date AS stats_run",
-        "stats.cpu_usage",
+        *(f"if(endpoint = '{side}', run_date, NULL) AS {side}_run" for side in _STATE_VALUES),
+        *(f"if(endpoint = '{side}', reply_id, NULL) AS {side}_reply_id" for side in _STATE_VALUES),
+        "properties['config|name'] AS name",
+        "properties['summary|runtime|powerState'] AS power_state",
+        "properties['summary|parentHost'] AS current_host",
+        "metrics['cpu|usage_average'] AS cpu_usage",
     )
-    # Every run reports on the whole fleet, so storing only the changed rows would save nothing.
-    run_stream(for_each_batch(states, table.replace).outputMode("complete"), warehouse, "resource_state", pace)
-    return table.read()
+
+    def store(batch: DataFrame) -> None:
+        upsert(table, _newest_states(batch), bucket, _newest_states, notes)
+
+    run_stream(for_each_batch(states, store), warehouse, "resource_state", pace)
+    return table.read().drop(*(f"{side}_reply_id" for side in _STATE_VALUES))
 
 
-def stream_reply_pairs(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_reply_pairs(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP, buckets: int = BUCKETS
+) -> DataFrame:
     """Pair each resource's two replies of a run, however far apart they land, and show the half fetched.
 
-    The merged attributes are kept in the table ``resource_attributes``.
+    The merged attributes are kept in the table ``resource_attributes``. Each run has so many ``buckets`` of
+    resources, and a batch rewrites only those that it touches.
     """
     warehouse = Warehouse(spark, target)
     replies = decode_replies(Landing(spark, source).payload_stream("resource_replies", pace.files_per_batch))
@@ -60,7 +60,7 @@ def stream_reply_pairs(spark: SparkSession, source: str, target: str | None = No
         "if(endpoint = 'properties', struct(reply_id, fetched_at, properties AS entries), NULL) AS properties",
         "if(endpoint = 'stats', struct(reply_id, fetched_at, metrics AS entries), NULL) AS stats",
     )
-    run_stream(for_each_batch(halves, partial(_store_pairs, warehouse)), warehouse, "reply_pairs", pace)
+    run_stream(for_each_batch(halves, partial(_store_pairs, warehouse, buckets)), warehouse, "reply_pairs", pace)
     apart = F.abs(seconds_between(F.col("properties.fetched_at"), F.col("stats.fetched_at")))
     pairs = warehouse.state("reply_pairs").read().withColumn("apart_seconds", apart.cast("bigint"))
     return pairs.selectExpr(
@@ -76,12 +76,21 @@ def stream_reply_pairs(spark: SparkSession, source: str, target: str | None = No
     )
 
 
-def _store_pairs(warehouse: Warehouse, halves: DataFrame) -> None:
-    pairs, attributes, run = warehouse.state("reply_pairs"), warehouse.table("resource_attributes"), F.col("run_date")
-    upsert(pairs, halves, run, _one_row_per_pair)
-    rewritten = pairs.read(added_after=pairs.version() - 1)
+def _newest_states(rows: DataFrame) -> DataFrame:
+    def newest(side: str) -> Column:
+        reply = F.struct(f"{side}_run", f"{side}_reply_id", *_STATE_VALUES[side])
+        return F.max(F.when(F.isnotnull(f"{side}_reply_id"), reply)).alias(side)
+
+    return rows.groupBy("resource_id").agg(*map(newest, _STATE_VALUES)).select("resource_id", "properties.*", "stats.*")
+
+
+def _store_pairs(warehouse: Warehouse, buckets: int, halves: DataFrame) -> None:
+    pairs, attributes = warehouse.state("reply_pairs"), warehouse.table("resource_attributes")
+    bucket, notes = bucketing(pairs, "resource_id", buckets)
+    partition = F.concat_ws("_", "run_date", bucket)
+    rewritten = upsert(pairs, halves, partition, _one_row_per_pair, notes)
     maps = rewritten.selectExpr(*RESOURCE_RUN, "properties.entries AS properties", "stats.entries AS metrics")
-    attributes.update(merge_attributes(maps), run, replacing=partitions_of(rewritten, run))
+    attributes.update(merge_attributes(maps), partition, replacing=partitions_of(rewritten, partition))
 
 
 def _one_row_per_pair(rows: DataFrame) -> DataFrame:

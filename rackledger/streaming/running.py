@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rackledger.scratch import scratch_scope
 from rackledger.sinks.warehouse import Warehouse
 
 
@@ -35,4 +36,14 @@ def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace:
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     """A writer that hands each batch to ``apply``, which must bear getting one again after a stop."""
-    return stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch))
+    return for_each_numbered_batch(stream, lambda batch, batch_id: apply(batch))
+
+
+def for_each_numbered_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """:func:`for_each_batch` with the batch's number. As a stream may never end, each batch clears its scratch."""
+
+    def in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(in_scope)

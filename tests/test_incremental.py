@@ -1,7 +1,7 @@
 """Histories and streams end in the same tables, whatever the order, the batches and the stops."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,13 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from rackledger.catalog import jobs
-from rackledger.errors import LoadError
-from rackledger.history.machines import vm_history
+from rackledger.history.backups import merge_lines
+from rackledger.scratch import shared_folder
 from rackledger.sinks.warehouse import Table, Warehouse
+from rackledger.sources.landing import Landing
 from rackledger.streaming.running import Pace
 from tests.brute_force import Expected
 from tests.comparing import assert_same_rows
+from tests.landing_builder import NOON
 from tests.odd_estate import RUNS
+from tests.result_columns import with_columns_of
+
+LATE = NOON + timedelta(days=31)
 
 # Each job, the table that it follows, and the stored table at whose commit it gets stopped.
 ANY_ORDER = {
@@ -106,7 +111,7 @@ def test_each_export_is_appended_once(spark, rows_per_salt, odd_estate, expected
     run_until_stopped(monkeypatch, run, "nas_report_by_file", after_commit=True)
     arrivals.land(*others)
     run()
-    assert_same_rows(run().drop("file_id"), expected.of("nas_report"))
+    assert_same_rows(with_columns_of("stream_nas_report", run()).drop("file_id"), expected.of("nas_report"))
 
 
 @pytest.mark.parametrize(("job", "order"), [("vm_history", (0, 1, 2, 3)), ("vm_current_upsert", (3, 1, 0, 2))])
@@ -126,9 +131,60 @@ def test_runs_are_merged_once_each(spark, job, order, odd_estate, expected, tmp_
     assert Warehouse(spark, target).table(stored).version() == len(RUNS)
 
 
-def test_the_history_refuses_a_run_from_before_its_last(spark, landing, target):
-    landing.listing("VirtualMachine", ["a"])
-    vm_history(spark, landing.write(), target)
-    landing.listing("VirtualMachine", ["a"], run_date=date(2025, 3, 1))
-    with pytest.raises(LoadError, match="2025-03-01"):
-        vm_history(spark, landing.write(), target)
+@pytest.mark.parametrize("job", ["vm_history", "vm_current_upsert"])
+def test_late_retries_sites_and_runs_give_the_rows_of_a_fresh_target(spark, job, landing, target):
+    def land_run(day: int, host: str) -> None:
+        landing.listing("VirtualMachine", ["a", "b"], run_date=date(2025, 3, day))
+        landing.properties("a", {"config|name": "a", "summary|parentHost": host}, run_date=date(2025, 3, day))
+
+    def merge() -> None:
+        source = landing.write()
+        assert_same_rows(jobs()[job](spark, source, target), Expected(source).of(job))
+
+    land_run(7, "h1")
+    land_run(9, "h1")
+    merge()
+    landing.properties("b", {"config|name": "retried"})
+    merge()
+    assert Warehouse(spark, target).table(job.removesuffix("_upsert")).version() == 4
+    landing.listing("VirtualMachine", ["c"], site_id=2)
+    landing.properties("c", {"config|name": "of a late site"})
+    land_run(8, "h2")
+    merge()
+
+
+def land_one_more(landing, job: str) -> None:
+    if job in ("stream_resource_state", "stream_reply_pairs"):
+        landing.properties("vm7", {"config|name": "retried"})
+    elif job == "stream_backup_reports":
+        landing.backup_reply("report", "link7", "Server\nagain", pass_no=2)
+    else:
+        landing.job(70, "failed", client_name="c0", started_at=NOON + timedelta(days=7, minutes=30), reported_at=LATE)
+
+
+@pytest.mark.parametrize("job", sorted(ANY_ORDER.keys() - {"stream_backup_hourly", "stream_silent_servers"}))
+def test_one_more_row_reads_and_rewrites_a_small_part(spark, job, landing, target, monkeypatch):
+    for number in range(300):
+        day = NOON + timedelta(days=number // 10)
+        landing.properties(f"vm{number}", {"config|name": "first"})
+        landing.backup_reply("report", f"link{number}", "Server\nfirst")
+        landing.job(number, client_name=f"c{number % 10}", started_at=day, reported_at=day)
+    jobs()[job](spark, landing.write(), target)
+    tables = [table for area in ("tables", "state") for table in Warehouse(spark, target).contents(area).values()]
+    versions = [table.version() for table in tables]
+    scratch = set(Path(shared_folder(spark)).glob("*/rows-*"))
+    land_one_more(landing, job)
+    source, reads, read = landing.write(), [], Table.read
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", lambda *given, **named: reads.append(read(*given, **named)) or reads[-1])
+        if job == "backup_history_merge":
+            new_line = Landing(spark, source).table("backup_log").where("job_status = 'failed'")
+            merge_lines(Warehouse(spark, target), new_line)
+            result = Warehouse(spark, target).table("backup_history").read()
+        else:
+            result = jobs()[job](spark, source, target)
+    assert_same_rows(result, Expected(source).of(job))
+    assert max(rows.count() for rows in reads[:-1]) <= 35
+    assert max(table.read(added_after=version).count() for table, version in zip(tables, versions)) <= 35
+    assert set(Path(shared_folder(spark)).glob("*/rows-*")) == scratch
