@@ -1,20 +1,45 @@
 """Filling a landing folder: from the live services, and from dropped files."""
 
-from pyspark.sql import DataFrame
+from pkgutil import resolve_name
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.errors import LoadError
 from rackledger.loaders.backups import BackupPasses
 from rackledger.operators.columns import union_by_name
+from rackledger.scratch import scratch_folder
 from rackledger.sources.backup_service import node_ids, report_links
 from rackledger.sources.delimited import EXPORT_SEPARATORS
 from rackledger.sources.folders import MASTER_CELLS, export_files, master_sheet, workbook_files
 from rackledger.sources.landing import Landing
 from rackledger.sources.resources import ENDPOINTS, RESOURCE_RUN, listed_resources
 from rackledger.sources.scans import RESOURCE_PAGING, SAN_PAGING, VIEW_PAGING, Scans
-from rackledger.sources.services import Service, fetch_by_key, scan_pages
+from rackledger.sources.services import Request, Service, land_missing, land_replies, scan_pages
 
 FILE_KINDS = (*EXPORT_SEPARATORS, "storage_books", "lifecycle_books", *MASTER_CELLS, "backup_servers")
+PAGINGS = (RESOURCE_PAGING, VIEW_PAGING, SAN_PAGING)
+
+
+def live_service_extract(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    request: Request | str | None = None,
+    max_in_flight: int = Service.max_in_flight,
+) -> DataFrame:
+    """Fetch the listings and backup servers of one landing folder afresh into another, and count the replies by status.
+
+    ``request`` is the function that calls the services, or its name as ``module:function``. Run the job again with the
+    same ``target`` to go on after a stop.
+    """
+    if request is None:
+        raise LoadError("name the function that makes a request")
+    known = Landing(spark, source)
+    service = Service(resolve_name(request) if isinstance(request, str) else request, max_in_flight)
+    landing = Landing(spark, target or scratch_folder(spark, "landing"))
+    listings = [known.table(paging.table) for paging in PAGINGS]
+    return extract_services(service, landing, *listings, known.table("backup_servers"))
 
 
 def extract_services(
@@ -27,48 +52,39 @@ def extract_services(
 ) -> DataFrame:
     """Fetch everything that the loaders need, add it to ``landing``, and count the replies by status.
 
-    The listings have the key columns of their scans. One fetch runs at a time, so that the limit on
-    requests in flight holds for the whole extraction, and each is landed before the next begins.
+    The listings have the key columns of their scans. One fetch runs at a time, so that the limit on requests in flight
+    holds for the whole extraction. A request that has a reply in ``landing`` is not made again.
     """
-    counts = []
-
-    def land(table: str, replies: DataFrame) -> DataFrame:
-        landing.append(table, replies)
-        counts.append(replies.select(F.lit(table).alias("landing_table"), "http_status", "body"))
-        return replies
-
-    pages = land("resource_pages", scan_pages(service, RESOURCE_PAGING, resource_listings))
+    pages = scan_pages(service, landing, RESOURCE_PAGING, resource_listings)
     listed = listed_resources(Scans.of(pages, RESOURCE_PAGING).records())
-    land("resource_replies", fetch_resources(service, listed))
-    land("view_pages", scan_pages(service, VIEW_PAGING, view_listings))
-    land("san_pages", scan_pages(service, SAN_PAGING, san_listings))
-    land("backup_replies", fetch_backup_reports(service, backup_servers))
+    per_resource = listed.withColumn("endpoint", F.explode(F.lit(list(ENDPOINTS))))
+    landed = {
+        "resource_pages": pages,
+        "resource_replies": land_missing(service, landing, "resource_replies", per_resource),
+        "view_pages": scan_pages(service, landing, VIEW_PAGING, view_listings),
+        "san_pages": scan_pages(service, landing, SAN_PAGING, san_listings),
+        "backup_replies": land_backup_reports(service, landing, backup_servers),
+    }
+    replies = (rows.select(F.lit(name).alias("landing_table"), "http_status", "body") for name, rows in landed.items())
     return (
-        union_by_name(counts)
+        union_by_name(replies)
         .groupBy("landing_table", "http_status")
         .agg(F.count("*").alias("replies"), F.zeroifnull(F.sum(F.octet_length("body"))).alias("body_bytes"))
     )
 
 
-def fetch_resources(service: Service, listed: DataFrame) -> DataFrame:
-    """Ask for the properties and the metrics of each listed ``run_date`` and ``resource_id``."""
-    requests = listed.withColumn("endpoint", F.explode(F.lit(list(ENDPOINTS))))
-    return fetch_by_key(service, "resource_replies", requests)
-
-
 def refetch_resources(service: Service, landing: Landing, retry_list: DataFrame) -> None:
     """Make the requests of the table ``resource_retry_list`` again. Their good replies count from then on."""
-    requests = retry_list.select(*RESOURCE_RUN, "endpoint")
-    landing.append("resource_replies", fetch_by_key(service, "resource_replies", requests))
+    land_replies(service, landing, "resource_replies", retry_list.select(*RESOURCE_RUN, "endpoint"))
 
 
-def fetch_backup_reports(service: Service, servers: DataFrame) -> DataFrame:
+def land_backup_reports(service: Service, landing: Landing, servers: DataFrame) -> DataFrame:
     """Ask for each server's nodes, each node's link and each link's report; once more for missing servers."""
 
     def ask(kind: str, keys: DataFrame, pass_no: int = 1) -> DataFrame:
         requests = keys.toDF("request_key").dropna()
         requests = requests.select(F.lit(kind).alias("request_kind"), "*", F.lit(pass_no).alias("pass_no"))
-        return fetch_by_key(service, "backup_replies", requests)
+        return land_missing(service, landing, "backup_replies", requests)
 
     nodes = ask("nodes", servers.select("server_name"))
     links = ask("link", node_ids(nodes).select("node_id"))

@@ -1,7 +1,8 @@
 """Fetching from live services on the executors, through a function that the caller supplies.
 
 That function owns addresses, logins, timeouts and retries. Spark may run a task again, so it can be asked
-the same thing twice. Replies are stored as soon as they arrive and are never fetched again lazily.
+the same thing twice. Replies are landed in committed chunks, so a lost task or a stop costs one chunk at most, and
+a rerun asks only for what has not landed.
 """
 
 import time
@@ -10,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from math import ceil
 from typing import Any
 
 import pyarrow as pa
@@ -19,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from rackledger.operators.columns import union_by_name
-from rackledger.scratch import materialize
+from rackledger.operators.joins import attach, missing_keys
+from rackledger.scratch import materialize, materialize_with, scratch_scope
+from rackledger.session import small_table
+from rackledger.sources.landing import SCHEMAS, Landing
 from rackledger.sources.scans import Paging, counting_pages
 
-FIRST_WAVE_PAGES = 4
-
 _MAX_TASKS = 1024
-_REQUESTS_PER_CHUNK = 512
+_REQUESTS_PER_BATCH = 512
 _REPLY_SCHEMA = pa.schema(
     {
         "reply_id": pa.int64(),
@@ -37,6 +39,8 @@ _REPLY_SCHEMA = pa.schema(
     }
 )
 
+Request = Callable[[str, Mapping[str, Any]], tuple[int | None, str | None]]
+
 
 @dataclass(frozen=True)
 class Service:
@@ -44,54 +48,84 @@ class Service:
 
     ``table`` is the landing table that the reply is for, and ``key`` holds the columns that identify the
     request there. At most ``max_in_flight`` calls run at once in the whole cluster, as long as
-    ``spark.speculation`` is off.
+    ``spark.speculation`` is off. Replies are landed after about every ``requests_per_commit``. A listing is asked for
+    ``pages_per_wave`` pages at a time, and so for fewer than that past its end.
     """
 
-    request: Callable[[str, Mapping[str, Any]], tuple[int | None, str | None]]
+    request: Request
     max_in_flight: int = 40
+    requests_per_commit: int = 20_000
+    pages_per_wave: int = 4
 
 
 def fetch_by_key(service: Service, table: str, keys: DataFrame) -> DataFrame:
-    """Make one request per distinct row of ``keys``, and return the keys with their replies.
+    """Make one request per distinct row of ``keys`` in a single job, and return the keys with their replies.
 
     A request that raises gives a row with ``error_text`` and doesn't hold up the others.
     """
-    tasks = min(service.max_in_flight, keys.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
-    fetch = partial(_fetch_partition, partial(service.request, table), service.max_in_flight // tasks)
-    requests = keys.distinct().repartition(tasks, *keys.columns).sortWithinPartitions(*keys.columns)
-    schema = StructType(keys.schema.fields + from_arrow_schema(_REPLY_SCHEMA, prefer_timestamp_ntz=True).fields)
-    return materialize(requests.mapInArrow(fetch, schema))
+    return materialize(_replies(service, table, keys.distinct()))
+
+
+def land_replies(service: Service, landing: Landing, table: str, keys: DataFrame) -> None:
+    """Make one request per distinct row of ``keys``, and add the replies to ``table`` chunk by chunk."""
+    with scratch_scope():
+        pending, count = materialize_with(keys.distinct(), F.count("*"))
+        chunks = ceil(count / service.requests_per_commit)
+        numbered = pending.withColumn("_chunk", F.lit(0))
+        if chunks > 1:
+            ranges = pending.repartitionByRange(chunks, *keys.columns)
+            numbered = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
+        for chunk in range(chunks):
+            landing.append(table, _replies(service, table, numbered.where(F.col("_chunk") == chunk).drop("_chunk")))
 
 
-def scan_pages(service: Service, paging: Paging, listings: DataFrame) -> DataFrame:
-    """Fetch all pages of the listings, whose columns are ``paging.keys``, and return the replies.
+def land_missing(service: Service, landing: Landing, table: str, keys: DataFrame) -> DataFrame:
+    """Land a reply for each row of ``keys`` that has none yet, good or failed. Return the replies of all of them."""
+    keys = materialize(keys.distinct())
+    if not landing.location(table).exists():
+        landing.append(table, small_table(landing.spark, [], SCHEMAS[table]))
+    land_replies(service, landing, table, missing_keys(keys, landing.table(table), keys.columns))
+    return attach(landing.table(table), keys, keys.columns, "left_semi", match_nulls=True)
 
-    Pages are fetched in waves that double in length, so a long listing is shared by all tasks and needs
-    few waves. A listing leaves when it ends or breaks. Pages past its end are harmless to its scan.
-    The request function turns ``page_no`` into the service's own page, skip or offset parameter.
+
+def scan_pages(service: Service, landing: Landing, paging: Paging, listings: DataFrame) -> DataFrame:
+    """Land the pages that the listings, whose columns are ``paging.keys``, still lack. Return all their replies.
+
+    Pages are fetched in waves over all listings, and a listing leaves when it ends or breaks. Pages past its end are
+    harmless to its scan. The request function turns ``page_no`` into the service's own page, skip or offset parameter.
     """
-    waves, first, end = [], 0, FIRST_WAVE_PAGES
-    while not waves or not listings.isEmpty():
-        pages = listings.selectExpr(*paging.keys, f"explode(sequence({first}, {end - 1})) AS page_no")
+    listings, open_count = materialize_with(listings.select(*paging.keys).distinct(), F.count("*"))
+    still_open, first, length = listings, 0, service.pages_per_wave
+    while open_count or not first:
+        pages = still_open.selectExpr(*paging.keys, f"explode(sequence({first}, {first + length - 1})) AS page_no")
         wanted = pages.where((F.col("page_no") == 0) | ~F.col(paging.listing).isin(*paging.unpaged))
-        waves.append(fetch_by_key(service, paging.table, wanted))
-        going_on = counting_pages(waves[-1], paging).where("NOT page.is_last").groupBy(*paging.keys).count()
-        listings = materialize(going_on.where(F.col("count") == end - first))
-        first, end = end, 2 * end
-    return union_by_name(waves)
+        wave = counting_pages(land_missing(service, landing, paging.table, wanted), paging)
+        going_on = wave.where("NOT page.is_last").groupBy(*paging.keys).count().where(F.col("count") == length)
+        still_open, open_count = materialize_with(going_on, F.count("*"))
+        first += length
+    return attach(landing.table(paging.table), listings, paging.keys, "left_semi", match_nulls=True)
+
+
+def _replies(service: Service, table: str, keys: DataFrame) -> DataFrame:
+    """Each task asks for a range of neighbouring keys in order, which suits a service's caches."""
+    tasks = min(service.max_in_flight, keys.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
+    fetch = partial(_fetch_partition, partial(service.request, table), service.max_in_flight // tasks)
+    requests = keys.repartitionByRange(tasks, *keys.columns).sortWithinPartitions(*keys.columns)
+    schema = StructType(keys.schema.fields + from_arrow_schema(_REPLY_SCHEMA, prefer_timestamp_ntz=True).fields)
+    return requests.mapInArrow(fetch, schema)
 
 
 def _fetch_partition(request: Callable, threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task, stamp = TaskContext.get().partitionId(), 0
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
-            for start in range(0, batch.num_rows, _REQUESTS_PER_CHUNK):
-                keys = batch.slice(start, _REQUESTS_PER_CHUNK)
+            for start in range(0, batch.num_rows, _REQUESTS_PER_BATCH):
+                keys = batch.slice(start, _REQUESTS_PER_BATCH)
                 replies = list(pool.map(partial(_reply, request), keys.to_pylist()))
                 # Ids made of time, task and position are unique, and higher for a later reply.
                 stamp = max(stamp + 1, time.time_ns() // 1_000_000)
                 for position, reply in enumerate(replies):
-                    reply["reply_id"] = (stamp * _MAX_TASKS + task) * _REQUESTS_PER_CHUNK + position
+                    reply["reply_id"] = (stamp * _MAX_TASKS + task) * _REQUESTS_PER_BATCH + position
                 answers = pa.RecordBatch.from_pylist(replies, _REPLY_SCHEMA)
                 yield pa.record_batch(keys.columns + answers.columns, keys.schema.names + answers.schema.names)
 

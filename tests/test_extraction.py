@@ -14,7 +14,7 @@ from rackledger.session import small_table
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.sources.scans import VIEW_PAGING, Scans
-from rackledger.sources.services import Service, fetch_by_key, scan_pages
+from rackledger.sources.services import Service, fetch_by_key, land_missing, scan_pages
 from tests.comparing import records, tuples
 from tests.landing_builder import RUN
 
@@ -44,7 +44,7 @@ def test_requests_run_side_by_side_up_to_the_limit(spark, limit):
     assert 1 < max(itertools.accumulate(change for _, change in events)) <= limit
 
 
-def test_listings_are_fetched_to_their_end_or_their_first_failure(spark):
+def test_listings_are_fetched_to_their_end_or_their_first_failure(spark, target):
     def request(table, key):
         if key["view_name"] == "failing" and key["page_no"] == 5:
             return 503, None
@@ -52,7 +52,7 @@ def test_listings_are_fetched_to_their_end_or_their_first_failure(spark):
 
     listings = [(0, "v"), (4, "v"), (11, "v"), (1000, "failing"), (1000, "catalog")]
     listings = small_table(spark, listings, "site_id bigint, view_name string")
-    replies = scan_pages(Service(request), VIEW_PAGING, listings)
+    replies = scan_pages(Service(request), Landing(spark, target), VIEW_PAGING, listings)
     assert tuples(Scans.of(replies, VIEW_PAGING).audit().select("site_id", "view_name", "records", "complete")) == [
         (0, "v", 0, True),
         (4, "v", 4, True),
@@ -60,7 +60,29 @@ def test_listings_are_fetched_to_their_end_or_their_first_failure(spark):
         (1000, "catalog", 1, True),
         (1000, "failing", 5, False),
     ]
-    assert Counter(reply["view_name"] for reply in records(replies)) == {"v": 4 + 8 + 16, "failing": 8, "catalog": 1}
+    assert Counter(reply["view_name"] for reply in records(replies)) == {"v": 4 + 8 + 12, "failing": 8, "catalog": 1}
+
+
+def test_a_rerun_after_a_stop_asks_only_for_what_has_not_landed(spark, target, monkeypatch):
+    landing, append = Landing(spark, target), Landing.append
+    keys = spark.range(1000).selectExpr("'nodes' AS request_kind", "string(id) AS request_key", "1 AS pass_no")
+
+    def append_until_half_has_landed(self, name, rows):
+        append(self, name, rows)
+        if self.table(name).count() > 400:
+            raise RuntimeError("stopped by the test")
+
+    def land(body: str):
+        service = Service(lambda table, key: (200, body), requests_per_commit=250)
+        return land_missing(service, landing, "backup_replies", keys)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Landing, "append", append_until_half_has_landed)
+        land("first")
+    before = landing.table("backup_replies").count()
+    replies = records(land("second"))
+    assert Counter(reply["body"] for reply in replies) == {"first": before, "second": 1000 - before} and before < 700
+    assert len({reply["request_key"] for reply in replies}) == 1000
 
 
 def test_an_extraction_lands_what_the_loaders_need(spark, landing):
