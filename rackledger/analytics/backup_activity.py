@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rackledger.functions.dates import seconds_between, start_of_hour
+from rackledger.functions.dates import SECONDS_PER_DAY, seconds_between, start_of_hour
 from rackledger.functions.numbers import total
 from rackledger.functions.text import machine_key, non_empty
 from rackledger.operators.columns import union_by_name
@@ -19,8 +19,8 @@ _SKETCH_BITS = 14
 
 def backup_daily_summary(spark: SparkSession, source: str) -> DataFrame:
     """Sum up outcomes and stored volume per server and day, with the success rate of the last seven days."""
-    log = Landing(spark, source).table("backup_log")
-    jobs = latest_jobs(log, "server_name", "client_name", "job_status", "started_at", "size_bytes")
+    landing = Landing(spark, source)
+    jobs = latest_jobs(landing, "server_name", "client_name", "job_status", "started_at", "size_bytes")
     days = (
         jobs.where("started_at IS NOT NULL")
         .groupBy("server_name", F.to_date("started_at").alias("job_date"))
@@ -46,28 +46,30 @@ def backup_daily_summary(spark: SparkSession, source: str) -> DataFrame:
 def backup_peak_concurrency(spark: SparkSession, source: str) -> DataFrame:
     """Find the most jobs that each server ran at once on each day, when, and how long it was busy.
 
-    Jobs are cut at every full hour, so the distinct instants of each server's hour can be swept on their own.
+    Jobs are cut at every full hour, so the distinct instants of each server's hour can be swept on their own. A day
+    that a job runs through from end to end is one piece, which raises the whole day's level.
     """
-    jobs = latest_jobs(Landing(spark, source).table("backup_log"), "server_name", "started_at", "finished_at")
-    hours = F.sequence(
-        start_of_hour(F.col("started_at")),
-        F.expr("finished_at - INTERVAL 1 MICROSECOND"),
-        F.expr("INTERVAL 1 HOUR"),
-    )
-    events = (
+    jobs = latest_jobs(Landing(spark, source), "server_name", "started_at", "finished_at")
+    by_day = (
         jobs.where("finished_at > started_at")
-        .withColumn("hour_start", F.explode(hours))
+        .withColumn("day", F.expr("explode(sequence(date(started_at), date(finished_at - INTERVAL 1 MICROSECOND)))"))
         .selectExpr(
             "server_name",
-            "hour_start",
-            """stack(2,
-                     greatest(started_at, hour_start), 1,
-                     least(finished_at, hour_start + INTERVAL 1 HOUR), -1) AS (moment, change)""",
+            "greatest(started_at, CAST(day AS timestamp_ntz)) AS begins",
+            "least(finished_at, CAST(day AS timestamp_ntz) + INTERVAL 24 HOURS) AS ends",
+            "ends - begins = INTERVAL 24 HOURS AS is_whole_day",
         )
     )
+    last_instant = F.expr("if(is_whole_day, begins, ends - INTERVAL 1 MICROSECOND)")
+    hours = F.sequence(start_of_hour(F.col("begins")), last_instant, F.expr("INTERVAL 1 HOUR"))
+    piece = ("server_name", "is_whole_day", "hour_start")
+    events = by_day.withColumn("hour_start", F.explode(hours)).selectExpr(
+        *piece,
+        "stack(2, greatest(begins, hour_start), 1, least(ends, hour_start + INTERVAL 1 HOUR), -1) AS (moment, change)",
+    )
     # Netting each instant also keeps a job from overlapping one that begins as it finishes.
-    instants = events.groupBy("server_name", "hour_start", "moment").agg(F.sum("change").alias("change"))
-    sweep = Window.partitionBy("server_name", "hour_start").orderBy("moment")
+    instants = events.groupBy(*piece, "moment").agg(F.sum("change").alias("change"))
+    sweep = Window.partitionBy(*piece).orderBy("moment")
     levels = instants.withColumns(
         {
             "active": F.sum("change").over(sweep.rowsBetween(Window.unboundedPreceding, 0)),
@@ -78,16 +80,17 @@ def backup_peak_concurrency(spark: SparkSession, source: str) -> DataFrame:
         levels.where("active > 0")
         .groupBy("server_name", F.to_date("hour_start").alias("load_date"))
         .agg(
-            F.expr("min(struct(-active AS negated_jobs, moment)) AS peak"),
+            F.expr("min(struct(-active AS negated_jobs, moment)) FILTER (WHERE NOT is_whole_day) AS peak"),
+            F.expr("max(if(is_whole_day, active, 0)) AS all_day_jobs"),
             F.sum(seconds_between(F.col("moment"), F.col("lasts_until"))).alias("busy"),
         )
     )
     return days.selectExpr(
         "server_name",
         "load_date",
-        "-peak.negated_jobs AS peak_jobs",
-        "peak.moment AS peak_at",
-        "bigint(busy) AS busy_seconds",
+        "all_day_jobs - zeroifnull(peak.negated_jobs) AS peak_jobs",
+        "coalesce(peak.moment, CAST(load_date AS timestamp_ntz)) AS peak_at",
+        f"if(all_day_jobs > 0, {SECONDS_PER_DAY}, bigint(busy)) AS busy_seconds",
     )
 
 
@@ -96,9 +99,9 @@ def backup_top_clients(spark: SparkSession, source: str, places: int = 5) -> Dat
 
     Spark applies the limit on places within each task first, so a server's clients never meet in one.
     """
-    log = Landing(spark, source).table("backup_log")
+    landing = Landing(spark, source)
     clients = materialize(
-        latest_jobs(log, "server_name", "client_name", "job_status", "size_bytes")
+        latest_jobs(landing, "server_name", "client_name", "job_status", "size_bytes")
         .where(f"{SUCCEEDED} AND client_name IS NOT NULL AND size_bytes > 0")
         .groupBy("server_name", "client_name")
         .agg(F.count("*").alias("jobs"), F.sum("size_bytes").alias("stored_bytes"))
@@ -118,8 +121,8 @@ def backup_top_clients(spark: SparkSession, source: str, places: int = 5) -> Dat
 
 def backup_error_patterns(spark: SparkSession, source: str) -> DataFrame:
     """Group the jobs that went wrong by the first line of their error, with its numbers blanked out."""
-    log = Landing(spark, source).table("backup_log")
-    jobs = latest_jobs(log, "server_name", "client_name", "job_status", "started_at", "error_text")
+    landing = Landing(spark, source)
+    jobs = latest_jobs(landing, "server_name", "client_name", "job_status", "started_at", "error_text")
     first_line = F.lower(F.regexp_extract("error_text", r"\A[^\r\n]*", 0))
     pattern = F.trim(F.regexp_replace(F.regexp_replace(first_line, "[0-9]+", "#"), r"[ \t]+", " "))
     return (
@@ -141,7 +144,7 @@ def backup_size_anomalies(spark: SparkSession, source: str, factor: int = 5, min
     Peers share server, client, policy and level. A jump hints at mass change, a drop at lost data.
     """
     peers = ["server_name", "client_name", "policy_name", "backup_level"]
-    jobs = latest_jobs(Landing(spark, source).table("backup_log"), *peers, "job_status", "size_bytes")
+    jobs = latest_jobs(Landing(spark, source), *peers, "job_status", "size_bytes")
     sized = materialize(jobs.where(f"{SUCCEEDED} AND client_name IS NOT NULL AND size_bytes > 0"))
     return (
         with_group_median(sized, peers, "size_bytes")
@@ -164,9 +167,9 @@ def approx_backup_durations(spark: SparkSession, source: str) -> DataFrame:
 
     The quantile sketches are merged across tasks and are off by at most 0.05% of a group's jobs.
     """
-    log = Landing(spark, source).table("backup_log")
+    landing = Landing(spark, source)
     groups = (
-        latest_jobs(log, "policy_name", "backup_level", "job_status", "started_at", "finished_at")
+        latest_jobs(landing, "policy_name", "backup_level", "job_status", "started_at", "finished_at")
         .where(f"{SUCCEEDED} AND finished_at >= started_at")
         .withColumn("seconds", seconds_between(F.col("started_at"), F.col("finished_at")).cast("double"))
         .groupBy("policy_name", "backup_level")

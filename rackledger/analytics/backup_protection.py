@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rackledger.defaults import BACKUP_CUTOFF
 from rackledger.functions.dates import SECONDS_PER_HOUR, local_time, minute_number, parse_time, seconds_between
-from rackledger.functions.text import machine_key
+from rackledger.functions.text import folded, is_ip_address, machine_key
 from rackledger.loaders.backups import client_rows
 from rackledger.loaders.inventory import every_run, latest_run
 from rackledger.loaders.inventory_columns import VMS
@@ -31,7 +31,7 @@ def vm_backup_coverage(
     landing = Landing(spark, source)
     machines = latest_run(landing, VMS.only("vm_name", "power_state"))
     backups = (
-        latest_jobs(landing.table("backup_log"), "client_name", "job_status", "finished_at")
+        latest_jobs(landing, "client_name", "job_status", "finished_at")
         .groupBy(machine_key("client_name").alias("machine"))
         .agg(F.count("*").alias("jobs"), F.expr(f"max(finished_at) FILTER (WHERE {SUCCEEDED}) AS last_success"))
     )
@@ -53,9 +53,13 @@ def vm_backup_coverage(
 def stale_backup_clients(
     spark: SparkSession, source: str, as_of: datetime = BACKUP_CUTOFF, max_age_hours: int = 72
 ) -> DataFrame:
-    """List the machines that backup appliances still keep as clients but that none has seen lately."""
+    """List the machines that backup appliances still keep as clients but that none has seen lately.
+
+    A client that is named by its IP address goes by the whole address.
+    """
     clients = client_rows(Landing(spark, source).payloads("export_files"))
-    machines = clients.groupBy(machine_key("client").alias("machine_key")).agg(
+    machine = F.when(is_ip_address("client"), folded("client")).otherwise(machine_key("client"))
+    machines = clients.groupBy(machine.alias("machine_key")).agg(
         F.count_distinct("appliance").alias("appliances"),
         F.max(parse_time(F.col("last_seen"))).alias("last_seen_at"),
     )
@@ -65,8 +69,8 @@ def stale_backup_clients(
 
 def backup_failure_streaks(spark: SparkSession, source: str, min_jobs: int = 3) -> DataFrame:
     """Find runs of at least ``min_jobs`` failed or missed backups of a client, and when each ended."""
-    log = Landing(spark, source).table("backup_log")
-    jobs = latest_jobs(log, "client_name", "job_status", "started_at")
+    landing = Landing(spark, source)
+    jobs = latest_jobs(landing, "client_name", "job_status", "started_at")
     # A stretch is any number of jobs that went wrong and the success that ends them, if there is one.
     stretches = jobs.where(f"{HAS_ENDED} AND client_name IS NOT NULL AND started_at IS NOT NULL").selectExpr(
         "client_name",
@@ -95,7 +99,7 @@ def backup_recovery_gaps(
 ) -> DataFrame:
     """Measure how long each client went without a new restore point, and how often that was too long."""
     cutoff = local_time(as_of)
-    jobs = latest_jobs(Landing(spark, source).table("backup_log"), "client_name", "job_status", "finished_at")
+    jobs = latest_jobs(Landing(spark, source), "client_name", "job_status", "finished_at")
     point = F.when(F.expr(SUCCEEDED) & (F.col("finished_at") <= cutoff), F.col("finished_at"))
     # A span is a run of restore points with what is known about the gaps inside it.
     spans = (
@@ -129,7 +133,7 @@ def backup_failures_by_host(spark: SparkSession, source: str) -> DataFrame:
     """
     landing = Landing(spark, source)
     job_days = (
-        latest_jobs(landing.table("backup_log"), "client_name", "job_status", "started_at")
+        latest_jobs(landing, "client_name", "job_status", "started_at")
         .where(f"{HAS_ENDED} AND started_at IS NOT NULL")
         .groupBy(machine_key("client_name").alias("machine"), F.to_date("started_at").alias("day"))
         .agg(F.count("*").alias("jobs"), F.expr(f"count_if({WENT_WRONG}) AS bad_jobs"))
@@ -157,8 +161,8 @@ def backup_failures_by_host(spark: SparkSession, source: str) -> DataFrame:
 
 def backup_restore_chains(spark: SparkSession, source: str) -> DataFrame:
     """Follow each successful backup back to the full one it builds on, and add up what a restore reads."""
-    log = Landing(spark, source).table("backup_log")
-    jobs = latest_jobs(log, "parent_job_id", "backup_level", "job_status", "size_bytes").where(SUCCEEDED)
+    landing = Landing(spark, source)
+    jobs = latest_jobs(landing, "parent_job_id", "backup_level", "job_status", "size_bytes").where(SUCCEEDED)
     nodes = jobs.selectExpr(
         "job_id AS node",
         "if(backup_level <=> 'full', NULL, parent_job_id) AS parent",
@@ -176,8 +180,8 @@ def backup_restore_chains(spark: SparkSession, source: str) -> DataFrame:
 
 def restore_test_sample(spark: SparkSession, source: str, seed: int = 0, one_in: int = 100) -> DataFrame:
     """Draw a repeatable random sample of each server's successful backups for restore tests."""
-    log = Landing(spark, source).table("backup_log")
-    jobs = latest_jobs(log, "server_name", "client_name", "job_status", "started_at").where(SUCCEEDED)
+    landing = Landing(spark, source)
+    jobs = latest_jobs(landing, "server_name", "client_name", "job_status", "started_at").where(SUCCEEDED)
     return stratified_sample(materialize(jobs), "server_name", "job_id", one_in, seed).selectExpr(
         "server_name",
         "int(pick_no) AS pick_no",

@@ -16,6 +16,7 @@ from rackledger.operators.joins import attach
 from rackledger.sources.landing import Landing
 
 POWERED_ON = "power_state = 'Powered On'"
+HOST_IS_USABLE = "connection_state = 'connected' AND maintenance_state = 'notInMaintenance'"
 
 
 def cluster_capacity(spark: SparkSession, source: str) -> DataFrame:
@@ -46,20 +47,26 @@ def cluster_capacity(spark: SparkSession, source: str) -> DataFrame:
 def cluster_failover_headroom(spark: SparkSession, source: str) -> DataFrame:
     """Tell whether each cluster's running machines would still fit in memory if its largest host failed.
 
-    It looks at the latest run of the hosts, and at the memory that machines use rather than were given.
+    It looks at the latest run of the hosts, and at the memory that machines use or, if they report none, were given.
+    Only hosts that are known to be connected and out of maintenance are usable. The figures are null where the memory
+    of a usable host or of a running machine is unknown.
     """
     landing = Landing(spark, source)
-    latest = [latest_run_date(landing, HOSTS)]
-    hosts = some_runs(landing, HOSTS.only("vcenter", "cluster", "host_memory_gb"), latest)
-    machines = some_runs(landing, VMS.only("vcenter", "cluster", "power_state", "memory_utilization"), latest)
+    latest, place = [latest_run_date(landing, HOSTS)], ("vcenter", "cluster")
+    hosts = some_runs(landing, HOSTS.only(*place, "host_memory_gb", "connection_state", "maintenance_state"), latest)
+    machines = some_runs(landing, VMS.only(*place, "power_state", "memory_utilization", "memory"), latest)
+    is_usable, is_machine = F.expr(HOST_IS_USABLE), F.isnotnull("power_state")
+    offered, needed = F.when(is_usable, F.col("host_memory_gb")), F.coalesce("memory_utilization", "memory")
+    surviving = F.zeroifnull(F.sum(offered) - F.max(offered))
     clusters = (
         union_by_name([hosts, machines.where(POWERED_ON)])
         .where("cluster IS NOT NULL")
-        .groupBy("vcenter", "cluster")
+        .groupBy(*place)
         .agg(
-            F.count_if(F.isnull("power_state")).alias("hosts"),
-            F.expr("zeroifnull(sum(host_memory_gb) - max(host_memory_gb)) AS surviving_memory_gb"),
-            total("memory_utilization").alias("used_memory_gb"),
+            F.count_if(~is_machine).alias("hosts"),
+            F.count_if(is_usable).alias("usable_hosts"),
+            F.when(F.count(offered) == F.count_if(is_usable), surviving).alias("surviving_memory_gb"),
+            F.when(F.count(needed) == F.count_if(is_machine), total(needed)).alias("used_memory_gb"),
         )
     )
     return clusters.selectExpr(

@@ -9,6 +9,11 @@ def short_hostname(name: Column | str) -> Column:
     return F.substring_index(name, ".", 1)
 
 
+def is_ip_address(name: Column | str) -> Column:
+    """Whether the text, without outer spaces, is four numbers between dots."""
+    return F.trim(name).rlike(r"\A[0-9]{1,3}(?:\.[0-9]{1,3}){3}\z")
+
+
 def host_from_text(description: Column | str) -> Column:
     """The short name of the host that a description ends with, as in "Server 7.1 on h1.example.com"."""
     return short_hostname(F.substring_index(description, " ", -1))

@@ -40,7 +40,7 @@ def backup_duration_model(
     columns = ("client_name", "policy_name", "backup_level", "job_status", "started_at", "finished_at")
     seconds = seconds_between(F.col("started_at"), F.col("finished_at")).cast("double")
     jobs = materialize(
-        latest_jobs(Landing(spark, source).table("backup_log"), *columns)
+        latest_jobs(Landing(spark, source), *columns)
         .where(f"{SUCCEEDED} AND finished_at > started_at")
         .withColumns({"actual_seconds": seconds, "is_training": is_training(cutoff)})
     )

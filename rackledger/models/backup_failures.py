@@ -39,7 +39,7 @@ def backup_failure_model(
     warehouse = Warehouse(spark, target)
     columns = ("server_name", "client_name", "backup_level", "started_at", "finished_at")
     jobs = materialize(
-        latest_jobs(Landing(spark, source).table("backup_log"), *columns, "job_status")
+        latest_jobs(Landing(spark, source), *columns, "job_status")
         .where(f"{HAS_ENDED} AND started_at IS NOT NULL")
         .withColumns({"went_wrong": F.expr(WENT_WRONG), "is_training": is_training(cutoff)})
     )

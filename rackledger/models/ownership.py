@@ -20,13 +20,15 @@ from rackledger.scratch import materialize
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 
-# A folder, a host or a machine's holdings point to an application that has at least this share of them.
-MIN_SHARE = 0.2
 
-
-def vm_app_suggestions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def vm_app_suggestions(
+    spark: SparkSession, source: str, target: str | None = None, min_share: float = 0.2
+) -> DataFrame:
     """Suggest an application for each current virtual machine without one, null if there is no clue.
 
+    A folder, a host or a machine's holdings are a clue to each application that has at least ``min_share`` of them.
+    All rows are counted first. A lower share admits weaker clues, up to 1 / ``min_share`` per machine and kind.
+
     ``evidence`` names the kinds of clue behind a suggestion. The accuracy on the tagged machines goes to
     the table ``vm_app_suggestions_quality``.
     """
@@ -46,7 +48,7 @@ def vm_app_suggestions(spark: SparkSession, source: str, target: str | None = No
     holdings = databases.union(mounts.selectExpr("'share'", "clients", "own_app_ids")).select(
         "kind", machine_key("host_name").alias("machine"), app_key("app_id").alias("app")
     )
-    judged = materialize(suggest_applications(machines, holdings))
+    judged = materialize(suggest_applications(machines, holdings, min_share))
     quality = judged.where("tag IS NOT NULL").selectExpr(
         "count(*) AS tagged_vms",
         "count(suggested_app) AS suggested",
@@ -56,12 +58,13 @@ def vm_app_suggestions(spark: SparkSession, source: str, target: str | None = No
     return judged.where("tag IS NULL").select("resource_id", "vm_name", "suggested_app", "confidence", "evidence")
 
 
-def suggest_applications(machines: DataFrame, holdings: DataFrame) -> DataFrame:
+def suggest_applications(machines: DataFrame, holdings: DataFrame, min_share: float) -> DataFrame:
     """Add ``suggested_app``, ``confidence`` and ``evidence`` to all machines, tagged or not.
 
     ``holdings`` has a row ``(kind, machine, app)`` for each thing of an application that a machine uses.
     """
-    clues = materialize(_neighbour_clues(machines).unionByName(_holding_clues(machines, holdings)))
+    from_neighbours = _neighbour_clues(machines, min_share)
+    clues = materialize(from_neighbours.unionByName(_holding_clues(machines, holdings, min_share)))
     # The factor that best turns strengths into hit rates, by least squares. Half a hit is the prior.
     trust = (
         clues.groupBy("kind")
@@ -85,28 +88,28 @@ def suggest_applications(machines: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour_clues(machines: DataFrame) -> DataFrame:
+def _neighbour_clues(machines: DataFrame, min_share: float) -> DataFrame:
     """Clues from the tags of the other machines in the same folder or on the same host."""
     places = machines.unpivot(["resource_id", "tag"], ["folder", "host"], "kind", "place")
-    votes = _leading_apps(places.withColumnRenamed("tag", "app"), ["kind", "place"])
+    votes = _leading_apps(places.withColumnRenamed("tag", "app"), ["kind", "place"], min_share)
     return (
         attach(places, votes, ["kind", "place"], "inner")
         .withColumns({"votes": F.expr("votes - int(app <=> tag)"), "voters": F.expr("voters - int(tag IS NOT NULL)")})
-        .where(f"votes > 0 AND votes >= {MIN_SHARE} * voters")
+        .where(f"votes > 0 AND votes >= {min_share} * voters")
         .selectExpr("resource_id", "tag", "kind", "app", "votes / (voters + 1) AS strength")
     )
 
 
-def _holding_clues(machines: DataFrame, holdings: DataFrame) -> DataFrame:
+def _holding_clues(machines: DataFrame, holdings: DataFrame, min_share: float) -> DataFrame:
     """Clues from the applications of the databases that run on a machine and the shares that it mounts."""
-    votes = _leading_apps(holdings, ["kind", "machine"])
+    votes = _leading_apps(holdings, ["kind", "machine"], min_share)
     return attach(machines, votes, "machine", "inner").selectExpr(
         "resource_id", "tag", "kind", "app", "votes / (voters + 1) AS strength"
     )
 
 
-def _leading_apps(ballots: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's applications with :data:`MIN_SHARE` of its rows or more, as ``votes`` out of ``voters``."""
+def _leading_apps(ballots: DataFrame, keys: list[str], min_share: float) -> DataFrame:
+    """Each key's applications with ``min_share`` of its rows or more, as ``votes`` out of ``voters``."""
     votes = ballots.dropna(subset=[*keys, "app"]).groupBy(*keys, "app").agg(F.count("*").alias("votes"))
     voters = votes.groupBy(*keys).agg(F.sum("votes").alias("voters"))
-    return attach(votes, voters, keys, "inner").where(f"votes >= {MIN_SHARE} * voters")
+    return attach(votes, voters, keys, "inner").where(f"votes >= {min_share} * voters")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from rackledger.operators.rows import latest_by
+from rackledger.sinks.warehouse import Table
+from rackledger.sources.landing import Landing
 
 # Conditions on a job or a line.
 SUCCEEDED = "job_status = 'success'"
@@ -10,7 +12,23 @@ WENT_WRONG = "job_status IN ('failed', 'missed')"
 HAS_ENDED = "job_status IN ('success', 'failed', 'missed')"
 
 
-def latest_jobs(log: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``job_id``, with these columns of its last line. No other column is read or shuffled."""
-    lines = log.select("job_id", "reported_at", *columns)
+def latest_jobs(landing: Landing, *columns: str) -> DataFrame:
+    """One row per ``job_id``, with these columns of its last line. No other column is read or shuffled.
+
+    If :func:`compact_jobs` has run since the log last changed, this is a plain scan.
+    """
+    compacted = _compacted(landing)
+    if compacted.exists() and compacted.notes()["log"] == landing.location("backup_log").fingerprint():
+        return compacted.read().select("job_id", *columns)
+    lines = landing.table("backup_log").select("job_id", "reported_at", *columns)
     return latest_by(lines, ["job_id"], "reported_at").drop("reported_at")
+
+
+def compact_jobs(landing: Landing) -> None:
+    """Store each job's last line beside the log, which spares every analysis its own shuffle of the largest table."""
+    notes = {"log": landing.location("backup_log").fingerprint()}
+    _compacted(landing).replace(latest_by(landing.table("backup_log"), ["job_id"], "reported_at"), notes)
+
+
+def _compacted(landing: Landing) -> Table:
+    return Table(landing.folder / "compacted_backup_log")

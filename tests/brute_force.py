@@ -200,7 +200,11 @@ class Expected:
                 yield file["file_id"], *map(record.get, names), record["Client"] and record["Client"].split(".")[0]
 
     def stale_backup_clients(self):
-        for key, rows in grouped(self.backup_clients(), lambda row: machine(row[1])).items():
+        def client_key(row):
+            name = (row[1] or "").strip(" ")
+            return name if re.fullmatch(r"([0-9]{1,3}\.){3}[0-9]{1,3}", name) else machine(row[1])
+
+        for key, rows in grouped(self.backup_clients(), client_key).items():
             seen = max(filter(None, (moment(row[5], "%Y-%m-%d %H:%M:%S") for row in rows)), default=None)
             if key and (not seen or seen < datetime(2025, 3, 7, 6)):
                 yield key, len({row[2] for row in rows} - {None}), seen

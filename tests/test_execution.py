@@ -1,6 +1,7 @@
 """The properties of executed plans that the jobs rely on at scale."""
 
 import re
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from rackledger.catalog import jobs
 from rackledger.errors import LoadError
+from rackledger.filesystem import Location
 from rackledger.loaders.inventory import latest_run
 from rackledger.loaders.inventory_columns import VMS
 from rackledger.operators.joins import attach, lookup_join
-from rackledger.scratch import materialize, shared_folder
+from rackledger.scratch import materialize, materialize_all, release, scratch_scope, shared_folder
+from rackledger.sources.backup_log import compact_jobs, latest_jobs
 from rackledger.sources.landing import Landing
 from tests.comparing import settings, tuples
 
@@ -56,9 +59,20 @@ def test_a_lookup_spreads_the_pairs_of_a_key_that_crowds_the_master(spark, entry
     assert max(per_task) <= sum(per_task) * max(1 / 3, 2 / spark.sparkContext.defaultParallelism)
 
 
+@pytest.mark.parametrize(("record_rows", "master_rows"), [(20_000, 1000), (200_000, 100)])
+def test_a_lookup_spreads_a_key_by_its_number_of_pairs(spark, record_rows, master_rows):
+    sides = [spark.range(size).selectExpr("string(id < 0) AS key", "id") for size in (record_rows, master_rows)]
+    with settings(spark, NO_BROADCASTS):
+        per_task = [count for _, count in tuples(lookup_join(*sides, "key").groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == record_rows * master_rows
+    assert max(per_task) <= sum(per_task) * max(1 / 4, 2 / spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize(
     ("job", "scans"),
     [
+        ("view_cells", 1),
+        ("view_schema_inference", 1),
         ("paged_scan_audit", 3),
         ("vm_rightsizing", 2),
         ("hardware_expiry_plan", 1),
@@ -92,7 +106,27 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(9)).inputFiles())
 
 
+def test_a_scope_releases_its_own_intermediate_results_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = [file for table in materialize_all(outside, outside) for file in table.inputFiles()]
+        release(outside.where("id > 0"))
+    assert outside.count() == 3 and inside and not any(Location(spark, file).exists() for file in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(LoadError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_compacted_log_is_read_without_a_shuffle_until_lines_land(spark, landing):
+    landing.job(1, "running", reported_at=datetime(2025, 3, 8))
+    landing.job(1, "failed")
+    inputs = Landing(spark, landing.write())
+    compact_jobs(inputs)
+    compacted = latest_jobs(inputs, "job_status")
+    assert tuples(compacted) == [(1, "failed")] and "Exchange" not in executed_plan(compacted)
+    landing.job(2)
+    landing.write()
+    assert tuples(latest_jobs(inputs, "job_status")) == [(1, "failed"), (2, "success")]
