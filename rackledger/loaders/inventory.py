@@ -9,8 +9,8 @@ from rackledger.functions.numbers import is_number, to_double
 from rackledger.loaders.inventory_columns import HOSTS, VMS, Inventory, Metric, Number, Text
 from rackledger.loaders.scan_check import checked_scans
 from rackledger.operators.columns import column
-from rackledger.operators.joins import attach, prefilter
-from rackledger.operators.rows import with_decoded
+from rackledger.operators.joins import prefilter
+from rackledger.operators.rows import counted, in_batches, unbatched, with_decoded
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.writers import rejects, too_long, write_declared
 from rackledger.sources.landing import Landing
@@ -47,17 +47,18 @@ def load_inventory(landing: Landing, warehouse: Warehouse, inventory: Inventory,
 
 def inventory_rows(listed: DataFrame, replies: DataFrame, inventory: Inventory) -> DataFrame:
     """One row per listed record, repeats included, with the array ``rejects`` of values that don't fit."""
-    attributes = attach(listed, _attributes(listed, replies, inventory), RESOURCE_RUN)
+    # Both sides are aggregated by the join key, so the wide rows are shuffled once and repeated only afterwards.
+    distinct = counted(listed, "_copies").join(_attributes(listed, replies, inventory), list(RESOURCE_RUN), "left")
+    attributes = unbatched(in_batches(distinct, "_copies"), "_copies")
     bad_numbers = {
         declared.name: _unless_number(column(declared.attribute))
         for declared in inventory.columns
         if isinstance(declared, Number)
     }
     rows = attributes.select(*_columns(inventory), rejects(bad_numbers, "not_a_number").alias("rejects"))
-    widths = {declared.name: declared.width for declared in inventory.columns if isinstance(declared, Text)}
     # A filter on rejects must not be pushed down. It would mention every column, and the optimizer's
     # constraint inference takes exponential time in the number of renamed columns that a filter mentions.
-    return with_decoded(rows, "rejects", F.concat("rejects", too_long(widths)))
+    return with_decoded(rows, "rejects", F.concat("rejects", too_long(inventory.widths)))
 
 
 def listed_rows(landing: Landing, inventory: Inventory) -> DataFrame:

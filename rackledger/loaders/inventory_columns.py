@@ -74,6 +74,11 @@ class Inventory:
     lookup_key: str | None = None
     is_rare: bool = False
 
+    @property
+    def widths(self) -> dict[str, int]:
+        """The declared width of each text column."""
+        return {column.name: column.width for column in self.columns if isinstance(column, Text)}
+
     def only(self, *names: str) -> Inventory:
         """The same inventory with just these columns, so that no other attribute is carried along."""
         by_name = {column.name: column for column in self.columns}

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from rackledger.functions.numbers import BYTES_PER_TB, scale_units
 from rackledger.loaders.scan_check import checked_scans
 from rackledger.operators.columns import drop_columns, project_columns
-from rackledger.operators.joins import lookup_join, outer_reconcile, reconciled_counts
+from rackledger.operators.joins import lookup_join, reconciled_counts
+from rackledger.operators.rows import repeat_rows
+from rackledger.scratch import materialize
 from rackledger.session import in_parallel
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.writers import write_keyed
@@ -54,16 +56,15 @@ def san_hosts(spark: SparkSession, source: str, target: str | None = None, stric
 
 def san_report(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the block storage report: both views reconciled, stored for lookups by display name."""
-    warehouse = Warehouse(spark, target)
-    rows = snapshot_report(Landing(spark, source), warehouse, strict)
-    return write_keyed(warehouse.table("san_report"), rows, SAN_LOOKUP_KEY)
+    return load_report(Landing(spark, source), Warehouse(spark, target), strict)
 
 
-def snapshot_report(landing: Landing, warehouse: Warehouse, strict: bool = False) -> DataFrame:
-    """Snapshot both views and their reconciliation, and return the latter."""
+def load_report(landing: Landing, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Snapshot both views and their reconciliation, and replace the table. Equal rows are counted once for both."""
     sides = [partial(_snapshot_side, landing, warehouse, side, strict) for side in (BY_GROUP, BY_SERVER)]
-    by_group, by_server = in_parallel(landing.spark, sides)
-    return warehouse.snapshot("san_report").replace(outer_reconcile(by_group, by_server, SAN_COLUMNS))
+    counts = materialize(reconciled_counts(*in_parallel(landing.spark, sides), "copies"))
+    warehouse.snapshot("san_report").replace(repeat_rows(counts, "copies"))
+    return write_keyed(warehouse.table("san_report"), counts, SAN_LOOKUP_KEY, copies="copies")
 
 
 def storage_records(scans: Scans, side: Side) -> DataFrame:

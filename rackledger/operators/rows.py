@@ -72,11 +72,12 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return unbatched(rows.where(~is_many).unionByName(shared, allowMissingColumns=True), copies)
 
 
-def cluster_by(rows: DataFrame, key: str) -> DataFrame:
+def cluster_by(rows: DataFrame, key: str, copies: str | None = None) -> DataFrame:
     """Partition and sort by ``key``, so that each written file covers a narrow range of it.
 
-    A hot key spans several partitions, even if all its rows are copies of each other.
+    A hot key spans several partitions, even if all its rows are copies of each other. Rows that are counted already
+    name the column with their ``copies``, and come out that often.
     """
-    batches = in_batches(counted(rows, "_copies"), "_copies")
+    batches = in_batches(rows.withColumnRenamed(copies, "_copies") if copies else counted(rows, "_copies"), "_copies")
     ranged = batches.repartitionByRange(column(key), F.xxhash64(*map(column, batches.columns)))
     return unbatched(ranged, "_copies").sortWithinPartitions(column(key))

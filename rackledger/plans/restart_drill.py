@@ -5,11 +5,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackledger.loaders.san import SAN_LOOKUP_KEY, snapshot_report
+from rackledger.loaders.san import load_report
 from rackledger.plans.refresh import LOADERS, run_loaders
 from rackledger.session import small_table
 from rackledger.sinks.warehouse import Table, Warehouse
-from rackledger.sinks.writers import write_keyed
 from rackledger.sources.landing import Landing
 
 
@@ -17,30 +16,30 @@ class _Stop(BaseException):
     """Ends a load as a kill would. It is no ``Exception``, so no error handling runs."""
 
 
-def _stop(*arguments) -> None:
-    raise _Stop
-
-
 class _TableThatStops(Table):
     """Stops when the data files are written, just before they would be committed."""
 
-    _commit = _stop
+    def _commit(self, *arguments) -> None:
+        raise _Stop
+
+
+class _WarehouseThatStops(Warehouse):
+    def table(self, name: str) -> Table:
+        return _TableThatStops(super().table(name).location)
 
 
 def refresh_restart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stop a refresh while it writes ``san_report``, resume it, and tell what each table went through.
 
-    The second attempt shares nothing with the first but the files in ``target``.
+    The first attempt runs the loaders one after the other, and the stop ends all of it. The second shares nothing with
+    it but the files in ``target``.
     """
     landing, warehouse = Landing(spark, source), Warehouse(spark, target)
-    cut_off = [loader.name for loader in LOADERS].index("san_report")
     first_attempt = [
-        *LOADERS[:cut_off],
-        replace(LOADERS[cut_off], run=_stop_in_san_report),
-        *(replace(loader, run=_stop) for loader in LOADERS[cut_off + 1 :]),
+        replace(loader, run=_stop_in_san_report) if loader.name == "san_report" else loader for loader in LOADERS
     ]
     with suppress(_Stop):
-        run_loaders(landing, warehouse, first_attempt)
+        run_loaders(landing, warehouse, first_attempt, at_once=1)
     after_stop = {name: warehouse.table(name).row_count() for loader in LOADERS for name in loader.tables}
     rows = [
         (name, entry["attempt"], after_stop[name], warehouse.table(name).row_count())
@@ -52,6 +51,4 @@ def refresh_restart(spark: SparkSession, source: str, target: str | None = None)
 
 
 def _stop_in_san_report(spark: SparkSession, source: str, target: str) -> None:
-    warehouse = Warehouse(spark, target)
-    rows = snapshot_report(Landing(spark, source), warehouse)
-    write_keyed(_TableThatStops(warehouse.table("san_report").location), rows, SAN_LOOKUP_KEY)
+    load_report(Landing(spark, source), _WarehouseThatStops(spark, target))

@@ -22,14 +22,14 @@ def write_inferred(table: Table, rows: DataFrame) -> DataFrame:
     return table.replace(storable(rows))
 
 
-def write_keyed(table: Table, rows: DataFrame, key: str) -> DataFrame:
+def write_keyed(table: Table, rows: DataFrame, key: str, copies: str | None = None) -> DataFrame:
     """:func:`write_inferred`, laid out so that a lookup of one ``key`` reads little.
 
     Sorted files let Parquet's value ranges rule out almost every row group, and a Bloom filter rules out
-    the last one for a key that is absent.
+    the last one for a key that is absent. Rows that are counted already name the column with their ``copies``.
     """
     options = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
-    return table.replace(cluster_by(storable(rows), key), options=options)
+    return table.replace(cluster_by(storable(rows), key, copies), options=options)
 
 
 def write_declared(
