@@ -1,4 +1,4 @@
-"""The command line: one command per job, with the job's parameters as options, plus ``land`` and ``sql``."""
+"""The command line: one command per job, with its parameters as options, and a few for housekeeping."""
 
 import argparse
 import inspect
@@ -14,7 +14,9 @@ from rackledger.errors import LoadError
 from rackledger.plans.extraction import FILE_KINDS, land_files
 from rackledger.plans.statements import run_statement
 from rackledger.session import build_session
+from rackledger.sinks.database import Database
 from rackledger.sinks.warehouse import Warehouse
+from rackledger.sources.backup_log import compact_jobs
 from rackledger.sources.landing import Landing
 from rackledger.streaming.running import Pace
 
@@ -60,11 +62,18 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("kind", choices=FILE_KINDS)
     land.add_argument("path", help="a file, a folder or a pattern")
 
+    compact = add_command("compact", "Store the last line of each backup job, to speed the analyses up.", _compact)
+    compact.add_argument("source", help="the landing folder")
+
     sql = add_command("sql", "Run one Spark SQL statement on the stored tables.", _sql)
     sql.add_argument("target", help="the folder of the stored tables")
     sql.add_argument("statement")
     sql.add_argument("--parameters", type=json.loads, default={}, help="a JSON object")
 
+    execute = add_command("execute", "Run statements in a relational database, in one transaction.", _execute)
+    execute.add_argument("jdbc_url")
+    execute.add_argument("statements", nargs="+", help="in the database's own dialect")
+
     for name, job in jobs().items():
         command = add_command(name, inspect.getdoc(job), _job)
         command.add_argument("source", help="the landing folder")
@@ -105,5 +114,13 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     land_files(Landing(spark, options.source), options.kind, options.path)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    compact_jobs(Landing(spark, options.source))
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_statement(Warehouse(spark, options.target), options.statement, options.parameters)
+
+
+def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
+    Database(spark, options.jdbc_url).execute(*options.statements)

@@ -3,24 +3,36 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from inspect import signature
+from threading import Event
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.errors import LoadError
 from rackledger.filesystem import CommitLog
-from rackledger.loaders.assets import application_assets, database_assets, hardware_assets, middleware_assets
-from rackledger.loaders.backups import backup_clients, backup_jobs
+from rackledger.loaders.assets import (
+    application_assets,
+    database_assets,
+    hardware_assets,
+    middleware_assets,
+    view_named,
+)
+from rackledger.loaders.backups import JOB_TABLE_PREFIX, backup_clients, backup_jobs
 from rackledger.loaders.books import lifecycle_catalog, storage_analysis
 from rackledger.loaders.inventory import host_inventory, vm_inventory
+from rackledger.loaders.inventory_columns import HOSTS, VMS
 from rackledger.loaders.nas import nas_report
 from rackledger.loaders.san import san_report
+from rackledger.scratch import scratch_scope
 from rackledger.session import in_parallel, small_table
 from rackledger.sinks.database import Database
 from rackledger.sinks.views import publish_view
 from rackledger.sinks.warehouse import Table, Warehouse
+from rackledger.sinks.writers import column_widths
 from rackledger.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -31,23 +43,45 @@ Publisher = Callable[[str, Table], object]
 
 @dataclass(frozen=True)
 class Loader:
-    """A job ``run(spark, source, target)``, the landing tables it reads and the tables it replaces."""
+    """A job ``run(spark, source, target)``, the landing tables it reads and the tables it replaces.
+
+    It may replace further tables that are named by the data, and whose names start with ``table_prefix``.
+    """
 
     name: str
     run: Callable[[SparkSession, str, str], Any]
     inputs: tuple[str, ...]
     tables: tuple[str, ...]
+    table_prefix: str | None = None
+
+    def strictly(self) -> "Loader":
+        """The same loader in its strict mode, if it has one."""
+        return replace(self, run=partial(self.run, strict=True)) if "strict" in signature(self.run).parameters else self
+
+    def tables_in(self, warehouse: Warehouse) -> list[str]:
+        stored = warehouse.contents() if self.table_prefix else {}
+        found = (name for name in stored if name.startswith(self.table_prefix))
+        return list(dict.fromkeys([*self.tables, *found]))
+
 
+def _loader(job: Callable, *inputs: str) -> Loader:
+    return Loader(job.__name__, job, inputs, (job.__name__,))
 
-def _loader(job: Callable, *inputs: str, tables: tuple[str, ...] = ()) -> Loader:
-    return Loader(job.__name__, job, inputs, tables or (job.__name__,))
+
+def _view_loader(view_name: str) -> Loader:
+    table = view_named(view_name).table
+    return Loader(table, partial(application_assets, view_name=view_name), ("view_pages",), (table,))
 
 
 LOADERS = (
     _loader(vm_inventory, "resource_pages", "resource_replies"),
     _loader(host_inventory, "resource_pages", "resource_replies"),
     _loader(database_assets, "view_pages"),
-    _loader(backup_jobs, "backup_servers", "backup_replies", tables=("backup_jobs_agent", "backup_jobs_image")),
+    replace(
+        _loader(backup_jobs, "backup_servers", "backup_replies"),
+        tables=("backup_jobs_agent", "backup_jobs_image"),
+        table_prefix=JOB_TABLE_PREFIX,
+    ),
     _loader(nas_report, "export_files", "nas_master"),
     _loader(san_report, "san_pages", "san_master"),
     _loader(backup_clients, "export_files"),
@@ -70,13 +104,16 @@ class Journal:
 
     def finished(self, loader: Loader) -> dict[str, Any] | None:
         """The latest entry for this loader, if it ever finished."""
-        return CommitLog(self.folder / loader.name).last()
+        return self._log(loader).last()
 
     def record(self, loader: Loader, **facts: Any) -> dict[str, Any]:
         entry = {"attempt": self.attempt, **facts}
-        CommitLog(self.folder / loader.name).append(entry)
+        self._log(loader).append(entry)
         return entry
 
+    def _log(self, loader: Loader) -> CommitLog:
+        return CommitLog(self.folder / f"load-{quote(loader.name, safe='')}")
+
 
 def full_refresh(
     spark: SparkSession,
@@ -86,20 +123,26 @@ def full_refresh(
     resume: bool = False,
     jdbc_url: str | None = None,
     catalog_database: str | None = None,
+    views: Sequence[str] = (),
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the ten inventory tables, or those of the named loaders, and count stored and quarantined rows.
 
     ``resume`` goes on with the last refresh of this target and skips the loads that it finished, unless
     their inputs have changed since. With ``jdbc_url``, each table is replaced in that database as well.
-    With ``catalog_database``, it gets a view there in Spark's catalog.
+    With ``catalog_database``, it gets a view there in Spark's catalog. ``views`` names any further asset views to
+    load, and each further list of backup servers adds a table too. In ``strict`` mode a loader that meets a broken
+    scan or an unknown unit fails, and keeps its old table.
     """
     by_name = {loader.name: loader for loader in LOADERS + OPTIONAL_LOADERS}
     if unknown := sorted(set(loaders) - set(by_name)):
         raise LoadError(f"unknown loaders {', '.join(unknown)}; choose from {', '.join(by_name)}")
     chosen = [loader for name, loader in by_name.items() if name in loaders] or LOADERS
+    chosen = {loader.name: loader for loader in (*chosen, *map(_view_loader, views))}.values()
+    chosen = [loader.strictly() if strict else loader for loader in chosen]
     publishers = []
     if jdbc_url:
-        publishers.append(lambda name, table: Database(spark, jdbc_url).replace_table(name, table.read()))
+        publishers.append(partial(_publish_to_database, Database(spark, jdbc_url)))
     if catalog_database:
         publishers.append(partial(publish_view, catalog_database))
     entries = run_loaders(Landing(spark, source), Warehouse(spark, target), chosen, resume, publishers)
@@ -118,17 +161,23 @@ def run_loaders(
     """Run loaders, ``at_once`` side by side as none reads another's output; return their journal entries.
 
     A loader that fails keeps its old tables and doesn't hold up the others. When all have run, the
-    failures are raised together.
+    failures are raised together. After an interrupt, no further loader is started.
     """
-    journal, failures = Journal(warehouse, resume), {}
+    journal, failures, interrupted = Journal(warehouse, resume), {}, Event()
 
     def attempt(loader: Loader) -> dict[str, Any] | None:
+        if interrupted.is_set():
+            return None
         try:
-            return _load(loader, landing, warehouse, journal, publishers)
+            with scratch_scope():
+                return _load(loader, landing, warehouse, journal, publishers)
         except Exception as error:
             log.exception("%s failed", loader.name)
             failures[loader.name] = error
             return None
+        except BaseException:
+            interrupted.set()
+            raise
 
     entries = in_parallel(landing.spark, [partial(attempt, loader) for loader in loaders], at_once)
     if failures:
@@ -151,7 +200,7 @@ def _load(
     started = time.monotonic()
     loader.run(landing.spark, landing.folder.path, warehouse.root.path)
     rows = {}
-    for name in loader.tables:
+    for name in loader.tables_in(warehouse):
         table = warehouse.table(name)
         if table.exists():
             for publish in publishers:
@@ -159,3 +208,11 @@ def _load(
         rows[name] = [table.row_count(), warehouse.quarantine(name).row_count()]
         log.info("%s: %d rows, %d quarantined, %.1f s", name, *rows[name], time.monotonic() - started)
     return journal.record(loader, inputs=inputs, rows=rows)
+
+
+def _publish_to_database(database: Database, name: str, table: Table) -> None:
+    """Text of unbounded length can't be a key there, so the tables that are looked up by key get widths."""
+    rows, widths = table.read(), {inventory.table: inventory.widths for inventory in (VMS, HOSTS)}.get(name)
+    if name == "san_report":
+        widths = dict(column_widths(rows).select("column_name", "width").collect())
+    database.replace_table(name, rows, widths)

@@ -1,15 +1,23 @@
-"""Running a caller's Spark SQL against the stored tables."""
+"""Running a caller's Spark SQL against the stored tables.
 
+Spark sees the tables only as read-only views. What a statement writes goes to a staging area first, and is then
+committed like any load, so a statement that fails changes nothing.
+"""
+
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackledger.errors import LoadError
 from rackledger.loaders.san import san_report
-from rackledger.operators.columns import quoted
+from rackledger.operators.columns import quoted, storable
 from rackledger.scratch import scratch_folder
-from rackledger.sinks.warehouse import Warehouse
+from rackledger.session import small_table
+from rackledger.sinks.warehouse import Table, Warehouse
 from rackledger.sinks.writers import write_inferred
 
 # The folders of the target that a statement can read, and what is added to the names in each.
@@ -26,6 +34,17 @@ LARGE_STORAGE_BY_APPLICATION = """
     GROUP BY app_id
 """
 
+# Statements are told apart by how they begin. Spark parses all the rest.
+_COMMENTS = r"(?is)(?:\s|--[^\n]*|/\*.*?\*/)*+"
+_READS_OR_CREATES = re.compile(
+    rf"{_COMMENTS}(?:\(|(?:SELECT|WITH|FROM|TABLE|VALUES|SHOW|DESCRIBE|DESC|EXPLAIN|CREATE\s+TABLE)\b)"
+)
+_CREATES_IF_ABSENT = re.compile(rf"{_COMMENTS}CREATE\s+TABLE\s+IF\s+NOT\s+EXISTS\b")
+_CHANGES = re.compile(
+    rf"{_COMMENTS}(?P<verb>INSERT\s+(?:INTO|OVERWRITE)|DELETE\s+FROM|TRUNCATE\s+TABLE|DROP\s+TABLE)\s+(?:TABLE\s+)?"
+    r"(?P<if_exists>IF\s+EXISTS\s+)?(?:(?P<name>\w++)|`(?P<quoted>(?:[^`]|``)++)`)(?!\.)(?P<rest>.*?)[\s;]*"
+)
+
 
 def custom_sql_statement(
     spark: SparkSession,
@@ -43,26 +62,70 @@ def custom_sql_statement(
 def run_statement(warehouse: Warehouse, statement: str, parameters: Mapping[str, Any]) -> DataFrame:
     """Run one statement with named ``parameters``, in which every stored table and finding goes by its name.
 
-    A table that it creates is stored beside the others and returned. Otherwise its own result is
-    returned. Errors are raised. It runs in a session and a namespace of its own, so the caller's views
-    and tables are neither seen by their bare names nor changed.
+    A query returns its result. CREATE TABLE stores its table beside the others, in place of any of that name, and
+    returns it. INSERT, DELETE, TRUNCATE and DROP commit a new version of their table and return its number. Other
+    statements are refused, and errors are raised. The statement runs in a session and a namespace of its own, so the
+    caller's views and tables are neither seen by their bare names nor changed.
     """
+    change = _CHANGES.fullmatch(statement)
+    if not change and not _READS_OR_CREATES.match(statement):
+        raise LoadError("only queries, CREATE TABLE, and INSERT, DELETE, TRUNCATE or DROP of a stored table can run")
+    with _staging_session(warehouse) as session:
+        if change:
+            return _change(warehouse, session, change, parameters)
+        result = session.sql(statement, dict(parameters))
+        for created in session.sql("SHOW TABLES").where("NOT isTemporary").collect():
+            table, rows = warehouse.table(created.tableName), session.table(f"{created.namespace}.{created.tableName}")
+            stays = table.exists() and _CREATES_IF_ABSENT.match(statement)
+            result = table.read() if stays else write_inferred(table, rows)
+        return result
+
+
+@contextmanager
+def _staging_session(warehouse: Warehouse) -> Iterator[SparkSession]:
     session = warehouse.spark.newSession()
     for setting, value in warehouse.spark.conf.getAll.items():
         if session.conf.isModifiable(setting):
             session.conf.set(setting, value)
     for area, ending in VIEW_ENDINGS.items():
         for name, table in Warehouse(session, warehouse.root.path).contents(area).items():
-            table.read().createOrReplaceTempView(quoted(name + ending))
+            # Spark writes through a view of a bare scan, but not through a filter.
+            table.read().where("true").createOrReplaceTempView(quoted(name + ending))
 
     namespace = f"statement_{uuid.uuid4().hex}"
     session.sql(f"CREATE DATABASE {namespace} LOCATION :folder", {"folder": scratch_folder(session, "statement")})
     try:
         session.catalog.setCurrentDatabase(namespace)
-        result = session.sql(statement, dict(parameters))
-        for created in session.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").collect():
-            rows = session.table(f"{namespace}.{created.tableName}")
-            result = write_inferred(warehouse.table(created.tableName), rows)
-        return result
+        yield session
     finally:
         session.sql(f"DROP DATABASE {namespace} CASCADE")
+
+
+def _change(warehouse: Warehouse, session: SparkSession, change: re.Match, parameters: Mapping[str, Any]) -> DataFrame:
+    name = change["name"] or change["quoted"].replace("``", "`")
+    table = {stored.lower(): table for stored, table in warehouse.contents().items()}.get(name.lower())
+    if table:
+        _apply(table, quoted(name), " ".join(change["verb"].upper().split()), change["rest"], session, dict(parameters))
+    elif not change["if_exists"]:
+        raise LoadError(f"there is no stored table {name} to change")
+    return small_table(warehouse.spark, [(name, table.version())] if table else [], "table_name string, version bigint")
+
+
+def _apply(table: Table, view: str, verb: str, rest: str, session: SparkSession, parameters: dict[str, Any]) -> None:
+    if table.is_incremental():
+        raise LoadError(f"{view} is kept by an incremental job, whose record of its progress a change would falsify")
+    condition = re.fullmatch(r"(?is)\s+WHERE\b(.*)", rest)
+    if verb.startswith("INSERT"):
+        staged = f"staged_{uuid.uuid4().hex}"
+        session.catalog.createTable(staged, source="parquet", schema=table.read().schema)
+        session.sql(f"INSERT INTO {staged}{rest}", parameters)
+        store = table.append if verb == "INSERT INTO" else table.replace
+        store(storable(session.table(staged)))
+    elif verb == "DELETE FROM" and condition:
+        table.replace(session.sql(f"SELECT * FROM {view} WHERE ({condition[1]}\n) IS NOT TRUE", parameters))
+    elif rest:
+        raise LoadError(f"{verb} can't be followed by {rest.strip()}")
+    elif verb == "DROP TABLE":
+        table.restore(0)
+    else:
+        table.replace(table.read().limit(0))

@@ -9,11 +9,12 @@ from rackledger.plans.refresh import LOADERS, full_refresh, run_loaders
 from rackledger.plans.restart_drill import refresh_restart
 from rackledger.plans.statements import run_statement
 from rackledger.sinks.database import Database
-from rackledger.sinks.warehouse import Warehouse
+from rackledger.sinks.warehouse import Table, Warehouse
 from rackledger.sources.landing import Landing
 from tests.brute_force import Expected
 from tests.comparing import assert_same_rows, tuples
 from tests.landing_builder import NAS_HEADER
+from tests.result_columns import with_columns_of
 
 TABLES = [name for loader in LOADERS for name in loader.tables]
 
@@ -37,7 +38,7 @@ def expected_counts(source: str) -> dict[str, tuple[int, int]]:
 
 def test_a_refresh_stores_every_table_and_can_be_repeated(spark, odd_estate, target):
     expected = [(name, *counts) for name, counts in expected_counts(odd_estate).items()]
-    assert_same_rows(full_refresh(spark, odd_estate, target), expected)
+    assert_same_rows(with_columns_of("full_refresh", full_refresh(spark, odd_estate, target)), expected)
     first = {name: tuples(Warehouse(spark, target).table(name).read()) for name in TABLES}
     assert_same_rows(full_refresh(spark, odd_estate, target), expected)
     for name, rows in first.items():
@@ -45,14 +46,19 @@ def test_a_refresh_stores_every_table_and_can_be_repeated(spark, odd_estate, tar
         assert table.version() == 2 and tuples(table.read()) == rows
 
 
-def test_a_stopped_refresh_resumes_without_redoing_or_showing_half_a_table(spark, small_sample, target):
+def test_a_stopped_refresh_resumes_without_redoing_or_showing_half_a_table(spark, small_sample, target, monkeypatch):
+    writes, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", lambda table, *rest: writes.append(table.location.path) or write(table, *rest))
     counts = expected_counts(small_sample)
     finished_first = [(name, 1, counts[name][0], counts[name][0]) for name in TABLES[:6]]
     finished_second = [(name, 2, 0, counts[name][0]) for name in TABLES[6:]]
-    assert_same_rows(refresh_restart(spark, small_sample, target), finished_first + finished_second)
+    drill = with_columns_of("refresh_restart", refresh_restart(spark, small_sample, target))
+    assert_same_rows(drill, finished_first + finished_second)
     warehouse = Warehouse(spark, target)
     assert {warehouse.table(name).version() for name in TABLES} == {1}
     assert len(warehouse.table("san_report").unused_folders()) == 1
+    written = [path.rpartition("/")[2] for path in writes if "/tables/" in path]
+    assert written[:3] == TABLES[:3] and written[5:7] == TABLES[5:7] and sorted(written[7:]) == sorted(TABLES[6:])
 
 
 def test_a_failed_loader_keeps_its_table_and_holds_up_no_other(spark, landing, target):
@@ -98,3 +104,61 @@ def test_statements_see_the_tables_and_store_what_they_create(spark, target):
     with pytest.raises(AnalysisException):
         run_statement(warehouse, "SELECT absent FROM numbers", {})
     assert not spark.catalog.tableExists("numbers") and len(spark.catalog.listDatabases()) == 1
+
+
+def test_a_statement_changes_a_table_by_a_commit_or_not_at_all(spark, target):
+    warehouse = Warehouse(spark, target)
+    table = warehouse.table("numbers")
+    earlier_reader = table.replace(spark.range(3))
+
+    def after(statement: str) -> tuple[int, list[int]]:
+        ((_, version),) = tuples(run_statement(warehouse, statement, {"step": 10}))
+        return version, [number for (number,) in tuples(table.read())]
+
+    with pytest.raises(Exception, match="midway"):
+        after("INSERT OVERWRITE numbers SELECT if(id < 2, id, raise_error('midway')) FROM range(3)")
+    with pytest.raises(AnalysisException):
+        after("WITH one AS (SELECT 1) INSERT INTO numbers TABLE one")
+    assert after("-- more\ninsert into `Numbers` VALUES (:step), (NULL);") == (2, [None, 0, 1, 2, 10])
+    assert after("INSERT OVERWRITE TABLE numbers SELECT id + :step FROM numbers") == (3, [None, 10, 11, 12, 20])
+    assert after("DELETE FROM numbers WHERE id % :step = 0 -- round ones") == (4, [None, 11, 12])
+    assert run_statement(warehouse, "CREATE TABLE IF NOT EXISTS numbers AS SELECT 1 AS id", {}).count() == 3
+    assert after("TRUNCATE TABLE numbers") == (5, [])
+    for _ in range(2):
+        run_statement(warehouse, "DROP TABLE IF EXISTS numbers", {})
+    assert warehouse.contents() == {} and earlier_reader.count() == 3
+
+
+@pytest.mark.parametrize(
+    "statement",
+    ["UPDATE days SET id = 1", "CREATE VIEW v AS TABLE days", "DROP TABLE absent", "INSERT INTO days VALUES (1)"],
+)
+def test_other_statements_are_refused(spark, target, statement):
+    Warehouse(spark, target).table("days").update(spark.range(1), "monday")
+    with pytest.raises(LoadError):
+        run_statement(Warehouse(spark, target), statement, {})
+
+
+def test_a_strict_refresh_keeps_the_old_table_after_a_broken_scan(spark, landing, target):
+    landing.add("san_pages", endpoint="groups", http_status=503)
+    Warehouse(spark, target).table("san_report").replace(spark.range(3))
+    with pytest.raises(LoadError, match="failed: san_report"):
+        full_refresh(spark, landing.write(), target, loaders=["san_report"], strict=True)
+    assert Warehouse(spark, target).table("san_report").row_count() == 3
+
+
+def test_any_view_and_server_list_is_published_and_keys_get_their_widths(spark, landing, target):
+    landing.view("view_licences", [{"Seats": 5}])
+    landing.listing("HostSystem", ["h"])
+    landing.properties("h", {"config|name": "h1.example.com"})
+    landing.add("backup_servers", server_name="bk", server_list="tape")
+    landing.backup_reply("nodes", "bk", "<nodes><node><id>1</id></node></nodes>")
+    landing.backup_reply("link", "1", "<report><link>daily</link></report>")
+    landing.backup_reply("report", "daily", "Server\nbk")
+    source, database = landing.write(), Database.in_process(spark)
+    counts = full_refresh(
+        spark, source, target, ["host_inventory", "backup_jobs"], jdbc_url=database.url, views=["view_licences"]
+    )
+    filled = [name for name, rows, _ in tuples(counts) if rows]
+    assert filled == ["backup_jobs_tape", "host_inventory", "view_licences"] and all(map(database.row_count, filled))
+    database.execute('CREATE INDEX by_name ON host_inventory ("sd_name")')
