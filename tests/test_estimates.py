@@ -20,6 +20,7 @@ from rackledger.sinks.warehouse import Warehouse
 from tests.brute_force import Expected, application, grouped, machine
 from tests.comparing import assert_same_rows, records, tuples
 from tests.landing_builder import NAS_HEADER
+from tests.result_columns import with_columns_of
 
 
 @pytest.fixture(scope="module", params=["odd_estate", "sample"])
@@ -32,6 +33,10 @@ def expected(source) -> Expected:
     return Expected(source)
 
 
+def checked(job, *arguments):
+    return with_columns_of(job.__name__, job(*arguments))
+
+
 def is_near(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
@@ -49,7 +54,7 @@ def test_protected_machines_per_period(spark, source, expected):
         | grouped(days, lambda line: ("week", line[0] - timedelta(line[0].weekday())))
         | {("all", None): days}
     )
-    for grain, start, line_count, machines in tuples(approx_protected_clients(spark, source)):
+    for grain, start, line_count, machines in tuples(checked(approx_protected_clients, spark, source)):
         period = exact.pop((grain, start))
         assert line_count == len(period) and is_near(machines, len({key for _, key in period}))
     assert not exact
@@ -59,7 +64,7 @@ def test_duration_quantiles(spark, source, expected):
     timed = (job for job in expected.rows("logged_jobs") if job["finished_at"] and job["started_at"])
     counted = (job for job in timed if job["job_status"] == "success" and job["finished_at"] >= job["started_at"])
     groups = grouped(counted, lambda job: (job["policy_name"], job["backup_level"]))
-    for policy, level, count, longest, *quantiles in tuples(approx_backup_durations(spark, source)):
+    for policy, level, count, longest, *quantiles in tuples(checked(approx_backup_durations, spark, source)):
         jobs = groups.pop((policy, level))
         seconds = sorted((job["finished_at"] - job["started_at"]).total_seconds() for job in jobs)
         assert (count, longest) == (len(seconds), seconds[-1]) and quantiles == sorted(quantiles)
@@ -72,7 +77,7 @@ def test_duration_quantiles(spark, source, expected):
 def test_attribute_profile(spark, source, expected):
     properties = (entry for entry in expected.rows("resource_entries") if entry["origin"] == "property")
     groups = grouped(properties, lambda entry: (entry["run_date"], entry["name"]))
-    for run_date, name, *counts, distinct in tuples(approx_attribute_profile(spark, source)):
+    for run_date, name, *counts, distinct in tuples(checked(approx_attribute_profile, spark, source)):
         entries = groups.pop((run_date, name))
         texts = [entry["value_text"] for entry in entries if entry["value_text"] is not None]
         numeric = sum(entry["value_number"] is not None for entry in entries)
@@ -83,7 +88,7 @@ def test_attribute_profile(spark, source, expected):
 
 def test_the_restore_sample_takes_a_hundredth_of_each_server(spark, source, expected):
     successes = (job for job in expected.rows("logged_jobs") if job["job_status"] == "success")
-    drawn = grouped(tuples(restore_test_sample(spark, source)), lambda row: row[0])
+    drawn = grouped(tuples(checked(restore_test_sample, spark, source)), lambda row: row[0])
     for server, jobs in grouped(successes, lambda job: job["server_name"]).items():
         rows = drawn.pop(server)
         assert [row[1:3] for row in rows] == [(pick + 1, len(jobs)) for pick in range(math.ceil(len(jobs) / 100))]
@@ -96,7 +101,7 @@ def test_the_failure_model_beats_each_clients_past_share(spark, sample, target):
     jobs = Expected(sample).arrow("logged_jobs").to_pandas().dropna(subset="started_at")
     jobs = jobs[jobs.job_status.isin(["success", "failed", "missed"])].assign(bad=jobs.job_status != "success")
     training, later = jobs[jobs.started_at < TRAINING_CUTOFF], jobs[jobs.started_at >= TRAINING_CUTOFF]
-    scored = later.merge(backup_failure_model(spark, sample, target).toPandas(), how="outer", validate="1:1")
+    scored = later.merge(checked(backup_failure_model, spark, sample, target).toPandas(), how="outer", validate="1:1")
     baseline = scored.client_name.map(training.groupby("client_name").bad.mean()).fillna(training.bad.mean())
     assert scored.went_wrong.equals(scored.bad) and scored.risk.between(0, 1).all()
     assert area_under_roc(scored.risk, scored.bad) > area_under_roc(baseline, scored.bad)
@@ -124,7 +129,7 @@ def test_the_duration_model_matches_each_clients_past_median(spark, sample):
     jobs = jobs[(jobs.job_status == "success") & (jobs.seconds > 0)]
     training, later = jobs[jobs.started_at < TRAINING_CUTOFF], jobs[jobs.started_at >= TRAINING_CUTOFF]
     medians = training.groupby(["client_name", "backup_level"]).seconds.median().rename("usual").reset_index()
-    scored = later.merge(backup_duration_model(spark, sample).toPandas(), how="outer", validate="1:1")
+    scored = later.merge(checked(backup_duration_model, spark, sample).toPandas(), how="outer", validate="1:1")
     baseline = scored.merge(medians, how="left").usual.fillna(training.seconds.median())
     assert scored.actual_seconds.equals(scored.seconds) and (scored.predicted_seconds > 0).all()
     errors = [np.abs(np.log(guess / scored.seconds)).mean() for guess in (scored.predicted_seconds, baseline)]
@@ -142,7 +147,7 @@ def test_usage_profiles_are_a_settled_clustering(spark, sample, target):
     runs = Expected(sample).arrow("distinct_vms").to_pandas().set_index("resource_id")
     shares = pd.DataFrame({name: runs.eval(f"{used} / {whole}") for name, (used, whole) in SHARES.items()})
     means = shares[((shares >= 0) & (shares <= 1)).all(axis=1)].groupby("resource_id").mean()
-    result = vm_usage_clusters(spark, sample, target)
+    result = checked(vm_usage_clusters, spark, sample, target)
     assert_same_rows(result.drop("profile"), means.itertuples())
     machines = result.toPandas()
     centers = Warehouse(spark, target).table("vm_usage_profiles").read().toPandas().sort_values("profile")
