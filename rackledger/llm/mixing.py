@@ -22,7 +22,8 @@ from rackledger.llm.expressions import NON_SPACE, SPACE, document_key, words
 from rackledger.operators.joins import attach
 from rackledger.scratch import materialize
 
-_SHARDS_PER_TASK = 1024
+_SHARDS_PER_TASK = 4096
+_TOKENS_PER_BIN = 16_384
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class Recipe:
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget, self.max_repeats, self.block_tokens - 1, self.shard_blocks - 1) < 0:
+        is_negative = min(*weights, self.budget, self.max_repeats) < 0
+        if not weights or is_negative or min(self.block_tokens, self.shard_blocks) < 1:
             raise ValueError(f"{self} is out of range")
 
 
@@ -59,12 +61,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sizes = docs.select("source", document_key().alias("document"), F.size(words("text")).cast("bigint").alias("size"))
     sizes = materialize(sizes.withColumn("row_id", F.monotonically_increasing_id()))
     sources = materialize(_with_draws(source_targets(sizes, recipe), recipe))
-    seats = shard_quotas(sources, recipe).selectExpr("source", "shard", "explode(sequence(held, held + quota - 1)) seat")
-    seated = attach(_pieces(_laid_out(sizes, sources, recipe.seed), recipe), seats, ["source", "seat"], "inner", True)
-
-    spans = seated.groupBy("row_id", "lap", "shard").agg(
-        F.min("first_token").alias("first_token"), F.sum("n_tokens").alias("n_tokens")
-    )
+    spans = _spans(_laid_out(sizes, sources, recipe.seed), shard_quotas(sources, recipe), recipe)
     taken = spans.groupBy("row_id").agg(
         F.sum("n_tokens").alias("taken"),
         F.sort_array(F.collect_list(F.struct("shard", "first_token", "n_tokens"))).alias("spans"),
@@ -101,7 +98,8 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     and the rest share what is left: the greatest of these rates over all k is the true one.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumns({"weight": _weight(recipe), "supply": F.col("source_size") * float(recipe.max_repeats)})
+    supply = F.col("source_size") * float(recipe.max_repeats)
+    sources = sources.withColumns({"weight": _weight(recipe), "supply": supply})
     by_exhaustion = Window.orderBy(F.try_divide("supply", "weight").asc_nulls_last(), "source")
     earlier = by_exhaustion.rowsBetween(Window.unboundedPreceding, -1)
     everything = by_exhaustion.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -119,28 +117,35 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 def shard_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Per ``shard`` and ``source`` its ``quota`` of blocks, if any, and the seats that it ``held`` before that shard.
 
-    Each shard is apportioned on its own. Among n sources, the h highest quotients are those of at least some divisor,
-    and that divisor gives a source round(share * x) seats for an x within n / 2 of h. So seats up to the low end of
-    that range are settled, and only the quotients from there to the high end for the shard's last seat are ranked.
+    The seats before each shard and those up to its end are apportioned on their own, so shards need no order. Among n
+    sources, the h highest quotients give a source round(share * x) seats, for some x within n / 2 of h. So its seats up
+    to the low end of that range are settled, and only a few quotients per source have to be ranked.
     """
     wanting = sources.where("target > 0").select("source", "target")
     count, total = wanting.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
-    seats, per_shard = ceil(total / recipe.block_tokens - 1e-6), recipe.shard_blocks
-    last_shard = max(ceil(seats / per_shard) - 1, 0)
+    seats = ceil(total / recipe.block_tokens - 1e-6)
+    last_shard = max(ceil(seats / recipe.shard_blocks) - 1, 0)
     runs = wanting.withColumn("run", F.expr(f"explode(sequence(0L, {last_shard}L, {_SHARDS_PER_TASK}L))"))
-    shards = runs.repartition("source", "run").selectExpr(
-        "*", f"explode(sequence(run, least(run + {_SHARDS_PER_TASK - 1}, {last_shard}))) AS shard"
+    houses = (
+        runs.repartition(last_shard // _SHARDS_PER_TASK + 1, "run")
+        .withColumn("shard", F.expr(f"explode(sequence(run, least(run + {_SHARDS_PER_TASK - 1}, {last_shard})))"))
+        .withColumn("is_end", F.expr("explode(array(false, true))"))
+        .withColumn("house", F.expr(f"least((shard + int(is_end)) * {recipe.shard_blocks}, {seats})"))
     )
-    share, first_seat = F.col("target") / total, F.col("shard") * per_shard
-    bounded = shards.withColumn("settled", F.greatest(F.floor(share * (first_seat - count / 2) - 0.5), F.lit(0)))
-    bounded = bounded.withColumn("all_settled", F.sum("settled").over(Window.partitionBy("shard")))
-    open_seats = F.sequence("settled", F.ceil(share * (F.least(first_seat + per_shard, F.lit(seats)) + count / 2)))
+    share, of_house = F.col("target") / total, Window.partitionBy("run", "shard", "is_end")
     quotient = F.col("target") / (2 * F.col("seat") + 1)
-    by_quotient = Window.partitionBy("shard").orderBy(quotient.desc(), F.asc_nulls_last("source"))
-    ranked = bounded.withColumn("seat", F.explode(open_seats))
-    ranked = ranked.withColumn("place", F.col("all_settled") + F.row_number().over(by_quotient) - 1)
-    won = ranked.where(f"place DIV {per_shard} = shard AND place < {seats}")
-    return won.groupBy("shard", "source").agg(F.count("*").alias("quota"), F.min("seat").alias("held"))
+    by_quotient = of_house.orderBy(quotient.desc(), F.asc_nulls_last("source"))
+    contested = (
+        houses.withColumn("settled", F.greatest(F.floor(share * (F.col("house") - count / 2) - 0.5), F.lit(0)))
+        .withColumn("vacant", F.col("house") - F.sum("settled").over(of_house))
+        .withColumn("seat", F.explode(F.sequence("settled", F.ceil(share * (F.col("house") + count / 2)))))
+        .withColumn("is_won", F.row_number().over(by_quotient) <= F.col("vacant"))
+    )
+    won = "max(if(is_won, seat + 1, settled))"
+    quotas = contested.groupBy("run", "shard", "source").agg(
+        F.expr(f"{won} AS held_after"), F.expr(f"{won} FILTER (WHERE NOT is_end) AS held")
+    )
+    return quotas.selectExpr("shard", "source", "held_after - held AS quota", "held").where("quota > 0")
 
 
 def _weight(recipe: Recipe) -> Column:
@@ -171,13 +176,29 @@ def _laid_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return placed.withColumn("offset", F.col("before") + F.sum("size").over(in_range) - F.col("size"))
 
 
-def _pieces(placed: DataFrame, recipe: Recipe) -> DataFrame:
-    """The part of each document in each block, with the ``seat`` of its source that would take the block."""
-    block = recipe.block_tokens
-    laps = placed.withColumn("lap", F.expr(f"explode(sequence(0, {ceil(recipe.max_repeats)}))"))
-    laps = laps.withColumn("origin", F.expr("offset + lap * source_size - start"))
-    laps = laps.withColumns({"low": F.expr("greatest(origin, 0)"), "high": F.expr("least(origin + size, stop - start)")})
-    pieces = laps.where("low < high").selectExpr("*", f"explode(sequence(low DIV {block}, (high - 1) DIV {block})) seat")
-    first, end = F.expr(f"greatest(low, seat * {block})"), F.expr(f"least(high, (seat + 1) * {block})")
-    first_token, n_tokens = (first - F.col("origin")).alias("first_token"), (end - first).alias("n_tokens")
-    return pieces.select("row_id", "source", "lap", "seat", first_token, n_tokens)
+def _spans(placed: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
+    """Intersect each lap of a document round its ring with the blocks that the shards' quotas select.
+
+    Both are ranges of the tokens that a source supplies. They meet in the bin in which their overlap begins.
+    """
+    block, width = recipe.block_tokens, _TOKENS_PER_BIN
+
+    def binned(ranges: DataFrame, low: str, high: str) -> DataFrame:
+        bins = F.expr(f"explode(sequence({low} DIV {width}, ({high} - 1) DIV {width}))")
+        return ranges.where(f"{low} < {high}").withColumn("bin", bins)
+
+    laps = placed.withColumn("lap", F.expr(f"explode(sequence(0, {ceil(recipe.max_repeats)}))")).selectExpr(
+        "row_id",
+        "source",
+        "offset + lap * source_size - start AS origin",
+        "greatest(origin, 0) AS low",
+        "least(origin + size, stop - start) AS high",
+    )
+    selected = quotas.selectExpr("source", "shard", f"held * {block} AS opens", f"(held + quota) * {block} AS closes")
+    # The planner takes the bins for as few as the sources that they come from, and would broadcast them.
+    sides = binned(laps, "low", "high"), binned(selected, "opens", "closes").hint("merge")
+    overlaps = attach(*sides, ["source", "bin"], "inner", match_nulls=True).withColumns(
+        {"first": F.greatest("low", "opens"), "end": F.least("high", "closes")}
+    )
+    once = overlaps.where(f"first < end AND first DIV {width} = bin")
+    return once.selectExpr("row_id", "shard", "first - origin AS first_token", "end - first AS n_tokens")

@@ -1,3 +1,4 @@
+import itertools
 import random
 from collections import Counter
 from fractions import Fraction
@@ -19,7 +20,7 @@ def expected_targets(sizes: dict, recipe: Recipe) -> dict:
     """Reshare the excess until no target is above its limit."""
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     in_turn = not isinstance(recipe.weights, dict)
-    weights = {name: recipe.weights[at % 3] if in_turn else recipe.weights.get(name, 0) for at, name in enumerate(ordered)}
+    weights = Counter(dict(zip(ordered, itertools.cycle(recipe.weights))) if in_turn else recipe.weights)
     full = {name: 0 for name in sizes if not weights[name]}
     while True:
         rest = recipe.budget * sum(sizes.values()) - sum(full.values())
@@ -52,7 +53,8 @@ def rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "recipe", [RECIPE, Recipe((5, 2, 1), budget=3, max_repeats=2), Recipe({"a": 0.1, "c": 3, None: 1, "absent": 9}, 0.4)]
+    "recipe",
+    [RECIPE, Recipe((5, 2, 1), budget=3, max_repeats=2), Recipe({"a": 0.1, "c": 3, None: 1, "absent": 9}, 0.4)],
 )
 def test_targets_equal_resharing_step_by_step(spark, recipe):
     sizes = {"a": 1000, "b": 10, "c": 300, "d": 0, "e": 50, "f": 5000, "B": 300, None: 700}
@@ -84,7 +86,8 @@ def test_a_mix_meets_its_targets_with_real_text_in_any_order(spark, rows):
             assert split_words(span.pop("text")) == expected
             per_shard[span["shard"]] += span["n_tokens"]
     assert max(per_shard.values()) == per_shard[0] == RECIPE.block_tokens * RECIPE.shard_blocks
-    assert tuples(plan_mix(documents(spark, rows[::-1], DOCUMENTS).repartition(5), RECIPE).drop("text_hash")) == tuples(mix)
+    reordered = documents(spark, rows[::-1], DOCUMENTS).repartition(5)
+    assert tuples(plan_mix(reordered, RECIPE).drop("text_hash")) == tuples(mix)
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
