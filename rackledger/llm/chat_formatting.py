@@ -2,7 +2,7 @@
 
 A text that contains the template's own markers could end its turn early and pose as another speaker. So each turn is
 rendered as it is, parsed again and compared with its source. If they differ, the markers in it are escaped and it is
-tried again; if they still differ, so is whatever already looked like an escape. Turns without a conflict stay untouched.
+tried again; if they still differ, so is whatever already looked like an escape. Other turns stay untouched.
 
 The grammar is regular, and the parser is a few column expressions:
 
@@ -19,7 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.llm.expressions import let, or_empty
+from rackledger.functions.arrays import let
+from rackledger.llm.expressions import or_empty
 from rackledger.operators.rows import with_decoded
 
 _AS_IS, _CONTROLS_ESCAPED, _ALL_ESCAPED = range(3)
@@ -129,7 +130,8 @@ def _round_tripped(role: Column, text: Column, template: Template) -> Column:
 
     def attempt(found: Column, level: Column) -> Column:
         def if_faithful(written: Column) -> Column:
-            return F.when(parse_turns(written, template) == source, F.struct(level.alias("level"), written.alias("written")))
+            is_recovered = parse_turns(written, template) == source
+            return F.when(is_recovered, F.struct(level.alias("level"), written.alias("written")))
 
         written = _render(_escape(role, level, template), _escape(text, level, template), template)
         return F.coalesce(found, let(written, if_faithful))
@@ -141,8 +143,10 @@ def _round_tripped(role: Column, text: Column, template: Template) -> Column:
 
 def _render(role: Column, text: Column, template: Template) -> Column:
     role_opener, text_opener, other_closer = map(F.lit, template.other)
-    openers, closers = ([F.when(role == name, pair[side]) for name, pair in template.markers.items()] for side in (0, 1))
-    return F.concat(F.coalesce(*openers, F.concat(role_opener, role, text_opener)), text, F.coalesce(*closers, other_closer))
+    openers = (F.when(role == name, opener) for name, (opener, _) in template.markers.items())
+    closers = (F.when(role == name, closer) for name, (_, closer) in template.markers.items())
+    spelled_out = F.concat(role_opener, role, text_opener)
+    return F.concat(F.coalesce(*openers, spelled_out), text, F.coalesce(*closers, other_closer))
 
 
 def _escape(content: Column, level: Column, template: Template) -> Column:

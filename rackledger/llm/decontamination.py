@@ -18,7 +18,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.llm.expressions import document_key, let, or_empty
+from rackledger.functions.arrays import let
+from rackledger.llm.expressions import document_key, or_empty
 from rackledger.llm.fingerprints import BITS, as_long, segment_masks, signed
 from rackledger.operators.joins import attach, prefilter
 from rackledger.operators.rows import fenced
@@ -44,7 +45,9 @@ class Matching:
             raise ValueError(f"{self} is out of range")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), screen: bool = True) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), screen: bool = True
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, whether it is ``contaminated``, and its ``leaks`` in order of item.
 
     A leak is the best window for one item: ``item_id``, ``similarity``, the ``distance`` of the fingerprints, and the

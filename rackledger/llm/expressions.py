@@ -1,7 +1,5 @@
 """Column expressions on texts that several operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,14 +22,6 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    A column that is mentioned inside an array function's lambda may otherwise be computed for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` for counts, 0 if both are 0."""
     return part / F.greatest(whole, F.lit(1))

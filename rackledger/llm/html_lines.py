@@ -36,7 +36,8 @@ IMPLIED_ENDS = {"dd": ("dd", "dt"), "dt": ("dd", "dt"), "li": ("li",), "td": ("t
 PROSE_CHARS = 80
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:(?<=--)>|\Z)|[!?/][^>]*+>?)""",
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
+    r"|<!--.*?(?:(?<=--)>|\Z)|<[!?/][^>]*+>?",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -136,7 +137,8 @@ class _Reader:
 
 def _is_chrome(element: _Element) -> bool:
     """Of a header, only the title of an article or main part belongs to the text."""
-    return element.in_chrome or element.looks_like_chrome or element.in_header and not (element.in_title and element.rank)
+    is_heading = element.in_title and element.rank > 0
+    return element.in_chrome or element.looks_like_chrome or (element.in_header and not is_heading)
 
 
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
@@ -160,4 +162,5 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
 
 def _has_chrome_name(attributes: dict[str, str]) -> bool:
     names = " ".join([attributes.get(attribute, "") for attribute in ("class", "id", "role")]).split()
-    return any(CHROME_NAMES.intersection(parts) and parts[0] not in STATE_NAMES for parts in map(_NAME_PART.findall, names))
+    split_names = map(_NAME_PART.findall, names)
+    return any(CHROME_NAMES.intersection(parts) and parts[0] not in STATE_NAMES for parts in split_names)

@@ -104,7 +104,8 @@ def _training_batch(
     """Random windows. A quarter go on with another window midway, so that the network learns to label each byte."""
     first, second = random.integers(len(labels), size=(2, _TRAINING_WINDOWS))
     is_second = np.arange(WINDOW_BYTES)[:, None] > random.integers(4 * WINDOW_BYTES, size=_TRAINING_WINDOWS)
-    return np.where(is_second, windows[:, second], windows[:, first]), np.where(is_second, labels[second], labels[first])
+    spliced = np.where(is_second, windows[:, second], windows[:, first])
+    return spliced, np.where(is_second, labels[second], labels[first])
 
 
 def _read(model: LanguageModel, texts: Sequence[bytes], with_labels: bool) -> tuple[np.ndarray, list[np.ndarray]]:

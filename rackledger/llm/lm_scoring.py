@@ -1,9 +1,9 @@
 """Scoring documents by a probabilistic suffix tree over words, beside an add-one unigram baseline.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. All counts cover every
-token of the training texts: one scan counts the words, and one more per depth counts what follows each candidate context.
+token of the training texts: one scan counts the words, and one per depth counts what follows each candidate context.
 
-Frequent words would be the hot keys of any join, so they travel with the tree, whose size has a bound that holds for any
+Frequent words would be the hot keys of any join, so they travel with the tree, whose size is bounded for any
 corpus. All other words are one symbol to the tree, and share its probability by their exact counts. Those stay in a
 table that grows with the corpus, and are joined.
 """
@@ -35,7 +35,7 @@ _LEAST_COUNT = 3
 class Growth:
     """When a context becomes a node. Shares are of all training tokens.
 
-    A context of at most ``max_depth`` words is a candidate if it has ``min_context_share``, and is retained if its share
+    A context of at most ``max_depth`` words is a candidate if it has ``min_context_share``, and is kept if its share
     times its divergence from its suffix is at least ``min_divergence``. A word has its own probability, at the root or
     after a context, if it has ``min_share`` there and occurs three times. So a level has at most 1 / min_context_share
     nodes and 1 / min_share probabilities, of 16 bytes each.

@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.functions.arrays import let
 from rackledger.llm.corpus import bounded_sample
 from rackledger.llm.decision_list import Rule, first_match, learn_rules
-from rackledger.llm.expressions import NON_SPACE, let, matched_chars, or_empty, ratio, words
+from rackledger.llm.expressions import NON_SPACE, matched_chars, or_empty, ratio, words
 from rackledger.operators.rows import with_decoded
 
 MIN_WORDS = 50
@@ -126,6 +127,9 @@ def _sharing_a_key(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values whose key another one has too. Sorting the values must bring equal keys together."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, at: key(value).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
+        def has_twin(value: Column, at: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(values), beside_an_equal)

@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.functions.arrays import let
 from rackledger.llm.corpus import bounded_sample
-from rackledger.llm.expressions import let, matched_chars, or_empty, ratio, running_totals
+from rackledger.llm.expressions import matched_chars, or_empty, ratio, running_totals
 from rackledger.llm.forest import Forest, fit_forest
 from rackledger.operators.rows import with_decoded
 
@@ -29,14 +30,18 @@ DICTIONARY = """
 
 # Neighbouring words that announce a credential, and those that announce something harmless.
 SECRET_WORDS = "api auth bearer credential key login pass private pwd secret signing token".split()
-HARMLESS_WORDS = "checksum commit digest dummy etag example fake hash integrity md5 public revision sha trace uuid".split()
+HARMLESS_WORDS = """
+    checksum commit digest dummy etag example fake hash integrity md5 public revision sha trace uuid
+""".split()
 
 # Parts of paths where credentials are kept, and of paths that are full of hashes and examples.
 SECRET_PATHS = "config credential deploy env properties secret settings".split()
 HARMLESS_PATHS = "changelog doc example fixture lock readme sample test vendor".split()
 
 # The published beginnings of private keys, web tokens and well-known providers' keys.
-ISSUER_PREFIXES = "-----BEGIN AIza AKIA ASIA eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp-".split()
+ISSUER_PREFIXES = """
+    -----BEGIN AIza AKIA ASIA eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp-
+""".split()
 
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
 _PRIVATE_KEY = r"-----BEGIN[A-Z ]{1,20}PRIVATE KEY[A-Z ]{0,8}-----(?:[\w\s+/=:,\\]|-(?!-))*+-----END[A-Z ]{1,40}-----"
@@ -104,7 +109,8 @@ def _scanned(rows: DataFrame, forest: Forest, min_score: float) -> DataFrame:
     """Add ``findings`` and ``redacted``. The text is cut into candidate ``values`` and the ``gaps`` around them."""
     values, gaps, scores = F.col("values"), F.col("gaps"), F.col("scores")
     rows = with_decoded(rows, "values", F.regexp_extract_all(or_empty("text"), F.lit(_CANDIDATE), 0))
-    rows = with_decoded(rows, "gaps", F.when(F.size(values) > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text")))
+    between_values = F.when(F.size(values) > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text"))
+    rows = with_decoded(rows, "gaps", between_values)
 
     def features(value: Column, at: Column) -> Column:
         # The name that a secret is assigned to may be long enough to be a candidate itself.

@@ -25,7 +25,7 @@ SECRET_LEADS = [
 HASH_LEADS = ["checksum = '", "commit ", "digest: sha256:", 'ETag: "', '"integrity": "', "md5 ", "revision=", "trace "]
 PLAIN_LEADS = ["", "and then ", "import ", 'name = "', "see ", "value: ", "| "]
 TRAILS = ["", '"', '",\n', " and more words", "; // example", " (public)", "\ncommit", "@db.example.com/app"]
-PATHS = ["", "app/main.py", "config/prod.env", "deploy/values.yaml", "docs/README.md", "forum", "tests/a.py", "yarn.lock"]
+PATHS = ["", *"app/main.py config/prod.env deploy/values.yaml docs/README.md forum tests/a.py yarn.lock".split()]
 PLACEHOLDERS = [
     "${ACCESS_TOKEN}",
     "********",
@@ -58,7 +58,7 @@ def starter_findings(spark: SparkSession, rows: int = 3000, seed: int = 0) -> Da
     digest = F.sha2(F.concat_ws(" ", F.lit(seed), "id"), 512)
     base64 = F.regexp_replace(F.base64(F.unhex(digest)), r"\s", "")
     length = pick("length", [20, 24, 32, 32, 36, 40, 40, 48, 64])
-    hexadecimal, alphanumeric = F.left(digest, length), F.regexp_replace(base64, "[+/]", "")
+    alphanumeric = F.regexp_replace(base64, "[+/]", "")
     words, syllables = several("word", DICTIONARY, 4), F.array_join(several("syllable", SYLLABLES, 8), "")
     key_body = F.concat(F.lit(" PRIVATE KEY-----\n"), F.repeat(base64, 12), F.lit("\n-----END PRIVATE KEY-----"))
     prefix = pick("prefix", ISSUER_PREFIXES)
@@ -68,7 +68,7 @@ def starter_findings(spark: SparkSession, rows: int = 3000, seed: int = 0) -> Da
         .otherwise(F.left(alphanumeric, length))
     )
     values = {
-        "random": pick("code", [hexadecimal, F.upper(hexadecimal), F.left(base64, length), F.left(alphanumeric, length)]),
+        "random": F.left(pick("code", [digest, F.upper(digest), base64, alphanumeric]), length),
         "password": F.concat(F.left(alphanumeric, 8 + draw("short", 10)), pick("mark", ["", "!", "#7"])),
         "issued": F.concat(prefix, issued_part),
         "unique_id": F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),

@@ -75,7 +75,8 @@ class SuffixTree:
         nodes, symbols = self._unpack(counts.transitions)
         inherited = 10 ** self._predict(len(shallower), self._unpack(level.nodes[nodes])[0], symbols)
         prior = counts.distinct_followers[nodes]
-        own = (counts.of_transitions - _DISCOUNT + (1 + _DISCOUNT) * prior * inherited) / (counts.of_nodes[nodes] + prior)
+        smoothed = counts.of_transitions - _DISCOUNT + (1 + _DISCOUNT) * prior * inherited
+        own = smoothed / (counts.of_nodes[nodes] + prior)
 
         def by_node(values: np.ndarray) -> np.ndarray:
             return np.bincount(nodes, values, len(level.nodes))
@@ -84,7 +85,8 @@ class SuffixTree:
         log_backoffs = np.log10(own_rest / inherited_rest)
         divergences = by_node(own * np.log10(own / inherited)) + own_rest * log_backoffs
         passes = counts.of_nodes * divergences >= min_gain
-        level = Level(level.nodes, log_backoffs * passes, counts.transitions[passes[nodes]], np.log10(own[passes[nodes]]))
+        kept = passes[nodes]
+        level = Level(level.nodes, log_backoffs * passes, counts.transitions[kept], np.log10(own[kept]))
         return SuffixTree(self.root, (*shallower, level))
 
     def as_contexts(self, transitions: np.ndarray) -> np.ndarray:

@@ -62,7 +62,8 @@ def expected_leaks(rows: list[tuple], items: list[tuple], matching: Matching) ->
 def items() -> list[tuple]:
     texts = [prose(words, 100 + words) for words in (5, 12, 30, 31, 90)]
     texts += [f"{INSTRUCTION} {prose(20, seed)}" for seed in (1, 2, 3)] + ["tick tock " * 10]
-    return [*enumerate(texts), (2, texts[2]), (20, texts[2].upper()), (None, texts[3]), (21, None), (22, "?"), (23, "one")]
+    odd = [(2, texts[2]), (20, texts[2].upper()), (None, texts[3]), (21, None), (22, "?"), (23, "one")]
+    return [*enumerate(texts), *odd]
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +76,8 @@ def rows(items) -> list[tuple]:
             words[chance.randrange(len(words))] = "changed"
         passage = " ".join(words[: -chance.randint(1, 6)] if doc_id % 4 == 2 else words)
         around = [prose(chance.choice([0, 15]), doc_id + side) for side in (0, 1000)]
-        planted.append((doc_id, f"{around[0]}\n{passage.title().replace(' ', ', ')}! {around[1]} " * (1 + doc_id % 5 // 4)))
+        text = f"{around[0]}\n{passage.title().replace(' ', ', ')}! {around[1]} "
+        planted.append((doc_id, text * 2 if doc_id % 5 == 4 else text))
     return [*ODD_ROWS[:-1], *planted, planted[0], (None, planted[3][1]), (7, planted[4][1]), (99, INSTRUCTION)]
 
 
@@ -83,7 +85,7 @@ def rows(items) -> list[tuple]:
     ("matching", "screen", "broadcast_entries"),
     [(Matching(), True, 10**6), (Matching(), False, 10**6), (Matching(2, 0.6, radius=7), True, 0)],
 )
-def test_leaks_are_those_found_by_comparing_all_windows(spark, rows, items, matching, screen, broadcast_entries, monkeypatch):
+def test_leaks_are_those_of_comparing_all_windows(spark, rows, items, matching, screen, broadcast_entries, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_ENTRIES", broadcast_entries)
     found = records(find_leaks(documents(spark, rows), documents(spark, items, ITEMS), matching, screen))
     expected = expected_leaks(rows, items, matching)

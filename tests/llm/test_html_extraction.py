@@ -47,7 +47,7 @@ def test_an_alignment_is_a_longest_common_subsequence(own, other):
         ('<p title="a > b" lang=\'"\'>kept</p><p hidden>no</p><p style="display: none">no', ["kept"]),
         ("<nav><ul><li>Home</nav><form>Sign in</form><aside>More</aside>text<footer>Imprint", ["text"]),
         ('<div class="cookie-bar">OK?</div><div class="has-sidebar">text</div><div id="comments"><p>Me too', ["text"]),
-        ("<header><h1>Site</h1></header><article><header><h1>Title</h1>by me</header>text</article>x", ["Title", "text"]),
+        ("<header><h1>Site</h1></header><article><header><h1>Title</h1>me</header>text</article>x", ["Title", "text"]),
         ("<h1>Title</h1><div>Teaser</div><article>text <button>Like</button></article>", ["Title", "text"]),
         ('<form><main>text<div class="comments"><article>Me too</article></div></main></form>', ["text"]),
         ("</div></p>stray<table><tr><td>a<td>b</table>cut <a href='x", ["stray", "a", "b", "cut"]),

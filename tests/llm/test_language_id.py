@@ -82,6 +82,7 @@ def test_training_ignores_the_order_of_the_rows(spark, training_rows):
 
 
 def test_held_out_documents_of_the_sample_are_identified(spark, sample):
-    rows = records(document_languages(spark, sample).join(read_table(spark, sample, "documents").drop("text"), "doc_id"))
+    labels = read_table(spark, sample, "documents").select("doc_id", "lang")
+    rows = records(document_languages(spark, sample).join(labels, "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in rows)
     assert np.mean([row["lang_pred"] == row["lang"] for row in rows if row["held_out"]]) >= 0.98

@@ -59,7 +59,8 @@ def model(spark) -> WordModel:
 
 def test_just_the_contexts_that_matter_are_retained(model):
     words = model.alphabet.words.to_pylist()
-    spelled = {tuple(words[symbol] for symbol in context): after for context, after in distributions(model.tree).items()}
+    states = distributions(model.tree)
+    spelled = {tuple(words[symbol] for symbol in context): after for context, after in states.items()}
     suffixes = {context[cut:] for context in FORCED for cut in range(4)}
     # What follows "b" is a blend, from which all its extensions diverge.
     assert set(spelled) == suffixes | {(older, "b") for older in "abcdef"}

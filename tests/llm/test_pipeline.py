@@ -18,7 +18,7 @@ TOKEN = hashlib.sha1(b"made up").hexdigest()
 CLEAN = [*((number, prose(200, number)) for number in range(20)), (None, prose(99, 20)), (21, prose(30_000, 21))]
 WITH_SECRET = (22, f'{prose(99, 22)} token = "{TOKEN}"')
 DROPPED_BY_STAGE = [
-    [(30, None), (31, ""), (None, None), *((number, prose(99, number).replace(" ", " | ")) for number in range(32, 38))],
+    [(30, None), (31, ""), (None, None), *((seed, prose(99, seed).replace(" ", " | ")) for seed in range(32, 38))],
     [CLEAN[0], (40, CLEAN[1][1]), (41, CLEAN[-1][1].upper() + " more")],
     [(50, f"{prose(99, 50)} {ITEM} {prose(99, 51)}")],
     [],

@@ -61,7 +61,7 @@ def forest(spark) -> Forest:
 def test_unseen_secrets_are_redacted_and_false_alarms_left(spark, forest):
     cases = [(line.format(value), line.format(REDACTION)) for seed in range(30) for line, value in secrets(seed)]
     cases += [(line, line) for seed in range(30) for line in false_alarms(seed)]
-    cases = [[f"{prose(9, number)} 🙂\n{line} {prose(9, -number)}" for line in case] for number, case in enumerate(cases)]
+    cases = [[f"{prose(9, seed)} 🙂\n{line} {prose(9, -seed)}" for line in case] for seed, case in enumerate(cases)]
     rows = [(number, text, "web") for number, (text, _) in enumerate(cases)]
     scanned = records(scan_secrets(documents(spark, rows, DOCUMENTS), forest))
     assert all(row["n_candidates"] >= 1 for row in scanned)
@@ -80,7 +80,8 @@ def test_findings_locate_every_secret_of_a_long_text(spark, forest):
 
 
 def test_redaction_changes_only_texts_with_secrets(spark, forest):
-    harmless = [(*row, None, -1) for row in [*ODD_ROWS, (9, "a" * 200_000), (10, "-----BEGIN PRIVATE KEY----- " * 5000)]]
+    endless = [(9, "a" * 200_000), (10, "-----BEGIN PRIVATE KEY----- " * 5000)]
+    harmless = [(*row, None, -1) for row in ODD_ROWS + endless]
     leaking = (None, f'token = "{made_up(40, 1, HEX)}"', None, 50)
     redacted = (None, f'token = "{REDACTION}"', None, 20)
     once = redact_secrets(documents(spark, [*harmless, leaking, leaking, redacted], DOCUMENTS), forest)

@@ -19,7 +19,7 @@ def vocabulary() -> Vocabulary:
 def expected_counts(vocabulary: Vocabulary, rows: list[tuple]) -> list[tuple]:
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     texts = [(doc_id, text or "") for doc_id, text in rows]
-    return [(doc_id, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for doc_id, text in texts]
+    return [(key, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for key, text in texts]
 
 
 def test_counts_equal_the_tokenizers_on_odd_and_random_texts(spark, vocabulary):
@@ -27,9 +27,11 @@ def test_counts_equal_the_tokenizers_on_odd_and_random_texts(spark, vocabulary):
     pieces = [*"a'sdt1.é  \n\t\x1c\x85 ᠎​中🙂", "'ll", " the", "<|endoftext|>", "<|endoftext|"]
     code_points = [*range(0xD800), *range(0xE000, 0x34000)]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(2000)]
-    texts += ["".join(f"{chr(point)}{chance.choice(pieces)}" for point in chance.sample(code_points, 5)) for _ in range(3000)]
+    for _ in range(3000):
+        texts.append("".join(chr(point) + chance.choice(pieces) for point in chance.sample(code_points, 5)))
     rows = [*ODD_ROWS, *enumerate([*texts, "ab" * 100_000, " " * 50_000])]
-    assert_same_rows(count_tokens(documents(spark, rows), vocabulary).drop("n_shortcut"), expected_counts(vocabulary, rows))
+    counts = count_tokens(documents(spark, rows), vocabulary)
+    assert_same_rows(counts.drop("n_shortcut"), expected_counts(vocabulary, rows))
 
 
 def test_a_vocabulary_string_that_the_merges_miss_is_no_shortcut(spark, vocabulary):
