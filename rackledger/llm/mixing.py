@@ -12,7 +12,7 @@ one row per source is ordered in one task. Tokens are the runs of characters bet
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rackledger.llm.expressions import NON_SPACE, SPACE, document_key, words
 from rackledger.operators.joins import attach
-from rackledger.scratch import materialize
+from rackledger.scratch import materialize_with
 
 _SHARDS_PER_TASK = 4096
 _TOKENS_PER_BIN = 16_384
@@ -32,13 +32,16 @@ class Recipe:
 
     ``weights`` are given by source, with 0 for the sources not named. Or they are a sequence that is dealt out again
     and again to the sources in code point order, null last. ``budget`` is a multiple of all tokens.
+
+    Blocks are halved, in shards of the same size, until every source's target is worth ``min_blocks`` of them.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_repeats: float = 1.0
-    block_tokens: int = 64
-    shard_blocks: int = 65_536
+    block_tokens: int = 1024
+    shard_blocks: int = 4096
+    min_blocks: int = 100
     seed: int = 0
 
     def __post_init__(self):
@@ -47,21 +50,29 @@ class Recipe:
         if not weights or is_negative or min(self.block_tokens, self.shard_blocks) < 1:
             raise ValueError(f"{self} is out of range")
 
+    def fine_enough_for(self, least_target: float | None) -> "Recipe":
+        recipe = self
+        while least_target and least_target < recipe.min_blocks * recipe.block_tokens and recipe.block_tokens % 2 == 0:
+            recipe = replace(recipe, block_tokens=recipe.block_tokens // 2, shard_blocks=recipe.shard_blocks * 2)
+        return recipe
+
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Decide which tokens of each ``text`` go to which shard. Every row gives one row, also if it is repeated.
 
     Returns ``doc_id``, its ``size``, its source's ``source_size`` and ``target``, the tokens ``taken`` with repeats,
     ``source``, ``text_hash``, and the taken ``spans``: ``shard``, ``first_token`` from 0 and ``n_tokens``. A source's
-    taken tokens are within about one block of its target.
+    taken tokens are within about one block of its target, and so within about 1%.
 
     A null or empty text has size 0 and gives nothing. Null is a source like any other, and ids may be null. Equal
     quotients go to the source that sorts first. The result doesn't depend on the order or partitioning of the rows.
     """
     sizes = docs.select("source", document_key().alias("document"), F.size(words("text")).cast("bigint").alias("size"))
-    sizes = materialize(sizes.withColumn("row_id", F.monotonically_increasing_id()))
-    sources = materialize(_with_draws(source_targets(sizes, recipe), recipe))
-    spans = _spans(_laid_out(sizes, sources, recipe.seed), shard_quotas(sources, recipe), recipe)
+    sizes, count = materialize_with(sizes.withColumn("row_id", F.monotonically_increasing_id()), F.count("*"))
+    targets, least_target = materialize_with(source_targets(sizes, recipe), F.min(F.nullifzero("target")))
+    recipe = recipe.fine_enough_for(least_target)
+    sources = _with_draws(targets, recipe)
+    spans = _spans(_laid_out(sizes, count, sources, recipe.seed), shard_quotas(sources, recipe), recipe)
     taken = spans.groupBy("row_id").agg(
         F.sum("n_tokens").alias("taken"),
         F.sort_array(F.collect_list(F.struct("shard", "first_token", "n_tokens"))).alias("spans"),
@@ -163,11 +174,11 @@ def _with_draws(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return sources.withColumns({"start": start, "stop": start + F.floor(F.col("source_size") * recipe.max_repeats)})
 
 
-def _laid_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+def _laid_out(sizes: DataFrame, count: int, sources: DataFrame, seed: int) -> DataFrame:
     """Each document's ``offset`` in its source. Running sums are taken within and over about sqrt(n) hash ranges."""
     draw = F.xxhash64(F.lit(seed), "document")
     drawn = sizes.where("size > 0").withColumn("draw", draw)
-    drawn = drawn.withColumn("range", F.shiftright("draw", 64 - isqrt(sizes.count() + 1).bit_length()))
+    drawn = drawn.withColumn("range", F.shiftright("draw", 64 - isqrt(count + 1).bit_length()))
     ranges = drawn.groupBy("source", "range").agg(F.sum("size").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy("source").orderBy("range")) - F.col("tokens")
     ranges = attach(ranges.select("source", "range", before.alias("before")), sources, "source", match_nulls=True)

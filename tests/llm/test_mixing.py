@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows, records, tuples
 from tests.llm.corpus_builder import ODD_ROWS, documents, prose, split_words
 
 DOCUMENTS = "doc_id bigint, text string, source string"
-RECIPE = Recipe((5, 2, 1), budget=1.5, max_repeats=2, block_tokens=16, shard_blocks=50)
+RECIPE = Recipe((5, 2, 1), budget=1.5, max_repeats=2, block_tokens=16, shard_blocks=50, min_blocks=0)
 
 
 def expected_targets(sizes: dict, recipe: Recipe) -> dict:
@@ -38,7 +38,8 @@ def assert_is_a_mix(mix: list[dict], recipe: Recipe) -> None:
     for source, target in expected_targets(sizes, recipe).items():
         rows = by_source[source]
         assert all(row["source_size"] == sizes[source] and row["target"] == pytest.approx(target) for row in rows)
-        assert abs(sum(row["taken"] for row in rows) - target) <= 2 * recipe.block_tokens
+        miss = abs(sum(row["taken"] for row in rows) - target)
+        assert miss <= 2 * recipe.block_tokens and (miss <= max(1, 0.02 * target) or not recipe.min_blocks)
     for row in mix:
         uses = Counter(span["first_token"] + step for span in row["spans"] for step in range(span["n_tokens"]))
         assert uses.total() == row["taken"]
@@ -90,6 +91,12 @@ def test_a_mix_meets_its_targets_with_real_text_in_any_order(spark, rows):
     assert tuples(plan_mix(reordered, RECIPE).drop("text_hash")) == tuples(mix)
 
 
+def test_blocks_shrink_until_a_tiny_source_gets_its_share(spark, rows):
+    recipe = Recipe((5, 2, 1), budget=1.5, max_repeats=2)
+    assert_is_a_mix(records(plan_mix(documents(spark, rows, DOCUMENTS), recipe)), recipe)
+    assert recipe.fine_enough_for(30_000) == Recipe((5, 2, 1), 1.5, 2, block_tokens=256, shard_blocks=16_384)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(documents(spark, [], DOCUMENTS), RECIPE).isEmpty()
     with pytest.raises(ValueError, match="out of range"):
