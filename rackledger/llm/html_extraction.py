@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from rackledger.llm.alignment import aligned_places
+from rackledger.llm.article_bounds import article_places
 from rackledger.llm.expressions import or_empty
 from rackledger.llm.html_lines import Line, text_lines
 from rackledger.operators.joins import attach
@@ -89,14 +90,9 @@ def main_lines(lines: Sequence[Line], partner_outline: Sequence[int]) -> tuple[l
     shared = set(aligned_places(outline(lines), partner_outline))
     prose = {place: len(line.text) for place, line in enumerate(lines) if line.is_prose and not line.in_chrome}
     is_copy = sum(prose.get(place, 0) for place in shared) >= COPY_SHARE * sum(prose.values())
-    template = shared - {place for place in prose if is_copy or lines[place].rank == 2}
-    own = [line for place, line in enumerate(lines) if place not in template and not line.in_chrome]
-
-    # If the page declares an article or a main part, only the title before it belongs with it.
-    best = max((line.rank for line in own), default=0)
-    body = [line for line in own if line.rank == best]
-    titles = [line for line in own[: own.index(body[0])] if line.is_title] if body else []
-    return (body if any(line.is_title for line in body) else titles[-1:] + body), len(template)
+    template = shared - {place for place in prose if is_copy or lines[place].article}
+    own = [place for place, line in enumerate(lines) if place not in template and not line.in_chrome]
+    return [lines[place] for place in article_places(lines, own)], len(template)
 
 
 def outline(lines: Sequence[Line]) -> list[int]:

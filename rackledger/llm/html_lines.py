@@ -13,6 +13,10 @@ from typing import NamedTuple
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # Elements without content or an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements around the whole page, whose classes say nothing about any part of it.
+ROOT_TAGS = frozenset("body head html".split())
+# Elements that pages are laid out with.
+CONTAINER_TAGS = frozenset("article div main section td".split())
 # Elements that hold running text.
 PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # Elements that surround an article or are controls, and are never part of it.
@@ -24,10 +28,13 @@ BLOCK_TAGS = PROSE_TAGS | frozenset(
 )
 # Words in classes, ids and roles that mark the same kind of elements as CHROME_TAGS.
 CHROME_NAMES = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies share sidebar social sponsor sponsored subscribe toolbar""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    """.split()
 )
+# Classes and ids that mark a header.
+HEADER_NAMES = frozenset("header site-header".split())
 # A class that starts with one of these words tells what a wrapper also contains, as in "has-sidebar".
 STATE_NAMES = frozenset("category has is no tag with without".split())
 # Start tags that end an open sibling.
@@ -50,28 +57,40 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 class Line(NamedTuple):
     text: str
-    is_prose: bool  # in a paragraph, heading or the like, or long, and not mostly links
+    is_prose: bool  # in a paragraph, heading or the like, or long, and no link
+    is_link: bool  # mostly links, and no paragraph or title
     is_title: bool
     in_chrome: bool
-    rank: int  # 2 in an article, 1 elsewhere in the main part, else 0
+    in_main: bool
+    article: int  # the number of the article that it is in, 0 outside of any
+    joined_at: int  # how many containers hold both it and the line before
 
 
 class _Element(NamedTuple):
     """An open element, with what it inherits."""
 
     tag: str = ""
-    in_prose: bool = False
-    in_title: bool = False
+    depth: int = 0
+    prose_tag: str = ""
     in_link: bool = False
     in_chrome: bool = False
-    looks_like_chrome: bool = False
+    chrome_names: int = 0
     in_header: bool = False
-    rank: int = 0
+    in_main: bool = False
+    article: int = 0
 
 
 def text_lines(html: str) -> list[Line]:
     """The page's blocks of text in order, with references decoded and each run of white space as one space."""
-    reader, position = _Reader(), 0
+    reader = _read(html, tolerated_names=0)
+    # Some sites wrap everything in a form, or in an element that is named after its sidebar.
+    if reader.names_around_title and not any(line.is_prose and not line.in_chrome for line in reader.lines):
+        reader = _read(html, tolerated_names=reader.names_around_title)
+    return reader.lines
+
+
+def _read(html: str, tolerated_names: int) -> "_Reader":
+    reader, position = _Reader(tolerated_names), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             reader.text(html[position : markup.start()])
@@ -88,11 +107,15 @@ def text_lines(html: str) -> list[Line]:
             reader.start(tag, attributes)
     reader.text(html[position:])
     reader.end_line()
-    return reader.lines
+    return reader
 
 
 class _Reader:
-    def __init__(self):
+    """Follows the open elements. Text within more than ``tolerated_names`` that are named like chrome is chrome."""
+
+    def __init__(self, tolerated_names: int):
+        self.tolerated_names = tolerated_names
+        self.names_around_title = self.articles = self.least_depth = 0
         self.lines: list[Line] = []
         self.pieces: list[tuple[str, _Element]] = []
         self.stack = [_Element()]
@@ -109,8 +132,9 @@ class _Reader:
                 self.end("p")
             if self.stack[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self.end(self.stack[-1].tag)
-        if tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            self.stack.append(_child(self.stack[-1], tag, attributes))
+        if tag not in VOID_TAGS and tag not in ROOT_TAGS and not (tag == "svg" and attributes.endswith("/")):
+            self.stack.append(_child(self.stack[-1], tag, attributes, self.articles + 1))
+            self.articles = max(self.articles, self.stack[-1].article)
             self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -119,48 +143,58 @@ class _Reader:
         still_open = self.open_tags.get(tag)
         while still_open and self.open_tags[tag] == still_open:
             self.open_tags[self.stack.pop().tag] -= 1
+        self.least_depth = min(self.least_depth, self.stack[-1].depth)
 
     def end_line(self) -> None:
         if not self.pieces:
             return
         pieces, self.pieces = self.pieces, []
-        content = [(text, element) for text, element in pieces if not _is_chrome(element)]
+        content = [(text, element) for text, element in pieces if not self._is_chrome(element)]
         if len(content) < len(pieces) and any(text.strip() for text, _ in content):
             pieces = content
-        line = " ".join("".join([text for text, _ in pieces]).split())
-        if line:
-            first = next(element for text, element in pieces if text.strip())
-            linked = sum([len(text) for text, element in pieces if element.in_link])
-            is_prose = (first.in_prose or len(line) >= PROSE_CHARS) and 2 * linked <= len(line)
-            self.lines.append(Line(line, is_prose, first.in_title, _is_chrome(first), first.rank))
-
-
-def _is_chrome(element: _Element) -> bool:
-    """Of a header, only the title of an article or main part belongs to the text."""
-    is_heading = element.in_title and element.rank > 0
-    return element.in_chrome or element.looks_like_chrome or (element.in_header and not is_heading)
-
-
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+        if text := " ".join("".join([text for text, _ in pieces]).split()):
+            self._add_line(text, pieces)
+
+    def _add_line(self, text: str, pieces: list[tuple[str, _Element]]) -> None:
+        holder = next(element for piece, element in pieces if piece.strip())
+        linked = sum([len(piece) for piece, element in pieces if element.in_link])
+        is_link = 2 * linked > len(text) and holder.prose_tag not in ("p", "h1")
+        is_prose = not is_link and (bool(holder.prose_tag) or len(text) >= PROSE_CHARS)
+        is_title = holder.prose_tag == "h1"
+        place = (self._is_chrome(holder), holder.in_main, holder.article, self.least_depth)
+        self.lines.append(Line(text, is_prose, is_link, is_title, *place))
+        self.least_depth = self.stack[-1].depth
+        if is_title:
+            self.names_around_title = holder.chrome_names
+
+    def _is_chrome(self, element: _Element) -> bool:
+        """Of a header, only the heading of an article or main part belongs to the text."""
+        if element.in_header and not (element.prose_tag.startswith("h") and (element.article or element.in_main)):
+            return True
+        return element.in_chrome or element.chrome_names > self.tolerated_names
+
+
+def _child(parent: _Element, tag: str, attributes: str, next_article: int) -> _Element:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
+    names = " ".join([values.get(attribute, "") for attribute in ("class", "id", "role")]).split() if values else []
     is_article = tag == "article" or values.get("itemprop") == "articlebody"
     is_main = tag == "main" or values.get("role") == "main"
-    is_hidden = "hidden" in values or "style" in values and bool(_HIDING_STYLE.search(values["style"]))
-    is_named_chrome = bool(values) and tag not in ("html", "body") and _has_chrome_name(values)
+    is_hidden = "hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
+    # An article within another is a comment on it.
+    is_chrome = tag in CHROME_TAGS or is_hidden or (tag == "article" and parent.article > 0)
     return _Element(
         tag,
-        in_prose=parent.in_prose or tag in PROSE_TAGS,
-        in_title=parent.in_title or tag == "h1",
-        in_link=parent.in_link or tag == "a" and "href" in values,
-        in_chrome=parent.in_chrome or tag in CHROME_TAGS or is_hidden,
-        # Some sites wrap everything in a form, or in an element that is named after its sidebar.
-        looks_like_chrome=not is_main and (parent.looks_like_chrome or tag == "form" or is_named_chrome),
-        in_header=parent.in_header or tag == "header",
-        rank=max(parent.rank, 2 if is_article else int(is_main)),
+        depth=parent.depth + (tag in CONTAINER_TAGS),
+        prose_tag=tag if tag in PROSE_TAGS else parent.prose_tag,
+        in_link=parent.in_link or (tag == "a" and "href" in values),
+        in_chrome=parent.in_chrome or is_chrome,
+        chrome_names=0 if is_main else parent.chrome_names + (tag == "form" or any(map(_is_chrome_name, names))),
+        in_header=parent.in_header or tag == "header" or not HEADER_NAMES.isdisjoint(names),
+        in_main=parent.in_main or is_main,
+        article=parent.article or next_article * is_article,
     )
 
 
-def _has_chrome_name(attributes: dict[str, str]) -> bool:
-    names = " ".join([attributes.get(attribute, "") for attribute in ("class", "id", "role")]).split()
-    split_names = map(_NAME_PART.findall, names)
-    return any(CHROME_NAMES.intersection(parts) and parts[0] not in STATE_NAMES for parts in split_names)
+def _is_chrome_name(name: str) -> bool:
+    parts = _NAME_PART.findall(name)
+    return not CHROME_NAMES.isdisjoint(parts) and parts[0] not in STATE_NAMES

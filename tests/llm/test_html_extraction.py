@@ -52,8 +52,12 @@ def test_an_alignment_is_a_longest_common_subsequence(own, other):
         ('<form><main>text<div class="comments"><article>Me too</article></div></main></form>', ["text"]),
         ("</div></p>stray<table><tr><td>a<td>b</table>cut <a href='x", ["stray", "a", "b", "cut"]),
         ("<div>" * 50_000 + "deep &#" + "9" * 5000 + ";" + "</span>" * 50_000 + "<!--" * 50_000, ["deep �"]),
+        ('<form><div class="ad">Buy</div><h1>Title</h1><p>text</form>', ["Title", "text"]),
+        ("<article><h1>Title</h1>text<article>Me too</article></article><article>Teaser", ["Title", "text"]),
+        ("<div>Buy</div><div><h1>Title</h1><div><p>one</div><div><p>two</div></div><p>Me too", ["Title", "one", "two"]),
+        ('<table><td><a href="/">Home</a><td><p>first of<ul><li>two lines</ul><td>Ad', ["first of", "two lines"]),
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_markup_alone(page, expected):
     kept, _ = main_lines(text_lines(page), [])
