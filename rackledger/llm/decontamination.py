@@ -81,7 +81,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, screen: bo
 
     texts = docs.select(document_key().alias("document"), "text")
     sized = _screened(texts, items, matching) if screen else _unscreened(texts.select("document", shingles), items)
-    windows = sized.select("document", "size", F.inline(F.transform("starts", _window)))
+    windows = sized.withColumn("first_word", F.explode("starts")).selectExpr(
+        "document", "size", "first_word", "slice(shingles, first_word + 1, size) AS window"
+    )
     candidates = _within_radius(windows.withColumn("fingerprint", _simhash(F.col("window"))), items, matching.radius)
 
     compared = attach(candidates, items.drop("size", "fingerprint"), "item", "inner")
@@ -107,10 +109,6 @@ def _shingles(width: int) -> Column:
     return F.transform(_word_tuples(width), lambda words: F.xxhash64(words)).alias("shingles")
 
 
-def _window(start: Column) -> Column:
-    return F.struct(start.alias("first_word"), F.slice("shingles", start + 1, F.col("size")).alias("window"))
-
-
 def _simhash(shingles: Column) -> Column:
     """Bits that are set in over half the hashes. Two bits are counted at a time, in the halves of one long."""
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rackledger.functions.arrays import let
+
 SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
 
@@ -32,12 +34,14 @@ def matched_chars(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def running_totals(lengths: Column) -> Column:
-    """The cumulative sums of an array of lengths, in time proportional to their sum.
+def running_totals(numbers: Column) -> Column:
+    """The cumulative sums of an array.
 
-    Appending to an array in a fold would copy it at every step. Here each length is counted down to 0 instead: the
-    place of a zero, less the zeros before it, is the total so far.
+    Appending to an array in a fold would copy it at every step. Here each pass doubles how far back the sums reach.
     """
-    countdown = F.flatten(F.transform(lengths, lambda length: F.sequence(length, F.lit(0), F.lit(-1))))
-    zeros = F.filter(F.transform(countdown, lambda left, place: F.when(left == 0, place)), lambda at: at.isNotNull())
-    return F.transform(zeros, lambda place, earlier: place - earlier)
+
+    def widen(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+
+    return let(numbers, lambda bound: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(bound)))), bound, widen))
