@@ -8,7 +8,7 @@ from rackledger.functions.payloads import NO_TAGS
 from rackledger.functions.text import folded, machine_key
 from rackledger.loaders.assets import DATABASES, HARDWARE, MIDDLEWARE, asset_rows
 from rackledger.loaders.backups import client_rows
-from rackledger.loaders.inventory import every_run, latest_run, latest_run_date, some_runs
+from rackledger.loaders.inventory import every_run, latest_run, latest_run_date, side_by_side
 from rackledger.loaders.inventory_columns import HOSTS, VMS
 from rackledger.loaders.san import BY_SERVER, landed_records
 from rackledger.operators.columns import union_by_name
@@ -18,14 +18,16 @@ from rackledger.sources.landing import Landing
 POWERED_ON = "power_state = 'Powered On'"
 HOST_IS_USABLE = "connection_state = 'connected' AND maintenance_state = 'notInMaintenance'"
 
+_IS_HOST_OR_RUNNING = f"resource_kind = '{HOSTS.resource_kind}' OR {POWERED_ON}"
+
 
 def cluster_capacity(spark: SparkSession, source: str) -> DataFrame:
     """Compare the CPUs and memory given to running virtual machines with what their cluster's hosts have."""
-    landing = Landing(spark, source)
-    hosts = every_run(landing, HOSTS.only("vcenter", "cluster", "cores", "host_memory_gb"))
-    machines = every_run(landing, VMS.only("vcenter", "cluster", "power_state", "virtual_cpu", "memory"))
+    hosts = HOSTS.only("vcenter", "cluster", "cores", "host_memory_gb")
+    machines = VMS.only("vcenter", "cluster", "power_state", "virtual_cpu", "memory")
     clusters = (
-        union_by_name([hosts, machines.where(POWERED_ON)])
+        side_by_side(Landing(spark, source), [hosts, machines])
+        .where(_IS_HOST_OR_RUNNING)
         .groupBy("run_date", "vcenter", "cluster")
         .agg(
             F.count_if(F.isnull("power_state")).alias("hosts"),
@@ -53,13 +55,14 @@ def cluster_failover_headroom(spark: SparkSession, source: str) -> DataFrame:
     """
     landing = Landing(spark, source)
     latest, place = [latest_run_date(landing, HOSTS)], ("vcenter", "cluster")
-    hosts = some_runs(landing, HOSTS.only(*place, "host_memory_gb", "connection_state", "maintenance_state"), latest)
-    machines = some_runs(landing, VMS.only(*place, "power_state", "memory_utilization", "memory"), latest)
+    hosts = HOSTS.only(*place, "host_memory_gb", "connection_state", "maintenance_state")
+    machines = VMS.only(*place, "power_state", "memory_utilization", "memory")
     is_usable, is_machine = F.expr(HOST_IS_USABLE), F.isnotnull("power_state")
     offered, needed = F.when(is_usable, F.col("host_memory_gb")), F.coalesce("memory_utilization", "memory")
     surviving = F.zeroifnull(F.sum(offered) - F.max(offered))
     clusters = (
-        union_by_name([hosts, machines.where(POWERED_ON)])
+        side_by_side(landing, [hosts, machines], latest)
+        .where(_IS_HOST_OR_RUNNING)
         .where("cluster IS NOT NULL")
         .groupBy(*place)
         .agg(

@@ -6,6 +6,7 @@ import json
 import os
 import uuid
 from bisect import bisect_left
+from contextlib import suppress
 from functools import cached_property
 from typing import Any
 
@@ -79,15 +80,17 @@ class Location:
     def _adopt(self, draft: Location) -> None:
         # A local rename would overwrite a rival's file, which a hard link refuses to do. So does a rename in HDFS.
         if self._system.getUri().getScheme() == "file":
-            os.link(*(self._system.makeQualified(file._handle).toUri().getPath() for file in (draft, self)))
-        elif self.exists() or not self._system.rename(draft._handle, self._handle):
+            with suppress(OSError):
+                os.link(*(self._system.makeQualified(file._handle).toUri().getPath() for file in (draft, self)))
+                return
+        if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(f"{self.path} was created by another writer")
 
 
 class CommitLog:
     """A folder of JSON entries numbered 1, 2, 3, ...
 
-    Of two writers of the same number one fails, except on an object store whose rename overwrites.
+    Of two writers of the same number one fails, except where a rename overwrites and there are no hard links.
     """
 
     def __init__(self, folder: Location):

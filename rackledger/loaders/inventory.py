@@ -1,5 +1,7 @@
 """The inventories of virtual machines and hypervisor hosts."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +85,27 @@ def some_runs(landing: Landing, inventory: Inventory, dates: list[date | None])
     return _resource_rows(_listed(landing, inventory, dates), replies, inventory)
 
 
+def side_by_side(
+    landing: Landing, inventories: Sequence[Inventory], dates: list[date | None] | None = None
+) -> DataFrame:
+    """The rows of :func:`every_run` or :func:`some_runs` for several kinds, stacked by column name.
+
+    Each has its ``resource_kind``. The replies are read and decoded once for all kinds.
+    """
+    kinds, replies = [inventory.resource_kind for inventory in inventories], landing.payloads("resource_replies")
+    if dates is not None:
+        replies = replies.where(F.col("run_date").isin(dates))
+    listed = listed_resources(_records(landing, kinds, dates), "resource_kind").distinct()
+    wanted = [declared for inventory in inventories for declared in inventory.columns]
+    values = defaultdict(list)
+    for kind, inventory in zip(kinds, inventories):
+        for declared in inventory.columns:
+            values[declared.name].append(F.when(F.col("resource_kind") == kind, _value(declared)))
+    attributes = listed.join(_pivoted(replies, wanted), list(RESOURCE_RUN), "left")
+    stacked = (F.coalesce(*by_kind).alias(name) for name, by_kind in values.items())
+    return attributes.select(*RESOURCE_RUN, "resource_kind", *stacked)
+
+
 def latest_run(landing: Landing, inventory: Inventory) -> DataFrame:
     """One row per resource of the latest run that lists any."""
     return some_runs(landing, inventory, [latest_run_date(landing, inventory)])
@@ -107,10 +130,14 @@ def run_dates(rows: DataFrame) -> list[date]:
 
 
 def _listed(landing: Landing, inventory: Inventory, dates: list[date | None] | None = None) -> DataFrame:
-    pages = landing.payloads("resource_pages").where(F.col("resource_kind") == inventory.resource_kind)
+    return listed_resources(_records(landing, [inventory.resource_kind], dates))
+
+
+def _records(landing: Landing, kinds: list[str], dates: list[date | None] | None) -> DataFrame:
+    pages = landing.payloads("resource_pages").where(F.col("resource_kind").isin(kinds))
     if dates is not None:
         pages = pages.where(F.col("run_date").isin(dates))
-    return listed_resources(Scans.of(pages, RESOURCE_PAGING).records())
+    return Scans.of(pages, RESOURCE_PAGING).records()
 
 
 def _resource_rows(listed: DataFrame, replies: DataFrame, inventory: Inventory) -> DataFrame:
@@ -122,8 +149,12 @@ def _resource_rows(listed: DataFrame, replies: DataFrame, inventory: Inventory)
 def _attributes(listed: DataFrame, replies: DataFrame, inventory: Inventory) -> DataFrame:
     if inventory.is_rare:
         replies = prefilter(replies, listed, "resource_id")
+    return _pivoted(replies, inventory.columns)
+
+
+def _pivoted(replies: DataFrame, wanted: Sequence[Text | Number | Metric]) -> DataFrame:
     properties, metrics = set(), set()
-    for declared in inventory.columns:
+    for declared in wanted:
         if isinstance(declared, Metric):
             metrics.update(declared.attributes)
         else:

@@ -20,9 +20,9 @@ _BODY_SCHEMA = """
 """
 
 
-def listed_resources(records: DataFrame) -> DataFrame:
-    """``run_date`` and ``resource_id`` of every listed record that has an identifier. Repeats stay."""
-    identified = records.select("run_date", F.json_tuple("record", "identifier").alias("resource_id"))
+def listed_resources(records: DataFrame, *columns: str) -> DataFrame:
+    """``run_date``, ``resource_id`` and these columns of every listed record that has an identifier. Repeats stay."""
+    identified = records.select("run_date", F.json_tuple("record", "identifier").alias("resource_id"), *columns)
     return identified.where("resource_id IS NOT NULL")
 
 

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as files land.
 
 No row is dropped for being late, so there are no watermarks. What grows with time is therefore kept in
-partitioned tables, of which a batch reads only the part it touches, and not in the state store.
+partitioned tables, not in the state store. A batch reads and rewrites only the days or hash buckets that it touches.
+The one exception is the list of silent servers, which is derived anew from one row per server and day.
 """

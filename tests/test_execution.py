@@ -75,6 +75,7 @@ def test_a_lookup_spreads_a_key_by_its_number_of_pairs(spark, record_rows, maste
         ("view_schema_inference", 1),
         ("paged_scan_audit", 3),
         ("vm_rightsizing", 2),
+        ("cluster_capacity", 2),
         ("hardware_expiry_plan", 1),
         ("nas_capacity_rollup", 2),
         ("master_key_audit", 6),
