@@ -48,11 +48,16 @@ def missing_keys(expected: DataFrame, found: DataFrame, keys: Sequence[str]) ->
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop most rows whose key is not in ``wanted``, and none whose key is, without shuffling ``rows``.
+    """Drop most rows whose key is not in ``wanted``, and none whose key is. An exact join must follow."""
+    return split_by_key(rows, wanted, key)[0]
+
+
+def split_by_key(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``wanted``, and those whose key is not. Each is a scan of ``rows``, unshuffled.
 
     What is broadcast is a Bloom filter that sets three bits of one long per key. It has at most
-    :data:`PREFILTER_SLOTS` longs however many keys there are, and lets about 1% of the other rows through at ten
-    million keys and half of them at seventy million. So an exact join must follow.
+    :data:`PREFILTER_SLOTS` longs however many keys there are. The first part gets about 1% of the other rows at ten
+    million keys, and half of them at seventy million.
     """
     hashed = F.xxhash64(key)
     slot = F.pmod(hashed, F.lit(PREFILTER_SLOTS))
@@ -61,7 +66,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bits = first.bitwiseOR(second).bitwiseOR(third)
     filled = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
     may_be_wanted = [slot == F.col("_slot"), bits.bitwiseAND(F.col("_bits")) == bits]
-    return rows.join(F.broadcast(filled), may_be_wanted, "left_semi")
+    return tuple(rows.join(F.broadcast(filled), may_be_wanted, how) for how in ("left_semi", "left_anti"))
 
 
 def lookup_join(records: DataFrame, master: DataFrame, *keys: str) -> DataFrame:
