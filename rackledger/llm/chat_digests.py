@@ -3,36 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.llm.chat_formatting import Template, masked_texts, parse_turns
+from rackledger.llm.chat_formatting import (
+    PART_TURNS,
+    Template,
+    format_conversations,
+    masked_texts,
+    parse_turns,
+    part_number,
+)
+from rackledger.operators.joins import split_by_key
 from rackledger.operators.rows import fenced
 
 
-def conversation_digests(parts: DataFrame, template: Template = Template()) -> DataFrame:
-    """Parse the output of ``format_conversations`` and sum it up per ``conv_id``.
+def round_trip_digests(turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS) -> DataFrame:
+    """Format the turns as :func:`format_conversations` does, parse the output, and sum it up per ``conv_id``.
 
     Returns ``n_turns``, ``turns_sha256`` over role, line feed, text and line feed of each turn, ``loss_chars`` and
     ``loss_sha256`` of all unescaped text under the loss mask, and ``formatted_chars``.
 
-    SHA-256 can't be computed in pieces. So the parts are parsed where they are, but each conversation's text then has
-    to meet in one row.
+    SHA-256 can't be computed in pieces. So the parts of a long conversation are formatted and parsed apart, but then
+    have to meet in one row. Only those conversations are shuffled a second time.
     """
+    parts = turns.select("conv_id", part_number(part_turns)).distinct()
+    long, short = split_by_key(turns, parts.groupBy("conv_id").count().where("count > 1"), "conv_id")
+    long, short = (_read_back(format_conversations(side, template, part_turns), template) for side in (long, short))
+    joined = long.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return _digests(joined.unionByName(short.selectExpr("conv_id", "array(part) AS parts")))
+
+
+def _read_back(parts: DataFrame, template: Template) -> DataFrame:
     formatted = F.col("formatted")
-    read_back = F.struct(
+    part = F.struct(
         F.isnull("part").alias("is_last"),
         "part",
         parse_turns(formatted, template).alias("turns"),
         F.array_join(masked_texts(formatted, F.col("loss_spans"), template), "").alias("masked"),
         F.length(formatted).alias("chars"),
     )
-    whole = fenced(parts.select("conv_id", read_back.alias("part"))).groupBy("conv_id")
-    whole = whole.agg(F.sort_array(F.collect_list("part")).alias("parts"), F.sum("part.chars").alias("formatted_chars"))
+    return fenced(parts.select("conv_id", part.alias("part")))
+
+
+def _digests(conversations: DataFrame) -> DataFrame:
     turns, masked = F.flatten("parts.turns"), F.array_join("parts.masked", "")
     transcript = F.array_join(F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
-    return whole.select(
+    return conversations.select(
         "conv_id",
         F.size(turns).cast("bigint").alias("n_turns"),
         F.sha2(transcript, 256).alias("turns_sha256"),
         F.length(masked).cast("bigint").alias("loss_chars"),
         F.sha2(masked, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.expr("aggregate(parts.chars, 0L, (total, chars) -> total + chars) AS formatted_chars"),
     )

@@ -23,6 +23,8 @@ from rackledger.functions.arrays import let
 from rackledger.llm.expressions import or_empty
 from rackledger.operators.rows import with_decoded
 
+PART_TURNS = 256
+
 _AS_IS, _CONTROLS_ESCAPED, _ALL_ESCAPED = range(3)
 
 
@@ -67,7 +69,7 @@ class Template:
         return sorted({control[:1] for control in self.controls})
 
 
-def format_conversations(turns: DataFrame, template: Template = Template(), part_turns: int = 256) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS) -> DataFrame:
     """Format the rows ``conv_id``, ``turn``, ``role`` and ``text`` in order of turn.
 
     Returns a row per ``conv_id`` and ``part`` of ``part_turns`` turn numbers, so that no task holds all of an endless
@@ -81,7 +83,7 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
     rendered = with_decoded(source, "rendered", _round_tripped(F.col("role"), F.col("text"), template))
     # Only an escaped text needs its original to be sorted by, which keeps the others from being shuffled twice.
     escaped = F.when(F.col("rendered.level") != _AS_IS, F.col("rendered.written")).alias("escaped")
-    parts = rendered.groupBy("conv_id", F.expr(f"turn DIV {part_turns} AS part")).agg(
+    parts = rendered.groupBy("conv_id", part_number(part_turns)).agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text", escaped))).alias("turns")
     )
     as_written = F.transform("turns", lambda turn: F.coalesce(turn.escaped, _render(turn.role, turn.text, template)))
@@ -95,6 +97,10 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
     )
 
 
+def part_number(part_turns: int) -> Column:
+    return F.expr(f"turn DIV {part_turns} AS part")
+
+
 def parse_turns(formatted: Column, template: Template = Template()) -> Column:
     """The ``role`` and unescaped ``text`` of each turn of a formatted text. What breaks the grammar is a null turn."""
     content = f"((?:[^{re.escape(''.join(template.initials))}]++|(?!{_any_of(template.controls)}).)*+)"

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from rackledger.llm.chat_digests import conversation_digests
+from rackledger.llm.chat_digests import round_trip_digests
 from rackledger.llm.chat_formatting import Template, format_conversations, parse_turns
 from rackledger.session import small_table
 from tests.brute_force import grouped
@@ -46,8 +46,9 @@ def test_any_conversation_reads_back_unchanged(spark, template):
     ]
     rows += [*rows[:50], *((900, turn, roles[turn % 2], f"turn {turn}") for turn in range(1000))]
     rows += [(901, 0, "assistant", prose(50_000, 0) + "<[" * 50_000 + template.controls[0])]
-    parts = format_conversations(documents(spark, rows, TURNS), template, part_turns=4)
-    assert_same_rows(conversation_digests(parts, template).drop("formatted_chars"), expected_digests(rows))
+    rows += [(902, turn, roles[turn], text()) for turn in range(3)]
+    digests = round_trip_digests(documents(spark, rows, TURNS), template, part_turns=4)
+    assert_same_rows(digests.drop("formatted_chars"), expected_digests(rows))
 
 
 def test_only_conflicting_content_is_escaped(spark):
@@ -73,4 +74,4 @@ def test_an_ambiguous_template_is_refused(reserved):
 
 
 def test_an_empty_table_has_no_conversations(spark):
-    assert conversation_digests(format_conversations(documents(spark, [], TURNS))).isEmpty()
+    assert round_trip_digests(documents(spark, [], TURNS)).isEmpty()
