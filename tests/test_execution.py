@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from rackledger.errors import LoadError
 from rackledger.filesystem import Location
 from rackledger.loaders.inventory import latest_run
 from rackledger.loaders.inventory_columns import VMS
+from rackledger.operators import chains, joins
+from rackledger.operators.graphs import shortest_hops
 from rackledger.operators.joins import attach, lookup_join
 from rackledger.scratch import materialize, materialize_all, release, scratch_scope, shared_folder
 from rackledger.sources.backup_log import compact_jobs, latest_jobs
@@ -131,3 +134,21 @@ def test_a_compacted_log_is_read_without_a_shuffle_until_lines_land(spark, landi
     landing.job(2)
     landing.write()
     assert tuples(latest_jobs(inputs, "job_status")) == [(1, "failed"), (2, "success")]
+
+
+def test_the_pairs_through_a_hub_are_spread_and_written_once(spark):
+    spokes = spark.range(1, 1501).selectExpr("stack(2, -id, 0L, 0L, id) AS (src, dst)")
+    with settings(spark, NO_BROADCASTS), patch.object(joins, "salted_pairs", wraps=joins.salted_pairs) as salting:
+        paths = shortest_hops(spokes)
+    folders = F.regexp_substr(F.input_file_name(), F.lit(r"rows-\w+"))
+    assert salting.called
+    per_folder = paths.select("hops", folders.alias("folder")).groupBy("hops", "folder").count()
+    assert tuples(per_folder.drop("folder")) == [(1, 3000), (2, 1500**2)]
+    assert per_folder.select("folder").distinct().count() == 2
+
+
+def test_walks_that_have_ended_are_not_written_again(spark):
+    nodes = spark.range(5000).selectExpr("id node", "if(id < 64, id - 1, -1) parent", "1 weight", "id label")
+    with patch.object(chains, "materialize_with", wraps=chains.materialize_with) as writes:
+        assert chains.follow_chains(nodes).agg(F.max("length")).first()[0] == 64
+    assert sum(call.args[0].count() for call in writes.call_args_list) < 5000 + 7 * 64
