@@ -78,6 +78,7 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
 
     A null text or role counts as empty. Rows with one turn number are ordered by role and text, and repeated rows are
     repeated turns. Null turn numbers form the null part, which comes last. A null ``conv_id`` is one conversation.
+    No text is cut. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     source = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     rendered = with_decoded(source, "rendered", _round_tripped(F.col("role"), F.col("text"), template))

@@ -39,8 +39,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``partner_id``, and how many lines were deleted for being shared with that, ``shared_lines``, and then for their
     markup, ``marked_lines``.
 
-    Every row gives one row, also if repeated or without an id. A null or empty ``html`` gives an empty text. A page
-    whose URL is null or names no host, or that is alone on its host, has no partner and only its markup decides.
+    A null or empty ``html`` gives an empty text. A page whose URL is null or names no host, or that is alone on its
+    host, has no partner and only its markup decides. Of two equally near URLs the earlier is the partner. Every row
+    gives one row, however long, repeated or without an id, so an empty table gives none. Other columns are ignored
+    whatever their names.
     """
     host, path = (F.regexp_extract(or_empty("url"), _URL, part) for part in (1, 2))
     located = pages.select("page_id", "url", "html", F.lower(host).alias("host"), path.alias("path"))

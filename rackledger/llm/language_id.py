@@ -20,7 +20,6 @@ from rackledger.llm.expressions import or_empty
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 EXCERPT_BYTES = 16 * WINDOW_BYTES
-MAX_LANGUAGES = 1000
 
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 1024
@@ -58,8 +57,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, with_spans: bool =
     """Return each row's ``doc_id``, the likeliest language of its whole ``text``, ``lang_pred``, and its ``score``.
 
     A tie goes to the language that sorts first. A text that is null, empty or has no letter is ``und`` with score 0.
-    Every row gives one row, also if it is repeated or its id is null. ``with_spans`` adds the labels of the single
-    bytes as ``spans``: runs of one ``lang``, each with its ``start`` from 0 and ``length`` in bytes of UTF-8.
+    Every row gives one row, however long, repeated or without an id, so an empty table gives none. Other columns are
+    ignored whatever their names.
+
+    ``with_spans`` adds the labels of the single bytes as ``spans``: runs of one ``lang``, each with its ``start`` from
+    0 and its ``length`` in bytes of UTF-8.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,9 +84,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, with_spans: bool =
 
 def _excerpts(labelled: DataFrame, sample_rows: int, seed: int) -> list[tuple[str, bytes]]:
     """Each language's rows are thinned to about twice its share before they are ranked, so none is a large group."""
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > min(MAX_LANGUAGES, sample_rows):
-        raise ValueError(f"there are more than {min(MAX_LANGUAGES, sample_rows)} languages to learn")
+    sizes = labelled.groupBy("lang").count().limit(sample_rows + 1).collect()
+    if len(sizes) > sample_rows:
+        raise ValueError("sample_rows must be at least the number of languages")
     if not sizes:
         return []
     share = sample_rows // len(sizes)

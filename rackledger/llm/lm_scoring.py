@@ -91,11 +91,14 @@ def learn_word_model(docs: DataFrame, growth: Growth = Growth()) -> WordModel:
 
 
 def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
-    """Score each whole ``text``. Every row gives one row, also if repeated or without an id. Null counts as empty.
+    """Score each whole ``text``.
 
     Returns ``doc_id``, ``n_tokens`` with the end, ``n_known``, those seen in training, ``train_tokens``, and two log10
     probabilities of the text: ``base_score`` by add-one unigrams and ``score`` by the tree. Both treat all unseen words
     as one further word. A model of no texts knows only that word, and scores everything 0.
+
+    A null or empty text is just an end. Every row gives one row, however long, repeated or without an id, so an empty
+    table gives none. Other columns are ignored whatever their names.
     """
     alphabet, tree = model.alphabet, model.tree
     log_whole = log10(model.train_tokens + model.distinct_tokens + 1)
@@ -120,7 +123,9 @@ def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
     schema += ", base_score double, context_gain double, rare array<string>"
     scored = docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(score_as_if_rare_were_unseen, schema)
     scored = materialize(scored.withColumns({"n_rare": F.size("rare"), "row_id": F.monotonically_increasing_id()}))
-    seen = attach(scored.select("row_id", F.explode("rare").alias("word")), model.rare_words, "word", "inner")
+    # The planner takes the words for as few as their documents, and might broadcast them.
+    occurrences = scored.select("row_id", F.explode("rare").alias("word")).hint("merge")
+    seen = attach(occurrences, model.rare_words, "word", "inner")
     corrections = seen.groupBy("row_id").agg(F.expr("count(*) AS n_seen"), F.expr("sum(log10(count + 1)) AS lift"))
     return scored.join(corrections, "row_id", "left").selectExpr(
         "doc_id",

@@ -41,7 +41,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 1
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Measure each whole ``text`` and decide on it. Every row gives one row, also if repeated or without an id.
+    """Measure each whole ``text`` and decide on it.
 
     Returns ``doc_id`` and:
 
@@ -52,12 +52,15 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     - ``base_failed``: there are fewer than 50 words, as in a null or empty text, or over half are repeats;
     - ``kept``: neither that nor any of ``rules`` holds;
     - ``rejected_by``: ``base``, the first rule that holds, or null.
+
+    Every row gives one row, however long, repeated or without an id, so an empty table gives none. Other columns are
+    ignored whatever their names.
     """
     return _judged(docs.select("doc_id", "text"), rules).select("doc_id", *COUNTS, "base_failed", "kept", "rejected_by")
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, unchanged and with their repeats."""
+    """The rows that :func:`judge_quality` keeps, with their repeats and with all columns, whatever their names."""
     return _judged(docs.select("text", F.struct("*").alias("row")), rules).where("kept").select("row.*")
 
 

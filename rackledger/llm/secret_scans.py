@@ -80,8 +80,11 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str = "source", min_scor
 
     Returns ``doc_id``, ``n_candidates``, ``n_secrets``, the ``findings`` and the ``redacted`` text. A finding has a
     ``start``, counted in code points from 0, a ``length``, the forest's ``score`` and ``is_secret``, which holds from
-    ``min_score`` on. It never has the candidate itself. Every row gives one row, also if repeated or without an id.
-    Null and empty texts have no findings and stay as they are; a null path counts as empty.
+    ``min_score`` on. It never has the candidate itself.
+
+    Null and empty texts have no findings and stay as they are, and a null path counts as empty. Every row gives one
+    row, however long, repeated or without an id, so an empty table gives none. Other columns are ignored whatever
+    their names.
     """
     return _scanned(docs.select("doc_id", "text", or_empty(path).alias("path")), forest, min_score).select(
         "doc_id",
@@ -95,7 +98,8 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str = "source", min_scor
 def redact_secrets(docs: DataFrame, forest: Forest, path: str = "source", min_score: float = 0.5) -> DataFrame:
     """All rows and columns, with :data:`REDACTION` in place of each secret that :func:`scan_secrets` finds.
 
-    If there is a column ``n_chars``, it is brought up to date where the text changes.
+    If there is a column ``n_chars``, it is brought up to date where the text changes. Other columns stay as they
+    are, whatever their names.
     """
     rows = docs.select("text", or_empty(path).alias("path"), F.struct("*").alias("row"))
     changed = F.col("row").withField("text", F.col("redacted"))

@@ -63,8 +63,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Count the tokens of each whole ``text``, as the tokenizer gives them without begin and end tokens.
 
     Returns ``doc_id``, ``n_bytes`` in UTF-8, ``n_tokens``, and ``n_shortcut``, the tokens that needed no merging. A
-    special string inside a text is one token. Every row gives one row, also if it is repeated or its id is null. A
-    null text counts as empty, and no text is truncated. Nothing is shuffled.
+    special string inside a text is one token. Nothing is shuffled.
+
+    A null or empty text has 0 of each, and no text is truncated. Every row gives one row, also if it is repeated or its
+    id is null, so an empty table gives none. Other columns are ignored whatever their names.
     """
 
     @F.arrow_udf("n_tokens bigint, n_shortcut bigint")
