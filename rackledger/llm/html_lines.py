@@ -18,7 +18,8 @@ ROOT_TAGS = frozenset("body head html".split())
 # Elements that pages are laid out with.
 CONTAINER_TAGS = frozenset("article div main section td".split())
 # Elements that hold running text.
-PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 # Elements that surround an article or are controls, and are never part of it.
 CHROME_TAGS = frozenset("aside audio button dialog footer menu nav object select svg template video".split())
 # Elements that begin and end a line.
@@ -169,14 +170,16 @@ class _Reader:
 
     def _is_chrome(self, element: _Element) -> bool:
         """Of a header, only the heading of an article or main part belongs to the text."""
-        if element.in_header and not (element.prose_tag.startswith("h") and (element.article or element.in_main)):
+        if element.in_header and not (element.prose_tag in HEADING_TAGS and (element.article or element.in_main)):
             return True
         return element.in_chrome or element.chrome_names > self.tolerated_names
 
 
 def _child(parent: _Element, tag: str, attributes: str, next_article: int) -> _Element:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    names = " ".join([values.get(attribute, "") for attribute in ("class", "id", "role")]).split() if values else []
+    # A heading's id is made from its words, and classes within code name its syntax.
+    naming = ("class", "role") if tag in HEADING_TAGS else () if parent.prose_tag == "pre" else ("class", "id", "role")
+    names = " ".join([values.get(attribute, "") for attribute in naming]).split() if values else []
     is_article = tag == "article" or values.get("itemprop") == "articlebody"
     is_main = tag == "main" or values.get("role") == "main"
     is_hidden = "hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))

@@ -56,8 +56,9 @@ def test_an_alignment_is_a_longest_common_subsequence(own, other):
         ("<article><h1>Title</h1>text<article>Me too</article></article><article>Teaser", ["Title", "text"]),
         ("<div>Buy</div><div><h1>Title</h1><div><p>one</div><div><p>two</div></div><p>Me too", ["Title", "one", "two"]),
         ('<table><td><a href="/">Home</a><td><p>first of<ul><li>two lines</ul><td>Ad', ["first of", "two lines"]),
+        ('<h2 id="related-work">Related</h2><pre>x  <i class="comment"># y</i></pre>', ["Related", "x # y"]),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_markup_alone(page, expected):
     kept, _ = main_lines(text_lines(page), [])
