@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackledger.llm.chat_formatting import format_conversations
 from rackledger.llm.corpus import has_table, read_table
 from rackledger.llm.decontamination import find_leaks
 from rackledger.llm.forest import Forest
@@ -74,6 +75,11 @@ def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     return find_leaks(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
 
 
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Format the ``conversations`` for training, with a loss mask over the assistant's texts."""
+    return format_conversations(read_table(spark, source, "conversations"))
+
+
 def secret_filter(spark: SparkSession, folder: str) -> Forest:
     """The forest for a corpus folder: fitted on its table ``reviewed_findings``, or else on the starter findings."""
     if has_table(spark, folder, "reviewed_findings"):
