@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rackledger.functions.arrays import let
 from rackledger.llm.expressions import document_key, or_empty
 from rackledger.llm.fingerprints import BITS, as_long, segment_masks, signed
-from rackledger.operators.joins import attach, prefilter
+from rackledger.operators.joins import attach, prefilter, split_by_key
 from rackledger.operators.rows import fenced
 from rackledger.scratch import materialize
 
@@ -61,15 +61,16 @@ def find_leaks(
     leaks = _leaks(docs, benchmark, matching, screen)
     leak = F.struct("item_id", "similarity", "distance", "first_word")
     by_document = leaks.groupBy("document").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
-    rows = attach(docs.select("doc_id", document_key().alias("document")), by_document, "document")
+    rows = attach(docs.select("doc_id", document_key()), by_document, "document")
     return rows.selectExpr("doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing, unchanged and with their repeats."""
+    """The rows in which :func:`find_leaks` finds nothing, with their repeats. Only suspects are shuffled."""
     contaminated = materialize(_leaks(docs, benchmark, matching, screen=True).select("document").distinct())
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return rows.join(contaminated, "document", "left_anti").select("row.*")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    suspect, clean = split_by_key(rows, contaminated, "document")
+    return clean.unionByName(suspect.join(contaminated, "document", "left_anti")).select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, screen: bool) -> DataFrame:
@@ -79,7 +80,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, screen: bo
     listed = listed.withColumn("item", F.xxhash64("shingles"))
     items = materialize(_weighted_items(listed.select("item", "shingles").distinct()))
 
-    texts = docs.select(document_key().alias("document"), "text")
+    texts = docs.select(document_key(), "text")
     sized = _screened(texts, items, matching) if screen else _unscreened(texts.select("document", shingles), items)
     windows = sized.withColumn("first_word", F.explode("starts")).selectExpr(
         "document", "size", "first_word", "slice(shingles, first_word + 1, size) AS window"

@@ -20,8 +20,11 @@ def words(text: Column | str) -> Column:
 
 
 def document_key() -> Column:
-    """A join key that is never null and tells rows apart even if their ``doc_id`` is null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """A join key that is never null and tells rows apart even if their ``doc_id`` is null or repeated.
+
+    It is a string, since Spark casts a struct for a join and then shuffles rows again that are in place already.
+    """
+    return F.concat_ws(":", F.xxhash64("text").cast("string"), F.col("doc_id").cast("string")).alias("document")
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -7,7 +7,7 @@
    the block for its first seat, and further seats take the blocks after it. So no token is taken again before all were
    taken once, and a document is cut only where a quota ends.
 
-Only sizes are shuffled, never texts. Nothing is collected, and no source's documents meet in one task. The table with
+Planning shuffles only sizes. Nothing is collected, and no source's documents meet in one task. The table with
 one row per source is ordered in one task. Tokens are the runs of characters between ASCII white space.
 """
 
@@ -61,13 +61,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Decide which tokens of each ``text`` go to which shard. Every row gives one row, also if it is repeated.
 
     Returns ``doc_id``, its ``size``, its source's ``source_size`` and ``target``, the tokens ``taken`` with repeats,
-    ``source``, ``text_hash``, and the taken ``spans``: ``shard``, ``first_token`` from 0 and ``n_tokens``. A source's
-    taken tokens are within about one block of its target, and so within about 1%.
+    ``source``, its key ``document``, and the taken ``spans``: ``shard``, ``first_token`` from 0 and ``n_tokens``. A
+    source's taken tokens are within about one block of its target, and so within about 1%.
 
     A null or empty text has size 0 and gives nothing. Null is a source like any other, and ids may be null. Equal
     quotients go to the source that sorts first. The result doesn't depend on the order or partitioning of the rows.
     """
-    sizes = docs.select("source", document_key().alias("document"), F.size(words("text")).cast("bigint").alias("size"))
+    sizes = docs.select("doc_id", "source", document_key(), F.size(words("text")).cast("bigint").alias("size"))
     sizes, count = materialize_with(sizes.withColumn("row_id", F.monotonically_increasing_id()), F.count("*"))
     targets, least_target = materialize_with(source_targets(sizes, recipe), F.min(F.nullifzero("target")))
     recipe = recipe.fine_enough_for(least_target)
@@ -78,28 +78,28 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("shard", "first_token", "n_tokens"))).alias("spans"),
     )
     return attach(sizes.join(taken, "row_id", "left"), sources, "source", match_nulls=True).selectExpr(
-        "document.doc_id",
+        "doc_id",
         "size",
         "source_size",
         "target",
         "coalesce(taken, 0) AS taken",
         "source",
-        "document.text_hash",
+        "document",
         "coalesce(spans, array()) AS spans",
     )
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """:func:`plan_mix`, with the ``text`` of each span. White space within a span is kept as it is."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["doc_id", "text_hash"])
-    planned = attach(plan_mix(docs, recipe), texts, ["doc_id", "text_hash"], match_nulls=True)
+    texts = docs.select(document_key(), "text").dropDuplicates(["document"])
+    planned = plan_mix(docs, recipe).join(texts, "document")
 
     def with_text(span: Column) -> Column:
         tokens = F.regexp_extract_all("text", F.lit(f"{SPACE}*+{NON_SPACE}++{SPACE}*+"), 0)
         excerpt = F.array_join(F.slice(tokens, span["first_token"].cast("int") + 1, span["n_tokens"].cast("int")), "")
         return span.withField("text", F.when(span["n_tokens"] == F.col("size"), F.col("text")).otherwise(excerpt))
 
-    return planned.withColumn("spans", F.transform("spans", with_text)).drop("text", "text_hash")
+    return planned.withColumn("spans", F.transform("spans", with_text)).drop("text", "document")
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:

@@ -62,7 +62,7 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """Plan a mix of 150% of all words, with sources weighted 5, 2, 1 in turn and no word taken more than twice."""
-    return plan_mix(read_table(spark, source, "documents"), TRAINING_MIX).drop("text_hash")
+    return plan_mix(read_table(spark, source, "documents"), TRAINING_MIX).drop("document")
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:

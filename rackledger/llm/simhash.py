@@ -60,12 +60,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Null ids come last. Ties, as of repeated rows, are decided by hashes of the rows' values.
     """
-    rank = F.struct(F.isnull("doc_id").alias("lacks_id"), document_key().alias("key")).alias("rank")
-    prints = materialize(docs.select(rank, simhash("text", shingle_words).alias("fingerprint")))
-    leaders = _group_leaders(prints, F.col("rank"), max_distance).selectExpr("leader AS rank")
-    among_ties = Window.partitionBy("rank").orderBy(F.xxhash64(F.col("row").cast("string")))
-    rows = docs.select(rank, F.struct("*").alias("row")).withColumn("place", F.row_number().over(among_ties))
-    return rows.where("place = 1").join(leaders, "rank", "left_semi").select("row.*")
+    prints = materialize(docs.select("doc_id", document_key(), simhash("text", shingle_words).alias("fingerprint")))
+    leaders = _group_leaders(prints, F.struct(F.isnull("doc_id"), "doc_id", "document"), max_distance)
+    among_ties = Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").cast("string")))
+    rows = docs.select(document_key(), F.struct("*").alias("row")).withColumn("place", F.row_number().over(among_ties))
+    return rows.where("place = 1").join(leaders.select("leader.document"), "document", "left_semi").select("row.*")
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:

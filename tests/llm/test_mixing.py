@@ -88,7 +88,7 @@ def test_a_mix_meets_its_targets_with_real_text_in_any_order(spark, rows):
             per_shard[span["shard"]] += span["n_tokens"]
     assert max(per_shard.values()) == per_shard[0] == RECIPE.block_tokens * RECIPE.shard_blocks
     reordered = documents(spark, rows[::-1], DOCUMENTS).repartition(5)
-    assert tuples(plan_mix(reordered, RECIPE).drop("text_hash")) == tuples(mix)
+    assert tuples(plan_mix(reordered, RECIPE).drop("document")) == tuples(mix)
 
 
 def test_blocks_shrink_until_a_tiny_source_gets_its_share(spark, rows):
