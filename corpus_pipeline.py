@@ -17,7 +17,7 @@ from rackledger.llm.quality import drop_low_quality, learn_quality_rules
 from rackledger.llm.queries import TRAINING_MIX, secret_filter
 from rackledger.llm.secret_scans import redact_secrets
 from rackledger.llm.simhash import drop_near_duplicates
-from rackledger.scratch import materialize
+from rackledger.scratch import materialize, release
 from rackledger.session import build_session
 
 
@@ -59,7 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        consumed, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(consumed)
     return docs
 
 
