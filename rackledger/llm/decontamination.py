@@ -57,6 +57,8 @@ def find_leaks(
     instruction doesn't make a leak. A text of fewer words than a shingle is one shingle, which only the same short
     text matches. A document shorter than an item is one window. Null and wordless texts match nothing. Repeated
     documents stay repeated, repeated items count once, and ids may be null. ``screen=False`` fingerprints all windows.
+
+    No text is cut. No documents give no rows and no items no leaks. Other columns are ignored whatever their names.
     """
     leaks = _leaks(docs, benchmark, matching, screen)
     leak = F.struct("item_id", "similarity", "distance", "first_word")

@@ -66,6 +66,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A null or empty text has size 0 and gives nothing. Null is a source like any other, and ids may be null. Equal
     quotients go to the source that sorts first. The result doesn't depend on the order or partitioning of the rows.
+    A long text may span many shards. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     sizes = docs.select("doc_id", "source", document_key(), F.size(words("text")).cast("bigint").alias("size"))
     sizes, count = materialize_with(sizes.withColumn("row_id", F.monotonically_increasing_id()), F.count("*"))

@@ -49,6 +49,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Returns for every row its ``doc_id``, the ``fingerprint`` of its ``text``, and ``component_id``, the least id of
     its group. Repeated rows stay repeated, and rows that share an id are grouped each by its own text. A null id
     names no group, so a group of nothing else has a null ``component_id``. Null and empty texts are one group.
+    No text is cut. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     leaders = _group_leaders(prints, F.col("doc_id"), max_distance)
@@ -58,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`: the one with the least ``doc_id``.
 
-    Null ids come last. Ties, as of repeated rows, are decided by hashes of the rows' values.
+    Null ids come last. Ties, as of repeated rows, are decided by hashes of the rows' values. All columns stay, whatever
+    their names.
     """
     prints = materialize(docs.select("doc_id", document_key(), simhash("text", shingle_words).alias("fingerprint")))
     leaders = _group_leaders(prints, F.struct(F.isnull("doc_id"), "doc_id", "document"), max_distance)
