@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes the session, all documents that its predecessor kept, and the corpus folder for the other tables that
-it needs. All but the last return the columns that they were given.
+it needs. All but the last return the columns that they were given, whatever their names. Texts are processed whole,
+any column may be null, and no documents give no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -22,27 +23,39 @@ from rackledger.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the fixed rules or those learned from ``labels``."""
+    """Drop the documents that fail the fixed rules or those learned from ``labels``.
+
+    Null and empty texts fail. Repeated rows all stay or all go.
+    """
     return drop_low_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Repeated rows are copies, and so are all null and empty texts. Null ids come last, and a hash decides ties.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``."""
+    """Drop the documents that contain an item of ``benchmark``.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a marker. No document is dropped."""
+    """Replace credentials with a marker. No row is dropped, and null and empty texts stay as they are."""
     return redact_secrets(docs, secret_filter(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document the ``spans`` of its text that the mix takes, each with its shard."""
+    """Give each document the ``spans`` of its text that the mix takes, each with its shard.
+
+    Every row gives one row. Null and empty texts get no spans, and null is a source like any other.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
