@@ -91,7 +91,11 @@ def _affordable_stride(frontier: DataFrame, paths: DataFrame, longest: int, budg
 
 
 def _iterate(sums: DataFrame, matrix: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
-    """Add terms with one matrix until they vanish. A hub's edges are cut into salted lists, which spread over tasks."""
+    """Add terms with one matrix until the rest is known. A hub's edges are cut into lists that spread over tasks.
+
+    If every node's last term shrank by a factor between two bounds, so will all later ones (Collatz, 1942). In a well
+    connected graph these bounds meet long before the terms vanish, and the rest is a geometric series.
+    """
     salts = matrix.groupBy(F.col("src").alias("node")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
     salted = attach(matrix.withColumnRenamed("src", "node"), salts, "node")
     lists = (
@@ -101,18 +105,22 @@ def _iterate(sums: DataFrame, matrix: DataFrame, tolerance: float) -> tuple[Data
         .agg(F.collect_list(F.struct("dst", "share")).alias("targets"))
         .persist()
     )
-    sums, largest_gain = sums.join(salts, "node", "left").fillna({"salts": 1}), 1
+    sums, uncertainty = sums.join(salts, "node", "left").fillna({"salts": 1}), 1
+    factor = F.try_divide("newest", "previous")
+    figures = [F.max("newest"), F.min(factor), F.max(factor), F.sum("mass"), F.sum("newest")]
     try:
         lists.count()
-        while largest_gain > tolerance:
+        while uncertainty > tolerance:
             outdated = sums
             for _ in range(PASSES_PER_CHECKPOINT):
                 sums = _send_along(sums, lists)
-            sums, largest_gain, whole = materialize_with(sums, F.max("newest"), F.sum("mass"))
+            sums, largest_gain, low, high, whole, gained = materialize_with(sums, *map(F.zeroifnull, figures))
             release(outdated)
+            rest = low / (1 - low)
+            uncertainty = largest_gain * (min(high / (1 - high) - rest, 1) if high < 1 else 1)
     finally:
         lists.unpersist()
-    return sums, whole
+    return sums.withColumn("mass", F.col("mass") + rest * F.col("newest")), whole + rest * gained
 
 
 def _send_along(sums: DataFrame, lists: DataFrame) -> DataFrame:
@@ -120,11 +128,11 @@ def _send_along(sums: DataFrame, lists: DataFrame) -> DataFrame:
     senders = sums.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).join(lists, ["node", "salt"], "left")
     messages = senders.selectExpr(
         """inline(array_append(
-               transform(coalesce(targets, array()),
-                         edge -> struct(edge.dst AS node, 0L AS salts, 0D AS mass, newest * edge.share AS newest)),
-               struct(node, salts, if(salt = 0, mass, 0) AS mass, 0D AS newest)))"""
+               transform(coalesce(targets, array()), edge -> struct(
+                   edge.dst AS node, 0L AS salts, 0D AS mass, newest * edge.share AS newest, 0D AS previous)),
+               struct(node, salts, if(salt = 0, mass, 0) AS mass, 0D AS newest, newest AS previous)))"""
     )
-    totals = ["max(salts) AS salts", "sum(mass + newest) AS mass", "sum(newest) AS newest"]
+    totals = ["max(salts) AS salts", "sum(mass + newest) AS mass", "sum(newest) AS newest", "max(previous) AS previous"]
     return messages.groupBy("node").agg(*map(F.expr, totals))
 
 
