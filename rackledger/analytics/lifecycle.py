@@ -23,6 +23,9 @@ from rackledger.sources.landing import Landing
 # Support that ends within this many days counts as ending.
 NOTICE_DAYS = 365
 
+# What a virtual machine rests on or runs. Of layers that end on one day, the earlier one here is named.
+STACK_LAYERS = ("hardware", "os", "database", "middleware")
+
 _BEFORE_SPACE_OR_DOT = "(?=[ .])"
 _RELEASE = ["product_key", "short_version"]
 _SUPPORT = ["end_of_support", "days_left", "support_state"]
@@ -38,8 +41,7 @@ def database_end_of_support(spark: SparkSession, source: str, as_of: date = REPO
 def middleware_end_of_support(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Tell for each piece of middleware whether support for its release has ended, as for databases."""
     landing = Landing(spark, source)
-    installed = asset_rows(landing, MIDDLEWARE).withColumn("ss_version_short", short_version("ss_version"))
-    middleware = software_support(installed, catalog_rows(landing), "ss_product", "ss_version_short", as_of)
+    middleware = _middleware_support(landing, catalog_rows(landing), as_of)
     return middleware.select("asset_id", "ss_name", "app_id", "ss_product", "ss_version_short", *_SUPPORT)
 
 
@@ -77,6 +79,41 @@ def vm_os_end_of_support(spark: SparkSession, source: str, as_of: date = REPORT_
     return os_support(machines, catalog_rows(landing), as_of)
 
 
+def vm_stack_end_of_life(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Tell which layer of each current machine ends first: its host's hardware, its system, databases or middleware.
+
+    Assets are found by machine name, and a layer ends on the earliest date of its assets. A layer without any date is
+    null, and neither comes first nor counts among the ``ended_layers``.
+    """
+    landing = Landing(spark, source)
+    catalog = materialize(catalog_rows(landing))
+    machines = latest_run(landing, VMS.only("vm_name", "app_id", "operating_system", "current_host"))
+    keys = {"guest": machine_key("vm_name"), "machine": machine_key("current_host")}
+    systems = os_support(machines, catalog, as_of).withColumnRenamed("end_of_support", "os_ends").withColumns(keys)
+    installed = [
+        _database_support(landing, catalog, as_of).selectExpr("host_name AS name", "end_of_support AS database"),
+        _middleware_support(landing, catalog, as_of).selectExpr("ss_name AS name", "end_of_support AS middleware"),
+    ]
+    software = (
+        union_by_name(installed)
+        .groupBy(machine_key("name").alias("guest"))
+        .agg(F.min("database").alias("database_ends"), F.min("middleware").alias("middleware_ends"))
+    )
+    hardware = _server_expiries(landing).selectExpr("machine", "expiry AS hardware_ends")
+
+    ends = {layer: F.col(f"{layer}_ends") for layer in STACK_LAYERS}
+    first_end = F.least(*ends.values())
+    return attach(attach(systems, software, "guest"), hardware, "machine").select(
+        "resource_id",
+        "vm_name",
+        "app_id",
+        *ends.values(),
+        first_end.alias("first_end"),
+        F.coalesce(*(F.when(end == first_end, layer) for layer, end in ends.items())).alias("first_layer"),
+        sum(F.when(end < as_of, 1).otherwise(0) for end in ends.values()).alias("ended_layers"),
+    )
+
+
 def app_lifecycle_exposure(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Rank applications by how many of their databases and virtual machines run unsupported software."""
     landing = Landing(spark, source)
@@ -143,12 +180,7 @@ def host_hardware_expiry(spark: SparkSession, source: str, as_of: date = REPORT_
     A host is found in the hardware register by name. Of several records, the earliest expiry holds.
     """
     landing = Landing(spark, source)
-    registered = (
-        asset_rows(landing, HARDWARE)
-        .where("cs_type = 'server'")
-        .groupBy(machine_key("cs_name").alias("machine"))
-        .agg(F.lit(True).alias("registered"), F.to_date(F.min("assumed_hw_expiration_date")).alias("expiry"))
-    )
+    registered = _server_expiries(landing).withColumn("registered", F.lit(True))
     return attach(_hosts_with_guests(landing), registered, "machine").select(
         "resource_id",
         "name",
@@ -209,6 +241,21 @@ def _database_support(landing: Landing, catalog: DataFrame, as_of: date) -> Data
     return software_support(asset_rows(landing, DATABASES), catalog, "db_product", "db_version_short", as_of)
 
 
+def _middleware_support(landing: Landing, catalog: DataFrame, as_of: date) -> DataFrame:
+    installed = asset_rows(landing, MIDDLEWARE).withColumn("ss_version_short", short_version("ss_version"))
+    return software_support(installed, catalog, "ss_product", "ss_version_short", as_of)
+
+
+def _server_expiries(landing: Landing) -> DataFrame:
+    """The earliest assumed ``expiry`` of each registered server, by its ``machine`` key."""
+    return (
+        asset_rows(landing, HARDWARE)
+        .where("cs_type = 'server'")
+        .groupBy(machine_key("cs_name").alias("machine"))
+        .agg(F.to_date(F.min("assumed_hw_expiration_date")).alias("expiry"))
+    )
+
+
 def _hosts_with_guests(landing: Landing, *columns: str) -> DataFrame:
     """The current hosts with their ``machine`` key and the number of ``vms`` on them in the same run."""
     latest = [latest_run_date(landing, HOSTS)]
