@@ -4,21 +4,28 @@ Spark sees the tables only as read-only views. What a statement writes goes to a
 committed like any load, so a statement that fails changes nothing.
 """
 
+import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rackledger.errors import LoadError
+from rackledger.loaders.nas import nas_report
 from rackledger.loaders.san import san_report
 from rackledger.operators.columns import quoted, storable
 from rackledger.scratch import scratch_folder
 from rackledger.session import small_table
 from rackledger.sinks.warehouse import Table, Warehouse
 from rackledger.sinks.writers import write_inferred
+from rackledger.sources.landing import Landing
+
+log = logging.getLogger(__name__)
 
 # The folders of the target that a statement can read, and what is added to the names in each.
 VIEW_ENDINGS = {"findings": "", "snapshots": "_snapshot", "quarantine": "_quarantine", "tables": ""}
@@ -34,16 +41,34 @@ LARGE_STORAGE_BY_APPLICATION = """
     GROUP BY app_id
 """
 
-# Statements are told apart by how they begin. Spark parses all the rest.
-_COMMENTS = r"(?is)(?:\s|--[^\n]*|/\*.*?\*/)*+"
+ADD_UNEXPORTED_SHARES = """
+    INSERT INTO nas_report (share_path, frame_name, app_id)
+    SELECT share_path, frame_name, app_id
+    FROM nas_master LEFT ANTI JOIN (SELECT DISTINCT share_path FROM nas_report) USING (share_path)
+    WHERE share_path IS NOT NULL
+"""
+RENAME_APPLICATION = "UPDATE nas_report SET app_id = :new_app WHERE app_id = :old_app"
+DELETE_OVERFULL_SHARES = "DELETE FROM nas_report WHERE used_tb > allocated_tb"
+OVERWRITE_THAT_FAILS = """
+    INSERT OVERWRITE nas_report (share_path)
+    SELECT if(id < 999, string(id), raise_error('this overwrite is meant to fail')) FROM range(1000)
+"""
+
+# Statements are told apart by how they begin, and cut at their clauses. Spark parses all the rest.
+_GAP = r"(?:\s|--[^\n]*|/\*.*?\*/)*+"
+_COMMENTS = rf"(?is){_GAP}"
+_NAME = r"(?:\w++|`(?:[^`]|``)++`)"
 _READS_OR_CREATES = re.compile(
     rf"{_COMMENTS}(?:\(|(?:SELECT|WITH|FROM|TABLE|VALUES|SHOW|DESCRIBE|DESC|EXPLAIN|CREATE\s+TABLE)\b)"
 )
 _CREATES_IF_ABSENT = re.compile(rf"{_COMMENTS}CREATE\s+TABLE\s+IF\s+NOT\s+EXISTS\b")
 _CHANGES = re.compile(
-    rf"{_COMMENTS}(?P<verb>INSERT\s+(?:INTO|OVERWRITE)|DELETE\s+FROM|TRUNCATE\s+TABLE|DROP\s+TABLE)\s+(?:TABLE\s+)?"
-    r"(?P<if_exists>IF\s+EXISTS\s+)?(?:(?P<name>\w++)|`(?P<quoted>(?:[^`]|``)++)`)(?!\.)(?P<rest>.*?)[\s;]*"
+    rf"{_COMMENTS}(?P<verb>INSERT\s+(?:INTO|OVERWRITE)|UPDATE|DELETE\s+FROM|TRUNCATE\s+TABLE|DROP\s+TABLE)\s+"
+    rf"(?:TABLE\s+)?(?P<if_exists>IF\s+EXISTS\s+)?(?P<name>{_NAME})(?!\.)(?P<rest>.*?)[\s;]*"
 )
+_ALIAS = re.compile(rf"{_COMMENTS}(?:(?:AS\s+)?(?P<name>{_NAME}){_GAP})?")
+_ASSIGNMENT = re.compile(rf"{_COMMENTS}(?:{_NAME}\.)?(?P<name>{_NAME}){_GAP}=(?P<value>.*)")
+_STRING_OR_COMMENT = r"""\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
 
 
 def custom_sql_statement(
@@ -59,17 +84,44 @@ def custom_sql_statement(
     return run_statement(warehouse, statement, {"min_tb": 1} if parameters is None else parameters)
 
 
+def table_change_statements(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    statements: Sequence[str] = (),
+    parameters: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Load the file share report and its master sheet, correct them with statements, and return the stored report.
+
+    The statements run in order, each as a commit of its own. The first that fails is raised and changes nothing.
+
+    Without ``statements``, the usual corrections run: shares that only the master knows are added, the application
+    ``old_app`` becomes ``new_app``, and shares that use more than they have are deleted. An overwrite that fails midway
+    is then rehearsed, to prove that the target's storage keeps the corrected rows.
+    """
+    warehouse = Warehouse(spark, target)
+    report = nas_report(spark, source, warehouse.root.path)
+    write_inferred(warehouse.table("nas_master"), Landing(spark, source).table("nas_master"))
+    parameters = {"old_app": "APP-1", "new_app": "APP-CORE"} if parameters is None else parameters
+    for statement in statements or (ADD_UNEXPORTED_SHARES, RENAME_APPLICATION, DELETE_OVERFULL_SHARES):
+        run_statement(warehouse, statement, parameters)
+    if not statements:
+        _rehearse_failure(warehouse)
+    table = warehouse.table("nas_report")
+    return table.read() if table.exists() else report.limit(0)
+
+
 def run_statement(warehouse: Warehouse, statement: str, parameters: Mapping[str, Any]) -> DataFrame:
     """Run one statement with named ``parameters``, in which every stored table and finding goes by its name.
 
     A query returns its result. CREATE TABLE stores its table beside the others, in place of any of that name, and
-    returns it. INSERT, DELETE, TRUNCATE and DROP commit a new version of their table and return its number. Other
-    statements are refused, and errors are raised. The statement runs in a session and a namespace of its own, so the
-    caller's views and tables are neither seen by their bare names nor changed.
+    returns it. INSERT, UPDATE, DELETE, TRUNCATE and DROP commit a new version of their table and return its number.
+    Other statements are refused, and errors are raised. The statement runs in a session and a namespace of its own, so
+    the caller's views and tables are neither seen by their bare names nor changed.
     """
     change = _CHANGES.fullmatch(statement)
     if not change and not _READS_OR_CREATES.match(statement):
-        raise LoadError("only queries, CREATE TABLE, and INSERT, DELETE, TRUNCATE or DROP of a stored table can run")
+        raise LoadError("only queries, CREATE TABLE, and INSERT, UPDATE, DELETE, TRUNCATE or DROP of a table can run")
     with _staging_session(warehouse) as session:
         if change:
             return _change(warehouse, session, change, parameters)
@@ -81,6 +133,15 @@ def run_statement(warehouse: Warehouse, statement: str, parameters: Mapping[str,
         return result
 
 
+def _rehearse_failure(warehouse: Warehouse) -> None:
+    try:
+        run_statement(warehouse, OVERWRITE_THAT_FAILS, {})
+    except PySparkException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        log.info("the rehearsed overwrite failed as it should")
+
+
 @contextmanager
 def _staging_session(warehouse: Warehouse) -> Iterator[SparkSession]:
     session = warehouse.spark.newSession()
@@ -102,7 +163,7 @@ def _staging_session(warehouse: Warehouse) -> Iterator[SparkSession]:
 
 
 def _change(warehouse: Warehouse, session: SparkSession, change: re.Match, parameters: Mapping[str, Any]) -> DataFrame:
-    name = change["name"] or change["quoted"].replace("``", "`")
+    name = _unquoted(change["name"])
     table = {stored.lower(): table for stored, table in warehouse.contents().items()}.get(name.lower())
     if table:
         _apply(table, quoted(name), " ".join(change["verb"].upper().split()), change["rest"], session, dict(parameters))
@@ -114,18 +175,67 @@ def _change(warehouse: Warehouse, session: SparkSession, change: re.Match, param
 def _apply(table: Table, view: str, verb: str, rest: str, session: SparkSession, parameters: dict[str, Any]) -> None:
     if table.is_incremental():
         raise LoadError(f"{view} is kept by an incremental job, whose record of its progress a change would falsify")
-    condition = re.fullmatch(r"(?is)\s+WHERE\b(.*)", rest)
     if verb.startswith("INSERT"):
         staged = f"staged_{uuid.uuid4().hex}"
         session.catalog.createTable(staged, source="parquet", schema=table.read().schema)
         session.sql(f"INSERT INTO {staged}{rest}", parameters)
         store = table.append if verb == "INSERT INTO" else table.replace
         store(storable(session.table(staged)))
-    elif verb == "DELETE FROM" and condition:
-        table.replace(session.sql(f"SELECT * FROM {view} WHERE ({condition[1]}\n) IS NOT TRUE", parameters))
+    elif verb == "UPDATE":
+        table.replace(storable(session.sql(_rows_after_update(view, rest, table.read().schema), parameters)))
+    elif verb == "DELETE FROM":
+        alias, condition = _cut_condition(rest)
+        remaining = f"SELECT * FROM {view} AS {_alias(alias, view)} WHERE {condition} IS NOT TRUE"
+        table.replace(session.sql(remaining, parameters))
     elif rest:
         raise LoadError(f"{verb} can't be followed by {rest.strip()}")
     elif verb == "DROP TABLE":
         table.restore(0)
     else:
         table.replace(table.read().limit(0))
+
+
+def _rows_after_update(view: str, clauses: str, schema: StructType) -> str:
+    """A query for all rows after ``UPDATE view clauses``. Every new value is computed from the old row."""
+    before_condition, condition = _cut_condition(clauses)
+    alias, *settings = _split_outermost(before_condition, r"\bSET\b")
+    assignments = [_ASSIGNMENT.fullmatch(part) for setting in settings for part in _split_outermost(setting, ",")]
+    if len(settings) != 1 or not all(assignments):
+        raise LoadError("UPDATE needs the clause SET column = value, ...")
+    values = {_unquoted(found["name"]).lower(): found["value"] for found in assignments}
+    if len(values) < len(assignments) or not values.keys() <= set(map(str.lower, schema.names)):
+        raise LoadError(f"UPDATE can set each of these columns once: {', '.join(schema.names)}")
+
+    alias, matched, columns = _alias(alias, view), f"matched_{uuid.uuid4().hex}", []
+    for field in schema:
+        name, value = quoted(field.name), values.get(field.name.lower())
+        changed = f"if({matched}, CAST(({value}\n) AS {field.dataType.simpleString()}), {name}) AS {name}"
+        columns.append(name if value is None else changed)
+    return f"SELECT {', '.join(columns)} FROM (SELECT *, {condition} AS {matched} FROM {view} AS {alias}) AS {alias}"
+
+
+def _cut_condition(clauses: str) -> tuple[str, str]:
+    """What precedes WHERE, and the condition in parentheses. Without one it is true."""
+    before, *after = _split_outermost(clauses, r"\bWHERE\b")
+    return before, f"({'WHERE'.join(after) if after else 'true'}\n)"
+
+
+def _split_outermost(text: str, separator: str) -> list[str]:
+    """Cut at a pattern wherever it stands outside parentheses, quotes and comments, and is no parameter or field."""
+    pieces, start, depth = [], 0, 0
+    for found in re.finditer(rf"(?is){_STRING_OR_COMMENT}|[:.]\w+|[()]|(?P<cut>{separator})", text):
+        depth += {"(": 1, ")": -1}.get(found[0], 0)
+        if found["cut"] and not depth:
+            pieces.append(text[start : found.start()])
+            start = found.end()
+    return [*pieces, text[start:]]
+
+
+def _alias(text: str, view: str) -> str:
+    if not (found := _ALIAS.fullmatch(text)):
+        raise LoadError(f"{view} can't be followed by {text.strip()}")
+    return found["name"] or view
+
+
+def _unquoted(name: str) -> str:
+    return name[1:-1].replace("``", "`") if name.startswith("`") else name
