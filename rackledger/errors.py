@@ -9,9 +9,17 @@ class SchemaError(LoadError):
     """An input lacks a required column, or has it with another type."""
 
 
-class BrokenScanError(LoadError):
+class FaultyInputError(LoadError):
+    """A strict load was refused for this number of ``faults`` in its input."""
+
+    def __init__(self, message: str, faults: int = 1):
+        super().__init__(message)
+        self.faults = faults
+
+
+class BrokenScanError(FaultyInputError):
     """A paged listing broke off before its end, and the caller asked for complete listings."""
 
 
-class UnknownUnitError(LoadError):
-    """A size has a unit that can't be converted, and the caller asked for strict units."""
+class UnknownUnitError(FaultyInputError):
+    """A size has no unit or one that can't be converted, and the caller asked for strict units."""

@@ -22,18 +22,18 @@ from rackledger.sources.scans import RESOURCE_PAGING, Scans, first_page_records
 
 def vm_inventory(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the virtual machines: one wide row per listed machine and run, in the reports' units."""
-    return load_inventory(Landing(spark, source), Warehouse(spark, target), VMS, strict)
+    return load_inventory(Landing(spark, source), Warehouse(spark, target, guarded=strict), VMS, strict)
 
 
 def host_inventory(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the hypervisor hosts: one wide row per listed host and run, stored for lookups by short name."""
-    return load_inventory(Landing(spark, source), Warehouse(spark, target), HOSTS, strict)
+    return load_inventory(Landing(spark, source), Warehouse(spark, target, guarded=strict), HOSTS, strict)
 
 
 def load_inventory(landing: Landing, warehouse: Warehouse, inventory: Inventory, strict: bool = False) -> DataFrame:
     """Snapshot and return the rows of all runs, and replace the declared table with the latest run.
 
-    Rows with a value that doesn't fit its column are quarantined. ``strict`` fails on a broken scan.
+    Rows with a value that doesn't fit its column are quarantined. ``strict`` fails on a broken scan of that run.
     """
     scans = Scans.read(landing, RESOURCE_PAGING, inventory.resource_kind)
     listed = listed_resources(checked_scans(scans, warehouse, inventory.table, strict).records())

@@ -28,20 +28,21 @@ SHARE_CELLS = {
 REQUIRED_SHARE_HEADERS = tuple(source.header_name for source in SHARE_CELLS.values())
 
 
-def nas_report(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def nas_report(
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, require_units: bool = False
+) -> DataFrame:
     """Load the file shares: one row per share, application and client, with sizes in TB.
 
     Sizes repeat on each row of a share, so they must not be summed. An unreadable size is reported and
-    stored as null; in ``strict`` mode an unknown unit stops the load.
+    stored as null; in ``strict`` mode an unknown unit stops the load, and with ``require_units`` a missing one too.
     """
-    landing, warehouse = Landing(spark, source), Warehouse(spark, target)
+    landing, warehouse = Landing(spark, source), Warehouse(spark, target, guarded=strict)
     files = landing.payloads("export_files")
     warehouse.report("nas_report_incomplete_files", exports_lacking(files, "nas", REQUIRED_SHARE_HEADERS))
     shares = materialize(share_records(files))
-    problems = unreadable_sizes(shares)
-    warehouse.report("nas_report_unreadable_sizes", problems)
-    if strict and (problem := problems.where("reason = 'unknown_unit'").first()):
-        raise UnknownUnitError(f"file {problem.file_id} has the unknown size unit {problem.bad_value!r}")
+    warehouse.report("nas_report_unreadable_sizes", unreadable_sizes(shares))
+    if strict or require_units:
+        _check_units(shares, require_units)
     rows = share_report(shares, landing.table("nas_master")).drop("file_id")
     return write_inferred(warehouse.table("nas_report"), warehouse.snapshot("nas_report").replace(rows))
 
@@ -82,3 +83,13 @@ def unreadable_sizes(shares: DataFrame) -> DataFrame:
     bad_units = {name: F.when(unit_in_tb(unit).isNull(), unit) for name, unit in units.items()}
     problems = F.concat(rejects(bad_sizes, "not_a_number"), rejects(bad_units, "unknown_unit"))
     return shares.select("file_id", "share_path", F.inline(problems))
+
+
+def _check_units(shares: DataFrame, required: bool) -> None:
+    units = F.array("allocated_unit", "used_unit")
+    checked = units if required else F.array_compact(units)
+    faulty = shares.where(F.exists(checked, lambda unit: unit_in_tb(unit).isNull()))
+    faults, last = faulty.agg(F.count("*"), F.max(F.struct("file_id", "allocated_unit", "used_unit"))).first()
+    if faults:
+        example = f"{last.allocated_unit!r} and {last.used_unit!r} in file {last.file_id}"
+        raise UnknownUnitError(f"{faults} shares have a missing or unknown size unit, such as {example}", faults)

@@ -56,12 +56,15 @@ def san_hosts(spark: SparkSession, source: str, target: str | None = None, stric
 
 def san_report(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the block storage report: both views reconciled, stored for lookups by display name."""
-    return load_report(Landing(spark, source), Warehouse(spark, target), strict)
+    return load_report(Landing(spark, source), Warehouse(spark, target, guarded=strict), strict)
 
 
 def load_report(landing: Landing, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Snapshot both views and their reconciliation, and replace the table. Equal rows are counted once for both."""
-    sides = [partial(_snapshot_side, landing, warehouse, side, strict) for side in (BY_GROUP, BY_SERVER)]
+    if strict:
+        both_views = Scans.read(landing, SAN_PAGING, BY_GROUP.endpoint, BY_SERVER.endpoint)
+        checked_scans(both_views, warehouse, "san_report", strict)
+    sides = [partial(_snapshot_side, landing, warehouse, side, strict=False) for side in (BY_GROUP, BY_SERVER)]
     counts = materialize(reconciled_counts(*in_parallel(landing.spark, sides), "copies"))
     warehouse.snapshot("san_report").replace(repeat_rows(counts, "copies"))
     return write_keyed(warehouse.table("san_report"), counts, SAN_LOOKUP_KEY, copies="copies")

@@ -1,14 +1,25 @@
 """The first step of every loader that reads a paged listing."""
 
+from pyspark.sql import functions as F
+
 from rackledger.errors import BrokenScanError
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.scans import Scans
 
 
 def checked_scans(scans: Scans, warehouse: Warehouse, report: str, strict: bool = False) -> Scans:
-    """Parse the scans once and report the broken ones. In ``strict`` mode, one of them stops the load."""
+    """Parse the scans once and report the broken ones. In ``strict`` mode, one of them stops the load.
+
+    Of a listing with daily runs only the latest run can stop it, as no earlier one gets into the table.
+    """
     scans = scans.materialized()
-    broken = warehouse.report(f"{report}_broken_scans", scans.broken())
-    if broken and strict:
-        raise BrokenScanError(f"{broken} scans for {report} broke off before their last page")
+    if warehouse.report(f"{report}_broken_scans", scans.broken()) and strict and (faults := _current_faults(scans)):
+        raise BrokenScanError(f"{faults} scans for {report} broke off before their last page", faults)
     return scans
+
+
+def _current_faults(scans: Scans) -> int:
+    broken = scans.broken()
+    if "run_date" in scans.paging.keys:
+        broken = broken.where(F.col("run_date") == scans.extents.agg(F.max("run_date")).first()[0])
+    return broken.count()

@@ -50,10 +50,13 @@ class Table:
 
     ``notes`` are small JSON values that are committed together with the rows and kept until a later
     write changes them. Incremental jobs use them to record how far they got.
+
+    A ``guarded`` table is never replaced by no rows at all, which is what an outage of its source would deliver.
     """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, guarded: bool = False):
         self.location = location
+        self.guarded = guarded
         self.spark = location.spark
         self._commits = CommitLog(location / "commits")
 
@@ -101,12 +104,12 @@ class Table:
         head = self._head()
         if not head.schema:
             raise LoadError(f"no table is stored at {self.location.path}")
-        paths = [
-            (self.location / folder.path).path
+        folders = [
+            folder
             for folder in head.folders
             if folder.version > added_after and (partitions is None or folder.partition in partitions)
         ]
-        return self.spark.read.schema(StructType.fromJson(head.schema)).parquet(*paths)
+        return self._scan(folders, StructType.fromJson(head.schema))
 
     def replace(
         self, rows: DataFrame, notes: Mapping[str, Any] | None = None, options: Mapping[str, str] | None = None
@@ -114,6 +117,9 @@ class Table:
         """Make ``rows`` the whole table, and return them as stored. ``options`` go to the Parquet writer."""
         head = self._head()
         written = self._write(rows, _UNPARTITIONED, head.version + 1, options or {})
+        if self.guarded and (stored := self._scan(written, rows.schema)).isEmpty():
+            log.warning("the load has no rows, so %s stays as it is", self.location.path)
+            return stored
         self._commit(head, rows.schema, written, notes or {})
         return self.read()
 
@@ -164,10 +170,13 @@ class Table:
         names = (name for name in folder.names() if name.startswith(f"{_PARTITION}="))
         return [_Folder(name.partition("=")[2], f"{path}/{name}", version) for name in names]
 
+    def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*((self.location / folder.path).path for folder in folders))
+
     def _with_extents(
         self, folders: list[_Folder], schema: StructType, partition: Column | str, extent: tuple[Column, Column]
     ) -> list[_Folder]:
-        rows = self.spark.read.schema(schema).parquet(*((self.location / folder.path).path for folder in folders))
+        rows = self._scan(folders, schema)
         extents = rows.groupBy(F.lit(partition).cast("string")).agg(F.array(F.min(extent[0]), F.max(extent[1])))
         known = {name: ends for name, ends in extents.collect() if None not in ends}
         return [folder._replace(extent=known.get(folder.partition)) for folder in folders]
@@ -187,10 +196,14 @@ class Table:
 
 
 class Warehouse:
-    """The tables under one target folder. Without a target, they go to a new shared scratch folder."""
+    """The tables under one target folder. Without a target, they go to a new shared scratch folder.
+
+    If it is ``guarded``, so are the tables that users query.
+    """
 
-    def __init__(self, spark: SparkSession, target: str | None = None):
+    def __init__(self, spark: SparkSession, target: str | None = None, guarded: bool = False):
         self.spark = spark
+        self.guarded = guarded
         self.root = Location(spark, target or scratch_folder(spark, "target"))
 
     def table(self, name: str) -> Table:
@@ -228,4 +241,4 @@ class Warehouse:
 
     def _open(self, area: str, name: str) -> Table:
         # Some names come from the data, and must not lead out of the area.
-        return Table(self.root / area / quote(name, safe="").replace(".", "%2E"))
+        return Table(self.root / area / quote(name, safe="").replace(".", "%2E"), self.guarded and area == "tables")
