@@ -5,7 +5,7 @@ fields that are known to matter, typed and under plain names, which is also what
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from rackledger.functions.dates import add_years, parse_day_first
 from rackledger.functions.payloads import compact_json
 from rackledger.functions.text import host_from_text, short_version
 from rackledger.loaders.scan_check import checked_scans
-from rackledger.operators.columns import column, flatten_records
+from rackledger.operators.columns import column, flatten_records, storable
 from rackledger.scratch import materialize_with
 from rackledger.session import small_table
 from rackledger.sinks.warehouse import Warehouse
@@ -49,6 +49,15 @@ class AssetView:
     derived: tuple[Derived, ...] = ()
 
 
+@dataclass(frozen=True)
+class StoredView:
+    """A view's ``records`` as they were read, the ``schema`` derived from them, and the ``rows`` that they became."""
+
+    records: DataFrame
+    schema: OpenSchema
+    rows: DataFrame
+
+
 def _assumed_expiry(installed: Column) -> Column:
     return add_years(parse_day_first(installed), HARDWARE_LIFE_YEARS)
 
@@ -136,26 +145,47 @@ def view_named(name: str) -> AssetView:
     return VIEWS.get(name, AssetView(name, table=name))
 
 
+def under_its_name(name: str) -> AssetView:
+    """The view of this name, to be stored under that name even if it is a known one."""
+    return replace(view_named(name), table=name)
+
+
+def landed_views(landing: Landing) -> list[str]:
+    """The names of all views with any reply, but for the catalog of views. Each stands for a table."""
+    pages = landing.table("view_pages").where("view_name != 'catalog'")
+    return sorted(pages.agg(F.collect_set("view_name")).first()[0])
+
+
 def load_view(
     landing: Landing, warehouse: Warehouse, view: AssetView, strict: bool = False, open_columns: int = OPEN_COLUMNS
 ) -> DataFrame:
+    """:func:`store_view`, returning the known fields, or the stored rows for a view of which none are known."""
+    stored = store_view(landing, warehouse, view, strict, open_columns)
+    return known_fields(stored.records, view) if view.known_fields else stored.rows
+
+
+def store_view(
+    landing: Landing,
+    warehouse: Warehouse,
+    view: AssetView,
+    strict: bool = False,
+    open_columns: int = OPEN_COLUMNS,
+    fullest: bool = True,
+) -> StoredView:
     """Replace a view's table with all fields of its records, unless there are no records.
 
-    The ``open_columns`` most filled fields get columns, and ``other_fields`` holds the rest. Returns the known fields,
-    or the stored rows for a view of which none are known.
+    ``open_columns`` fields get columns, the ``fullest`` or else the first, and ``other_fields`` holds the rest.
     """
     scans = checked_scans(Scans.read(landing, VIEW_PAGING, view.name), warehouse, view.table, strict)
     records, count = materialize_with(scans.records().withColumn("cells", record_cells("record")), F.count("*"))
-    schema = OpenSchema.of(records, RECORD_ORDER, open_columns)
+    schema = OpenSchema.of(records, RECORD_ORDER, open_columns, fullest)
     finding = f"{view.table}_integers_stored_as_text"
     if schema.overflowing() or warehouse.finding(finding).exists():
         warehouse.report(finding, small_table(landing.spark, zip(schema.overflowing()), "column_name string"))
     derived = _derived(view, _cell_text)
     rows = records.select("cells", *(value.alias(name) for name, value in derived.items()), "site_id")
     rows = schema.spread(rows, replaced=derived)
-    if count:
-        rows = write_inferred(warehouse.table(view.table), rows)
-    return known_fields(records, view) if view.known_fields else rows
+    return StoredView(records, schema, write_inferred(warehouse.table(view.table), rows) if count else storable(rows))
 
 
 def known_fields(records: DataFrame, view: AssetView) -> DataFrame:

@@ -81,3 +81,13 @@ def _bracketed_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     ranked = counts.withColumn("_up_to", F.sum("count").over(Window.partitionBy(*keys).orderBy("_value")))
     middle = ranked.where("2 * _up_to >= row_count AND 2 * (_up_to - count) <= row_count")
     return middle.groupBy(*keys).agg(F.avg("_value").alias("median"))
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each key from 1 by ``order``. They are sorted by range, so a large group spans many tasks."""
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = [*keys, "_range"]
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy(*ranges).count().select(*ranges, before.alias("_before"))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*ranges).orderBy(*order))
+    return attach(ranged, offsets, ranges, match_nulls=True).withColumn(name, number).drop("_range", "_before")

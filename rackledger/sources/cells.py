@@ -10,14 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.functions.arrays import last_by_name
 from rackledger.functions.dates import parse_time
-from rackledger.functions.numbers import to_double, to_integer
+from rackledger.functions.numbers import is_number, to_double, to_integer
 from rackledger.sources.open_records import OPEN_COLUMNS, OpenSchema
 
 # The columns in which a record holds its row as it was read. Only workbooks have the last.
 RAW_COLUMNS = ("header", "cells", "kinds")
 
-_WHOLE = r"\A-?(?:0|[1-9][0-9]*+)"
+# Gives the text to store for the record's cell at a place, and whether that cell is a time.
+CellText = Callable[[Column], tuple[Column, Column]]
 
 # The texts that stand for a missing cell in exports and workbooks, besides the empty one.
 MISSING_MARKERS = (
@@ -87,41 +89,49 @@ def absent_names(required: Iterable[str]) -> Column:
     return F.array_join(F.array_except(F.lit(sorted(required)).cast("array<string>"), "header"), ",")
 
 
+def as_written(place: Column) -> tuple[Column, Column]:
+    """The :data:`CellText` of delimited text, which has no formats and so no times."""
+    return F.get("cells", place), F.lit(False)
+
+
+def open_cells(text_at: CellText = as_written, known: Iterable[str] = ()) -> Column:
+    """The record's cells as an open schema takes them, without the ``known`` names. Of equal names the first holds.
+
+    A cell's kind is the first that fits: a time if ``text_at`` says so, an integer of 64 bits, any other number, true
+    or false in any case, and text.
+    """
+
+    def named(name: Column, place: Column) -> Column:
+        text, is_time = text_at(place)
+        kind = (
+            F.when(F.get("cells", place).isNull(), "null")
+            .when(is_time, "time")
+            .otherwise(_spelled_kind(F.get("cells", place)))
+        )
+        return F.when(~name.isin("", *known), F.struct(name.alias("name"), kind, text, F.lit(False)))
+
+    first_by_name = F.reverse(last_by_name(F.reverse(F.array_compact(F.transform("header", named)))))
+    return first_by_name.cast("array<struct<column_name string, kind string, text string, nested boolean>>")
+
+
 def with_other_cells(
     records: DataFrame,
     layout: Mapping[str, Cell],
-    describe: Callable[[Column, Column], tuple[Column, Column]],
+    text_at: CellText = as_written,
     required: Iterable[str] = (),
     open_columns: int = OPEN_COLUMNS,
 ) -> DataFrame:
-    """Replace ``header`` and ``cells`` with the open schema of the cells that ``layout`` doesn't read.
+    """Replace ``header`` and ``cells`` with the open schema of the :func:`open_cells` that ``layout`` doesn't read.
 
-    ``describe`` gives the kind and the text to store for a cell's text and place. The header of a file that lacks one
-    of the ``required`` names is likely to be a record. Its cells are kept, but it adds no columns.
+    The header of a file that lacks one of the ``required`` names is likely to be a record. Its cells are kept, but it
+    adds no columns.
     """
-    known = ["", *(source.header_name for source in layout.values())]
-
-    def named(name: Column, place: Column) -> Column:
-        text = F.get("cells", place)
-        kind, stored = describe(text, place)
-        fields = {"column_name": name, "kind": F.when(text.isNull(), "null").otherwise(kind), "text": stored}
-        return F.when(~name.isin(known), F.struct(*(value.alias(field) for field, value in fields.items())))
-
+    cells = open_cells(text_at, [source.header_name for source in layout.values()])
     kept = [name for name in records.columns if name not in RAW_COLUMNS]
-    others = records.select(*kept, "header", F.array_compact(F.transform("header", named)).alias("cells"))
+    others = records.select(*kept, "header", cells.alias("cells"))
     return OpenSchema.of(others.where(absent_names(required) == ""), width=open_columns).spread(others.drop("header"))
 
 
-def as_text(text: Column, place: Column) -> tuple[Column, Column]:
-    """Describe every cell as text."""
-    return F.lit("text"), text
-
-
-def by_spelling(text: Column, place: Column) -> tuple[Column, Column]:
-    """Describe a cell by what it looks like. A number with a leading zero is a code, and stays text."""
-    kind = (
-        F.when(text.rlike(rf"{_WHOLE}\z"), "integer")
-        .when(text.rlike(rf"{_WHOLE}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{{1,2}})?\z"), "decimal")
-        .when(text.rlike(r"(?i)\A(?:true|false)\z"), "boolean")
-    )
-    return kind.otherwise("text"), text
+def _spelled_kind(text: Column) -> Column:
+    number = F.when(to_integer(text).isNotNull(), "integer").otherwise("decimal")
+    return F.when(is_number(text), number).when(text.rlike(r"(?i)\A(?:true|false)\z"), "boolean").otherwise("text")

@@ -15,7 +15,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rackledger.functions.arrays import last_by_name, let
 from rackledger.functions.payloads import compact_json
-from rackledger.operators.columns import quoted
+from rackledger.operators.columns import quoted, union_by_name
+from rackledger.operators.joins import attach
+from rackledger.operators.profiles import as_text, column_values
 from rackledger.operators.rows import with_decoded
 
 # How many names of an open schema get a column of their own, and the column that keeps the cells of all others.
@@ -28,7 +30,7 @@ _STRING_REST = r'((?:[^"\\]++|\\.)*+")'
 def record_cells(record: Column | str) -> Column:
     """Every field of a JSON object that is no object itself, at any depth and in the order of the text.
 
-    Names are dotted and arrays stay whole. Anything but a well-formed object has no cells.
+    The names of ``nested`` fields are dotted, and arrays stay whole. Anything but a well-formed object has no cells.
     """
     # Parsed as text, "1" and 1 look alike. So every string first gets a quote that survives the parser.
     marked = F.regexp_replace(record, f'"{_STRING_REST}', r'"\\"$1')
@@ -57,7 +59,7 @@ def infer_columns(records: DataFrame, groups: Sequence[str], order: Sequence[str
             F.expr("collect_set(cell.kind) FILTER (WHERE cell.kind != 'null') AS kinds"),
             F.expr("count_if(cell.kind != 'null') AS filled_values"),
             F.expr("any(cell.kind = 'integer' AND try_cast(cell.text AS bigint) IS NULL) AS overflows"),
-            F.min(F.struct(*order, "place")).alias("first_met"),
+            F.min(F.struct(*order, "place", "cell.nested")).alias("first_met"),
         )
     )
     stored_type = """
@@ -73,16 +75,28 @@ def infer_columns(records: DataFrame, groups: Sequence[str], order: Sequence[str
 
 @dataclass(frozen=True)
 class OpenSchema:
-    """The rows of :func:`infer_columns` that get a column of their own: top-level ones first, as they were met."""
+    """The kept rows of :func:`infer_columns`: those that get ``columns`` of their own, and all ``others``.
+
+    Columns are in order of ``appearance``: by their first record, and there the top-level ones before the nested.
+    """
 
     columns: list[Row]
+    others: DataFrame
 
     @classmethod
-    def of(cls, records: DataFrame, order: Sequence[str] = (), width: int = OPEN_COLUMNS) -> "OpenSchema":
-        """The ``width`` most filled columns among all ``cells``."""
-        kept = infer_columns(records, [], order).where("kept AND column_name != ''")
-        fullest = kept.orderBy(F.desc("filled_values"), "first_met", "column_name").limit(width).collect()
-        return cls(sorted(fullest, key=lambda found: ("." in found.column_name, found.first_met, found.column_name)))
+    def of(
+        cls, records: DataFrame, order: Sequence[str] = (), width: int = OPEN_COLUMNS, fullest: bool = True
+    ) -> "OpenSchema":
+        """Give columns to ``width`` names among all ``cells``: the ``fullest``, or else those that appear first."""
+        appearance = F.struct(*(f"first_met.{part}" for part in (*order, "nested", "place")))
+        kept = infer_columns(records, [], order).where("kept").withColumn("appearance", appearance)
+        by_fill = [F.desc("filled_values")] if fullest else []
+        chosen = kept.orderBy(*by_fill, "appearance", "column_name").limit(width).collect()
+        named = [found for found in chosen if found.column_name]
+        columns = sorted(named, key=lambda found: (found.appearance, found.column_name))
+        if len(named) == len(chosen) < width:
+            return cls(columns, kept.limit(0))
+        return cls(columns, kept.where(~F.col("column_name").isin([found.column_name for found in named])))
 
     def overflowing(self) -> list[str]:
         """The columns of integers that are stored as text, because one of them needs more than 64 bits."""
@@ -114,17 +128,42 @@ class OpenSchema:
             other = F.map_filter(texts, lambda name, text: text.isNotNull() & ~name.isin(names))
             return F.struct(own.alias("own"), other.alias("other"))
 
-        entries = F.col("cells").cast("array<struct<name string, kind string, text string>>")
+        entries = F.col("cells").cast("array<struct<name string, kind string, text string, nested boolean>>")
         texts = let(last_by_name(entries), lambda cells: F.map_from_arrays(cells["name"], cells["text"]))
         opened = [*map(typed, self.columns), f"if(size(cells.other) > 0, cells.other, NULL) AS {OTHER_FIELDS}"]
         staying = [name for name in records.columns if name not in replaced or name not in names]
         selected = chain.from_iterable(opened if name == "cells" else [quoted(name)] for name in staying)
         return with_decoded(records, "cells", let(texts, split)).selectExpr(*selected)
 
+    def stored_values(self, stored: DataFrame, added: Collection[str] = ()) -> DataFrame:
+        """The :func:`column_values` of a table that was spread and stored, for its fields and the ``added`` columns.
+
+        Fields go by their own names. Those that had no room share the position of :data:`OTHER_FIELDS`, and their
+        ``appearance`` orders them.
+        """
+        end = stored.columns.index(OTHER_FIELDS)
+        width = len(self.columns)
+        after = [name for name in stored.columns[end:] if name in added]
+        names = [*(found.column_name for found in self.columns), *after]
+        own = column_values(stored.select(*map(quoted, [*stored.columns[end - width : end], *after])), names)
+        own = own.withColumn("position", F.expr(f"position + int(position >= {width})"))
+
+        fields = self.others.selectExpr(
+            f"{width} AS position",
+            "column_name",
+            "if(overflows AND stored_type = 'bigint', 'string', stored_type) AS stored_type",
+            "appearance",
+        )
+        texts = stored.select(F.explode(F.from_json(OTHER_FIELDS, "map<string, string>")).alias("column_name", "value"))
+        typed = (f"WHEN '{name}' THEN {as_text(f'{name}(value)', name)}" for name in ("bigint", "double", "boolean"))
+        value = F.expr(f"CASE stored_type {' '.join(typed)} ELSE value END")
+        return union_by_name([own, fields, attach(texts, fields, "column_name", "inner").withColumn("value", value)])
+
 
 def _fields(marked_object: Column, prefix: Column) -> Column:
     def named(entry: Column) -> Column:
-        return F.struct(F.concat(prefix, _unmarked(entry["key"])).alias("name"), entry["value"].alias("value"))
+        name = F.concat(prefix, _unmarked(entry["key"]))
+        return F.struct(name.alias("name"), entry["value"].alias("value"), (prefix != "").alias("nested"))
 
     return last_by_name(F.transform(F.map_entries(F.from_json(marked_object, "map<string, string>")), named))
 
@@ -153,7 +192,8 @@ def _cell(field: Column) -> Column:
     )
     array = let(F.regexp_replace(value, rf'"\\"{_STRING_REST}', '"$1'), compact_json)
     text = F.when(value.startswith('"'), _unmarked(value)).when(value.startswith("["), array).otherwise(value)
-    return F.struct(field["name"].alias("column_name"), kind.alias("kind"), text.alias("text"))
+    cell = {"column_name": field["name"], "kind": kind, "text": text, "nested": field["nested"]}
+    return F.struct(*(part.alias(name) for name, part in cell.items()))
 
 
 def _unmarked(string: Column) -> Column:

@@ -37,6 +37,7 @@ _ROW_SCHEMA = pa.schema(
         "file_id": pa.int64(),
         "file_name": pa.string(),
         "problem": pa.string(),
+        "tab": pa.int32(),
         "header": pa.list_(pa.string()),
         "cells": pa.list_(pa.string()),
         "kinds": pa.string(),
@@ -60,7 +61,7 @@ def unpack_workbooks(books: DataFrame, all_sheets: bool) -> DataFrame:
     """Unpack the first sheet in tab order, or all sheets, of every workbook.
 
     There is a row for each file, with the ``problem`` that makes it unreadable or null, one for each
-    sheet's ``header``, and one for each record, which adds ``cells`` and their ``kinds``, a letter each.
+    sheet's ``tab`` and ``header``, and one for each record, which adds ``cells`` and their ``kinds``, a letter each.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,9 +75,9 @@ def unpack_workbooks(books: DataFrame, all_sheets: bool) -> DataFrame:
 
 
 def workbook_records(unpacked: DataFrame) -> DataFrame:
-    """The records of unpacked workbooks: ``file_id``, ``header``, ``cells`` and ``kinds``."""
+    """The records of unpacked workbooks: ``file_id``, ``tab`` from 0, ``header``, ``cells`` and ``kinds``."""
     records = unpacked.where("cells IS NOT NULL")
-    return records.select("file_id", "header", blank_missing(F.col("cells")).alias("cells"), "kinds")
+    return records.select("file_id", "tab", "header", blank_missing(F.col("cells")).alias("cells"), "kinds")
 
 
 def unreadable_workbooks(unpacked: DataFrame) -> DataFrame:
@@ -104,18 +105,13 @@ def date_cell(name: str) -> Column:
     return F.when(_has_kind(name, NUMBER, TIME), spreadsheet_date(to_double(text))).otherwise(parse_date(text))
 
 
-def by_cell_type(text: Column, place: Column) -> tuple[Column, Column]:
-    """The kind and text with which an open schema stores the record's cell at ``place``. Times are whole seconds."""
+def as_formatted(place: Column) -> tuple[Column, Column]:
+    """The text of the record's cell at ``place``, and whether it is formatted as a time. Times are whole seconds."""
+    text = F.get("cells", place)
     letter, days = F.substr("kinds", place + 1, F.lit(1)), text.try_cast("double")
     since_midnight = F.make_dt_interval(secs=F.round((days - F.floor(days)) * SECONDS_PER_DAY))
     moment = F.when(letter == TIME, spreadsheet_date(days).cast("timestamp_ntz") + since_midnight).cast("string")
-    kind = (
-        F.when(letter == TEXT, "text")
-        .when(letter == BOOLEAN, "boolean")
-        .when(moment.isNotNull(), "time")
-        .when(text.contains("."), "decimal")
-    )
-    return kind.otherwise("integer"), F.coalesce(moment, text)
+    return F.coalesce(moment, text), moment.isNotNull()
 
 
 def _has_kind(name: str, *kinds: str) -> Column:
@@ -130,10 +126,12 @@ def _book_rows(book: dict, all_sheets: bool) -> Iterator[dict]:
         yield {**book, "problem": f"{type(error).__name__}: {error}"}
         return
     yield book
-    for (header, _), *records in filter(None, sheets):
-        yield {**book, "header": header}
-        for cells, kinds in records:
-            yield {**book, "header": header, "cells": cells, "kinds": kinds}
+    for tab, rows in enumerate(sheets):
+        if rows:
+            (header, _), *records = rows
+            sheet = {**book, "tab": tab, "header": header}
+            yield sheet
+            yield from ({**sheet, "cells": cells, "kinds": kinds} for cells, kinds in records)
 
 
 def _read_sheets(content: bytes, all_sheets: bool) -> list[list[_Row]]:
