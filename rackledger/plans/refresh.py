@@ -2,37 +2,37 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from inspect import signature
 from threading import Event
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackledger.errors import LoadError
+from rackledger.errors import FaultyInputError, LoadError
 from rackledger.filesystem import CommitLog
 from rackledger.loaders.assets import (
+    DATABASES,
     application_assets,
     database_assets,
     hardware_assets,
+    load_view,
     middleware_assets,
-    view_named,
+    under_its_name,
 )
 from rackledger.loaders.backups import JOB_TABLE_PREFIX, backup_clients, backup_jobs
 from rackledger.loaders.books import lifecycle_catalog, storage_analysis
 from rackledger.loaders.inventory import host_inventory, vm_inventory
-from rackledger.loaders.inventory_columns import HOSTS, VMS
 from rackledger.loaders.nas import nas_report
 from rackledger.loaders.san import san_report
+from rackledger.plans.publishing import publish_to_database
 from rackledger.scratch import scratch_scope
 from rackledger.session import in_parallel, small_table
 from rackledger.sinks.database import Database
 from rackledger.sinks.views import publish_view
 from rackledger.sinks.warehouse import Table, Warehouse
-from rackledger.sinks.writers import column_widths
 from rackledger.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -53,10 +53,11 @@ class Loader:
     inputs: tuple[str, ...]
     tables: tuple[str, ...]
     table_prefix: str | None = None
+    strict_flags: tuple[str, ...] = ("strict",)
 
     def strictly(self) -> "Loader":
-        """The same loader in its strict mode, if it has one."""
-        return replace(self, run=partial(self.run, strict=True)) if "strict" in signature(self.run).parameters else self
+        """The same loader in its strict mode, in which neither a faulty nor an empty load replaces a table."""
+        return replace(self, run=partial(self.run, **dict.fromkeys(self.strict_flags, True)))
 
     def tables_in(self, warehouse: Warehouse) -> list[str]:
         stored = warehouse.contents() if self.table_prefix else {}
@@ -69,9 +70,22 @@ def _loader(job: Callable, *inputs: str) -> Loader:
 
 
 def _view_loader(view_name: str) -> Loader:
-    table = view_named(view_name).table
-    return Loader(table, partial(application_assets, view_name=view_name), ("view_pages",), (table,))
+    view = DATABASES if view_name == DATABASES.name else under_its_name(view_name)
 
+    def run(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
+        return load_view(Landing(spark, source), Warehouse(spark, target), view, strict)
+
+    return Loader(view.table, run, ("view_pages",), (view.table,))
+
+
+def _job_loader(server_lists: Sequence[str]) -> Loader:
+    tables = tuple(JOB_TABLE_PREFIX + name for name in dict.fromkeys(server_lists))
+    run = partial(backup_jobs, server_lists=server_lists)
+    return Loader(backup_jobs.__name__, run, ("backup_servers", "backup_replies"), tables)
+
+
+# The lists of backup servers that every estate has.
+SERVER_LISTS = ("agent", "image")
 
 LOADERS = (
     _loader(vm_inventory, "resource_pages", "resource_replies"),
@@ -79,10 +93,10 @@ LOADERS = (
     _loader(database_assets, "view_pages"),
     replace(
         _loader(backup_jobs, "backup_servers", "backup_replies"),
-        tables=("backup_jobs_agent", "backup_jobs_image"),
+        tables=tuple(JOB_TABLE_PREFIX + name for name in SERVER_LISTS),
         table_prefix=JOB_TABLE_PREFIX,
     ),
-    _loader(nas_report, "export_files", "nas_master"),
+    replace(_loader(nas_report, "export_files", "nas_master"), strict_flags=("strict", "require_units")),
     _loader(san_report, "san_pages", "san_master"),
     _loader(backup_clients, "export_files"),
     _loader(lifecycle_catalog, "lifecycle_books"),
@@ -125,31 +139,42 @@ def full_refresh(
     catalog_database: str | None = None,
     views: Sequence[str] = (),
     strict: bool = False,
+    server_lists: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the ten inventory tables, or those of the named loaders, and count stored and quarantined rows.
 
     ``resume`` goes on with the last refresh of this target and skips the loads that it finished, unless
     their inputs have changed since. With ``jdbc_url``, each table is replaced in that database as well.
     With ``catalog_database``, it gets a view there in Spark's catalog. ``views`` names any further asset views to
-    load, and each further list of backup servers adds a table too. In ``strict`` mode a loader that meets a broken
-    scan or an unknown unit fails, and keeps its old table.
+    load, and ``server_lists`` the lists of backup servers, by default all. In ``strict`` mode a loader that meets a
+    broken scan or a missing or unknown unit fails and keeps its old table, and a load without rows changes nothing.
     """
-    by_name = {loader.name: loader for loader in LOADERS + OPTIONAL_LOADERS}
-    if unknown := sorted(set(loaders) - set(by_name)):
-        raise LoadError(f"unknown loaders {', '.join(unknown)}; choose from {', '.join(by_name)}")
-    chosen = [loader for name, loader in by_name.items() if name in loaders] or LOADERS
-    chosen = {loader.name: loader for loader in (*chosen, *map(_view_loader, views))}.values()
-    chosen = [loader.strictly() if strict else loader for loader in chosen]
-    publishers = []
+    warehouse, publishers = Warehouse(spark, target), []
+    chosen = choose_loaders(loaders, views, server_lists, strict)
     if jdbc_url:
-        publishers.append(partial(_publish_to_database, Database(spark, jdbc_url)))
+        publishers.append(partial(publish_to_database, Database(spark, jdbc_url), warehouse))
     if catalog_database:
         publishers.append(partial(publish_view, catalog_database))
-    entries = run_loaders(Landing(spark, source), Warehouse(spark, target), chosen, resume, publishers)
+    entries = run_loaders(Landing(spark, source), warehouse, chosen, resume, publishers)
     counts = [(name, *rows) for entry in entries for name, rows in entry["rows"].items()]
     return small_table(spark, counts, "table_name string, row_count bigint, quarantined_rows bigint")
 
 
+def choose_loaders(
+    names: Sequence[str] = (), views: Sequence[str] = (), server_lists: Sequence[str] = (), strict: bool = False
+) -> list[Loader]:
+    """The named loaders or else the usual ones, and those of ``views`` and of just these ``server_lists``."""
+    by_name = {loader.name: loader for loader in LOADERS + OPTIONAL_LOADERS}
+    if unknown := sorted(set(names) - set(by_name)):
+        raise LoadError(f"unknown loaders {', '.join(unknown)}; choose from {', '.join(by_name)}")
+    if clashing := sorted(view for view in views if view in by_name or view.startswith(JOB_TABLE_PREFIX)):
+        raise LoadError(f"these views would overwrite another loader's table: {', '.join(clashing)}")
+    named = [loader for name, loader in by_name.items() if name in names] or LOADERS
+    further = [*map(_view_loader, views), *([_job_loader(server_lists)] if server_lists else [])]
+    chosen = {loader.name: loader for loader in (*named, *further)}.values()
+    return [loader.strictly() if strict else loader for loader in chosen]
+
+
 def run_loaders(
     landing: Landing,
     warehouse: Warehouse,
@@ -158,10 +183,24 @@ def run_loaders(
     publishers: Sequence[Publisher] = (),
     at_once: int = 5,
 ) -> list[dict[str, Any]]:
-    """Run loaders, ``at_once`` side by side as none reads another's output; return their journal entries.
+    """:func:`attempt_loaders` and return their journal entries. When all have run, failures are raised together."""
+    entries, failures = attempt_loaders(landing, warehouse, loaders, resume, publishers, at_once)
+    raise_failures(failures)
+    return entries
+
 
-    A loader that fails keeps its old tables and doesn't hold up the others. When all have run, the
-    failures are raised together. After an interrupt, no further loader is started.
+def attempt_loaders(
+    landing: Landing,
+    warehouse: Warehouse,
+    loaders: Sequence[Loader],
+    resume: bool = False,
+    publishers: Sequence[Publisher] = (),
+    at_once: int = 5,
+) -> tuple[list[dict[str, Any]], dict[str, Exception]]:
+    """Run loaders, ``at_once`` side by side as none reads another's output.
+
+    Returns the journal entries of those that finished, and the others' errors by name. A loader that fails keeps its
+    old tables and doesn't hold up the others. After an interrupt, no further loader is started.
     """
     journal, failures, interrupted = Journal(warehouse, resume), {}, Event()
 
@@ -172,7 +211,7 @@ def run_loaders(
             with scratch_scope():
                 return _load(loader, landing, warehouse, journal, publishers)
         except Exception as error:
-            log.exception("%s failed", loader.name)
+            log.error("%s failed: %s", loader.name, error, exc_info=not isinstance(error, FaultyInputError))
             failures[loader.name] = error
             return None
         except BaseException:
@@ -180,10 +219,13 @@ def run_loaders(
             raise
 
     entries = in_parallel(landing.spark, [partial(attempt, loader) for loader in loaders], at_once)
+    return [entry for entry in entries if entry], failures
+
+
+def raise_failures(failures: Mapping[str, Exception]) -> None:
     if failures:
         causes = ExceptionGroup("failed loaders", list(failures.values()))
         raise LoadError(f"these loaders failed: {', '.join(sorted(failures))}") from causes
-    return entries
 
 
 def _load(
@@ -208,11 +250,3 @@ def _load(
         rows[name] = [table.row_count(), warehouse.quarantine(name).row_count()]
         log.info("%s: %d rows, %d quarantined, %.1f s", name, *rows[name], time.monotonic() - started)
     return journal.record(loader, inputs=inputs, rows=rows)
-
-
-def _publish_to_database(database: Database, name: str, table: Table) -> None:
-    """Text of unbounded length can't be a key there, so the tables that are looked up by key get widths."""
-    rows, widths = table.read(), {inventory.table: inventory.widths for inventory in (VMS, HOSTS)}.get(name)
-    if name == "san_report":
-        widths = dict(column_widths(rows).select("column_name", "width").collect())
-    database.replace_table(name, rows, widths)
