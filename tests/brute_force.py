@@ -18,6 +18,7 @@ from xml.etree import ElementTree
 import duckdb
 import numpy as np
 
+from rackledger.loaders.inventory_columns import HOSTS, VMS
 from rackledger.sources.cells import MISSING_MARKERS
 from rackledger.sources.landing import SCHEMAS
 from rackledger.sql_specs import has_spec, spec_sql
@@ -63,6 +64,10 @@ def grouped(rows, key):
     return groups
 
 
+def id_and(content):
+    return lambda row: (row.get("file_id", row.get("reply_id")), row[content])
+
+
 def by_header(header, cells):
     record = defaultdict(lambda: None)
     for name, value in reversed(list(zip(header, cells))):
@@ -77,8 +82,8 @@ def delimited(text, separator=","):
     return header, rows
 
 
-def sheets(content):
-    """The rows of each sheet in tab order, or None for a damaged workbook."""
+def sheets(content, with_times=False):
+    """The rows of each sheet in tab order, or None if damaged. Dates are numbers unless ``with_times``."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
@@ -89,8 +94,16 @@ def sheets(content):
     def text(item):
         return "".join("".join(child.itertext()) for child in item if not child.tag.endswith("rPh"))
 
+    def shows_a_date(cell):
+        styles = parts["xl/styles.xml"]
+        code = styles.find("{*}cellXfs")[int(cell.get("s"))].get("numFmtId")
+        custom = {form.get("numFmtId"): form.get("formatCode") for form in styles.iterfind(".//{*}numFmt")}
+        return code in ("14", "15", "16", "17", "22") or "yy" in custom.get(code, "")
+
     def value(cell):
         stored, kind = cell.findtext("{*}v"), cell.get("t", "n")
+        if with_times and stored and kind == "n" and cell.get("s") and shows_a_date(cell):
+            return datetime(1899, 12, 30) + timedelta(seconds=round(float(stored) * 86_400))
         if kind == "inlineStr":
             return text(cell[0])
         if kind == "s":
@@ -112,6 +125,23 @@ def cell_text(value):
     return str(value).lower() if isinstance(value, bool) else value
 
 
+def typed_totals(values):
+    """The type of a column with these non-missing cells, their number, their sum and their code points."""
+    texts = [str(cell_text(value)) for value in values]
+    if values and all(isinstance(value, datetime) for value in values):
+        return "timestamp_ntz", len(texts), None, None
+    for stored_type, read in ("bigint", integer), ("double", number):
+        if texts and None not in map(read, texts):
+            return stored_type, len(texts), float(sum(map(read, texts))), None
+    if texts and {text.lower() for text in texts} <= {"true", "false"}:
+        return "boolean", len(texts), None, None
+    return "string", len(texts), None, sum(map(len, texts))
+
+
+def utf16_length(text):
+    return len((text or "").rstrip(" ").encode("utf-16-le")) // 2
+
+
 def terabytes(record, size):
     amount, unit = number(record[f"{size} Size"]), record[f"{size} Unit"]
     if amount is None or unit not in list("bkMGTP"):
@@ -166,7 +196,10 @@ class Expected:
         return [vm for vm in self.rows("distinct_vms") if vm["is_current"]]
 
     def listed(self, listing):
-        return [json.loads(row["record"]) for row in self.rows("scan_records") if row["listing"] == listing]
+        return list(map(json.loads, self.listed_texts(listing)))
+
+    def listed_texts(self, listing):
+        return [row["record"] for row in self.rows("scan_records") if row["listing"] == listing]
 
     # Delimited exports
 
@@ -193,6 +226,32 @@ class Expected:
 
     database_table_load = nas_report
 
+    def table_change_statements(self):
+        rows = list(self.nas_report())
+        stored = {None, *(row[0] for row in rows)}
+        unexported = (entry for entry in self.rows("nas_master") if entry["share_path"] not in stored)
+        rows += [(entry["share_path"], *[None] * 4, entry["frame_name"], entry["app_id"]) for entry in unexported]
+        for path, allocated, used, *others, app_id in rows:
+            if None in (allocated, used) or used <= allocated:
+                yield path, allocated, used, *others, "APP-CORE" if app_id == "APP-1" else app_id
+
+    def declared_database_load(self):
+        rejected = {tuple(row.values())[:3] for row in self.rows("declared_load_rejects")}
+        longest = max([255, *(utf16_length(row["system_display_name"]) for row in self.rows("san_report"))])
+        tables = {"san_report": (self.rows("san_report"), {"system_display_name": longest})}
+        for name, widths in (VMS.table, VMS.widths), (HOSTS.table, HOSTS.widths):
+            latest = max(row["run_date"] for row in self.rows(name))
+            current = (row for row in self.rows(name) if row["run_date"] == latest)
+            tables[name] = [row for row in current if (name, latest, row["resource_id"]) not in rejected], widths
+        for name, (rows, widths) in tables.items():
+            rows = [row for row in rows if all(utf16_length(row[text]) <= widths[text] for text in widths)]
+            fields = (field for field in self.arrow(name).schema if field.name not in ("run_date", "resource_id"))
+            for place, field in enumerate(fields, 1):
+                values = [row[field.name] for row in rows if row[field.name] is not None]
+                chars = sum(len(value.rstrip(" ")) for value in values) if field.type == "string" else None
+                indexed = field.name in ("sd_name", "system_display_name")
+                yield name, field.name, place, widths.get(field.name), indexed, len(rows), len(values), chars
+
     def backup_clients(self):
         names = ("Client", "Appliance", "Storage Unit", "Plugin Version", "Last Seen", "Written GiB", "Transport")
         for file, header, rows in self.exports("clients"):
@@ -330,8 +389,55 @@ class Expected:
             is_kept = first_spellings.setdefault((view, name.lower()), name) == name
             yield view, name, types.get(" ".join(sorted(set(kinds))), "string"), len(kinds), is_kept
 
+    def stored_view_table(self):
+        derived = {
+            ("view_database_assets", "DB_Version_Short"): ("database_assets", "string"),
+            ("view_middleware_assets", "SS_Name"): ("middleware_assets", "string"),
+            ("view_itassets", "CS_Installation_Date"): ("hardware_assets", "timestamp_ntz"),
+            ("view_itassets", "Assumed HW Expiration Date"): ("hardware_assets", "timestamp_ntz"),
+        }
+        types = {(view, name): kind for view, name, kind, _, is_kept in self.view_schema_inference() if is_kept}
+        cells = sorted(self.view_cells(), key=lambda cell: (*cell[:4], "." in cell[4]))
+        columns = {
+            key: [cell[6] if cell[7] is None else cell_text(cell[7]) for cell in found]
+            for key, found in grouped(cells, lambda cell: (cell[0], cell[4])).items()
+            if key in types
+        }
+        for key, (job, stored_type) in derived.items():
+            types[key] = stored_type
+            columns[key] = [row[key[1].lower().replace(" ", "_")] for row in self.rows(job)]
+        for view, keys in grouped(columns, lambda key: key[0]).items():
+            count = len(self.listed_texts(view))
+            for place, key in enumerate(keys if count else [], 1):
+                values = [value for value in columns[key] if value is not None]
+                yield *key, place, types[key], count, len(values), len(set(values))
+
     # Workbooks
 
+    def typed_file_tables(self):
+        good = [row for row in self.rows("backup_replies") if row["http_status"] == 200 and row["body"] is not None]
+        requests = grouped(good, lambda row: (row["request_kind"], row["request_key"], row["pass_no"]))
+        asked = (rows for (kind, _, pass_no), rows in requests.items() if kind == "report" and pass_no in (1, 2))
+        reports = [max(map(id_and("body"), rows)) for rows in asked]
+        sources = {"reports": [delimited(body) for _, body in sorted(reports)]}
+        for kind in ("nas", "clients"):
+            files = sorted(self.exports(kind), key=lambda found: found[0]["file_id"])
+            sources[kind] = [
+                (header, [row for row in rows if kind == "nas" or row[: len(header)] != header])
+                for _, header, rows in files
+            ]
+        for kind, count in ("storage", 1), ("lifecycle", None):
+            books = sorted(map(id_and("file_bytes"), self.rows(f"{kind}_books")))
+            tabs = (tab for _, content in books for tab in (sheets(content, with_times=True) or [])[:count])
+            sources[kind] = [(tab[0], tab[1:]) for tab in tabs if tab]
+        for source, tables in sources.items():
+            records, spellings = [by_header(header, row) for header, rows in tables for row in rows], {}
+            for name in (name for header, rows in tables if rows for name in header if name):
+                spellings.setdefault(name.lower(), name)
+            for name in spellings.values():
+                stored_type, *totals = typed_totals([record[name] for record in records if record[name] is not None])
+                yield source, name, stored_type, len(records), *totals
+
     def book_records(self, table, sheet_count=None):
         for file in self.rows(table):
             for rows in (sheets(file["file_bytes"]) or [])[:sheet_count]:
@@ -429,6 +535,23 @@ class Expected:
             known = map(vm.get, ("resource_id", "vm_name", "app_id", "operating_system"))
             yield *known, release, end, end and end < TODAY
 
+    def vm_stack_end_of_life(self):
+        def earliest(dated):
+            found = grouped((pair for pair in dated if machine(pair[0]) and pair[1]), lambda pair: machine(pair[0]))
+            return {key: min(end for _, end in pairs) for key, pairs in found.items()}
+
+        servers = (row for row in self.rows("hardware_assets") if row["cs_type"] == "server")
+        hardware = earliest((row["cs_name"], row["assumed_hw_expiration_date"]) for row in servers)
+        hosts = (row["host_name"] for row in self.rows("database_assets"))
+        databases = earliest(zip(hosts, (row[5] for row in self.database_end_of_support())))
+        middleware = earliest((row[1], row[5]) for row in self.middleware_end_of_support())
+        for vm, system in zip(self.current_vms(), self.vm_os_end_of_support()):
+            expiry = hardware.get(machine(vm["current_host"]))
+            ends = [expiry and expiry.date(), system[5], databases.get(vm["machine"]), middleware.get(vm["machine"])]
+            first = min(filter(None, ends), default=None)
+            layer = first and ("hardware", "os", "database", "middleware")[ends.index(first)]
+            yield *system[:3], *ends, first, layer, sum(end < TODAY for end in ends if end)
+
     def app_lifecycle_exposure(self):
         registered = {application(row["app_id"]) for row in self.rows("application_assets")}
         databases = grouped(self.database_end_of_support(), lambda row: application(row[2]))

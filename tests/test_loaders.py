@@ -81,17 +81,17 @@ def test_a_view_is_stored_with_every_field_typed(spark, landing, target, warehou
         ("Size", "double"),
         ("Serial", "string"),
         ("CS_Installation_Date", "timestamp_ntz"),
+        ("Owner.Team", "string"),
         ("Ports", "string"),
         ("On", "boolean"),
         ("Count", "bigint"),
-        ("Owner.Team", "string"),
         ("other_fields", "string"),
         ("Assumed HW Expiration Date", "timestamp_ntz"),
         ("site_id", "bigint"),
     ]
     assert tuples(stored)[2:] == [
-        (None, 2.5, str(2**70), None, '[1,"é"]', True, 2**40, None, '{"NAME":"twin"}', None, 1),
-        ("a", 1.0, "1", datetime(2020, 2, 29), None, None, None, "ops", None, datetime(2025, 2, 28), 1),
+        (None, 2.5, str(2**70), None, None, '[1,"é"]', True, 2**40, '{"NAME":"twin"}', None, 1),
+        ("a", 1.0, "1", datetime(2020, 2, 29), "ops", None, None, None, None, datetime(2025, 2, 28), 1),
     ]
     assert tuples(warehouse.finding("hardware_assets_integers_stored_as_text").read()) == [("Serial",)]
 
@@ -160,7 +160,7 @@ def test_any_number_of_exports_without_a_header_line_adds_no_column(spark, landi
 
 
 def test_further_workbook_columns_keep_their_types(spark, landing, target, warehouse):
-    values = {"Disks": 12, "Load": 0.5, "Leased": True, "Bought": datetime(2025, 3, 9, 2, 30), "Code": "007"}
+    values = {"Disks": 12, "Load": 0.5, "Leased": True, "Bought": datetime(2025, 3, 9, 2, 30), "Code": "007-A"}
     landing.add("storage_books", file_bytes=workbook([list(values), list(values.values())]))
     storage_analysis(spark, landing.write(), target)
     stored = warehouse.table("storage_analysis").read().select(*values)

@@ -1,19 +1,22 @@
 from collections import Counter
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from rackledger.errors import LoadError
+from rackledger.plans.guarding import guarded_refresh
+from rackledger.plans.publishing import publish_to_database
 from rackledger.plans.refresh import LOADERS, full_refresh, run_loaders
 from rackledger.plans.restart_drill import refresh_restart
-from rackledger.plans.statements import run_statement
+from rackledger.plans.statements import run_statement, table_change_statements
 from rackledger.sinks.database import Database
 from rackledger.sinks.warehouse import Table, Warehouse
 from rackledger.sources.landing import Landing
 from tests.brute_force import Expected
 from tests.comparing import assert_same_rows, tuples
-from tests.landing_builder import NAS_HEADER
+from tests.landing_builder import NAS_HEADER, RUN
 from tests.result_columns import with_columns_of
 
 TABLES = [name for loader in LOADERS for name in loader.tables]
@@ -162,3 +165,69 @@ def test_any_view_and_server_list_is_published_and_keys_get_their_widths(spark,
     filled = [name for name, rows, _ in tuples(counts) if rows]
     assert filled == ["backup_jobs_tape", "host_inventory", "view_licences"] and all(map(database.row_count, filled))
     database.execute('CREATE INDEX by_name ON host_inventory ("sd_name")')
+    assert [found.name for found in database.columns("host_inventory") if found.indexed] == ["sd_name"]
+
+
+def test_a_key_is_as_wide_as_its_longest_value_and_a_misfit_keeps_the_old_table(spark, target):
+    database, warehouse = Database.in_process(spark), Warehouse(spark, target)
+    names = ["🙂" * 150, "padded" + " " * 400, None, None]
+    table = warehouse.table("san_report")
+    table.replace(spark.createDataFrame(zip(names, names), "system_display_name string, app_id string"))
+    publish_to_database(database, warehouse, "san_report", table)
+    with pytest.raises(Exception, match="truncation"):
+        database.replace_table("san_report", table.read(), {"system_display_name": 10})
+    assert database.columns("san_report") == [("system_display_name", 300, True), ("app_id", None, False)]
+    assert database.row_count("san_report") == 4
+
+
+def test_an_update_reads_the_old_row_and_changes_all_rows_or_none(spark, target):
+    warehouse = Warehouse(spark, target)
+    table = warehouse.table("pairs")
+    rows = [(1, 2, "x"), (1, 2, "x"), (None, 2**60 + 1, "y")]
+    table.replace(spark.createDataFrame(rows, "a bigint, b bigint, `c,d` string"))
+    swap = """UPDATE pairs AS p SET p.a = b, -- where, set
+              B = (SELECT min(a) FROM pairs WHERE a > 0) * 1D,
+              `c,d` = concat('it\\'s, WHERE (', :where) WHERE p.a = 1;"""
+    run_statement(warehouse, swap, {"where": "!"})
+    swapped = [(None, 2**60 + 1, "y"), *[(2, 1, "it's, WHERE (!")] * 2]
+    assert tuples(table.read()) == swapped
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        run_statement(warehouse, "UPDATE pairs SET a = `c,d`", {})
+    for clauses in ("SET absent = 1", "SET a = 1, A = 2", "WHERE a = 1", "JOIN others SET a = 1"):
+        with pytest.raises(LoadError):
+            run_statement(warehouse, f"UPDATE pairs {clauses}", {})
+    assert table.version() == 2 and tuples(table.read()) == swapped
+    run_statement(warehouse, "DELETE FROM pairs p WHERE p.a IS NULL", {})
+    run_statement(warehouse, "update pairs set `c,d` = NULL", {})
+    assert tuples(table.read()) == [(2, 1, None)] * 2
+
+
+def test_a_callers_statements_run_in_order_until_one_fails(spark, landing, target):
+    landing.export("nas", NAS_HEADER + "/a\n/b")
+    statements = ["DELETE FROM nas_report WHERE share_path = :path", "DELETE FROM absent", "DROP TABLE nas_report"]
+    with pytest.raises(LoadError, match="absent"):
+        table_change_statements(spark, landing.write(), target, statements, {"path": "/a"})
+    assert tuples(Warehouse(spark, target).table("nas_report").read().select("share_path")) == [("/b",)]
+
+
+def test_a_guarded_refresh_refuses_faulty_and_empty_loads_and_takes_the_others(spark, landing, target):
+    warehouse = Warehouse(spark, target)
+    for name in TABLES:
+        warehouse.table(name).replace(spark.range(3))
+    landing.add("resource_pages", resource_kind="HostSystem", http_status=503, run_date=RUN - timedelta(days=1))
+    landing.listing("HostSystem", ["h"])
+    for endpoint in ("groups", "hosts"):
+        landing.add("san_pages", endpoint=endpoint, http_status=503)
+    landing.export("nas", NAS_HEADER + "/fine,1,T,1,G\n/both,1,TB,1,GB\n/missing,1,T,1,")
+    landing.view("view_licences", [{"Seats": 5}])
+    for server, server_list, report in ("bk1", "tape", "Server\nbk1"), ("bk2", "agent", "Server"):
+        landing.add("backup_servers", server_name=server, server_list=server_list)
+        landing.backup_reply("nodes", server, f"<nodes><node><id>{server}</id></node></nodes>")
+        landing.backup_reply("link", server, f"<report><link>{server}</link></report>")
+        landing.backup_reply("report", server, report)
+    expected = dict.fromkeys(TABLES, (0, "empty", 3))
+    expected |= dict.fromkeys(["nas_report", "san_report"], (2, "faulty", 3))
+    expected |= dict.fromkeys(["host_inventory", "view_licences", "backup_jobs_tape"], (0, "replaced", 1))
+    outcomes = with_columns_of("guarded_refresh", guarded_refresh(spark, landing.write(), target))
+    assert_same_rows(outcomes, [(name, *outcome) for name, outcome in expected.items()])
+    assert_same_rows(warehouse.finding("refused_loads").read(), outcomes.where("outcome != 'replaced'"))
