@@ -6,9 +6,11 @@ faster thresholded similarity search", 2018). With m > 2d, such a chain begins w
 next two is equal as well. These three segments are the join key: 38 bits for d = 2, so that unrelated documents
 rarely meet even among tens of billions. The chain's budgets then prune the candidates before all bits are compared.
 
-Only distinct fingerprints are joined, so a group of copies is one row however large it is.
+Only distinct fingerprints are joined, so a group of copies is one row however large it is. Near copies of one
+template can still crowd a key with distinct fingerprints. Such a bucket is split by its other bits until it is small.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate, islice, repeat
 from operator import and_, or_
@@ -21,10 +23,15 @@ from xxhash import xxh64_intdigest
 
 from rackledger.llm.expressions import document_key, or_empty
 from rackledger.llm.fingerprints import BITS, as_long, segment_masks
+from rackledger.operators.columns import union_by_name
 from rackledger.operators.graphs import connected_groups
 from rackledger.operators.joins import attach
-from rackledger.scratch import materialize
+from rackledger.scratch import materialize, materialize_with
 
+# The most fingerprints that are compared with each other. It affects the cost, and never the result.
+BUCKET_SIZE = 256
+
+_BUCKET = ["opening", "mask", "bits"]
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_536
 
@@ -69,16 +76,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return rows.where("place = 1").join(leaders.select("leader.document"), "document", "left_semi").select("row.*")
 
 
-def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
+def close_fingerprints(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Every pair ``src`` < ``dst`` of the distinct values of ``fingerprint`` within ``max_distance`` bits, once."""
     ring = _Ring(max_distance)
-    keyed = prints.select("fingerprint", F.posexplode(ring.keys(F.col("fingerprint"))).alias("opening", "bits"))
+    masked = prints.select("fingerprint", F.posexplode(ring.masks()).alias("opening", "mask"))
+    keyed = union_by_name(_bucket_levels(masked, max_distance, bucket_size))
     # The planner doesn't see that the keys multiply the rows, and might broadcast them.
     sides = [keyed.withColumnRenamed("fingerprint", side).hint("merge") for side in ("src", "dst")]
     difference = F.col("src").bitwiseXOR(F.col("dst"))
     is_candidate = (F.col("src") < F.col("dst")) & (ring.first_viable_opening(difference) == F.col("opening"))
     is_close = F.bit_count(difference) <= max_distance
-    return sides[0].join(sides[1], ["opening", "bits"]).where(is_candidate & is_close).select("src", "dst")
+    return sides[0].join(sides[1], _BUCKET).where(is_candidate & is_close).select("src", "dst").distinct()
 
 
 class _Ring:
@@ -92,8 +100,8 @@ class _Ring:
         chains = [masks[start:] + masks[:start] for start in range(len(masks))]
         self.openings = [(chain, chain[0] | chain[1] | third) for chain in chains for third in chain[2:4]]
 
-    def keys(self, fingerprint: Column) -> Column:
-        return F.array(*(fingerprint.bitwiseAND(as_long(equal)) for _, equal in self.openings))
+    def masks(self) -> Column:
+        return F.array(*(as_long(equal) for _, equal in self.openings))
 
     def first_viable_opening(self, difference: Column) -> Column:
         """The number of the first opening whose chain keeps all its budgets, null if none does."""
@@ -111,6 +119,28 @@ class _Ring:
         return reduce(and_, within)
 
 
+def _bucket_levels(masked: DataFrame, max_distance: int, bucket_size: int) -> Iterator[DataFrame]:
+    """Put each ``fingerprint`` in the bucket of its ``bits`` under ``mask``, and split crowded buckets level by level.
+
+    The bits outside a crowded bucket's mask are dealt into d + 1 parts. Fingerprints within d bits of each other agree
+    in some part, so they meet again under the mask that adds it. No pair is lost. A bucket with at most d such bits
+    stays whole, as all its pairs are links.
+    """
+    free_bits = "filter(transform(sequence(0, 63), place -> shiftleft(1L, place)), bit -> (mask & bit) = 0)"
+    part_bits = f"filter({free_bits}, (bit, number) -> number % {max_distance + 1} = part)"
+    finer = f"transform(sequence(0, {max_distance}), part -> aggregate({part_bits}, mask, (wider, bit) -> wider | bit))"
+    while True:
+        keyed = masked.withColumn("bits", F.expr("fingerprint & mask"))
+        sizes = keyed.groupBy(*_BUCKET).count().where(f"count > {bucket_size} AND bit_count(~mask) > {max_distance}")
+        crowded, count = materialize_with(sizes.selectExpr(*_BUCKET, f"{finer} AS finer"), F.count("*"))
+        if not count:
+            yield keyed
+            return
+        marked = materialize(attach(keyed, crowded, _BUCKET))
+        yield marked.where("finer IS NULL").drop("finer")
+        masked = marked.select("fingerprint", "opening", F.explode("finer").alias("mask"))
+
+
 def _group_leaders(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
     """For each distinct ``fingerprint`` the least ``rank`` of its group, as ``leader``."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("leader")))
