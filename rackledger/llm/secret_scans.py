@@ -141,7 +141,8 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         return text.rlike(f"(?i){'|'.join(words)}")
 
     def names(text: Column, words: list[str]) -> Column:
-        return text.rlike(rf"(?i)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})")
+        # A word within an address, as in ann@example.com, says nothing about what stands beside it.
+        return text.rlike(rf"(?i)(?<![\p{{L}}@])(?:{'|'.join(words)})(?![.@]?\p{{L}})")
 
     def of(preceding: Column) -> Column:
         length = F.length(value)

@@ -24,6 +24,8 @@ SECRET_LEADS = [
 ]
 HASH_LEADS = ["checksum = '", "commit ", "digest: sha256:", 'ETag: "', '"integrity": "', "md5 ", "revision=", "trace "]
 PLAIN_LEADS = ["", "and then ", "import ", 'name = "', "see ", "value: ", "| "]
+# Text before the lead. Its harmless words belong to something else, and must not excuse a credential.
+BYSTANDERS = ["", "", "a dummy, ", "commit it.\n", "in public ", "it was so ", "one example; "]
 TRAILS = ["", '"', '",\n', " and more words", "; // example", " (public)", "\ncommit", "@db.example.com/app"]
 PATHS = ["", *"app/main.py config/prod.env deploy/values.yaml docs/README.md forum tests/a.py yarn.lock".split()]
 PLACEHOLDERS = [
@@ -99,6 +101,8 @@ def starter_findings(spark: SparkSession, rows: int = 3000, seed: int = 0) -> Da
         F.struct(F.col(value).alias("value"), pick("lead", leads).alias("before"), F.lit(label).alias("is_secret"))
         for value, leads, label in kinds
     ]
+    around = {"after": pick("trail", TRAILS), "path": pick("path", PATHS), "earlier": pick("earlier", BYSTANDERS)}
     made_up = fenced(spark.range(rows, numPartitions=1).withColumns(values))
     finding = F.inline(F.array(pick("kind", findings)))
-    return made_up.select(finding, pick("trail", TRAILS).alias("after"), pick("path", PATHS).alias("path"))
+    placed = made_up.select(finding, *(text.alias(name) for name, text in around.items()))
+    return placed.withColumn("before", F.concat("earlier", "before")).drop("earlier")

@@ -70,6 +70,14 @@ def test_unseen_secrets_are_redacted_and_false_alarms_left(spark, forest):
         assert np.mean([row["redacted"] == cases[row["doc_id"]][1] for row in of_kind]) >= 0.97
 
 
+def test_a_harmless_word_that_belongs_to_something_else_excuses_no_secret(spark, forest):
+    neighbours = ["ann@mail.example.com", "see example.org", "after the commit,", "it is public.\n", "stack trace:"]
+    lines = [f'{neighbour} token = "{{}}" {neighbour}' for neighbour in neighbours] * 20
+    rows = [(seed, line.format(made_up(40, seed, HEX)), "web") for seed, line in enumerate(lines)]
+    scanned = scan_secrets(documents(spark, rows, DOCUMENTS), forest).select("doc_id", "redacted")
+    assert sorted(tuples(scanned)) == [(seed, line.format(REDACTION)) for seed, line in enumerate(lines)]
+
+
 def test_findings_locate_every_secret_of_a_long_text(spark, forest):
     values = [made_up(40, seed, HEX) for seed in range(2000)]
     text = prose(50_000, 0) + "".join(f' é🙂 secret="{value}"' for value in values)
