@@ -25,7 +25,7 @@ from rackledger.llm.expressions import document_key, or_empty
 from rackledger.llm.fingerprints import BITS, as_long, segment_masks
 from rackledger.operators.columns import union_by_name
 from rackledger.operators.graphs import connected_groups
-from rackledger.operators.joins import attach
+from rackledger.operators.joins import attach, split_by_key
 from rackledger.scratch import materialize, materialize_with
 
 # The most fingerprints that are compared with each other. It affects the cost, and never the result.
@@ -67,13 +67,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`: the one with the least ``doc_id``.
 
     Null ids come last. Ties, as of repeated rows, are decided by hashes of the rows' values. All columns stay, whatever
-    their names.
+    their names. Only the texts that may have to go are shuffled.
     """
     prints = materialize(docs.select("doc_id", document_key(), simhash("text", shingle_words).alias("fingerprint")))
     leaders = _group_leaders(prints, F.struct(F.isnull("doc_id"), "doc_id", "document"), max_distance)
+    members = attach(prints.groupBy("fingerprint", "document").count(), leaders, "fingerprint")
+    verdicts = members.withColumn("leads", F.col("document") == F.col("leader.document"))
+    contested = materialize(verdicts.where("NOT leads OR count > 1").select("document", "leads"))
+
+    suspect, safe = split_by_key(docs.select(document_key(), F.struct("*").alias("row")), contested, "document")
     among_ties = Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").cast("string")))
-    rows = docs.select(document_key(), F.struct("*").alias("row")).withColumn("place", F.row_number().over(among_ties))
-    return rows.where("place = 1").join(leaders.select("leader.document"), "document", "left_semi").select("row.*")
+    once = suspect.withColumn("place", F.row_number().over(among_ties)).where("place = 1").drop("place")
+    return safe.unionByName(once.join(contested.where("NOT leads"), "document", "left_anti")).select("row.*")
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
