@@ -13,6 +13,7 @@ from rackledger.loaders.scan_check import checked_scans
 from rackledger.operators.columns import column
 from rackledger.operators.joins import prefilter
 from rackledger.operators.rows import counted, in_batches, unbatched, with_decoded
+from rackledger.session import while_writing
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.writers import rejects, too_long, write_declared
 from rackledger.sources.landing import Landing
@@ -38,11 +39,12 @@ def load_inventory(landing: Landing, warehouse: Warehouse, inventory: Inventory,
     scans = Scans.read(landing, RESOURCE_PAGING, inventory.resource_kind)
     listed = listed_resources(checked_scans(scans, warehouse, inventory.table, strict).records())
     rows = inventory_rows(listed, landing.payloads("resource_replies"), inventory)
-    snapshot = warehouse.snapshot(inventory.table).replace(rows)
+    write_snapshot = warehouse.snapshot(inventory.table).replace
+    snapshot, last_day = while_writing(write_snapshot, rows, F.max("run_date").cast("string"))
     types = {"run_date": "date", "resource_id": "string"} | {
         declared.name: "string" if isinstance(declared, Text) else "double" for declared in inventory.columns
     }
-    latest = snapshot.where(F.col("run_date") == max(run_dates(snapshot), default=None))
+    latest = snapshot.where(F.col("run_date") == F.lit(last_day).cast("date"))
     write_declared(warehouse, inventory.table, latest, types, inventory.lookup_key)
     return snapshot.drop("rejects")
 

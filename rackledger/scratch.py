@@ -12,11 +12,11 @@ from contextvars import ContextVar
 from functools import partial
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rackledger.errors import LoadError
 from rackledger.filesystem import Location
-from rackledger.session import in_parallel
+from rackledger.session import in_parallel, while_writing
 
 _CHOOSING_FOLDER = threading.Lock()
 _FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
@@ -64,9 +64,7 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
     """The materialized rows followed by the value of each aggregate over them, at no further job."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(f"_{at}") for at, value in enumerate(aggregates))))
-    return stored, *observation.get.values()
+    return while_writing(materialize, rows, *aggregates)
 
 
 def release(*tables: DataFrame) -> None:

@@ -7,7 +7,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,13 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def while_writing(write: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: Column) -> tuple:
+    """The result of ``write(rows)`` followed by the value of each aggregate over the rows, at no further job."""
+    observation = Observation()
+    stored = write(rows.observe(observation, *(value.alias(f"_{at}") for at, value in enumerate(aggregates))))
+    return stored, *observation.get.values()
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -12,6 +12,9 @@ from rackledger.sinks.warehouse import Table
 # Enough hash buckets for a few million resources or reports. A batch rewrites each bucket that it touches.
 BUCKETS = 16
 
+# Every batch adds a folder to each day of a ledger that it touches. More than this many are merged into one.
+FOLDERS_PER_DAY = 16
+
 _LINE = ["job_id", "reported_at"]
 
 
@@ -50,21 +53,21 @@ def upsert(
 
 
 def unapplied_lines(
-    ledger: Table, table: Table, lines: DataFrame, columns: Sequence[str]
+    ledger: Table, table: Table, lines: DataFrame, columns: Sequence[str], folders_per_day: int = FOLDERS_PER_DAY
 ) -> tuple[DataFrame, dict[str, int]]:
     """Give ``table`` each distinct line of the backup log exactly once, however often and late it comes.
 
     Lines that are new to the ``ledger`` are added to it first, and only their report days are searched.
     Returns the ledger's lines that the table lacks, and the notes to commit with the table's next change.
-    After a stop between the two commits, the same lines are returned again.
+    After a stop between the two commits, the same lines are returned again. Applied lines are compacted.
     """
-    report_day = F.to_date("reported_at")
+    report_day, applied = F.to_date("reported_at"), table.notes().get("ledger_version", 0)
+    ledger.compact(report_day, applied, folders_per_day)
     fresh = lines.select(*_LINE, *columns).distinct()
     if ledger.exists():
         fresh, days = materialize_with(fresh, F.collect_set(report_day.cast("string")))
         fresh = fresh.join(ledger.read(days), _LINE, "left_anti")
     ledger.update(fresh, report_day)
-    applied = table.notes().get("ledger_version", 0)
     return ledger.read(added_after=applied), {"ledger_version": ledger.version()}
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from rackledger.errors import LoadError
 from rackledger.filesystem import CommitLog, Location
 from rackledger.scratch import scratch_folder
+from rackledger.session import while_writing
 
 log = logging.getLogger(__name__)
 
@@ -156,6 +158,19 @@ class Table:
             written = self._with_extents(written, rows.schema, partition, extent)
         self._commit(head, rows.schema, kept + written, notes or {})
 
+    def compact(self, partition: Column, up_to: int, most_folders: int) -> None:
+        """Merge the folders that the versions ``up_to`` added to a partition, where there are over ``most_folders``.
+
+        No row changes, and none counts as added after that version.
+        """
+        head = self._head()
+        settled = [folder for folder in head.folders if folder.version <= up_to]
+        counts = Counter(folder.partition for folder in settled)
+        if scattered := [folder for folder in settled if counts[folder.partition] > most_folders]:
+            schema = StructType.fromJson(head.schema)
+            merged = self._write(self._scan(scattered, schema), partition, up_to, {})
+            self._commit(head, schema, [folder for folder in head.folders if folder not in scattered] + merged, {})
+
     def _write(
         self, rows: DataFrame, partition: Column | str, version: int, options: Mapping[str, str]
     ) -> list[_Folder]:
@@ -234,7 +249,7 @@ class Warehouse:
     def report(self, name: str, findings: DataFrame) -> int:
         """Store findings in place of the earlier ones, warn if there are any, and return their number."""
         table = self.finding(name)
-        count = table.replace(findings).count()
+        _, count = while_writing(table.replace, findings, F.count("*"))
         if count:
             log.warning("%s: %d found, see %s", name, count, *table.folders())
         return count
