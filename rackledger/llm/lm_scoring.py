@@ -2,10 +2,10 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. All counts cover every
 token of the training texts: one scan counts the words, and one per depth counts what follows each candidate context.
+Words and phrases are compared by 64-bit hashes.
 
-Frequent words would be the hot keys of any join, so they travel with the tree, whose size is bounded for any
-corpus. All other words are one symbol to the tree, and share its probability by their exact counts. Those stay in a
-table that grows with the corpus, and are joined.
+The tree stays in tables that grow with the corpus. Its frequent phrases would be the hot keys of any join, so they
+travel with the tasks. All others are joined, and which way a phrase takes changes no score.
 """
 
 from collections.abc import Iterator
@@ -13,56 +13,51 @@ from dataclasses import dataclass
 from math import ceil, log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from rackledger.llm.batches import text_slices
 from rackledger.llm.expressions import or_empty
-from rackledger.llm.suffix_tree import Counts, SuffixTree
-from rackledger.operators.joins import attach
+from rackledger.llm.suffix_tree import next_level, phrase_keys, phrase_weights, root_level
+from rackledger.operators.joins import PREFILTER_SLOTS, attach
 from rackledger.scratch import materialize
 
 # No word is empty, so the empty string can stand for the end.
 END_WORD = ""
-LONGEST_FREQUENT_WORD = 64
 
-_LEAST_COUNT = 3
+_WEIGHTS = ("known", "lift", "gain")
+_FILTER_SHIFTS = (40, 46, 52)
 
 
 @dataclass(frozen=True)
 class Growth:
-    """When a context becomes a node. Shares are of all training tokens.
+    """When a context becomes a node. No condition depends on the size of the corpus.
 
-    A context of at most ``max_depth`` words is a candidate if it has ``min_context_share``, and is kept if its share
-    times its divergence from its suffix is at least ``min_divergence``. A word has its own probability, at the root or
-    after a context, if it has ``min_share`` there and occurs three times. So a level has at most 1 / min_context_share
-    nodes and 1 / min_share probabilities, of 16 bytes each.
+    A context of at most ``max_depth`` words is a candidate if it occurs ``min_count`` times, and a word has its own
+    probability there if it follows as often. The context is kept if its count times its divergence from its suffix, in
+    log10, is at least ``min_gain``: by default, if it makes all that follows it ten times as likely.
+
+    ``min_share`` changes no score. Phrases with that share of all training tokens are sent to the tasks, so at most
+    1 / min_share of each length.
     """
 
     max_depth: int = 3
-    min_context_share: float = 2e-5
+    min_count: int = 3
     min_share: float = 5e-7
-    min_divergence: float = 1e-6
-
-
-@dataclass(frozen=True)
-class Alphabet:
-    """The frequent words with their counts, the end first. The symbol after them stands for all other words."""
-
-    words: pa.Array
-    counts: np.ndarray
-
-    def symbols(self, tokens: pa.Array) -> np.ndarray:
-        return pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy().astype(np.int64)
+    min_gain: float = 1.0
 
 
 @dataclass(frozen=True)
 class WordModel:
-    alphabet: Alphabet
-    tree: SuffixTree
-    rare_words: DataFrame
+    """The tree's ``levels`` from the root down, and their ``weights``. Phrases are frequent from ``frequent_count``."""
+
+    levels: tuple[DataFrame, ...]
+    weights: DataFrame
+    frequent_count: int
     train_tokens: int
     distinct_tokens: int
 
@@ -70,24 +65,18 @@ class WordModel:
 def learn_word_model(docs: DataFrame, growth: Growth = Growth()) -> WordModel:
     """Learn from every ``text``. Null counts as empty and repeated rows count each time. There may be no rows."""
     texts = docs.select(or_empty("text").alias("text"))
-    vocabulary = materialize(_summed(texts.mapInArrow(_count_words, "word string, count bigint"), "word"))
+    vocabulary = materialize(_summed(texts.mapInArrow(_count_words, "word bigint, count bigint"), "word"))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least_count = max(ceil(growth.min_share * total), _LEAST_COUNT)
-    least_context_count = max(ceil(growth.min_context_share * total), least_count)
-
-    is_frequent = F.expr(f"word = '{END_WORD}' OR count >= {least_count} AND length(word) <= {LONGEST_FREQUENT_WORD}")
-    frequent = vocabulary.where(is_frequent).toArrow().sort_by("word")
-    alphabet = Alphabet(frequent["word"].combine_chunks(), frequent["count"].to_numpy())
-    smoothed, whole = alphabet.counts + 1, total + distinct + 1
-    tree = SuffixTree(np.log10(np.append(smoothed, whole - smoothed.sum()) / whole))
 
-    candidates = np.flatnonzero(np.append(alphabet.counts, total - alphabet.counts.sum()) >= least_context_count)
-    while candidates.size and len(tree.levels) < growth.max_depth:
-        tree = tree.with_candidates(candidates)
-        counts = _count_transitions(texts, alphabet, tree, least_count)
-        tree = tree.estimated(counts, growth.min_divergence * total)
-        candidates = tree.as_contexts(counts.transitions[counts.of_transitions >= least_context_count])
-    return WordModel(alphabet, tree.pruned(), vocabulary.where(~is_frequent), total, distinct)
+    levels = [root_level(vocabulary, total + distinct + 1)]
+    for depth in range(1, growth.max_depth + 1):
+        candidates = levels[-1].where(F.col("count") >= growth.min_count)
+        if candidates.isEmpty():
+            break
+        counts = _count_transitions(texts, candidates, depth)
+        levels.append(next_level(counts, levels[-1], growth.min_count, growth.min_gain))
+    weights = materialize(phrase_weights(levels))
+    return WordModel(tuple(levels), weights, ceil(growth.min_share * total), total, distinct)
 
 
 def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
@@ -100,40 +89,46 @@ def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
     A null or empty text is just an end. Every row gives one row, however long, repeated or without an id, so an empty
     table gives none. Other columns are ignored whatever their names.
     """
-    alphabet, tree = model.alphabet, model.tree
+    is_frequent = F.col("count") >= model.frequent_count
+    frequent, rare = (model.weights.where(which).drop("count") for which in (is_frequent, ~is_frequent))
+    frequent, rare_filter, depth = frequent.toArrow().combine_chunks(), _bloom_filter(rare), len(model.levels) - 1
     log_whole = log10(model.train_tokens + model.distinct_tokens + 1)
 
-    def score_as_if_rare_were_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigrams = np.log10(np.append(alphabet.counts, 0) + 1) - log_whole
+    def weigh_frequent_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(frequent["phrase"].to_numpy())
+        # A phrase that the index lacks gets the place -1, and so the appended 0.
+        weights = {name: np.append(frequent[name].to_numpy(), 0) for name in _WEIGHTS}
         for batch in text_slices(batches):
-            tokens = _tokens(batch["text"])
-            symbols, borders = alphabet.symbols(tokens.values), tokens.offsets.to_numpy()
-            rare_places = np.flatnonzero(symbols == len(alphabet.words))
-            rare_borders = np.searchsorted(rare_places, borders).astype(np.int32)
-            columns = {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(borders).astype(np.int64),
-                "base_score": np.add.reduceat(unigrams[symbols], borders[:-1]),
-                "context_gain": np.add.reduceat(tree.log_probabilities(symbols) - tree.root[symbols], borders[:-1]),
-                "rare": pa.ListArray.from_arrays(rare_borders, tokens.values.take(rare_places)),
-            }
+            words, borders = _word_keys(batch["text"])
+            columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(borders).astype(np.int64)}
+            phrases, is_rare = (np.empty((len(words), depth + 1), kind) for kind in (np.int64, bool))
+            for length, (contexts, within_text) in enumerate(_contexts(words, borders, depth)):
+                keys = phrase_keys(contexts, words)
+                places = np.where(within_text, index.get_indexer(keys), -1)
+                for name, values in weights.items():
+                    columns[name] = columns.get(name, 0) + np.add.reduceat(values[places], borders[:-1])
+                phrases[:, length], is_rare[:, length] = keys, within_text & (places < 0) & _may_hold(rare_filter, keys)
+            rare_places = np.flatnonzero(is_rare)
+            rare_borders = np.searchsorted(rare_places // (depth + 1), borders).astype(np.int32)
+            columns["rare"] = pa.ListArray.from_arrays(rare_borders, phrases.take(rare_places))
             yield pa.record_batch(columns)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint"
-    schema += ", base_score double, context_gain double, rare array<string>"
-    scored = docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(score_as_if_rare_were_unseen, schema)
-    scored = materialize(scored.withColumns({"n_rare": F.size("rare"), "row_id": F.monotonically_increasing_id()}))
-    # The planner takes the words for as few as their documents, and might broadcast them.
-    occurrences = scored.select("row_id", F.explode("rare").alias("word")).hint("merge")
-    seen = attach(occurrences, model.rare_words, "word", "inner")
-    corrections = seen.groupBy("row_id").agg(F.expr("count(*) AS n_seen"), F.expr("sum(log10(count + 1)) AS lift"))
+    schema += ", known bigint, lift double, gain double, rare array<bigint>"
+    scored = docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(weigh_frequent_phrases, schema)
+    scored = materialize(scored.withColumn("row_id", F.monotonically_increasing_id()))
+    # The planner takes the phrases for as few as their documents, and might broadcast them.
+    occurrences = scored.select("row_id", F.explode("rare").alias("phrase")).hint("merge")
+    seen = attach(occurrences, rare, "phrase", "inner")
+    corrections = seen.groupBy("row_id").agg(*(F.sum(name).alias(f"rare_{name}") for name in _WEIGHTS))
+    base_score = f"lift + coalesce(rare_lift, 0) - n_tokens * {log_whole!r}D"
     return scored.join(corrections, "row_id", "left").selectExpr(
         "doc_id",
         "n_tokens",
-        "n_tokens - n_rare + coalesce(n_seen, 0) AS n_known",
+        "known + coalesce(rare_known, 0) AS n_known",
         f"{model.train_tokens}L AS train_tokens",
-        "base_score + coalesce(lift, 0) AS base_score",
-        "base_score + coalesce(lift, 0) + context_gain AS score",
+        f"{base_score} AS base_score",
+        f"{base_score} + gain + coalesce(rare_gain, 0) AS score",
     )
 
 
@@ -143,27 +138,60 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(closed)))
 
 
+def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every token, and the borders of the texts among them."""
+    tokens = _tokens(texts)
+    encoded = pc.dictionary_encode(tokens.values)
+    spellings = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    keys = np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
+    return keys[encoded.indices.to_numpy()], tokens.offsets.to_numpy()
+
+
+def _contexts(words: np.ndarray, borders: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 0 to ``depth``, the key of the context before every token, and whether its text has one.
+
+    An end is the context of a text's first token, and no context reaches further back.
+    """
+    positions = np.arange(len(words)) - np.repeat(borders[:-1], np.diff(borders))
+    contexts = np.zeros_like(words)
+    for length in range(depth + 1):
+        yield contexts, positions >= length - 1
+        # Looking back from the first place wraps round to the last token, which is an end.
+        contexts = np.roll(phrase_keys(contexts, words), 1)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        yield pa.record_batch(pc.value_counts(_tokens(batch["text"]).values).flatten(), ["word", "count"])
+        yield pa.record_batch(list(np.unique(_word_keys(batch["text"])[0], return_counts=True)), ["word", "count"])
 
 
-def _count_transitions(texts: DataFrame, alphabet: Alphabet, tree: SuffixTree, least_count: int) -> Counts:
-    """Count all that follows the last level. Only frequent transitions, and one total per node, leave the executors."""
+def _count_transitions(texts: DataFrame, candidates: DataFrame, depth: int) -> DataFrame:
+    """Count all that follows the ``candidates``, which are phrases of ``depth`` words, and a few other contexts."""
+    candidate_filter = _bloom_filter(candidates)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            transitions = tree.deepest_transitions(alphabet.symbols(_tokens(batch["text"]).values))
-            yield pa.record_batch(list(np.unique(transitions, return_counts=True)), ["transition", "count"])
+            words, borders = _word_keys(batch["text"])
+            *_, (contexts, within_text) = _contexts(words, borders, depth)
+            wanted = within_text & _may_hold(candidate_filter, contexts)
+            yield pa.record_batch([contexts[wanted], words[wanted]], ["context", "word"])
 
-    counted = _summed(texts.mapInArrow(count, "transition bigint, count bigint"), "transition")
-    pooled = counted.selectExpr(
-        f"transition DIV {len(tree.root)} AS node", f"if(count >= {least_count}, transition, -1) AS frequent", "count"
-    )
-    table = pooled.groupBy("node", "frequent").agg(F.sum("count"), F.count("*")).toArrow().sort_by("frequent")
-    nodes, transitions, counts, followers = (column.to_numpy() for column in table.columns)
-    totals = (np.bincount(nodes, values, len(tree.levels[-1].nodes)) for values in (counts, followers))
-    return Counts(transitions[transitions >= 0], counts[transitions >= 0], *totals)
+    return texts.mapInArrow(transitions, "context bigint, word bigint").groupBy("context", "word").count()
+
+
+def _bloom_filter(phrases: DataFrame) -> np.ndarray:
+    """A filter of bounded size that lets every ``phrase`` through. The fuller it is, the more other keys pass too."""
+    slots = np.zeros(min(phrases.count() + 1, PREFILTER_SLOTS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(phrase, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+    filled = phrases.groupBy(F.pmod("phrase", F.lit(len(slots)))).agg(F.bit_or(F.expr(bits))).toArrow()
+    slots[filled[0].to_numpy()] = filled[1].to_numpy()
+    return slots
+
+
+def _may_hold(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    first, second, third = (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS)
+    bits = first | second | third
+    return slots[keys % len(slots)] & bits == bits
 
 
 def _summed(partial_counts: DataFrame, key: str) -> DataFrame:

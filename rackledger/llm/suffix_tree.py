@@ -1,160 +1,94 @@
-"""A probabilistic suffix tree over integer symbols, as sorted arrays that whole batches are looked up in.
+"""A probabilistic suffix tree over words, as one Spark table per depth.
 
-A node is a context, and its children extend it by one older symbol (Ron, Singer and Tishby, "The power of amnesia",
-1996). A node has its own smoothed probabilities for the symbols that often follow it. The other symbols share the
-rest in proportion to their probabilities at the parent. Pairs of a node and a symbol are packed into one long.
-"""
+A node is a context, and its children extend it by one older word (Ron, Singer and Tishby, "The power of amnesia",
+1996). A node has its own smoothed probabilities for the words that follow it repeatedly. The other words share the
+rest in proportion to their probabilities at the parent.
+
+A level has one row per ``phrase``, which is a ``context`` and the ``word`` after it, with its ``count``, its ``suffix``
+without the oldest word, and the word's ``probability`` there. Below the root it also has the probability ``inherited``
+from the suffix, and the context's ``total`` and ``log_backoff``. That is null if the context predicts as its parent.
 
-from __future__ import annotations
+Words and phrases go by 64-bit keys. A phrase's key is its context's, rotated by one bit, xor its word's.
+"""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Ends each sequence, and so is the context of the first symbol of the next. No context reaches further back.
-END = 0
+from rackledger.operators.joins import attach
+from rackledger.scratch import materialize, release
 
 _DISCOUNT = 0.75
 
 
-class Level(NamedTuple):
-    """The nodes of one depth. A node's number is its place in ``nodes``."""
-
-    nodes: np.ndarray  # parent and older symbol
-    log_backoffs: np.ndarray
-    transitions: np.ndarray  # node and next symbol
-    log_probabilities: np.ndarray
-
-
-class Counts(NamedTuple):
-    """What follows the nodes of one depth: the frequent transitions one by one, and per node all of them together."""
-
-    transitions: np.ndarray
-    of_transitions: np.ndarray
-    of_nodes: np.ndarray
-    distinct_followers: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """``root`` has the log10 probability of each symbol without context."""
-
-    root: np.ndarray
-    levels: tuple[Level, ...] = ()
-
-    def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """For each symbol of whole sequences, its log10 probability at the longest suffix before it that is a node."""
-        depths, states = np.zeros(len(symbols), np.int16), np.zeros(len(symbols), np.int64)
-        for depth, (places, nodes) in enumerate(self._walk(symbols), 1):
-            depths[places], states[places] = depth, nodes
-        scores = np.empty(len(symbols))
-        for depth in range(len(self.levels) + 1):
-            places = np.flatnonzero(depths == depth)
-            scores[places] = self._predict(depth, states[places], symbols[places])
-        return scores
-
-    def deepest_transitions(self, symbols: np.ndarray) -> np.ndarray:
-        """Every occurrence, in whole sequences, of a symbol after a node of the last level."""
-        *_, (places, nodes) = self._walk(symbols)
-        return self._pack(nodes, symbols[places])
-
-    def with_candidates(self, nodes: np.ndarray) -> SuffixTree:
-        """The tree with a further level of nodes, which predict as their parents do until they are estimated."""
-        level = Level(np.sort(nodes), np.zeros(len(nodes)), np.empty(0, np.int64), np.empty(0))
-        return SuffixTree(self.root, (*self.levels, level))
-
-    def estimated(self, counts: Counts, min_gain: float) -> SuffixTree:
-        """The tree with own distributions for those nodes of its last level that pass the divergence test.
-
-        Counts are discounted, and smoothed toward the parent with the weight of the node's distinct followers. A node
-        passes if its count times its Kullback-Leibler divergence from the parent, in log10, is at least ``min_gain``.
-        """
-        *shallower, level = self.levels
-        nodes, symbols = self._unpack(counts.transitions)
-        inherited = 10 ** self._predict(len(shallower), self._unpack(level.nodes[nodes])[0], symbols)
-        prior = counts.distinct_followers[nodes]
-        smoothed = counts.of_transitions - _DISCOUNT + (1 + _DISCOUNT) * prior * inherited
-        own = smoothed / (counts.of_nodes[nodes] + prior)
-
-        def by_node(values: np.ndarray) -> np.ndarray:
-            return np.bincount(nodes, values, len(level.nodes))
-
-        own_rest, inherited_rest = (np.maximum(1 - by_node(values), 1e-15) for values in (own, inherited))
-        log_backoffs = np.log10(own_rest / inherited_rest)
-        divergences = by_node(own * np.log10(own / inherited)) + own_rest * log_backoffs
-        passes = counts.of_nodes * divergences >= min_gain
-        kept = passes[nodes]
-        level = Level(level.nodes, log_backoffs * passes, counts.transitions[kept], np.log10(own[kept]))
-        return SuffixTree(self.root, (*shallower, level))
-
-    def as_contexts(self, transitions: np.ndarray) -> np.ndarray:
-        """The nodes for a further level that spell the same symbols as these transitions of the last level."""
-        nodes, newest = self._unpack(transitions)
-        nodes, path = nodes[newest != END], []
-        for level in reversed(self.levels):
-            nodes, older = self._unpack(level.nodes[nodes])
-            path.insert(0, older)
-        packed, exists = newest[newest != END], True
-        for level, older in zip(self.levels, path):
-            parents, found = _find(level.nodes, packed)
-            packed, exists = self._pack(parents, older), exists & found
-        return packed[exists]
-
-    def pruned(self) -> SuffixTree:
-        """Only the nodes that have a distribution of their own, and their suffixes. Predictions stay the same."""
-        keeps, parents = [], np.empty(0, np.int64)
-        for level in reversed(self.levels):
-            keeps.insert(0, np.union1d(parents, self._unpack(level.transitions)[0]))
-            parents = self._unpack(level.nodes[keeps[0]])[0]
-        levels = [
-            Level(
-                self._renumbered(level.nodes[kept], kept_parents),
-                level.log_backoffs[kept],
-                self._renumbered(level.transitions, kept),
-                level.log_probabilities,
-            )
-            for level, kept, kept_parents in zip(self.levels, keeps, [np.zeros(1, np.int64), *keeps])
-            if kept.size
-        ]
-        return SuffixTree(self.root, tuple(levels))
-
-    def _walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth, the places whose preceding symbols are a node, and those nodes."""
-        places, nodes = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-        for depth, level in enumerate(self.levels, 1):
-            # Looking back from the first place wraps round to the last symbol, which is an END.
-            older = symbols[places - depth]
-            nodes, found = _find(level.nodes, self._pack(nodes, older))
-            yield places[found], nodes[found]
-            goes_on = found & (older != END)
-            places, nodes = places[goes_on], nodes[goes_on]
-
-    def _predict(self, depth: int, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        if depth == 0:
-            return self.root[symbols]
-        level = self.levels[depth - 1]
-        places, found = _find(level.transitions, self._pack(nodes, symbols))
-        others = nodes[~found]
-        scores = np.empty(len(nodes))
-        scores[found] = level.log_probabilities[places[found]]
-        at_parents = self._predict(depth - 1, self._unpack(level.nodes[others])[0], symbols[~found])
-        scores[~found] = level.log_backoffs[others] + at_parents
-        return scores
-
-    def _pack(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        return nodes * len(self.root) + symbols
-
-    def _unpack(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.divmod(packed, len(self.root))
-
-    def _renumbered(self, packed: np.ndarray, kept: np.ndarray) -> np.ndarray:
-        nodes, symbols = self._unpack(packed)
-        return self._pack(np.searchsorted(kept, nodes), symbols)
-
-
-def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted value is in a sorted array, and whether it is there at all."""
-    places = np.searchsorted(ordered, wanted)
-    return places, ordered.take(places, mode="clip") == wanted if ordered.size else np.zeros(len(wanted), bool)
+def phrase_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (contexts << 1 | contexts >> 63 & 1) ^ words
+
+
+def root_level(vocabulary: DataFrame, whole: int) -> DataFrame:
+    """Add-one probabilities, out of ``whole``, of each ``word`` with its ``count``. The empty context has the key 0."""
+    return vocabulary.selectExpr(
+        "word AS phrase", "0L AS context", "word", "count", "0L AS suffix", f"(count + 1) / {whole}L AS probability"
+    )
+
+
+def next_level(counts: DataFrame, shallower: DataFrame, min_count: int, min_gain: float) -> DataFrame:
+    """The level below ``shallower``, from the ``count`` of every ``word`` after each ``context``.
+
+    Counts are discounted, and smoothed toward the parent with the weight of the node's distinct followers. A node
+    passes if its count times its Kullback-Leibler divergence from the parent, in log10, is at least ``min_gain``.
+    """
+    pooled = counts.groupBy("context", F.expr(f"if(count >= {min_count}, word, NULL) AS word"))
+    pooled = materialize(pooled.agg(F.expr("sum(count) AS count"), F.expr("count(*) AS followers")))
+    nodes = pooled.groupBy("context").agg(
+        F.expr("sum(count) AS total"), F.expr("sum(followers) AS prior"), F.expr("count(word) AS repeated")
+    )
+    parents = shallower.selectExpr("phrase AS context", "suffix AS parent")
+    nodes = nodes.where("repeated > 0").join(parents, "context")
+
+    # A phrase's context and its suffix occur at least as often as it does, so the shallower level has both.
+    phrases = attach(pooled.where("word IS NOT NULL"), nodes, "context", "inner")
+    phrases = phrases.withColumn("suffix", _phrase_key("parent"))
+    phrases = attach(phrases, shallower.selectExpr("phrase AS suffix", "probability AS inherited"), "suffix", "inner")
+    own = f"(count - {_DISCOUNT}D + {1 + _DISCOUNT}D * prior * inherited) / (total + prior) AS own"
+    phrases = materialize(phrases.selectExpr("context", "word", "count", "suffix", "total", "inherited", own))
+
+    tested = phrases.groupBy("context").agg(
+        F.expr("max(total) AS total"),
+        F.expr("greatest(1 - sum(own), 1e-15) AS own_rest"),
+        F.expr("greatest(1 - sum(inherited), 1e-15) AS inherited_rest"),
+        F.expr("sum(own * log10(own / inherited)) AS own_divergence"),
+    )
+    tested = tested.withColumn("log_backoff", F.expr("log10(own_rest / inherited_rest)"))
+    passed = tested.where(F.expr("total * (own_divergence + own_rest * log_backoff)") >= min_gain)
+    level = attach(phrases, passed.select("context", "log_backoff"), "context").withColumns(
+        {"phrase": _phrase_key("context"), "probability": F.expr("if(log_backoff IS NULL, inherited, own)")}
+    )
+    level = materialize(level.drop("own"))
+    release(pooled, phrases)
+    return level
+
+
+def phrase_weights(levels: Sequence[DataFrame]) -> DataFrame:
+    """What each occurrence of a ``phrase`` adds to the figures of a text, and its ``count`` in training.
+
+    A single word is ``known``, and has a ``lift`` in log10 over an unseen one. A word's log10 probability at a node is
+    that at the parent, plus the node's backoff, plus a correction if the word has its own probability there. So the
+    ``gain`` of all phrases of a text sums to what predicting each word at its longest suffix gains over the root.
+    """
+    root, *deeper = levels
+    parts = [root.selectExpr("phrase", "count", "1L AS known", "log10(count + 1) AS lift", "0D AS gain")]
+    for level in deeper:
+        own = level.where("log_backoff IS NOT NULL")
+        parts.append(own.selectExpr("phrase", "count", "0L", "0D", "log10(probability / inherited) - log_backoff"))
+        parts.append(own.selectExpr("context", "total", "0L", "0D", "log_backoff").distinct())
+    stacked = reduce(lambda rows, part: rows.union(part), parts)
+    sums = (F.sum(name).alias(name) for name in ("known", "lift", "gain"))
+    return stacked.groupBy("phrase").agg(F.max("count").alias("count"), *sums)
+
+
+def _phrase_key(context: str) -> Column:
+    return F.expr(f"(shiftleft({context}, 1) | shiftrightunsigned({context}, 63)) ^ word")

@@ -1,20 +1,23 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from rackledger.llm.corpus import read_table
+from rackledger.llm.fingerprints import signed
 from rackledger.llm.lm_scoring import Growth, WordModel, learn_word_model, score_documents
 from rackledger.llm.queries import document_likelihoods
-from rackledger.llm.suffix_tree import END, SuffixTree
 from tests.comparing import assert_same_rows, records, tuples
 from tests.llm.corpus_builder import ODD_ROWS, documents, lower_ascii, prose, split_words
 
 # In this made-up language a word is random, except after these contexts.
 FORCED = {("a", "b"): "c", ("d", "b"): "e", ("e", "a", "f"): "a"}
+WORDS = ["", *"abcdef"]
+END = WORDS.index("")
 
 
 def tokens(text: str | None) -> list[str]:
@@ -38,28 +41,66 @@ def sentence(seed: int) -> str:
     return " ".join(words)
 
 
-def distributions(tree: SuffixTree) -> dict[tuple[int, ...], np.ndarray]:
-    """Each context, oldest symbol first, with the probabilities of all symbols after it."""
-    size, contexts = len(tree.root), [()]
-    found = {(): 10**tree.root}
-    for level in tree.levels:
-        contexts = [(node % size, *contexts[node // size]) for node in level.nodes]
-        for context, log_backoff in zip(contexts, level.log_backoffs):
-            found[context] = found[context[1:]] * 10**log_backoff
-        for transition, log_probability in zip(level.transitions, level.log_probabilities):
-            found[contexts[transition // size]][transition % size] = 10**log_probability
+def distributions(model: WordModel, words: list[str]) -> dict[tuple[int, ...], np.ndarray]:
+    """Each node, oldest symbol first, with the probabilities after it of all ``words`` and then of an unseen one."""
+    symbols = {signed(xxh64_intdigest(word.encode())): symbol for symbol, word in enumerate(words)}
+    found = {(): np.full(len(words) + 1, 1 / (model.train_tokens + model.distinct_tokens + 1))}
+    phrases = {0: ()}
+
+    def node(context: tuple[int, ...], log_backoff: float = 0) -> np.ndarray:
+        if context not in found:
+            found[context] = node(context[1:]) * 10**log_backoff
+        return found[context]
+
+    for row in (row for level in model.levels for row in records(level)):
+        context, symbol = phrases[row["context"]], symbols[row["word"]]
+        phrases[row["phrase"]] = (*context, symbol)
+        if (log_backoff := row.get("log_backoff", 0)) is not None:
+            node(context, log_backoff)[symbol] = row["probability"]
     return found
 
 
+def expected_scores(training: list[tuple], rows: list[tuple]) -> list[tuple]:
+    """Test every context of up to three words, and predict each token at its longest suffix."""
+
+    def transitions(text: str | None) -> list[tuple]:
+        words = ["", *tokens(text)]
+        return [(tuple(words[max(at - 3, 0) : at]), words[at]) for at in range(1, len(words))]
+
+    followers, nodes = defaultdict(Counter), {}
+    for context, word in (pair for _, text in training for pair in transitions(text)):
+        for cut in range(len(context) + 1):
+            followers[context[cut:]][word] += 1
+    whole = followers[()].total() + len(followers[()]) + 1
+
+    def predict(context: tuple, word: str) -> float:
+        if not context:
+            return (followers[()][word] + 1) / whole
+        own, backoff = nodes.get(context, ({}, 1))
+        return own.get(word) or backoff * predict(context[1:], word)
+
+    for context in sorted(followers, key=len)[1:]:
+        after = followers[context]
+        total, prior = after.total(), len(after)
+        inherited = {word: predict(context[1:], word) for word in after if after[word] >= 3}
+        own = {word: (after[word] - 0.75 + 1.75 * prior * inherited[word]) / (total + prior) for word in inherited}
+        rest = 1 - sum(own.values())
+        backoff = rest / (1 - sum(inherited.values()))
+        divergence = sum(own[word] * math.log10(own[word] / inherited[word]) for word in own)
+        if total * (divergence + rest * math.log10(backoff)) >= 1:
+            nodes[context] = own, backoff
+    return [(doc_id, math.fsum(math.log10(predict(*pair)) for pair in transitions(text))) for doc_id, text in rows]
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> WordModel:
     rows = [(seed, sentence(seed)) for seed in range(1500)]
-    return learn_word_model(documents(spark, rows), Growth(max_depth=4, min_divergence=5e-4))
+    total = sum(len(tokens(text)) for _, text in rows)
+    return learn_word_model(documents(spark, rows), Growth(max_depth=4, min_gain=5e-4 * total))
 
 
 def test_just_the_contexts_that_matter_are_retained(model):
-    words = model.alphabet.words.to_pylist()
-    states = distributions(model.tree)
+    words, states = WORDS, distributions(model, WORDS)
     spelled = {tuple(words[symbol] for symbol in context): after for context, after in states.items()}
     suffixes = {context[cut:] for context in FORCED for cut in range(4)}
     # What follows "b" is a blend, from which all its extensions diverge.
@@ -69,7 +110,7 @@ def test_just_the_contexts_that_matter_are_retained(model):
 
 
 def test_each_token_is_scored_at_its_longest_suffix(spark, model):
-    words, states = model.alphabet.words.to_pylist(), distributions(model.tree)
+    words, states = WORDS, distributions(model, WORDS)
     rows = [*enumerate(["e a", "f a", "b c", "", "A B unseen e a f a", *map(sentence, range(2000, 2020))])]
     expected = []
     for doc_id, text in rows:
@@ -90,7 +131,18 @@ def test_the_baseline_is_exact_whichever_words_are_frequent(spark, min_share):
     scored = tuples(score_documents(documents(spark, rows), learned))
     assert_same_rows([row[:-1] for row in scored], expected_baseline(training, rows))
     assert all(-math.inf < row[-1] < 0 for row in scored)
-    assert all(after.sum() == pytest.approx(1) for after in distributions(learned.tree).values())
+    assert_same_rows([(row[0], row[-1]) for row in scored], expected_scores(training, rows))
+    words = sorted({token for _, text in training for token in tokens(text)})
+    assert all(after.sum() == pytest.approx(1) for after in distributions(learned, words).values())
+
+
+def test_a_rare_context_is_learned_however_much_other_text_there_is(spark):
+    training = [(1, "rare context decides")] * 3 + [(2, "filler " * 1000)] * 300
+    rows = [(1, "rare context decides"), (2, "decides context rare")]
+    scored = score_documents(documents(spark, rows), learn_word_model(documents(spark, training)))
+    scores = dict(tuples(scored.select("doc_id", "score")))
+    assert scores[1] > scores[2] + 10
+    assert_same_rows(list(scores.items()), expected_scores(training, rows))
 
 
 def test_empty_tables(spark, model):
