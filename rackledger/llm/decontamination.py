@@ -1,13 +1,14 @@
-"""Finding benchmark items inside documents, by SimHash over windows of each item's size.
+"""Finding benchmark items inside documents, by comparing them with windows of each item's size.
 
-A document is contaminated by an item if some window with as many shingles as the item has
+A document is contaminated by an item if some window with as many shingles as the item has an exact weighted Jaccard
+similarity of at least ``min_similarity`` with it. Such a window must hold one of the item's rarest shingles, so an
+index of those finds them all (Chaudhuri et al., "A primitive operator for similarity joins in data cleaning", 2006).
 
-1. a fingerprint within ``radius`` bits of the item's. Fingerprints are looked up block by block in a multi-index, which
-   finds every such item (Norouzi et al., "Fast search in Hamming space with multi-index hashing", 2012); and
-2. an exact weighted Jaccard similarity of at least ``min_similarity`` with it.
+A caller may also ask for a SimHash fingerprint within ``radius`` bits of the item's. Fingerprints are then looked up
+block by block in a multi-index (Norouzi et al., "Fast search in Hamming space with multi-index hashing", 2012).
 
-There is a window for every word and every item size, far too many to fingerprint. A screen skips those that have too
-few benchmark shingles to pass the second test. It knows no items and never changes the result.
+There is a window for every word and every item size, far too many to look up. A screen skips those that have too few
+benchmark shingles to be similar enough. It knows no items and never changes the result.
 
 Texts are compared by their runs of letters and digits, ignoring case. Shingles are compared by 64-bit hashes.
 """
@@ -34,14 +35,14 @@ _WEIGHT_UNITS = 1000
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak. Windows at a similarity of 0.8 are about 10 bits away, and 95% of them within 14."""
+    """What counts as a leak. Similarity doesn't bound the distance of fingerprints, so a ``radius`` loses leaks."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
+    radius: int | None = None
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 0 <= self.radius <= BITS:
+        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 0 <= (self.radius or 0) <= BITS:
             raise ValueError(f"{self} is out of range")
 
 
@@ -87,7 +88,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, screen: bo
     windows = sized.withColumn("first_word", F.explode("starts")).selectExpr(
         "document", "size", "first_word", "slice(shingles, first_word + 1, size) AS window"
     )
-    candidates = _within_radius(windows.withColumn("fingerprint", _simhash(F.col("window"))), items, matching.radius)
+    windows = windows.withColumn("fingerprint", _simhash(F.col("window")))
+    if matching.radius is None:
+        candidates = _sharing_rare_shingle(windows, items, matching.min_similarity)
+    else:
+        candidates = _within_radius(windows, items, matching.radius)
 
     compared = attach(candidates, items.drop("size", "fingerprint"), "item", "inner")
     scored = fenced(compared.select("document", "item", "distance", "first_word", _similarity().alias("similarity")))
@@ -200,6 +205,25 @@ def _screened(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFra
     return suspects.join(places, "document").withColumn("needed", needed).withColumn("starts", starts)
 
 
+def _sharing_rare_shingle(windows: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
+    """Pair each window, once, with every ``item`` of its size that it may be similar enough to.
+
+    A window's similarity is at most the share of the item's weight that it holds. The index has each item's shingles
+    from the rarest on, until all the others together fall short of ``min_similarity``.
+    """
+    terms = items.selectExpr("item", "size", "fingerprint AS wanted", "inline(terms)")
+    from_here = "PARTITION BY item ORDER BY weight, shingle ROWS UNBOUNDED PRECEDING"
+    share = F.expr(f"sum(count * weight) OVER ({from_here}) / sum(count * weight) OVER (PARTITION BY item)")
+    index = terms.withColumn("share", share).where(F.col("share") >= min_similarity)
+
+    windows, place = materialize(windows), ["document", "size", "first_word"]
+    # The planner takes the shingles for as few as their windows or items, and might broadcast them.
+    probes = windows.select(*place, F.explode(F.array_distinct("window")).alias("shingle"))
+    found = attach(prefilter(probes, index, "shingle").hint("merge"), index, ["size", "shingle"], "inner")
+    paired = attach(windows, found.select(*place, "item", "wanted").distinct(), place, "inner")
+    return paired.selectExpr("document", "first_word", "window", "item", "bit_count(fingerprint ^ wanted) AS distance")
+
+
 def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """Pair each window, once, with every ``item`` of its size whose fingerprint is within ``radius`` bits.
 

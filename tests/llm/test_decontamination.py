@@ -53,7 +53,7 @@ def expected_leaks(rows: list[tuple], items: list[tuple], matching: Matching) ->
                 for start, window in enumerate(windows)
                 if (similarity := compare(window, item)) >= matching.min_similarity
             ]
-            if close := [found for found in similar if found[1] <= matching.radius]:
+            if close := [found for found in similar if matching.radius is None or found[1] <= matching.radius]:
                 leaks.append((doc_id, item_id, *max(close, key=lambda found: (found[0], -found[2]))))
     return leaks
 
@@ -83,7 +83,12 @@ def rows(items) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("matching", "screen", "broadcast_entries"),
-    [(Matching(), True, 10**6), (Matching(), False, 10**6), (Matching(2, 0.6, radius=7), True, 0)],
+    [
+        (Matching(), True, 10**6),
+        (Matching(), False, 10**6),
+        (Matching(2, 0.6), True, 0),
+        (Matching(2, 0.6, radius=7), True, 0),
+    ],
 )
 def test_leaks_are_those_of_comparing_all_windows(spark, rows, items, matching, screen, broadcast_entries, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_ENTRIES", broadcast_entries)
@@ -94,6 +99,19 @@ def test_leaks_are_those_of_comparing_all_windows(spark, rows, items, matching,
     assert len(found) == len(rows) and all(row["contaminated"] == bool(row["leaks"]) for row in found)
 
 
+def test_a_similar_passage_is_a_leak_however_far_its_fingerprint_is(spark):
+    # A made-up item, and copies of it in which one inner word is changed on purpose.
+    words = prose(50, 50).split()
+    items = [(1, " ".join(words))]
+    rows = [(n, " ".join([*words[: 5 + n % 40], f"changed{n}", *words[6 + n % 40 :]])) for n in range(4000)]
+    expected = expected_leaks(rows, items, Matching(radius=64))
+    assert len(expected) == len(rows) and max(distance for _, _, _, distance, _ in expected) > 14
+
+    docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
+    assert_same_rows(find_leaks(docs, benchmark).selectExpr("doc_id", "inline(leaks)"), expected)
+    assert drop_contaminated(docs, benchmark).isEmpty()
+
+
 def test_only_contaminated_rows_are_dropped_however_long_they_are(spark, items):
     leaking = [(7, items[2][1]), (None, items[3][1]), (9, f"{prose(70_000, 3)} {items[1][1]}")]
     clean = [row for row in ODD_ROWS if row[1] != "One"]
