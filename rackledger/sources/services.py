@@ -57,13 +57,17 @@ class Service:
     requests_per_commit: int = 20_000
     pages_per_wave: int = 4
 
+    def replies(self, table: str, keys: DataFrame) -> DataFrame:
+        """Each row of ``keys`` with its reply. The requests are made whenever the result is computed."""
+        return _replies(self, table, keys)
+
 
 def fetch_by_key(service: Service, table: str, keys: DataFrame) -> DataFrame:
     """Make one request per distinct row of ``keys`` in a single job, and return the keys with their replies.
 
     A request that raises gives a row with ``error_text`` and doesn't hold up the others.
     """
-    return materialize(_replies(service, table, keys.distinct()))
+    return materialize(service.replies(table, keys.distinct()))
 
 
 def land_replies(service: Service, landing: Landing, table: str, keys: DataFrame) -> None:
@@ -76,7 +80,7 @@ def land_replies(service: Service, landing: Landing, table: str, keys: DataFrame
             ranges = pending.repartitionByRange(chunks, *keys.columns)
             numbered = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
         for chunk in range(chunks):
-            landing.append(table, _replies(service, table, numbered.where(F.col("_chunk") == chunk).drop("_chunk")))
+            landing.append(table, service.replies(table, numbered.where(F.col("_chunk") == chunk).drop("_chunk")))
 
 
 def land_missing(service: Service, landing: Landing, table: str, keys: DataFrame) -> DataFrame:
