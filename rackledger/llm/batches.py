@@ -1,6 +1,6 @@
 """Keeping the working memory of Python tasks independent of the size of the batches that Spark hands them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,13 @@ SLICE_BYTES = 2 * 1024 * 1024
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in slices with about :data:`SLICE_BYTES` in their column ``text``. No row is cut."""
+    return slices(batches, lambda batch: pc.binary_length(batch["text"]))
+
+
+def slices(batches: Iterable[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices whose ``sizes`` add up to about :data:`SLICE_BYTES`."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(sizes(batch).fill_null(0).to_numpy(), dtype=np.int64)
         starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)

@@ -7,17 +7,24 @@ from rackledger.llm.chat_formatting import format_conversations
 from rackledger.llm.corpus import has_table, read_table
 from rackledger.llm.decontamination import find_leaks
 from rackledger.llm.forest import Forest
+from rackledger.llm.hard_negatives import mine_hard_negatives
 from rackledger.llm.html_extraction import extract_main_text
 from rackledger.llm.language_id import identify_languages, learn_languages
 from rackledger.llm.lm_scoring import learn_word_model, score_documents
 from rackledger.llm.mixing import Recipe, plan_mix
 from rackledger.llm.quality import judge_quality, learn_quality_rules
 from rackledger.llm.secret_scans import learn_secret_filter, scan_secrets
+from rackledger.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from rackledger.llm.simhash import near_duplicate_groups
+from rackledger.llm.spelling_variants import group_spellings, letter_runs
 from rackledger.llm.starter_findings import starter_findings
 from rackledger.llm.token_counts import Vocabulary, count_tokens
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_repeats=2)
+PIECE_MODEL = "piece_bpe_32k.model"
+
+# The rows whose id is a multiple of this are the anchors.
+ANCHOR_STEP = 50
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
@@ -80,6 +87,30 @@ def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
     return format_conversations(read_table(spark, source, "conversations"))
 
 
+def piece_ids(spark: SparkSession, source: str, model: str = PIECE_MODEL) -> DataFrame:
+    """Encode each document to the ids of a SentencePiece model."""
+    return encode_pieces(read_table(spark, source, "documents"), PieceModel.load(model))
+
+
+def piece_round_trip(spark: SparkSession, source: str, model: str = PIECE_MODEL) -> DataFrame:
+    """Encode and decode each document with a SentencePiece model, and give digests of its ids and of the text."""
+    pieces = PieceModel.load(model)
+    encoded = encode_pieces(read_table(spark, source, "documents"), pieces).selectExpr(
+        "*", "bigint(size(ids)) AS n_tokens", "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256"
+    )
+    return decode_pieces(encoded, pieces).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def hard_negatives(spark: SparkSession, source: str, anchor_step: int = ANCHOR_STEP) -> DataFrame:
+    """Mine triplets of anchor, positive and hard negative from the labelled ``embeddings``."""
+    return mine_hard_negatives(read_table(spark, source, "embeddings"), F.col("vec_id") % anchor_step == 0)
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Give each longer word of the documents the far more frequent spelling that is one edit away, if there is one."""
+    return group_spellings(letter_runs(read_table(spark, source, "documents")))
+
+
 def secret_filter(spark: SparkSession, folder: str) -> Forest:
     """The forest for a corpus folder: fitted on its table ``reviewed_findings``, or else on the starter findings."""
     if has_table(spark, folder, "reviewed_findings"):
