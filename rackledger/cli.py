@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +96,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
             command.add_argument(flag, action="store_true")
         case tuple():
             command.add_argument(flag, nargs="+", default=default)
+        case Mapping():
+            command.add_argument(flag, type=json.loads, default=default, help="a JSON object")
         case date():
             command.add_argument(flag, type=type(default).fromisoformat, default=default, help="%(default)s")
         case int() | float():

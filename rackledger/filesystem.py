@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
 import uuid
 from bisect import bisect_left
 from contextlib import suppress
 from functools import cached_property
-from typing import Any
+from typing import Any, BinaryIO
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from rackledger.errors import LoadError
+
+_BYTES_PER_READ = 1024 * 1024
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -121,3 +127,40 @@ class CommitLog:
 
     def _entry(self, number: int) -> Location:
         return self.folder / f"{number:010d}.json"
+
+
+def open_in_task(uri: str) -> BinaryIO:
+    """A file for reading at any position, where no session is at hand. Arrow knows HDFS and the object stores.
+
+    A failure of the storage raises a :class:`LoadError`, so that no reader takes it for damage to the file's content.
+    """
+    return io.BufferedReader(_StoredBytes(uri), _BYTES_PER_READ)
+
+
+class _StoredBytes(io.RawIOBase):
+    def __init__(self, uri: str):
+        system, path = FileSystem.from_uri(uri)
+        self._uri, self._file, self._position = uri, system.open_input_file(path), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._file.size())[whence]
+        if position < 0:
+            raise OSError(f"position {position} lies before the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._file.size() - self._position)
+        try:
+            content = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise LoadError(f"the storage failed to deliver {self._uri}") from error
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)

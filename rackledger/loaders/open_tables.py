@@ -96,7 +96,7 @@ def typed_file_tables(
         return store("reports", delimited_records(replies.select("reply_id", "body"), "body"), ["reply_id"])
 
     def workbooks(kind: str, all_sheets: bool) -> DataFrame:
-        books = materialize(unpack_workbooks(landing.payloads(f"{kind}_books"), all_sheets))
+        books = unpack_workbooks(landing.payloads(f"{kind}_books"), all_sheets)
         warehouse.report(f"{FILE_TABLE_PREFIX}{kind}_unreadable_files", unreadable_workbooks(books))
         return store(kind, workbook_records(books), ["file_id", "tab"], as_formatted)
 

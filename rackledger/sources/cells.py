@@ -94,6 +94,16 @@ def as_written(place: Column) -> tuple[Column, Column]:
     return F.get("cells", place), F.lit(False)
 
 
+def cells_by_name(text_at: CellText = as_written) -> Column:
+    """A map of the record's cells that have a name and aren't missing, in name order. Of equal names the first holds."""
+
+    def entry(name: Column, place: Column) -> Column:
+        counts = (name != "") & (F.array_position("header", name) == place + 1) & F.get("cells", place).isNotNull()
+        return F.when(counts, F.struct(name, text_at(place)[0]))
+
+    return F.map_from_entries(F.sort_array(F.array_compact(F.transform("header", entry))))
+
+
 def open_cells(text_at: CellText = as_written, known: Iterable[str] = ()) -> Column:
     """The record's cells as an open schema takes them, without the ``known`` names. Of equal names the first holds.
 

@@ -89,6 +89,12 @@ def split_cells(line: Column, separator: str) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, re.escape(separator)))
 
 
+def ends_within_quotes(line: Column, separator: str) -> Column:
+    """Whether the last cell of a line opens a quote that it doesn't close, so that its record goes on in the next."""
+    closed_cell = rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{re.escape(separator)}]*+{re.escape(separator)}'
+    return line.contains('"') & line.rlike(rf'\A(?:{closed_cell})*+"(?:[^"]++|"")*+\z')
+
+
 def _cell_pattern(separator: str) -> str:
     # A quote opens a cell only at its start. What follows the closing quote is plain text.
     quoted = r'(?:"((?:[^"]++|"")*+)"?+)?+'

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.errors import SchemaError
-from rackledger.scratch import materialize
 from rackledger.sources.cells import Cell, number_cell, read_cells
 from rackledger.sources.workbooks import unpack_workbooks, unreadable_workbooks, workbook_records
 
@@ -53,7 +52,7 @@ def master_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     A lookup in half a master would go wrong unnoticed, so a damaged file or an absent column is an error.
     """
-    books = materialize(unpack_workbooks(workbook_files(spark, path), all_sheets=False))
+    books = unpack_workbooks(workbook_files(spark, path), all_sheets=False)
     if damaged := unreadable_workbooks(books).first():
         raise SchemaError(f"{damaged.file_name} is no workbook: {damaged.problem}")
     required = {source.header_name for source in MASTER_CELLS[name].values()}

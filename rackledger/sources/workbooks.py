@@ -1,37 +1,36 @@
-"""``.xlsx`` workbooks held in a binary column.
+"""``.xlsx`` workbooks, held in a binary column or lying in a folder.
 
-Spark has no reader for them, so each task unpacks its workbooks and lists the cells as text. Headers,
-types and missing values are then handled by the same column expressions as for delimited text.
+Spark has no reader for them, so tasks stream through their sheets and list the cells as text. Headers, types and
+missing values are then handled by the same column expressions as for delimited text.
+
+No task holds more than a batch of rows. It holds a workbook's shared strings only if they are few. Otherwise they come
+out as rows too, and a join puts them in their cells.
 """
 
 import io
-import posixpath
-import re
-import zipfile
-import zlib
-from collections.abc import Iterator
-from decimal import Decimal
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from itertools import islice
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rackledger.filesystem import open_in_task
 from rackledger.functions.dates import SECONDS_PER_DAY, parse_date, spreadsheet_date
 from rackledger.functions.numbers import to_double
+from rackledger.operators.joins import TASKS_PER_CORE, attach
+from rackledger.scratch import materialize, materialize_with
 from rackledger.sources.cells import blank_missing, cell, cell_position
+from rackledger.sources.xlsx import BOOLEAN, DAMAGE, NUMBER, SHARED, TEXT, TIME, Row, Workbook
 
-# The kinds of cells. A time is a number of days that is formatted as a date or time.
-TEXT, NUMBER, TIME, BOOLEAN = "t", "n", "d", "b"
-
-# The ids of the built-in formats that show a date, and the parts of a format's code that are no placeholders.
-_DATE_FORMATS = ("14", "15", "16", "17", "22")
-_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
+# The size of the longest list of shared strings that a task looks up by itself, as XML.
+STRING_BYTES_PER_TASK = 32 * 1024 * 1024
 
-_SHEET_COLUMNS = 16_384
 _ROWS_PER_BATCH = 10_000
+_ROW = ["file_id", "tab", "number"]
 _ROW_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
@@ -41,43 +40,60 @@ _ROW_SCHEMA = pa.schema(
         "header": pa.list_(pa.string()),
         "cells": pa.list_(pa.string()),
         "kinds": pa.string(),
+        "number": pa.int64(),
+        "string": pa.string(),
     }
 )
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
 
-_Row = tuple[list[str | None], str]
+# Among the parts of a workbook that tasks read, this tab stands for its shared strings.
+_STRINGS_TAB = -1
 
 
-def unpack_workbooks(books: DataFrame, all_sheets: bool) -> DataFrame:
-    """Unpack the first sheet in tab order, or all sheets, of every workbook.
+def unpack_workbooks(books: DataFrame, all_sheets: bool, string_bytes: int = STRING_BYTES_PER_TASK) -> DataFrame:
+    """Unpack the first sheet in tab order, or all sheets, of every workbook in ``file_bytes``, once and for all.
 
-    There is a row for each file, with the ``problem`` that makes it unreadable or null, one for each
-    sheet's ``tab`` and ``header``, and one for each record, which adds ``cells`` and their ``kinds``, a letter each.
+    There is a row for each file, with the ``problem`` that makes it unreadable or null. A readable file also has one for
+    each sheet's ``tab`` and ``header``, and one for each record, which adds ``cells`` and their ``kinds``, a letter each.
     """
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
-        rows = (row for book in files for row in _book_rows(book, all_sheets))
-        while some_rows := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some_rows, _ROW_SCHEMA)
+    def read_all(book: Workbook, _: Mapping) -> Iterator[dict]:
+        for tab in _parts(book, all_sheets, string_bytes):
+            yield from _part_rows(book, tab, string_bytes)
+        yield {}
 
     files = books.select("file_id", "file_name", "file_bytes")
-    return files.mapInArrow(unpack, from_arrow_schema(_ROW_SCHEMA))
+    return _settled(_read_each(files, lambda file: io.BytesIO(file["file_bytes"] or b""), read_all))
 
 
-def workbook_records(unpacked: DataFrame) -> DataFrame:
-    """The records of unpacked workbooks: ``file_id``, ``tab`` from 0, ``header``, ``cells`` and ``kinds``."""
+def scan_workbooks(
+    spark: SparkSession, path: str, all_sheets: bool, string_bytes: int = STRING_BYTES_PER_TASK
+) -> DataFrame:
+    """:func:`unpack_workbooks` for the files under ``path``, whose ``file_name`` is their whole path.
+
+    A file may have any size, as it never becomes a cell. Its sheets are read side by side, each from its own bytes.
+    """
+
+    def open_file(file: Mapping) -> BinaryIO:
+        return open_in_task(file["file_name"])
+
+    def list_parts(book: Workbook, _: Mapping) -> list[dict]:
+        return [{}, *({"tab": tab} for tab in _parts(book, all_sheets, string_bytes))]
+
+    def read_part(book: Workbook, part: Mapping) -> Iterator[dict]:
+        return _part_rows(book, part["tab"], string_bytes)
+
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = listing.selectExpr("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS file_name")
+    listed, count = materialize_with(_read_each(files, open_file, list_parts), F.count("tab"))
+    tasks = min(max(count, 1), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    parts = listed.where("tab IS NOT NULL").select(*files.columns, "tab").repartition(tasks)
+    return _settled(listed.where("tab IS NULL").unionByName(_read_each(parts, open_file, read_part)))
+
+
+def workbook_records(unpacked: DataFrame, file: str = "file_id") -> DataFrame:
+    """The records of unpacked workbooks: their ``file``, ``tab`` from 0, ``header``, ``cells`` and ``kinds``."""
     records = unpacked.where("cells IS NOT NULL")
-    return records.select("file_id", "tab", "header", blank_missing(F.col("cells")).alias("cells"), "kinds")
+    return records.select(file, "tab", "header", blank_missing(F.col("cells")).alias("cells"), "kinds")
 
 
 def unreadable_workbooks(unpacked: DataFrame) -> DataFrame:
@@ -118,96 +134,80 @@ def _has_kind(name: str, *kinds: str) -> Column:
     return F.get(F.split("kinds", ""), cell_position(name)).isin(*kinds)
 
 
-def _book_rows(book: dict, all_sheets: bool) -> Iterator[dict]:
-    content = book.pop("file_bytes") or b""
-    try:
-        sheets = _read_sheets(content, all_sheets)
-    except _DAMAGE as error:
-        yield {**book, "problem": f"{type(error).__name__}: {error}"}
+def _read_each(files: DataFrame, open_file: Callable[[Mapping], BinaryIO], read: Callable) -> DataFrame:
+    """The rows that ``read`` finds in the workbook of each row of ``files``. Damage ends them with a ``problem``."""
+
+    def rows_of(file: Mapping) -> Iterator[dict]:
+        identity = {"file_id": file["file_id"], "file_name": file["file_name"]}
+        with open_file(file) as content:
+            try:
+                yield from (identity | row for row in read(Workbook(content), file))
+            except DAMAGE as error:
+                yield identity | {"problem": f"{type(error).__name__}: {error}"}
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
+        rows = (row for file in each for row in rows_of(file))
+        while some_rows := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some_rows, _ROW_SCHEMA)
+
+    return files.mapInArrow(unpack, from_arrow_schema(_ROW_SCHEMA))
+
+
+def _parts(book: Workbook, all_sheets: bool, string_bytes: int) -> range:
+    end = len(book.sheets if all_sheets else book.sheets[:1])
+    return range(_STRINGS_TAB if book.string_bytes > string_bytes else 0, end)
+
+
+def _part_rows(book: Workbook, tab: int, string_bytes: int) -> Iterator[dict]:
+    if tab == _STRINGS_TAB:
+        yield from ({"number": number, "string": text} for number, text in book.strings())
         return
-    yield book
-    for tab, rows in enumerate(sheets):
-        if rows:
-            (header, _), *records = rows
-            sheet = {**book, "tab": tab, "header": header}
-            yield sheet
-            yield from ({**sheet, "cells": cells, "kinds": kinds} for cells, kinds in records)
-
-
-def _read_sheets(content: bytes, all_sheets: bool) -> list[list[_Row]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        parts, shared, dated = {}, [], set()
-        for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
-            part = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
-            parts[link.attrib["Id"]] = part
-            if link.attrib["Type"].endswith("/sharedStrings"):
-                shared = [_rich_text(item) for item in _elements(archive, part, "si")]
-            elif link.attrib["Type"].endswith("/styles") and part in archive.namelist():
-                dated = _date_styles(archive, part)
-        tabs = [
-            archive.getinfo(parts[link_id])
-            for tab in _elements(archive, "xl/workbook.xml", "sheet")
-            for attribute, link_id in tab.attrib.items()
-            if attribute.endswith("}id")
-        ]
-        return [
-            [row for element in _elements(archive, tab, "row") if (row := _read_row(element, shared, dated))]
-            for tab in (tabs if all_sheets else tabs[:1])
-        ]
-
-
-def _date_styles(archive: zipfile.ZipFile, part: str) -> set[str]:
-    """The numbers of the cell styles that show a date."""
-    codes = {form.get("numFmtId"): form.get("formatCode", "") for form in _elements(archive, part, "numFmt")}
-    custom = (number for number, code in codes.items() if re.search("[dDyY]", _FORMAT_LITERALS.sub("", code)))
-    formats = {*_DATE_FORMATS, *custom}
-    styles = [style.get("numFmtId") for listed in _elements(archive, part, "cellXfs") for style in listed]
-    return {str(number) for number, style in enumerate(styles) if style in formats}
-
-
-def _elements(archive: zipfile.ZipFile, part: str | zipfile.ZipInfo, tag: str) -> Iterator[Element]:
-    with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith("}" + tag):
-                yield element
-                element.clear()
-
-
-def _read_row(row: Element, shared: list[str], dated: set[str]) -> _Row | None:
-    namespace, cells, kinds = row.tag.removesuffix("row"), [], ""
-    for element in row.findall(namespace + "c"):
-        skipped = _column_number(element.get("r", "")) - 1 - len(cells)
-        text, kind = _read_cell(element, namespace, shared)
-        cells += [None] * skipped + [text]
-        kinds += TEXT * skipped + (TIME if kind == NUMBER and element.get("s") in dated else kind)
-    return (cells, kinds) if any(text is not None for text in cells) else None
-
-
-def _read_cell(element: Element, namespace: str, shared: list[str]) -> tuple[str | None, str]:
-    stored_as, value = element.get("t", "n"), element.findtext(namespace + "v")
-    if stored_as == "inlineStr":
-        return "".join(map(_rich_text, element.findall(namespace + "is"))), TEXT
-    if not value:
-        return None, TEXT
-    if stored_as == "n":
-        return format(Decimal(repr(float(value) + 0.0)).normalize(), "f"), NUMBER
-    if stored_as == "b":
-        return ("true" if value.strip() in ("1", "true") else "false"), BOOLEAN
-    return (shared[int(value)] if stored_as == "s" else value), TEXT
-
-
-def _rich_text(item: Element) -> str:
-    """The plain text or the formatted runs of a string, without its phonetic hints."""
-    if item.tag.endswith("}t"):
-        return item.text or ""
-    return "".join(_rich_text(child) for child in item if child.tag.endswith(("}t", "}r")))
-
-
-def _column_number(address: str) -> int:
-    """1 for A7, 28 for AB7, and 0 without an address."""
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = 26 * number + ord(letter) - ord("A") + 1
-    if number > _SHEET_COLUMNS:
-        raise ValueError(f"{address} is no cell address")
-    return number
+    rows = book.rows(tab)
+    if not (first := next(rows, None)):
+        return
+    if book.string_bytes > string_bytes:
+        strings = book.some_strings({int(text) for text, kind in zip(*first) if kind == SHARED})
+    else:
+        strings = dict(book.strings())
+        rows = map(partial(_with_strings, strings), rows)
+    sheet = {"tab": tab, "header": _with_strings(strings, first)[0]}
+    yield sheet
+    yield from ({**sheet, "number": number, "cells": cells, "kinds": kinds} for number, (cells, kinds) in enumerate(rows))
+
+
+def _with_strings(strings: Mapping[int, str], row: Row) -> Row:
+    return [strings[int(text)] if kind == SHARED else text for text, kind in zip(*row)], row[1].replace(SHARED, TEXT)
+
+
+def _settled(unpacked: DataFrame) -> DataFrame:
+    """Fill in the shared cells that tasks left open, and leave of a damaged file nothing but one of its problems."""
+    is_open = F.col("kinds").contains(SHARED).eqNullSafe(True)
+    rows, needs_join, damaged = materialize_with(
+        unpacked, F.bool_or(is_open | F.col("string").isNotNull()), F.count("problem")
+    )
+    if needs_join:
+        filled = _join_strings(rows.where(is_open), rows.where("string IS NOT NULL"))
+        rows = rows.where(~is_open & F.col("string").isNull()).unionByName(materialize(filled))
+    if needs_join or damaged:
+        problems = rows.where("problem IS NOT NULL").groupBy("file_id", "file_name").agg(F.min("problem").alias("problem"))
+        whole = attach(rows, problems.select("file_id"), "file_id", "left_anti")
+        rows = whole.unionByName(problems, allowMissingColumns=True)
+    return rows.drop("number", "string")
+
+
+def _join_strings(rows: DataFrame, strings: DataFrame) -> DataFrame:
+    cells = rows.select(*_ROW, "kinds", F.posexplode("cells").alias("place", "reference"))
+    references = cells.where(F.substr("kinds", F.col("place") + 1, F.lit(1)) == SHARED)
+    known = strings.selectExpr("file_id", "string(number) AS reference", "string")
+    texts = (
+        attach(references, known, ["file_id", "reference"])
+        .groupBy(*_ROW)
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "string"))).alias("texts"))
+    )
+    filled = {
+        "cells": F.transform("cells", lambda text, place: F.coalesce(F.col("texts")[place], text)),
+        "kinds": F.translate("kinds", SHARED, TEXT),
+        "problem": F.when(F.exists(F.map_values("texts"), F.isnull), "a cell refers to a string that is absent"),
+    }
+    return rows.join(texts, _ROW).withColumns(filled).drop("texts")
