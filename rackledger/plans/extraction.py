@@ -1,7 +1,5 @@
 """Filling a landing folder: from the live services, and from dropped files."""
 
-from pkgutil import resolve_name
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +31,7 @@ def live_service_extract(
     ``request`` is the function that calls the services, or its name as ``module:function``. Run the job again with the
     same ``target`` to go on after a stop.
     """
-    if request is None:
-        raise LoadError("name the function that makes a request")
-    known = Landing(spark, source)
-    service = Service(resolve_name(request) if isinstance(request, str) else request, max_in_flight)
+    known, service = Landing(spark, source), Service.of(request, max_in_flight)
     landing = Landing(spark, target or scratch_folder(spark, "landing"))
     listings = [known.table(paging.table) for paging in PAGINGS]
     return extract_services(service, landing, *listings, known.table("backup_servers"))

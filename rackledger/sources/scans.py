@@ -9,14 +9,17 @@ Pages stay spread over the cluster throughout. Only page numbers are aggregated
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions.payloads import parse_json_object
 from rackledger.functions.text import non_empty
+from rackledger.operators.columns import quoted
 from rackledger.operators.joins import attach
 from rackledger.operators.rows import fenced, with_decoded
 from rackledger.scratch import materialize
@@ -29,17 +32,16 @@ _IS_READ = "page_no >= 0 AND page_no < pages_read"
 class Paging:
     """How the listings of one service are paged.
 
-    ``keys`` identify a scan and end with the listing's name. ``records`` finds a page's list from its
-    parsed body and that name, and ``is_last`` tells from the body whether the page ends the scan. The
-    listings in ``unpaged`` have page 0 only.
+    ``keys`` identify a scan and end with the listing's name. A page's list is its field ``records_field``. A scan ends
+    with the first page that has no text at the path ``next_page``, or without such a path, no records. The listings in
+    ``unpaged`` have page 0 only, and each names its own field for the list.
     """
 
     table: str
     keys: tuple[str, ...]
-    body_schema: str
-    records: Callable[[Column, Column], Column]
-    is_last: Callable[[Column], Column]
-    unpaged: tuple[str, ...] = ()
+    records_field: str
+    next_page: tuple[str, ...] = ()
+    unpaged: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def listing(self) -> str:
@@ -47,38 +49,30 @@ class Paging:
 
     def good_body(self) -> Column:
         """The parsed body of a reply with status 200 and a well-formed JSON object, otherwise null."""
-        return F.when(F.col("http_status") == 200, parse_json_object(F.col("body"), self.body_schema))
+        fields = [f"{quoted(name)} array<string>" for name in sorted({self.records_field, *self.unpaged.values()})]
+        if self.next_page:
+            fields.append(" struct<".join(map(quoted, self.next_page)) + " string" + ">" * (len(self.next_page) - 1))
+        return F.when(F.col("http_status") == 200, parse_json_object(F.col("body"), ", ".join(fields)))
 
+    def records(self, list_in: Callable[[str], Column]) -> Column:
+        """A page's list, given how to read the list in a field of its body."""
+        records = list_in(self.records_field)
+        for listing, name in self.unpaged.items():
+            records = F.when(F.col(self.listing) == listing, list_in(name)).otherwise(records)
+        return records
 
-def _is_empty(records: Column) -> Column:
-    return F.zeroifnull(F.array_size(records)) == 0
+    def is_last(self, body: Column) -> Column:
+        """Whether the page with this :meth:`good_body` ends its scan."""
+        if self.next_page:
+            ends = non_empty(reduce(getitem, self.next_page, body)).isNull()
+        else:
+            ends = F.zeroifnull(F.array_size(body[self.records_field])) == 0
+        return F.col(self.listing).isin(*self.unpaged) | ends
 
 
-RESOURCE_PAGING = Paging(
-    table="resource_pages",
-    keys=("site_id", "run_date", "resource_kind"),
-    body_schema="resourceList array<string>",
-    records=lambda body, kind: body["resourceList"],
-    is_last=lambda body: _is_empty(body["resourceList"]),
-)
-
-VIEW_PAGING = Paging(
-    table="view_pages",
-    keys=("site_id", "view_name"),
-    body_schema="data array<string>",
-    records=lambda body, view: body["data"],
-    is_last=lambda body: _is_empty(body["data"]),
-    unpaged=("catalog",),
-)
-
-SAN_PAGING = Paging(
-    table="san_pages",
-    keys=("site_id", "endpoint"),
-    body_schema="results array<string>, paging struct<next string>, data array<string>",
-    records=lambda body, endpoint: F.when(endpoint == "hosts", body["data"]).otherwise(body["results"]),
-    is_last=lambda body: non_empty(body["paging"]["next"]).isNull(),
-    unpaged=("hosts",),
-)
+RESOURCE_PAGING = Paging("resource_pages", ("site_id", "run_date", "resource_kind"), "resourceList")
+VIEW_PAGING = Paging("view_pages", ("site_id", "view_name"), "data", unpaged={"catalog": "data"})
+SAN_PAGING = Paging("san_pages", ("site_id", "endpoint"), "results", ("paging", "next"), unpaged={"hosts": "data"})
 
 
 @dataclass(frozen=True)
@@ -96,9 +90,9 @@ class Scans:
         return cls.of(replies.where(F.col(paging.listing).isin(*listings)) if listings else replies, paging)
 
     @classmethod
-    def of(cls, replies: DataFrame, paging: Paging) -> Scans:
-        """The scans in these replies."""
-        pages = fenced(counting_pages(replies, paging))
+    def of(cls, replies: DataFrame, paging: Paging, typed: bool = False) -> Scans:
+        """The scans in these replies. If they are ``typed``, records are variants in place of JSON text."""
+        pages = fenced(counting_pages(replies, paging, typed))
         return cls(paging, pages, scan_extents(pages, paging))
 
     def materialized(self) -> Scans:
@@ -112,7 +106,7 @@ class Scans:
         return broken.selectExpr(*self.paging.keys, "pages_read AS missing_page")
 
     def records(self) -> DataFrame:
-        """Per record: its scan's keys, ``page_no``, ``record_no`` from 0, and ``record`` as JSON text."""
+        """Per record: its scan's keys, ``page_no``, ``record_no`` from 0, and the ``record``."""
         pages = attach(self.pages, self.extents, self.paging.keys, match_nulls=True)
         read = pages.where(_IS_READ)
         return read.selectExpr(*self.paging.keys, "page_no", "posexplode(page.records) AS (record_no, record)")
@@ -131,14 +125,17 @@ class Scans:
         )
 
 
-def counting_pages(replies: DataFrame, paging: Paging) -> DataFrame:
+def counting_pages(replies: DataFrame, paging: Paging, typed: bool = False) -> DataFrame:
     """One row per scan and ``page_no`` with any reply, with its number of ``failed_replies``.
 
     ``page`` holds the ``records`` and ``is_last`` of the counting reply, and is null without a good one.
     """
-    body, listing = F.col("body"), F.col(paging.listing)
-    is_last = listing.isin(*paging.unpaged) | paging.is_last(body)
-    page = F.struct(paging.records(body, listing).alias("records"), is_last.alias("is_last"))
+    body = F.col("body")
+    records = paging.records(body.getField)
+    if typed:
+        replies = with_decoded(replies, "fields", F.try_variant_get(F.try_parse_json(body), "$", "map<string, variant>"))
+        records = F.try_variant_get(paging.records(F.col("fields").getItem), "$", "array<variant>")
+    page = F.struct(records.alias("records"), paging.is_last(body).alias("is_last"))
     return (
         with_decoded(replies, "body", paging.good_body())
         .groupBy(*paging.keys, "page_no")

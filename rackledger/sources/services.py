@@ -6,27 +6,32 @@ a rerun asks only for what has not landed.
 """
 
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from math import ceil
+from pkgutil import resolve_name
 from typing import Any
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from rackledger.errors import LoadError
+from rackledger.operators.columns import union_by_name
 from rackledger.operators.joins import attach, missing_keys
-from rackledger.scratch import materialize, materialize_with, scratch_scope
+from rackledger.operators.rows import fenced
+from rackledger.scratch import materialize, materialize_with, release, scratch_scope
 from rackledger.session import small_table
 from rackledger.sources.landing import SCHEMAS, Landing
 from rackledger.sources.scans import Paging, counting_pages
 
+_LAST_PAGE_NO = 2**31 - 1
 _MAX_TASKS = 1024
 _REQUESTS_PER_BATCH = 512
 _REPLY_SCHEMA = pa.schema(
@@ -48,8 +53,8 @@ class Service:
 
     ``table`` is the landing table that the reply is for, and ``key`` holds the columns that identify the
     request there. At most ``max_in_flight`` calls run at once in the whole cluster, as long as
-    ``spark.speculation`` is off. Replies are landed after about every ``requests_per_commit``. A listing is asked for
-    ``pages_per_wave`` pages at a time, and so for fewer than that past its end.
+    ``spark.speculation`` is off. Replies are landed after about every ``requests_per_commit``. The search for a listing's
+    end asks for ``pages_per_wave`` pages at a time.
     """
 
     request: Request
@@ -57,6 +62,17 @@ class Service:
     requests_per_commit: int = 20_000
     pages_per_wave: int = 4
 
+    @classmethod
+    def of(cls, request: Request | str | None, max_in_flight: int) -> "Service":
+        """The service behind a request function, or behind its name as ``module:function``."""
+        if request is None:
+            raise LoadError("name the function that makes a request")
+        return cls(resolve_name(request) if isinstance(request, str) else request, max_in_flight)
+
+    def tasks(self, spark: SparkSession) -> int:
+        """How many tasks share the requests in flight."""
+        return min(self.max_in_flight, spark.sparkContext.defaultParallelism, _MAX_TASKS)
+
     def replies(self, table: str, keys: DataFrame) -> DataFrame:
         """Each row of ``keys`` with its reply. The requests are made whenever the result is computed."""
         return _replies(self, table, keys)
@@ -70,49 +86,104 @@ def fetch_by_key(service: Service, table: str, keys: DataFrame) -> DataFrame:
     return materialize(service.replies(table, keys.distinct()))
 
 
+def fetch_in_chunks(service: Service, table: str, keys: DataFrame) -> Iterator[DataFrame]:
+    """The replies to the distinct rows of ``keys``, chunk by chunk. Computing a chunk makes its requests."""
+    pending, count = materialize_with(keys.distinct(), F.count("*"))
+    chunks = ceil(count / service.requests_per_commit)
+    numbered = pending.withColumn("_chunk", F.lit(0))
+    if chunks > 1:
+        ranges = pending.repartitionByRange(chunks, *keys.columns)
+        numbered = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
+    for chunk in range(chunks):
+        yield service.replies(table, numbered.where(F.col("_chunk") == chunk).drop("_chunk"))
+    release(pending, numbered)
+
+
 def land_replies(service: Service, landing: Landing, table: str, keys: DataFrame) -> None:
     """Make one request per distinct row of ``keys``, and add the replies to ``table`` chunk by chunk."""
     with scratch_scope():
-        pending, count = materialize_with(keys.distinct(), F.count("*"))
-        chunks = ceil(count / service.requests_per_commit)
-        numbered = pending.withColumn("_chunk", F.lit(0))
-        if chunks > 1:
-            ranges = pending.repartitionByRange(chunks, *keys.columns)
-            numbered = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
-        for chunk in range(chunks):
-            landing.append(table, service.replies(table, numbered.where(F.col("_chunk") == chunk).drop("_chunk")))
+        for replies in fetch_in_chunks(service, table, keys):
+            landing.append(table, replies)
 
 
 def land_missing(service: Service, landing: Landing, table: str, keys: DataFrame) -> DataFrame:
     """Land a reply for each row of ``keys`` that has none yet, good or failed. Return the replies of all of them."""
     keys = materialize(keys.distinct())
-    if not landing.location(table).exists():
-        landing.append(table, small_table(landing.spark, [], SCHEMAS[table]))
-    land_replies(service, landing, table, missing_keys(keys, landing.table(table), keys.columns))
+    land_replies(service, landing, table, missing_keys(keys, _landed(landing, table), keys.columns))
     return attach(landing.table(table), keys, keys.columns, "left_semi", match_nulls=True)
 
 
 def scan_pages(service: Service, landing: Landing, paging: Paging, listings: DataFrame) -> DataFrame:
     """Land the pages that the listings, whose columns are ``paging.keys``, still lack. Return all their replies.
 
-    Pages are fetched in waves over all listings, and a listing leaves when it ends or breaks. Pages past its end are
-    harmless to its scan. The request function turns ``page_no`` into the service's own page, skip or offset parameter.
+    A scan ends at its first page that is last or fails, so any such page bounds it, whatever strays lie beyond. All
+    listings gallop towards one in waves and close in on it, which takes a number of waves that grows with the logarithm
+    of their length. All pages below the bounds are then fetched in one go. A wave is judged by its own replies alone.
+
+    The request function turns ``page_no`` into the service's own page, skip or offset parameter.
+    """
+    keys, listings = paging.keys, materialize(listings.select(*paging.keys).distinct())
+
+    def own_replies() -> DataFrame:
+        return attach(_landed(landing, paging.table), listings, keys, "left_semi", match_nulls=True)
+
+    def verdicts(replies: DataFrame) -> DataFrame:
+        return counting_pages(replies, paging).selectExpr(*keys, "page_no", "page.is_last <=> false AS goes_on")
+
+    with scratch_scope():
+        earlier = materialize(verdicts(own_replies().where("page_no >= 0")))
+        unknown = listings.selectExpr(*keys, "-1 AS low", "int(NULL) AS high", "CAST(array() AS array<int>) AS probed")
+        bounds, searching = _narrowed(unknown, earlier, keys)
+        while searching:
+            bounds, wave = bounds.withColumn("probes", _probes(paging, service.pages_per_wave)), []
+            for replies in fetch_in_chunks(service, paging.table, bounds.selectExpr(*keys, "explode(probes) AS page_no")):
+                wave.append(materialize(replies))
+                landing.append(paging.table, wave[-1])
+            bounds = bounds.withColumn("probed", F.concat("probed", "probes")).drop("probes")
+            bounds, searching = _narrowed(bounds, verdicts(union_by_name(wave)), keys)
+        skipped = bounds.selectExpr(*keys, "explode(array_except(sequence(0, high), probed)) AS page_no")
+        land_replies(service, landing, paging.table, missing_keys(skipped, earlier, skipped.columns))
+    return own_replies()
+
+
+def _landed(landing: Landing, table: str) -> DataFrame:
+    if not landing.location(table).exists():
+        landing.append(table, small_table(landing.spark, [], SCHEMAS[table]))
+    return landing.table(table)
+
+
+def _narrowed(bounds: DataFrame, pages: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The bounds after learning of these ``pages``, and whether any listing still has pages between its two.
+
+    ``high`` is the least page that is known to stop a listing, and ``low`` the greatest below it that is known to go on.
     """
-    listings, open_count = materialize_with(listings.select(*paging.keys).distinct(), F.count("*"))
-    still_open, first, length = listings, 0, service.pages_per_wave
-    while open_count or not first:
-        pages = still_open.selectExpr(*paging.keys, f"explode(sequence({first}, {first + length - 1})) AS page_no")
-        wanted = pages.where((F.col("page_no") == 0) | ~F.col(paging.listing).isin(*paging.unpaged))
-        wave = counting_pages(land_missing(service, landing, paging.table, wanted), paging)
-        going_on = wave.where("NOT page.is_last").groupBy(*paging.keys).count().where(F.col("count") == length)
-        still_open, open_count = materialize_with(going_on, F.count("*"))
-        first += length
-    return attach(landing.table(paging.table), listings, paging.keys, "left_semi", match_nulls=True)
+    known = bounds.selectExpr(*keys, "stack(2, low, true, high, false) AS (page_no, goes_on)").unionByName(fenced(pages))
+    highs = known.groupBy(*keys).agg(F.expr("min(page_no) FILTER (WHERE NOT goes_on) AS high"))
+    low = F.expr("max(page_no) FILTER (WHERE goes_on AND (page_no < high) IS NOT FALSE) AS low")
+    narrowed = attach(known, highs, keys, match_nulls=True).groupBy(*keys, "high").agg(low)
+    bounds, searching, furthest = materialize_with(
+        attach(narrowed, bounds.select(*keys, "probed"), keys, match_nulls=True),
+        F.expr("any(NOT high <=> low + 1L)"),
+        F.max("low"),
+    )
+    if furthest == _LAST_PAGE_NO:
+        raise LoadError("a listing never ends; does the request function pass the page on?")
+    return bounds, bool(searching)
+
+
+def _probes(paging: Paging, count: int) -> Column:
+    """The pages to try next: the first few, then ever twice as far, and once there is a bound, evenly spaced below it."""
+    page = f"""CASE WHEN high IS NOT NULL THEN low + ceil((bigint(high) - low) * step / {count + 1})
+                    WHEN low < 0 THEN step - 1
+                    ELSE least((low + 1) * pow(2, step) - 1, {_LAST_PAGE_NO}) END"""
+    pages = F.expr(f"transform(sequence(1, {count}), step -> int({page}))")
+    wanted = F.when(F.col(paging.listing).isin(*paging.unpaged), F.lit([0])).otherwise(pages)
+    return F.array_except(wanted, F.array("high"))
 
 
 def _replies(service: Service, table: str, keys: DataFrame) -> DataFrame:
     """Each task asks for a range of neighbouring keys in order, which suits a service's caches."""
-    tasks = min(service.max_in_flight, keys.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
+    tasks = service.tasks(keys.sparkSession)
     fetch = partial(_fetch_partition, partial(service.request, table), service.max_in_flight // tasks)
     requests = keys.repartitionByRange(tasks, *keys.columns).sortWithinPartitions(*keys.columns)
     schema = StructType(keys.schema.fields + from_arrow_schema(_REPLY_SCHEMA, prefer_timestamp_ntz=True).fields)

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from rackledger.audits.fetches import paged_scan_audit, resource_fetch_outcomes
+from rackledger.errors import LoadError
 from rackledger.loaders.backups import backup_missing_servers
 from rackledger.plans.extraction import extract_services, refetch_resources
 from rackledger.session import small_table
@@ -60,7 +61,44 @@ def test_listings_are_fetched_to_their_end_or_their_first_failure(spark, target)
         (1000, "catalog", 1, True),
         (1000, "failing", 5, False),
     ]
-    assert Counter(reply["view_name"] for reply in records(replies)) == {"v": 4 + 8 + 12, "failing": 8, "catalog": 1}
+    asked = Counter((reply["site_id"], reply["view_name"], reply["page_no"]) for reply in records(replies))
+    assert set(asked.values()) == {1} and [page for page in asked if page[1] == "catalog"] == [(1000, "catalog", 0)]
+
+
+@pytest.mark.parametrize("pages_per_wave, most_waves", [(1, 21), (4, 8)])
+def test_a_long_listing_takes_few_waves_despite_strays(spark, target, monkeypatch, pages_per_wave, most_waves):
+    def request(table, key):
+        is_filled = key["page_no"] < 1000 or key["view_name"] == "strays" and key["page_no"] in (1001, 1003, 1007)
+        return 200, json.dumps({"data": [key["page_no"]] * is_filled})
+
+    waves, reads, fetch, read = [], [], Service.replies, Landing.table
+    monkeypatch.setattr(Service, "replies", lambda *arguments: waves.append(1) or fetch(*arguments))
+    monkeypatch.setattr(Landing, "table", lambda *arguments: reads.append(1) or read(*arguments))
+    listings = small_table(spark, [(1, "plain"), (1, "strays")], "site_id bigint, view_name string")
+    service, landing = Service(request, pages_per_wave=pages_per_wave), Landing(spark, target)
+    replies = scan_pages(service, landing, VIEW_PAGING, listings)
+    found = Scans.of(replies, VIEW_PAGING).records().select("view_name", "page_no")
+    assert tuples(found) == list(itertools.product(["plain", "strays"], range(1000)))
+    assert len(waves) <= most_waves and len(reads) == 2 and replies.count() < 2 * 1020
+    waves.clear()
+    assert scan_pages(service, landing, VIEW_PAGING, listings).count() == replies.count() and not waves
+
+
+def test_a_scan_fills_the_holes_that_a_stop_left(spark, landing):
+    for page_no, page in [(0, [0]), (7, [7]), (15, [])]:
+        landing.add("view_pages", view_name="v", page_no=page_no, body={"data": page})
+    service = Service(lambda table, key: (200, json.dumps({"data": [key["page_no"]] * (key["page_no"] < 10)})))
+    landed = Landing(spark, landing.write())
+    replies = scan_pages(service, landed, VIEW_PAGING, landed.table("view_pages"))
+    assert tuples(Scans.of(replies, VIEW_PAGING).records().select("record")) == [(str(at),) for at in range(10)]
+    assert replies.count() == replies.select("page_no").distinct().count()
+
+
+def test_a_listing_that_never_ends_is_refused(spark, target):
+    service = Service(lambda table, key: (200, '{"data": [1]}'), pages_per_wave=32)
+    listings = small_table(spark, [(1, "v")], "site_id bigint, view_name string")
+    with pytest.raises(LoadError, match="never ends"):
+        scan_pages(service, Landing(spark, target), VIEW_PAGING, listings)
 
 
 def test_a_rerun_after_a_stop_asks_only_for_what_has_not_landed(spark, target, monkeypatch):
