@@ -10,3 +10,6 @@ BACKUP_CUTOFF = datetime(2025, 3, 10, 6)
 
 # Models learn from the jobs started before this time and are scored on the later ones.
 TRAINING_CUTOFF = datetime(2025, 3, 3)
+
+# The start of the first time window that backup servers are asked for.
+FIRST_BACKUP_WINDOW = datetime(2025, 2, 3, 6)
