@@ -1,10 +1,11 @@
 """The views of the asset register: applications, databases, middleware and hardware.
 
 A view's schema is open, so its stored table has every field that any record has. The jobs return the
-fields that are known to matter, typed and under plain names, which is also what the analyses read.
+fields that are known to matter, typed and under plain names, which is also what the analyses read. Their
+parameter ``maps`` names the objects whose keys are data rather than fields.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from rackledger.session import small_table
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.writers import write_inferred
 from rackledger.sources.landing import Landing
-from rackledger.sources.open_records import OPEN_COLUMNS, OpenSchema, record_cells
+from rackledger.sources.open_records import OpenSchema, record_cells
 from rackledger.sources.scans import VIEW_PAGING, Scans
 
 HARDWARE_LIFE_YEARS = 5
@@ -108,24 +109,24 @@ VIEWS = {view.name: view for view in (APPLICATIONS, DATABASES, MIDDLEWARE, HARDW
 
 
 def database_assets(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, open_columns: int = OPEN_COLUMNS
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, maps: Sequence[str] = ()
 ) -> DataFrame:
     """Load the databases, each with the major and minor part of its version."""
-    return load_view(Landing(spark, source), Warehouse(spark, target), DATABASES, strict, open_columns)
+    return load_view(Landing(spark, source), Warehouse(spark, target), DATABASES, strict, maps)
 
 
 def middleware_assets(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, open_columns: int = OPEN_COLUMNS
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, maps: Sequence[str] = ()
 ) -> DataFrame:
     """Load the middleware, with the short name of its host in place of the description that mentions it."""
-    return load_view(Landing(spark, source), Warehouse(spark, target), MIDDLEWARE, strict, open_columns)
+    return load_view(Landing(spark, source), Warehouse(spark, target), MIDDLEWARE, strict, maps)
 
 
 def hardware_assets(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, open_columns: int = OPEN_COLUMNS
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, maps: Sequence[str] = ()
 ) -> DataFrame:
     """Load the hardware, with installation dates read day first and an assumed expiry five years on."""
-    return load_view(Landing(spark, source), Warehouse(spark, target), HARDWARE, strict, open_columns)
+    return load_view(Landing(spark, source), Warehouse(spark, target), HARDWARE, strict, maps)
 
 
 def application_assets(
@@ -134,10 +135,10 @@ def application_assets(
     target: str | None = None,
     strict: bool = False,
     view_name: str = APPLICATIONS.name,
-    open_columns: int = OPEN_COLUMNS,
+    maps: Sequence[str] = (),
 ) -> DataFrame:
     """Load the applications, or any other view by its name."""
-    return load_view(Landing(spark, source), Warehouse(spark, target), view_named(view_name), strict, open_columns)
+    return load_view(Landing(spark, source), Warehouse(spark, target), view_named(view_name), strict, maps)
 
 
 def view_named(name: str) -> AssetView:
@@ -157,28 +158,23 @@ def landed_views(landing: Landing) -> list[str]:
 
 
 def load_view(
-    landing: Landing, warehouse: Warehouse, view: AssetView, strict: bool = False, open_columns: int = OPEN_COLUMNS
+    landing: Landing, warehouse: Warehouse, view: AssetView, strict: bool = False, maps: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`store_view`, returning the known fields, or the stored rows for a view of which none are known."""
-    stored = store_view(landing, warehouse, view, strict, open_columns)
+    stored = store_view(landing, warehouse, view, strict, maps)
     return known_fields(stored.records, view) if view.known_fields else stored.rows
 
 
 def store_view(
-    landing: Landing,
-    warehouse: Warehouse,
-    view: AssetView,
-    strict: bool = False,
-    open_columns: int = OPEN_COLUMNS,
-    fullest: bool = True,
+    landing: Landing, warehouse: Warehouse, view: AssetView, strict: bool = False, maps: Sequence[str] = ()
 ) -> StoredView:
     """Replace a view's table with all fields of its records, unless there are no records.
 
-    ``open_columns`` fields get columns, the ``fullest`` or else the first, and ``other_fields`` holds the rest.
+    Each field gets a typed column. The objects named in ``maps`` are not flattened, but stay one column of JSON each.
     """
     scans = checked_scans(Scans.read(landing, VIEW_PAGING, view.name), warehouse, view.table, strict)
-    records, count = materialize_with(scans.records().withColumn("cells", record_cells("record")), F.count("*"))
-    schema = OpenSchema.of(records, RECORD_ORDER, open_columns, fullest)
+    records, count = materialize_with(scans.records().withColumn("cells", record_cells("record", maps)), F.count("*"))
+    schema = OpenSchema.of(records, RECORD_ORDER)
     finding = f"{view.table}_integers_stored_as_text"
     if schema.overflowing() or warehouse.finding(finding).exists():
         warehouse.report(finding, small_table(landing.spark, zip(schema.overflowing()), "column_name string"))

@@ -1,8 +1,4 @@
-"""Loading sources of which no column is declared, and describing the tables that they become.
-
-The first ``open_columns`` names of a source get typed columns, and ``other_fields`` keeps every further cell. The
-descriptions are read from the stored tables and cover both alike, so they don't depend on that number.
-"""
+"""Loading sources of which no column is declared, and describing the tables that they become."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -12,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rackledger.loaders.assets import landed_views, store_view, under_its_name
 from rackledger.operators.columns import union_by_name
-from rackledger.operators.ordered import numbered
 from rackledger.operators.profiles import measure_columns
 from rackledger.scratch import materialize
 from rackledger.session import in_parallel, small_table
@@ -22,7 +17,7 @@ from rackledger.sources.backup_service import counting_report_replies
 from rackledger.sources.cells import CellText, as_written, open_cells
 from rackledger.sources.delimited import delimited_records, export_records
 from rackledger.sources.landing import Landing
-from rackledger.sources.open_records import OPEN_COLUMNS, OpenSchema
+from rackledger.sources.open_records import OpenSchema
 from rackledger.sources.workbooks import as_formatted, unpack_workbooks, unreadable_workbooks, workbook_records
 
 FILE_TABLE_PREFIX = "typed_"
@@ -39,34 +34,31 @@ def stored_view_table(
     target: str | None = None,
     views: Sequence[str] = (),
     strict: bool = False,
-    open_columns: int = OPEN_COLUMNS,
+    maps: Sequence[str] = (),
 ) -> DataFrame:
     """Store the named asset views, or all, each under its name, and list their columns' order, types and fill.
 
     Columns follow each other as their fields first appear, and derived ones come last. The scan's ``site_id`` is stored
-    but not listed. A view without records keeps its old table and gives no rows.
+    but not listed. A view without records keeps its old table and gives no rows. The objects named in ``maps``
+    stay one column each.
     """
     landing, warehouse = Landing(spark, source), Warehouse(spark, target)
 
     def load(name: str) -> DataFrame:
         view = under_its_name(name)
-        stored = store_view(landing, warehouse, view, strict, open_columns, fullest=False)
+        stored = store_view(landing, warehouse, view, strict, maps)
         values = stored.schema.stored_values(stored.rows, added=[derived.name for derived in view.derived])
         row_count = stored.rows.count()
         columns = measure_columns(values if row_count else values.limit(0), "filled_values", "distinct_values")
-        return columns.withColumns({"view_name": F.lit(name), "row_count": F.lit(row_count).cast("bigint")})
+        labels = {"view_name": F.lit(name), "column_no": F.col("position") + 1, "row_count": F.lit(row_count)}
+        return columns.withColumns(labels).drop("position")
 
     nothing = small_table(spark, [], _VIEW_COLUMNS)
     described = in_parallel(spark, [partial(load, name) for name in dict.fromkeys(views or landed_views(landing))])
-    if not described:
-        return nothing
-    columns = numbered(materialize(union_by_name(described)), ["view_name"], ["position", "appearance"], "column_no")
-    return columns.withColumn("column_no", F.col("column_no").cast("int")).select(nothing.columns)
+    return union_by_name([nothing, *described])
 
 
-def typed_file_tables(
-    spark: SparkSession, source: str, target: str | None = None, open_columns: int = OPEN_COLUMNS
-) -> DataFrame:
+def typed_file_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store all exports, backup reports and workbooks as one typed table per source, and list its columns' totals.
 
     The tables are ``typed_nas``, ``typed_clients``, ``typed_reports``, ``typed_storage`` and ``typed_lifecycle``. A
@@ -78,7 +70,7 @@ def typed_file_tables(
 
     def store(name: str, records: DataFrame, order: list[str], text_at: CellText = as_written) -> DataFrame:
         cells = materialize(records.select(open_cells(text_at).alias("cells"), *order))
-        schema = OpenSchema.of(cells, order, open_columns, fullest=False)
+        schema = OpenSchema.of(cells, order)
         stored = write_inferred(warehouse.table(FILE_TABLE_PREFIX + name), schema.spread(cells))
         measures = ("filled_values", "number_sum", "text_chars")
         row_count = F.lit(stored.count()).cast("bigint").alias("row_count")

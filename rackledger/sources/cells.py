@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rackledger.functions.arrays import last_by_name
 from rackledger.functions.dates import parse_time
 from rackledger.functions.numbers import is_number, to_double, to_integer
-from rackledger.sources.open_records import OPEN_COLUMNS, OpenSchema
+from rackledger.sources.open_records import OpenSchema
 
 # The columns in which a record holds its row as it was read. Only workbooks have the last.
 RAW_COLUMNS = ("header", "cells", "kinds")
@@ -125,11 +125,7 @@ def open_cells(text_at: CellText = as_written, known: Iterable[str] = ()) -> Col
 
 
 def with_other_cells(
-    records: DataFrame,
-    layout: Mapping[str, Cell],
-    text_at: CellText = as_written,
-    required: Iterable[str] = (),
-    open_columns: int = OPEN_COLUMNS,
+    records: DataFrame, layout: Mapping[str, Cell], text_at: CellText = as_written, required: Iterable[str] = ()
 ) -> DataFrame:
     """Replace ``header`` and ``cells`` with the open schema of the :func:`open_cells` that ``layout`` doesn't read.
 
@@ -139,7 +135,7 @@ def with_other_cells(
     cells = open_cells(text_at, [source.header_name for source in layout.values()])
     kept = [name for name in records.columns if name not in RAW_COLUMNS]
     others = records.select(*kept, "header", cells.alias("cells"))
-    return OpenSchema.of(others.where(absent_names(required) == ""), width=open_columns).spread(others.drop("header"))
+    return OpenSchema.of(others.where(absent_names(required) == "")).spread(others.drop("header"))
 
 
 def _spelled_kind(text: Column) -> Column:

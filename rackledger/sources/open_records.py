@@ -1,7 +1,8 @@
 """Records whose schema isn't known beforehand, as arrays of cells: a ``column_name``, a ``kind`` and a ``text`` each.
 
 Spark's own inference sorts fields by name and fails on names that differ only by case, so the schema is derived
-from the cells. However many names there are, no cell is lost and a bounded number of names is collected.
+from the cells. Every name gets a typed column, however many there are. Objects whose keys are data, such as labels by
+id, would add columns without end, so a caller names those and each stays one column.
 """
 
 import uuid
@@ -15,33 +16,41 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rackledger.functions.arrays import last_by_name, let
 from rackledger.functions.payloads import compact_json
-from rackledger.operators.columns import quoted, union_by_name
-from rackledger.operators.joins import attach
-from rackledger.operators.profiles import as_text, column_values
+from rackledger.operators.columns import quoted
+from rackledger.operators.profiles import column_values
 from rackledger.operators.rows import with_decoded
 
-# How many names of an open schema get a column of their own, and the column that keeps the cells of all others.
-OPEN_COLUMNS = 1000
+# The column for cells that can't have one of their own, such as those whose name differs from another only by case.
 OTHER_FIELDS = "other_fields"
 
 _STRING_REST = r'((?:[^"\\]++|\\.)*+")'
 
 
-def record_cells(record: Column | str) -> Column:
+def record_cells(record: Column | str, whole_objects: Collection[str] = ()) -> Column:
     """Every field of a JSON object that is no object itself, at any depth and in the order of the text.
 
-    The names of ``nested`` fields are dotted, and arrays stay whole. Anything but a well-formed object has no cells.
+    The names of ``nested`` fields are dotted. Arrays stay whole, and so do the objects named in ``whole_objects``.
+    Anything but a well-formed object has no cells.
     """
     # Parsed as text, "1" and 1 look alike. So every string first gets a quote that survives the parser.
     marked = F.regexp_replace(record, f'"{_STRING_REST}', r'"\\"$1')
 
+    def opens(field: Column) -> Column:
+        return field["value"].startswith("{") & ~field["name"].isin(*whole_objects)
+
+    def children(field: Column) -> Column:
+        return F.when(opens(field), _fields(field["value"], F.concat(field["name"], F.lit("."))))
+
+    def with_flatness(found: Column) -> Column:
+        return F.struct(found.alias("fields"), (~F.exists(found, opens).eqNullSafe(True)).alias("is_flat"))
+
     def descend(state: Column, _: Column) -> Column:
-        opened = F.transform(state["fields"], lambda field: F.coalesce(_children(field), F.array(field)))
-        return F.when(state["is_flat"], state).otherwise(_with_flatness(F.flatten(opened)))
+        opened = F.transform(state["fields"], lambda field: F.coalesce(children(field), F.array(field)))
+        return F.when(state["is_flat"], state).otherwise(let(F.flatten(opened), with_flatness))
 
     # No field lies deeper than the text has braces. A step after the last object costs nothing.
     steps = F.regexp_extract_all(record, F.lit(r"\{"), 0)
-    flat = F.aggregate(steps, _with_flatness(_fields(marked, F.lit(""))), descend)["fields"]
+    flat = F.aggregate(steps, let(_fields(marked, F.lit("")), with_flatness), descend)["fields"]
     return F.transform(F.coalesce(flat, F.array()), _cell)
 
 
@@ -75,28 +84,16 @@ def infer_columns(records: DataFrame, groups: Sequence[str], order: Sequence[str
 
 @dataclass(frozen=True)
 class OpenSchema:
-    """The kept rows of :func:`infer_columns`: those that get ``columns`` of their own, and all ``others``.
-
-    Columns are in order of ``appearance``: by their first record, and there the top-level ones before the nested.
-    """
+    """The kept rows of :func:`infer_columns`, in order of their first record, and there the top-level ones first."""
 
     columns: list[Row]
-    others: DataFrame
 
     @classmethod
-    def of(
-        cls, records: DataFrame, order: Sequence[str] = (), width: int = OPEN_COLUMNS, fullest: bool = True
-    ) -> "OpenSchema":
-        """Give columns to ``width`` names among all ``cells``: the ``fullest``, or else those that appear first."""
+    def of(cls, records: DataFrame, order: Sequence[str] = ()) -> "OpenSchema":
+        """The columns for all ``cells`` of records that follow each other by ``order``."""
         appearance = F.struct(*(f"first_met.{part}" for part in (*order, "nested", "place")))
         kept = infer_columns(records, [], order).where("kept").withColumn("appearance", appearance)
-        by_fill = [F.desc("filled_values")] if fullest else []
-        chosen = kept.orderBy(*by_fill, "appearance", "column_name").limit(width).collect()
-        named = [found for found in chosen if found.column_name]
-        columns = sorted(named, key=lambda found: (found.appearance, found.column_name))
-        if len(named) == len(chosen) < width:
-            return cls(columns, kept.limit(0))
-        return cls(columns, kept.where(~F.col("column_name").isin([found.column_name for found in named])))
+        return cls(sorted(kept.collect(), key=lambda found: (found.appearance, found.column_name)))
 
     def overflowing(self) -> list[str]:
         """The columns of integers that are stored as text, because one of them needs more than 64 bits."""
@@ -106,10 +103,10 @@ class OpenSchema:
         """Turn the column ``cells`` into the typed columns, and a map :data:`OTHER_FIELDS` of any further cells.
 
         The table's other columns stay. Those named in ``replaced`` take the place of the field of exactly their name.
-        Any other field whose name is taken gets a number after it.
+        Any other field whose name is taken or empty gets a number after it.
         """
         names, overflowing = [found.column_name for found in self.columns], set(self.overflowing())
-        taken = {name.lower() for name in (*records.columns, OTHER_FIELDS) if name != "cells"}
+        taken = {name.lower() for name in (*records.columns, OTHER_FIELDS, "") if name != "cells"}
         in_use = taken | {name.lower() for name in names}
 
         def typed(found: Row) -> str:
@@ -138,26 +135,12 @@ class OpenSchema:
     def stored_values(self, stored: DataFrame, added: Collection[str] = ()) -> DataFrame:
         """The :func:`column_values` of a table that was spread and stored, for its fields and the ``added`` columns.
 
-        Fields go by their own names. Those that had no room share the position of :data:`OTHER_FIELDS`, and their
-        ``appearance`` orders them.
+        Order and types are those of the stored table. A field that had to get a number goes by its own name.
         """
         end = stored.columns.index(OTHER_FIELDS)
-        width = len(self.columns)
-        after = [name for name in stored.columns[end:] if name in added]
+        fields, after = stored.columns[end - len(self.columns) : end], [name for name in stored.columns[end:] if name in added]
         names = [*(found.column_name for found in self.columns), *after]
-        own = column_values(stored.select(*map(quoted, [*stored.columns[end - width : end], *after])), names)
-        own = own.withColumn("position", F.expr(f"position + int(position >= {width})"))
-
-        fields = self.others.selectExpr(
-            f"{width} AS position",
-            "column_name",
-            "if(overflows AND stored_type = 'bigint', 'string', stored_type) AS stored_type",
-            "appearance",
-        )
-        texts = stored.select(F.explode(F.from_json(OTHER_FIELDS, "map<string, string>")).alias("column_name", "value"))
-        typed = (f"WHEN '{name}' THEN {as_text(f'{name}(value)', name)}" for name in ("bigint", "double", "boolean"))
-        value = F.expr(f"CASE stored_type {' '.join(typed)} ELSE value END")
-        return union_by_name([own, fields, attach(texts, fields, "column_name", "inner").withColumn("value", value)])
+        return column_values(stored.select(*map(quoted, [*fields, *after])), names)
 
 
 def _fields(marked_object: Column, prefix: Column) -> Column:
@@ -168,30 +151,19 @@ def _fields(marked_object: Column, prefix: Column) -> Column:
     return last_by_name(F.transform(F.map_entries(F.from_json(marked_object, "map<string, string>")), named))
 
 
-def _children(field: Column) -> Column:
-    return F.when(field["value"].startswith("{"), _fields(field["value"], F.concat(field["name"], F.lit("."))))
-
-
-def _with_flatness(fields: Column) -> Column:
-    def state(found: Column) -> Column:
-        has_object = F.exists(found["value"], lambda value: value.startswith("{")).eqNullSafe(True)
-        return F.struct(found.alias("fields"), (~has_object).alias("is_flat"))
-
-    return let(fields, state)
-
-
 def _cell(field: Column) -> Column:
     value = field["value"]
     kind = (
         F.when(value.isNull(), "null")
         .when(value.startswith('"'), "text")
         .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
         .when(value.isin("true", "false"), "boolean")
         .when(value.rlike("[.eE]"), "decimal")
         .otherwise("integer")
     )
-    array = let(F.regexp_replace(value, rf'"\\"{_STRING_REST}', '"$1'), compact_json)
-    text = F.when(value.startswith('"'), _unmarked(value)).when(value.startswith("["), array).otherwise(value)
+    whole = let(F.regexp_replace(value, rf'"\\"{_STRING_REST}', '"$1'), compact_json)
+    text = F.when(value.startswith('"'), _unmarked(value)).when(value.substr(1, 1).isin("[", "{"), whole).otherwise(value)
     cell = {"column_name": field["name"], "kind": kind, "text": text, "nested": field["nested"]}
     return F.struct(*(part.alias(name) for name, part in cell.items()))
 

@@ -96,16 +96,13 @@ def test_a_view_is_stored_with_every_field_typed(spark, landing, target, warehou
     assert tuples(warehouse.finding("hardware_assets_integers_stored_as_text").read()) == [("Serial",)]
 
 
-def test_a_view_with_endless_field_names_loses_no_cell(spark, landing, target, warehouse):
-    assets = [{"Asset_ID": number, "Site_ID": "own", "Labels": {f"key{number}": number}} for number in range(4200)]
+def test_an_object_with_endless_keys_stays_one_column_if_it_is_named(spark, landing, target, warehouse):
+    assets = [{"Asset_ID": at, "Site_ID": "own", "In": {"Labels": {f"key{at}": {"é": "1"}}}} for at in range(4200)]
     landing.view("view_database_assets", assets)
-    assert database_assets(spark, landing.write(), target, open_columns=50).count() == len(assets)
-    stored = records(warehouse.table("database_assets").read())
-    assert len(stored) == len(assets)
-    for row in stored:
-        number, others = row.pop("Asset_ID"), json.loads(row.pop("other_fields") or "{}")
-        cells = {name: str(value) for name, value in row.items() if value is not None} | others
-        assert cells == {"site_id": "1", "Site_ID_2": "own", f"Labels.key{number}": str(number)}
+    assert database_assets(spark, landing.write(), target, maps=["In.Labels"]).count() == len(assets)
+    stored = warehouse.table("database_assets").read()
+    assert stored.columns == ["Asset_ID", "Site_ID_2", "In.Labels", "other_fields", "DB_Version_Short", "site_id"]
+    assert tuples(stored) == [(at, "own", f'{{"key{at}":{{"é":"1"}}}}', None, None, 1) for at in range(4200)]
 
 
 def test_records_are_flattened_to_any_depth(spark, landing):

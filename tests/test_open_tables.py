@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-
 from rackledger.loaders.backups import backup_clients
 from rackledger.loaders.open_tables import stored_view_table, typed_file_tables
 from rackledger.operators.ordered import numbered
@@ -12,13 +10,23 @@ from tests.comparing import assert_same_rows, settings, tuples
 from tests.landing_builder import workbook
 
 
-@pytest.mark.parametrize("open_columns", [2, 100])
-def test_a_view_is_described_alike_however_many_fields_get_columns(spark, landing, target, open_columns):
+def test_every_one_of_very_many_names_gets_a_typed_column(spark, landing, target):
+    record = {f"f{number}": number for number in range(1003)}
+    landing.view("view_wide", [record])
+    landing.export("nas", ",".join(record) + "\n" + ",".join(map(str, record.values())))
+    source, typed = landing.write(), [(name, "bigint") for name in record]
+    for job, table in [(stored_view_table, "view_wide"), (typed_file_tables, "typed_nas")]:
+        assert_same_rows(job(spark, source, target).select("column_name", "stored_type"), typed)
+        stored = Warehouse(spark, target).table(table).read()
+        assert stored.dtypes[:1003] == typed and stored.first()[:1004] == (*record.values(), None)
+
+
+def test_a_view_is_described_from_its_stored_table(spark, landing, target):
     first = {"Owner": {"Team": None}, "Site_ID": "own", "v1.2": 1}
     landing.view("view_licences", [first, first, {"v1.2": 1.0, "SITE_id": "twin", "Seats": [1], "": True}])
     landing.view("view_empty", [])
     Warehouse(spark, target).table("view_empty").replace(spark.range(3))
-    described = stored_view_table(spark, landing.write(), target, open_columns=open_columns)
+    described = stored_view_table(spark, landing.write(), target)
     expected = [
         ("Site_ID", 1, "string", 3, 2, 1),
         ("v1.2", 2, "double", 3, 3, 1),
@@ -49,7 +57,7 @@ def test_file_columns_get_the_first_type_that_fits_all_their_cells(spark, landin
         ("lifecycle", "Mixed", "string", 3, 2, None, 20),
         ("lifecycle", "Size", "double", 3, 2, 2.5, None),
     ]
-    assert_same_rows(typed_file_tables(spark, landing.write(), target, open_columns=3), expected)
+    assert_same_rows(typed_file_tables(spark, landing.write(), target), expected)
     for kind in ("clients", "storage"):
         assert Warehouse(spark, target).finding(f"typed_{kind}_unreadable_files").row_count() == 1
 
