@@ -55,14 +55,21 @@ def counting_reply(value: Column | str, endpoint: str) -> Column:
     return F.max_by(value, F.when(F.col("endpoint") == endpoint, F.col("reply_id")))
 
 
-def resource_maps(replies: DataFrame) -> DataFrame:
-    """Per run and resource with a good reply: its ``properties`` and ``metrics``, null for a failed side."""
+def resource_maps(replies: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Per run and resource with a good reply: its ``properties`` and ``metrics``, null for a failed side.
+
+    If ``names`` are given, all other attributes are dropped before the shuffle.
+    """
+
+    def kept(side: str) -> Column:
+        return F.col(side) if names is None else F.map_filter(side, lambda name, value: name.isin(*names))
+
     return (
         decode_replies(replies)
         .groupBy(*RESOURCE_RUN)
         .agg(
-            counting_reply("properties", "properties").alias("properties"),
-            counting_reply("metrics", "stats").alias("metrics"),
+            counting_reply(kept("properties"), "properties").alias("properties"),
+            counting_reply(kept("metrics"), "stats").alias("metrics"),
         )
     )
 
