@@ -5,7 +5,6 @@ committed like any load, so a statement that fails changes nothing.
 """
 
 import logging
-import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,6 +18,7 @@ from rackledger.errors import LoadError
 from rackledger.loaders.nas import nas_report
 from rackledger.loaders.san import san_report
 from rackledger.operators.columns import quoted, storable
+from rackledger.plans.statement_parts import StatementParts, statement_parts
 from rackledger.scratch import scratch_folder
 from rackledger.session import small_table
 from rackledger.sinks.warehouse import Table, Warehouse
@@ -54,22 +54,6 @@ OVERWRITE_THAT_FAILS = """
     SELECT if(id < 999, string(id), raise_error('this overwrite is meant to fail')) FROM range(1000)
 """
 
-# Statements are told apart by how they begin, and cut at their clauses. Spark parses all the rest.
-_GAP = r"(?:\s|--[^\n]*|/\*.*?\*/)*+"
-_COMMENTS = rf"(?is){_GAP}"
-_NAME = r"(?:\w++|`(?:[^`]|``)++`)"
-_READS_OR_CREATES = re.compile(
-    rf"{_COMMENTS}(?:\(|(?:SELECT|WITH|FROM|TABLE|VALUES|SHOW|DESCRIBE|DESC|EXPLAIN|CREATE\s+TABLE)\b)"
-)
-_CREATES_IF_ABSENT = re.compile(rf"{_COMMENTS}CREATE\s+TABLE\s+IF\s+NOT\s+EXISTS\b")
-_CHANGES = re.compile(
-    rf"{_COMMENTS}(?P<verb>INSERT\s+(?:INTO|OVERWRITE)|UPDATE|DELETE\s+FROM|TRUNCATE\s+TABLE|DROP\s+TABLE)\s+"
-    rf"(?:TABLE\s+)?(?P<if_exists>IF\s+EXISTS\s+)?(?P<name>{_NAME})(?!\.)(?P<rest>.*?)[\s;]*"
-)
-_ALIAS = re.compile(rf"{_COMMENTS}(?:(?:AS\s+)?(?P<name>{_NAME}){_GAP})?")
-_ASSIGNMENT = re.compile(rf"{_COMMENTS}(?:{_NAME}\.)?(?P<name>{_NAME}){_GAP}=(?P<value>.*)")
-_STRING_OR_COMMENT = r"""\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
-
 
 def custom_sql_statement(
     spark: SparkSession,
@@ -119,17 +103,14 @@ def run_statement(warehouse: Warehouse, statement: str, parameters: Mapping[str,
     Other statements are refused, and errors are raised. The statement runs in a session and a namespace of its own, so
     the caller's views and tables are neither seen by their bare names nor changed.
     """
-    change = _CHANGES.fullmatch(statement)
-    if not change and not _READS_OR_CREATES.match(statement):
-        raise LoadError("only queries, CREATE TABLE, and INSERT, UPDATE, DELETE, TRUNCATE or DROP of a table can run")
+    parts = statement_parts(warehouse.spark, statement)
     with _staging_session(warehouse) as session:
-        if change:
-            return _change(warehouse, session, change, parameters)
+        if parts.table:
+            return _change(warehouse, session, parts, dict(parameters))
         result = session.sql(statement, dict(parameters))
         for created in session.sql("SHOW TABLES").where("NOT isTemporary").collect():
             table, rows = warehouse.table(created.tableName), session.table(f"{created.namespace}.{created.tableName}")
-            stays = table.exists() and _CREATES_IF_ABSENT.match(statement)
-            result = table.read() if stays else write_inferred(table, rows)
+            result = table.read() if parts.is_conditional and table.exists() else write_inferred(table, rows)
         return result
 
 
@@ -162,80 +143,45 @@ def _staging_session(warehouse: Warehouse) -> Iterator[SparkSession]:
         session.sql(f"DROP DATABASE {namespace} CASCADE")
 
 
-def _change(warehouse: Warehouse, session: SparkSession, change: re.Match, parameters: Mapping[str, Any]) -> DataFrame:
-    name = _unquoted(change["name"])
-    table = {stored.lower(): table for stored, table in warehouse.contents().items()}.get(name.lower())
+def _change(warehouse: Warehouse, session: SparkSession, parts: StatementParts, parameters: dict[str, Any]) -> DataFrame:
+    table = {stored.lower(): table for stored, table in warehouse.contents().items()}.get(parts.table.lower())
     if table:
-        _apply(table, quoted(name), " ".join(change["verb"].upper().split()), change["rest"], session, dict(parameters))
-    elif not change["if_exists"]:
-        raise LoadError(f"there is no stored table {name} to change")
-    return small_table(warehouse.spark, [(name, table.version())] if table else [], "table_name string, version bigint")
+        _apply(table, parts, session, parameters)
+    elif not parts.is_conditional:
+        raise LoadError(f"there is no stored table {parts.table} to change")
+    versions = [(parts.table, table.version())] if table else []
+    return small_table(warehouse.spark, versions, "table_name string, version bigint")
 
 
-def _apply(table: Table, view: str, verb: str, rest: str, session: SparkSession, parameters: dict[str, Any]) -> None:
+def _apply(table: Table, parts: StatementParts, session: SparkSession, parameters: dict[str, Any]) -> None:
     if table.is_incremental():
-        raise LoadError(f"{view} is kept by an incremental job, whose record of its progress a change would falsify")
-    if verb.startswith("INSERT"):
-        staged = f"staged_{uuid.uuid4().hex}"
-        session.catalog.createTable(staged, source="parquet", schema=table.read().schema)
-        session.sql(f"INSERT INTO {staged}{rest}", parameters)
-        store = table.append if verb == "INSERT INTO" else table.replace
-        store(storable(session.table(staged)))
-    elif verb == "UPDATE":
-        table.replace(storable(session.sql(_rows_after_update(view, rest, table.read().schema), parameters)))
-    elif verb == "DELETE FROM":
-        alias, condition = _cut_condition(rest)
-        remaining = f"SELECT * FROM {view} AS {_alias(alias, view)} WHERE {condition} IS NOT TRUE"
-        table.replace(session.sql(remaining, parameters))
-    elif rest:
-        raise LoadError(f"{verb} can't be followed by {rest.strip()}")
-    elif verb == "DROP TABLE":
-        table.restore(0)
-    else:
-        table.replace(table.read().limit(0))
-
-
-def _rows_after_update(view: str, clauses: str, schema: StructType) -> str:
-    """A query for all rows after ``UPDATE view clauses``. Every new value is computed from the old row."""
-    before_condition, condition = _cut_condition(clauses)
-    alias, *settings = _split_outermost(before_condition, r"\bSET\b")
-    assignments = [_ASSIGNMENT.fullmatch(part) for setting in settings for part in _split_outermost(setting, ",")]
-    if len(settings) != 1 or not all(assignments):
-        raise LoadError("UPDATE needs the clause SET column = value, ...")
-    values = {_unquoted(found["name"]).lower(): found["value"] for found in assignments}
-    if len(values) < len(assignments) or not values.keys() <= set(map(str.lower, schema.names)):
+        raise LoadError(f"{parts.table} is kept by an incremental job, whose record of progress a change would falsify")
+    match parts.verb:
+        case "insert" | "overwrite":
+            staged = f"staged_{uuid.uuid4().hex}"
+            session.catalog.createTable(staged, source="parquet", schema=table.read().schema)
+            session.sql(quoted(staged).join(parts.around_table), parameters)
+            store = table.append if parts.verb == "insert" else table.replace
+            store(storable(session.table(staged)))
+        case "update" | "delete":
+            table.replace(storable(session.sql(_rows_after(parts, table.read().schema), parameters)))
+        case "truncate":
+            table.replace(table.read().limit(0))
+        case "drop":
+            table.drop()
+
+
+def _rows_after(parts: StatementParts, schema: StructType) -> str:
+    """A query for all rows that an update or a delete leaves. Every new value is computed from the old row."""
+    values = {name.lower(): value for name, value in parts.assignments}
+    if len(values) < len(parts.assignments) or not values.keys() <= set(map(str.lower, schema.names)):
         raise LoadError(f"UPDATE can set each of these columns once: {', '.join(schema.names)}")
 
-    alias, matched, columns = _alias(alias, view), f"matched_{uuid.uuid4().hex}", []
+    alias, matched, columns = parts.alias or quoted(parts.table), f"matched_{uuid.uuid4().hex}", []
     for field in schema:
         name, value = quoted(field.name), values.get(field.name.lower())
-        changed = f"if({matched}, CAST(({value}\n) AS {field.dataType.simpleString()}), {name}) AS {name}"
+        changed = f"if({matched}, CAST(({value}) AS {field.dataType.simpleString()}), {name}) AS {name}"
         columns.append(name if value is None else changed)
-    return f"SELECT {', '.join(columns)} FROM (SELECT *, {condition} AS {matched} FROM {view} AS {alias}) AS {alias}"
-
-
-def _cut_condition(clauses: str) -> tuple[str, str]:
-    """What precedes WHERE, and the condition in parentheses. Without one it is true."""
-    before, *after = _split_outermost(clauses, r"\bWHERE\b")
-    return before, f"({'WHERE'.join(after) if after else 'true'}\n)"
-
-
-def _split_outermost(text: str, separator: str) -> list[str]:
-    """Cut at a pattern wherever it stands outside parentheses, quotes and comments, and is no parameter or field."""
-    pieces, start, depth = [], 0, 0
-    for found in re.finditer(rf"(?is){_STRING_OR_COMMENT}|[:.]\w+|[()]|(?P<cut>{separator})", text):
-        depth += {"(": 1, ")": -1}.get(found[0], 0)
-        if found["cut"] and not depth:
-            pieces.append(text[start : found.start()])
-            start = found.end()
-    return [*pieces, text[start:]]
-
-
-def _alias(text: str, view: str) -> str:
-    if not (found := _ALIAS.fullmatch(text)):
-        raise LoadError(f"{view} can't be followed by {text.strip()}")
-    return found["name"] or view
-
-
-def _unquoted(name: str) -> str:
-    return name[1:-1].replace("``", "`") if name.startswith("`") else name
+    tested = f"SELECT *, ({parts.condition}) AS {matched} FROM {quoted(parts.table)} AS {alias}"
+    kept = f"WHERE {matched} IS NOT TRUE" if parts.verb == "delete" else ""
+    return f"{parts.with_clause} SELECT {', '.join(columns)} FROM ({tested}) AS {alias} {kept}"

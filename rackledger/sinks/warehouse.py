@@ -129,6 +129,11 @@ class Table:
         """Add rows with the same columns to a table that isn't partitioned."""
         self.update(rows, _UNPARTITIONED)
 
+    def drop(self) -> None:
+        """Commit that there is no table, and no notes."""
+        version = self.version() + 1
+        self._commits.write(version, _Commit(version, {}, [], {})._asdict())
+
     def restore(self, version: int) -> None:
         """Commit the rows and notes of an earlier version again. Version 0 drops the table. No rows are copied."""
         earlier = self._at(version)

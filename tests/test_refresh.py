@@ -3,7 +3,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
 
 from rackledger.errors import LoadError
 from rackledger.plans.guarding import guarded_refresh
@@ -194,7 +194,7 @@ def test_an_update_reads_the_old_row_and_changes_all_rows_or_none(spark, target)
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         run_statement(warehouse, "UPDATE pairs SET a = `c,d`", {})
     for clauses in ("SET absent = 1", "SET a = 1, A = 2", "WHERE a = 1", "JOIN others SET a = 1"):
-        with pytest.raises(LoadError):
+        with pytest.raises(LoadError if clauses.startswith("SET") else ParseException):
             run_statement(warehouse, f"UPDATE pairs {clauses}", {})
     assert table.version() == 2 and tuples(table.read()) == swapped
     run_statement(warehouse, "DELETE FROM pairs p WHERE p.a IS NULL", {})
@@ -202,6 +202,21 @@ def test_an_update_reads_the_old_row_and_changes_all_rows_or_none(spark, target)
     assert tuples(table.read()) == [(2, 1, None)] * 2
 
 
+def test_statements_run_however_spark_lets_them_be_written(spark, target):
+    warehouse = Warehouse(spark, target)
+    warehouse.table("t").replace(spark.range(2).selectExpr("id", "'old' AS v"))
+    for statement in [
+        "WITH x AS (SELECT id + 2 AS id, '🙂' AS v FROM t) INSERT INTO t SELECT * FROM x",
+        "DELETE FROM t WHERE id = 0; -- tidy up",
+        "UPDATE /* fix /* nested */ 🙂 */ t SET v='a' WHERE id=1",
+        "INSERT /* one more */ INTO t SELECT /*+ REPARTITION(1) */ 7, 'h'",
+        "INSERT INTO`t`BY NAME SELECT 'n' AS v, :id AS id",
+        "WITH doomed AS (SELECT 3 AS id) DELETE FROM t WHERE EXISTS (SELECT * FROM doomed WHERE doomed.id = t.id)",
+    ]:
+        run_statement(warehouse, statement, {"id": 8})
+    assert tuples(warehouse.table("t").read()) == [(1, "a"), (2, "🙂"), (7, "h"), (8, "n")]
+
+
 def test_a_callers_statements_run_in_order_until_one_fails(spark, landing, target):
     landing.export("nas", NAS_HEADER + "/a\n/b")
     statements = ["DELETE FROM nas_report WHERE share_path = :path", "DELETE FROM absent", "DROP TABLE nas_report"]
