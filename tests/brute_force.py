@@ -12,6 +12,7 @@ import zipfile
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from functools import cache
+from itertools import product
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -19,6 +20,7 @@ import duckdb
 import numpy as np
 
 from rackledger.loaders.inventory_columns import HOSTS, VMS
+from rackledger.loaders.whole_records import USUAL_PATHS
 from rackledger.sources.cells import MISSING_MARKERS
 from rackledger.sources.landing import SCHEMAS
 from rackledger.sql_specs import has_spec, spec_sql
@@ -381,6 +383,23 @@ class Expected:
             if place[0] != "catalog" and isinstance(record := json.loads(text or "null"), dict):
                 yield from ((*place, *cell) for cell in cells(record))
 
+    def view_path_values(self, paths=USUAL_PATHS):
+        kinds = {str: "text", int: "integer", float: "decimal", bool: "boolean", list: "array", dict: "object"}
+        for row, path in product(self.rows("scan_records"), paths):
+            if row["source_table"] != "view_pages" or row["listing"] == "catalog":
+                continue
+            found = [json.loads(row["record"] or "null")]
+            for index, name in re.findall(r"\[(\d+)]|([^.[]+)", path):
+                if name:
+                    found = [value[name] for value in found if isinstance(value, dict) and name in value]
+                else:
+                    found = [value[int(index)] for value in found if isinstance(value, list) and value[int(index) :]]
+            for value in found:
+                value = float(value) if type(value) is int and not -(2**63) <= value < 2**63 else value
+                typed = [value if type(value) is kind else None for kind in (str, int, float, bool)]
+                place = row["listing"], row["site_id"], row["page_no"], row["record_no"], path
+                yield *place, kinds.get(type(value), "null"), *typed, len(value) if type(value) in (list, dict) else None
+
     def view_schema_inference(self):
         types = {"integer": "bigint", "decimal": "double", "decimal integer": "double", "boolean": "boolean"}
         first_spellings = {}
@@ -686,6 +705,31 @@ class Expected:
                 outcome = "rooted" if parents[chain[-1]] is None else "orphaned"
                 yield asset, outcome, chain[-1], len(chain) - 1, contained[asset]
 
+    def hardware_outage_impact(self):
+        assets, vms = self.assets(), self.current_vms()
+        parents = {
+            asset: min((row["parent_id"] for row in rows if row["parent_id"] is not None), default=None)
+            for asset, rows in assets.items()
+        }
+        servers = [row for rows in assets.values() for row in rows if row["cs_type"] == "server"]
+        servers, guests = (grouped(rows, lambda row: machine(row[name])) for rows, name in [(servers, "cs_name"), (vms, "vm_name")])
+        servers[None] = guests[None] = []
+        parts = [(vm["app_id"], "vms", vm["resource_id"], [vm["current_host"]]) for vm in vms]
+        for kind, table, host in ("databases", "database_assets", "host_name"), ("middleware", "middleware_assets", "ss_name"):
+            for row in self.rows(table):
+                hosts = [row[host], *(vm["current_host"] for vm in guests[machine(row[host])])]
+                parts.append((row["app_id"], kind, row["asset_id"], hosts))
+        owned, resting = defaultdict(set), defaultdict(set)
+        for app_id, kind, part, hosts in parts:
+            if application(app_id) and part is not None:
+                owned[application(app_id)].add((kind, part))
+                for server in (server for host in hosts for server in servers[machine(host)]):
+                    for asset in walk(server["asset_id"], parents)[0]:
+                        resting[asset, application(app_id)].add((kind, part))
+        for (asset, app), found in resting.items():
+            counts = Counter(kind for kind, _ in found)
+            yield asset, app, counts["vms"], counts["databases"], counts["middleware"], len(owned[app]), found == owned[app]
+
     def backup_restore_chains(self):
         jobs = {job["job_id"]: job for job in self.rows("logged_jobs") if job["job_status"] == "success"}
         parents = {key: None if job["backup_level"] == "full" else job["parent_job_id"] for key, job in jobs.items()}
