@@ -6,7 +6,7 @@ Only folders that :func:`materialize` made in this very run are ever deleted.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -67,6 +67,15 @@ def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
     return while_writing(materialize, rows, *aggregates)
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and release all that it materialized on the way."""
+    with scratch_scope():
+        stored = materialize(build())
+        _SCOPE.get().remove(stored)
+    _SCOPE.get([]).append(stored)
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the files of results of :func:`materialize` that nothing will read again. Other tables are ignored."""
     for table in tables:
