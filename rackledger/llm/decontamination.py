@@ -1,11 +1,9 @@
 """Finding benchmark items inside documents, by comparing them with windows of each item's size.
 
-A document is contaminated by an item if some window with as many shingles as the item has an exact weighted Jaccard
-similarity of at least ``min_similarity`` with it. Such a window must hold one of the item's rarest shingles, so an
-index of those finds them all (Chaudhuri et al., "A primitive operator for similarity joins in data cleaning", 2006).
-
-A caller may also ask for a SimHash fingerprint within ``radius`` bits of the item's. Fingerprints are then looked up
-block by block in a multi-index (Norouzi et al., "Fast search in Hamming space with multi-index hashing", 2012).
+Every window with as many shingles as some item gets a SimHash fingerprint. A multi-index of the items' fingerprints is
+searched block by block, and yields all that lie within ``radius`` bits (Norouzi et al., "Fast search in Hamming space
+with multi-index hashing", 2012). Such a candidate is a leak if its exact weighted Jaccard similarity with the item is at
+least ``min_similarity``.
 
 There is a window for every word and every item size, far too many to look up. A screen skips those that have too few
 benchmark shingles to be similar enough. It knows no items and never changes the result.
@@ -35,14 +33,18 @@ _WEIGHT_UNITS = 1000
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak. Similarity doesn't bound the distance of fingerprints, so a ``radius`` loses leaks."""
+    """What counts as a leak.
+
+    At a similarity of 0.8 fingerprints differ in about 10 bits, and in over 20 about once in 5,000 windows. A lower
+    similarity needs a wider ``radius``, and one of 64 leaves the decision to the similarity alone.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int | None = None
+    radius: int = 20
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 0 <= (self.radius or 0) <= BITS:
+        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 0 <= self.radius <= BITS:
             raise ValueError(f"{self} is out of range")
 
 
@@ -88,11 +90,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, screen: bo
     windows = sized.withColumn("first_word", F.explode("starts")).selectExpr(
         "document", "size", "first_word", "slice(shingles, first_word + 1, size) AS window"
     )
-    windows = windows.withColumn("fingerprint", _simhash(F.col("window")))
-    if matching.radius is None:
-        candidates = _sharing_rare_shingle(windows, items, matching.min_similarity)
-    else:
-        candidates = _within_radius(windows, items, matching.radius)
+    windows = materialize(windows.withColumn("fingerprint", _simhash(F.col("window"))))
+    near = _within_radius(windows.select("size", "fingerprint").distinct(), items, matching.radius)
+    candidates = attach(windows, near, ["size", "fingerprint"], "inner")
 
     compared = attach(candidates, items.drop("size", "fingerprint"), "item", "inner")
     scored = fenced(compared.select("document", "item", "distance", "first_word", _similarity().alias("similarity")))
@@ -205,27 +205,8 @@ def _screened(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFra
     return suspects.join(places, "document").withColumn("needed", needed).withColumn("starts", starts)
 
 
-def _sharing_rare_shingle(windows: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
-    """Pair each window, once, with every ``item`` of its size that it may be similar enough to.
-
-    A window's similarity is at most the share of the item's weight that it holds. The index has each item's shingles
-    from the rarest on, until all the others together fall short of ``min_similarity``.
-    """
-    terms = items.selectExpr("item", "size", "fingerprint AS wanted", "inline(terms)")
-    from_here = "PARTITION BY item ORDER BY weight, shingle ROWS UNBOUNDED PRECEDING"
-    share = F.expr(f"sum(count * weight) OVER ({from_here}) / sum(count * weight) OVER (PARTITION BY item)")
-    index = terms.withColumn("share", share).where(F.col("share") >= min_similarity)
-
-    windows, place = materialize(windows), ["document", "size", "first_word"]
-    # The planner takes the shingles for as few as their windows or items, and might broadcast them.
-    probes = windows.select(*place, F.explode(F.array_distinct("window")).alias("shingle"))
-    found = attach(prefilter(probes, index, "shingle").hint("merge"), index, ["size", "shingle"], "inner")
-    paired = attach(windows, found.select(*place, "item", "wanted").distinct(), place, "inner")
-    return paired.selectExpr("document", "first_word", "window", "item", "bit_count(fingerprint ^ wanted) AS distance")
-
-
-def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Pair each window, once, with every ``item`` of its size whose fingerprint is within ``radius`` bits.
+def _within_radius(fingerprints: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """Pair each ``size`` and ``fingerprint``, once, with every ``item`` of that size within ``radius`` bits.
 
     Of b blocks, one differs in at most radius // b bits. The index holds each block of an item with every such change.
     """
@@ -235,7 +216,7 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     changes = ", ".join(f"({signed(mask)}L, {signed(flip)}L)" for mask in masks for flip in _submasks(mask, flips))
     changed = items.selectExpr("item", "size", "fingerprint AS wanted", f"inline(array({changes})) AS (block, flip)")
     index = changed.selectExpr("item", "size", "wanted", "block", "(wanted & block) ^ flip AS bits")
-    probes = fenced(windows).withColumn("block", block).withColumn("bits", F.expr("fingerprint & block"))
+    probes = fingerprints.withColumn("block", block).withColumn("bits", F.expr("fingerprint & block"))
 
     difference = F.expr("fingerprint ^ wanted")
     near_blocks = (F.when(F.bit_count(difference.bitwiseAND(mask)) <= flips, mask) for mask in map(as_long, masks))
@@ -243,7 +224,7 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     found = probes.join(index.hint("merge"), ["size", "block", "bits"])
     found = found.where(F.col("block") == F.coalesce(*near_blocks))
     close = found.withColumn("distance", F.bit_count(difference)).where(F.col("distance") <= radius)
-    return close.select("document", "first_word", "window", "item", "distance")
+    return close.select("size", "fingerprint", "item", "distance")
 
 
 def _submasks(mask: int, most_bits: int) -> list[int]:

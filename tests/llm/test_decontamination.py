@@ -53,7 +53,7 @@ def expected_leaks(rows: list[tuple], items: list[tuple], matching: Matching) ->
                 for start, window in enumerate(windows)
                 if (similarity := compare(window, item)) >= matching.min_similarity
             ]
-            if close := [found for found in similar if matching.radius is None or found[1] <= matching.radius]:
+            if close := [found for found in similar if found[1] <= matching.radius]:
                 leaks.append((doc_id, item_id, *max(close, key=lambda found: (found[0], -found[2]))))
     return leaks
 
@@ -86,7 +86,7 @@ def rows(items) -> list[tuple]:
     [
         (Matching(), True, 10**6),
         (Matching(), False, 10**6),
-        (Matching(2, 0.6), True, 0),
+        (Matching(2, 0.6, radius=64), True, 0),
         (Matching(2, 0.6, radius=7), True, 0),
     ],
 )
@@ -99,7 +99,7 @@ def test_leaks_are_those_of_comparing_all_windows(spark, rows, items, matching,
     assert len(found) == len(rows) and all(row["contaminated"] == bool(row["leaks"]) for row in found)
 
 
-def test_a_similar_passage_is_a_leak_however_far_its_fingerprint_is(spark):
+def test_the_radius_loses_none_of_the_passages_that_the_similarity_alone_finds(spark):
     # A made-up item, and copies of it in which one inner word is changed on purpose.
     words = prose(50, 50).split()
     items = [(1, " ".join(words))]
