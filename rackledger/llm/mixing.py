@@ -2,7 +2,8 @@
 
 1. Each source gets a target: its weight's share of the budget, but at most some multiple of its size.
 2. The mix is a row of seats for equal blocks, cut into shards. Each seat goes to the source with the highest quotient
-   target / (2 * seats so far + 1). This gives whole quotas per shard, and every shard is itself a fair mix.
+   target / (2 * seats so far + 1). This gives whole quotas per shard, and every shard is itself a fair mix. A source
+   leaves when it has its target, for which its last block may be short.
 3. A source's documents are laid end to end in a seeded order, joined into a ring and cut into blocks. A seed selects
    the block for its first seat, and further seats take the blocks after it. So no token is taken again before all were
    taken once, and a document is cut only where a quota ends.
@@ -12,17 +13,18 @@ one row per source is ordered in one task. Tokens are the runs of characters bet
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackledger.llm.expressions import NON_SPACE, SPACE, document_key, words
-from rackledger.operators.joins import attach
-from rackledger.scratch import materialize_with
+from rackledger.operators.joins import attach, prefilter
+from rackledger.operators.ordered import numbered
+from rackledger.operators.rows import in_batches
+from rackledger.scratch import materialize, materialize_with
 
-_SHARDS_PER_TASK = 4096
 _TOKENS_PER_BIN = 16_384
 
 
@@ -32,8 +34,6 @@ class Recipe:
 
     ``weights`` are given by source, with 0 for the sources not named. Or they are a sequence that is dealt out again
     and again to the sources in code point order, null last. ``budget`` is a multiple of all tokens.
-
-    Blocks are halved, in shards of the same size, until every source's target is worth ``min_blocks`` of them.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -41,7 +41,6 @@ class Recipe:
     max_repeats: float = 1.0
     block_tokens: int = 1024
     shard_blocks: int = 4096
-    min_blocks: int = 100
     seed: int = 0
 
     def __post_init__(self):
@@ -50,19 +49,13 @@ class Recipe:
         if not weights or is_negative or min(self.block_tokens, self.shard_blocks) < 1:
             raise ValueError(f"{self} is out of range")
 
-    def fine_enough_for(self, least_target: float | None) -> "Recipe":
-        recipe = self
-        while least_target and least_target < recipe.min_blocks * recipe.block_tokens and recipe.block_tokens % 2 == 0:
-            recipe = replace(recipe, block_tokens=recipe.block_tokens // 2, shard_blocks=recipe.shard_blocks * 2)
-        return recipe
-
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Decide which tokens of each ``text`` go to which shard. Every row gives one row, also if it is repeated.
 
     Returns ``doc_id``, its ``size``, its source's ``source_size`` and ``target``, the tokens ``taken`` with repeats,
     ``source``, its key ``document``, and the taken ``spans``: ``shard``, ``first_token`` from 0 and ``n_tokens``. A
-    source's taken tokens are within about one block of its target, and so within about 1%.
+    source's taken tokens are its target to within one, however small it is.
 
     A null or empty text has size 0 and gives nothing. Null is a source like any other, and ids may be null. Equal
     quotients go to the source that sorts first. The result doesn't depend on the order or partitioning of the rows.
@@ -70,9 +63,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     sizes = docs.select("doc_id", "source", document_key(), F.size(words("text")).cast("bigint").alias("size"))
     sizes, count = materialize_with(sizes.withColumn("row_id", F.monotonically_increasing_id()), F.count("*"))
-    targets, least_target = materialize_with(source_targets(sizes, recipe), F.min(F.nullifzero("target")))
-    recipe = recipe.fine_enough_for(least_target)
-    sources = _with_draws(targets, recipe)
+    sources = _with_draws(materialize(source_targets(sizes, recipe)), recipe)
     spans = _spans(_laid_out(sizes, count, sources, recipe.seed), shard_quotas(sources, recipe), recipe)
     taken = spans.groupBy("row_id").agg(
         F.sum("n_tokens").alias("taken"),
@@ -92,8 +83,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """:func:`plan_mix`, with the ``text`` of each span. White space within a span is kept as it is."""
-    texts = docs.select(document_key(), "text").dropDuplicates(["document"])
-    planned = plan_mix(docs, recipe).join(texts, "document")
+    plan = materialize(plan_mix(docs, recipe))
+    texts = prefilter(docs.select(document_key(), "text"), plan.where("taken > 0"), "document")
+    planned = plan.join(texts.dropDuplicates(["document"]), "document", "left")
 
     def with_text(span: Column) -> Column:
         tokens = F.regexp_extract_all("text", F.lit(f"{SPACE}*+{NON_SPACE}++{SPACE}*+"), 0)
@@ -129,35 +121,17 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 def shard_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Per ``shard`` and ``source`` its ``quota`` of blocks, if any, and the seats that it ``held`` before that shard.
 
-    The seats before each shard and those up to its end are apportioned on their own, so shards need no order. Among n
-    sources, the h highest quotients give a source round(share * x) seats, for some x within n / 2 of h. So its seats up
-    to the low end of that range are settled, and only a few quotients per source have to be ranked.
+    A source's quotients fall with every seat, so awarding seat after seat is the same as sorting all quotients. They
+    are sorted by range, which makes the work proportional to the seats, however many sources and shards there are.
     """
-    wanting = sources.where("target > 0").select("source", "target")
-    count, total = wanting.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
-    seats = ceil(total / recipe.block_tokens - 1e-6)
-    last_shard = max(ceil(seats / recipe.shard_blocks) - 1, 0)
-    runs = wanting.withColumn("run", F.expr(f"explode(sequence(0L, {last_shard}L, {_SHARDS_PER_TASK}L))"))
-    houses = (
-        runs.repartition(last_shard // _SHARDS_PER_TASK + 1, "run")
-        .withColumn("shard", F.expr(f"explode(sequence(run, least(run + {_SHARDS_PER_TASK - 1}, {last_shard})))"))
-        .withColumn("is_end", F.expr("explode(array(false, true))"))
-        .withColumn("house", F.expr(f"least((shard + int(is_end)) * {recipe.shard_blocks}, {seats})"))
-    )
-    share, of_house = F.col("target") / total, Window.partitionBy("run", "shard", "is_end")
-    quotient = F.col("target") / (2 * F.col("seat") + 1)
-    by_quotient = of_house.orderBy(quotient.desc(), F.asc_nulls_last("source"))
-    contested = (
-        houses.withColumn("settled", F.greatest(F.floor(share * (F.col("house") - count / 2) - 0.5), F.lit(0)))
-        .withColumn("vacant", F.col("house") - F.sum("settled").over(of_house))
-        .withColumn("seat", F.explode(F.sequence("settled", F.ceil(share * (F.col("house") + count / 2)))))
-        .withColumn("is_won", F.row_number().over(by_quotient) <= F.col("vacant"))
-    )
-    won = "max(if(is_won, seat + 1, settled))"
-    quotas = contested.groupBy("run", "shard", "source").agg(
-        F.expr(f"{won} AS held_after"), F.expr(f"{won} FILTER (WHERE NOT is_end) AS held")
-    )
-    return quotas.selectExpr("shard", "source", "held_after - held AS quota", "held").where("quota > 0")
+    blocks = F.ceil(F.round("target") / recipe.block_tokens).alias("blocks")
+    batches = in_batches(sources.select("source", "target", blocks).where("blocks > 0"), "blocks")
+    dealt = batches.repartition(sources.sparkSession.sparkContext.defaultParallelism, "source", "_batch")
+    seats = dealt.selectExpr("source", "target", "explode(sequence(_batch, _batch + blocks - 1)) AS seat")
+    claims = seats.selectExpr("seat", "-target / (2 * seat + 1) AS lateness", "source IS NULL AS is_null", "source")
+    awarded = numbered(claims, [], ["lateness", "is_null", "source"], "place")
+    by_shard = awarded.groupBy(F.expr(f"(place - 1) DIV {recipe.shard_blocks} AS shard"), "source")
+    return by_shard.agg(F.count("*").alias("quota"), F.min("seat").alias("held"))
 
 
 def _weight(recipe: Recipe) -> Column:
@@ -172,7 +146,8 @@ def _with_draws(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the offset on the ring of the block for the first seat, and the offset that no seat may pass."""
     blocks = F.greatest(F.ceil(F.col("source_size") / recipe.block_tokens), F.lit(1))
     start = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), blocks) * recipe.block_tokens
-    return sources.withColumns({"start": start, "stop": start + F.floor(F.col("source_size") * recipe.max_repeats)})
+    wanted = F.least(F.round("target").cast("bigint"), F.floor(F.col("source_size") * recipe.max_repeats))
+    return sources.withColumns({"start": start, "stop": start + wanted})
 
 
 def _laid_out(sizes: DataFrame, count: int, sources: DataFrame, seed: int) -> DataFrame:

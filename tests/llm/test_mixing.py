@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows, records, tuples
 from tests.llm.corpus_builder import ODD_ROWS, documents, prose, split_words
 
 DOCUMENTS = "doc_id bigint, text string, source string"
-RECIPE = Recipe((5, 2, 1), budget=1.5, max_repeats=2, block_tokens=16, shard_blocks=50, min_blocks=0)
+RECIPE = Recipe((5, 2, 1), budget=1.5, max_repeats=2, block_tokens=16, shard_blocks=50)
 
 
 def expected_targets(sizes: dict, recipe: Recipe) -> dict:
@@ -38,8 +38,7 @@ def assert_is_a_mix(mix: list[dict], recipe: Recipe) -> None:
     for source, target in expected_targets(sizes, recipe).items():
         rows = by_source[source]
         assert all(row["source_size"] == sizes[source] and row["target"] == pytest.approx(target) for row in rows)
-        miss = abs(sum(row["taken"] for row in rows) - target)
-        assert miss <= 2 * recipe.block_tokens and (miss <= max(1, 0.02 * target) or not recipe.min_blocks)
+        assert abs(sum(row["taken"] for row in rows) - target) < 1
     for row in mix:
         uses = Counter(span["first_token"] + step for span in row["spans"] for step in range(span["n_tokens"]))
         assert uses.total() == row["taken"]
@@ -67,8 +66,9 @@ def test_targets_equal_resharing_step_by_step(spark, recipe):
 def test_quotas_equal_awarding_seat_by_seat(spark, shard_blocks):
     targets = {"a": 9000.0, "b": 3000.0, "c": 3000.0, "d": 1000.0, "e": 3.0, "f": 0.0, None: 497.0}
     held, quotas = Counter(), {}
-    for place in range(1650):
-        winner = max(targets, key=lambda source: Fraction(targets[source]) / (2 * held[source] + 1))
+    for place in range(1651):
+        wanting = (source for source in targets if 10 * held[source] < targets[source])
+        winner = max(wanting, key=lambda source: Fraction(targets[source]) / (2 * held[source] + 1))
         quotas.setdefault((place // shard_blocks, winner), [0, held[winner]])[0] += 1
         held[winner] += 1
     sources = small_table(spark, targets.items(), "source string, target double")
@@ -91,10 +91,21 @@ def test_a_mix_meets_its_targets_with_real_text_in_any_order(spark, rows):
     assert tuples(plan_mix(reordered, RECIPE).drop("document")) == tuples(mix)
 
 
-def test_blocks_shrink_until_a_tiny_source_gets_its_share(spark, rows):
-    recipe = Recipe((5, 2, 1), budget=1.5, max_repeats=2)
-    assert_is_a_mix(records(plan_mix(documents(spark, rows, DOCUMENTS), recipe)), recipe)
-    assert recipe.fine_enough_for(30_000) == Recipe((5, 2, 1), 1.5, 2, block_tokens=256, shard_blocks=16_384)
+def test_a_tiny_source_meets_its_target_and_leaves_the_others_blocks_whole(spark, rows):
+    recipe = Recipe((5, 2, 1), budget=1.5, max_repeats=2, shard_blocks=1)
+    mix, blocks = records(plan_mix(documents(spark, rows, DOCUMENTS), recipe)), Counter()
+    assert_is_a_mix(mix, recipe)
+    for row in mix:
+        for span in row["spans"]:
+            blocks[row["source"], span["shard"]] += span["n_tokens"]
+    short = Counter(source for (source, _), tokens in blocks.items() if tokens != recipe.block_tokens)
+    assert short["tiny"] == max(short.values()) == 1
+
+
+def test_many_sources_and_shards_cost_no_more_than_their_seats(spark):
+    sources = spark.range(20_000).selectExpr("string(id) AS source", "20D AS target")
+    quotas = shard_quotas(sources, Recipe((1,), block_tokens=10, shard_blocks=2))
+    assert quotas.selectExpr("count(*)", "count(DISTINCT shard)", "max(quota)").first() == (40_000, 20_000, 1)
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
