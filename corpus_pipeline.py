@@ -8,6 +8,7 @@ any column may be null, and no documents give no rows.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from rackledger.llm.quality import drop_low_quality, learn_quality_rules
 from rackledger.llm.queries import TRAINING_MIX, secret_filter
 from rackledger.llm.secret_scans import redact_secrets
 from rackledger.llm.simhash import drop_near_duplicates
-from rackledger.scratch import materialize, release
+from rackledger.scratch import materialize_alone, release
 from rackledger.session import build_session
 
 
@@ -72,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        consumed, docs = docs, materialize(stage(spark, docs, sf_dir))
+        consumed, docs = docs, materialize_alone(partial(stage, spark, docs, sf_dir))
         release(consumed)
     return docs
 
