@@ -7,19 +7,21 @@ per byte as many short ones. Prediction is one scan without a shuffle.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackledger.llm import gru
 from rackledger.llm.batches import text_slices
 from rackledger.llm.expressions import or_empty
+from rackledger.operators.rows import with_decoded
+from rackledger.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-EXCERPT_BYTES = 16 * WINDOW_BYTES
 
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 1024
@@ -36,19 +38,23 @@ class LanguageModel:
 def learn_languages(
     docs: DataFrame, sample_rows: int = 8000, units: int = 12, steps: int = 250, seed: int = 0
 ) -> LanguageModel:
-    """Train on an excerpt of each of at most ``sample_rows`` documents, with equal shares for all values of ``lang``.
+    """Train on at most ``sample_rows`` whole documents, with equal shares for all values of ``lang``.
+
+    Each window that a training step reads is drawn from anywhere in one of these texts, and each text is drawn from
+    equally often, however long it is.
 
     Only ``text`` and ``lang`` are read. Rows without a language or a letter are ignored, and repeated ones count once.
     If none is left, the model calls everything ``und``. ``units`` is the size of each direction's state: the default
     tells a handful of languages apart, and many or close ones need more units and ``steps``.
     """
-    excerpts = _excerpts(docs.select("lang", "text").where("lang IS NOT NULL"), sample_rows, seed)
-    languages = sorted({language for language, _ in excerpts})
+    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    drawn = _drawn_windows(labelled, sample_rows, 2 * steps * _TRAINING_WINDOWS, seed)
+    languages = sorted({language for language, _ in drawn})
     random = np.random.default_rng(seed)
     weights = gru.Weights.random(units, max(len(languages), 1), random)
     if len(languages) > 1:
-        windows, owners = gru.cut_windows([excerpt for _, excerpt in excerpts], WINDOW_BYTES)
-        labels = np.array([languages.index(language) for language, _ in excerpts], np.int16)[owners]
+        windows, owners = gru.cut_windows([window for _, window in drawn], WINDOW_BYTES)
+        labels = np.array([languages.index(language) for language, _ in drawn], np.int16)[owners]
         weights = gru.train(weights, [_training_batch(windows, labels, random) for _ in range(steps)])
     return LanguageModel(tuple(languages) or (UNDETERMINED,), weights)
 
@@ -82,22 +88,34 @@ def identify_languages(docs: DataFrame, model: LanguageModel, with_spans: bool =
     return docs.select("doc_id", lettered.alias("text")).mapInArrow(identify, schema)
 
 
-def _excerpts(labelled: DataFrame, sample_rows: int, seed: int) -> list[tuple[str, bytes]]:
-    """Each language's rows are thinned to about twice its share before they are ranked, so none is a large group."""
-    sizes = labelled.groupBy("lang").count().limit(sample_rows + 1).collect()
+@scratch_scope()
+def _drawn_windows(labelled: DataFrame, sample_rows: int, windows: int, seed: int) -> list[tuple[str, bytes]]:
+    """About so many ``windows`` with their languages.
+
+    Each language's distinct texts are thinned to about twice its share before they are ranked, so none is a large group.
+    """
+    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    distinct = materialize(drawn.select("lang", "draw").distinct())
+    sizes = distinct.groupBy("lang").count().limit(sample_rows + 1).collect()
     if len(sizes) > sample_rows:
         raise ValueError("sample_rows must be at least the number of languages")
     if not sizes:
         return []
     share = sample_rows // len(sizes)
     size = F.create_map(*(F.lit(value) for pair in sizes for value in pair))[F.col("lang")]
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    thinned = drawn.where((F.pmod("draw", size) < 2 * share) & F.col("text").rlike(_LETTER))
-    start = F.pmod(F.xxhash64("draw"), F.greatest(F.octet_length("text") - EXCERPT_BYTES, F.lit(0)) + 1).cast("int")
-    excerpt = F.col("text").cast("binary").substr(start + 1, F.lit(EXCERPT_BYTES)).alias("excerpt")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    ranked = thinned.select("lang", "draw", excerpt).distinct().withColumn("rank", rank)
-    return sorted((row.lang, bytes(row.excerpt)) for row in ranked.where(F.col("rank") <= share).collect())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = distinct.where(F.pmod("draw", size) < 2 * share).withColumn("rank", rank).where(F.col("rank") <= share)
+    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
+
+    def window(number: Column) -> Column:
+        start = F.pmod(F.xxhash64("draw", number), F.greatest(F.length("bytes") - WINDOW_BYTES, F.lit(0)) + 1)
+        return F.col("bytes").substr(start.cast("int") + 1, F.lit(WINDOW_BYTES))
+
+    per_text = F.lit(ceil(windows / sum(min(count, share) for _, count in sizes)))
+    cut = with_decoded(sample, "bytes", F.col("text").cast("binary")).select(
+        "lang", "draw", F.transform(F.sequence(F.lit(1), per_text), window).alias("windows")
+    )
+    return sorted((row.lang, bytes(found)) for row in cut.distinct().collect() for found in row.windows)
 
 
 def _training_batch(

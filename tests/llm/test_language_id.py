@@ -5,7 +5,7 @@ import pytest
 
 from rackledger.llm import gru
 from rackledger.llm.corpus import read_table
-from rackledger.llm.language_id import LanguageModel, identify_languages, learn_languages
+from rackledger.llm.language_id import WINDOW_BYTES, LanguageModel, identify_languages, learn_languages
 from rackledger.llm.queries import document_languages
 from tests.comparing import records, tuples
 from tests.llm.corpus_builder import ODD_ROWS, documents, prose
@@ -53,6 +53,41 @@ def test_every_byte_is_labelled_and_the_whole_text_decides(spark, model):
     assert (labels == np.repeat(["falling", "rising"], [len(opening) + 1, len(rest)])).mean() > 0.99
 
 
+def test_scores_equal_those_of_a_plain_network_that_reads_byte_by_byte(spark, model):
+    def states(window: bytes, inputs, recurrent):
+        state = np.zeros(recurrent.shape[-1])
+        for byte in window:
+            reset, update = ((1 + softsign(inputs[gate, byte] + state @ recurrent[gate])) / 2 for gate in (0, 1))
+            state = (1 - update) * state + update * softsign(inputs[2, byte] + reset * (state @ recurrent[2]))
+            yield state
+
+    def softsign(value):
+        return value / (1 + abs(value))
+
+    def by_byte(text: bytes):
+        inputs, recurrent, outputs = model.weights
+        for window in (text[start : start + WINDOW_BYTES] for start in range(0, len(text), WINDOW_BYTES)):
+            backward = list(states(window[::-1], inputs[1], recurrent[1]))[::-1]
+            for ahead, behind in zip(states(window, inputs[0], recurrent[0]), backward):
+                odds = np.exp(outputs[0] @ ahead + outputs[1] @ behind)
+                yield odds / odds.sum()
+
+    rows = [(words, prose(words, words, ["abc", "fed", "é🙂"])) for words in (1, 5, 9, 40, 200)]
+    padded = {key: text.encode() + bytes([gru.PADDING]) * (-len(text.encode()) % WINDOW_BYTES) for key, text in rows}
+    pooled = {key: np.mean(list(by_byte(padded[key]))[: len(text.encode())], axis=0) for key, text in rows}
+    expected = [(key, model.languages[mean.argmax()], pytest.approx(mean.max(), abs=1e-4)) for key, mean in pooled.items()]
+    assert tuples(identify_languages(documents(spark, rows), model)) == expected
+
+
+def test_training_draws_from_all_over_a_long_text(spark):
+    alphabets = {"first": ["ab", "cd", "ef", "gh"], "second": ["ij", "kl", "mn", "op"]}
+    texts = [(0, " ".join(prose(3000, 0, list(part)) for part in parts), lang) for lang, parts in alphabets.items()]
+    learned = learn_languages(documents(spark, texts, LABELLED), steps=40)
+    rows = [(lang, prose(50, 1, list(part))) for lang, parts in alphabets.items() for part in parts]
+    predicted = tuples(identify_languages(documents(spark, rows, "doc_id string, text string"), learned))
+    assert all(lang == found and score > 0.9 for lang, found, score in predicted)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*ODD_ROWS, (20, "12 ½ … 🙂")]
     predicted = tuples(identify_languages(documents(spark, rows), model))
@@ -73,10 +108,10 @@ def test_fewer_than_two_languages_need_no_training(spark, rows, expected):
     assert tuples(identify_languages(documents(spark, [(1, "xyz")]), learned)) == [(1, *expected)]
 
 
-def test_training_ignores_the_order_of_the_rows(spark, training_rows):
+def test_training_ignores_the_order_of_the_rows_and_their_repeats(spark, training_rows):
     first, second = (
         learn_languages(documents(spark, rows, LABELLED), sample_rows=15, steps=2)
-        for rows in (training_rows, training_rows[::-1])
+        for rows in (training_rows, training_rows[::-1] * 2000)
     )
     assert all(map(np.array_equal, first.weights, second.weights))
 
