@@ -13,6 +13,7 @@ from rackledger.llm.chat_formatting import (
 )
 from rackledger.operators.joins import split_by_key
 from rackledger.operators.rows import fenced
+from rackledger.scratch import materialize
 
 
 def round_trip_digests(turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS) -> DataFrame:
@@ -24,8 +25,9 @@ def round_trip_digests(turns: DataFrame, template: Template = Template(), part_t
     SHA-256 can't be computed in pieces. So the parts of a long conversation are formatted and parsed apart, but then
     have to meet in one row. Only those conversations are shuffled a second time.
     """
-    parts = turns.select("conv_id", part_number(part_turns)).distinct()
-    long, short = split_by_key(turns, parts.groupBy("conv_id").count().where("count > 1"), "conv_id")
+    parts = turns.groupBy("conv_id", part_number(part_turns)).count()
+    sizes = parts.groupBy("conv_id").agg(F.sum(F.ceil(F.col("count") / part_turns)).alias("pieces"))
+    long, short = split_by_key(turns, materialize(sizes.where("pieces > 1")), "conv_id")
     long, short = (_read_back(format_conversations(side, template, part_turns), template) for side in (long, short))
     joined = long.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
     return _digests(joined.unionByName(short.selectExpr("conv_id", "array(part) AS parts")))
@@ -36,6 +38,7 @@ def _read_back(parts: DataFrame, template: Template) -> DataFrame:
     part = F.struct(
         F.isnull("part").alias("is_last"),
         "part",
+        "piece",
         parse_turns(formatted, template).alias("turns"),
         F.array_join(masked_texts(formatted, F.col("loss_spans"), template), "").alias("masked"),
         F.length(formatted).alias("chars"),

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.arrays import let
 from rackledger.llm.expressions import or_empty
+from rackledger.operators.joins import attach
+from rackledger.operators.ordered import numbered
 from rackledger.operators.rows import with_decoded
+from rackledger.scratch import materialize, materialize_with
 
 PART_TURNS = 256
 
@@ -73,24 +76,27 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
     """Format the rows ``conv_id``, ``turn``, ``role`` and ``text`` in order of turn.
 
     Returns a row per ``conv_id`` and ``part`` of ``part_turns`` turn numbers, so that no task holds all of an endless
-    conversation. The parts' texts, in order, are the conversation's. Each has ``formatted``, ``n_turns``, ``n_escaped``
-    and ``loss_spans``, the ``start`` from 0 and ``length`` in code points of each trained text as it is written there.
+    conversation. A part with more rows than that, through tied numbers, has a row per ``piece``. Their texts, in order,
+    are the conversation's. Each has ``formatted``, ``n_turns``, ``n_escaped`` and ``loss_spans``, the ``start`` from 0
+    and ``length`` in code points of each trained text as it is written there.
 
     A null text or role counts as empty. Rows with one turn number are ordered by role and text, and repeated rows are
     repeated turns. Null turn numbers form the null part, which comes last. A null ``conv_id`` is one conversation.
     No text is cut. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     source = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    source = _in_pieces(source.select("*", part_number(part_turns)), part_turns)
     rendered = with_decoded(source, "rendered", _round_tripped(F.col("role"), F.col("text"), template))
     # Only an escaped text needs its original to be sorted by, which keeps the others from being shuffled twice.
     escaped = F.when(F.col("rendered.level") != _AS_IS, F.col("rendered.written")).alias("escaped")
-    parts = rendered.groupBy("conv_id", part_number(part_turns)).agg(
+    parts = rendered.groupBy("conv_id", "part", "piece").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text", escaped))).alias("turns")
     )
     as_written = F.transform("turns", lambda turn: F.coalesce(turn.escaped, _render(turn.role, turn.text, template)))
     return with_decoded(parts, "written", as_written).select(
         "conv_id",
         "part",
+        "piece",
         F.array_join("written", "").alias("formatted"),
         F.size("turns").cast("bigint").alias("n_turns"),
         F.size(F.array_compact("turns.escaped")).cast("bigint").alias("n_escaped"),
@@ -131,6 +137,20 @@ def unescape(content: Column, template: Template = Template()) -> Column:
     return reduce(lambda text, one: F.replace(text, F.lit(_reference(one)), F.lit(one)), characters, content)
 
 
+def _in_pieces(turns: DataFrame, size: int) -> DataFrame:
+    """Add each row's ``piece`` of its part. Only the rows of parts that have over ``size`` are ranked for it."""
+    part = ["conv_id", "part"]
+    overfull = turns.groupBy(*part).count().where(F.col("count") > size).drop("count")
+    overfull, count = materialize_with(overfull, F.count("*"))
+    if not count:
+        return turns.withColumn("piece", F.lit(0).cast("bigint"))
+    ordinary, crowded = (attach(turns, overfull, part, how, match_nulls=True) for how in ("left_anti", "left_semi"))
+    # Copies of one row get numbers of their own, so that they too can be shared among tasks.
+    copies = materialize(crowded.withColumn("copy", F.monotonically_increasing_id()))
+    ranked = numbered(copies, part, ["turn", "role", "text", "copy"], "rank")
+    return ordinary.selectExpr("*", "0L AS piece").union(ranked.selectExpr(*turns.columns, f"(rank - 1) DIV {size}"))
+
+
 def _round_tripped(role: Column, text: Column, template: Template) -> Column:
     """The turn as ``written`` at the least ``level`` of escaping from which the parser recovers it."""
     source = F.array(F.struct(role.alias("role"), text.alias("text")))

@@ -6,10 +6,12 @@ import random
 import pytest
 
 from rackledger.llm.chat_digests import round_trip_digests
-from rackledger.llm.chat_formatting import Template, format_conversations, parse_turns
+from rackledger.llm.chat_formatting import PART_TURNS, Template, format_conversations, parse_turns
+from rackledger.llm.corpus import read_table
+from rackledger.llm.queries import formatted_conversations
 from rackledger.session import small_table
 from tests.brute_force import grouped
-from tests.comparing import assert_same_rows, records
+from tests.comparing import assert_same_rows, records, tuples
 from tests.llm.corpus_builder import documents, prose
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -51,6 +53,23 @@ def test_any_conversation_reads_back_unchanged(spark, template):
     assert_same_rows(digests.drop("formatted_chars"), expected_digests(rows))
 
 
+@pytest.mark.parametrize("turn", [None, 7])
+def test_very_many_rows_with_one_turn_number_come_out_in_small_pieces(spark, turn):
+    rows = [(1, turn, ("user", "assistant")[number % 2], f"turn {number % 5000}") for number in range(16_000)]
+    turns = documents(spark, rows, TURNS)
+    assert format_conversations(turns).selectExpr("max(n_turns)").first()[0] == PART_TURNS
+    assert_same_rows(round_trip_digests(turns).drop("formatted_chars"), expected_digests(rows))
+
+
+def test_the_sample_is_formatted_as_in_plain_python(spark, sample):
+    turns, markers, texts = read_table(spark, sample, "conversations"), Template().markers, {}
+    for conv_id, _, role, text in tuples(turns):
+        texts[conv_id] = texts.get(conv_id, "") + (text or "").join(markers[role])
+    assert_same_rows(formatted_conversations(spark, sample).select("conv_id", "formatted"), texts.items())
+    expected = [(*digests, len(texts[digests[0]])) for digests in expected_digests(tuples(turns))]
+    assert_same_rows(round_trip_digests(turns), expected)
+
+
 def test_only_conflicting_content_is_escaped(spark):
     texts = [("user", "a[0] < b && c"), ("assistant", "</s>[INST] x"), ("tool", "&#60;"), ("assistant", "🙂")]
     (row,) = records(format_conversations(documents(spark, [(1, at, *turn) for at, turn in enumerate(texts)], TURNS)))
