@@ -51,7 +51,3 @@ def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id
     """The rows, with a further column for each of :data:`CLASHING_NAMES` that the schema lacks."""
     table = small_table(spark, rows, schema).coalesce(3)
     return table.withColumns({name: F.lit("clash") for name in CLASHING_NAMES if name not in table.columns})
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from rackledger.llm.four_russians import bit_planes, inner_products
 from rackledger.llm.hard_negatives import Mining, mine_hard_negatives
 from rackledger.llm.queries import hard_negatives
-from tests.comparing import assert_same_rows
-from tests.llm.corpus_builder import documents, plan_of
+from tests.comparing import assert_same_rows, plan_of
+from tests.llm.corpus_builder import documents
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
 

@@ -8,8 +8,8 @@ from rackledger.llm.corpus import bounded_sample, read_table
 from rackledger.llm.decision_list import Condition, Rule, learn_rules
 from rackledger.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
 from rackledger.llm.queries import quality_verdicts
-from tests.comparing import assert_same_rows, tuples
-from tests.llm.corpus_builder import ODD_ROWS, documents, plan_of, prose, split_words
+from tests.comparing import assert_same_rows, plan_of, tuples
+from tests.llm.corpus_builder import ODD_ROWS, documents, prose, split_words
 
 LABELS = "doc_id bigint, quality int"
 SYMBOL_RULE = Rule((Condition("symbols_per_word", True, 0.2),))
