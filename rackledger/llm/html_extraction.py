@@ -92,8 +92,13 @@ def main_lines(lines: Sequence[Line], partner_outline: Sequence[int]) -> tuple[l
     shared = set(aligned_places(outline(lines), partner_outline))
     prose = {place: len(line.text) for place, line in enumerate(lines) if line.is_prose and not line.in_chrome}
     is_copy = sum(prose.get(place, 0) for place in shared) >= COPY_SHARE * sum(prose.values())
-    template = shared - {place for place in prose if is_copy or lines[place].article}
+    template = shared - {place for place in prose if is_copy or lines[place].article and not lines[place].is_suspect}
     own = [place for place, line in enumerate(lines) if place not in template and not line.in_chrome]
+    # Within an article, differencing has decided on the suspects. Elsewhere they go, unless they are the page's text.
+    trusted = [place for place in own if lines[place].article or not lines[place].is_suspect]
+    titles = [place for place in own if lines[place].is_title]
+    if any(place in prose and place not in titles for place in trusted) and (not titles or titles[-1] in trusted):
+        own = trusted
     return [lines[place] for place in article_places(lines, own)], len(template)
 
 

@@ -34,6 +34,11 @@ CHROME_NAMES = frozenset(
     pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
     """.split()
 )
+# Words that only tell the shape or the place of what the other words of a name mean, as in "cookie-bar".
+LAYOUT_NAMES = frozenset(
+    """area bar block body bottom box button buttons container icons inner item items left links list main outer panel
+    posts right section site slot top widget wrap wrapper""".split()
+)
 # Classes and ids that mark a header.
 HEADER_NAMES = frozenset("header site-header".split())
 # A class that starts with one of these words tells what a wrapper also contains, as in "has-sidebar".
@@ -64,6 +69,7 @@ class Line(NamedTuple):
     in_chrome: bool
     in_main: bool
     article: int  # the number of the article that it is in, 0 outside of any
+    is_suspect: bool  # under a name that may or may not mean chrome
     joined_at: int  # how many containers hold both it and the line before
 
 
@@ -76,6 +82,7 @@ class _Element(NamedTuple):
     in_link: bool = False
     in_chrome: bool = False
     chrome_names: int = 0
+    is_suspect: bool = False
     in_header: bool = False
     in_main: bool = False
     article: int = 0
@@ -85,8 +92,11 @@ def text_lines(html: str) -> list[Line]:
     """The page's blocks of text in order, with references decoded and each run of white space as one space."""
     reader = _read(html, tolerated_names=0)
     # Some sites wrap everything in a form, or in an element that is named after its sidebar.
-    if reader.names_around_title and not any(line.is_prose and not line.in_chrome for line in reader.lines):
-        reader = _read(html, tolerated_names=reader.names_around_title)
+    shown = [line for line in reader.lines if not line.in_chrome]
+    hides_article = any(line.is_title and line.article for line in reader.lines) and not any(line.article for line in shown)
+    names = reader.names_around_title or reader.names_around_article
+    if names and (hides_article or not any(line.is_prose or line.article or line.in_main for line in shown)):
+        reader = _read(html, tolerated_names=names)
     return reader.lines
 
 
@@ -116,7 +126,7 @@ class _Reader:
 
     def __init__(self, tolerated_names: int):
         self.tolerated_names = tolerated_names
-        self.names_around_title = self.articles = self.least_depth = 0
+        self.names_around_title = self.names_around_article = self.articles = self.least_depth = 0
         self.lines: list[Line] = []
         self.pieces: list[tuple[str, _Element]] = []
         self.stack = [_Element()]
@@ -135,6 +145,8 @@ class _Reader:
                 self.end(self.stack[-1].tag)
         if tag not in VOID_TAGS and tag not in ROOT_TAGS and not (tag == "svg" and attributes.endswith("/")):
             self.stack.append(_child(self.stack[-1], tag, attributes, self.articles + 1))
+            if not self.articles and self.stack[-1].article:
+                self.names_around_article = self.stack[-1].chrome_names
             self.articles = max(self.articles, self.stack[-1].article)
             self.open_tags[tag] += 1
 
@@ -162,15 +174,16 @@ class _Reader:
         is_link = 2 * linked > len(text) and holder.prose_tag not in ("p", "h1")
         is_prose = not is_link and (bool(holder.prose_tag) or len(text) >= PROSE_CHARS)
         is_title = holder.prose_tag == "h1"
-        place = (self._is_chrome(holder), holder.in_main, holder.article, self.least_depth)
+        place = (self._is_chrome(holder), holder.in_main, holder.article, holder.is_suspect, self.least_depth)
         self.lines.append(Line(text, is_prose, is_link, is_title, *place))
         self.least_depth = self.stack[-1].depth
         if is_title:
             self.names_around_title = holder.chrome_names
 
     def _is_chrome(self, element: _Element) -> bool:
-        """Of a header, only the heading of an article or main part belongs to the text."""
-        if element.in_header and not (element.prose_tag in HEADING_TAGS and (element.article or element.in_main)):
+        """Of a header, only the heading of a main part, or an article's heading and lead, belongs to the text."""
+        is_heading = element.prose_tag in HEADING_TAGS and (element.article or element.in_main)
+        if element.in_header and not is_heading and not (element.prose_tag == "p" and element.article):
             return True
         return element.in_chrome or element.chrome_names > self.tolerated_names
 
@@ -185,19 +198,23 @@ def _child(parent: _Element, tag: str, attributes: str, next_article: int) -> _E
     is_hidden = "hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
     # An article within another is a comment on it.
     is_chrome = tag in CHROME_TAGS or is_hidden or (tag == "article" and parent.article > 0)
+    # A name with other words, such as "share-price", is no verdict on an article, on its parts or on what is around it.
+    hints = [parts for parts in map(_NAME_PART.findall, names) if _hints_at_chrome(parts)]
+    is_plain = tag == "form" or any(set(parts) <= CHROME_NAMES | LAYOUT_NAMES for parts in hints)
+    opens_content = is_main or is_article and not parent.article
     return _Element(
         tag,
         depth=parent.depth + (tag in CONTAINER_TAGS),
         prose_tag=tag if tag in PROSE_TAGS else parent.prose_tag,
         in_link=parent.in_link or (tag == "a" and "href" in values),
         in_chrome=parent.in_chrome or is_chrome,
-        chrome_names=0 if is_main else parent.chrome_names + (tag == "form" or any(map(_is_chrome_name, names))),
+        chrome_names=0 if is_main else parent.chrome_names + is_plain,
+        is_suspect=not opens_content and (parent.is_suspect or bool(hints) and not is_plain),
         in_header=parent.in_header or tag == "header" or not HEADER_NAMES.isdisjoint(names),
         in_main=parent.in_main or is_main,
         article=parent.article or next_article * is_article,
     )
 
 
-def _is_chrome_name(name: str) -> bool:
-    parts = _NAME_PART.findall(name)
+def _hints_at_chrome(parts: list[str]) -> bool:
     return not CHROME_NAMES.isdisjoint(parts) and parts[0] not in STATE_NAMES

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from rackledger.llm.alignment import aligned_places
 from rackledger.llm.corpus import read_table
-from rackledger.llm.html_extraction import extract_main_text, main_lines, nearest_urls
+from rackledger.llm.html_extraction import extract_main_text, main_lines, nearest_urls, outline
 from rackledger.llm.html_lines import text_lines
 from rackledger.llm.queries import page_texts
 from rackledger.session import small_table
@@ -57,8 +57,19 @@ def test_an_alignment_is_a_longest_common_subsequence(own, other):
         ("<div>Buy</div><div><h1>Title</h1><div><p>one</div><div><p>two</div></div><p>Me too", ["Title", "one", "two"]),
         ('<table><td><a href="/">Home</a><td><p>first of<ul><li>two lines</ul><td>Ad', ["first of", "two lines"]),
         ('<h2 id="related-work">Related</h2><pre>x  <i class="comment"># y</i></pre>', ["Related", "x # y"]),
+        ('<div class="content-sidebar-wrap"><article><h2>Title</h2><p>Body', ["Title", "Body"]),
+        ('<div class="sidebar-wrap"><article><h2>Title</h2><p>Body<p class="ad">Buy', ["Title", "Body"]),
+        ('<p>Our tagline</p><article class="post comments-open"><h1>Title</h1><p>Body', ["Title", "Body"]),
+        ('<p>Our tagline</p><article class="sponsored"><h1>Title</h1><p>Body', ["Title", "Body"]),
+        (
+            '<article><header><h1>Title</h1><p>Lead</header><section id="related-work"><p>Others</section>'
+            '<p class="share-price">Price</p><div class="share-buttons">Share',
+            ["Title", "Lead", "Others", "Price"],
+        ),
+        ('<div class="content-sidebar"><h1>Title</h1><p>Body</div>', ["Title", "Body"]),
+        ('<h1>Title</h1><p>Body<p class="comment-text">Me too', ["Title", "Body"]),
     ],
-    ids=range(15),
+    ids=range(22),
 )
 def test_markup_alone(page, expected):
     kept, _ = main_lines(text_lines(page), [])
@@ -96,6 +107,31 @@ def test_differencing_removes_templates_and_spares_copies(spark):
     assert_same_rows(extracted.select("page_id", "url", "text"), [*expected, expected[5], *odd_expected])
 
 
+def test_texts_equal_pairing_aligning_and_deleting_in_plain_python(spark):
+    chance, notices = random.Random(1), [f"Notice {number}" for number in range(12)]
+    urls = sorted({f"http://{chance.choice('gh')}/{''.join(chance.choices('ab/', k=5))}" for _ in range(150)})
+    pages = {
+        url: [line for at, notice in enumerate(notices) for line in chance.sample([notice, f"{url} {at}"], chance.randint(1, 2))]
+        for url in urls
+    }
+    expected = []
+    for at, url in enumerate(urls):
+        neighbours = [other for other in urls[max(at - 1, 0) : at + 2] if other != url and other[:8] == url[:8]]
+        partner = max(neighbours, key=lambda other: len(os.path.commonprefix([url, other])))
+        # The notices keep their order, so all that two pages share are a common subsequence.
+        expected.append((at, urls.index(partner), "\n".join(line for line in pages[url] if line not in pages[partner])))
+    rows = [(at, url, "<br>".join(pages[url])) for at, url in enumerate(urls)]
+    assert_same_rows(extract_main_text(documents(spark, rows, PAGES)).select("page_id", "partner_id", "text"), expected)
+
+
+def test_differencing_decides_on_doubtful_names_within_an_article():
+    def page(seed: int) -> str:
+        return f'<article><p>{prose(40, seed)}<p class="share-price">Up {seed}<p class="share-prompt">Tell your friends'
+
+    kept, shared = main_lines(text_lines(page(1)), outline(text_lines(page(2))))
+    assert [line.text for line in kept] == [prose(40, 1), "Up 1"] and shared == 1
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(documents(spark, [], PAGES)).isEmpty()
 
