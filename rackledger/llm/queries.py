@@ -112,9 +112,11 @@ def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secret_filter(spark: SparkSession, folder: str) -> Forest:
-    """The forest for a corpus folder: fitted on its table ``reviewed_findings``, or else on the starter findings."""
+    """The forest for a corpus folder: fitted on its ``reviewed_findings`` if they have both labels, else on the starters."""
     if has_table(spark, folder, "reviewed_findings"):
-        return learn_secret_filter(read_table(spark, folder, "reviewed_findings"))
+        reviewed = read_table(spark, folder, "reviewed_findings")
+        if reviewed.agg(F.count_distinct("is_secret")).first()[0] == 2:
+            return learn_secret_filter(reviewed)
     return learn_secret_filter(starter_findings(spark))
 
 

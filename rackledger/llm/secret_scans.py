@@ -29,7 +29,7 @@ DICTIONARY = """
 """.split()
 
 # Neighbouring words that announce a credential, and those that announce something harmless.
-SECRET_WORDS = "api auth bearer credential key login pass private pwd secret signing token".split()
+SECRET_WORDS = "api auth bearer credential key login pass passwd password private pwd secret signing token".split()
 HARMLESS_WORDS = """
     checksum commit digest dummy etag example fake hash integrity md5 public revision sha trace uuid
 """.split()
@@ -48,12 +48,14 @@ _PRIVATE_KEY = r"-----BEGIN[A-Z ]{1,20}PRIVATE KEY[A-Z ]{0,8}-----(?:[\w\s+/=:,\
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 # Twenty key characters or more that are not just one long word.
 _LONG_RUN = rf"(?={_KEY_CHAR}{{20}})(?![A-Z]?[a-z]++(?!{_KEY_CHAR})){_KEY_CHAR}++={{0,2}}"
-_ASSIGNED = r"""(?<=(?i:password|passwd|pwd|secret|token|key)["']? {0,2}[:=] {0,2}["']?)[^\s"',;]{8,}+"""
+_NAME = "(?i:password|passwd|pwd|secret|token|key)"
+_ASSIGNED = rf"""(?=[^\s"',;=>][^\s"',;]{{7}})(?<={_NAME}["']?[ \t]{{0,16}}(?:=>|:=|[:=])[ \t]{{0,8}}["']?)[^\s"',;]++"""
+_IN_ELEMENT = rf"(?<={_NAME}>)[^\s<]{{8,}}+(?=</)"
 _IN_ADDRESS = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}+(?=@)"
 # The first look behind each alternative is cheap and rules out nearly every position of a text.
-_CANDIDATE = (
+CANDIDATE = (
     rf"(?<!{_KEY_CHAR})(?:{_PRIVATE_KEY}|{_WEB_TOKEN}"
-    rf"""|(?<=[:="']|[:= ] )(?:{_IN_ADDRESS}|{_ASSIGNED})|{_LONG_RUN})"""
+    rf"""|(?<=[:=>"'\t]|[:=> ] )(?:{_IN_ADDRESS}|{_ASSIGNED}|{_IN_ELEMENT})|{_LONG_RUN})"""
 )
 
 _KINDS_OF_CHARACTERS = "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
@@ -112,8 +114,8 @@ def redact_secrets(docs: DataFrame, forest: Forest, path: str = "source", min_sc
 def _scanned(rows: DataFrame, forest: Forest, min_score: float) -> DataFrame:
     """Add ``findings`` and ``redacted``. The text is cut into candidate ``values`` and the ``gaps`` around them."""
     values, gaps, scores = F.col("values"), F.col("gaps"), F.col("scores")
-    rows = with_decoded(rows, "values", F.regexp_extract_all(or_empty("text"), F.lit(_CANDIDATE), 0))
-    between_values = F.when(F.size(values) > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text"))
+    rows = with_decoded(rows, "values", F.regexp_extract_all(or_empty("text"), F.lit(CANDIDATE), 0))
+    between_values = F.when(F.size(values) > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
     rows = with_decoded(rows, "gaps", between_values)
 
     def features(value: Column, at: Column) -> Column:
@@ -154,10 +156,12 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
             "case_transitions": ratio(F.regexp_count(value, F.lit("[a-z][A-Z]")), length),
             "standstills": ratio(F.regexp_count(value, F.lit(r"(.)(?=\1)")), length),
             "dictionary_coverage": ratio(matched_chars(value, f"(?i){longest_first}"), length),
+            "is_code": value.rlike(r"[<(\[{]|^\$|^[a-z]+\.[a-z_]+"),
             "has_issuer_prefix": value.rlike(f"^(?:{'|'.join(ISSUER_PREFIXES)})"),
             "secret_path": mentions(path, SECRET_PATHS),
             "harmless_path": mentions(path, HARMLESS_PATHS),
             "secret_word_before": preceding.rlike(rf"(?i)(?:{'|'.join(SECRET_WORDS)})[\W_]*(?:is\W+)?$|://[^\s/]*:$"),
+            "password_word_before": preceding.rlike(r"(?i)(?:password|passwd|pwd)[\W_]*(?:is\W+)?$|://[^\s/]*:$"),
             "harmless_word_before": names(preceding, HARMLESS_WORDS),
             "harmless_word_after": names(F.left(after, F.lit(_CONTEXT_CHARS)), HARMLESS_WORDS),
         }

@@ -11,23 +11,29 @@ from pyspark.sql import functions as F
 from rackledger.llm.secret_scans import DICTIONARY, ISSUER_PREFIXES
 from rackledger.operators.rows import fenced
 
-# What typically precedes a credential, a harmless hash, and anything at all.
+# What typically precedes a key, a password, a harmless hash, and anything at all.
 SECRET_LEADS = [
     'api_key = "',
     '"client_secret": "',
     "Authorization: Bearer ",
     "export ACCESS_TOKEN=",
-    "password: ",
-    "postgres://app:",
     "signingKey: '",
-    "the password is ",
 ]
+PASSWORD_LEADS = ["DB_PASSWD=", "password: ", "postgres://app:", "pwd = '", "the password is "]
 HASH_LEADS = ["checksum = '", "commit ", "digest: sha256:", 'ETag: "', '"integrity": "', "md5 ", "revision=", "trace "]
 PLAIN_LEADS = ["", "and then ", "import ", 'name = "', "see ", "value: ", "| "]
 # Text before the lead. Its harmless words belong to something else, and must not excuse a credential.
 BYSTANDERS = ["", "", "a dummy, ", "commit it.\n", "in public ", "it was so ", "one example; "]
 TRAILS = ["", '"', '",\n', " and more words", "; // example", " (public)", "\ncommit", "@db.example.com/app"]
-PATHS = ["", *"app/main.py config/prod.env deploy/values.yaml docs/README.md forum tests/a.py yarn.lock".split()]
+# Where anything may turn up, where credentials are kept, and where hashes and examples are.
+PLAIN_PATHS = ["", "app/main.py", "forum"]
+GUARDED_PATHS = ["config/prod.env", "deploy/values.yaml"]
+OPEN_PATHS = ["docs/README.md", "tests/a.py", "yarn.lock"]
+# Words that people build their passwords from.
+EVERYDAY_WORDS = """
+    apple autumn castle coffee dragon falcon garden guitar hunter island jungle lemon monkey orange pepper planet rabbit
+    river shadow silver summer sunshine thunder tiger violet winter yellow
+""".split()
 PLACEHOLDERS = [
     "${ACCESS_TOKEN}",
     "********",
@@ -45,7 +51,11 @@ SYLLABLES = "an ber cion der eau ein gen heit ing lich ment on que re sch ter ti
 
 
 def starter_findings(spark: SparkSession, rows: int = 3000, seed: int = 0) -> DataFrame:
-    """Random keys and passwords as secrets; hashes, ids, identifiers, long words and placeholders as false alarms."""
+    """Random keys and passwords as secrets; hashes, ids, identifiers, long words and placeholders as false alarms.
+
+    Secrets are likelier in some paths and false alarms in others. A password of plain words is only an example if
+    it stands in documentation or tests.
+    """
 
     def draw(purpose: str, choices: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(f"{seed} {purpose}")), F.lit(choices)).cast("int")
@@ -62,6 +72,7 @@ def starter_findings(spark: SparkSession, rows: int = 3000, seed: int = 0) -> Da
     length = pick("length", [20, 24, 32, 32, 36, 40, 40, 48, 64])
     alphanumeric = F.regexp_replace(base64, "[+/]", "")
     words, syllables = several("word", DICTIONARY, 4), F.array_join(several("syllable", SYLLABLES, 8), "")
+    everyday = several("everyday", EVERYDAY_WORDS, 4)
     key_body = F.concat(F.lit(" PRIVATE KEY-----\n"), F.repeat(base64, 12), F.lit("\n-----END PRIVATE KEY-----"))
     prefix = pick("prefix", ISSUER_PREFIXES)
     issued_part = (
@@ -72,6 +83,8 @@ def starter_findings(spark: SparkSession, rows: int = 3000, seed: int = 0) -> Da
     values = {
         "random": F.left(pick("code", [digest, F.upper(digest), base64, alphanumeric]), length),
         "password": F.concat(F.left(alphanumeric, 8 + draw("short", 10)), pick("mark", ["", "!", "#7"])),
+        "chosen": F.concat(F.initcap(everyday[0]), pick("sign", ["", "", *"!#@_"]), draw("number", 100_000).cast("string")),
+        "phrase": F.concat_ws("", F.slice(everyday, 1, 2 + draw("phrase", 3))),
         "issued": F.concat(prefix, issued_part),
         "unique_id": F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
         "placeholder": pick("placeholder", [*PLACEHOLDERS, F.concat(prefix, F.repeat(pick("filler", "xX0"), 24))]),
@@ -87,21 +100,27 @@ def starter_findings(spark: SparkSession, rows: int = 3000, seed: int = 0) -> Da
             ],
         ),
     }
+    guarded, anywhere = PLAIN_PATHS + GUARDED_PATHS, PLAIN_PATHS + GUARDED_PATHS + OPEN_PATHS
     kinds = [
-        ("random", SECRET_LEADS, True),
-        ("random", SECRET_LEADS, True),
-        ("password", SECRET_LEADS, True),
-        ("issued", SECRET_LEADS + PLAIN_LEADS, True),
-        ("random", HASH_LEADS + PLAIN_LEADS, False),
-        ("unique_id", HASH_LEADS + PLAIN_LEADS, False),
-        ("placeholder", SECRET_LEADS, False),
-        ("wordy", SECRET_LEADS + PLAIN_LEADS, False),
+        ("random", SECRET_LEADS, guarded + anywhere, True),
+        ("random", SECRET_LEADS + PASSWORD_LEADS, guarded + anywhere, True),
+        ("password", SECRET_LEADS + PASSWORD_LEADS, guarded + anywhere, True),
+        ("chosen", PASSWORD_LEADS, guarded, True),
+        ("phrase", PASSWORD_LEADS, guarded, True),
+        ("issued", SECRET_LEADS + PLAIN_LEADS, guarded + anywhere, True),
+        ("random", HASH_LEADS + PLAIN_LEADS, anywhere + OPEN_PATHS, False),
+        ("unique_id", HASH_LEADS + PLAIN_LEADS, anywhere + OPEN_PATHS, False),
+        ("placeholder", SECRET_LEADS + PASSWORD_LEADS, anywhere + OPEN_PATHS, False),
+        ("phrase", PASSWORD_LEADS, OPEN_PATHS, False),
+        ("wordy", SECRET_LEADS + PLAIN_LEADS, anywhere + OPEN_PATHS, False),
     ]
     findings = [
-        F.struct(F.col(value).alias("value"), pick("lead", leads).alias("before"), F.lit(label).alias("is_secret"))
-        for value, leads, label in kinds
+        F.struct(F.col(value), pick("lead", leads), pick("path", paths), F.lit(label)).cast(
+            "struct<value string, before string, path string, is_secret boolean>"
+        )
+        for value, leads, paths, label in kinds
     ]
-    around = {"after": pick("trail", TRAILS), "path": pick("path", PATHS), "earlier": pick("earlier", BYSTANDERS)}
+    around = {"after": pick("trail", TRAILS), "earlier": pick("earlier", BYSTANDERS)}
     made_up = fenced(spark.range(rows, numPartitions=1).withColumns(values))
     finding = F.inline(F.array(pick("kind", findings)))
     placed = made_up.select(finding, *(text.alias(name) for name, text in around.items()))

@@ -2,14 +2,29 @@
 
 import random
 import string
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import regex
 
 from rackledger.llm.corpus import read_table
-from rackledger.llm.forest import Forest, fit_forest
+from rackledger.llm.forest import Forest, Split, fit_forest
 from rackledger.llm.queries import secret_findings
-from rackledger.llm.secret_scans import REDACTION, learn_secret_filter, redact_secrets, scan_secrets
+from rackledger.llm.secret_scans import (
+    CANDIDATE,
+    DICTIONARY,
+    HARMLESS_PATHS,
+    HARMLESS_WORDS,
+    ISSUER_PREFIXES,
+    REDACTION,
+    SECRET_PATHS,
+    SECRET_WORDS,
+    learn_secret_filter,
+    redact_secrets,
+    scan_secrets,
+)
 from rackledger.llm.starter_findings import starter_findings
 from rackledger.session import small_table
 from tests.comparing import assert_same_rows, plan_of, records, tuples
@@ -53,6 +68,47 @@ def false_alarms(seed: int) -> list[str]:
     ]
 
 
+def plain_findings(text: str, path: str, forest: Forest):
+    """The start, length and score of each candidate, with its features counted character by character."""
+
+    def kind(character: str) -> str:
+        return "a" if character.islower() else "A" if character.isupper() else "0" if character.isdigit() else "-"
+
+    def has_harmless_word(near: str) -> bool:
+        return any(word in HARMLESS_WORDS for word in regex.findall(r"(?<![\p{L}@])(md5|\p{L}++)(?![.@]?\p{L})", near.lower()))
+
+    earliest = 0
+    for found in regex.finditer(CANDIDATE, text):
+        value, before = found[0], text[max(found.start() - 32, earliest) : found.start()]
+        steps, earliest = Counter(kind(one) + kind(two) for one, two in pairwise(value)), found.start()
+        lead, in_address = regex.sub(r"[\W_]*(is\W+)?$", "", before.lower()), regex.search(r"://[^\s/]*:$", before)
+        known = regex.findall("|".join(sorted(DICTIONARY, key=len, reverse=True)), value.lower())
+        counts = {
+            "kind_transitions": sum(count for step, count in steps.items() if step[0] != step[1]),
+            "digit_transitions": sum(steps[step] for step in ("0a", "0A", "a0", "A0")),
+            "case_transitions": steps["aA"],
+            "standstills": sum(one == two for one, two in pairwise(value)),
+            "dictionary_coverage": sum(map(len, known)),
+        }
+        features = {name: count / len(value) for name, count in counts.items()} | {
+            "length": len(value),
+            "is_code": bool(set(value) & set("<([{") or regex.match(r"\$|[a-z]+\.[a-z_]", value)),
+            "has_issuer_prefix": value.startswith(tuple(ISSUER_PREFIXES)),
+            "secret_path": any(part in path for part in SECRET_PATHS),
+            "harmless_path": any(part in path for part in HARMLESS_PATHS),
+            "secret_word_before": lead.endswith(tuple(SECRET_WORDS)) or bool(in_address),
+            "password_word_before": lead.endswith(("password", "passwd", "pwd")) or bool(in_address),
+            "harmless_word_before": has_harmless_word(before),
+            "harmless_word_after": has_harmless_word(text[found.end() :][:32]),
+        }
+        total = 0.0
+        for node in forest.trees:
+            while isinstance(node, Split):
+                node = node.at_most if features[node.feature] <= node.threshold else node.above
+            total += node
+        yield found.start(), len(value), total / len(forest.trees)
+
+
 @pytest.fixture(scope="module")
 def forest(spark) -> Forest:
     return learn_secret_filter(starter_findings(spark))
@@ -78,6 +134,27 @@ def test_a_harmless_word_that_belongs_to_something_else_excuses_no_secret(spark,
     assert sorted(tuples(scanned)) == [(seed, line.format(REDACTION)) for seed, line in enumerate(lines)]
 
 
+def test_passwords_that_people_choose_are_found_however_they_are_assigned(spark, forest):
+    assignments = ['password = "{}"', "password: {}", 'password    = "{}"', "'password' => '{}'", "<password>{}</password>"]
+    values = ["Welcome@12345", "correcthorsebatterystaple", "Tr0ub4dor&3", made_up(14, 3)]
+    cases = [(line.format(value), line.format(REDACTION)) for line in assignments for value in values]
+    cases += [(line, line) for line in ("password: ${DB_PASSWORD}", "password = config.get_password()", "pwd=********")]
+    rows = [(number, text, "config/prod.env") for number, (text, _) in enumerate(cases)]
+    rows.append((len(cases), "password: correcthorsebatterystaple", "docs/guide.md"))
+    scanned = scan_secrets(documents(spark, rows, DOCUMENTS), forest).select("doc_id", "redacted")
+    assert tuples(scanned) == list(enumerate([*(redacted for _, redacted in cases), rows[-1][1]]))
+
+
+def test_findings_equal_those_of_a_plain_scan(spark, forest):
+    lines = [line.format(value) for line, value in secrets(1)] + false_alarms(1) + [prose(5, 1), "an example, é🙂"]
+    chance, paths = random.Random(2), ["web", "config/prod.env", "tests/a.py"]
+    rows = [(at, chance.choice(" \n").join(chance.choices(lines, k=6)), chance.choice(paths)) for at in range(100)]
+    expected = [(at, *finding) for at, text, path in rows for finding in plain_findings(text, path, forest)]
+    threshold = sorted(score for *_, score in expected)[len(expected) // 2]
+    scanned = scan_secrets(documents(spark, rows, DOCUMENTS), forest, min_score=threshold)
+    assert_same_rows(scanned.selectExpr("doc_id", "inline(findings)"), [(*row, row[-1] >= threshold) for row in expected])
+
+
 def test_findings_locate_every_secret_of_a_long_text(spark, forest):
     values = [made_up(40, seed, HEX) for seed in range(2000)]
     text = prose(50_000, 0) + "".join(f' é🙂 secret="{value}"' for value in values)
