@@ -2,8 +2,8 @@
 
 The runs that a table contains are committed with its rows, each with a fingerprint of its input. So a run is never
 merged twice, and a job that was stopped goes on with the next run. If retries or further sites land for a run that is
-merged already, the table goes back to its version from before that run, and the runs from there on are merged again.
-Keep a run's inputs and the table's earlier files for as long as that may happen.
+merged already, the runs from there on are merged again. For that, the rows that a run may change are first copied to a
+state table. Keep a run's inputs for as long as late ones may land.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,8 @@ from rackledger.sources.resources import RESOURCE_RUN
 CURRENT_VALUES = ("vm_name", "power_state", "app_id", "current_host", "memory")
 VERSIONED_VALUES = ("power_state", "app_id", "current_host", "virtual_cpu", "memory")
 
-_OPEN_VERSIONS = "open"
+# The partition of the rows that a later run may change.
+_OPEN = "open"
 
 
 class _Run(NamedTuple):
@@ -33,7 +34,6 @@ class _Run(NamedTuple):
 
     day: str
     fingerprint: Any
-    version_before: int
 
 
 def vm_current_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -41,16 +41,18 @@ def vm_current_upsert(spark: SparkSession, source: str, target: str | None = Non
 
     Each value is the latest that is known, so a failed fetch loses nothing. Vanished machines stay, inactive.
     """
-    table = Warehouse(spark, target).table("vm_current")
-    for runs, machines in _unmerged_runs(Landing(spark, source), table, CURRENT_VALUES, in_order=False):
+    landing, warehouse = Landing(spark, source), Warehouse(spark, target)
+    table, copies = warehouse.table("vm_current"), warehouse.state("vm_current_before_run")
+    for runs, machines in _unmerged_runs(landing, table, copies, CURRENT_VALUES, in_order=False):
         _merge_current(table, machines, runs)
     return table.read().drop(*(f"{name}_run" for name in CURRENT_VALUES))
 
 
 def vm_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each virtual machine's configurations as dated versions in the table ``vm_history``; return it."""
-    table = Warehouse(spark, target).table("vm_history")
-    for runs, machines in _unmerged_runs(Landing(spark, source), table, ("vm_name", *VERSIONED_VALUES), in_order=True):
+    landing, warehouse = Landing(spark, source), Warehouse(spark, target)
+    table, copies = warehouse.table("vm_history"), warehouse.state("vm_history_before_run")
+    for runs, machines in _unmerged_runs(landing, table, copies, ("vm_name", *VERSIONED_VALUES), in_order=True):
         _merge_history(table, machines, runs)
     return table.read()
 
@@ -94,7 +96,7 @@ def _merge_current(table: Table, machines: DataFrame, runs: list[_Run]) -> None:
         *(F.expr(f"max_by({name}, {name}_run) AS {name}") for name in CURRENT_VALUES),
         *(F.expr(f"max({name}_run) AS {name}_run") for name in CURRENT_VALUES),
     )
-    table.replace(merged, {"runs": runs})
+    table.update(merged, _OPEN, table.partitions(), {"runs": runs})
 
 
 def _merge_history(table: Table, machines: DataFrame, runs: list[_Run]) -> None:
@@ -106,7 +108,7 @@ def _merge_history(table: Table, machines: DataFrame, runs: list[_Run]) -> None:
         "resource_id", "int(NULL) AS version_no", "run_date AS valid_from", "1L AS runs_seen", *VERSIONED_VALUES
     )
     if table.exists():
-        rows = table.read([_OPEN_VERSIONS]).drop("valid_to").unionByName(rows)
+        rows = table.read([_OPEN]).drop("valid_to").unionByName(rows)
     # An unchanged machine falls into one group with its open version. Both steps share one shuffle.
     versions = (
         rows.repartition("resource_id")
@@ -126,24 +128,27 @@ def _merge_history(table: Table, machines: DataFrame, runs: list[_Run]) -> None:
         "runs_seen",
         *VERSIONED_VALUES,
     )
-    partition = F.coalesce(F.col("valid_to").cast("string"), F.lit(_OPEN_VERSIONS))
-    table.update(numbered, partition, [_OPEN_VERSIONS], {"runs": runs})
+    partition = F.coalesce(F.col("valid_to").cast("string"), F.lit(_OPEN))
+    table.update(numbered, partition, [_OPEN], {"runs": runs})
 
 
 def _unmerged_runs(
-    landing: Landing, table: Table, columns: tuple[str, ...], in_order: bool
+    landing: Landing, table: Table, copies: Table, columns: tuple[str, ...], in_order: bool
 ) -> Iterator[tuple[list[_Run], DataFrame]]:
     """For each landed run that the table lacks, in order: the runs to commit with it, and its machines.
 
     All are decoded in one pass. If no run has ever listed a machine, an empty one makes the table exist.
     """
     landed = _fingerprints(landing)
-    runs = _rewind(table, landed, in_order)
+    runs = _rewind(table, copies, landed, in_order)
     pending = sorted(landed.keys() - {run.day for run in runs})
     decoded = some_runs(landing, VMS.only(*columns), list(map(date.fromisoformat, pending)))
     machines = materialize(decoded.sortWithinPartitions("run_date"))
     for run_date in run_dates(machines):
-        runs = [*runs, _Run(run_date.isoformat(), landed[run_date.isoformat()], table.version())]
+        day = run_date.isoformat()
+        if runs:
+            copies.update(table.read([_OPEN]), day, replacing=[day])
+        runs = [*runs, _Run(day, landed[day])]
         yield runs, machines.where(F.col("run_date") == run_date)
     if not table.exists():
         yield runs, machines
@@ -159,7 +164,7 @@ def _fingerprints(landing: Landing) -> dict[str, Any]:
     return {day.isoformat(): fingerprint for day, fingerprint, _ in runs.dropna().collect()}
 
 
-def _rewind(table: Table, landed: dict[str, Any], in_order: bool) -> list[_Run]:
+def _rewind(table: Table, copies: Table, landed: dict[str, Any], in_order: bool) -> list[_Run]:
     """Undo the merges from the first that is out of date or, if order matters, too early. Return the others."""
     runs = [_Run(*run) for run in table.notes().get("runs", [])]
     first_new = min(landed.keys() - {run.day for run in runs}, default=None)
@@ -167,6 +172,10 @@ def _rewind(table: Table, landed: dict[str, Any], in_order: bool) -> list[_Run]:
         if landed.get(run.day, run.fingerprint) != run.fingerprint or in_order and first_new and first_new < run.day:
             if gone := [later.day for later in runs[place:] if later.day not in landed]:
                 raise LoadError(f"late input needs the run of {gone[0]} merged again, but that is no longer landed")
-            table.restore(run.version_before)
+            if place:
+                undone = [_OPEN, *(later.day for later in runs[place:])]
+                table.update(copies.read([run.day]), _OPEN, undone, {"runs": runs[:place]})
+            else:
+                table.drop()
             return runs[:place]
     return runs

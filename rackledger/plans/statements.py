@@ -21,6 +21,7 @@ from rackledger.operators.columns import quoted, storable
 from rackledger.plans.statement_parts import StatementParts, statement_parts
 from rackledger.scratch import scratch_folder
 from rackledger.session import small_table
+from rackledger.sinks.changes import current_rows
 from rackledger.sinks.warehouse import Table, Warehouse
 from rackledger.sinks.writers import write_inferred
 from rackledger.sources.landing import Landing
@@ -28,7 +29,7 @@ from rackledger.sources.landing import Landing
 log = logging.getLogger(__name__)
 
 # The folders of the target that a statement can read, and what is added to the names in each.
-VIEW_ENDINGS = {"findings": "", "snapshots": "_snapshot", "quarantine": "_quarantine", "tables": ""}
+VIEW_ENDINGS = {"findings": "", "snapshots": "_snapshot", "quarantine": "_quarantine", "changes": "", "tables": ""}
 
 LARGE_STORAGE_BY_APPLICATION = """
     CREATE TABLE large_storage_by_application USING parquet AS
@@ -131,8 +132,9 @@ def _staging_session(warehouse: Warehouse) -> Iterator[SparkSession]:
             session.conf.set(setting, value)
     for area, ending in VIEW_ENDINGS.items():
         for name, table in Warehouse(session, warehouse.root.path).contents(area).items():
+            rows = current_rows(table) if area == "changes" else table.read()
             # Spark writes through a view of a bare scan, but not through a filter.
-            table.read().where("true").createOrReplaceTempView(quoted(name + ending))
+            rows.where("true").createOrReplaceTempView(quoted(name + ending))
 
     namespace = f"statement_{uuid.uuid4().hex}"
     session.sql(f"CREATE DATABASE {namespace} LOCATION :folder", {"folder": scratch_folder(session, "statement")})

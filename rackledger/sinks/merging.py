@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from rackledger.scratch import materialize, materialize_with
 from rackledger.sinks.warehouse import Table
 
-# Enough hash buckets for a few million resources or reports. A batch rewrites each bucket that it touches.
-BUCKETS = 16
-
 # Every batch adds a folder to each day of a ledger that it touches. More than this many are merged into one.
 FOLDERS_PER_DAY = 16
 
@@ -23,12 +20,6 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     return sorted(rows.agg(F.collect_set(partition.cast("string"))).first()[0])
 
 
-def bucketing(table: Table, key: str, buckets: int) -> tuple[Column, dict[str, int]]:
-    """The hash bucket of ``key``, and the notes that make the table keep its first number of ``buckets`` for good."""
-    notes = {"buckets": table.notes().get("buckets", buckets)}
-    return F.pmod(F.xxhash64(key), F.lit(notes["buckets"])), notes
-
-
 def upsert(
     table: Table,
     changes: DataFrame,
@@ -36,11 +27,11 @@ def upsert(
     combine: Callable[[DataFrame], DataFrame],
     notes: Mapping[str, Any] | None = None,
     key: str | None = None,
-) -> DataFrame:
-    """Stack ``changes`` on the stored rows of their partitions, and store and return what ``combine`` makes of both.
+) -> None:
+    """Stack ``changes`` on the stored rows of their partitions, and store what ``combine`` makes of both.
 
-    If a change alone doesn't tell where its stored row lies, name the integer ``key`` by which to look for it. Only
-    partitions whose range of keys overlaps that of the changes are searched.
+    If a change alone doesn't tell where its stored row lies, name the integer ``key`` by which to look for it. The
+    changes' range of keys is pushed into the scan, so Parquet skips the files outside it.
     """
     touched = []
     if table.exists():
@@ -48,8 +39,7 @@ def upsert(
         affected = changes.unionByName(_stored_rows(table, changes, key)) if key else changes
         touched = partitions_of(affected, partition)
         changes = table.read(touched).unionByName(changes)
-    table.update(combine(changes), partition, touched, notes, extent=(F.col(key), F.col(key)) if key else None)
-    return table.read(added_after=table.version() - 1)
+    table.update(combine(changes), partition, touched, notes)
 
 
 def unapplied_lines(
@@ -59,18 +49,20 @@ def unapplied_lines(
 
     Lines that are new to the ``ledger`` are added to it first, and only their report days are searched.
     Returns the ledger's lines that the table lacks, and the notes to commit with the table's next change.
-    After a stop between the two commits, the same lines are returned again. Applied lines are compacted.
+    After a stop between the two commits, the same lines are returned again. A day that has scattered is rewritten.
     """
     report_day, applied = F.to_date("reported_at"), table.notes().get("ledger_version", 0)
-    ledger.compact(report_day, applied, folders_per_day)
+    if scattered := [day for day, count in ledger.folder_counts().items() if count > folders_per_day]:
+        ledger.update(ledger.read(scattered), report_day, replacing=scattered)
     fresh = lines.select(*_LINE, *columns).distinct()
     if ledger.exists():
         fresh, days = materialize_with(fresh, F.collect_set(report_day.cast("string")))
         fresh = fresh.join(ledger.read(days), _LINE, "left_anti")
-    ledger.update(fresh, report_day)
-    return ledger.read(added_after=applied), {"ledger_version": ledger.version()}
+    ledger.update(fresh.withColumn("added_in", F.lit(ledger.version() + 1).cast("bigint")), report_day)
+    unapplied = ledger.read(added_after=applied, where=F.col("added_in") > applied)
+    return unapplied.drop("added_in"), {"ledger_version": ledger.version()}
 
 
 def _stored_rows(table: Table, changes: DataFrame, key: str) -> DataFrame:
-    partitions = table.partitions_meeting(*changes.agg(F.min(key), F.max(key)).first())
-    return table.read(partitions).join(changes.select(key).distinct(), key, "left_semi")
+    in_range = F.col(key).between(*changes.agg(F.min(key), F.max(key)).first())
+    return table.read(where=in_range).join(changes.select(key).distinct(), key, "left_semi")

@@ -30,12 +30,11 @@ _UNPARTITIONED = ""
 
 
 class _Folder(NamedTuple):
-    """A folder of a table's rows, by its path below the table, the version that added it, and its rows' extent."""
+    """A folder of a table's rows, by its path below the table and the version that added it."""
 
     partition: str
     path: str
     version: int
-    extent: list[int] | None = None
 
 
 class _Commit(NamedTuple):
@@ -77,12 +76,11 @@ class Table:
         return self._head().notes
 
     def partitions(self) -> set[str]:
-        return {folder.partition for folder in self._head().folders}
+        return set(self.folder_counts())
 
-    def partitions_meeting(self, low: int | None, high: int | None) -> set[str]:
-        """The partitions whose extent may overlap the range from ``low`` to ``high``. A range of nulls is empty."""
-        folders = self._head().folders if low is not None else []
-        return {name for name, _, _, extent in folders if not extent or extent[0] <= high and low <= extent[1]}
+    def folder_counts(self) -> Counter[str]:
+        """How many writes have added to each partition since it was last replaced."""
+        return Counter(folder.partition for folder in self._head().folders)
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now."""
@@ -98,8 +96,10 @@ class Table:
         """The rows that a reader sees now, 0 if nothing was ever stored."""
         return self.read().count() if self.exists() else 0
 
-    def read(self, partitions: Collection[str] | None = None, added_after: int = 0) -> DataFrame:
-        """The current rows, or only those of some partitions or those added after some version.
+    def read(
+        self, partitions: Collection[str] | None = None, added_after: int = 0, where: Column | None = None
+    ) -> DataFrame:
+        """The current rows, or only those of some partitions, those added after some version or those that meet ``where``.
 
         Later writes don't change the result.
         """
@@ -111,7 +111,8 @@ class Table:
             for folder in head.folders
             if folder.version > added_after and (partitions is None or folder.partition in partitions)
         ]
-        return self._scan(folders, StructType.fromJson(head.schema))
+        rows = self._scan(folders, StructType.fromJson(head.schema))
+        return rows if where is None else rows.where(where)
 
     def replace(
         self, rows: DataFrame, notes: Mapping[str, Any] | None = None, options: Mapping[str, str] | None = None
@@ -134,48 +135,23 @@ class Table:
         version = self.version() + 1
         self._commits.write(version, _Commit(version, {}, [], {})._asdict())
 
-    def restore(self, version: int) -> None:
-        """Commit the rows and notes of an earlier version again. Version 0 drops the table. No rows are copied."""
-        earlier = self._at(version)
-        if not all((self.location / folder.path).exists() for folder in earlier.folders):
-            raise LoadError(f"version {version} of {self.location.path} is needed, but its files were removed")
-        restored = earlier._replace(version=self.version() + 1)
-        self._commits.write(restored.version, restored._asdict())
-
     def update(
         self,
         rows: DataFrame,
         partition: Column | str,
         replacing: Collection[str] = (),
         notes: Mapping[str, Any] | None = None,
-        extent: tuple[Column, Column] | None = None,
     ) -> None:
         """Add ``rows``, each to its ``partition``, and retire the old rows of the partitions ``replacing``.
 
         ``partition`` is the name of one for all rows, or a column of non-null dates, integers or plain
-        words with a modest number of values. ``extent`` gives each row's range as two integers, for
-        :meth:`partitions_meeting`.
+        words with a modest number of values.
         """
         head = self._head()
         kept = [folder for folder in head.folders if folder.partition not in replacing]
         written = self._write(rows, partition, head.version + 1, {})
-        if extent and written:
-            written = self._with_extents(written, rows.schema, partition, extent)
         self._commit(head, rows.schema, kept + written, notes or {})
 
-    def compact(self, partition: Column, up_to: int, most_folders: int) -> None:
-        """Merge the folders that the versions ``up_to`` added to a partition, where there are over ``most_folders``.
-
-        No row changes, and none counts as added after that version.
-        """
-        head = self._head()
-        settled = [folder for folder in head.folders if folder.version <= up_to]
-        counts = Counter(folder.partition for folder in settled)
-        if scattered := [folder for folder in settled if counts[folder.partition] > most_folders]:
-            schema = StructType.fromJson(head.schema)
-            merged = self._write(self._scan(scattered, schema), partition, up_to, {})
-            self._commit(head, schema, [folder for folder in head.folders if folder not in scattered] + merged, {})
-
     def _write(
         self, rows: DataFrame, partition: Column | str, version: int, options: Mapping[str, str]
     ) -> list[_Folder]:
@@ -193,21 +169,10 @@ class Table:
     def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*((self.location / folder.path).path for folder in folders))
 
-    def _with_extents(
-        self, folders: list[_Folder], schema: StructType, partition: Column | str, extent: tuple[Column, Column]
-    ) -> list[_Folder]:
-        rows = self._scan(folders, schema)
-        extents = rows.groupBy(F.lit(partition).cast("string")).agg(F.array(F.min(extent[0]), F.max(extent[1])))
-        known = {name: ends for name, ends in extents.collect() if None not in ends}
-        return [folder._replace(extent=known.get(folder.partition)) for folder in folders]
-
     def _head(self) -> _Commit:
-        return self._at(self.version())
-
-    def _at(self, version: int) -> _Commit:
-        if version == 0:
+        stored = self._commits.last()
+        if stored is None:
             return _Commit(0, {}, [], {})
-        stored = self._commits.read(version)
         return _Commit(**stored)._replace(folders=[_Folder(*folder) for folder in stored["folders"]])
 
     def _commit(self, head: _Commit, schema: StructType, folders: list[_Folder], notes: Mapping[str, Any]) -> None:
@@ -242,6 +207,10 @@ class Warehouse:
         """Something about the input that a person should look at."""
         return self._open("findings", name)
 
+    def changes(self, name: str) -> Table:
+        """The changes that a stream has appended to the table of this name."""
+        return self._open("changes", name)
+
     def state(self, name: str) -> Table:
         """What an incremental job remembers between runs."""
         return self._open("state", name)

@@ -20,6 +20,9 @@ LATE_AFTER_HOURS = 48
 # An attempt that starts more than this long after the one before opens a new session. At least 60.
 SESSION_GAP_MINUTES = 60
 
+# Parquet can skip files by these numbers, but not by the times without a zone that they stand for.
+_SESSION_MINUTES = {"first_minute": "first_started_at", "last_minute": "last_started_at"}
+
 
 def stream_backup_hourly(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
@@ -47,7 +50,7 @@ def stream_backup_sessions(
     attempts = lines.where(f"{HAS_ENDED} AND client_name IS NOT NULL AND started_at IS NOT NULL")
     writer = for_each_batch(attempts, partial(_store_sessions, warehouse))
     run_stream(writer, warehouse, "backup_sessions", pace)
-    return warehouse.table("backup_sessions").read()
+    return warehouse.table("backup_sessions").read().drop(*_SESSION_MINUTES)
 
 
 def stream_silent_servers(
@@ -115,20 +118,20 @@ def _store_sessions(warehouse: Warehouse, lines: DataFrame) -> None:
         F.expr(f"count_if({WENT_WRONG}) AS bad_attempts"),
     )
     pieces, day = pieces.drop("hour_start"), F.to_date("last_started_at")
-    first, last = (minute_number(F.col(name)) for name in ("first_started_at", "last_started_at"))
-    reach = (first - SESSION_GAP_MINUTES, last + SESSION_GAP_MINUTES)
+    minutes = {name: minute_number(F.col(moment)) for name, moment in _SESSION_MINUTES.items()}
     if not table.exists():
-        table.update(_join_sessions(pieces), day, notes=notes, extent=reach)
+        table.update(_join_sessions(pieces).withColumns(minutes), day, notes=notes)
         return
 
     # Only sessions within reach of a new piece of their client are reopened, and only their days are rewritten.
-    pieces, *span = materialize_with(pieces, F.min(first), F.max(last))
-    new = pieces.select(F.col("client_name").alias("client"), first.alias("first"), last.alias("last"))
-    is_near = [F.expr("client_name = client"), reach[0] <= F.col("last"), F.col("first") <= reach[1]]
-    reopened = table.read(table.partitions_meeting(*span)).join(new, is_near, "left_semi")
-    reopened, days = materialize_with(reopened.drop("succeeded"), F.collect_set(day.cast("string")))
+    low, high = minutes["first_minute"] - SESSION_GAP_MINUTES, minutes["last_minute"] + SESSION_GAP_MINUTES
+    pieces, lowest, highest = materialize_with(pieces, F.min(low), F.max(high))
+    new = pieces.select(F.col("client_name").alias("client"), low.alias("low"), high.alias("high"))
+    nearby = table.read(where=(F.col("last_minute") >= lowest) & (F.col("first_minute") <= highest))
+    reopened = nearby.join(new, F.expr("client_name = client AND last_minute >= low AND first_minute <= high"), "left_semi")
+    reopened, days = materialize_with(reopened.select(pieces.columns), F.collect_set(day.cast("string")))
     untouched = table.read(days).join(reopened, ["client_name", "first_started_at"], "left_anti")
-    table.update(untouched.unionByName(_join_sessions(reopened.unionByName(pieces))), day, days, notes, reach)
+    table.update(untouched.unionByName(_join_sessions(reopened.union(pieces)).withColumns(minutes)), day, days, notes)
 
 
 def _join_sessions(pieces: DataFrame) -> DataFrame:

@@ -6,35 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.loaders.nas import share_records, share_report
-from rackledger.operators.joins import missing_keys
 from rackledger.operators.rows import latest_by
 from rackledger.scratch import materialize
-from rackledger.sinks.merging import BUCKETS, bucketing, partitions_of, upsert
+from rackledger.sinks.changes import append_changes, current_rows
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.backup_service import JOB_CELLS, is_good_report
 from rackledger.sources.cells import read_cells
 from rackledger.sources.delimited import delimited_records
 from rackledger.sources.landing import Landing
-from rackledger.streaming.running import CATCH_UP, Pace, for_each_batch, for_each_numbered_batch, run_stream
+from rackledger.streaming.running import CATCH_UP, Pace, for_each_numbered_batch, run_stream
 
 _REPORTED = ("server_name", "client_name", "job_id", "job_status", "size_bytes")
 
 
 def stream_backup_reports(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP, buckets: int = BUCKETS
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the records of each link's newest report in the table ``backup_reports``, and return it.
 
     A report that is fetched again replaces its earlier rows, even if it has none. Failed replies go to
-    the table's quarantine. A batch rewrites only those of the table's ``buckets`` that hold one of its links.
+    the table's quarantine. A batch appends its own reports and reads nothing.
     """
     warehouse = Warehouse(spark, target)
     replies = Landing(spark, source).stream("backup_replies", pace.files_per_batch)
     reports = replies.where("request_kind = 'report'").selectExpr(
         "request_key AS report_link", "* EXCEPT (request_kind, request_key)", "date(fetched_at) AS fetched_date"
     )
-    run_stream(for_each_batch(reports, partial(_store_reports, warehouse, buckets)), warehouse, "backup_reports", pace)
-    return warehouse.table("backup_reports").read()
+    run_stream(for_each_numbered_batch(reports, partial(_store_reports, warehouse)), warehouse, "backup_reports", pace)
+    return current_rows(warehouse.changes("backup_reports")).drop("reply_id")
 
 
 def stream_nas_report(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -53,21 +52,11 @@ def stream_nas_report(spark: SparkSession, source: str, target: str | None = Non
     return table.read()
 
 
-def _store_reports(warehouse: Warehouse, buckets: int, batch: DataFrame) -> None:
-    table, standing = warehouse.table("backup_reports"), warehouse.state("standing_reports")
-    replies = materialize(batch)
+def _store_reports(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> None:
+    replies, order = materialize(batch), ["pass_no", "reply_id"]
     failed, good = replies.where(~is_good_report()), replies.where(is_good_report())
-    upsert(warehouse.quarantine("backup_reports"), failed, F.col("fetched_date"), lambda rows: rows.distinct())
+    warehouse.quarantine("backup_reports").update(failed.distinct(), str(batch_no), replacing=[str(batch_no)])
 
-    # Only the standing reply of each link is remembered. A batch that comes twice has the same winners both times.
-    bucket, notes = bucketing(standing, "report_link", buckets)
-    newest = partial(latest_by, keys=["report_link"], order=F.struct("pass_no", "reply_id"))
-    rewritten = upsert(standing, good.select("report_link", "pass_no", "reply_id"), bucket, newest, notes)
-    winners = good.join(rewritten, "reply_id", "left_semi")
-
-    records = delimited_records(winners.select("report_link", "pass_no", "body"), "body")
-    rows, touched = records.select("report_link", "pass_no", *read_cells(JOB_CELLS, *_REPORTED)), []
-    if table.exists():
-        touched = partitions_of(winners, bucket)
-        rows = missing_keys(table.read(touched), winners, ["report_link"]).unionByName(rows)
-    table.update(rows, bucket, replacing=touched)
+    newest = latest_by(good.select("report_link", *order, "body"), ["report_link"], F.struct(*order))
+    rows = delimited_records(newest, "body").select("report_link", *order, *read_cells(JOB_CELLS, *_REPORTED))
+    append_changes(warehouse.changes("backup_reports"), rows, ["report_link"], batch_no, order, changed=good)

@@ -6,27 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.dates import seconds_between
-from rackledger.sinks.merging import BUCKETS, bucketing, partitions_of, upsert
+from rackledger.scratch import materialize
+from rackledger.sinks.changes import append_changes, current_rows
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.sources.resources import RESOURCE_RUN, decode_replies, merge_attributes
-from rackledger.streaming.running import CATCH_UP, Pace, for_each_batch, run_stream
+from rackledger.streaming.running import CATCH_UP, Pace, for_each_numbered_batch, run_stream
 
 # The columns of a resource's state that each endpoint supplies.
 _STATE_VALUES = {"properties": ("name", "power_state", "current_host"), "stats": ("cpu_usage",)}
 
 
 def stream_resource_state(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP, buckets: int = BUCKETS
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP, state_partitions: int = 0
 ) -> DataFrame:
     """Keep each resource's name, placement and CPU use current in the table ``resource_state``; return it.
 
-    A late retry for an earlier run never replaces a later run's values. A batch rewrites only those of the table's
-    ``buckets`` that hold one of its resources.
+    A late retry for an earlier run never replaces a later run's values. A batch appends one row per resource
+    that it touches.
     """
     warehouse = Warehouse(spark, target)
-    table = warehouse.table("resource_state")
-    bucket, notes = bucketing(table, "resource_id", buckets)
+    log = warehouse.changes("resource_state")
     replies = decode_replies(Landing(spark, source).payload_stream("resource_replies", pace.files_per_batch))
     states = replies.selectExpr(
         "resource_id",
@@ -38,20 +38,21 @@ def stream_resource_state(
         "metrics['cpu|usage_average'] AS cpu_usage",
     )
 
-    def store(batch: DataFrame) -> None:
-        upsert(table, _newest_states(batch), bucket, _newest_states, notes)
+    def store(changed: DataFrame, batch_no: int) -> None:
+        append_changes(log, changed.drop(*(f"{side}_reply_id" for side in _STATE_VALUES)), ["resource_id"], batch_no)
 
-    run_stream(for_each_batch(states, store), warehouse, "resource_state", pace)
-    return table.read().drop(*(f"{side}_reply_id" for side in _STATE_VALUES))
+    writer = for_each_numbered_batch(_newest_states(states), store)
+    run_stream(writer, warehouse, "resource_state", pace, state_partitions)
+    return current_rows(log)
 
 
 def stream_reply_pairs(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP, buckets: int = BUCKETS
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP, state_partitions: int = 0
 ) -> DataFrame:
     """Pair each resource's two replies of a run, however far apart they land, and show the half fetched.
 
-    The merged attributes are kept in the table ``resource_attributes``. Each run has so many ``buckets`` of
-    resources, and a batch rewrites only those that it touches.
+    The merged attributes are kept in the table ``resource_attributes``. A batch appends those of the resources that
+    it touches.
     """
     warehouse = Warehouse(spark, target)
     replies = decode_replies(Landing(spark, source).payload_stream("resource_replies", pace.files_per_batch))
@@ -60,20 +61,10 @@ def stream_reply_pairs(
         "if(endpoint = 'properties', struct(reply_id, fetched_at, properties AS entries), NULL) AS properties",
         "if(endpoint = 'stats', struct(reply_id, fetched_at, metrics AS entries), NULL) AS stats",
     )
-    run_stream(for_each_batch(halves, partial(_store_pairs, warehouse, buckets)), warehouse, "reply_pairs", pace)
-    apart = F.abs(seconds_between(F.col("properties.fetched_at"), F.col("stats.fetched_at")))
-    pairs = warehouse.state("reply_pairs").read().withColumn("apart_seconds", apart.cast("bigint"))
-    return pairs.selectExpr(
-        *RESOURCE_RUN,
-        "properties.reply_id AS properties_reply_id",
-        "stats.reply_id AS stats_reply_id",
-        """CASE WHEN stats IS NULL THEN 'properties_only'
-                WHEN properties IS NULL THEN 'stats_only'
-                ELSE 'both' END AS pairing""",
-        "apart_seconds",
-        """bigint(size(array_union(coalesce(map_keys(properties.entries), array()),
-                                   coalesce(map_keys(stats.entries), array())))) AS attributes""",
-    )
+    counting = (F.max_by(side, f"{side}.reply_id").alias(side) for side in ("properties", "stats"))
+    writer = for_each_numbered_batch(halves.groupBy(*RESOURCE_RUN).agg(*counting), partial(_store_pairs, warehouse))
+    run_stream(writer, warehouse, "reply_pairs", pace, state_partitions)
+    return current_rows(warehouse.changes("reply_pairs"))
 
 
 def _newest_states(rows: DataFrame) -> DataFrame:
@@ -84,15 +75,22 @@ def _newest_states(rows: DataFrame) -> DataFrame:
     return rows.groupBy("resource_id").agg(*map(newest, _STATE_VALUES)).select("resource_id", "properties.*", "stats.*")
 
 
-def _store_pairs(warehouse: Warehouse, buckets: int, halves: DataFrame) -> None:
-    pairs, attributes = warehouse.state("reply_pairs"), warehouse.table("resource_attributes")
-    bucket, notes = bucketing(pairs, "resource_id", buckets)
-    partition = F.concat_ws("_", "run_date", bucket)
-    rewritten = upsert(pairs, halves, partition, _one_row_per_pair, notes)
-    maps = rewritten.selectExpr(*RESOURCE_RUN, "properties.entries AS properties", "stats.entries AS metrics")
-    attributes.update(merge_attributes(maps), partition, replacing=partitions_of(rewritten, partition))
-
+def _store_pairs(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> None:
+    pairs = materialize(batch)
+    maps = pairs.selectExpr(*RESOURCE_RUN, "properties.entries AS properties", "stats.entries AS metrics")
+    attributes = merge_attributes(maps)
+    append_changes(warehouse.changes("resource_attributes"), attributes, RESOURCE_RUN, batch_no, changed=pairs)
 
-def _one_row_per_pair(rows: DataFrame) -> DataFrame:
-    counting = (F.max_by(side, f"{side}.reply_id").alias(side) for side in ("properties", "stats"))
-    return rows.groupBy(*RESOURCE_RUN).agg(*counting)
+    apart = F.abs(seconds_between(F.col("properties.fetched_at"), F.col("stats.fetched_at")))
+    summaries = pairs.withColumn("apart_seconds", apart.cast("bigint")).selectExpr(
+        *RESOURCE_RUN,
+        "properties.reply_id AS properties_reply_id",
+        "stats.reply_id AS stats_reply_id",
+        """CASE WHEN stats IS NULL THEN 'properties_only'
+                WHEN properties IS NULL THEN 'stats_only'
+                ELSE 'both' END AS pairing""",
+        "apart_seconds",
+        """bigint(size(array_union(coalesce(map_keys(properties.entries), array()),
+                                   coalesce(map_keys(stats.entries), array())))) AS attributes""",
+    )
+    append_changes(warehouse.changes("reply_pairs"), summaries, RESOURCE_RUN, batch_no)

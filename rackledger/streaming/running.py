@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rackledger.scratch import scratch_scope
+from rackledger.session import configured
 from rackledger.sinks.warehouse import Warehouse
 
 
@@ -20,14 +21,31 @@ class Pace:
 
 CATCH_UP = Pace()
 
-
-def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> None:
-    """Run a stream from where the last run of this name stopped. Its progress is kept beside its tables."""
+# State may outgrow memory, and a batch should write only what it changes of it.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def run_stream(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace, state_partitions: int | None = None
+) -> None:
+    """Run a stream from where the last run of this name stopped. Its progress is kept beside its tables.
+
+    A stream that aggregates names its ``state_partitions``, 0 for one per core, and emits the groups that a batch
+    touches. Spark keeps the number of the first run for good.
+    """
+    spark, settings = warehouse.spark, {}
+    if state_partitions is not None:
+        partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
+        writer, settings = writer.outputMode("update"), {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    query = writer.option("checkpointLocation", (warehouse.root / "streams" / name).path).start()
+    with configured(spark, settings):
+        query = writer.option("checkpointLocation", (warehouse.root / "streams" / name).path).start()
     try:
         query.awaitTermination()
     finally:

@@ -10,7 +10,10 @@ import pytest
 
 from rackledger.catalog import jobs
 from rackledger.history.backups import merge_lines
+from rackledger.plans.statements import run_statement
 from rackledger.scratch import shared_folder
+from rackledger.session import small_table
+from rackledger.sinks.changes import append_changes, current_rows
 from rackledger.sinks.warehouse import Table, Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.streaming.running import Pace
@@ -58,7 +61,7 @@ def run_until_stopped(monkeypatch, run, table: str, after_commit: bool) -> None:
     commit = Table._commit
 
     def stopping_commit(self, *arguments):
-        is_doomed = self.location.path.endswith(f"/tables/{table}")
+        is_doomed = self.location.path.endswith((f"/tables/{table}", f"/changes/{table}"))
         if after_commit or not is_doomed:
             commit(self, *arguments)
         if is_doomed:
@@ -92,7 +95,7 @@ def test_shuffled_batches_and_stops_change_nothing(spark, job, odd_estate, expec
 
     warehouse = Warehouse(spark, target)
     if job == "stream_reply_pairs":
-        assert_same_rows(warehouse.table(stored).read(), expected.of("resource_attributes"))
+        assert_same_rows(run_statement(warehouse, f"TABLE {stored}", {}), expected.of("resource_attributes"))
     if job == "stream_backup_reports":
         failed = [(reply["reply_id"],) for reply in expected.rows(followed) if reply["body"] == "busy"]
         assert_same_rows(warehouse.quarantine(stored).read().select("reply_id"), failed)
@@ -170,7 +173,7 @@ def test_one_more_row_reads_and_rewrites_a_small_part(spark, job, landing, targe
         landing.backup_reply("report", f"link{number}", "Server\nfirst")
         landing.job(number, client_name=f"c{number % 10}", started_at=day, reported_at=day)
     jobs()[job](spark, landing.write(), target)
-    tables = [table for area in ("tables", "state") for table in Warehouse(spark, target).contents(area).values()]
+    tables = [table for area in ("tables", "changes", "state") for table in Warehouse(spark, target).contents(area).values()]
     versions = [table.version() for table in tables]
     scratch = set(Path(shared_folder(spark)).glob("*/rows-*"))
     land_one_more(landing, job)
@@ -185,6 +188,31 @@ def test_one_more_row_reads_and_rewrites_a_small_part(spark, job, landing, targe
         else:
             result = jobs()[job](spark, source, target)
     assert_same_rows(result, Expected(source).of(job))
-    assert max(rows.count() for rows in reads[:-1]) <= 35
+    assert all(rows.count() <= 35 for rows in reads[:-1])
     assert max(table.read(added_after=version).count() for table, version in zip(tables, versions)) <= 35
     assert set(Path(shared_folder(spark)).glob("*/rows-*")) == scratch
+
+
+@pytest.mark.parametrize("job", ["stream_resource_state", "stream_reply_pairs", "stream_backup_reports"])
+def test_a_batch_of_scattered_keys_writes_only_its_own_rows(spark, job, landing, target):
+    def land_and_run(numbers: range, name: str):
+        for number in numbers:
+            landing.properties(f"vm{number}", {"config|name": name})
+            landing.backup_reply("report", f"link{number}", f"Server\n{name}")
+        return jobs()[job](spark, landing.write(), target)
+
+    land_and_run(range(20_000), "first")
+    versions = {log: log.version() for log in Warehouse(spark, target).contents("changes").values()}
+    assert land_and_run(range(0, 20_000, 100), "second").count() == 20_000
+    assert {log.read(added_after=version).where("is_row").count() for log, version in versions.items()} == {200}
+
+
+def test_folding_a_log_of_changes_keeps_what_stands_and_what_was_emptied(spark, target, monkeypatch):
+    monkeypatch.setattr("rackledger.sinks.changes.BATCHES_PER_FOLD", 2)
+    log = Warehouse(spark, target).changes("things")
+    batches = [("a", 1, "old"), ("a", 3, None), ("b", 1, "kept"), ("a", 2, "late"), ("a", 2, "late")]
+    for batch_no, change in zip([0, 1, 2, 3, 3], batches):
+        changed = small_table(spark, [change], "key string, edition int, value string")
+        append_changes(log, changed.dropna(), ["key"], batch_no, ["edition"], changed)
+    assert_same_rows(current_rows(log), [("b", 1, "kept")])
+    assert log.partitions() == {"folded", "3"}
