@@ -28,8 +28,9 @@ def hardware_outage_impact(spark: SparkSession, source: str) -> DataFrame:
     """
     landing = Landing(spark, source)
     assets = asset_rows(landing, HARDWARE).where("asset_id IS NOT NULL")
+    server_name = F.when(F.col("cs_type") == "server", machine_key("cs_name"))
     hardware, machines = materialize_all(
-        assets.select("asset_id", "parent_id", F.when(F.col("cs_type") == "server", machine_key("cs_name")).alias("host")),
+        assets.select("asset_id", "parent_id", server_name.alias("host")),
         latest_run(landing, VMS).select("resource_id", "app_id", "vm_name", "current_host"),
     )
     parts = [
@@ -37,11 +38,15 @@ def hardware_outage_impact(spark: SparkSession, source: str) -> DataFrame:
         _parts(asset_rows(landing, DATABASES), "databases", F.col("asset_id"), "host_name"),
         _parts(asset_rows(landing, MIDDLEWARE), "middleware", F.col("asset_id"), "ss_name"),
     ]
-    placed = union_by_name(parts).groupBy("app_key", "kind", "part").agg(F.sort_array(F.collect_set("host")).alias("hosts"))
+    hosts = F.sort_array(F.collect_set("host")).alias("hosts")
+    placed = union_by_name(parts).groupBy("app_key", "kind", "part").agg(hosts)
     placements = materialize(placed.groupBy("app_key", "kind", "hosts").agg(F.count("*").alias("parts")))
 
     stays = placements.selectExpr(
-        "app_key", "kind", "sha2(to_json(hosts), 256) AS placement", "parts", "kind != 'vms' AS is_software", "explode(hosts) AS host"
+        "* EXCEPT (hosts)",
+        "sha2(to_json(hosts), 256) AS placement",
+        "kind != 'vms' AS is_software",
+        "explode(hosts) AS host",
     )
     resting = multiplying_join(stays, _assets_under_hosts(hardware, machines), ["is_software", "host"])
     counts = (F.sum(F.when(F.col("kind") == kind, F.col("parts")).otherwise(0)).alias(kind) for kind in _PART_KINDS)

@@ -38,8 +38,8 @@ def custom_attribute_report(
 ) -> DataFrame:
     """Load the table ``name``: one row per run and listed resource of any kind, with a column per chosen attribute.
 
-    ``columns`` gives each column, in order, the exact name of its attribute and its type, ``text`` or ``number``. Values
-    are neither converted nor rounded. A metric hides a property of its name, and has no text.
+    ``columns`` gives each column, in order, the exact name of its attribute and its type, ``text`` or ``number``.
+    Values are neither converted nor rounded. A metric hides a property of its name, and has no text.
     """
     if unknown := sorted({kind for _, kind in columns.values()} - {"text", "number"}):
         raise LoadError(f"a column is text or number, not {', '.join(unknown)}")
@@ -52,5 +52,5 @@ def custom_attribute_report(
         scans = checked_scans(Scans.read(landing, RESOURCE_PAGING), warehouse, name, strict)
         listed = listed_resources(scans.records(), "resource_kind").distinct()
         values = merge_attributes(resource_maps(landing.payloads("resource_replies"), wanted))
-        wide = pivot_values(listed.select(*RESOURCE_RUN), values, attributes)
-        return warehouse.table(name).replace(listed.join(wide, list(RESOURCE_RUN)).select(*_KEYS, *map(column, columns)))
+        wide = listed.join(pivot_values(listed.select(*RESOURCE_RUN), values, attributes), list(RESOURCE_RUN))
+        return warehouse.table(name).replace(wide.select(*_KEYS, *map(column, columns)))

@@ -36,7 +36,11 @@ _KEEPING_VALUES = {
 
 
 def view_path_values(
-    spark: SparkSession, source: str, target: str | None = None, paths: Sequence[str] = USUAL_PATHS, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    paths: Sequence[str] = USUAL_PATHS,
+    strict: bool = False,
 ) -> DataFrame:
     """Store every asset record whole in ``asset_records``, and return the typed values that these paths reach in each.
 

@@ -17,7 +17,7 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def find_gaps(wanted: DataFrame, covered: DataFrame, start: Column, end: Column) -> DataFrame:
-    """For each distinct row of ``wanted``, the intervals from ``start`` to ``end`` that none of its ``covered`` meets."""
+    """For each distinct row of ``wanted``, the intervals from ``start`` to ``end`` that aren't ``covered``."""
     keys, wanted = wanted.columns, wanted.distinct()
     own = attach(covered, wanted, keys, "left_semi", match_nulls=True).select(*keys, "start", "end")
     closed = own.union(wanted.select(*keys, end, end))

@@ -10,7 +10,7 @@ from rackledger.operators.columns import column
 
 
 class Attribute(NamedTuple):
-    """Where a wide column comes from: the rows with exactly this ``name``, and the column that holds their ``value``."""
+    """Where a wide column comes from: the rows with exactly this ``name``, and the column of their ``value``."""
 
     name: str
     value: str = "value"
@@ -22,8 +22,9 @@ def pivot_values(
     """One row per distinct row of ``entities``, with a column for each of the ``attributes``.
 
     ``values`` has the columns of ``entities``, a ``name`` and the value columns. Of an entity's rows with one name, the
-    last by ``order`` holds even if its value is null, and of those that tie, the one with the greatest values. An absent
-    attribute is null and keeps its typed column, and values of no entity are ignored. Null is a key like any other.
+    last by ``order`` holds even if its value is null, and of those that tie, the one with the greatest values. An
+    absent attribute is null and keeps its typed column, and values of no entity are ignored. Null is a key like any
+    other.
 
     The names are given, so no job runs to discover them, and all others are dropped before the shuffle.
     """

@@ -1,8 +1,8 @@
 """Extracting backup reports run after run, each run asking only for the time windows that are not yet covered.
 
 All replies, good or failed, are appended to one table in committed chunks. Beside it lies each server's coverage as
-merged intervals, which is one row for a server that never fails. A run starts by adding its predecessor's replies to the
-coverage, so its cost depends on what is new and what is still missing, and not on the length of the history.
+merged intervals, which is one row for a server that never fails. A run starts by adding its predecessor's replies to
+the coverage, so its cost depends on what is new and what is still missing, and not on the length of the history.
 """
 
 from datetime import datetime, timedelta
@@ -46,8 +46,9 @@ def backup_window_extract(
 ) -> DataFrame:
     """Ask each listed backup server for the ended time windows that it has not yet answered, and sum up all runs.
 
-    ``request`` is the function that calls the service, or its name as ``module:function``. Its key holds ``server_name``,
-    ``window_start`` and ``window_end``. ``run_at`` is now by default. Give the same time again to go on after a stop.
+    ``request`` is the function that calls the service, or its name as ``module:function``. Its key holds
+    ``server_name``, ``window_start`` and ``window_end``. ``run_at`` is now by default. Give the same time again to go
+    on after a stop.
     """
     store = WindowStore(Warehouse(spark, target), first_window, timedelta(hours=window_hours))
     moment = datetime.fromisoformat(run_at) if isinstance(run_at, str) else run_at or datetime.now()
@@ -84,7 +85,7 @@ class WindowStore:
         return delimited_records(reports, "body").select(*_WINDOW, *columns)
 
     def summary(self) -> DataFrame:
-        """Per window asked for: its ``attempts``, the run that it was ``answered_in``, its ``jobs`` and ``running_jobs``.
+        """Per window asked for: ``attempts``, the run that it was ``answered_in``, ``jobs`` and ``running_jobs``.
 
         A server's reports are complete up to ``covered_until``.
         """

@@ -22,7 +22,9 @@ DATABASE = "estate"
 TABLE_KEYS = {VMS.table: "vm_name", HOSTS.table: HOSTS.lookup_key, "san_report": SAN_LOOKUP_KEY}
 
 _JOIN_PARTNERS = {HOSTS.table: "san_report", "san_report": HOSTS.table}
-_DESCRIPTION = "table_name string, key_column string, key_width int, row_count bigint, distinct_keys bigint, joined_rows bigint"
+_DESCRIPTION = (
+    "table_name string, key_column string, key_width int, row_count bigint, distinct_keys bigint, joined_rows bigint"
+)
 
 
 def catalog_table_publish(
@@ -39,7 +41,7 @@ def catalog_table_publish(
 
 
 def publish_tables(warehouse: Warehouse, database: str = DATABASE) -> dict[str, CatalogTable]:
-    """Replace the catalog's tables with the stored reports. A key without a declared width gets that of its longest value."""
+    """Replace the catalog's tables with the stored reports. A key without a width gets that of its longest value."""
     spark, stored = warehouse.spark, {name: warehouse.table(name) for name in TABLE_KEYS}
     sizes = (sum(Location(spark, folder).size() for folder in table.folders()) for table in stored.values())
     buckets, tables = buckets_for(max(sizes)), {name: CatalogTable(spark, database, name) for name in TABLE_KEYS}

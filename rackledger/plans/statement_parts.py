@@ -29,8 +29,8 @@ _VERBS = {
 class StatementParts:
     """A statement's ``verb``, the ``table`` that it changes, and the text ``around_table``.
 
-    It ``is_conditional`` if it has IF EXISTS or IF NOT EXISTS. An update or a delete has a ``condition``, and may have a
-    ``with_clause``, an ``alias`` and ``assignments`` of a column and a value, all as SQL but for the column.
+    It ``is_conditional`` if it has IF EXISTS or IF NOT EXISTS. An update or a delete has a ``condition``, and may have
+    a ``with_clause``, an ``alias`` and ``assignments`` of a column and a value, all as SQL but for the column.
     """
 
     verb: str
@@ -44,7 +44,7 @@ class StatementParts:
 
 
 def statement_parts(spark: SparkSession, statement: str) -> StatementParts:
-    """The parts of one statement. A syntax error is Spark's own, and a statement of another kind is a :class:`LoadError`."""
+    """The parts of one statement. A syntax error is Spark's own, and another kind of statement is refused."""
     parser = spark._jsparkSession.sessionState().sqlParser()
     parser.parsePlan(statement)
 

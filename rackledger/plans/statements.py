@@ -145,7 +145,9 @@ def _staging_session(warehouse: Warehouse) -> Iterator[SparkSession]:
         session.sql(f"DROP DATABASE {namespace} CASCADE")
 
 
-def _change(warehouse: Warehouse, session: SparkSession, parts: StatementParts, parameters: dict[str, Any]) -> DataFrame:
+def _change(
+    warehouse: Warehouse, session: SparkSession, parts: StatementParts, parameters: dict[str, Any]
+) -> DataFrame:
     table = {stored.lower(): table for stored, table in warehouse.contents().items()}.get(parts.table.lower())
     if table:
         _apply(table, parts, session, parameters)

@@ -20,7 +20,7 @@ MIN_BUCKETS, MAX_BUCKETS = 16, 2**16
 
 
 def buckets_for(stored_bytes: int) -> int:
-    """A number of buckets for a table of this size. It is a power of two, so that it changes rarely as the table grows."""
+    """A number of buckets for a table of this size. As a power of two, it rarely changes as the table grows."""
     return min(max(1 << (stored_bytes // BYTES_PER_BUCKET).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
 
 
@@ -51,26 +51,27 @@ class CatalogTable:
         """Make ``rows`` the table, with these text ``widths``, in so many ``buckets`` that are each sorted by ``key``.
 
         The rows fill a new table in a new place below ``folder``, which then takes the name. So a load that fails, as
-        one with over-wide text does, leaves the old table. The name is absent between two calls to the catalog. No files
-        are deleted, and so a view, or a table whose files the catalog would delete with it, is not replaced.
+        one with over-wide text does, leaves the old table. The name is absent between two calls to the catalog. No
+        files are deleted, and so a view, or a table whose files the catalog would delete with it, is not replaced.
         """
         if self.exists() and self.spark.catalog.getTable(self.identifier).tableType != "EXTERNAL":
             raise LoadError(f"{self.identifier} is a view or a managed table; drop it or choose another database")
         version = uuid.uuid4().hex
         staging = CatalogTable(self.spark, self.database, f"{self.name}_{version}")
         types = {**dict(rows.dtypes), **{name: f"varchar({width})" for name, width in widths.items()}}
+        columns = ", ".join(f"{quoted(name)} {types[name]}" for name in rows.columns)
+        bloom_filter = quoted(f"parquet.bloom.filter.enabled#{key}")
         place = (folder / version).absolute().replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"""CREATE TABLE {staging.identifier} ({", ".join(f"{quoted(name)} {types[name]}" for name in rows.columns)})
-                USING parquet
-                OPTIONS ({quoted(f"parquet.bloom.filter.enabled#{key}")} true, parquet.bloom.filter.adaptive.enabled true)
+            f"""CREATE TABLE {staging.identifier} ({columns}) USING parquet
+                OPTIONS ({bloom_filter} true, parquet.bloom.filter.adaptive.enabled true)
                 CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {buckets} BUCKETS
                 LOCATION '{place}'"""
         )
         try:
             # Rebalancing gives each bucket one file, yet lets many tasks write the bucket of a hot key.
-            by_bucket = rows.withColumn("_bucket", F.pmod(F.hash(column(key)), F.lit(buckets))).hint("rebalance", "_bucket")
-            by_bucket.drop("_bucket").write.insertInto(staging.identifier)
+            by_bucket = rows.withColumn("_bucket", F.pmod(F.hash(column(key)), F.lit(buckets)))
+            by_bucket.hint("rebalance", "_bucket").drop("_bucket").write.insertInto(staging.identifier)
             self._take_over(staging)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {staging.identifier}")

@@ -99,7 +99,7 @@ class Table:
     def read(
         self, partitions: Collection[str] | None = None, added_after: int = 0, where: Column | None = None
     ) -> DataFrame:
-        """The current rows, or only those of some partitions, those added after some version or those that meet ``where``.
+        """The current rows, or only those of some partitions, added after some version or meeting a condition.
 
         Later writes don't change the result.
         """

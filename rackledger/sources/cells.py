@@ -95,7 +95,7 @@ def as_written(place: Column) -> tuple[Column, Column]:
 
 
 def cells_by_name(text_at: CellText = as_written) -> Column:
-    """A map of the record's cells that have a name and aren't missing, in name order. Of equal names the first holds."""
+    """A map of the record's named cells that aren't missing, in name order. Of equal names the first holds."""
 
     def entry(name: Column, place: Column) -> Column:
         counts = (name != "") & (F.array_position("header", name) == place + 1) & F.get("cells", place).isNotNull()

@@ -138,7 +138,8 @@ class OpenSchema:
         Order and types are those of the stored table. A field that had to get a number goes by its own name.
         """
         end = stored.columns.index(OTHER_FIELDS)
-        fields, after = stored.columns[end - len(self.columns) : end], [name for name in stored.columns[end:] if name in added]
+        fields = stored.columns[end - len(self.columns) : end]
+        after = [name for name in stored.columns[end:] if name in added]
         names = [*(found.column_name for found in self.columns), *after]
         return column_values(stored.select(*map(quoted, [*fields, *after])), names)
 
@@ -163,7 +164,7 @@ def _cell(field: Column) -> Column:
         .otherwise("integer")
     )
     whole = let(F.regexp_replace(value, rf'"\\"{_STRING_REST}', '"$1'), compact_json)
-    text = F.when(value.startswith('"'), _unmarked(value)).when(value.substr(1, 1).isin("[", "{"), whole).otherwise(value)
+    text = F.when(value.startswith('"'), _unmarked(value)).when(value.rlike(r"\A[\[{]"), whole).otherwise(value)
     cell = {"column_name": field["name"], "kind": kind, "text": text, "nested": field["nested"]}
     return F.struct(*(part.alias(name) for name, part in cell.items()))
 

@@ -10,7 +10,7 @@ import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 from typing import Any
 
@@ -49,14 +49,14 @@ def register_service(name: str, service: Service, paging: Paging, listings: Data
     """Make ``spark.read.format(name).load()`` give the pages of the ``listings``, whose columns are ``paging.keys``.
 
     A page has its listing's keys and number of ``lanes``, its ``page_no``, its ``records`` as compact JSON, and the
-    ``outcome`` more, last or failed. Pages past a scan's end occur. A filter on a key saves the requests of the listings
-    that it excludes, for which this switches on the session's pushing of filters into Python sources.
+    ``outcome`` more, last or failed. Pages past a scan's end occur. A filter on a key saves the requests of the
+    listings that it excludes, for which this switches on the session's pushing of filters into Python sources.
     """
     spark, listings = listings.sparkSession, listings.select(*paging.keys).distinct()
     folder = Location(spark, scratch_folder(spark, "listings"))
     listings.write.parquet(folder.path)
-    pages = _Pages(service.request, paging.table, paging.listing, paging.records_field, paging.next_page, paging.unpaged)
-    tasks = service.tasks(spark)
+    request, tasks = partial(service.request, paging.table), service.tasks(spark)
+    pages = _Pages(request, paging.listing, paging.records_field, paging.next_page, paging.unpaged)
     plan = folder.absolute(), paging.keys, pages, tasks, service.max_in_flight // tasks
     columns = StructType([*listings.schema, *StructType.fromDDL(_PAGE_COLUMNS)])
 
@@ -76,7 +76,7 @@ def register_service(name: str, service: Service, paging: Paging, listings: Data
 
 
 def service_records(pages: DataFrame, paging: Paging, strict: bool = False) -> DataFrame:
-    """The records of a registered service's ``pages``: keys, ``page_no``, ``record_no``, ``record_json``, ``scan_complete``.
+    """Per record of a service's ``pages``: keys, ``page_no``, ``record_no``, ``record_json``, ``scan_complete``.
 
     A broken scan keeps the records before its first failed page, or fails the read in ``strict`` mode. The pages are
     read once and a listing stays spread over its lanes: each lane's stop is told to all of them. Filters on the keys of
@@ -112,7 +112,7 @@ class _Reader(api.DataSourceReader):
 
     listings: str
     keys: tuple[str, ...]
-    fetch: Callable[[Mapping[str, Any]], tuple[str, list[str] | None]]
+    fetch: "_Pages"
     tasks: int
     threads: int
     condition: pc.Expression | None = None
@@ -163,7 +163,6 @@ class _Pages:
     """Fetches a page and gives its outcome and records, by the rules of a :class:`Paging`."""
 
     request: Callable
-    table: str
     listing: str
     records_field: str
     next_page: tuple[str, ...]
@@ -171,7 +170,7 @@ class _Pages:
 
     def __call__(self, key: Mapping[str, Any]) -> tuple[str, list[str] | None]:
         try:
-            status, text = self.request(self.table, key)
+            status, text = self.request(key)
             body = _parse_verbatim(text) if status == 200 else None
         except Exception:
             return "failed", None
@@ -184,12 +183,13 @@ class _Pages:
 
 
 def _parse_verbatim(text: str) -> Any:
-    """Strict JSON in which an object is the tuple of all its members, and a number the bytes that it is written with."""
+    """Strict JSON in which an object is the tuple of all its members, and a number the bytes that spell it."""
 
     def refuse(word: str) -> None:
         raise ValueError(f"{word} is no JSON")
 
-    return json.loads(text, object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
+    numbers = {"parse_int": str.encode, "parse_float": str.encode, "parse_constant": refuse}
+    return json.loads(text, object_pairs_hook=tuple, **numbers)
 
 
 def _member(value: Any, name: str) -> Any:

@@ -133,7 +133,8 @@ def counting_pages(replies: DataFrame, paging: Paging, typed: bool = False) -> D
     body = F.col("body")
     records = paging.records(body.getField)
     if typed:
-        replies = with_decoded(replies, "fields", F.try_variant_get(F.try_parse_json(body), "$", "map<string, variant>"))
+        fields = F.try_variant_get(F.try_parse_json(body), "$", "map<string, variant>")
+        replies = with_decoded(replies, "fields", fields)
         records = F.try_variant_get(paging.records(F.col("fields").getItem), "$", "array<variant>")
     page = F.struct(records.alias("records"), paging.is_last(body).alias("is_last"))
     return (

@@ -51,10 +51,10 @@ Request = Callable[[str, Mapping[str, Any]], tuple[int | None, str | None]]
 class Service:
     """``request(table, key)`` returns the status and body of one reply, or raises.
 
-    ``table`` is the landing table that the reply is for, and ``key`` holds the columns that identify the
-    request there. At most ``max_in_flight`` calls run at once in the whole cluster, as long as
-    ``spark.speculation`` is off. Replies are landed after about every ``requests_per_commit``. The search for a listing's
-    end asks for ``pages_per_wave`` pages at a time.
+    ``table`` is the landing table that the reply is for, and ``key`` holds the columns that identify the request there.
+    At most ``max_in_flight`` calls run at once in the whole cluster, as long as ``spark.speculation`` is off. Replies
+    are landed after about every ``requests_per_commit``. The search for a listing's end asks for ``pages_per_wave``
+    pages at a time.
     """
 
     request: Request
@@ -136,7 +136,8 @@ def scan_pages(service: Service, landing: Landing, paging: Paging, listings: Dat
         bounds, searching = _narrowed(unknown, earlier, keys)
         while searching:
             bounds, wave = bounds.withColumn("probes", _probes(paging, service.pages_per_wave)), []
-            for replies in fetch_in_chunks(service, paging.table, bounds.selectExpr(*keys, "explode(probes) AS page_no")):
+            probes = bounds.selectExpr(*keys, "explode(probes) AS page_no")
+            for replies in fetch_in_chunks(service, paging.table, probes):
                 wave.append(materialize(replies))
                 landing.append(paging.table, wave[-1])
             bounds = bounds.withColumn("probed", F.concat("probed", "probes")).drop("probes")
@@ -155,9 +156,11 @@ def _landed(landing: Landing, table: str) -> DataFrame:
 def _narrowed(bounds: DataFrame, pages: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
     """The bounds after learning of these ``pages``, and whether any listing still has pages between its two.
 
-    ``high`` is the least page that is known to stop a listing, and ``low`` the greatest below it that is known to go on.
+    ``high`` is the least page that is known to stop a listing, and ``low`` the greatest below it that is known to go
+    on.
     """
-    known = bounds.selectExpr(*keys, "stack(2, low, true, high, false) AS (page_no, goes_on)").unionByName(fenced(pages))
+    ends = bounds.selectExpr(*keys, "stack(2, low, true, high, false) AS (page_no, goes_on)")
+    known = ends.unionByName(fenced(pages))
     highs = known.groupBy(*keys).agg(F.expr("min(page_no) FILTER (WHERE NOT goes_on) AS high"))
     low = F.expr("max(page_no) FILTER (WHERE goes_on AND (page_no < high) IS NOT FALSE) AS low")
     narrowed = attach(known, highs, keys, match_nulls=True).groupBy(*keys, "high").agg(low)
@@ -172,7 +175,7 @@ def _narrowed(bounds: DataFrame, pages: DataFrame, keys: Sequence[str]) -> tuple
 
 
 def _probes(paging: Paging, count: int) -> Column:
-    """The pages to try next: the first few, then ever twice as far, and once there is a bound, evenly spaced below it."""
+    """The pages to try next: the first few, then ever twice as far, and given a bound, evenly spaced below it."""
     page = f"""CASE WHEN high IS NOT NULL THEN low + ceil((bigint(high) - low) * step / {count + 1})
                     WHEN low < 0 THEN step - 1
                     ELSE least((low + 1) * pow(2, step) - 1, {_LAST_PAGE_NO}) END"""

@@ -52,8 +52,9 @@ _STRINGS_TAB = -1
 def unpack_workbooks(books: DataFrame, all_sheets: bool, string_bytes: int = STRING_BYTES_PER_TASK) -> DataFrame:
     """Unpack the first sheet in tab order, or all sheets, of every workbook in ``file_bytes``, once and for all.
 
-    There is a row for each file, with the ``problem`` that makes it unreadable or null. A readable file also has one for
-    each sheet's ``tab`` and ``header``, and one for each record, which adds ``cells`` and their ``kinds``, a letter each.
+    There is a row for each file, with the ``problem`` that makes it unreadable or null. A readable file also has one
+    for each sheet's ``tab`` and ``header``, and one for each record, which adds ``cells`` and their ``kinds``, a letter
+    each.
     """
 
     def read_all(book: Workbook, _: Mapping) -> Iterator[dict]:
@@ -173,7 +174,8 @@ def _part_rows(book: Workbook, tab: int, string_bytes: int) -> Iterator[dict]:
         rows = map(partial(_with_strings, strings), rows)
     sheet = {"tab": tab, "header": _with_strings(strings, first)[0]}
     yield sheet
-    yield from ({**sheet, "number": number, "cells": cells, "kinds": kinds} for number, (cells, kinds) in enumerate(rows))
+    for number, (cells, kinds) in enumerate(rows):
+        yield {**sheet, "number": number, "cells": cells, "kinds": kinds}
 
 
 def _with_strings(strings: Mapping[int, str], row: Row) -> Row:
@@ -190,7 +192,7 @@ def _settled(unpacked: DataFrame) -> DataFrame:
         filled = _join_strings(rows.where(is_open), rows.where("string IS NOT NULL"))
         rows = rows.where(~is_open & F.col("string").isNull()).unionByName(materialize(filled))
     if needs_join or damaged:
-        problems = rows.where("problem IS NOT NULL").groupBy("file_id", "file_name").agg(F.min("problem").alias("problem"))
+        problems = rows.dropna(subset="problem").groupBy("file_id", "file_name").agg(F.min("problem").alias("problem"))
         whole = attach(rows, problems.select("file_id"), "file_id", "left_anti")
         rows = whole.unionByName(problems, allowMissingColumns=True)
     return rows.drop("number", "string")

@@ -2,6 +2,6 @@
 
 No row is dropped for being late, so there are no watermarks. The streams over resources keep their state in Spark's
 state store, on disk. They and the stream of reports append only the rows that a batch changes. The streams over the
-backup log read and rewrite only the days that a batch touches. The one exception is the list of silent servers, which is
-derived anew from one row per server and day.
+backup log read and rewrite only the days that a batch touches. The one exception is the list of silent servers, which
+is derived anew from one row per server and day.
 """

@@ -128,7 +128,8 @@ def _store_sessions(warehouse: Warehouse, lines: DataFrame) -> None:
     pieces, lowest, highest = materialize_with(pieces, F.min(low), F.max(high))
     new = pieces.select(F.col("client_name").alias("client"), low.alias("low"), high.alias("high"))
     nearby = table.read(where=(F.col("last_minute") >= lowest) & (F.col("first_minute") <= highest))
-    reopened = nearby.join(new, F.expr("client_name = client AND last_minute >= low AND first_minute <= high"), "left_semi")
+    is_near = F.expr("client_name = client AND last_minute >= low AND first_minute <= high")
+    reopened = nearby.join(new, is_near, "left_semi")
     reopened, days = materialize_with(reopened.select(pieces.columns), F.collect_set(day.cast("string")))
     untouched = table.read(days).join(reopened, ["client_name", "first_started_at"], "left_anti")
     table.update(untouched.unionByName(_join_sessions(reopened.union(pieces)).withColumns(minutes)), day, days, notes)

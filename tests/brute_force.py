@@ -398,7 +398,8 @@ class Expected:
                 value = float(value) if type(value) is int and not -(2**63) <= value < 2**63 else value
                 typed = [value if type(value) is kind else None for kind in (str, int, float, bool)]
                 place = row["listing"], row["site_id"], row["page_no"], row["record_no"], path
-                yield *place, kinds.get(type(value), "null"), *typed, len(value) if type(value) in (list, dict) else None
+                members = len(value) if type(value) in (list, dict) else None
+                yield *place, kinds.get(type(value), "null"), *typed, members
 
     def view_schema_inference(self):
         types = {"integer": "bigint", "decimal": "double", "decimal integer": "double", "boolean": "boolean"}
@@ -712,11 +713,12 @@ class Expected:
             for asset, rows in assets.items()
         }
         servers = [row for rows in assets.values() for row in rows if row["cs_type"] == "server"]
-        servers, guests = (grouped(rows, lambda row: machine(row[name])) for rows, name in [(servers, "cs_name"), (vms, "vm_name")])
+        servers = grouped(servers, lambda row: machine(row["cs_name"]))
+        guests = grouped(vms, lambda vm: machine(vm["vm_name"]))
         servers[None] = guests[None] = []
         parts = [(vm["app_id"], "vms", vm["resource_id"], [vm["current_host"]]) for vm in vms]
-        for kind, table, host in ("databases", "database_assets", "host_name"), ("middleware", "middleware_assets", "ss_name"):
-            for row in self.rows(table):
+        for kind, host in ("databases", "host_name"), ("middleware", "ss_name"):
+            for row in self.rows(f"{kind.removesuffix('s')}_assets"):
                 hosts = [row[host], *(vm["current_host"] for vm in guests[machine(row[host])])]
                 parts.append((row["app_id"], kind, row["asset_id"], hosts))
         owned, resting = defaultdict(set), defaultdict(set)
@@ -727,8 +729,8 @@ class Expected:
                     for asset in walk(server["asset_id"], parents)[0]:
                         resting[asset, application(app_id)].add((kind, part))
         for (asset, app), found in resting.items():
-            counts = Counter(kind for kind, _ in found)
-            yield asset, app, counts["vms"], counts["databases"], counts["middleware"], len(owned[app]), found == owned[app]
+            counts = (sum(kind == wanted for kind, _ in found) for wanted in ("vms", "databases", "middleware"))
+            yield asset, app, *counts, len(owned[app]), found == owned[app]
 
     def backup_restore_chains(self):
         jobs = {job["job_id"]: job for job in self.rows("logged_jobs") if job["job_status"] == "success"}

@@ -36,10 +36,12 @@ def runs_of(points):
 
 def test_merged_intervals_and_gaps_equal_those_of_the_points(spark):
     chance = random.Random(1)
-    rows = [(key, start, start + chance.randint(1, 9)) for key in range(40) for start in chance.choices(range(60), k=key % 9)]
+    starts = [(key, start) for key in range(40) for start in chance.choices(range(60), k=key % 9)]
+    rows = [(key, start, start + chance.randint(1, 9)) for key, start in starts]
     points = {key: {at for own, start, end in rows if own == key for at in range(start, end)} for key in range(40)}
     intervals = small_table(spark, rows * 2, "key bigint, start int, end int")
-    assert_same_rows(merge_intervals(intervals, ["key"]), [(key, *run) for key in points for run in runs_of(points[key])])
+    merged = merge_intervals(intervals, ["key"])
+    assert_same_rows(merged, [(key, *run) for key in points for run in runs_of(points[key])])
     gaps = find_gaps(spark.range(60).selectExpr("id % 30 AS key"), intervals, F.lit(10), F.lit(50))
     assert_same_rows(gaps, [(key, *run) for key in range(30) for run in runs_of(set(range(10, 50)) - points[key])])
 

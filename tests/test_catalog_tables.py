@@ -44,8 +44,9 @@ def test_a_table_itself_refuses_a_later_insert_that_is_too_wide(spark, published
 
 def test_hosts_join_storage_without_a_shuffle_and_a_lookup_reads_one_bucket(spark, published):
     spark.sql("INSERT INTO books.san_report (system_display_name) VALUES ('H2')")
+    both = "books.host_inventory JOIN books.san_report ON sd_name = system_display_name"
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.sql("SELECT sd_name FROM books.host_inventory JOIN books.san_report ON sd_name = system_display_name")
+        joined = spark.sql(f"SELECT sd_name FROM {both}")
         assert tuples(joined) == [("H2",), ("h1",), ("h1",)] and "Exchange" not in plan_of(joined)
     lookup = spark.table("books.host_inventory").where("sd_name = 'h1'")
     assert lookup.count() == 2 and "SelectedBucketsCount: 1 out of 16" in plan_of(lookup.groupBy("sd_name").count())
@@ -62,9 +63,10 @@ def test_only_a_load_that_succeeds_replaces_a_table(spark, target):
 
 
 def test_a_hot_key_is_written_by_several_tasks(spark, target):
-    table, rows = CatalogTable(spark, "default", "skewed"), spark.range(0, 200_000, 1, 8).selectExpr("id", "'hot' AS key")
-    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
-    with settings(spark, dict.fromkeys(sizes, "100k")):
+    table = CatalogTable(spark, "default", "skewed")
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "'hot' AS key")
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with settings(spark, {f"spark.sql.adaptive.{size}": "100k" for size in sizes}):
         table.replace(rows, Location(spark, target), {}, "key", 4)
     assert len(table.read().inputFiles()) > 1
 

@@ -16,11 +16,12 @@ from tests.landing_builder import RUN
 def found_values(values) -> dict:
     """The kind and the one value or count of members, by record and path."""
     rows = records(values.drop("view_name", "site_id", "page_no"))
-    return {(row.pop("record_no"), row.pop("path")): [cell for cell in row.values() if cell is not None] for row in rows}
+    return {(row.pop("record_no"), row.pop("path")): [one for one in row.values() if one is not None] for row in rows}
 
 
 def test_every_value_keeps_its_own_type(spark, landing, target):
-    written = ["4", "4.0", "1e2", '"4"', str(-(2**63)), str(2**63), "0.1", "true", "null", "[[], 1]", '{"a": 1, "a": 2}']
+    written = ["4", "4.0", "1e2", '"4"', str(-(2**63)), str(2**63), "0.1", "true", "null"]
+    written += ["[[], 1]", '{"a": 1, "a": 2}']
     listed = [f'{{"v": 0, "v": {value}}}' for value in written] + ['{"V": 1}', "null", '"{\\"v\\": 1}"']
     landing.add("view_pages", view_name="mixed", body=f'{{"data": [{", ".join(listed)}]}}')
     landing.view("catalog", [{"v": 1}])
@@ -71,7 +72,8 @@ def test_the_last_of_a_repeated_name_holds_and_an_entity_without_values_gives_nu
     attributes |= {"twin": Attribute("Size"), "tb": Attribute("size", "number"), "never": Attribute("absent", "number")}
     wide = pivot_values(entities, values, attributes, ["place"])
     assert wide.columns == ["id", *attributes] and dict(wide.dtypes)["never"] == "double"
-    assert_same_rows(wide, [("a", "large", None, "twin", 2.0, None), ("bare", *[None] * 5), (None, "keyless", *[None] * 4)])
+    expected = [("a", "large", None, "twin", 2.0, None), ("bare", *[None] * 5), (None, "keyless", *[None] * 4)]
+    assert_same_rows(wide, expected)
     assert plan_of(pivot_values(entities, values, attributes)).count("Exchange") == 1
 
 

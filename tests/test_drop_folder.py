@@ -99,7 +99,8 @@ def test_damage_to_any_part_leaves_nothing_of_the_workbook(spark, tmp_path, stri
     number = NUMBER_IN_NAME.format("file_name")
     assert tuples(unreadable_workbooks(books).selectExpr(number)) == [(2,), (3,), (4,), (5,), (6,)]
     found = workbook_records(books, "file_name").selectExpr(number, "tab", "header", "cells", "kinds")
-    assert_same_rows(found, [(1, 0, ["a"], ["x"], "t"), (1, 0, ["a"], [None], "t"), *[(1, 1, ["b"], ["y"], "t")] * 5000])
+    first_sheet = [(1, 0, ["a"], ["x"], "t"), (1, 0, ["a"], [None], "t")]
+    assert_same_rows(found, first_sheet + [(1, 1, ["b"], ["y"], "t")] * 5000)
 
 
 def test_a_sheet_is_read_in_memory_that_does_not_grow_with_its_rows():

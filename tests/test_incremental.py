@@ -173,7 +173,8 @@ def test_one_more_row_reads_and_rewrites_a_small_part(spark, job, landing, targe
         landing.backup_reply("report", f"link{number}", "Server\nfirst")
         landing.job(number, client_name=f"c{number % 10}", started_at=day, reported_at=day)
     jobs()[job](spark, landing.write(), target)
-    tables = [table for area in ("tables", "changes", "state") for table in Warehouse(spark, target).contents(area).values()]
+    areas = ("tables", "changes", "state")
+    tables = [table for area in areas for table in Warehouse(spark, target).contents(area).values()]
     versions = [table.version() for table in tables]
     scratch = set(Path(shared_folder(spark)).glob("*/rows-*"))
     land_one_more(landing, job)

@@ -80,7 +80,8 @@ def test_one_long_listing_is_fetched_in_parallel_within_the_limit(spark, tmp_pat
 
 
 def test_a_broken_scan_fails_a_strict_read_even_without_records(spark, tmp_path):
-    table = service_table(counting_service(tmp_path / "log"), VIEW_PAGING, views(spark, (2, "v"), (-9, "v")), strict=True)
+    listings = views(spark, (2, "v"), (-9, "v"))
+    table = service_table(counting_service(tmp_path / "log"), VIEW_PAGING, listings, strict=True)
     assert table.where("site_id = 2").count() == 4
     with pytest.raises(Exception, match="-9.* lacks page 0"):
         table.count()
