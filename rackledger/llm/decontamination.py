@@ -2,8 +2,8 @@
 
 Every window with as many shingles as some item gets a SimHash fingerprint. A multi-index of the items' fingerprints is
 searched block by block, and yields all that lie within ``radius`` bits (Norouzi et al., "Fast search in Hamming space
-with multi-index hashing", 2012). Such a candidate is a leak if its exact weighted Jaccard similarity with the item is at
-least ``min_similarity``.
+with multi-index hashing", 2012). Such a candidate is a leak if its exact weighted Jaccard similarity with the item is
+at least ``min_similarity``.
 
 There is a window for every word and every item size, far too many to look up. A screen skips those that have too few
 benchmark shingles to be similar enough. It knows no items and never changes the result.

@@ -69,7 +69,8 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
     percent = F.col("score").cast("decimal(21, 2)") / 100
     low, high = F.ceil(percent * mining.min_percent), F.floor(percent * mining.max_percent)
     band = _band(F.col("match_id"), F.col("score"), low, F.least(high, F.lit(_LONG.max)))
-    bands = positives.where(low <= high).groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(band).alias("bands"))
+    by_anchor = positives.where(low <= high).groupBy(F.col("anchor_id").alias("id"))
+    bands = by_anchor.agg(F.collect_list(band).alias("bands"))
     return _best_matches(anchors.join(bands, "id"), rows, grid, mining, same_label=False).selectExpr(
         "anchor_id", "positive_id", "rank", "match_id AS negative_id", "positive_score", "score AS negative_score"
     )
@@ -98,7 +99,7 @@ def _band(positive_id: Column, positive_score: Column, low: Column, high: Column
 
 
 def _best_matches(anchors: DataFrame, rows: DataFrame, grid: _Grid, mining: Mining, same_label: bool) -> DataFrame:
-    """For each of each anchor's ``bands``, its first other rows of the same label or of another, with their ``rank``."""
+    """The first other rows of the same label, or of another, in each of an anchor's ``bands``, with their ``rank``."""
     wanted = mining.positives if same_label else mining.negatives
     cells = grid.anchor_blocks * grid.row_blocks
     first_of_anchor = F.pmod(F.xxhash64("id"), F.lit(grid.anchor_blocks)) * grid.row_blocks

@@ -93,7 +93,8 @@ def text_lines(html: str) -> list[Line]:
     reader = _read(html, tolerated_names=0)
     # Some sites wrap everything in a form, or in an element that is named after its sidebar.
     shown = [line for line in reader.lines if not line.in_chrome]
-    hides_article = any(line.is_title and line.article for line in reader.lines) and not any(line.article for line in shown)
+    has_article = any(line.is_title and line.article for line in reader.lines)
+    hides_article = has_article and not any(line.article for line in shown)
     names = reader.names_around_title or reader.names_around_article
     if names and (hides_article or not any(line.is_prose or line.article or line.in_main for line in shown)):
         reader = _read(html, tolerated_names=names)

@@ -92,7 +92,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, with_spans: bool =
 def _drawn_windows(labelled: DataFrame, sample_rows: int, windows: int, seed: int) -> list[tuple[str, bytes]]:
     """About so many ``windows`` with their languages.
 
-    Each language's distinct texts are thinned to about twice its share before they are ranked, so none is a large group.
+    Each language's distinct texts are thinned to about twice its share before they are ranked, so none is a large
+    group.
     """
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     distinct = materialize(drawn.select("lang", "draw").distinct())

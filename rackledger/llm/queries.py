@@ -112,7 +112,7 @@ def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secret_filter(spark: SparkSession, folder: str) -> Forest:
-    """The forest for a corpus folder: fitted on its ``reviewed_findings`` if they have both labels, else on the starters."""
+    """The forest of a folder's ``reviewed_findings`` if they have both labels, or else of the starter findings."""
     if has_table(spark, folder, "reviewed_findings"):
         reviewed = read_table(spark, folder, "reviewed_findings")
         if reviewed.agg(F.count_distinct("is_secret")).first()[0] == 2:

@@ -49,7 +49,8 @@ _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 # Twenty key characters or more that are not just one long word.
 _LONG_RUN = rf"(?={_KEY_CHAR}{{20}})(?![A-Z]?[a-z]++(?!{_KEY_CHAR})){_KEY_CHAR}++={{0,2}}"
 _NAME = "(?i:password|passwd|pwd|secret|token|key)"
-_ASSIGNED = rf"""(?=[^\s"',;=>][^\s"',;]{{7}})(?<={_NAME}["']?[ \t]{{0,16}}(?:=>|:=|[:=])[ \t]{{0,8}}["']?)[^\s"',;]++"""
+_SIGN = r"[ \t]{0,16}(?:=>|:=|[:=])[ \t]{0,8}"
+_ASSIGNED = rf"""(?=[^\s"',;=>][^\s"',;]{{7}})(?<={_NAME}["']?{_SIGN}["']?)[^\s"',;]++"""
 _IN_ELEMENT = rf"(?<={_NAME}>)[^\s<]{{8,}}+(?=</)"
 _IN_ADDRESS = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}+(?=@)"
 # The first look behind each alternative is cheap and rules out nearly every position of a text.

@@ -101,7 +101,7 @@ def group_spellings(
             f"if({dominates}, -best.rarity, NULL) AS form_n",
         )
     )
-    links = formed.where("form IS NOT NULL").selectExpr("word AS node", "form AS parent", "form AS label", "0 AS weight")
+    links = formed.dropna(subset="form").selectExpr("word AS node", "form AS parent", "form AS label", "0 AS weight")
     roots = follow_chains(links).selectExpr("node AS word", "last_label AS root")
     return formed.join(roots, "word", "left").selectExpr(
         "word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n"

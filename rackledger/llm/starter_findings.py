@@ -83,7 +83,7 @@ def starter_findings(spark: SparkSession, rows: int = 3000, seed: int = 0) -> Da
     values = {
         "random": F.left(pick("code", [digest, F.upper(digest), base64, alphanumeric]), length),
         "password": F.concat(F.left(alphanumeric, 8 + draw("short", 10)), pick("mark", ["", "!", "#7"])),
-        "chosen": F.concat(F.initcap(everyday[0]), pick("sign", ["", "", *"!#@_"]), draw("number", 100_000).cast("string")),
+        "chosen": F.concat_ws("", F.initcap(everyday[0]), pick("sign", ["", "", *"!#@_"]), draw("number", 100_000)),
         "phrase": F.concat_ws("", F.slice(everyday, 1, 2 + draw("phrase", 3))),
         "issued": F.concat(prefix, issued_part),
         "unique_id": F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),

@@ -65,7 +65,9 @@ def test_odd_rows(spark):
     assert_same_rows(mine_hard_negatives(table, F.col("vec_id") % 2 == 0), plain_triplets(rows, 2))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, [1.0], 1)], [(0, [1.0], 1)], [(0, [1.0], 1), (1, [-1.0], 1), (3, [-0.6], 2)]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, [1.0], 1)], [(0, [1.0], 1)], [(0, [1.0], 1), (1, [-1.0], 1), (3, [-0.6], 2)]]
+)
 def test_no_triplets_without_an_anchor_or_a_positive_above_zero(spark, rows):
     assert mine_hard_negatives(documents(spark, rows, SCHEMA), F.col("vec_id") == 0).count() == 0
 

@@ -4,6 +4,7 @@ import html
 import os
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -110,11 +111,9 @@ def test_differencing_removes_templates_and_spares_copies(spark):
 def test_texts_equal_pairing_aligning_and_deleting_in_plain_python(spark):
     chance, notices = random.Random(1), [f"Notice {number}" for number in range(12)]
     urls = sorted({f"http://{chance.choice('gh')}/{''.join(chance.choices('ab/', k=5))}" for _ in range(150)})
-    pages = {
-        url: [line for at, notice in enumerate(notices) for line in chance.sample([notice, f"{url} {at}"], chance.randint(1, 2))]
-        for url in urls
-    }
-    expected = []
+    pages, expected = {url: [] for url in urls}, []
+    for url, notice in product(urls, notices):
+        pages[url] += chance.sample([notice, f"{notice} of {url}"], chance.randint(1, 2))
     for at, url in enumerate(urls):
         neighbours = [other for other in urls[max(at - 1, 0) : at + 2] if other != url and other[:8] == url[:8]]
         partner = max(neighbours, key=lambda other: len(os.path.commonprefix([url, other])))

@@ -75,8 +75,9 @@ def test_scores_equal_those_of_a_plain_network_that_reads_byte_by_byte(spark, mo
     rows = [(words, prose(words, words, ["abc", "fed", "é🙂"])) for words in (1, 5, 9, 40, 200)]
     padded = {key: text.encode() + bytes([gru.PADDING]) * (-len(text.encode()) % WINDOW_BYTES) for key, text in rows}
     pooled = {key: np.mean(list(by_byte(padded[key]))[: len(text.encode())], axis=0) for key, text in rows}
-    expected = [(key, model.languages[mean.argmax()], pytest.approx(mean.max(), abs=1e-4)) for key, mean in pooled.items()]
-    assert tuples(identify_languages(documents(spark, rows), model)) == expected
+    assert tuples(identify_languages(documents(spark, rows), model)) == [
+        (key, model.languages[mean.argmax()], pytest.approx(mean.max(), abs=1e-4)) for key, mean in pooled.items()
+    ]
 
 
 def test_training_draws_from_all_over_a_long_text(spark):

@@ -75,7 +75,8 @@ def plain_findings(text: str, path: str, forest: Forest):
         return "a" if character.islower() else "A" if character.isupper() else "0" if character.isdigit() else "-"
 
     def has_harmless_word(near: str) -> bool:
-        return any(word in HARMLESS_WORDS for word in regex.findall(r"(?<![\p{L}@])(md5|\p{L}++)(?![.@]?\p{L})", near.lower()))
+        words = regex.findall(r"(?<![\p{L}@])(md5|\p{L}++)(?![.@]?\p{L})", near.lower())
+        return any(word in HARMLESS_WORDS for word in words)
 
     earliest = 0
     for found in regex.finditer(CANDIDATE, text):
@@ -135,9 +136,9 @@ def test_a_harmless_word_that_belongs_to_something_else_excuses_no_secret(spark,
 
 
 def test_passwords_that_people_choose_are_found_however_they_are_assigned(spark, forest):
-    assignments = ['password = "{}"', "password: {}", 'password    = "{}"', "'password' => '{}'", "<password>{}</password>"]
+    lines = ['password = "{}"', "password: {}", 'password    = "{}"', "'password' => '{}'", "<password>{}</password>"]
     values = ["Welcome@12345", "correcthorsebatterystaple", "Tr0ub4dor&3", made_up(14, 3)]
-    cases = [(line.format(value), line.format(REDACTION)) for line in assignments for value in values]
+    cases = [(line.format(value), line.format(REDACTION)) for line in lines for value in values]
     cases += [(line, line) for line in ("password: ${DB_PASSWORD}", "password = config.get_password()", "pwd=********")]
     rows = [(number, text, "config/prod.env") for number, (text, _) in enumerate(cases)]
     rows.append((len(cases), "password: correcthorsebatterystaple", "docs/guide.md"))
@@ -152,7 +153,8 @@ def test_findings_equal_those_of_a_plain_scan(spark, forest):
     expected = [(at, *finding) for at, text, path in rows for finding in plain_findings(text, path, forest)]
     threshold = sorted(score for *_, score in expected)[len(expected) // 2]
     scanned = scan_secrets(documents(spark, rows, DOCUMENTS), forest, min_score=threshold)
-    assert_same_rows(scanned.selectExpr("doc_id", "inline(findings)"), [(*row, row[-1] >= threshold) for row in expected])
+    found = scanned.selectExpr("doc_id", "inline(findings)")
+    assert_same_rows(found, [(*row, row[-1] >= threshold) for row in expected])
 
 
 def test_findings_locate_every_secret_of_a_long_text(spark, forest):
