@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.errors import LoadError
@@ -15,6 +15,7 @@ from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.cells import cells_by_name
 from rackledger.sources.delimited import EXPORT_SEPARATORS
 from rackledger.sources.delimited_files import scan_delimited
+from rackledger.sources.dropped import file_id
 from rackledger.sources.workbooks import as_formatted, scan_workbooks, unreadable_workbooks, workbook_records
 
 WORKBOOK = "xlsx"
@@ -43,7 +44,7 @@ def drop_folder_load(
     def read(kind: str) -> list[DataFrame]:
         path, form = (folder / kind).path, formats[kind]
         found = _sheet_records(spark, path) if form == WORKBOOK else _line_records(spark, path, form)
-        return [rows.withColumns({"file_kind": F.lit(kind), "file_id": _file_id(F.col("file_path"))}) for rows in found]
+        return [rows.withColumns({"file_kind": F.lit(kind), "file_id": file_id(F.col("file_path"))}) for rows in found]
 
     with scratch_scope():
         kinds = in_parallel(spark, [partial(read, kind) for kind in formats if (folder / kind).exists()])
@@ -54,8 +55,9 @@ def drop_folder_load(
 
 
 def _line_records(spark: SparkSession, path: str, separator: str) -> tuple[DataFrame, DataFrame]:
-    files = scan_delimited(spark, path, separator)
-    return files.records.select("file_path", F.to_json(cells_by_name()).alias("cells")), files.unreadable
+    found = scan_delimited(spark, path, separator)
+    records = found.records.select("file_path", F.to_json(cells_by_name()).alias("cells"))
+    return records, found.files.select("file_path", "problem").dropna()
 
 
 def _sheet_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -63,8 +65,3 @@ def _sheet_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     cells = F.to_json(cells_by_name(as_formatted)).alias("cells")
     records = workbook_records(books, "file_name").select(file_path, (F.col("tab") + 1).alias("sheet_no"), cells)
     return records, unreadable_workbooks(books).select(file_path, "problem")
-
-
-def _file_id(path: Column) -> Column:
-    number = F.regexp_extract(path, r"/(-?[0-9]+)(?:\.[A-Za-z]+)*\z", 1)
-    return F.coalesce(F.nullif(number, F.lit("")).try_cast("bigint"), F.xxhash64(path))

@@ -11,7 +11,8 @@ from rackledger.scratch import materialize
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.writers import rejects, write_inferred
 from rackledger.sources.cells import Cell, read_cells
-from rackledger.sources.delimited import export_records, exports_lacking
+from rackledger.sources.delimited import export_records
+from rackledger.sources.dropped import read_exports
 from rackledger.sources.landing import Landing
 
 # The columns of a share, under their header names in the exports.
@@ -29,17 +30,23 @@ REQUIRED_SHARE_HEADERS = tuple(source.header_name for source in SHARE_CELLS.valu
 
 
 def nas_report(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, require_units: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    strict: bool = False,
+    require_units: bool = False,
+    files: str | None = None,
 ) -> DataFrame:
     """Load the file shares: one row per share, application and client, with sizes in TB.
 
     Sizes repeat on each row of a share, so they must not be summed. An unreadable size is reported and
     stored as null; in ``strict`` mode an unknown unit stops the load, and with ``require_units`` a missing one too.
+    ``files`` names a folder or pattern of exports of any size, to be read in place of the landed ones.
     """
     landing, warehouse = Landing(spark, source), Warehouse(spark, target, guarded=strict)
-    files = landing.payloads("export_files")
-    warehouse.report("nas_report_incomplete_files", exports_lacking(files, "nas", REQUIRED_SHARE_HEADERS))
-    shares = materialize(share_records(files))
+    exports = read_exports(landing, "nas", files)
+    warehouse.report("nas_report_incomplete_files", exports.lacking(REQUIRED_SHARE_HEADERS))
+    shares = materialize(_shares(exports.records))
     warehouse.report("nas_report_unreadable_sizes", unreadable_sizes(shares))
     if strict or require_units:
         _check_units(shares, require_units)
@@ -49,11 +56,7 @@ def nas_report(
 
 def share_records(files: DataFrame) -> DataFrame:
     """One row per record of the share exports: :data:`SHARE_CELLS` as text, and unrounded sizes in TB."""
-    sizes = {
-        "allocated_tb": size_to_tb(F.col("allocated_size"), F.col("allocated_unit")),
-        "used_tb": size_to_tb(F.col("used_size"), F.col("used_unit")),
-    }
-    return export_records(files, "nas").select("file_id", *read_cells(SHARE_CELLS)).withColumns(sizes)
+    return _shares(export_records(files, "nas"))
 
 
 def share_report(shares: DataFrame, master: DataFrame) -> DataFrame:
@@ -85,6 +88,14 @@ def unreadable_sizes(shares: DataFrame) -> DataFrame:
     return shares.select("file_id", "share_path", F.inline(problems))
 
 
+def _shares(records: DataFrame) -> DataFrame:
+    sizes = {
+        "allocated_tb": size_to_tb(F.col("allocated_size"), F.col("allocated_unit")),
+        "used_tb": size_to_tb(F.col("used_size"), F.col("used_unit")),
+    }
+    return records.select("file_id", *read_cells(SHARE_CELLS)).withColumns(sizes)
+
+
 def _check_units(shares: DataFrame, required: bool) -> None:
     units = F.array("allocated_unit", "used_unit")
     checked = units if required else F.array_compact(units)

@@ -1,5 +1,8 @@
 """Filling a landing folder: from the live services, and from dropped files."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +28,15 @@ def live_service_extract(
     target: str | None = None,
     request: Request | str | None = None,
     max_in_flight: int = Service.max_in_flight,
+    fresh_since: datetime = Service.fresh_since,
 ) -> DataFrame:
     """Fetch the listings and backup servers of one landing folder afresh into another, and count the replies by status.
 
     ``request`` is the function that calls the services, or its name as ``module:function``. Run the job again with the
-    same ``target`` to go on after a stop.
+    same ``target`` to go on after a stop. For another day's extraction into it, give ``fresh_since``: all that was
+    fetched before that time, in UTC, is asked for again, and the new good replies then count.
     """
-    known, service = Landing(spark, source), Service.of(request, max_in_flight)
+    known, service = Landing(spark, source), replace(Service.of(request, max_in_flight), fresh_since=fresh_since)
     landing = Landing(spark, target or scratch_folder(spark, "landing"))
     listings = [known.table(paging.table) for paging in PAGINGS]
     return extract_services(service, landing, *listings, known.table("backup_servers"))

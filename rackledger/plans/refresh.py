@@ -12,7 +12,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.errors import FaultyInputError, LoadError
-from rackledger.filesystem import CommitLog
+from rackledger.filesystem import CommitLog, Location
 from rackledger.loaders.assets import (
     DATABASES,
     application_assets,
@@ -45,7 +45,8 @@ Publisher = Callable[[str, Table], object]
 class Loader:
     """A job ``run(spark, source, target)``, the landing tables it reads and the tables it replaces.
 
-    It may replace further tables that are named by the data, and whose names start with ``table_prefix``.
+    It may replace further tables that are named by the data, and whose names start with ``table_prefix``. A loader with
+    a ``file_kind`` reads such files from its first input, or else from its ``folders``.
     """
 
     name: str
@@ -54,6 +55,14 @@ class Loader:
     tables: tuple[str, ...]
     table_prefix: str | None = None
     strict_flags: tuple[str, ...] = ("strict",)
+    file_kind: str | None = None
+    folders: tuple[str, ...] = ()
+
+    def reading_from(self, drop_folder: Location) -> "Loader":
+        """The same loader on the files of a drop folder, if that has a folder for its kind."""
+        if not self.file_kind or not (files := drop_folder / self.file_kind).exists():
+            return self
+        return replace(self, run=partial(self.run, files=files.path), inputs=self.inputs[1:], folders=(files.path,))
 
     def strictly(self) -> "Loader":
         """The same loader in its strict mode, in which neither a faulty nor an empty load replaces a table."""
@@ -65,8 +74,8 @@ class Loader:
         return list(dict.fromkeys([*self.tables, *found]))
 
 
-def _loader(job: Callable, *inputs: str) -> Loader:
-    return Loader(job.__name__, job, inputs, (job.__name__,))
+def _loader(job: Callable, *inputs: str, **options: Any) -> Loader:
+    return Loader(job.__name__, job, inputs, (job.__name__,), **options)
 
 
 def _view_loader(view_name: str) -> Loader:
@@ -96,11 +105,11 @@ LOADERS = (
         tables=tuple(JOB_TABLE_PREFIX + name for name in SERVER_LISTS),
         table_prefix=JOB_TABLE_PREFIX,
     ),
-    replace(_loader(nas_report, "export_files", "nas_master"), strict_flags=("strict", "require_units")),
+    _loader(nas_report, "export_files", "nas_master", file_kind="nas", strict_flags=("strict", "require_units")),
     _loader(san_report, "san_pages", "san_master"),
-    _loader(backup_clients, "export_files"),
-    _loader(lifecycle_catalog, "lifecycle_books"),
-    _loader(storage_analysis, "storage_books"),
+    _loader(backup_clients, "export_files", file_kind="clients"),
+    _loader(lifecycle_catalog, "lifecycle_books", file_kind="lifecycle"),
+    _loader(storage_analysis, "storage_books", file_kind="storage"),
 )
 
 # These run only when they are asked for by name.
@@ -140,6 +149,7 @@ def full_refresh(
     views: Sequence[str] = (),
     strict: bool = False,
     server_lists: Sequence[str] = (),
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Replace the ten inventory tables, or those of the named loaders, and count stored and quarantined rows.
 
@@ -148,9 +158,12 @@ def full_refresh(
     With ``catalog_database``, it gets a view there in Spark's catalog. ``views`` names any further asset views to
     load, and ``server_lists`` the lists of backup servers, by default all. In ``strict`` mode a loader that meets a
     broken scan or a missing or unknown unit fails and keeps its old table, and a load without rows changes nothing.
+    If a ``drop_folder`` has the folders nas, clients, storage or lifecycle, their files replace the landed ones.
     """
     warehouse, publishers = Warehouse(spark, target), []
     chosen = choose_loaders(loaders, views, server_lists, strict)
+    if drop_folder:
+        chosen = [loader.reading_from(Location(spark, drop_folder)) for loader in chosen]
     if jdbc_url:
         publishers.append(partial(publish_to_database, Database(spark, jdbc_url), warehouse))
     if catalog_database:
@@ -234,6 +247,7 @@ def _load(
     for name in loader.inputs:
         landing.check(name)
     inputs = {name: landing.location(name).fingerprint() for name in loader.inputs}
+    inputs |= {path: Location(landing.spark, path).fingerprint() for path in loader.folders}
     entry = journal.finished(loader)
     if entry and entry["inputs"] == inputs:
         log.info("%s was finished by attempt %d", loader.name, entry["attempt"])

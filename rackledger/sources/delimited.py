@@ -5,13 +5,12 @@ so documents are cut into lines and cells with regular expressions. These never
 """
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.operators.rows import with_decoded
-from rackledger.sources.cells import absent_names, blank_missing
+from rackledger.sources.cells import blank_missing
 
 LINES_PER_BLOCK = 1000
 
@@ -49,6 +48,11 @@ def delimited_records(
             AS (block_no, lines)""",
     )
     lines = blocks.repartition(*others, "block_no").selectExpr(*others, "header", "explode(lines) AS line")
+    return line_records(lines, separator, drop_header_rows)
+
+
+def line_records(lines: DataFrame, separator: str, drop_header_rows: bool) -> DataFrame:
+    """Replace each ``line`` below a ``header`` with its ``cells``."""
     cells = split_cells(F.col("line"), separator)
     if drop_header_rows:
         lines = lines.where(F.slice(cells, 1, F.size("header")) != F.col("header"))
@@ -71,12 +75,6 @@ def export_summaries(files: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def exports_lacking(files: DataFrame, kind: str, required: Iterable[str]) -> DataFrame:
-    """The dropped exports of one kind whose header lacks required names, with these as ``absent_columns``."""
-    headers = export_summaries(files, kind).select("file_id", "file_name", "header")
-    return with_decoded(headers, "absent_columns", absent_names(required)).where("absent_columns != ''")
-
-
 def split_cells(line: Column, separator: str) -> Column:
     """The cells of one line, unquoted and untrimmed."""
     pattern = F.lit(re.escape(separator) + _cell_pattern(separator))

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rackledger.errors import LoadError
+from rackledger.functions.dates import local_time
 from rackledger.operators.columns import union_by_name
 from rackledger.operators.joins import attach, missing_keys
 from rackledger.operators.rows import fenced
@@ -54,13 +55,14 @@ class Service:
     ``table`` is the landing table that the reply is for, and ``key`` holds the columns that identify the request there.
     At most ``max_in_flight`` calls run at once in the whole cluster, as long as ``spark.speculation`` is off. Replies
     are landed after about every ``requests_per_commit``. The search for a listing's end asks for ``pages_per_wave``
-    pages at a time.
+    pages at a time. Replies that were fetched before ``fresh_since``, in UTC, no longer spare their request.
     """
 
     request: Request
     max_in_flight: int = 40
     requests_per_commit: int = 20_000
     pages_per_wave: int = 4
+    fresh_since: datetime = datetime.min
 
     @classmethod
     def of(cls, request: Request | str | None, max_in_flight: int) -> "Service":
@@ -109,8 +111,8 @@ def land_replies(service: Service, landing: Landing, table: str, keys: DataFrame
 def land_missing(service: Service, landing: Landing, table: str, keys: DataFrame) -> DataFrame:
     """Land a reply for each row of ``keys`` that has none yet, good or failed. Return the replies of all of them."""
     keys = materialize(keys.distinct())
-    land_replies(service, landing, table, missing_keys(keys, _landed(landing, table), keys.columns))
-    return attach(landing.table(table), keys, keys.columns, "left_semi", match_nulls=True)
+    land_replies(service, landing, table, missing_keys(keys, _landed(service, landing, table), keys.columns))
+    return attach(_landed(service, landing, table), keys, keys.columns, "left_semi", match_nulls=True)
 
 
 def scan_pages(service: Service, landing: Landing, paging: Paging, listings: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def scan_pages(service: Service, landing: Landing, paging: Paging, listings: Dat
     keys, listings = paging.keys, materialize(listings.select(*paging.keys).distinct())
 
     def own_replies() -> DataFrame:
-        return attach(_landed(landing, paging.table), listings, keys, "left_semi", match_nulls=True)
+        return attach(_landed(service, landing, paging.table), listings, keys, "left_semi", match_nulls=True)
 
     def verdicts(replies: DataFrame) -> DataFrame:
         return counting_pages(replies, paging).selectExpr(*keys, "page_no", "page.is_last <=> false AS goes_on")
@@ -147,10 +149,10 @@ def scan_pages(service: Service, landing: Landing, paging: Paging, listings: Dat
     return own_replies()
 
 
-def _landed(landing: Landing, table: str) -> DataFrame:
+def _landed(service: Service, landing: Landing, table: str) -> DataFrame:
     if not landing.location(table).exists():
         landing.append(table, small_table(landing.spark, [], SCHEMAS[table]))
-    return landing.table(table)
+    return landing.table(table).where(F.col("fetched_at") >= local_time(service.fresh_since))
 
 
 def _narrowed(bounds: DataFrame, pages: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:

@@ -12,6 +12,7 @@ import pytest
 
 from rackledger.errors import LoadError
 from rackledger.loaders.drop_folder import drop_folder_load
+from rackledger.plans.refresh import full_refresh
 from rackledger.session import small_table
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.delimited import EXPORT_SEPARATORS, delimited_records, export_records
@@ -140,6 +141,17 @@ def test_a_drop_folder_replaces_the_table_of_records(spark, tmp_path, target):
     assert tuples(unreadable.select("file_kind", "file_id")) == [("books", 6), ("piped", 4)]
 
 
+def test_a_refresh_stores_the_same_tables_from_a_drop_folder_as_from_landed_files(spark, odd_estate, tmp_path):
+    landing, loaders = Landing(spark, odd_estate), ["nas_report", "backup_clients", "lifecycle_catalog"]
+    files = landing.table("export_files").selectExpr("concat(export_kind, '/', file_id)", "binary(file_text)")
+    files = files.union(landing.table("lifecycle_books").selectExpr("concat('lifecycle/', file_id)", "file_bytes"))
+    targets = {str(tmp_path / "landed"): None, str(tmp_path / "direct"): drop(tmp_path, tuples(files.dropna()))}
+    for target, folder in targets.items():
+        full_refresh(spark, odd_estate, target, loaders, drop_folder=folder)
+    for name in loaders:
+        assert_same_rows(*(Warehouse(spark, target).table(name).read() for target in targets))
+
+
 def test_empty_folders_give_no_records_but_an_absent_one_is_refused(spark, tmp_path, target):
     for kind in ("nas", "storage"):
         (tmp_path / kind).mkdir()

@@ -4,6 +4,7 @@ import itertools
 import json
 import time
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
@@ -17,7 +18,7 @@ from rackledger.sources.landing import Landing
 from rackledger.sources.scans import VIEW_PAGING, Scans
 from rackledger.sources.services import Service, fetch_by_key, land_missing, scan_pages
 from tests.comparing import records, tuples
-from tests.landing_builder import RUN
+from tests.landing_builder import NOON, RUN
 
 
 def test_a_failing_key_holds_up_no_other(spark):
@@ -94,6 +95,15 @@ def test_a_scan_fills_the_holes_that_a_stop_left(spark, landing):
     assert replies.count() == replies.select("page_no").distinct().count()
 
 
+def test_a_second_day_asks_again_and_its_shorter_listing_counts(spark, landing):
+    for page_no, page in enumerate([["old"], ["old"], ["old"], []]):
+        landing.add("view_pages", view_name="v", page_no=page_no, body={"data": page})
+    landed, today = Landing(spark, landing.write()), NOON + timedelta(days=1)
+    service = Service(lambda table, key: (200, json.dumps({"data": ["new"] * (key["page_no"] < 2)})), fresh_since=today)
+    counts = [scan_pages(service, landed, VIEW_PAGING, landed.table("view_pages")).count() for _ in range(2)]
+    assert tuples(Scans.read(landed, VIEW_PAGING).records().select("record")) == [("new",)] * 2 and counts == [4, 4]
+
+
 def test_a_listing_that_never_ends_is_refused(spark, target):
     service = Service(lambda table, key: (200, '{"data": [1]}'), pages_per_wave=32)
     listings = small_table(spark, [(1, "v")], "site_id bigint, view_name string")
