@@ -6,7 +6,7 @@ a rerun asks only for what has not landed.
 """
 
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -26,7 +26,6 @@ from rackledger.errors import LoadError
 from rackledger.functions.dates import local_time
 from rackledger.operators.columns import union_by_name
 from rackledger.operators.joins import attach, missing_keys
-from rackledger.operators.rows import fenced
 from rackledger.scratch import materialize, materialize_with, release, scratch_scope
 from rackledger.session import small_table
 from rackledger.sources.landing import SCHEMAS, Landing
@@ -129,23 +128,17 @@ def scan_pages(service: Service, landing: Landing, paging: Paging, listings: Dat
     def own_replies() -> DataFrame:
         return attach(_landed(service, landing, paging.table), listings, keys, "left_semi", match_nulls=True)
 
-    def verdicts(replies: DataFrame) -> DataFrame:
-        return counting_pages(replies, paging).selectExpr(*keys, "page_no", "page.is_last <=> false AS goes_on")
-
     with scratch_scope():
-        earlier = materialize(verdicts(own_replies().where("page_no >= 0")))
-        unknown = listings.selectExpr(*keys, "-1 AS low", "int(NULL) AS high", "CAST(array() AS array<int>) AS probed")
-        bounds, searching = _narrowed(unknown, earlier, keys)
+        unknown = listings.selectExpr(*keys, "array(struct(-1 AS page_no, true AS goes_on)) AS seen")
+        bounds, searching = _narrowed(unknown, own_replies().where("page_no >= 0"), paging)
         while searching:
-            bounds, wave = bounds.withColumn("probes", _probes(paging, service.pages_per_wave)), []
-            probes = bounds.selectExpr(*keys, "explode(probes) AS page_no")
-            for replies in fetch_in_chunks(service, paging.table, probes):
+            probes, wave = F.explode(_probes(paging, service.pages_per_wave)).alias("page_no"), []
+            for replies in fetch_in_chunks(service, paging.table, bounds.select(*keys, probes)):
                 wave.append(materialize(replies))
                 landing.append(paging.table, wave[-1])
-            bounds = bounds.withColumn("probed", F.concat("probed", "probes")).drop("probes")
-            bounds, searching = _narrowed(bounds, verdicts(union_by_name(wave)), keys)
-        skipped = bounds.selectExpr(*keys, "explode(array_except(sequence(0, high), probed)) AS page_no")
-        land_replies(service, landing, paging.table, missing_keys(skipped, earlier, skipped.columns))
+            bounds, searching = _narrowed(bounds, union_by_name(wave), paging)
+        skipped = bounds.selectExpr(*keys, "explode(array_except(sequence(0, high), seen.page_no)) AS page_no")
+        land_replies(service, landing, paging.table, skipped)
     return own_replies()
 
 
@@ -155,21 +148,25 @@ def _landed(service: Service, landing: Landing, table: str) -> DataFrame:
     return landing.table(table).where(F.col("fetched_at") >= local_time(service.fresh_since))
 
 
-def _narrowed(bounds: DataFrame, pages: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
-    """The bounds after learning of these ``pages``, and whether any listing still has pages between its two.
+def _narrowed(bounds: DataFrame, replies: DataFrame, paging: Paging) -> tuple[DataFrame, bool]:
+    """Add these replies' pages to those ``seen`` of each listing, and tell whether any has pages between its bounds.
 
     ``high`` is the least page that is known to stop a listing, and ``low`` the greatest below it that is known to go
     on.
     """
-    ends = bounds.selectExpr(*keys, "stack(2, low, true, high, false) AS (page_no, goes_on)")
-    known = ends.unionByName(fenced(pages))
-    highs = known.groupBy(*keys).agg(F.expr("min(page_no) FILTER (WHERE NOT goes_on) AS high"))
-    low = F.expr("max(page_no) FILTER (WHERE goes_on AND (page_no < high) IS NOT FALSE) AS low")
-    narrowed = attach(known, highs, keys, match_nulls=True).groupBy(*keys, "high").agg(low)
+    fresh = counting_pages(replies, paging).selectExpr(*paging.keys, "page_no", "page.is_last <=> false AS goes_on")
+    listings = (
+        bounds.selectExpr(*paging.keys, "inline(seen)")
+        .union(fresh)
+        .groupBy(*paging.keys)
+        .agg(
+            F.expr("collect_list(struct(page_no, goes_on)) AS seen"),
+            F.expr("min(page_no) FILTER (WHERE NOT goes_on) AS high"),
+        )
+    )
+    low = F.expr("array_max(filter(seen.page_no, page -> (page < high) IS NOT FALSE))")
     bounds, searching, furthest = materialize_with(
-        attach(narrowed, bounds.select(*keys, "probed"), keys, match_nulls=True),
-        F.expr("any(NOT high <=> low + 1L)"),
-        F.max("low"),
+        listings.withColumn("low", low), F.expr("any(NOT high <=> low + 1L)"), F.max("low")
     )
     if furthest == _LAST_PAGE_NO:
         raise LoadError("a listing never ends; does the request function pass the page on?")
