@@ -7,8 +7,8 @@ from rackledger.functions.text import app_key, machine_key
 from rackledger.loaders.assets import DATABASES, HARDWARE, MIDDLEWARE, asset_rows
 from rackledger.loaders.inventory import latest_run
 from rackledger.loaders.inventory_columns import VMS
+from rackledger.operators.chains import pass_upward
 from rackledger.operators.columns import union_by_name
-from rackledger.operators.graphs import shortest_hops
 from rackledger.operators.joins import attach, multiplying_join
 from rackledger.scratch import materialize, materialize_all
 from rackledger.sources.landing import Landing
@@ -62,11 +62,10 @@ def _parts(rows: DataFrame, kind: str, part: Column, host: str) -> DataFrame:
 
 def _assets_under_hosts(hardware: DataFrame, machines: DataFrame) -> DataFrame:
     """Each ``asset_id`` that a part on a ``host`` of this name rests on, by whether that part ``is_software``."""
-    parents = hardware.groupBy(F.col("asset_id").alias("src")).agg(F.min("parent_id").alias("dst"))
-    known_parents = attach(parents, parents.selectExpr("src AS dst"), "dst", "left_semi")
-    holders = shortest_hops(known_parents).select("src", "dst").union(parents.select("src", "src"))
-    servers = hardware.where("host IS NOT NULL").selectExpr("host", "asset_id AS src").distinct()
-    physical = materialize(attach(servers, holders, "src", "inner").selectExpr("host", "dst AS asset_id").distinct())
+    assets = hardware.groupBy(F.col("asset_id").alias("node")).agg(F.min("parent_id").alias("parent"))
+    links = attach(assets, assets.selectExpr("node AS parent"), "parent", "left_semi")
+    servers = hardware.where("host IS NOT NULL").selectExpr("host", "asset_id AS node")
+    physical = pass_upward(servers, links).selectExpr("host", "node AS asset_id")
 
     guests = machines.select(machine_key("vm_name").alias("guest"), machine_key("current_host").alias("host"))
     virtual = multiplying_join(guests.dropna().distinct(), physical, ["host"]).selectExpr("guest", "asset_id", "true")

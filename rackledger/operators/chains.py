@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.operators.joins import attach
-from rackledger.scratch import materialize, materialize_with, release
+from rackledger.scratch import materialize, materialize_all, materialize_with, release
 
 
 def follow_chains(nodes: DataFrame, measure_loops: bool = False) -> DataFrame:
@@ -46,6 +46,25 @@ def count_descendants(forest: DataFrame) -> DataFrame:
     return counts.selectExpr("node", "below - 1 AS descendants")
 
 
+def pass_upward(marks: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct rows of ``marks``, repeated for every ``node`` that their own leads to along ``parent``.
+
+    After k passes, a mark has reached all nodes fewer than 2^k links above its own, and ``links`` span exactly 2^k.
+    Only the marks' own chains are listed, and loops are followed all the way round.
+    """
+    others = marks.drop("node").columns
+    reached, count = materialize_with(marks.select("node", *others).distinct(), F.count("*"))
+    links, before = materialize(links.select("node", "parent").dropna()), 0
+    while count > before:
+        further = attach(reached, links, "node", "inner").select("parent", *others)
+        ahead = attach(links, links.toDF("parent", "above"), "parent", "inner").selectExpr("node", "above AS parent")
+        outdated, before = (reached, links), count
+        reached, links = materialize_all(reached.union(further).distinct(), ahead)
+        count = reached.count()
+        release(*outdated)
+    return reached
+
+
 def _skip_to_ends(nodes: DataFrame) -> DataFrame:
     """Each node's walk, whose ``next`` node is null unless the walk never ends."""
     walks = nodes.selectExpr("node", "label AS last_label", "parent AS next", "1L AS length", "weight")

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from rackledger.analytics.backup_activity import backup_peak_concurrency
 from rackledger.analytics.backup_protection import stale_backup_clients
 from rackledger.analytics.machines import cluster_failover_headroom
+from rackledger.analytics.outages import hardware_outage_impact
 from rackledger.functions.numbers import KB_PER_GB
 from tests.comparing import tuples
 
@@ -53,3 +54,18 @@ def test_a_job_that_runs_for_decades_raises_every_day(spark, landing):
         (date(2025, 3, 8), 1, datetime(2025, 3, 8), 24 * 3600),
         (date(2025, 3, 9), 2, datetime(2025, 3, 9, 2, 30), 24 * 3600),
     ]
+
+
+def test_a_part_counts_once_under_each_asset_however_many_ways_lead_there(spark, landing):
+    names = {1: "H1.example.com", 2: "h1", 3: "h2"}
+    servers = [{"Asset_ID": key, "CS_Type": "server", "CS_Name": name, "Parent_ID": 10} for key, name in names.items()]
+    loop = [{"Asset_ID": 10 + step, "CS_Type": "rack", "Parent_ID": 10 + (step + 1) % 5} for step in range(5)]
+    landing.view("view_itassets", servers + loop)
+    landing.listing("VirtualMachine", ["v"])
+    landing.properties("v", {"config|name": "h2", "summary|parentHost": "h1"})
+    hosts = [(7, "app-1", "h2"), (7, "APP-1 ", "h1"), (8, "APP-2", "h1"), (9, "APP-2", "nowhere")]
+    landing.view("view_database_assets", [dict(zip(["Asset_ID", "App_ID", "Host_Name"], row)) for row in hosts])
+    under_h1 = [1, 2, *range(10, 15)]
+    expected = [(asset, "APP-1", 0, 1, 0, 1, True) for asset in [3, *under_h1]]
+    expected += [(asset, "APP-2", 0, 1, 0, 2, False) for asset in under_h1]
+    assert tuples(hardware_outage_impact(spark, landing.write())) == sorted(expected)
