@@ -4,12 +4,14 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, and one en
 token of the training texts: one scan counts the words, and one per depth counts what follows each candidate context.
 Words and phrases are compared by 64-bit hashes.
 
-The tree stays in tables that grow with the corpus. Its frequent phrases would be the hot keys of any join, so they
-travel with the tasks. All others are joined, and which way a phrase takes changes no score.
+The tree stays in tables that grow with the corpus. Its frequent phrases would be the hot keys of any shuffle, so they
+travel with the tasks. The others meet their occurrences in buckets, and which way a phrase takes changes no score.
+Whatever there is one of per token is shuffled in packed arrays.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, log10
 
 import numpy as np
@@ -22,15 +24,26 @@ from xxhash import xxh64_intdigest
 
 from rackledger.llm.batches import text_slices
 from rackledger.llm.expressions import or_empty
+from rackledger.llm.packed import PACKED, pack, unpack
 from rackledger.llm.suffix_tree import next_level, phrase_keys, phrase_weights, root_level
-from rackledger.operators.joins import PREFILTER_SLOTS, attach
-from rackledger.scratch import materialize
+from rackledger.operators.joins import PREFILTER_SLOTS
+from rackledger.scratch import materialize, materialize_with, release
+from rackledger.session import configured
 
 # No word is empty, so the empty string can stand for the end.
 END_WORD = ""
 
 _WEIGHTS = ("known", "lift", "gain")
 _FILTER_SHIFTS = (40, 46, 52)
+_BYTES_PER_PHRASE = 32
+_BYTES_PER_TOKEN = 8
+
+_FRUGAL = {
+    # Each step stores its result, so its shuffle files needn't wait for the garbage collector.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Packed rows are large, and a batch is copied several times on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @dataclass(frozen=True)
@@ -41,42 +54,59 @@ class Growth:
     probability there if it follows as often. The context is kept if its count times its divergence from its suffix, in
     log10, is at least ``min_gain``: by default, if it makes all that follows it ten times as likely.
 
-    ``min_share`` changes no score. Phrases with that share of all training tokens are sent to the tasks, so at most
-    1 / min_share of each length.
+    The other two change no score. The frequent phrases that are sent to the tasks take at most ``sent_bytes``, and a
+    task that counts or looks up phrases holds about ``bucket_phrases`` of them.
     """
 
     max_depth: int = 3
     min_count: int = 3
-    min_share: float = 5e-7
     min_gain: float = 1.0
+    sent_bytes: int = 64 * 1024 * 1024
+    bucket_phrases: int = 1_000_000
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """The tree's ``levels`` from the root down, and their ``weights``. Phrases are frequent from ``frequent_count``."""
+    """The ``weights`` of a tree of this ``depth``, in which phrases are frequent from ``frequent_count``."""
 
     levels: tuple[DataFrame, ...]
+    depth: int
     weights: DataFrame
     frequent_count: int
+    bucket_phrases: int
     train_tokens: int
     distinct_tokens: int
 
 
-def learn_word_model(docs: DataFrame, growth: Growth = Growth()) -> WordModel:
-    """Learn from every ``text``. Null counts as empty and repeated rows count each time. There may be no rows."""
-    texts = docs.select(or_empty("text").alias("text"))
-    vocabulary = materialize(_summed(texts.mapInArrow(_count_words, "word bigint, count bigint"), "word"))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+def learn_word_model(docs: DataFrame, growth: Growth = Growth(), keep_levels: bool = False) -> WordModel:
+    """Learn from every ``text``. Null counts as empty and repeated rows count each time. There may be no rows.
 
-    levels = [root_level(vocabulary, total + distinct + 1)]
-    for depth in range(1, growth.max_depth + 1):
-        candidates = levels[-1].where(F.col("count") >= growth.min_count)
-        if candidates.isEmpty():
-            break
-        counts = _count_transitions(texts, candidates, depth)
-        levels.append(next_level(counts, levels[-1], growth.min_count, growth.min_gain))
-    weights = materialize(phrase_weights(levels))
-    return WordModel(tuple(levels), weights, ceil(growth.min_share * total), total, distinct)
+    Scoring needs only the weights. ``keep_levels`` also keeps the tree's levels from the root down, to inspect them.
+    """
+    texts = docs.select(or_empty("text").alias("text"))
+    with configured(docs.sparkSession, _FRUGAL):
+        expected_tokens = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_TOKEN
+        words = _count_followers(texts, 0, None, np.zeros(1, np.int64), 1, _buckets(texts, expected_tokens, growth))
+        vocabulary, total, distinct = materialize_with(
+            words.select("word", "count"), F.zeroifnull(F.sum("count")), F.count("*")
+        )
+        # Of each length, at most total / n phrases occur n times.
+        frequent_count = ceil(total * (growth.max_depth + 1) * _BYTES_PER_PHRASE / growth.sent_bytes)
+        is_hot = F.col("count") >= max(frequent_count, growth.bucket_phrases // 16)
+
+        levels, buckets = [root_level(vocabulary, total + distinct + 1)], _buckets(texts, total, growth)
+        for depth in range(1, growth.max_depth + 1):
+            candidates = levels[-1].where(F.col("count") >= growth.min_count)
+            if candidates.isEmpty():
+                break
+            hot = candidates.where(is_hot).select("phrase").toArrow()[0].to_numpy()
+            followers = _count_followers(texts, depth, _bloom_filter(candidates), hot, growth.min_count, buckets)
+            levels.append(next_level(followers, candidates, growth.min_gain))
+        weights = materialize(phrase_weights(levels))
+    if not keep_levels:
+        release(vocabulary, *levels)
+    kept = tuple(levels) if keep_levels else ()
+    return WordModel(kept, len(levels) - 1, weights, frequent_count, growth.bucket_phrases, total, distinct)
 
 
 def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
@@ -91,47 +121,82 @@ def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
     """
     is_frequent = F.col("count") >= model.frequent_count
     frequent, rare = (model.weights.where(which).drop("count") for which in (is_frequent, ~is_frequent))
-    frequent, rare_filter, depth = frequent.toArrow().combine_chunks(), _bloom_filter(rare), len(model.levels) - 1
-    log_whole = log10(model.train_tokens + model.distinct_tokens + 1)
-
-    def weigh_frequent_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(frequent["phrase"].to_numpy())
-        # A phrase that the index lacks gets the place -1, and so the appended 0.
-        weights = {name: np.append(frequent[name].to_numpy(), 0) for name in _WEIGHTS}
-        for batch in text_slices(batches):
-            words, borders = _word_keys(batch["text"])
-            columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(borders).astype(np.int64)}
-            phrases, is_rare = (np.empty((len(words), depth + 1), kind) for kind in (np.int64, bool))
-            for length, (contexts, within_text) in enumerate(_contexts(words, borders, depth)):
-                keys = phrase_keys(contexts, words)
-                places = np.where(within_text, index.get_indexer(keys), -1)
-                for name, values in weights.items():
-                    columns[name] = columns.get(name, 0) + np.add.reduceat(values[places], borders[:-1])
-                phrases[:, length], is_rare[:, length] = keys, within_text & (places < 0) & _may_hold(rare_filter, keys)
-            rare_places = np.flatnonzero(is_rare)
-            rare_borders = np.searchsorted(rare_places // (depth + 1), borders).astype(np.int32)
-            columns["rare"] = pa.ListArray.from_arrays(rare_borders, phrases.take(rare_places))
-            yield pa.record_batch(columns)
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint"
-    schema += ", known bigint, lift double, gain double, rare array<bigint>"
-    scored = docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(weigh_frequent_phrases, schema)
-    scored = materialize(scored.withColumn("row_id", F.monotonically_increasing_id()))
-    # The planner takes the phrases for as few as their documents, and might broadcast them.
-    occurrences = scored.select("row_id", F.explode("rare").alias("phrase")).hint("merge")
-    seen = attach(occurrences, rare, "phrase", "inner")
-    corrections = seen.groupBy("row_id").agg(*(F.sum(name).alias(f"rare_{name}") for name in _WEIGHTS))
-    base_score = f"lift + coalesce(rare_lift, 0) - n_tokens * {log_whole!r}D"
-    return scored.join(corrections, "row_id", "left").selectExpr(
+    buckets = _buckets(docs, rare.count(), model)
+    figures = f"row_id bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint"
+    figures += ", known double, lift double, gain double"
+
+    # In this order a row gets the same number when its task is run again.
+    texts = docs.select("doc_id", or_empty("text").alias("text")).sortWithinPartitions(F.xxhash64("doc_id", "text"))
+    weigh = partial(_weigh_frequent, frequent.toArrow(), _bloom_filter(rare), model.depth, buckets)
+    asked = texts.withColumn("row_id", F.monotonically_increasing_id()).mapInArrow(weigh, f"{PACKED}, {figures}")
+    known = rare.mapInArrow(partial(_pack_weights, buckets), PACKED).withColumnRenamed("content", "weights")
+    met = asked.unionByName(known, allowMissingColumns=True).repartitionById(buckets, "bucket")
+    parts = met.sortWithinPartitions(F.isnull("weights")).drop("bucket").mapInArrow(_weigh_rare, figures)
+
+    sums = (F.sum(name).alias(name) for name in ("n_tokens", *_WEIGHTS))
+    with configured(docs.sparkSession, _FRUGAL):
+        scored = materialize(parts.groupBy("row_id").agg(F.max("doc_id").alias("doc_id"), *sums))
+    base_score = f"lift - n_tokens * {log10(model.train_tokens + model.distinct_tokens + 1)!r}D"
+    return scored.selectExpr(
         "doc_id",
         "n_tokens",
-        "known + coalesce(rare_known, 0) AS n_known",
+        "bigint(known) AS n_known",
         f"{model.train_tokens}L AS train_tokens",
         f"{base_score} AS base_score",
-        f"{base_score} + gain + coalesce(rare_gain, 0) AS score",
+        f"{base_score} + gain AS score",
     )
 
 
+def _weigh_frequent(
+    frequent: pa.Table, rare_filter: np.ndarray, depth: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each text's figures from its frequent phrases, and its phrases that may be rare ones, packed with its number."""
+    index = pd.Index(frequent["phrase"].to_numpy())
+    # A phrase that the index lacks gets the place -1, and so the appended 0.
+    weights = {name: np.append(frequent[name].to_numpy(), 0.0) for name in _WEIGHTS}
+    for batch in text_slices(batches):
+        (words, borders), row_ids = _word_keys(batch["text"]), batch["row_id"].to_numpy()
+        owners, figures, asked = np.repeat(row_ids, np.diff(borders)), dict.fromkeys(_WEIGHTS, 0), []
+        for contexts, within_text in _contexts(words, borders, depth):
+            keys = phrase_keys(contexts, words)
+            places = np.where(within_text, index.get_indexer(keys), -1)
+            for name, values in weights.items():
+                figures[name] += np.add.reduceat(values[places], borders[:-1])
+            others = np.flatnonzero(within_text & (places < 0))
+            others = others[_may_hold(rare_filter, keys[others])]
+            asked.append((keys[others], owners[others]))
+        phrases, owners = np.concatenate(asked, axis=1)
+        own = {"row_id": row_ids, "doc_id": batch["doc_id"], "n_tokens": np.diff(borders).astype(np.int64), **figures}
+        texts = pa.table({"bucket": (row_ids % buckets).astype(np.int32), **own})
+        both = [pa.table(pack(phrases, buckets, phrases, owners)), texts]
+        yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+
+def _pack_weights(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        phrases = batch["phrase"].to_numpy()
+        yield pack(phrases, buckets, phrases, *(batch[name].to_numpy().astype(float) for name in _WEIGHTS))
+
+
+def _weigh_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold a bucket's ``weights``, which come first, and turn its packed phrases into figures per text as they pass."""
+    held, index = [], None
+    for batch in batches:
+        held.append(unpack(batch["weights"].drop_null(), 1 + len(_WEIGHTS)))
+        texts = batch.filter(batch["row_id"].is_valid()).drop_columns(["content", "weights"])
+        yield texts
+        for content in filter(lambda found: found.is_valid, batch["content"]):
+            if index is None:
+                keys, *weights = np.concatenate(held, axis=1)
+                index, held = pd.Index(keys), []
+            phrases, owners = unpack([content], 2)
+            places = index.get_indexer(phrases)
+            (codes, row_ids), places = pd.factorize(owners[places >= 0]), places[places >= 0]
+            sums = (np.bincount(codes, values[places].view(float)) for values in weights)
+            blanks = (pa.nulls(len(row_ids), texts[name].type) for name in ("doc_id", "n_tokens"))
+            yield pa.record_batch([row_ids, *blanks, *sums], schema=texts.schema)
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """Splitting a text that ends in white space, and doesn't start with any, gives its words and one empty string."""
     closed = pc.binary_join_element_wise(texts, pa.scalar(END_WORD, texts.type), pa.scalar(" ", texts.type))
@@ -160,23 +225,49 @@ def _contexts(words: np.ndarray, borders: np.ndarray, depth: int) -> Iterator[tu
         contexts = np.roll(phrase_keys(contexts, words), 1)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        yield pa.record_batch(list(np.unique(_word_keys(batch["text"])[0], return_counts=True)), ["word", "count"])
-
+def _count_followers(
+    texts: DataFrame, depth: int, candidates: np.ndarray | None, hot: np.ndarray, min_count: int, buckets: int
+) -> DataFrame:
+    """For each ``context`` that passes the filter ``candidates``, each ``word`` after it with at least ``min_count``.
 
-def _count_transitions(texts: DataFrame, candidates: DataFrame, depth: int) -> DataFrame:
-    """Count all that follows the ``candidates``, which are phrases of ``depth`` words, and a few other contexts."""
-    candidate_filter = _bloom_filter(candidates)
+    Its other ``followers`` are pooled in rows without a word. All that follows a context meets in one bucket, which
+    drops it if no word is left. Only the followers of a ``hot`` context are spread over all buckets.
+    """
 
-    def transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, borders = _word_keys(batch["text"])
-            *_, (contexts, within_text) = _contexts(words, borders, depth)
-            wanted = within_text & _may_hold(candidate_filter, contexts)
-            yield pa.record_batch([contexts[wanted], words[wanted]], ["context", "word"])
+            *_, (contexts, wanted) = _contexts(words, borders, depth)
+            if candidates is not None:
+                wanted &= _may_hold(candidates, contexts)
+            contexts, words, counts = _added_up(contexts[wanted], words[wanted])
+            keys = np.where(pd.Index(contexts).isin(hot), contexts ^ words, contexts)
+            yield pack(keys, buckets, contexts, words, counts)
+
+    def pool(bucket: pa.Table) -> pa.Table:
+        contexts, words, counts = _added_up(*unpack(bucket["content"], 3))
+        is_own = counts >= min_count
+        is_pooled = ~is_own & pd.Index(contexts).isin(np.concatenate([contexts[is_own], hot]))
+        codes, pooling = pd.factorize(contexts[is_pooled])
+        own = {"context": contexts[is_own], "word": words[is_own], "count": counts[is_own]}
+        pooled = {"context": pooling, "count": np.bincount(codes, counts[is_pooled]).astype(np.int64)}
+        parts = [own | {"followers": np.ones_like(own["count"])}, pooled | {"followers": np.bincount(codes)}]
+        return pa.concat_tables(map(pa.table, parts), promote_options="default")
+
+    dealt = texts.mapInArrow(count_in_slices, PACKED).repartitionById(buckets, "bucket").groupBy("bucket")
+    return dealt.applyInArrow(pool, "context bigint, word bigint, count bigint, followers bigint")
 
-    return texts.mapInArrow(transitions, "context bigint, word bigint").groupBy("context", "word").count()
+
+def _added_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of context and word, and the sum of each one's ``counts``, which are 1 by default."""
+    codes, distinct = pd.factorize(phrase_keys(contexts, words))
+    examples = np.empty(len(distinct), np.int64)
+    examples[codes] = np.arange(len(codes))
+    return contexts[examples], words[examples], np.bincount(codes, counts).astype(np.int64)
+
+
+def _buckets(rows: DataFrame, phrases: int, sizes: Growth | WordModel) -> int:
+    return max(ceil(phrases / sizes.bucket_phrases), rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _bloom_filter(phrases: DataFrame) -> np.ndarray:
@@ -192,7 +283,3 @@ def _may_hold(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
     first, second, third = (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS)
     bits = first | second | third
     return slots[keys % len(slots)] & bits == bits
-
-
-def _summed(partial_counts: DataFrame, key: str) -> DataFrame:
-    return partial_counts.groupBy(key).agg(F.sum("count").alias("count"))

@@ -35,14 +35,15 @@ def root_level(vocabulary: DataFrame, whole: int) -> DataFrame:
     )
 
 
-def next_level(counts: DataFrame, shallower: DataFrame, min_count: int, min_gain: float) -> DataFrame:
-    """The level below ``shallower``, from the ``count`` of every ``word`` after each ``context``.
+def next_level(followers: DataFrame, shallower: DataFrame, min_gain: float) -> DataFrame:
+    """The level below ``shallower``, from the ``count`` of each repeated ``word`` after each ``context``.
+
+    Rows without a word stand for so many other ``followers``.
 
     Counts are discounted, and smoothed toward the parent with the weight of the node's distinct followers. A node
     passes if its count times its Kullback-Leibler divergence from the parent, in log10, is at least ``min_gain``.
     """
-    pooled = counts.groupBy("context", F.expr(f"if(count >= {min_count}, word, NULL) AS word"))
-    pooled = materialize(pooled.agg(F.expr("sum(count) AS count"), F.expr("count(*) AS followers")))
+    pooled = materialize(followers)
     nodes = pooled.groupBy("context").agg(
         F.expr("sum(count) AS total"), F.expr("sum(followers) AS prior"), F.expr("count(word) AS repeated")
     )

@@ -96,7 +96,7 @@ def expected_scores(training: list[tuple], rows: list[tuple]) -> list[tuple]:
 def model(spark) -> WordModel:
     rows = [(seed, sentence(seed)) for seed in range(1500)]
     total = sum(len(tokens(text)) for _, text in rows)
-    return learn_word_model(documents(spark, rows), Growth(max_depth=4, min_gain=5e-4 * total))
+    return learn_word_model(documents(spark, rows), Growth(max_depth=4, min_gain=5e-4 * total), keep_levels=True)
 
 
 def test_just_the_contexts_that_matter_are_retained(model):
@@ -123,11 +123,11 @@ def test_each_token_is_scored_at_its_longest_suffix(spark, model):
     assert_same_rows(score_documents(documents(spark, rows), model).select("doc_id", "score"), expected)
 
 
-@pytest.mark.parametrize("min_share", [1e-9, 0.01])
-def test_the_baseline_is_exact_whichever_words_are_frequent(spark, min_share):
+@pytest.mark.parametrize("growth", [Growth(), Growth(sent_bytes=12_800, bucket_phrases=5000)])
+def test_the_baseline_is_exact_whichever_words_are_frequent(spark, growth):
     training = [*ODD_ROWS, (30, f"{'w' * 100} " * 5)]
     rows = [*training, (31, f"unseen {prose(50, 31).upper()}")]
-    learned = learn_word_model(documents(spark, training), Growth(min_share=min_share))
+    learned = learn_word_model(documents(spark, training), growth, keep_levels=True)
     scored = tuples(score_documents(documents(spark, rows), learned))
     assert_same_rows([row[:-1] for row in scored], expected_baseline(training, rows))
     assert all(-math.inf < row[-1] < 0 for row in scored)
