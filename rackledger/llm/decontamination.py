@@ -35,7 +35,7 @@ _WEIGHT_UNITS = 1000
 class Matching:
     """What counts as a leak.
 
-    At a similarity of 0.8 fingerprints differ in about 10 bits, and in over 20 about once in 5,000 windows. A lower
+    At a similarity of 0.8 fingerprints differ in about 10 bits, and in over 20 about once in 3,000 windows. A lower
     similarity needs a wider ``radius``, and one of 64 leaves the decision to the similarity alone.
     """
 
