@@ -10,6 +10,7 @@ of one length. A crowded group is split by the order of the letters, in a way th
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
@@ -20,7 +21,8 @@ from rackledger.llm.expressions import or_empty
 from rackledger.operators.chains import follow_chains
 from rackledger.operators.columns import union_by_name
 from rackledger.operators.joins import attach
-from rackledger.scratch import materialize, materialize_with
+from rackledger.operators.rows import fenced
+from rackledger.scratch import materialize, materialize_alone, materialize_with
 
 LETTER = r"[A-Za-z\xC0-\xFF]"
 
@@ -110,19 +112,19 @@ def group_spellings(
 
 def near_pairs(words: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """Each two of the distinct ``word`` and ``n`` that are one edit apart, once, with ``other`` and ``other_n``."""
-    members = _in_small_groups(words.select("word", "n", _letter_vector(F.col("word")).alias("vector")), scheme.crowd)
+    vectors = words.select("word", "n", _letter_vector(F.col("word")).alias("vector"))
+    members = materialize_alone(partial(_in_small_groups, vectors, scheme.crowd))
     masks = F.when(F.col("extra") == 0, _longs(scheme.masks())).otherwise(_longs(scheme.masks_for_one_bit()))
-    signed = members.withColumn("mask", F.explode(masks)).selectExpr(
-        "xxhash64(group, mask, vector & mask) AS signature", "word", "n", "vector", "extra"
+    signature = "xxhash64(group, mask, vector & mask) AS signature"
+    signed = fenced(members.withColumn("mask", F.explode(masks)).selectExpr(signature, "word", "n", "vector", "extra"))
+    # Both sides read one shuffle. The planner takes the signatures for as few as the words, and might broadcast them.
+    met = signed.alias("one").join(signed.alias("two").hint("merge"), "signature")
+    near = met.where(
+        """bit_count(one.vector ^ two.vector) <= 2
+           AND (one.extra > two.extra OR one.extra + two.extra = 0 AND one.word < two.word)
+           AND levenshtein(one.word, two.word, 1) = 1"""
     )
-    others = signed.toDF("signature", "other", "other_n", "other_vector", "other_extra")
-    # Spark evaluates the conditions in this order, from the cheapest on.
-    near = signed.join(others, "signature").where(
-        """bit_count(vector ^ other_vector) <= 2
-           AND (extra > other_extra OR extra + other_extra = 0 AND word < other)
-           AND levenshtein(word, other, 1) = 1"""
-    )
-    return near.select("word", "n", "other", "other_n").distinct()
+    return near.selectExpr("one.word", "one.n", "two.word AS other", "two.n AS other_n").distinct()
 
 
 def _letter_vector(word: Column) -> Column:
