@@ -14,7 +14,7 @@ from rackledger.llm.lm_scoring import learn_word_model, score_documents
 from rackledger.llm.mixing import Recipe, plan_mix
 from rackledger.llm.quality import judge_quality, learn_quality_rules
 from rackledger.llm.secret_scans import learn_secret_filter, scan_secrets
-from rackledger.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from rackledger.llm.sentence_pieces import PieceModel, encode_pieces
 from rackledger.llm.simhash import near_duplicate_groups
 from rackledger.llm.spelling_variants import group_spellings, letter_runs
 from rackledger.llm.starter_findings import starter_findings
@@ -94,11 +94,13 @@ def piece_ids(spark: SparkSession, source: str, model: str = PIECE_MODEL) -> Dat
 
 def piece_round_trip(spark: SparkSession, source: str, model: str = PIECE_MODEL) -> DataFrame:
     """Encode and decode each document with a SentencePiece model, and give digests of its ids and of the text."""
-    pieces = PieceModel.load(model)
-    encoded = encode_pieces(read_table(spark, source, "documents"), pieces).selectExpr(
-        "*", "bigint(size(ids)) AS n_tokens", "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256"
+    encoded = encode_pieces(read_table(spark, source, "documents"), PieceModel.load(model), read_back=True)
+    return encoded.selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
     )
-    return decode_pieces(encoded, pieces).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def hard_negatives(spark: SparkSession, source: str, anchor_step: int = ANCHOR_STEP) -> DataFrame:

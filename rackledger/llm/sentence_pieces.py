@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from rackledger.llm.backtracking import Backtracker, fallback_pieces
@@ -67,15 +67,18 @@ class PieceModel:
         return cls(scores, fallback_pieces(scores), ids, byte_ids, model.trainer_spec.unk_id, surfaces, prefix)
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, read_back: bool = False) -> DataFrame:
     """Each ``doc_id`` with the ``ids`` of its whole ``text``, without begin and end ids.
 
+    ``read_back`` adds the ``text`` that the ids decode to, without the second worker that :func:`decode_pieces` needs.
+
     A null or empty text has no ids, and none is truncated. A character without a piece becomes the ids of its bytes,
     and a control string such as ``</s>`` is ordinary text. Every row gives one row, also if it is repeated or its id
     is null, so an empty table gives none. Other columns are ignored whatever their names.
     """
     tables = model.scores, model.fallbacks, model.ids, model.byte_ids
     shared = docs.sparkSession.sparkContext.broadcast({"tables": tables})
+    decoder = _Decoder(model.surfaces, model.unknown_id, model.prefix)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps its copy of a broadcast from task to task, and with it the segments that it remembers.
@@ -83,12 +86,13 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         if "encoder" not in own:
             own["encoder"] = _Encoder(*own["tables"])
         for batch in text_slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": own["encoder"].encode(batch["text"])})
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": own["encoder"].encode(batch["text"])})
+            yield encoded.append_column("text", decoder.decode(encoded["ids"])) if read_back else encoded
 
     text = F.replace(F.make_valid_utf8(or_empty("text")), F.lit(_SPACE_MARK), F.lit(" "))
     prefixed = F.when(or_empty("text") == "", "").otherwise(F.concat(F.lit(model.prefix), text))
-    texts = docs.select("doc_id", prefixed.alias("text"))
-    return texts.mapInArrow(encode, StructType([texts.schema["doc_id"]]).add("ids", ArrayType(IntegerType())))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", text string" * read_back
+    return docs.select("doc_id", prefixed.alias("text")).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -97,17 +101,11 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Control ids spell nothing, and each byte that is no part of a character becomes U+FFFD. A null or empty list gives
     the empty text. An id that is null or outside the model is read as the unknown piece. Every row gives one row.
     """
-    surfaces, prefix = pa.array(model.surfaces, pa.large_binary()), model.prefix.encode()
-    rows, unknown = encoded.drop("text"), model.unknown_id
+    rows, decoder = encoded.drop("text"), _Decoder(model.surfaces, model.unknown_id, model.prefix)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, lambda whole: pc.list_value_length(whole["ids"])):
-            ids = batch["ids"].flatten().fill_null(unknown).to_numpy()
-            spelled = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
-            ends = np.cumsum(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy())
-            data, offsets = _bytes_of(spelled)
-            texts = [_read(data[start:end].tobytes(), prefix) for start, end in pairwise([0, *offsets[ends]])]
-            yield batch.drop_columns("ids").append_column("text", pa.array(texts, pa.string()))
+            yield batch.drop_columns("ids").append_column("text", decoder.decode(batch["ids"]))
 
     return rows.mapInArrow(decode, StructType(list(rows.drop("ids").schema)).add("text", "string"))
 
@@ -151,6 +149,27 @@ class _Encoder(dict):
         return self.byte_ids[list(character.encode())].tobytes()
 
 
+class _Decoder:
+    """Decodes batches of lists of ids."""
+
+    def __init__(self, surfaces: list[bytes], unknown_id: int, prefix: str):
+        self.surfaces, self.unknown_id, self.prefix = pa.array(surfaces, pa.large_binary()), unknown_id, prefix.encode()
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(self.unknown_id).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        data, offsets = _bytes_of(self.surfaces.take(known))
+        ends = offsets[np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        return pa.array([self._read(data[start:end].tobytes()) for start, end in pairwise([0, *ends])], pa.string())
+
+    def _read(self, spelled: bytes) -> str:
+        spelled = spelled.lstrip(_CONTROL).removeprefix(self.prefix)
+        try:
+            return spelled.decode()
+        except UnicodeDecodeError:
+            return spelled.decode(errors="surrogateescape").translate(_STRAY_BYTES)
+
+
 def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values one after another, and where each value starts and the last one ends."""
     values = values.cast(pa.large_binary())
@@ -159,14 +178,6 @@ def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _read(spelled: bytes, prefix: bytes) -> str:
-    spelled = spelled.lstrip(_CONTROL).removeprefix(prefix)
-    try:
-        return spelled.decode()
-    except UnicodeDecodeError:
-        return spelled.decode(errors="surrogateescape").translate(_STRAY_BYTES)
-
-
 def _surface(entry: ModelProto.SentencePiece, unknown: str) -> bytes:
     if entry.type == _KIND.NORMAL:
         return entry.piece.replace(_SPACE_MARK, " ").encode()
