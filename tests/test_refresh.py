@@ -97,7 +97,7 @@ def test_chosen_loaders_also_fill_a_database_and_the_catalog(spark, landing, tar
 
 
 def test_statements_see_the_tables_and_store_what_they_create(spark, target):
-    warehouse = Warehouse(spark, target)
+    warehouse, databases = Warehouse(spark, target), spark.catalog.listDatabases()
     warehouse.table("numbers").replace(spark.range(5))
     for least in (1, 3):
         run_statement(warehouse, "CREATE TABLE large AS SELECT id FROM numbers WHERE id >= :least", {"least": least})
@@ -106,7 +106,7 @@ def test_statements_see_the_tables_and_store_what_they_create(spark, target):
     assert tuples(run_statement(warehouse, "TABLE `odd name_quarantine`", {})) == [(0,)]
     with pytest.raises(AnalysisException):
         run_statement(warehouse, "SELECT absent FROM numbers", {})
-    assert not spark.catalog.tableExists("numbers") and len(spark.catalog.listDatabases()) == 1
+    assert not spark.catalog.tableExists("numbers") and spark.catalog.listDatabases() == databases
 
 
 def test_a_statement_changes_a_table_by_a_commit_or_not_at_all(spark, target):
@@ -121,7 +121,7 @@ def test_a_statement_changes_a_table_by_a_commit_or_not_at_all(spark, target):
     with pytest.raises(Exception, match="midway"):
         after("INSERT OVERWRITE numbers SELECT if(id < 2, id, raise_error('midway')) FROM range(3)")
     with pytest.raises(AnalysisException):
-        after("WITH one AS (SELECT 1) INSERT INTO numbers TABLE one")
+        after("WITH pair AS (SELECT 1, 2) INSERT INTO numbers TABLE pair")
     assert after("-- more\ninsert into `Numbers` VALUES (:step), (NULL);") == (2, [None, 0, 1, 2, 10])
     assert after("INSERT OVERWRITE TABLE numbers SELECT id + :step FROM numbers") == (3, [None, 10, 11, 12, 20])
     assert after("DELETE FROM numbers WHERE id % :step = 0 -- round ones") == (4, [None, 11, 12])
