@@ -83,8 +83,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """:func:`plan_mix`, with the ``text`` of each span. White space within a span is kept as it is."""
-    plan = materialize(plan_mix(docs, recipe))
-    texts = prefilter(docs.select(document_key(), "text"), plan.where("taken > 0"), "document")
+    plan, leaves_most = materialize_with(plan_mix(docs, recipe), 2 * F.count_if(F.col("taken") > 0) < F.count("*"))
+    texts = docs.select(document_key(), "text")
+    if leaves_most:
+        texts = prefilter(texts, plan.where("taken > 0"), "document")
     planned = plan.join(texts.dropDuplicates(["document"]), "document", "left")
 
     def with_text(span: Column) -> Column:

@@ -91,6 +91,13 @@ def test_a_mix_meets_its_targets_with_real_text_in_any_order(spark, rows):
     assert tuples(plan_mix(reordered, RECIPE).drop("document")) == tuples(mix)
 
 
+def test_a_small_budget_still_gives_every_row_and_every_taken_text(spark, rows):
+    mix = records(mix_sources(documents(spark, rows, DOCUMENTS), Recipe((1,), budget=0.02)))
+    spans = [span for row in mix for span in row["spans"]]
+    assert len(mix) == len(rows) and 0 < len(spans) < len(rows) / 2
+    assert all(len(split_words(span["text"])) == span["n_tokens"] for span in spans)
+
+
 def test_a_tiny_source_meets_its_target_and_leaves_the_others_blocks_whole(spark, rows):
     recipe = Recipe((5, 2, 1), budget=1.5, max_repeats=2, shard_blocks=1)
     mix, blocks = records(plan_mix(documents(spark, rows, DOCUMENTS), recipe)), Counter()
