@@ -21,14 +21,18 @@ from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rackledger.errors import LoadError
 from rackledger.filesystem import Location
 from rackledger.scratch import scratch_folder
 from rackledger.sources.scans import Paging
-from rackledger.sources.services import Service
+from rackledger.sources.services import LAST_PAGE_NO, Service
 
 # Into at least this many lanes a listing is dealt. Each of them asks for a page past the end.
 MIN_LANES = 4
 
+# A lane that goes on for this many pages spends one request on making sure that its listing has an end at all.
+PAGES_BEFORE_DOUBT = 1000
+
 _PAGE_COLUMNS = "page_no int, lanes int, outcome string, records array<string>"
 
 # How the filters that Spark offers a source read in Arrow, where null also matches no comparison.
@@ -51,6 +55,8 @@ def register_service(name: str, service: Service, paging: Paging, listings: Data
     A page has its listing's keys and number of ``lanes``, its ``page_no``, its ``records`` as compact JSON, and the
     ``outcome`` more, last or failed. Pages past a scan's end occur. A filter on a key saves the requests of the
     listings that it excludes, for which this switches on the session's pushing of filters into Python sources.
+
+    A listing may have any length. One that goes on even at the greatest page number fails the read.
     """
     spark, listings = listings.sparkSession, listings.select(*paging.keys).distinct()
     folder = Location(spark, scratch_folder(spark, "listings"))
@@ -140,8 +146,15 @@ class _Reader(api.DataSourceReader):
                         yield *lane.key.values(), page_no, step, outcome, records
                         lane.page_no, lane.ahead = page_no + step, min(lane.ahead + 1, self.threads)
                         lane.has_stopped = outcome != "more"
+                        if page_no // step == PAGES_BEFORE_DOUBT and not lane.has_stopped:
+                            self._require_end(lane.key)
                 running = [lane for lane in running if not lane.has_stopped]
 
+    def _require_end(self, key: Mapping[str, Any]) -> None:
+        outcome, _ = self.fetch({**key, "page_no": LAST_PAGE_NO})
+        if outcome == "more":
+            raise LoadError(f"the listing {key} never ends; does the request function pass the page on?")
+
     def _lanes(self, count: int) -> Iterator[_Lane]:
         """The lanes of all listings, in an order that is the same in every task and gives each task early pages too."""
         batches = ds.dataset(self.listings).to_batches(filter=self.condition)

@@ -31,7 +31,8 @@ from rackledger.session import small_table
 from rackledger.sources.landing import SCHEMAS, Landing
 from rackledger.sources.scans import Paging, counting_pages
 
-_LAST_PAGE_NO = 2**31 - 1
+LAST_PAGE_NO = 2**31 - 1
+
 _MAX_TASKS = 1024
 _REQUESTS_PER_BATCH = 512
 _REPLY_SCHEMA = pa.schema(
@@ -168,7 +169,7 @@ def _narrowed(bounds: DataFrame, replies: DataFrame, paging: Paging) -> tuple[Da
     bounds, searching, furthest = materialize_with(
         listings.withColumn("low", low), F.expr("any(NOT high <=> low + 1L)"), F.max("low")
     )
-    if furthest == _LAST_PAGE_NO:
+    if furthest == LAST_PAGE_NO:
         raise LoadError("a listing never ends; does the request function pass the page on?")
     return bounds, bool(searching)
 
@@ -177,7 +178,7 @@ def _probes(paging: Paging, count: int) -> Column:
     """The pages to try next: the first few, then ever twice as far, and given a bound, evenly spaced below it."""
     page = f"""CASE WHEN high IS NOT NULL THEN low + ceil((bigint(high) - low) * step / {count + 1})
                     WHEN low < 0 THEN step - 1
-                    ELSE least((low + 1) * pow(2, step) - 1, {_LAST_PAGE_NO}) END"""
+                    ELSE least((low + 1) * pow(2, step) - 1, {LAST_PAGE_NO}) END"""
     pages = F.expr(f"transform(sequence(1, {count}), step -> int({page}))")
     wanted = F.when(F.col(paging.listing).isin(*paging.unpaged), F.lit([0])).otherwise(pages)
     return F.array_except(wanted, F.array("high"))

@@ -8,7 +8,7 @@ import pytest
 
 from rackledger.plans.live_tables import service_table
 from rackledger.session import small_table
-from rackledger.sources.paged_source import register_service
+from rackledger.sources.paged_source import PAGES_BEFORE_DOUBT, register_service
 from rackledger.sources.scans import SAN_PAGING, VIEW_PAGING
 from rackledger.sources.services import Service
 from tests.comparing import assert_same_rows, tuples
@@ -79,6 +79,20 @@ def test_one_long_listing_is_fetched_in_parallel_within_the_limit(spark, tmp_pat
     assert 8 < max(itertools.accumulate(change for _, change in events)) <= 40 and len(events) < 2 * 460
 
 
+def test_a_listing_that_never_ends_is_refused_but_a_very_long_one_is_read_whole(spark):
+    length = 5 * PAGES_BEFORE_DOUBT
+
+    def request(table, key):
+        goes_on = key["view_name"] == "endless" or key["page_no"] < length
+        return 200, json.dumps({"data": [key["page_no"]] * goes_on})
+
+    table = service_table(Service(request, 2), VIEW_PAGING, views(spark, (1, "long"), (1, "endless")))
+    long_one = table.where("view_name = 'long'").select("page_no", "scan_complete")
+    assert tuples(long_one) == [(page_no, True) for page_no in range(length)]
+    with pytest.raises(Exception, match="endless.* never ends"):
+        table.count()
+
+
 def test_a_broken_scan_fails_a_strict_read_even_without_records(spark, tmp_path):
     listings = views(spark, (2, "v"), (-9, "v"))
     table = service_table(counting_service(tmp_path / "log"), VIEW_PAGING, listings, strict=True)
