@@ -33,7 +33,8 @@ def drop_folder_load(
     Here ``source`` has a folder for each kind of file, and ``formats`` gives each kind's separator, or ``xlsx``. A file
     named like ``17.csv`` has that ``file_id``, and any other a hash of its path, which the table keeps too.
     ``sheet_no`` counts a workbook's tabs from 1, and ``cells`` is a JSON object by header name. Repeated records and
-    repeated headers stay. Unreadable files are reported and the others loaded.
+    repeated headers stay. Empty and unreadable files are reported and the others loaded. A name that starts with a dot
+    or an underscore hides a file, as for an upload in progress.
     """
     folder, warehouse = Location(spark, source), Warehouse(spark, target)
     if unknown := [name for name in formats.values() if name != WORKBOOK and (len(name) != 1 or name in '"\r\n')]:

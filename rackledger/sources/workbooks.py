@@ -24,6 +24,7 @@ from rackledger.functions.numbers import to_double
 from rackledger.operators.joins import TASKS_PER_CORE, attach
 from rackledger.scratch import materialize, materialize_with
 from rackledger.sources.cells import blank_missing, cell, cell_position
+from rackledger.sources.file_lists import listed_files
 from rackledger.sources.xlsx import BOOLEAN, DAMAGE, NUMBER, SHARED, TEXT, TIME, Row, Workbook
 
 # The size of the longest list of shared strings that a task looks up by itself, as XML.
@@ -83,8 +84,8 @@ def scan_workbooks(
     def read_part(book: Workbook, part: Mapping) -> Iterator[dict]:
         return _part_rows(book, part["tab"], string_bytes)
 
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    files = listing.selectExpr("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS file_name")
+    listing = listed_files(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+    files = listing.selectExpr("xxhash64(file_path) AS file_id", "file_path AS file_name")
     listed, count = materialize_with(_read_each(files, open_file, list_parts), F.count("tab"))
     tasks = min(max(count, 1), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     parts = listed.where("tab IS NOT NULL").select(*files.columns, "tab").repartition(tasks)

@@ -75,9 +75,16 @@ def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, note):
     assert "hashpartitioning" not in plan_of(found)
 
 
+def test_each_file_is_described_once_also_without_a_line(spark, tmp_path):
+    path = drop(tmp_path / "a name with spaces, 100% é", {1: "a,b\n1,2", 2: "", 3: "\r\n\n", 4: "a"})
+    files = scan_delimited(spark, path).files.selectExpr(NUMBER_IN_NAME.format("file_path"), "header", "problem")
+    empty = [], "the file is empty"
+    assert tuples(files) == [(1, ["a", "b"], None), (2, *empty), (3, *empty), (4, ["a"], None)]
+
+
 @pytest.mark.parametrize("string_bytes", [0, 10**6])
 def test_workbooks_read_from_files_equal_the_landed_ones(spark, sample, tmp_path, string_bytes):
-    landed = Landing(spark, sample).table("storage_books").where("length(file_bytes) > 0")
+    landed = Landing(spark, sample).table("storage_books").where("file_bytes IS NOT NULL")
     path = drop(tmp_path / "a name with spaces, 100%", tuples(landed.select("file_id", "file_bytes")))
     from_files, from_cells = scan_workbooks(spark, path, True, string_bytes), unpack_workbooks(landed, True)
     numbered = from_files.selectExpr(f"{NUMBER_IN_NAME.format('file_name')} AS file_id", *from_files.columns[1:])
@@ -123,6 +130,8 @@ def test_a_drop_folder_replaces_the_table_of_records(spark, tmp_path, target):
         "books/5.xlsx": workbook([], sheet, shared_strings=True),
         "books/6.xlsx": "no workbook",
         "unlisted/7.csv": "a\n1",
+        "books/8.xlsx": "",
+        "piped/.9.csv": "a\n1",
     }
     folder, formats = drop(tmp_path / "drop", files), {"piped": "|", "books": "xlsx", "absent": ","}
     drop_folder_load(spark, folder, target, {"unlisted": ","})
@@ -138,7 +147,7 @@ def test_a_drop_folder_replaces_the_table_of_records(spark, tmp_path, target):
         [(*origin, json.dumps(cells, ensure_ascii=False, separators=",:")) for *origin, cells in expected],
     )
     unreadable = Warehouse(spark, target).finding("dropped_records_unreadable_files").read()
-    assert tuples(unreadable.select("file_kind", "file_id")) == [("books", 6), ("piped", 4)]
+    assert tuples(unreadable.select("file_kind", "file_id")) == [("books", 6), ("books", 8), ("piped", 3), ("piped", 4)]
 
 
 def test_a_refresh_stores_the_same_tables_from_a_drop_folder_as_from_landed_files(spark, odd_estate, tmp_path):
