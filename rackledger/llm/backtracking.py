@@ -5,10 +5,9 @@ two alone. So the search takes the longest piece that fits its predecessor, and
 only one such sequence up to any position, so a position that has led nowhere once is never entered again.
 """
 
-from collections import deque
 from collections.abc import Mapping
 from functools import lru_cache
-from itertools import pairwise, starmap
+from itertools import pairwise
 
 import ahocorasick
 
@@ -57,19 +56,21 @@ class Backtracker:
 
     def cut(self, text: str) -> list[str]:
         """The pieces of a text that is not empty."""
-        longest, last = {}, len(text) - 1
+        longest, last = [None] * len(text), len(text) - 1
         # Of the matches at one position the longest comes first.
-        deque(starmap(longest.setdefault, self._automaton.iter(text[::-1])), maxlen=0)
+        for from_end, piece in self._automaton.iter(text[::-1]):
+            if not longest[last - from_end]:
+                longest[last - from_end] = piece
         failed = bytearray(len(text) // 8 + 1)
         fits, fallback = self._fits, self._fallbacks.get
-        pieces, start, piece = [], 0, longest.get(last) or text[0]
+        pieces, start, piece = [], 0, longest[0] or text[0]
         while True:
             end = start + len(piece)
             if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or fits(pieces[-1], piece)):
                 pieces.append(piece)
                 if end > last:
                     return pieces
-                start, piece = end, longest.get(last - end) or text[end]
+                start, piece = end, longest[end] or text[end]
             elif shorter := fallback(piece):
                 piece = shorter
             else:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -48,6 +49,15 @@ def test_backtracking_equals_merging_with_tied_scores_in_any_order(scores, text)
     assert Backtracker(scores, fallback_pieces(scores)).cut(text) == merge(text, scores)
 
 
+def test_a_run_that_cannot_be_split_takes_few_bytes_per_character(model):
+    cut, run = Backtracker(model.scores, model.fallbacks).cut, "a" * 100_000
+    tracemalloc.start()
+    pieces = cut(run)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert "".join(pieces) == run and peak < 20 * len(run)
+
+
 def test_odd_and_awkward_texts_encode_and_decode_as_in_the_library(spark, model, library):
     chance, pieces = random.Random(1), list(model.ids)
     glued = ["".join(chance.choices(pieces, k=200)) for _ in range(300)]
