@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rackledger.defaults import FIRST_BACKUP_WINDOW
 from rackledger.errors import LoadError
@@ -73,10 +74,12 @@ class WindowStore:
         listed = servers.select("server_name").dropna()
         gaps = find_gaps(listed, self.coverage.read(), local_time(self.first_window), local_time(ended))
         starts = F.explode(F.sequence("start", F.col("end") - self.length, F.lit(self.length))).alias("window_start")
-        windows = gaps.select("server_name", starts).withColumn("window_end", F.col("window_start") + self.length)
+        # Requests go out in the order of their columns. Time first spreads a busy server's reports over all chunks.
+        windows = gaps.select(starts, "server_name").withColumn("window_end", F.col("window_start") + self.length)
+        run, stored = {"run_no": F.lit(run_no), "run_at": local_time(run_at)}, StructType.fromDDL(_REPLIES).names
         with scratch_scope():
             for replies in fetch_in_chunks(service, REPLY_TABLE, missing_keys(windows, self._of_last_run(), _WINDOW)):
-                self.replies.append(replies.withColumns({"run_no": F.lit(run_no), "run_at": local_time(run_at)}))
+                self.replies.append(replies.withColumns(run).select(*stored))
 
     def jobs(self) -> DataFrame:
         """The jobs of all answered windows, each with the ``server_name`` and ``window_start`` that were asked for."""

@@ -26,13 +26,16 @@ from rackledger.errors import LoadError
 from rackledger.functions.dates import local_time
 from rackledger.operators.columns import union_by_name
 from rackledger.operators.joins import attach, missing_keys
-from rackledger.scratch import materialize, materialize_with, release, scratch_scope
+from rackledger.scratch import materialize, materialize_ranges, materialize_with, release, scratch_scope
 from rackledger.session import small_table
 from rackledger.sources.landing import SCHEMAS, Landing
 from rackledger.sources.scans import Paging, counting_pages
 
 LAST_PAGE_NO = 2**31 - 1
 
+# The column for what a request needs besides its key. It reaches the request function, and is not part of the reply.
+PAYLOAD = "_payload"
+
 _MAX_TASKS = 1024
 _REQUESTS_PER_BATCH = 512
 _REPLY_SCHEMA = pa.schema(
@@ -75,9 +78,16 @@ class Service:
         """How many tasks share the requests in flight."""
         return min(self.max_in_flight, spark.sparkContext.defaultParallelism, _MAX_TASKS)
 
+    def with_payloads(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of ``keys``. A service whose requests draw on another table adds that here, as :data:`PAYLOAD`.
+
+        A fetch calls this once for all its chunks, so that such a table isn't joined anew for each.
+        """
+        return keys
+
     def replies(self, table: str, keys: DataFrame) -> DataFrame:
         """Each row of ``keys`` with its reply. The requests are made whenever the result is computed."""
-        return _replies(self, table, keys)
+        return _replies(self, table, keys if PAYLOAD in keys.columns else self.with_payloads(table, keys))
 
 
 def fetch_by_key(service: Service, table: str, keys: DataFrame) -> DataFrame:
@@ -89,16 +99,19 @@ def fetch_by_key(service: Service, table: str, keys: DataFrame) -> DataFrame:
 
 
 def fetch_in_chunks(service: Service, table: str, keys: DataFrame) -> Iterator[DataFrame]:
-    """The replies to the distinct rows of ``keys``, chunk by chunk. Computing a chunk makes its requests."""
+    """The replies to the distinct rows of ``keys``, chunk by chunk. Computing a chunk makes its requests.
+
+    All requests are prepared and dealt out once, so a chunk reads only its own, however many chunks there are.
+    """
     pending, count = materialize_with(keys.distinct(), F.count("*"))
-    chunks = ceil(count / service.requests_per_commit)
-    numbered = pending.withColumn("_chunk", F.lit(0))
-    if chunks > 1:
-        ranges = pending.repartitionByRange(chunks, *keys.columns)
-        numbered = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
-    for chunk in range(chunks):
-        yield service.replies(table, numbered.where(F.col("_chunk") == chunk).drop("_chunk"))
-    release(pending, numbered)
+    requests = service.with_payloads(table, pending)
+    chunks = [requests] if count else []
+    if count > service.requests_per_commit:
+        per_task = ceil(service.requests_per_commit / service.tasks(keys.sparkSession))
+        chunks = materialize_ranges(requests, keys.columns, ceil(count / service.requests_per_commit), per_task)
+    for chunk in chunks:
+        yield service.replies(table, chunk)
+    release(pending, *chunks)
 
 
 def land_replies(service: Service, landing: Landing, table: str, keys: DataFrame) -> None:
@@ -184,11 +197,11 @@ def _probes(paging: Paging, count: int) -> Column:
     return F.array_except(wanted, F.array("high"))
 
 
-def _replies(service: Service, table: str, keys: DataFrame) -> DataFrame:
+def _replies(service: Service, table: str, requests: DataFrame) -> DataFrame:
     """Each task asks for a range of neighbouring keys in order, which suits a service's caches."""
-    tasks = service.tasks(keys.sparkSession)
+    tasks, keys = service.tasks(requests.sparkSession), requests.drop(PAYLOAD)
     fetch = partial(_fetch_partition, partial(service.request, table), service.max_in_flight // tasks)
-    requests = keys.repartitionByRange(tasks, *keys.columns).sortWithinPartitions(*keys.columns)
+    requests = requests.repartitionByRange(tasks, *keys.columns).sortWithinPartitions(*keys.columns)
     schema = StructType(keys.schema.fields + from_arrow_schema(_REPLY_SCHEMA, prefer_timestamp_ntz=True).fields)
     return requests.mapInArrow(fetch, schema)
 
@@ -205,6 +218,7 @@ def _fetch_partition(request: Callable, threads: int, batches: Iterator[pa.Recor
                 for position, reply in enumerate(replies):
                     reply["reply_id"] = (stamp * _MAX_TASKS + task) * _REQUESTS_PER_BATCH + position
                 answers = pa.RecordBatch.from_pylist(replies, _REPLY_SCHEMA)
+                keys = keys.select([name for name in keys.schema.names if name != PAYLOAD])
                 yield pa.record_batch(keys.columns + answers.columns, keys.schema.names + answers.schema.names)
 
 

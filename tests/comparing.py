@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,6 +31,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever it is computed."""
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

@@ -16,8 +16,8 @@ from rackledger.session import small_table
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.sources.scans import VIEW_PAGING, Scans
-from rackledger.sources.services import Service, fetch_by_key, land_missing, scan_pages
-from tests.comparing import records, tuples
+from rackledger.sources.services import PAYLOAD, Service, fetch_by_key, fetch_in_chunks, land_missing, scan_pages
+from tests.comparing import counting_reads, records, tuples
 from tests.landing_builder import NOON, RUN
 
 
@@ -133,6 +133,25 @@ def test_a_rerun_after_a_stop_asks_only_for_what_has_not_landed(spark, target, m
     assert len({reply["request_key"] for reply in replies}) == 1000
 
 
+def test_chunks_share_one_join_and_open_only_their_own_files(spark):
+    reads = spark.sparkContext.accumulator(0)
+    forms = counting_reads(spark.range(250).selectExpr("id", f"id * 2 AS {PAYLOAD}"), reads)
+
+    class FormService(Service):
+        def with_payloads(self, table, keys):
+            return keys.join(forms, "id", "left")
+
+    service = FormService(lambda table, key: (200, str(key[PAYLOAD])), requests_per_commit=100)
+    files, found = [], []
+    for replies in fetch_in_chunks(service, "things", spark.range(600).selectExpr("nullif(id % 300, 299) AS id")):
+        assert PAYLOAD not in replies.columns
+        files += replies.inputFiles()
+        found.append(tuples(replies.select("id", "body")))
+    expected = [(None, "None"), *((number, str(number * 2 if number < 250 else None)) for number in range(299))]
+    assert list(itertools.chain(*found)) == expected and len(found) == 3
+    assert reads.value == 250 and len(files) == len(set(files)) >= 3
+
+
 def test_an_extraction_lands_what_the_loaders_need(spark, landing):
     def request(table, key):
         match table, key:
