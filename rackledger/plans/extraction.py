@@ -65,11 +65,13 @@ def extract_services(
         "san_pages": scan_pages(service, landing, SAN_PAGING, san_listings),
         "backup_replies": land_backup_reports(service, landing, backup_servers),
     }
-    replies = (rows.select(F.lit(name).alias("landing_table"), "http_status", "body") for name, rows in landed.items())
+    replies = (
+        rows.select(F.lit(name).alias("landing_table"), "http_status", "body_bytes") for name, rows in landed.items()
+    )
     return (
         union_by_name(replies)
         .groupBy("landing_table", "http_status")
-        .agg(F.count("*").alias("replies"), F.zeroifnull(F.sum(F.octet_length("body"))).alias("body_bytes"))
+        .agg(F.count("*").alias("replies"), F.zeroifnull(F.sum("body_bytes")).alias("body_bytes"))
     )
 
 

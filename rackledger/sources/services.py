@@ -125,7 +125,7 @@ def land_missing(service: Service, landing: Landing, table: str, keys: DataFrame
     """Land a reply for each row of ``keys`` that has none yet, good or failed. Return the replies of all of them."""
     keys = materialize(keys.distinct())
     land_replies(service, landing, table, missing_keys(keys, _landed(service, landing, table), keys.columns))
-    return attach(_landed(service, landing, table), keys, keys.columns, "left_semi", match_nulls=True)
+    return _landed_for(service, landing, table, keys)
 
 
 def scan_pages(service: Service, landing: Landing, paging: Paging, listings: DataFrame) -> DataFrame:
@@ -138,10 +138,7 @@ def scan_pages(service: Service, landing: Landing, paging: Paging, listings: Dat
     The request function turns ``page_no`` into the service's own page, skip or offset parameter.
     """
     keys, listings = paging.keys, materialize(listings.select(*paging.keys).distinct())
-
-    def own_replies() -> DataFrame:
-        return attach(_landed(service, landing, paging.table), listings, keys, "left_semi", match_nulls=True)
-
+    own_replies = partial(_landed_for, service, landing, paging.table, listings)
     with scratch_scope():
         unknown = listings.selectExpr(*keys, "array(struct(-1 AS page_no, true AS goes_on)) AS seen")
         bounds, searching = _narrowed(unknown, own_replies().where("page_no >= 0"), paging)
@@ -162,6 +159,15 @@ def _landed(service: Service, landing: Landing, table: str) -> DataFrame:
     return landing.table(table).where(F.col("fetched_at") >= local_time(service.fresh_since))
 
 
+def _landed_for(service: Service, landing: Landing, table: str, keys: DataFrame) -> DataFrame:
+    """The landed replies to these distinct keys, with ``body_bytes``, so that adding those up shuffles no body.
+
+    The join is an inner one, as the optimizer would move a semi join ahead of the measuring.
+    """
+    measured = _landed(service, landing, table).withColumn("body_bytes", F.octet_length("body"))
+    return attach(measured, keys, keys.columns, "inner", match_nulls=True)
+
+
 def _narrowed(bounds: DataFrame, replies: DataFrame, paging: Paging) -> tuple[DataFrame, bool]:
     """Add these replies' pages to those ``seen`` of each listing, and tell whether any has pages between its bounds.
 

@@ -17,7 +17,7 @@ from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.sources.scans import VIEW_PAGING, Scans
 from rackledger.sources.services import PAYLOAD, Service, fetch_by_key, fetch_in_chunks, land_missing, scan_pages
-from tests.comparing import counting_reads, records, tuples
+from tests.comparing import counting_reads, plan_of, records, tuples
 from tests.landing_builder import NOON, RUN
 
 
@@ -152,6 +152,17 @@ def test_chunks_share_one_join_and_open_only_their_own_files(spark):
     assert reads.value == 250 and len(files) == len(set(files)) >= 3
 
 
+def test_replies_are_measured_before_they_are_joined_with_their_keys(spark, landing):
+    for key, body in [("asked", "é"), ("asked", "again"), (None, "no key"), ("other", "not asked")]:
+        landing.add("backup_replies", request_kind="nodes", request_key=key, body=body)
+    keys = [("nodes", key, 1) for key in ("asked", "asked", None)]
+    keys = small_table(spark, keys, "request_kind string, request_key string, pass_no int")
+    service = Service(lambda table, key: (200, "asked twice"))
+    sizes = land_missing(service, Landing(spark, landing.write()), "backup_replies", keys).select("body_bytes")
+    assert "octet_length" in plan_of(sizes).partition("Join")[2]
+    assert tuples(sizes) == [(2,), (5,), (6,)]
+
+
 def test_an_extraction_lands_what_the_loaders_need(spark, landing):
     def request(table, key):
         match table, key:
